@@ -87,8 +87,8 @@ def accuracy_totals(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def file_reports(counts: DataFrame) -> DataFrame:
-    """For each `source_file` of `counts`: its `match`, `mismatch` and five `summary` items."""
+def file_reports(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """For one file, or for each file that `by` tells apart: its `match`, `mismatch` and five `summary` items."""
     lines = {
         "Total Records": F.col("records").cast("string"),
         "Total Mismatches": F.col("mismatches").cast("string"),
@@ -97,7 +97,7 @@ def file_reports(counts: DataFrame) -> DataFrame:
         "Match Percentage": percent_text("matches", "records"),
     }
     cells = {item: [value.alias("value_text")] for item, value in lines.items()}
-    return _report(counts, ["source_file"], cells)
+    return _report(counts, list(by), cells)
 
 
 def pooled_report(counts: DataFrame) -> DataFrame:

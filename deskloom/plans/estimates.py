@@ -28,4 +28,4 @@ def track_label_coverage(predictions: DataFrame, output: str) -> JobResult:
     store = Store(predictions.sparkSession, output)
     with store.commit() as commit:
         commit.upsert("sketches", ticket_sketches(predictions), ["source_file"])
-    return JobResult(store, merge_ticket_sketches(store.current("sketches", ["source_file"])))
+    return JobResult(store, merge_ticket_sketches(store.read("sketches")))

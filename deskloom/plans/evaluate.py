@@ -61,17 +61,21 @@ def combine_files(files: DataFrame, output: str, run_stamp: str | None = None) -
     with run.commit() as commit:
         rows = _usable_rows(files, commit).drop("record_no")
         _write_combined(rows, commit)
-    exported = read_csv(run.spark, run.folders("combined_csv"), rows.columns, record_end="\n")
+    exported = read_csv(run.spark, run.folders("combined_csv"), rows.columns)
     typed = (cell_value(name, kind).alias(name) for name, kind in result_files.RESULT_COLUMNS.items())
     return JobResult(run, exported.select("source_file", *typed))
 
 
 def evaluate_files(predictions: DataFrame, output: str, run_stamp: str | None = None) -> JobResult:
-    """Give each `source_file` its own mismatch, match and summary tables. One file is enough."""
-    report = file_reports(pin(pair_counts(predictions, ["source_file"])))
+    """Give each `source_file` its own mismatch, match and summary tables.
+
+    Rows without that column are taken for a single result file.
+    """
+    by = ["source_file"] if "source_file" in predictions.columns else []
+    report = file_reports(pin(pair_counts(predictions, by)), by)
     run = open_run(predictions.sparkSession, output, run_stamp)
     with run.commit() as commit:
-        saved = _write_report(report, commit, FILE_PAIR_HEADERS, FILE_SUMMARY_HEADERS, "source_file")
+        saved = _write_report(report, commit, FILE_PAIR_HEADERS, FILE_SUMMARY_HEADERS, *by)
     return JobResult(run, saved)
 
 

@@ -65,7 +65,7 @@ def upsert_tickets(batch: DataFrame, output: str) -> JobResult:
     arrived = new.where(has_id).withColumns(
         {"versions": F.lit(1).cast("bigint"), "least_label": label, "greatest_label": label}
     )
-    known = store.current("tickets", TICKET, among=arrived, like=arrived)
+    known = store.read("tickets", among=arrived, like=arrived)
     newest = F.max_by(F.struct(*(name for name in batch.columns if name != "ticket_id")), "row_no")
     merged = (
         arrived.unionByName(known)
@@ -83,7 +83,7 @@ def upsert_tickets(batch: DataFrame, output: str) -> JobResult:
         commit.append("quarantine", new.where(~has_id))
         commit.append("applied", new.select("row_no"))
     relabelled = ~F.col("least_label").eqNullSafe(F.col("greatest_label"))
-    current = store.current("tickets", TICKET).withColumn("relabelled", relabelled)
+    current = store.read("tickets").withColumn("relabelled", relabelled)
     return JobResult(store, current.drop("least_label", "greatest_label"))
 
 
@@ -96,12 +96,12 @@ def merge_predictions(batch: DataFrame, output: str) -> JobResult:
     store = Store(batch.sparkSession, output)
     is_usable = F.col("ticket_id").isNotNull() & F.col("level_2_category_2").isNotNull()
     arrived = batch.where(is_usable)
-    known = store.current("latest", TICKET, among=arrived, like=arrived)
+    known = store.read("latest", among=arrived, like=arrived)
     merged = latest_per_key(arrived.unionByName(known), TICKET, ["run_at", "row_no"])
     with store.commit() as commit:
         commit.upsert("latest", merged, TICKET)
         commit.upsert("unusable", batch.where(~is_usable), ["row_no"])
-    return JobResult(store, store.current("latest", TICKET))
+    return JobResult(store, store.read("latest"))
 
 
 def arrival_batches(rows: DataFrame, count: int) -> Iterator[DataFrame]:

@@ -56,7 +56,7 @@ def stream_rescore_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     predictions = load(spark, data_dir, "predictions").select("source_file", "ticket_id", *LABEL_COLUMNS)
     tickets = load(spark, data_dir, "tickets").select("row_no", "ticket_id", "new_category_2")
     accuracy.track_corrected_scores(replay(predictions), replay(tickets), store).awaitTermination()
-    return accuracy.current_scores(store)
+    return store.read("scores")
 
 
 STREAM_RESCORE_CORRECTIONS_SQL = f"""
@@ -74,7 +74,7 @@ def stream_usage_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Calls, failures and tokens per model in five-minute periods, late rows included."""
     store = Store(spark, scratch_folder(spark, "live-usage"))
     usage.track_usage_windows(replay(load(spark, data_dir, "model_calls")), store).awaitTermination()
-    return usage.current_usage_windows(store)
+    return store.read("usage_windows")
 
 
 STREAM_USAGE_WINDOWS_SQL = f"""
@@ -88,7 +88,7 @@ def stream_ticket_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ticket's elapsed time and tokens, kept current as its calls arrive."""
     store = Store(spark, scratch_folder(spark, "live-tickets"))
     usage.track_ticket_usage(replay(load(spark, data_dir, "model_calls")), store).awaitTermination()
-    return usage.current_ticket_usage(store)
+    return store.read("ticket_usage")
 
 
 STREAM_TICKET_USAGE_SQL = USAGE_ROLLUP_SQL
@@ -98,7 +98,7 @@ def stream_chat_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The message feed cut into sessions at pauses of over 30 minutes, with their transcripts."""
     store = Store(spark, scratch_folder(spark, "live-sessions"))
     chats.track_sessions(replay(load(spark, data_dir, "chat_turns")), store).awaitTermination()
-    sessions = chats.current_sessions(store)
+    sessions = store.read("sessions")
     return sessions.select("ticket_id", "started_at", "ended_at", "turns", "transcript")
 
 

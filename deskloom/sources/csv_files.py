@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
+import csv
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
-from deskloom.sources.filesystem import literal_path
-
 # Column names as they are spelled in help-desk exports, result files and the taxonomy sheet.
 FILE_HEADERS = {
     "ticket_id": "ticket.id",
@@ -27,6 +26,7 @@ _COLUMN_NAMES = {header: name for name, header in (FILE_HEADERS | SHEET_HEADERS)
 
 # A file with multi-line cells cannot be split among tasks, so exports are cut into many.
 ROWS_PER_FILE = 100_000
+MAX_HEADER_LINES = 100
 
 
 def file_header(column: str) -> str:
@@ -58,34 +58,41 @@ def write_csv(
 
 
 def read_csv(
-    spark: SparkSession,
-    paths: str | list[str],
-    columns: Sequence[str] | None = None,
-    record_end: str | None = None,
+    spark: SparkSession, paths: str | list[str], columns: Sequence[str] | None = None
 ) -> DataFrame:
     """Read CSV files that share one header and one kind of record end, with every cell as text.
 
-    With `columns`, the header must be exactly these; without, it is taken from the first file.
+    With `columns`, the header must be exactly these; without, it is taken from one of the files.
     A file with another header, or a record with the wrong number of cells, fails the read.
     Folders of files that differ are the business of `deskloom.sources.result_files`.
     """
-    schema = columns and StructType([StructField(file_header(c), StringType()) for c in columns])
+    found, record_end = _first_header(spark, paths)
+    header = list(map(file_header, columns)) if columns else found
+    lowered = [name.lower() for name in header]
+    names = [
+        name if name and lowered.index(name.lower()) == place else f"_c{place}"
+        for place, name in enumerate(header)
+    ]
     rows = spark.read.csv(
         paths,
-        schema=schema,
+        schema=StructType([StructField(name, StringType()) for name in names]),
         header=True,
         multiLine=True,
         escape='"',
         charToEscapeQuoteEscaping='"',
         # Left to detect the record end itself, Spark also rewrites the line ends inside cells.
-        lineSep=record_end or _record_end(spark, paths),
-        enforceSchema=False,
+        lineSep=record_end,
+        # Spark cannot check a header that has blank or repeated names.
+        enforceSchema=names != header,
         mode="FAILFAST",
     )
     return rows.toDF(*map(column_name, rows.columns))
 
 
-def _record_end(spark: SparkSession, paths: str | list[str]) -> str:
-    first_file = spark.read.text(paths).inputFiles()[:1]
-    header = first_file and spark.read.text(literal_path(first_file[0]), lineSep="\n").first()
-    return "\r\n" if header and header.value.endswith("\r") else "\n"
+def _first_header(spark: SparkSession, paths: str | list[str]) -> tuple[list[str], str]:
+    """The header cells of one of the files, and the record end that follows them."""
+    lines = spark.read.text(paths, lineSep="\n").where("_metadata.file_block_start = 0")
+    start = [f"{line.value}\n" for line in lines.take(MAX_HEADER_LINES)]
+    records = csv.reader(line.removeprefix("\ufeff") for line in start)
+    header = next(filter(None, records), [])
+    return header, "\r\n" if header and start[records.line_num - 1].endswith("\r\n") else "\n"

@@ -2,6 +2,7 @@
 
     <root>/<dataset>/commit=0000000003_1a2b3c4d/       rows that a commit added
     <root>/<dataset>/commit=0000000004_5e6f7a8b_full/  rows that replace all earlier ones
+    <root>/<dataset>/_key=ticket_id                    set if newer rows supersede by key
     <root>/_commits/0000000004_5e6f7a8b                written last; makes the commit count
 
 Nothing is overwritten or deleted, so a job that stops half-way leaves the last complete state
@@ -24,6 +25,7 @@ from deskloom.sources.filesystem import FileSystem
 COMMIT = "commit"
 MARKERS = "_commits"
 FULL = "_full"
+KEY = "_key="
 
 # An upsert rewrites its dataset once readers would have to merge this many folders.
 MAX_FOLDERS_TO_MERGE = 16
@@ -83,37 +85,31 @@ class Store:
         """A text that sorts by when `dataset` last changed; empty if it does not exist."""
         return "".join(self.folders(dataset)[-1:]).rpartition("=")[2]
 
-    def read(self, dataset: str, like: DataFrame | None = None) -> DataFrame:
-        """All rows of a Parquet dataset that is appended to or replaced.
+    def key(self, dataset: str) -> list[str]:
+        """The columns by which `dataset` is upserted; none if it is only appended to or replaced."""
+        marks = [name for name in self.files.names(f"{self.root}/{dataset}") if name.startswith(KEY)]
+        return marks[0].removeprefix(KEY).split(",") if marks else []
 
-        A dataset that does not exist yet is an error, or is empty with the columns of `like`.
-        """
-        return self._scan(dataset, like).drop(COMMIT)
-
-    def current(
-        self,
-        dataset: str,
-        key: Sequence[str],
-        among: DataFrame | None = None,
-        like: DataFrame | None = None,
+    def read(
+        self, dataset: str, among: DataFrame | None = None, like: DataFrame | None = None
     ) -> DataFrame:
-        """The newest rows for each `key` of an upserted dataset, or for the keys `among` alone."""
-        rows = self._scan(dataset, like)
-        columns = [name for name in rows.columns if name != COMMIT]
+        """The current rows of a Parquet dataset.
+
+        `among` keeps only the keys that it holds, before any versions are compared. A dataset that
+        does not exist yet is an error, or is empty with the columns of `like`.
+        """
+        folders, key = self.folders(dataset), self.key(dataset)
+        if not folders:
+            if like is None:
+                raise FileNotFoundError(f"{self.root} has no complete dataset '{dataset}'")
+            return like.limit(0)
+        rows = self.spark.read.option("basePath", f"{self.root}/{dataset}").parquet(*folders)
         if among is not None:
-            rows = rows.join(among.select(*key).distinct(), list(key), "left_semi")
-        if len(self.folders(dataset)) > 1:
+            rows = rows.join(among.select(*key).distinct(), key, "left_semi")
+        if key and len(folders) > 1:
             newest = F.max(COMMIT).over(Window.partitionBy(*key))
             rows = rows.withColumn("_newest", newest).where(F.col(COMMIT) == F.col("_newest"))
-        return rows.select(*columns)
-
-    def _scan(self, dataset: str, like: DataFrame | None) -> DataFrame:
-        folders = self.folders(dataset)
-        if folders:
-            return self.spark.read.option("basePath", f"{self.root}/{dataset}").parquet(*folders)
-        if like is None:
-            raise FileNotFoundError(f"{self.root} has no complete dataset '{dataset}'")
-        return like.limit(0)
+        return rows.drop(COMMIT, "_newest")
 
 
 @dataclass(frozen=True)
@@ -140,12 +136,12 @@ class Commit:
 
         Only the changed rows are written, until enough changes have piled up to fold them in.
         """
-        if len(self.store.folders(dataset)) < MAX_FOLDERS_TO_MERGE:
-            self.append(dataset, rows)
-            return
+        if not self.store.key(dataset):
+            self.store.files.touch(f"{self.store.root}/{dataset}/{KEY}{','.join(key)}")
         changed = self.append(dataset, rows)
-        kept = self.store.current(dataset, key).join(changed.select(*key), list(key), "left_anti")
-        self.replace(dataset, changed.unionByName(kept))
+        if len(self.store.folders(dataset)) >= MAX_FOLDERS_TO_MERGE:
+            kept = self.store.read(dataset).join(changed.select(*key), list(key), "left_anti")
+            self.replace(dataset, changed.unionByName(kept))
 
     def _save(self, rows: DataFrame, folder: str) -> DataFrame:
         rows.write.parquet(folder)

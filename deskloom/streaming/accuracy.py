@@ -52,20 +52,17 @@ def track_corrected_scores(
         changed = touched.where(~F.col("label").eqNullSafe(F.col("previous")))
         revised = store.read("answers", like=new_answers).join(changed, "ticket_id")
         changes = _score_changes(new_answers.join(touched, "ticket_id", "left"), revised)
-        before = store.read("scores", like=changes)
+        before = store.read("scores", like=changes).drop("accuracy")
         sums = [F.sum(name).alias(name) for name in SCORES]
-        commit.replace("scores", before.unionByName(changes).groupBy("source_file").agg(*sums))
+        scores = before.unionByName(changes).groupBy("source_file").agg(*sums)
+        commit.replace("scores", scores.withColumn("accuracy", F.try_divide("matches", "labelled")))
 
     return commit_batches(answers.unionByName(labels, allowMissingColumns=True), store, save, every=every)
 
 
-def current_scores(store: Store) -> DataFrame:
-    return store.read("scores").withColumn("accuracy", F.try_divide("matches", "labelled"))
-
-
 def _touched_labels(store: Store, offered: DataFrame, batch: DataFrame) -> DataFrame:
     """For each labelled ticket of a batch: its `label` now and the `previous` one, if any."""
-    stored = store.current("labels", ["ticket_id"], among=batch, like=offered)
+    stored = store.read("labels", among=batch, like=offered)
     both = stored.withColumn("previous", F.col("label")).unionByName(offered, allowMissingColumns=True)
     return pin(
         both.groupBy("ticket_id").agg(

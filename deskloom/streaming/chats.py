@@ -28,7 +28,3 @@ def track_sessions(
         commit.upsert("sessions", sessions(earlier.unionByName(arrived), gap), ["ticket_id"])
 
     return commit_batches(spoken_turns(turns), store, save, every=every)
-
-
-def current_sessions(store: Store) -> DataFrame:
-    return store.current("sessions", ["ticket_id"])

@@ -27,10 +27,6 @@ def track_usage_windows(
     return commit_batches(usage_windows(calls, seconds), store, save, "update", every)
 
 
-def current_usage_windows(store: Store) -> DataFrame:
-    return store.current("usage_windows", PERIOD)
-
-
 def track_ticket_usage(calls: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
     """Upsert into `ticket_usage` the tickets of each run that a batch has changed."""
 
@@ -38,7 +34,3 @@ def track_ticket_usage(calls: DataFrame, store: Store, every: str | None = None)
         commit.upsert("ticket_usage", changed, TICKET_IN_RUN)
 
     return commit_batches(ticket_usage(calls), store, save, "update", every)
-
-
-def current_ticket_usage(store: Store) -> DataFrame:
-    return store.current("ticket_usage", TICKET_IN_RUN)

@@ -2,16 +2,25 @@
 
 from __future__ import annotations
 
+import csv
 import math
+from collections.abc import Iterator
+from contextlib import AbstractContextManager, contextmanager
 from datetime import UTC, datetime, timedelta
+from itertools import count
+from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from deskloom.sources.filesystem import FileSystem
+from deskloom.sources.store import MARKERS, Store
 from deskloom.sources.tables import SCHEMAS, ddl
 
 START = datetime(2025, 6, 1, tzinfo=UTC)
@@ -48,6 +57,30 @@ def stored(data_dir: str, name: str) -> list[dict]:
     return pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()
 
 
+def judged_rows(data_dir: str) -> list[dict]:
+    """The stored predictions with `prediction` and `is_match`, worked out without Spark."""
+    rows = stored(data_dir, "predictions")
+    for row in rows:
+        label = row["level_2_category_2"]
+        row["prediction"] = "OOS" if label == "OOS (OUT OF STOCK)" else label
+        row["is_match"] = label is not None and row["prediction"] == row["gt_category_2"]
+    return rows
+
+
+def local_path(folder: str) -> Path:
+    return Path(folder.removeprefix("file:"))
+
+
+def csv_records(store: Store, dataset: str, below: str = "") -> list[dict[str, str]]:
+    """The records of a CSV dataset in file order, read without Spark."""
+    records = []
+    for folder in store.folders(dataset):
+        for path in sorted((local_path(folder) / below).glob("*.csv")):
+            with path.open(newline="", encoding="utf-8") as file:
+                records += csv.DictReader(file)
+    return records
+
+
 def run_sql(statement: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as database:
         for name in SCHEMAS:
@@ -69,6 +102,32 @@ def assert_same_rows(actual: list[tuple], expected: list[tuple]) -> None:
         assert len(left) == len(right) and all(map(_close, left, right)), (left, right)
 
 
+def stopping_before_commit(after: int = 0) -> AbstractContextManager:
+    """Let `after` commits through, then stop the job with the next one written but not complete."""
+    return _stopping(after, complete=False)
+
+
+def stopping_after_commit() -> AbstractContextManager:
+    """Stop the job the moment its first commit is complete."""
+    return _stopping(0, complete=True)
+
+
+@contextmanager
+def _stopping(after: int, complete: bool) -> Iterator[None]:
+    touch, commits = FileSystem.touch, count()
+
+    def touch_or_stop(files: FileSystem, path: str) -> None:
+        stops = f"/{MARKERS}/" in path and next(commits) == after
+        if complete or not stops:
+            touch(files, path)
+        if stops:
+            raise OSError("stopped for the test")
+
+    with patch.object(FileSystem, "touch", touch_or_stop):
+        with pytest.raises(Exception, match="stopped for the test"):
+            yield
+
+
 def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 

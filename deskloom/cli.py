@@ -31,8 +31,8 @@ from deskloom.operators.taxonomy import Taxonomy
 from deskloom.plans import classify, evaluate, exports, ingest, inputs, lookups, refine, summarize
 from deskloom.plans.result import JobResult
 from deskloom.session import get_session
+from deskloom.sources.folders import read_folder
 from deskloom.sources.lookup_files import FILE_NAMES
-from deskloom.sources.result_files import read_folder
 from deskloom.sources.run_archive import RunArchive
 from deskloom.sources.store import Store
 from deskloom.sources.tables import MissingColumnError

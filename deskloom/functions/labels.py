@@ -8,7 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from deskloom.functions.expressions import ColumnOrName, as_column
-from deskloom.functions.text import INLINE_SPACE
+from deskloom.functions.text import WHITE_SPACE
 
 # Predictions that reports read under another spelling, because older aliases let them through.
 LABEL_PATCHES = {"OOS (OUT OF STOCK)": "OOS"}
@@ -27,7 +27,7 @@ def normalize_leaf(label: ColumnOrName) -> Column:
 
 def label_key(label: ColumnOrName) -> Column:
     """A label without case or punctuation. White space is neither trimmed nor collapsed."""
-    return F.regexp_replace(F.lower(label), rf"[^\p{{L}}\p{{N}}_\r\n{INLINE_SPACE}]", "")
+    return F.regexp_replace(F.lower(label), rf"[^\p{{L}}\p{{N}}_{WHITE_SPACE}]", "")
 
 
 def patch_label(label: ColumnOrName, patches: Mapping[str, str] = LABEL_PATCHES) -> Column:

@@ -21,8 +21,12 @@ HEADINGS = {
 }
 LIST_SECTIONS = ("contributing_factors", "departments")
 NOT_AVAILABLE = "n/a"
+ANY_HEADING = f"(?:{'|'.join(HEADINGS.values())}):"
 
 _PADDING = " \t\r\n"
+# Looks for a heading only at the letters that one can start with.
+_INITIALS = "".join(sorted({heading[0] for heading in HEADINGS.values()}))
+_UP_TO_NEXT_HEADING = f"(?:[^{_INITIALS}]++|(?!{ANY_HEADING}).)*+"
 
 
 def section(summary: ColumnOrName, name: str) -> Column:
@@ -31,8 +35,7 @@ def section(summary: ColumnOrName, name: str) -> Column:
     Headings count anywhere and in any case, as summaries are sometimes flattened to one line.
     Null if the section is absent, empty or `n/a`.
     """
-    any_heading = "|".join(HEADINGS.values())
-    found = F.regexp_extract(summary, rf"(?is){HEADINGS[name]}:(.*?)(?:(?:{any_heading}):|\z)", 1)
+    found = F.regexp_extract(summary, f"(?i){HEADINGS[name]}:({_UP_TO_NEXT_HEADING})", 1)
     return let(
         F.btrim(found, F.lit(_PADDING)),
         lambda value: F.when(~F.lower(value).isin("", NOT_AVAILABLE), value),

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from deskloom.functions.expressions import ColumnOrName, as_column
 
-# Unicode white space other than CR and LF, as the inside of a character class.
-INLINE_SPACE = r"\p{Z}\t\x0B\f\x1C-\x1F\x85"
+# Every character that Unicode counts as white space; the last is the ideographic space.
+WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(0x3001))))
 TERM_PATTERN = r"\p{L}{5,}"
 
 
@@ -29,12 +29,8 @@ def sanitize_newlines(text: ColumnOrName) -> Column:
 
 def compact_lines(text: ColumnOrName) -> Column:
     """Turn each run of line ends into one LF, then trim the white space around every line."""
-    space = f"[{INLINE_SPACE}]"
-    leading = rf"(?<![^\n]){space}++"
-    # Only the start of a run is tried, so a long run of spaces costs linear time.
-    trailing = rf"(?<!{space}){space}++(?![^\n])"
-    single_ends = F.regexp_replace(text, r"[\r\n]+", "\n")
-    return F.regexp_replace(single_ends, f"(?={space})(?:{leading}|{trailing})", "")
+    lines = F.split(text, r"[\r\n]+")
+    return F.array_join(F.transform(lines, lambda line: F.btrim(line, F.lit(WHITE_SPACE))), "\n")
 
 
 def double_quotes(text: ColumnOrName) -> Column:

@@ -8,7 +8,7 @@ from pyspark.ml.feature import IDF, HashingTF, Normalizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from deskloom.functions.summaries import HEADINGS
+from deskloom.functions.summaries import ANY_HEADING
 from deskloom.functions.text import all_terms
 from deskloom.operators.joins import spread, with_share
 from deskloom.operators.ordering import first_rows
@@ -19,7 +19,7 @@ HASH_BUCKETS = 4096
 
 def _content_terms() -> Column:
     """A summary's terms without its headings, which would group summaries by their prompt."""
-    return all_terms(F.regexp_replace("summary", f"(?i)\\b({'|'.join(HEADINGS.values())}):", " "))
+    return all_terms(F.regexp_replace("summary", rf"(?i)\b{ANY_HEADING}", " "))
 
 
 def assign_topics(summaries: DataFrame, topics: int = 20, seed: int = 42) -> DataFrame:

@@ -23,7 +23,7 @@ REPLY_FIELDS = {
 
 
 class Model(Protocol):
-    """A model maps a column of texts to a column of replies. A null text makes no call.
+    """A model maps a column of texts to a column of replies. A null makes no call.
 
     Jobs save their results after `rows_per_task` rows in each task, and run at most `max_tasks`
     tasks at once. `name` is part of the fingerprint that decides whether saved work still counts.
@@ -36,8 +36,11 @@ class Model(Protocol):
     def summarize(self, text: Column, prompt: SummaryPrompt) -> Column:
         """The reply that holds a summary of `text`."""
 
-    def prepare(self, options: Column, system: Column) -> Column:
-        """The menu that `choose` needs for one option list; made once per list, not per row."""
+    def menu(self, options: Column, system: Column) -> Column:
+        """What `choose` needs of an option list and its system message; made once per list."""
 
-    def choose(self, text: Column, menu: Column, prompt: LabelPrompt) -> Column:
-        """The reply that holds the model's choice from `menu` for `text`."""
+    def note(self, text: Column) -> Column:
+        """What `choose` needs of a text; made once per row, for the choices at both levels."""
+
+    def choose(self, note: Column, menu: Column, prompt: LabelPrompt) -> Column:
+        """The reply that holds the model's choice from `menu`."""

@@ -45,11 +45,14 @@ class HostedModel:
     def summarize(self, text: Column, prompt: SummaryPrompt) -> Column:
         return self._ask(F.lit(prompt.text), text, prompt.max_tokens)
 
-    def prepare(self, options: Column, system: Column) -> Column:
+    def menu(self, options: Column, system: Column) -> Column:
         return system
 
-    def choose(self, text: Column, menu: Column, prompt: LabelPrompt) -> Column:
-        return self._ask(menu, text, prompt.max_tokens)
+    def note(self, text: Column) -> Column:
+        return text
+
+    def choose(self, note: Column, menu: Column, prompt: LabelPrompt) -> Column:
+        return self._ask(menu, note, prompt.max_tokens)
 
     def _ask(self, system: Column, user: Column, max_tokens: int) -> Column:
         connect, name, attempts, wait = self.connect, self.name, self.attempts, self.wait_seconds
@@ -66,8 +69,9 @@ class HostedModel:
                 return call_with_retries(connection, request, attempts, wait)
 
             with ThreadPoolExecutor(threads) as pool:
+                for_each = pool.map if threads > 1 else map
                 for systems, users in batches:
-                    replies = list(pool.map(one, systems, users))
+                    replies = list(for_each(one, systems, users))
                     yield pd.DataFrame(replies, columns=list(REPLY_FIELDS), dtype=object)
 
         # Marked nondeterministic so that the optimizer never repeats a paid call.

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from deskloom.functions.answers import HIGHEST_CONFIDENCE, LOWEST_CONFIDENCE
 from deskloom.functions.expressions import let
+from deskloom.functions.term_index import hit_count, most_hit, term_hits, term_index
 from deskloom.functions.text import terms
 from deskloom.models.base import REPLY_FIELDS
 from deskloom.models.prompts import LabelPrompt, SummaryPrompt
@@ -17,11 +18,6 @@ NO_CHOICE = "UNKNOWN"
 CHARS_PER_TOKEN = 4
 
 
-def shared_terms(held: Column, per_option: Column) -> Column:
-    """For each option's array of terms, how many of them are among `held`."""
-    return let(held, lambda own: F.transform(per_option, lambda t: F.size(F.array_intersect(t, own))))
-
-
 @dataclass(frozen=True)
 class KeywordModel:
     """Summarizes a chat as its distinct terms, and picks the option that shares most of them.
@@ -38,29 +34,30 @@ class KeywordModel:
         summary = F.array_join(F.slice(terms(text), 1, prompt.max_tokens), " ")
         return self._reply(F.length(text), summary)
 
-    def prepare(self, options: Column, system: Column) -> Column:
+    def menu(self, options: Column, system: Column) -> Column:
         return F.struct(
             options["label_name"].alias("labels"),
-            F.transform(options["description"], terms).alias("terms"),
+            term_index(options["description"]).alias("index"),
             F.length(system).alias("chars"),
         )
 
-    def choose(self, text: Column, menu: Column, prompt: LabelPrompt) -> Column:
+    def note(self, text: Column) -> Column:
+        return F.struct(terms(text).alias("terms"), F.length(text).alias("chars"))
+
+    def choose(self, note: Column, menu: Column, prompt: LabelPrompt) -> Column:
         """Ties go to the first option. Confidence is the winner's share of all shared terms."""
 
-        def answer(scores: Column) -> Column:
-            best = F.array_max(scores)
-            winner = F.element_at(menu["labels"], F.array_position(scores, best).cast("int"))
-            label = F.when(best > 0, winner).otherwise(NO_CHOICE)
+        def answer(hits: Column, winner: Column) -> Column:
+            label = F.coalesce(menu["labels"][winner], F.lit(NO_CHOICE))
             if not prompt.scored:
                 return label
-            all_shared = F.aggregate(scores, F.lit(0), lambda so_far, score: so_far + score)
-            share = F.ceil(F.try_divide(best * HIGHEST_CONFIDENCE, all_shared))
-            confidence = F.coalesce(share, F.lit(LOWEST_CONFIDENCE))
+            share = F.try_divide(hit_count(hits, winner) * HIGHEST_CONFIDENCE, F.size(hits))
+            confidence = F.coalesce(F.ceil(share), F.lit(LOWEST_CONFIDENCE))
             return F.to_json(F.struct(label.alias("category"), confidence.alias("confidence")))
 
-        scores = shared_terms(terms(text), menu["terms"])
-        return self._reply(menu["chars"] + F.length(text), let(scores, answer))
+        hits = term_hits(note["terms"], menu["index"])
+        chosen = let(hits, lambda found: let(most_hit(found), lambda place: answer(found, place)))
+        return self._reply(menu["chars"] + note["chars"], chosen)
 
     def _reply(self, chars_read: Column, answer: Column) -> Column:
         def reply(call: Column) -> Column:

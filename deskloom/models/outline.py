@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from deskloom.functions.expressions import let
 from deskloom.functions.summaries import HEADINGS, LIST_SECTIONS, NOT_AVAILABLE
 from deskloom.functions.text import terms
-from deskloom.models.keyword import KeywordModel, shared_terms
+from deskloom.models.keyword import KeywordModel
 from deskloom.models.prompts import SummaryPrompt
 
 MAX_AREAS = 1000
@@ -76,14 +76,18 @@ class OutlineModel(KeywordModel):
         }
 
     def _best_areas(self, said: Column) -> Column:
-        names = F.from_json(F.lit(json.dumps([name for name, _ in self.areas])), "array<string>")
-        vocabulary = F.array(*(terms(F.lit(description)) for _, description in self.areas))
-        return let(
-            shared_terms(terms(said), vocabulary.cast("array<array<string>>")),
-            lambda scores: F.filter(
-                names, lambda _, place: (scores[place] > 0) & (scores[place] == F.array_max(scores))
-            ),
-        )
+        """Spark folds the terms of the literal descriptions into constants."""
+        names = F.lit([name for name, _ in self.areas]).cast("array<string>")
+
+        def overlaps(held: Column) -> Column:
+            shared = (F.array_intersect(terms(F.lit(text)), held) for _, text in self.areas)
+            return F.array(*map(F.size, shared)).cast("array<int>")
+
+        def leading(scores: Column) -> Column:
+            best = F.greatest(F.array_max(scores), F.lit(1))
+            return F.filter(names, lambda _, place: scores[place] == best)
+
+        return let(let(terms(said), overlaps), leading)
 
 
 def _turns(transcript: Column, speaker: str) -> Column:

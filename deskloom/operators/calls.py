@@ -16,6 +16,25 @@ LABEL_STAGES = ("level_1", "level_2")
 TICKET_IN_RUN = ["run_id", "ticket_id"]
 
 
+def logged_calls(results: DataFrame, run_id: str) -> DataFrame:
+    """The `call_log` of a job's saved rows as a `model_calls` table, for the reports below.
+
+    The retries of a call share its row, which shows the last attempt's outcome.
+    """
+    return results.select("ticket_id", "request_hash", "run_no", F.inline("call_log")).select(
+        F.xxhash64(F.lit(run_id), "run_no", "request_hash", "stage").alias("call_id"),
+        F.lit(run_id).alias("run_id"),
+        "ticket_id",
+        "stage",
+        "model",
+        "created",
+        "received",
+        F.when(F.col("error").isNull(), F.struct(*TOKEN_FIELDS)).alias("token_usage"),
+        "answer",
+        F.substring_index("error", ":", 1).alias("error_code"),
+    )
+
+
 def unique_calls(calls: DataFrame, *columns: ColumnOrName) -> DataFrame:
     """Each call once, with `call_id` and the chosen columns. Works on streams too.
 

@@ -7,14 +7,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-
-def quoted(name: str) -> str:
-    """A column name in a form that Spark will not split at its dots."""
-    return "`" + name.replace("`", "``") + "`"
-
-
-def column_refs(rows: DataFrame) -> list[str]:
-    return [quoted(name) for name in rows.columns]
+from deskloom.functions.names import column_refs, quoted
 
 
 def move_after(rows: DataFrame, anchor: str, moved: Sequence[str]) -> DataFrame:

@@ -60,7 +60,10 @@ def commonest_first() -> list[Column]:
 
 def pair_shares(counts: DataFrame) -> DataFrame:
     """The pairs that have both labels, each with its `percentage` of the matches or mismatches."""
-    return with_share(counts.na.drop(subset=PAIR), "row_count", ["is_match"], "percentage", 100)
+    pairs = counts.na.drop(subset=PAIR)
+    two_sides = pairs.groupBy("is_match").agg(F.sum("row_count").alias("side_rows"))
+    percentage = (F.col("row_count") * 100 / F.col("side_rows")).alias("percentage")
+    return pairs.join(F.broadcast(two_sides), "is_match").select(*pairs.columns, percentage)
 
 
 def ranked_pairs(counts: DataFrame) -> DataFrame:

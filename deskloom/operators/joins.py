@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from deskloom.operators.columns import column_refs
+from deskloom.functions.names import column_refs
 from deskloom.sources.scratch import pin
 
 BROADCAST_LIMIT_BYTES = 32 * 1024 * 1024

@@ -17,8 +17,8 @@ from deskloom.operators.joins import broadcast_if_small
 from deskloom.operators.taxonomy import Taxonomy, option_lists, with_canonical_label
 from deskloom.sources.scratch import stage
 
-_LOGGED = {field: kind for field, kind in REPLY_FIELDS.items() if field != "answer"}
-_CALL_LOG = f"array<struct<stage:string,{','.join(f'{f}:{kind}' for f, kind in _LOGGED.items())}>>"
+_REPLY = ",".join(f"{field}:{kind}" for field, kind in REPLY_FIELDS.items())
+_CALL_LOG = f"array<struct<{_REPLY},stage:string>>"
 
 
 def without_calls(rows: DataFrame) -> DataFrame:
@@ -34,10 +34,15 @@ def without_calls(rows: DataFrame) -> DataFrame:
 
 
 def _with_answer(rows: DataFrame, stage_name: str, reply: Column) -> DataFrame:
-    """Put the answer of `reply` in a column named after the stage, and log the call."""
+    """Put the answer of `reply` in a column named after the stage, and log the call.
+
+    The log keeps raw label answers, so that they can be replayed, but no second copy of a summary.
+    """
     held = F.col("_reply")
     called = held["attempts"].isNotNull()
-    entry = F.struct(F.lit(stage_name).alias("stage"), *(f"_reply.{field}" for field in _LOGGED))
+    entry = held.withField("stage", F.lit(stage_name))
+    if stage_name == "summary":
+        entry = entry.withField("answer", F.lit(None).cast("string"))
     changes = {
         stage_name: held["answer"],
         "call_log": F.when(called, F.array_append("call_log", entry)).otherwise(F.col("call_log")),
@@ -72,7 +77,7 @@ class TwoLevelLabeller:
     def __init__(self, taxonomy: Taxonomy, model: Model, prompt: LabelPrompt):
         self.model, self.prompt, self.aliases = model, prompt, taxonomy.aliases
         lists = option_lists(taxonomy.descriptions, taxonomy.edges, numbered=not prompt.scored)
-        menu = model.prepare(F.col("options"), prompt.render(F.col("option_text")))
+        menu = model.menu(F.col("options"), prompt.render(F.col("option_text")))
         menus = stage(lists.withColumn("_menu", menu))
         self.first_menu = menus.where(F.col("label_level") == 1).select("_menu")
         self.second_menus = broadcast_if_small(
@@ -87,21 +92,22 @@ class TwoLevelLabeller:
 
     def __call__(self, rows: DataFrame) -> DataFrame:
         rows = rows if "call_log" in rows.columns else without_calls(rows)
-        summary = F.when(F.col("error").isNull(), F.coalesce("summary", F.lit("")))
-        first = self._choose(rows.withColumn("_menu", self.first_menu.scalar()), "level_1", summary)
+        note = F.when(F.col("error").isNull(), self.model.note(F.coalesce("summary", F.lit(""))))
+        noted = rows.withColumn("_note", note).withColumn("_menu", self.first_menu.scalar())
+        first = self._choose(noted, "level_1", F.col("_note"))
         offered = first.join(self.second_menus, F.col("level_1") == F.col("_parent"), "left")
         routed = F.col("_parent").isNotNull()
-        second = self._choose(offered, "level_2", F.when(routed, summary)).withColumns(
+        second = self._choose(offered, "level_2", F.when(routed, F.col("_note"))).withColumns(
             {
                 "routed": routed,
                 "in_options": F.coalesce(F.array_contains("_labels", F.col("level_2")), F.lit(False)),
                 "level_2": F.when(routed, F.col("level_2")).otherwise(F.col("level_1")),
             }
         )
-        return with_canonical_label(second.drop("_parent", "_labels"), self.aliases)
+        return with_canonical_label(second.drop("_note", "_parent", "_labels"), self.aliases)
 
-    def _choose(self, rows: DataFrame, level: str, text: Column) -> DataFrame:
-        reply = self.model.choose(text, F.col("_menu"), self.prompt)
+    def _choose(self, rows: DataFrame, level: str, note: Column) -> DataFrame:
+        reply = self.model.choose(note, F.col("_menu"), self.prompt)
         answered = _with_answer(rows, level, reply).drop("_menu")
         if not self.prompt.scored:
             return answered

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from deskloom.functions.expressions import commonest, total, total_where
+from deskloom.functions.names import column_refs, quoted
 from deskloom.functions.times import epoch_day
-from deskloom.operators.columns import column_refs, drop_incomplete, quoted
+from deskloom.operators.columns import drop_incomplete
 from deskloom.operators.joins import broadcast_if_small, latest_per_key, with_membership
 from deskloom.sources.scratch import pin
 

@@ -8,7 +8,12 @@ from pyspark.sql import functions as F
 from deskloom.functions.answers import confidence_band
 from deskloom.models.base import Model
 from deskloom.models.prompts import CAUSE_FIRST, ROOT_CAUSE, SCORED, LabelPrompt, Prompts
-from deskloom.operators.evaluation import pair_counts, pair_shares, rows_with_verdict
+from deskloom.operators.evaluation import (
+    CONFIDENCE_COLUMNS,
+    pair_counts,
+    pair_shares,
+    rows_with_verdict,
+)
 from deskloom.operators.joins import latest_per_key
 from deskloom.operators.labelling import Summarizer, TwoLevelLabeller
 from deskloom.operators.sampling import SAMPLE_SIZE, SEED, draw_stratified, fetch
@@ -17,6 +22,7 @@ from deskloom.operators.taxonomy import Taxonomy
 from deskloom.operators.tickets import as_ground_truth, eligible, newest_rows, trusted
 from deskloom.operators.transcripts import transcripts
 from deskloom.plans.lookups import save_sheet_lookups
+from deskloom.plans.parallel import side_by_side
 from deskloom.plans.result import JobResult
 from deskloom.plans.resumable import Step, run_steps, succeeded
 from deskloom.sources.csv_files import write_csv
@@ -65,21 +71,37 @@ def classify_sample(
     """
     require_columns(tickets, TICKET_COLUMNS, "tickets")
     run = open_run(tickets.sparkSession, output, run_stamp)
-    usable = eligible(tickets, taxonomy.aliases)
-    if sample_size is not None and not run.has("sample"):
+
+    def chosen_tickets() -> DataFrame:
+        usable = eligible(tickets, taxonomy.aliases)
+        if sample_size is None:
+            return as_ground_truth(usable)
+        if run.has("sample"):
+            return run.read("sample")
         picks = draw_stratified(usable, "new_category_2", sample_size, seed).picks
         with run.commit() as commit:
-            commit.replace("sample", as_ground_truth(fetch(tickets, picks)).hint("rebalance"))
-    work = as_ground_truth(usable) if sample_size is None else run.read("sample")
-    predictions = run_steps(work, chat_steps(taxonomy, model, prompts), run, "predictions")
+            return commit.replace("sample", as_ground_truth(fetch(tickets, picks)).hint("rebalance"))
+
+    work, steps = side_by_side(run.spark, chosen_tickets, lambda: chat_steps(taxonomy, model, prompts))
+    predictions = run_steps(work, steps, run, "predictions")
+    labelled = succeeded(predictions)
+    errors = rows_with_verdict(labelled, "mismatch")
     with run.commit() as commit:
-        labelled = succeeded(predictions)
-        errors = commit.replace("errors", rows_with_verdict(labelled, "mismatch"))
-        for name, rows in {"predictions_csv": labelled, "errors_csv": errors}.items():
-            write_csv(rows.select(*PREDICTION_COLUMNS), commit.folder(name, replace=True))
+        side_by_side(
+            run.spark,
+            lambda: commit.replace("errors", errors),
+            lambda: _export(errors, commit.folder("errors_csv", replace=True)),
+            lambda: _export(labelled, commit.folder("predictions_csv", replace=True)),
+        )
     return JobResult(run, predictions)
 
 
+def _export(predictions: DataFrame, folder: str) -> None:
+    """Write a result file, with the confidences if a scored prompt gave any."""
+    confidences = [name for name in CONFIDENCE_COLUMNS if name in predictions.columns]
+    write_csv(predictions.select(*PREDICTION_COLUMNS, *confidences), folder)
+
+
 def classify_pending(
     tickets: DataFrame,
     predictions: DataFrame,
@@ -158,7 +180,7 @@ def retest(
     run = open_run(reviewed.sparkSession, output, run_stamp)
 
     def export(commit: Commit, made: DataFrame) -> None:
-        write_csv(succeeded(made).select(*PREDICTION_COLUMNS), commit.folder("predictions_csv"))
+        _export(succeeded(made), commit.folder("predictions_csv"))
 
     steps = [TwoLevelLabeller(taxonomy, model, prompt)]
     return JobResult(run, run_steps(work, steps, run, "predictions", on_save=export))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,6 +19,7 @@ from deskloom.operators.evaluation import (
     review_queue,
     top_confusions,
 )
+from deskloom.plans.parallel import side_by_side
 from deskloom.plans.result import JobResult
 from deskloom.sources import result_files
 from deskloom.sources.csv_files import read_csv, write_csv
@@ -84,8 +87,12 @@ def evaluate_folder(files: DataFrame, output: str, run_stamp: str | None = None)
     run = open_run(files.sparkSession, output, run_stamp)
     with run.commit() as commit:
         rows = _usable_rows(files, commit).drop("record_no")
-        _write_combined(rows, commit)
-        return JobResult(run, _write_pooled_report(pin(pair_counts(rows)), commit))
+        report, _ = side_by_side(
+            run.spark,
+            lambda: _write_pooled_report(pin(pair_counts(rows)), commit),
+            lambda: _write_combined(rows, commit),
+        )
+    return JobResult(run, report)
 
 
 def drill_down(
@@ -131,11 +138,15 @@ def _write_report(
 ) -> DataFrame:
     """Save a report as one table, and each of its sections as a sorted CSV export."""
     saved = commit.replace("report", report)
-    sections = {"mismatch": pair_headers, "match": pair_headers, "summary": summary_headers}
-    for section, headers in sections.items():
+
+    def export(section: str, headers: dict[str, str]) -> None:
         lines = saved.where(F.col("section") == section)
-        in_order = lines.orderBy(*by, "line_no", F.desc("row_count"), "item").select(*by, *headers)
-        write_csv(in_order.withColumnsRenamed(headers), commit.folder(f"{section}_csv", replace=True))
+        in_order = lines.orderBy(*by, "line_no", F.desc("row_count"), "item")
+        folder = commit.folder(f"{section}_csv", replace=True)
+        write_csv(in_order.select(*by, *headers).withColumnsRenamed(headers), folder)
+
+    sections = {"mismatch": pair_headers, "match": pair_headers, "summary": summary_headers}
+    side_by_side(report.sparkSession, *(partial(export, *section) for section in sections.items()))
     return saved.drop("line_no")
 
 
@@ -143,9 +154,18 @@ def _write_drill_down(
     rows: DataFrame, row_order: list[str], pairs: int | None, commit: Commit
 ) -> DataFrame:
     counts = pin(pair_counts(rows))
-    _write_pooled_report(counts, commit)
-    _write_combined(rows, commit)
-    queue = review_queue(patched(rows), top_confusions(counts, pairs), row_order)
-    sheets = queue.sortWithinPartitions("pair_rank", "review_rank").select("pair_rank", *REVIEW_COLUMNS)
-    write_csv(sheets, commit.folder("review_csv", replace=True), partition_by=["pair_rank"])
+
+    def write_review_sheets() -> DataFrame:
+        queue = review_queue(patched(rows), top_confusions(counts, pairs), row_order)
+        in_order = queue.sortWithinPartitions("pair_rank", "review_rank")
+        folder = commit.folder("review_csv", replace=True)
+        write_csv(in_order.select("pair_rank", *REVIEW_COLUMNS), folder, partition_by=["pair_rank"])
+        return queue
+
+    queue, *_ = side_by_side(
+        rows.sparkSession,
+        write_review_sheets,
+        lambda: _write_pooled_report(counts, commit),
+        lambda: _write_combined(rows, commit),
+    )
     return queue

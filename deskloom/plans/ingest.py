@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from deskloom.functions.cells import cell_value
 from deskloom.operators.joins import latest_per_key
 from deskloom.operators.tickets import GROUND_TRUTH_NAMES, screen
+from deskloom.plans.parallel import side_by_side
 from deskloom.plans.result import JobResult
 from deskloom.sources.csv_files import read_csv
 from deskloom.sources.store import Store
@@ -79,9 +80,12 @@ def upsert_tickets(batch: DataFrame, output: str) -> JobResult:
         .select("ticket_id", "newest.*", "versions", "least_label", "greatest_label")
     )
     with store.commit() as commit:
-        commit.upsert("tickets", merged, TICKET)
-        commit.append("quarantine", new.where(~has_id))
-        commit.append("applied", new.select("row_no"))
+        side_by_side(
+            store.spark,
+            lambda: commit.upsert("tickets", merged, TICKET),
+            lambda: commit.append("quarantine", new.where(~has_id)),
+            lambda: commit.append("applied", new.select("row_no")),
+        )
     relabelled = ~F.col("least_label").eqNullSafe(F.col("greatest_label"))
     current = store.read("tickets").withColumn("relabelled", relabelled)
     return JobResult(store, current.drop("least_label", "greatest_label"))
@@ -99,8 +103,11 @@ def merge_predictions(batch: DataFrame, output: str) -> JobResult:
     known = store.read("latest", among=arrived, like=arrived)
     merged = latest_per_key(arrived.unionByName(known), TICKET, ["run_at", "row_no"])
     with store.commit() as commit:
-        commit.upsert("latest", merged, TICKET)
-        commit.upsert("unusable", batch.where(~is_usable), ["row_no"])
+        side_by_side(
+            store.spark,
+            lambda: commit.upsert("latest", merged, TICKET),
+            lambda: commit.upsert("unusable", batch.where(~is_usable), ["row_no"]),
+        )
     return JobResult(store, store.read("latest"))
 
 

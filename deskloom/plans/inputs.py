@@ -3,19 +3,18 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deskloom.functions.cells import cell_value
-from deskloom.operators.columns import quoted
+from deskloom.functions.names import quoted
 from deskloom.operators.ordering import numbered
 from deskloom.operators.sheet import taxonomy_from_entries
 from deskloom.operators.taxonomy import Taxonomy
 from deskloom.sources.csv_files import read_csv
 from deskloom.sources.filesystem import FileSystem
-from deskloom.sources.lookup_files import FILE_NAMES, parse_lookups, read_lookup_file
+from deskloom.sources.lookup_files import FILE_NAMES, parse_lookups, read_lookup_files
 from deskloom.sources.scratch import stage
 from deskloom.sources.store import Store
 from deskloom.sources.tables import SCHEMAS, conform, load
@@ -58,28 +57,26 @@ def read_taxonomy(
     if names["level_1"] not in store.files.names(folder):
         tables = load(spark, folder, "label_descriptions"), load(spark, folder, "label_edges")
         return Taxonomy(*tables, read_aliases(spark, aliases or f"{folder}/label_aliases.parquet"))
-    entries = (
-        _json_entries(spark, f"{folder}/{name}", "edges" if lookup == "edge" else "dictionary")
-        .withColumn("lookup", F.lit(lookup))
-        for lookup, name in names.items()
-    )
-    together = stage(reduce(DataFrame.unionByName, entries))
-    return taxonomy_from_entries(together, read_aliases(spark, aliases or f"{folder}/{ALIAS_FILE}"))
+    files = {lookup: f"{folder}/{name}" for lookup, name in names.items()}
+    kinds = {file: "edges" if lookup == "edge" else "dictionary" for lookup, file in files.items()}
+    lookup_of = (F.when(F.col("file_path") == file, lookup) for lookup, file in files.items())
+    entries = _json_entries(spark, kinds).withColumn("lookup", F.coalesce(*lookup_of))
+    return taxonomy_from_entries(entries, read_aliases(spark, aliases or f"{folder}/{ALIAS_FILE}"))
 
 
 def read_aliases(spark: SparkSession, path: str) -> DataFrame:
     """The `label_aliases` table, from a table or a JSON dictionary."""
     if not path.endswith(".json"):
         return conform(read_input(spark, path, "label_aliases"), "label_aliases")
-    entries = _json_entries(spark, path, "dictionary")
-    return stage(entries.select("entry_key", "entry_value").toDF(*SCHEMAS["label_aliases"]))
+    entries = _json_entries(spark, {path: "dictionary"})
+    return entries.select("entry_key", "entry_value").toDF(*SCHEMAS["label_aliases"])
 
 
 def read_business_labels(spark: SparkSession, path: str, three_levels: bool = False) -> DataFrame:
     """The `business_labels` table, from a table or a JSON tree of two or three levels."""
     if not path.endswith(".json"):
         return conform(read_input(spark, path, "business_labels"), "business_labels", ["subgroup"])
-    entries = _json_entries(spark, path, "deep_tree" if three_levels else "tree")
+    entries = _json_entries(spark, {path: "deep_tree" if three_levels else "tree"})
     return entries.drop("file_path").toDF(*SCHEMAS["business_labels"])
 
 
@@ -90,9 +87,9 @@ def _locate(spark: SparkSession, path: str) -> tuple[Store, str, list[str]]:
     return store, dataset, store.folders(dataset) or [path]
 
 
-def _json_entries(spark: SparkSession, path: str, kind: str) -> DataFrame:
-    entries, unreadable = parse_lookups(read_lookup_file(spark, path, kind))
-    problem = unreadable.first()
-    if problem:
-        raise ValueError(f"{path} is not a readable {kind} file: {problem.reason}")
-    return entries
+def _json_entries(spark: SparkSession, kinds: Mapping[str, str]) -> DataFrame:
+    entries, unreadable = parse_lookups(read_lookup_files(spark, kinds))
+    bad = unreadable.first()
+    if bad:
+        raise ValueError(f"{bad.file_path} is not a readable {bad.kind} file: {bad.reason}")
+    return stage(entries)

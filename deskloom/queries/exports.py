@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deskloom.functions.times import run_stamp
 from deskloom.operators.evaluation import judge
 from deskloom.plans import exports, ingest
 from deskloom.queries import sql_parts as sql
@@ -102,8 +101,9 @@ def publish_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     predictions = load(spark, data_dir, "predictions")
     archive = RunArchive(spark, scratch_folder(spark, "archive"))
     archive.publish(predictions)
-    newest = max(archive.run_ids(), default="")
-    archive.publish(predictions.where(run_stamp("run_at") == newest))
+    for newest in archive.run_ids()[-1:]:
+        started = F.to_timestamp(F.lit(f"{newest}Z"), "yyyyMMdd_HHmmssX")
+        archive.publish(predictions.where(F.col("run_at") >= started))
     return archive.contents()
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -36,13 +37,16 @@ FILE_NAMES = {"level_1": "parents.json", "level_2": "leaves.json", "edge": "chil
 PRETTY = {"pretty": "true"}
 
 
-def read_lookup_file(spark: SparkSession, path: str, kind: str) -> DataFrame:
-    """A JSON file of the given `kind`, as a row of the `lookup_files` table."""
-    return spark.read.text(path, wholetext=True).select(
-        F.col("_metadata.file_path").alias("file_path"),
-        F.lit(kind).alias("kind"),
-        F.regexp_replace("value", "\\A\ufeff", "").alias("body"),
+def read_lookup_files(spark: SparkSession, kinds: Mapping[str, str]) -> DataFrame:
+    """JSON files, given as `path: kind`, as rows of the `lookup_files` table."""
+    body = F.regexp_replace("value", "\\A\ufeff", "").alias("body")
+    files = (
+        spark.read.text(path, wholetext=True).select(
+            F.lit(path).alias("file_path"), F.lit(kind).alias("kind"), body
+        )
+        for path, kind in kinds.items()
     )
+    return reduce(DataFrame.unionByName, files)
 
 
 def parse_lookups(files: DataFrame, tree_root: str = TREE_ROOT) -> tuple[DataFrame, DataFrame]:

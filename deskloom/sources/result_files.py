@@ -6,15 +6,12 @@ silently mix up such a folder. Here every record is matched with the header of i
 
 from __future__ import annotations
 
-from urllib.parse import unquote, urlsplit
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deskloom.functions.cells import cell_value
 from deskloom.functions.expressions import let
 from deskloom.sources.csv_files import column_name, file_header
-from deskloom.sources.filesystem import FileSystem
 
 RESULT_COLUMNS = {
     "ticket_id": "bigint",
@@ -43,25 +40,6 @@ _CELL = rf'(?:"{_IN_QUOTES}"?+)?+(?:[^,\r\n]++|\r(?!\n))*+'
 _RECORD = rf"({_CELL}(?:,{_CELL})*+)(?:\r?\n|\z)"
 
 
-def read_folder(spark: SparkSession, path: str) -> DataFrame:
-    """The files below `path`, or that one file, as rows of the `result_files` table."""
-    files = FileSystem(spark, path)
-    root = files.qualified(path)
-    root = root if files.is_folder(path) else root.rpartition("/")[0]
-    found = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
-    text = F.regexp_replace(F.col("content").cast("string"), "\\A\ufeff", "")
-    bodies = found.select(
-        F.substr("path", F.lit(len(root) + 2)).alias("file_path"),
-        F.col("modificationTime").alias("modified_at"),
-        text.alias("body"),
-    )
-    # Spark lists files without content but gives no row for them.
-    depth = urlsplit(root.replace("?", "_").replace("#", "_")).path.count("/")
-    listed = [[unquote(urlsplit(uri).path).split("/", depth + 1)[-1]] for uri in found.inputFiles()]
-    empty = spark.createDataFrame(listed, "file_path string").join(bodies, "file_path", "left_anti")
-    return bodies.unionByName(empty.withColumn("body", F.lit("")), allowMissingColumns=True)
-
-
 def split_records(files: DataFrame) -> DataFrame:
     """One row per data record of each file, and one with a null `record_no` for a file without.
 
@@ -81,13 +59,15 @@ def split_records(files: DataFrame) -> DataFrame:
     miscounted = F.size("raw_cells") != F.size(header)
     problem = F.when(never_closed, "unclosed_quote").when(miscounted, "wrong_cell_count")
     sound = F.col("problem").isNull()
+    before = F.coalesce("records_before", F.lit(0)) if "records_before" in files.columns else F.lit(0)
     return (
-        files.select("file_path", records.alias("records"))
+        files.select("file_path", before.cast("bigint").alias("before"), records.alias("records"))
         .withColumn("header", F.transform(_raw_cells(F.get("records", 0)), _unquoted))
         .select(
             "file_path",
             status.alias("status"),
             "header",
+            "before",
             F.posexplode_outer(F.slice("records", 2, F.size("records"))).alias("place", "record"),
         )
         # Spreads the records of a very large file over many tasks.
@@ -98,7 +78,7 @@ def split_records(files: DataFrame) -> DataFrame:
             "file_path",
             "status",
             "header",
-            (F.col("place") + 1).alias("record_no"),
+            (F.col("before") + F.col("place") + 1).alias("record_no"),
             "problem",
             F.when(sound, F.transform("raw_cells", _unquoted)).alias("cells"),
             F.when(~sound, F.col("record")).alias("raw_record"),
@@ -139,8 +119,7 @@ def rejects(records: DataFrame) -> DataFrame:
         .when(F.col("status") == "empty", "no_header")
         .when(F.col("status") == "rejected", "label_column_missing")
     )
-    first_row = F.coalesce("record_no", F.lit(1)) == 1
-    files = records.where(first_row).select("file_path", file_reason.alias("reason"))
+    files = records.select("file_path", file_reason.alias("reason")).distinct()
     broken = records.select("file_path", F.col("problem").alias("reason"), "record_no", "raw_record")
     return broken.unionByName(files, allowMissingColumns=True).where(F.col("reason").isNotNull())
 

@@ -17,9 +17,10 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from deskloom.functions.names import column_refs
 from deskloom.sources.filesystem import FileSystem
 
 COMMIT = "commit"
@@ -103,13 +104,17 @@ class Store:
             if like is None:
                 raise FileNotFoundError(f"{self.root} has no complete dataset '{dataset}'")
             return like.limit(0)
-        rows = self.spark.read.option("basePath", f"{self.root}/{dataset}").parquet(*folders)
+        reader = self.spark.read.option("basePath", f"{self.root}/{dataset}")
+        rows = reader.parquet(*folders)
+        columns = column_refs(rows.drop(COMMIT))
         if among is not None:
             rows = rows.join(among.select(*key).distinct(), key, "left_semi")
         if key and len(folders) > 1:
-            newest = F.max(COMMIT).over(Window.partitionBy(*key))
-            rows = rows.withColumn("_newest", newest).where(F.col(COMMIT) == F.col("_newest"))
-        return rows.drop(COMMIT, "_newest")
+            # The first folder has most of the rows and supersedes none, so its keys are not needed.
+            changes = reader.schema(rows.schema).parquet(*folders[1:])
+            newest = changes.groupBy(*key).agg(F.max(COMMIT).alias("_newest"))
+            rows = rows.join(newest, key, "left").where(F.col(COMMIT) == F.coalesce("_newest", COMMIT))
+        return rows.select(*columns)
 
 
 @dataclass(frozen=True)

@@ -195,7 +195,7 @@ class Desk:
         return self.pick([body.getvalue().rstrip("\r\n"), body.getvalue() + '1,"cut\n,off'] + [body.getvalue()] * 3, 0)
 
     def result_files(self):
-        names = ["old/a.csv", "b.CSV", "c.txt", *(f"run {number}.csv" for number in range(30))]
+        names = ["old/a.csv", "b.CSV", "c.txt", "é+%20#?.csv", *(f"run {number}.csv" for number in range(30))]
         yield from ((name, START, self.result_file()) for name in names)
         yield from [("empty.csv", START, ""), ("blank.csv", START, "\n\r\n")]
 

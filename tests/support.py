@@ -102,6 +102,15 @@ def assert_same_rows(actual: list[tuple], expected: list[tuple]) -> None:
         assert len(left) == len(right) and all(map(_close, left, right)), (left, right)
 
 
+@contextmanager
+def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.unset(name)
+
+
 def stopping_before_commit(after: int = 0) -> AbstractContextManager:
     """Let `after` commits through, then stop the job with the next one written but not complete."""
     return _stopping(after, complete=False)

@@ -12,12 +12,13 @@ from deskloom.functions.summaries import HEADINGS
 from deskloom.models import KeywordModel, LabelPrompt, OutlineModel, Request
 from deskloom.models.client import call_with_retries, chat_completions_client
 from deskloom.models.prompts import CAUSE_FIRST, PRESETS, ROUTING
+from deskloom.operators.calls import logged_calls, replay_answers, ticket_usage
 from deskloom.operators.labelling import Summarizer
 from deskloom.operators.taxonomy import Taxonomy
 from deskloom.plans import classify, refine, summarize
 from deskloom.queries import labelling
 from deskloom.sources.store import Store
-from deskloom.sources.tables import MissingColumnError, load
+from deskloom.sources.tables import MissingColumnError, conform, load
 from tests.scripted_model import Switchboard, small_taxonomy
 from tests.support import START, at, csv_records, run_sql, stopping_before_commit, table, tuples
 
@@ -71,6 +72,16 @@ def test_routing_calls_and_outputs(spark, taxonomy, board, output):
     assert (first["temperature"], first["max_tokens"]) == (0, 100)
 
 
+def test_a_run_can_be_costed_and_replayed_from_its_own_call_log(spark, taxonomy, board, output):
+    chats = tickets(spark, "MONEY>REFUND", "MONEY>LOST", "NONE>")
+    rows = classify.classify_sample(chats, taxonomy, output, board.model(), sample_size=None).rows
+    log = conform(logged_calls(rows, "monday"), "model_calls")
+    usage = tuples(ticket_usage(log), "ticket_id", "calls", "total_tokens")
+    assert usage == tuples(rows, "ticket_id", "calls", "token_count")
+    replayed = replay_answers(log, taxonomy.edges, taxonomy.aliases).drop("run_id")
+    assert tuples(replayed) == tuples(rows, *replayed.columns)
+
+
 def test_a_stopped_run_loses_one_wave_and_goes_on(spark, taxonomy, board, output):
     chats = tickets(spark, *(f"NONE>{number}" for number in range(6))).coalesce(1)
     job = chats, taxonomy, output, board.model(rows_per_task=2)

@@ -8,16 +8,14 @@ from pyspark.sql import functions as F
 
 from deskloom.operators import ordering
 from deskloom.operators.joins import broadcast_if_small, with_membership
-from tests.support import frame, plan_of, tuples
+from tests.support import frame, plan_of, setting, tuples
 
 
 @pytest.fixture(autouse=True)
 def many_slices(spark):
     """Keep Spark from merging these few rows into a single slice."""
-    setting = "spark.sql.adaptive.coalescePartitions.enabled"
-    spark.conf.set(setting, "false")
-    yield
-    spark.conf.unset(setting)
+    with setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
+        yield
 
 
 @pytest.fixture(scope="module")

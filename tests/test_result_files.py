@@ -11,8 +11,10 @@ import pytest
 
 from deskloom.plans import evaluate
 from deskloom.queries import reports
-from deskloom.sources.result_files import RESULT_COLUMNS, USUAL_HEADER, read_folder
-from tests.support import START, assert_same_rows, csv_records, stored, table, tuples
+from deskloom.sources.folders import read_folder
+from deskloom.sources.result_files import RESULT_COLUMNS, USUAL_HEADER, file_report, split_records
+from deskloom.sources.tables import load
+from tests.support import START, assert_same_rows, csv_records, setting, stored, table, tuples
 
 MISSING = {"", "n/a", "N/A", "NA", "#N/A", "None", "null", "NULL", "NaN", "nan"}
 LABELS = "gt_category_2,level_2_category_2"
@@ -90,14 +92,18 @@ def test_folder_report(spark, data_dir):
     assert_same_rows(tuples(reports.evaluate_folder(spark, data_dir)), expected)
 
 
-def test_a_real_folder_reads_like_the_table_of_its_files(spark, awkward_dir, tmp_path, output):
+@pytest.mark.parametrize("max_whole_bytes", [1_000_000, 300], ids=["whole", "in pieces"])
+def test_a_real_folder_reads_like_the_table_of_its_files(spark, awkward_dir, tmp_path, max_whole_bytes):
     folder = tmp_path / "results 100% #1"
     for file in stored(awkward_dir, "result_files"):
         path = folder / file["file_path"]
         path.parent.mkdir(parents=True, exist_ok=True)
         path.write_bytes(file["body"].encode())
-    report = evaluate.validate_files(read_folder(spark, str(folder)), output).rows
-    assert tuples(report) == tuples(reports.validate_result_files(spark, awkward_dir))
+    expected = split_records(load(spark, awkward_dir, "result_files"))
+    with setting(spark, "spark.sql.files.maxPartitionBytes", "700"):
+        found = split_records(read_folder(spark, str(folder), max_whole_bytes, records_per_piece=3))
+    assert tuples(file_report(found)) == tuples(file_report(expected))
+    assert tuples(found.na.drop(subset="cells")) == tuples(expected.na.drop(subset="cells"))
 
 
 def test_rejects_have_reasons_and_extra_columns_are_kept(spark, output):

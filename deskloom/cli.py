@@ -385,7 +385,7 @@ def ready_made_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
         name: function
         for module in map(import_module, names)
         for name, function in inspect.getmembers(module, inspect.isfunction)
-        if list(inspect.signature(function).parameters) == ["spark", "data_dir"]
+        if not name.startswith("_") and list(inspect.signature(function).parameters) == ["spark", "data_dir"]
     }
 
 

@@ -12,12 +12,14 @@ from pyspark.sql import functions as F
 from deskloom.functions.answers import HIGHEST_CONFIDENCE, confidence_band, valid_confidence
 from deskloom.functions.labels import label_key
 from deskloom.operators.evaluation import CONFIDENCE_COLUMNS
+from deskloom.sources.scratch import pin
 
+INPUTS = ("prompt_name", "level_1", "level_2", "level_2_category_2", *CONFIDENCE_COLUMNS)
 VOCABULARY_SIZE = 100_000
 SCALED = [f"{name}_scaled" for name in CONFIDENCE_COLUMNS]
 
 
-def risk_signals() -> list[Column]:
+def _signals() -> list[Column]:
     """What the risk model sees of a prediction: facts about its answers, and its confidences."""
     facts = {
         "prompt": F.col("prompt_name"),
@@ -37,19 +39,29 @@ def risk_signals() -> list[Column]:
     return [F.array(*stated).alias("facts"), *scaled]
 
 
-def fit_risk(signals: DataFrame, penalty: float = 2.0) -> PipelineModel:
-    """Learn `is_error` from `risk_signals`. The `penalty` on weights fades as the rows grow."""
+def fit_risk(rows: DataFrame, penalty: float = 2.0) -> PipelineModel:
+    """Learn `is_error` from the `INPUTS`. The `penalty` on weights fades as the rows grow.
+
+    Equal rows are counted first, so each step of the fit reads only the distinct ones.
+    """
+    kinds = rows.groupBy(*INPUTS, F.col("is_error").cast("double").alias("label")).count()
+    points = pin(kinds.select("label", "count", *_signals()))
+    regression = LogisticRegression(
+        weightCol="count",
+        regParam=penalty / points.agg(F.sum("count")).first()[0],
+        standardization=False,
+        maxIter=25,
+        predictionCol="",
+    )
     stages = [
         CountVectorizer(inputCol="facts", outputCol="known_facts", vocabSize=VOCABULARY_SIZE),
         VectorAssembler(inputCols=["known_facts", *SCALED], outputCol="features"),
-        LogisticRegression(
-            regParam=penalty / signals.count(), standardization=False, maxIter=25, predictionCol=""
-        ),
+        regression,
     ]
-    return Pipeline(stages=stages).fit(signals.withColumn("label", F.col("is_error").cast("double")))
+    return Pipeline(stages=stages).fit(points)
 
 
-def predict_risk(model: PipelineModel, signals: DataFrame) -> DataFrame:
+def predict_risk(model: PipelineModel, rows: DataFrame) -> DataFrame:
     """Add `risk`, from 0 to 1."""
     risk = vector_to_array("probability")[1].alias("risk")
-    return model.transform(signals).select(*signals.columns, risk)
+    return model.transform(rows.select("*", *_signals())).select(*rows.columns, risk)

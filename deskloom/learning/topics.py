@@ -1,10 +1,10 @@
-"""Themes in summaries, found by k-means over TF-IDF vectors."""
+"""Themes in summaries, found by spherical k-means over TF-IDF vectors."""
 
 from __future__ import annotations
 
 from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import IDF, HashingTF, Normalizer
+from pyspark.ml.feature import IDF, HashingTF, VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,15 +24,18 @@ def _content_terms() -> Column:
 
 def assign_topics(summaries: DataFrame, topics: int = 20, seed: int = 42) -> DataFrame:
     """`row_no`, `terms` and a `topic` from 1 to `topics`, for each row's `summary`."""
-    rows = pin(spread(summaries.select("row_no", "summary")).select("row_no", _content_terms().alias("terms")))
+    texts = spread(summaries.select("row_no", "summary"))
+    rows = pin(texts.select("row_no", _content_terms().alias("terms")))
     if rows.isEmpty():
         return rows.withColumn("topic", F.lit(1))
     stages = [
         HashingTF(inputCol="terms", outputCol="counts", numFeatures=HASH_BUCKETS),
         IDF(inputCol="counts", outputCol="weights", minDocFreq=2),
-        Normalizer(inputCol="weights", outputCol="features"),
-        KMeans(k=topics, seed=seed, maxIter=10),
+        VectorAssembler(inputCols=["weights", "floor"], outputCol="features"),
+        KMeans(k=topics, seed=seed, maxIter=10, distanceMeasure="cosine"),
     ]
+    # A vector of zeros has no direction, so every summary gets one tiny feature in common.
+    rows = rows.withColumn("floor", F.lit(1e-3))
     clustered = Pipeline(stages=stages).fit(rows).transform(rows)
     return clustered.select("row_no", "terms", (F.col("prediction") + 1).alias("topic"))
 

@@ -90,8 +90,17 @@ def accuracy_totals(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
+def accuracy_summary(predictions: DataFrame, by: str = "source_file") -> DataFrame:
+    """Totals and percentages as numbers: for each value of `by`, and pooled under a null one."""
+    each = accuracy_totals(judge(predictions).withColumn("row_count", F.lit(1)), [by])
+    pooled = each.agg(*(total(name).alias(name) for name in each.columns[1:]))
+    sides = {"match_percentage": "matches", "mismatch_percentage": "mismatches"}
+    percentages = {name: F.try_divide(side, "records") * 100 for name, side in sides.items()}
+    return each.unionByName(pooled, allowMissingColumns=True).withColumns(percentages)
+
+
 def file_reports(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """For one file, or for each file that `by` tells apart: its `match`, `mismatch` and five `summary` items."""
+    """The `match`, `mismatch` and five `summary` items of one file, or of each that `by` tells apart."""
     lines = {
         "Total Records": F.col("records").cast("string"),
         "Total Mismatches": F.col("mismatches").cast("string"),

@@ -52,7 +52,8 @@ def file_weights(votes: DataFrame, iterations: int = 10) -> DataFrame:
     """
     ticket = Window.partitionBy("ticket_id")
     same_label = Window.partitionBy("ticket_id", "label_name")
-    contested = votes.withColumn("contested", F.count("*").over(ticket) > 1)
+    tasks = max(votes.rdd.getNumPartitions(), votes.sparkSession.sparkContext.defaultParallelism)
+    contested = votes.repartition(tasks, "ticket_id").withColumn("contested", F.count("*").over(ticket) > 1)
     weights = pin(votes.select("source_file").distinct().withColumn("weight", F.lit(1.0)))
     few_files = weights.count() <= MAX_BROADCAST_WEIGHTS
     belief = F.sum("weight").over(same_label) / F.sum("weight").over(ticket)

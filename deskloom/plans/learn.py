@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from deskloom.functions.answers import valid_confidence
 from deskloom.learning import calibration, error_risk, text_classifier, token_cost, topics
 from deskloom.operators.evaluation import judge
-from deskloom.operators.joins import broadcast_if_small, spread
+from deskloom.operators.joins import broadcast_if_small
 from deskloom.operators.metrics import accuracy_measures
 from deskloom.operators.tickets import newest_rows
 from deskloom.plans.result import JobResult
@@ -84,11 +84,10 @@ def learn_calibration(predictions: DataFrame, output: str) -> JobResult:
 def learn_error_risk(predictions: DataFrame, output: str) -> JobResult:
     """Learn the `risk` that a prediction is wrong. Saves `model` and `held_out`."""
     judged = judge(predictions.na.drop(subset=["ticket_id", "gt_category_2"]))
-    is_error = (~F.col("is_match")).alias("is_error")
-    signals = pin(spread(judged).select("row_no", "ticket_id", is_error, *error_risk.risk_signals()))
+    rows = judged.withColumn("is_error", ~F.col("is_match"))
     store = Store(predictions.sparkSession, output)
     with store.commit() as commit:
-        model, held_out = _train(signals, error_risk.fit_risk, commit)
+        model, held_out = _train(rows, error_risk.fit_risk, commit)
         scored = error_risk.predict_risk(model, held_out).select("row_no", "is_error", "risk")
         return JobResult(store, commit.replace("held_out", scored))
 

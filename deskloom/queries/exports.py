@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deskloom.operators.evaluation import judge
+from deskloom.operators.evaluation import judge, rows_with_verdict
 from deskloom.plans import exports, ingest
 from deskloom.queries import sql_parts as sql
 from deskloom.sources.run_archive import RunArchive
@@ -60,6 +60,17 @@ SELECT row_no, ticket_id, gt_category_1, gt_department, text, summary, gt_catego
 FROM predictions WHERE (gt_category_2 = level_2_category_2) IS NOT TRUE"""
 
 
+def matched_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rightly labelled summaries, as examples to set beside the review sheet of wrong ones."""
+    right = rows_with_verdict(load(spark, data_dir, "predictions"), "match")
+    return right.select("row_no", "ticket_id", "gt_category_2", "summary")
+
+
+MATCHED_ROWS_SQL = """
+SELECT row_no, ticket_id, gt_category_2, summary FROM predictions
+WHERE gt_category_2 = level_2_category_2"""
+
+
 def remap_stored_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored answers under today's aliases: which predictions and verdicts change."""
     predictions, aliases = load(spark, data_dir, "predictions"), load(spark, data_dir, "label_aliases")

@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from deskloom.models import KeywordModel, OutlineModel
 from deskloom.models.prompts import ROUTING
+from deskloom.operators.calls import logged_calls, usage_report
 from deskloom.operators.evaluation import pair_counts, ranked_pairs
 from deskloom.operators.summaries import with_summary_fields
 from deskloom.operators.taxonomy import Taxonomy
-from deskloom.plans import classify, refine
+from deskloom.plans import classify, evaluate, refine
 from deskloom.queries import sql_parts as sql
+from deskloom.queries.reports import EVALUATE_FILE_SQL
 from deskloom.sources.scratch import scratch_folder
 from deskloom.sources.tables import load
 
@@ -61,6 +63,13 @@ pairs AS (
 {sql.RANKED_PAIRS}"""
 
 
+def sample_call_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the main job costs at each stage, from its own call log: a dry run for a budget."""
+    tickets, taxonomy = load(spark, data_dir, "tickets"), Taxonomy.load(spark, data_dir)
+    result = classify.classify_sample(tickets, taxonomy, scratch_folder(spark, "calls"), KeywordModel())
+    return usage_report(logged_calls(result.rows, run_id="sample"))
+
+
 def classify_pending_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
     """A label for every eligible ticket, reusing saved predictions for unchanged chats."""
     return classify.classify_pending(
@@ -139,6 +148,16 @@ SELECT row_no, ticket_id, gt_category_1, gt_department, text, summary, gt_catego
 FROM labelled"""
 
 
+def retest_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The file report on a retest: how many reviewed errors now match, and which pairs remain."""
+    return evaluate.evaluate_files(retest_errors(spark, data_dir), scratch_folder(spark, "retested")).rows
+
+
+RETEST_REPORT_SQL = f"""
+WITH predictions AS (SELECT 'retest' AS source_file, * FROM ({RETEST_LABELS_SQL}))
+SELECT * EXCLUDE source_file FROM ({EVALUATE_FILE_SQL})"""
+
+
 def resummarize_and_retest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per label, how many reviewed errors a fresh summary repairs or breaks."""
     reviewed, taxonomy = load(spark, data_dir, "reviewed_errors"), Taxonomy.load(spark, data_dir)

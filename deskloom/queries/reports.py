@@ -20,6 +20,30 @@ def confusion_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 CONFUSION_PAIRS_SQL = f"WITH {sql.PAIRS} {sql.RANKED_PAIRS}"
 
 
+def top_confusions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 50 commonest confusions, found without sorting the endless tail of rare ones."""
+    return evaluation.top_confusions(evaluation.pair_counts(load(spark, data_dir, "predictions")))
+
+
+TOP_CONFUSIONS_SQL = f"""
+WITH {sql.PAIRS}
+SELECT gt_category_2, prediction, row_count, pair_rank FROM ({sql.RANKED_PAIRS})
+WHERE NOT is_match AND pair_rank <= 50"""
+
+
+def accuracy_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records, matches and mismatches as numbers, for each result file and for all together."""
+    return evaluation.accuracy_summary(load(spark, data_dir, "predictions"))
+
+
+ACCURACY_SUMMARY_SQL = f"""
+WITH {sql.JUDGED}
+SELECT source_file, count(*) AS records, count(*) FILTER (is_match) AS matches,
+       records - matches AS mismatches, 100 * matches / nullif(records, 0) AS match_percentage,
+       100 * mismatches / nullif(records, 0) AS mismatch_percentage
+FROM judged GROUP BY ROLLUP (source_file)"""
+
+
 def evaluate_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each result file: its mismatched pairs, its matched pairs and a five-line summary."""
     predictions = load(spark, data_dir, "predictions")
@@ -65,6 +89,14 @@ def validate_result_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluate.validate_files(files, scratch_folder(spark, "file-check")).rows
 
 
+def folder_drilldown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The records behind the 50 commonest confusions, straight from the raw result files."""
+    files = load(spark, data_dir, "result_files")
+    queue = evaluate.drill_down_folder(files, scratch_folder(spark, "folder-drill-down")).rows
+    ranks = ("pair_rank", "pair_rows", "review_rank")
+    return queue.select(*ranks, "source_file", "record_no", *evaluate.REVIEW_COLUMNS)
+
+
 def error_drilldown(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows behind the 50 commonest confusions, least confident first."""
     predictions = load(spark, data_dir, "predictions")

@@ -31,7 +31,7 @@ ELIGIBLE = """eligible AS (
     WHERE COLUMNS(*) IS NOT NULL AND new_category_2 IN (SELECT canonical_label FROM label_aliases))"""
 
 SAMPLED = f"""{ELIGIBLE},
-quota AS (SELECT 3000 // count(DISTINCT new_category_2) AS quota FROM eligible),
+quota AS (SELECT 3000 // greatest(count(DISTINCT new_category_2), 1) AS quota FROM eligible),
 by_quota AS (
     SELECT * FROM eligible
     QUALIFY row_number() OVER (PARTITION BY new_category_2 ORDER BY md5('42:' || row_no))

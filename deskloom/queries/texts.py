@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from deskloom.functions import text
 from deskloom.functions.summaries import HEADINGS
 from deskloom.models import KeywordModel
 from deskloom.operators import summaries, transcripts
+from deskloom.operators.columns import map_text_columns
 from deskloom.operators.joins import spread
 from deskloom.plans import summarize
 from deskloom.queries import sql_parts as sql
@@ -50,6 +52,17 @@ def repair_doubled_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     return summaries.repair_quotes(stored)
 
 
+def sanitize_newlines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored texts and summaries with line ends that a spreadsheet cannot take for new rows."""
+    stored = load(spark, data_dir, "predictions").select("row_no", "text", "summary")
+    return map_text_columns(stored, text.sanitize_newlines)
+
+
+SANITIZE_NEWLINES_SQL = r"""
+SELECT row_no, replace(regexp_replace(COLUMNS('text|summary'), '\r\n', chr(10), 'g'), chr(13), '\r')
+FROM predictions"""
+
+
 def summary_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sections and bullet lists of every stored summary, as columns."""
     stored = spread(load(spark, data_dir, "predictions").select("row_no", "summary"))

@@ -14,6 +14,11 @@ from deskloom.sources.tables import load
 LABEL = "new_category_2"
 
 
+def _export_and_eligible(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    export = load(spark, data_dir, "tickets")
+    return export, tickets.eligible(export, load(spark, data_dir, "label_aliases"))
+
+
 def screen_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each row of the export, whether it can be used for evaluation and if not, why."""
     export, aliases = load(spark, data_dir, "tickets"), load(spark, data_dir, "label_aliases")
@@ -36,6 +41,18 @@ FROM (SELECT *, concat_ws(',',
       FROM tickets)"""
 
 
+def eligible_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows that can be used for evaluation, as the labelling jobs see them."""
+    return tickets.as_ground_truth(_export_and_eligible(spark, data_dir)[1])
+
+
+ELIGIBLE_TICKETS_SQL = f"""
+WITH {sql.ELIGIBLE}
+SELECT row_no, ticket_id, new_category_1 AS gt_category_1, new_department AS gt_department,
+       new_category_2 AS gt_category_2, text
+FROM eligible"""
+
+
 def upsert_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
     """One current row per ticket, after merging the export into a stored table in two batches."""
     output = scratch_folder(spark, "tickets")
@@ -97,8 +114,7 @@ FROM weekly"""
 
 def stratified_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """A repeatable sample of 3,000 eligible rows: an equal quota per label, then a top-up."""
-    export = load(spark, data_dir, "tickets")
-    eligible = tickets.eligible(export, load(spark, data_dir, "label_aliases"))
+    export, eligible = _export_and_eligible(spark, data_dir)
     picks = sampling.draw_stratified(eligible, LABEL).picks
     return sampling.fetch(export, picks).select("row_no", "ticket_id", LABEL, "drawn_by")
 
@@ -110,8 +126,7 @@ SELECT row_no, ticket_id, new_category_2, drawn_by FROM sampled"""
 
 def sample_per_label(spark: SparkSession, data_dir: str) -> DataFrame:
     """One eligible row from every label, for a cheap trial of a new prompt."""
-    export = load(spark, data_dir, "tickets")
-    eligible = tickets.eligible(export, load(spark, data_dir, "label_aliases"))
+    export, eligible = _export_and_eligible(spark, data_dir)
     return sampling.fetch(export, sampling.draw_per_label(eligible, LABEL, size=1)).select(
         LABEL, "row_no", "ticket_id", "new_category_1", "new_department", "text", "label_rows"
     )
@@ -141,8 +156,7 @@ FROM tickets WHERE text IS NOT NULL QUALIFY draw_no <= 3000"""
 
 def label_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows per label before filtering, after filtering and after sampling."""
-    export = load(spark, data_dir, "tickets")
-    eligible = tickets.eligible(export, load(spark, data_dir, "label_aliases"))
+    export, eligible = _export_and_eligible(spark, data_dir)
     return sampling.coverage(export, sampling.draw_stratified(eligible, LABEL), LABEL)
 
 

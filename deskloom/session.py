@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
@@ -15,11 +16,18 @@ SETTINGS = {
     # A speculative copy of a task would pay for its model calls a second time.
     "spark.speculation": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Waves, iterations and micro-batches repeat their plans; keep the code compiled for them.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the whole session runs in one process on this machine."""
+    return bool(re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master))
+
+
 def get_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or fetch a session. Without a `master`, `spark-submit` decides where it runs."""
     builder = SparkSession.builder.appName("deskloom").config(map={**SETTINGS, **(settings or {})})

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-import re
 import tempfile
 import threading
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from deskloom.session import is_local
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _choosing_folder = threading.Lock()
@@ -20,7 +21,7 @@ def shared_folder(spark: SparkSession) -> str:
     with _choosing_folder:
         folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
         if not folder:
-            if not re.fullmatch(r"local(\[.*\])?", context.master):
+            if not is_local(spark):
                 raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that executors share")
             folder = tempfile.mkdtemp(prefix="deskloom-")
         if context.getCheckpointDir() is None:

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from deskloom.session import is_local
 from deskloom.sources.scratch import scratch_folder
 from deskloom.sources.store import Commit, Store
 from deskloom.sources.tables import ddl
@@ -71,9 +72,13 @@ def commit_batches(
 @contextmanager
 def _state_settings(spark: SparkSession) -> Iterator[None]:
     """A query copies the session's settings when it starts, so they are needed only until then."""
-    unset = [name for name in STATE_SETTINGS if spark.conf.get(name, None) is None]
+    settings = dict(STATE_SETTINGS)
+    if is_local(spark):
+        # Spark never merges state partitions, and its default of 200 swamps a single machine.
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
     for name in unset:
-        spark.conf.set(name, STATE_SETTINGS[name])
+        spark.conf.set(name, settings[name])
     try:
         yield
     finally:

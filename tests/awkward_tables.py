@@ -192,7 +192,8 @@ class Desk:
         for _ in range(self.random.randint(0, 12)):
             record = [cells.get(name, lambda: self.pick([*numbers, "#N/A"]))() for name in header]
             writer.writerows(self.pick([[record]] * 9 + [[record] * 2, [record[1:]], [record * 2], [[]]], 0))
-        return self.pick([body.getvalue().rstrip("\r\n"), body.getvalue() + '1,"cut\n,off'] + [body.getvalue()] * 3, 0)
+        whole = body.getvalue()
+        return self.pick([whole.rstrip("\r\n"), whole + '1,"cut\n,off'] + [whole] * 3, 0)
 
     def result_files(self):
         names = ["old/a.csv", "b.CSV", "c.txt", "é+%20#?.csv", *(f"run {number}.csv" for number in range(30))]

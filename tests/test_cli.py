@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import json
-import shutil
 
 import pytest
 
@@ -33,7 +32,7 @@ FILES = {
 @pytest.fixture
 def run(spark, capsys):
     def command(name: str, *words: str, **options) -> dict[str, list[str]]:
-        flags = [part for key, value in options.items() for part in (f"--{key.replace('_', '-')}", str(value))]
+        flags = [f"--{key.replace('_', '-')}={value}" for key, value in options.items()]
         main([name, *words, *flags])
         printed = [line.split("\t") for line in capsys.readouterr().out.splitlines()]
         return {dataset: folders for dataset, *folders in printed}
@@ -55,12 +54,14 @@ def test_from_a_sheet_and_an_export_to_enriched_results(spark, run, tmp_path):
         seed=1,
         output=tmp_path / "labels",
     )
-    run("drill-down-folder", input=labelled["predictions_csv"][0], output=tmp_path / "report", run_stamp="now")
+    (results,) = labelled["predictions_csv"]
+    run("drill-down-folder", input=results, output=tmp_path / "report", run_stamp="now")
     report = Store(spark, tmp_path / "report/now")
     assert [row["Percentage"] for row in csv_records(report, "summary_csv")] == ["", "50.00%", "50.00%"]
     assert [row["ticket.id"] for row in csv_records(report, "review_csv", "pair_rank=1")] == ["12"]
 
-    run("enrich", input=tmp_path / "report/now/combined_csv", hierarchy=tmp_path / "tree.json", output=tmp_path / "final")
+    combined = tmp_path / "report/now/combined_csv"
+    run("enrich", input=combined, hierarchy=tmp_path / "tree.json", output=tmp_path / "final")
     enriched = csv_records(Store(spark, tmp_path / "final"), "enriched_csv")
     assert sorted((row["text"], row["ai_category_1"], row["match"]) for row in enriched) == [
         ('user: my "refund"\nagent: sorry', "Cash", "true"),

@@ -16,7 +16,7 @@ EXPORT_HEADER = "row_no,ticket.id,text,new-category-1,new-category-2,new-departm
 def hard_cells() -> list[tuple[str, str]]:
     """Made-up cells of the characters that CSV readers and writers get wrong."""
     pick = random.Random(0)
-    pieces = ["a", '"', ",", "\n", "\r", "\r\n", " ", "\t", "\\", "#", "'", "😀", "\x00", " ", "﻿"]
+    pieces = ["a", '"', ",", "\n", "\r", "\r\n", " ", "\t", "\\", "#", "'", "😀", "\x00", "\u2028", "\ufeff"]
     cells = ["".join(pick.choices(pieces, k=pick.randint(1, 6))) for _ in range(6000)]
     return list(zip(cells[::2], cells[1::2]))
 

@@ -43,7 +43,7 @@ def test_terms_are_distinct_long_runs_of_letters(evaluate):
 
 
 def test_compact_lines(evaluate):
-    values = noise(["a", "😀", " ", "\t", "\xa0", " ", "\x85", "​", "\n", "\r", "\r\n"])
+    values = noise(["a", "😀", " ", "\t", "\xa0", "\u2028", "\x85", "\u200b", "\n", "\r", "\r\n"])
     expected = ["\n".join(line.strip() for line in re.split("[\r\n]+", value)) for value in values]
     assert evaluate(text.compact_lines, values) == expected
 
@@ -113,7 +113,8 @@ def test_run_stamps_are_in_utc(evaluate):
 
 def test_confidence_bands(evaluate):
     stated = [0.9, 1, 20, 20.5, 40, 60, 80, 80.1, 100, 100.1, float("nan"), None]
-    assert evaluate(answers.confidence_band, stated, "double") == [None, 1, 1, 2, 2, 3, 4, 5, 5, None, None, None]
+    bands = evaluate(answers.confidence_band, stated, "double")
+    assert bands == [None, 1, 1, 2, 2, 3, 4, 5, 5, None, None, None]
 
 
 def test_scored_answers(evaluate):
@@ -146,7 +147,7 @@ def test_an_answer_is_json_exactly_when_python_says_so(evaluate):
             return answer
         return category if isinstance(category, str) else answer
 
-    pieces = ['"', '"a"', '"a"', "\\", '\\"', "}", "}", "{", "[", "]", ",", ":", " ", "1", ',"b":', "null", "$"]
+    pieces = [*'"\\}}{[],: 1$', '"a"', '"a"', '\\"', ',"b":', "null"]
     values = ['{"category":' + rest + "}" for rest in noise(pieces, 20_000, 5)]
     assert evaluate(answers.answer_label, values) == list(map(label, values))
 

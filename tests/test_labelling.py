@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import time
 from dataclasses import replace
+from string import ascii_lowercase
 from types import SimpleNamespace
 
 import pytest
@@ -147,7 +148,8 @@ def test_calls_overlap_but_stay_under_the_limit(spark, taxonomy, board, output):
     model = board.model(slow, max_in_flight=5, threads_per_task=2)
     classify.classify_sample(tickets(spark, *["chat"] * 60), taxonomy, output, model, sample_size=None)
     calls = board.calls()
-    busiest = max(sum(other["started"] <= call["started"] < other["ended"] for other in calls) for call in calls)
+    spans = [(call["started"], call["ended"]) for call in calls]
+    busiest = max(sum(start <= moment < end for start, end in spans) for moment, _ in spans)
     assert len(calls) == 180 and 2 <= busiest <= 5
 
 
@@ -184,8 +186,9 @@ def test_only_new_and_changed_chats_reach_the_model(spark, taxonomy, board, outp
         {"ticket_id": 101, "text": "same", "level_2_category_2": "Older", "run_at": at(days=1)},
         {"ticket_id": 102, "text": "since changed", "level_2_category_2": "Stale", "run_at": START},
     ]
+    predictions = table(spark, "predictions", saved)
     for _ in range(2):
-        rows = classify.classify_pending(chats, table(spark, "predictions", saved), taxonomy, output, board.model()).rows
+        rows = classify.classify_pending(chats, predictions, taxonomy, output, board.model()).rows
         assert tuples(rows, "ticket_id", "reused", "level_2_category_2") == [
             (101, True, "Newer"),
             (102, False, "Lost"),
@@ -198,7 +201,8 @@ def test_scored_answers_are_checked(spark, taxonomy, board, output):
     answers = ['{"category": "MONEY", "confidence": "20.5"}', '{"category": "X", "confidence": 500}', "VANS"]
     stored = table(spark, "predictions", [{"summary": answer} for answer in answers])
     rows = classify.classify_scored(stored, taxonomy, output, board.model(lambda request: request.user)).rows
-    assert tuples(rows, "row_no", "level_1", "level_1_status", "level_2_status", "level_2_confidence", "band") == [
+    checked = ("level_1_status", "level_2_status", "level_2_confidence", "band")
+    assert tuples(rows, "row_no", "level_1", *checked) == [
         (1, "MONEY", "ok", "ok", 20.5, 2),
         (2, "X", "no_confidence", None, None, None),
         (3, "VANS", "not_json", "not_json", None, None),
@@ -217,7 +221,7 @@ def test_a_draft_run_skips_its_finished_stages(spark, taxonomy, board, output):
 
 
 def test_the_keyword_summary_stops_at_the_output_limit(spark):
-    words = [f"word{first}{second}" for first in "abcdefghijklmnopqrstu" for second in "abcdefghijklmnopqrstu"]
+    words = [f"word{first}{second}" for first in ascii_lowercase for second in ascii_lowercase]
     rows = Summarizer(KeywordModel(), CAUSE_FIRST.summary)(tickets(spark, " ".join(words), None))
     assert tuples(rows, "row_no", "summary", "calls") == [(1, " ".join(words[:400]), 1), (2, None, 0)]
 
@@ -225,7 +229,8 @@ def test_the_keyword_summary_stops_at_the_output_limit(spark):
 def test_the_outline_fills_the_routing_sections(spark, taxonomy):
     chat = "user: my refund\r\nis late, again agent: Sorry. user: ok\nuser: wrong invoice\nagent: Sent now."
     model = OutlineModel.for_descriptions(taxonomy.descriptions)
-    (_, full), (_, empty) = tuples(Summarizer(model, ROUTING.summary)(tickets(spark, chat, "")), "row_no", "summary")
+    rows = Summarizer(model, ROUTING.summary)(tickets(spark, chat, ""))
+    (_, full), (_, empty) = tuples(rows, "row_no", "summary")
     assert full.split("\n") == [
         "Primary Concern: my refund is late, again",
         "Identified Problem: refund again wrong invoice",
@@ -251,6 +256,15 @@ def test_the_routing_job_labels_the_same_sample_about_as_well(spark, usual_dir):
     assert sum(bool(row["departments"] and row["primary_concern"]) for row in routed) > 0.9 * len(routed)
 
 
+def test_the_dry_run_counts_the_calls_of_each_stage(spark, awkward_dir):
+    calls = run_sql(labelling.SAMPLE_LABELS_SQL, awkward_dir)["calls"].to_pylist()
+    assert tuples(labelling.sample_call_usage(spark, awkward_dir), "stage", "calls", "failures") == [
+        ("level_1", len(calls), 0),
+        ("level_2", calls.count(3), 0),
+        ("summary", len(calls), 0),
+    ]
+
+
 def test_refining_raises_held_out_accuracy_and_then_stops(spark, usual_dir, output):
     tables = load(spark, usual_dir, "tickets"), load(spark, usual_dir, "reviewed_errors")
     run, result = refine.refine_descriptions(*tables, Taxonomy.load(spark, usual_dir), output, KeywordModel())
@@ -281,7 +295,8 @@ def test_a_chat_completions_sdk_can_serve_as_the_client():
         choices = [SimpleNamespace(message=message)]
         return SimpleNamespace(choices=choices, usage=usage, model=f"{model}-v2", created=1000)
 
-    client = chat_completions_client(SimpleNamespace(chat=SimpleNamespace(completions=SimpleNamespace(create=create))))
+    sdk = SimpleNamespace(chat=SimpleNamespace(completions=SimpleNamespace(create=create)))
+    client = chat_completions_client(sdk)
     reply = call_with_retries(client, Request("Be brief.", "Hi", "small", 0, 100), 1, 0)
     assert reply["answer"] == "system: Be brief. / user: Hi"
     assert (reply["model"], reply["created"], reply["total_tokens"]) == ("small-v2", 1000, 7)

@@ -26,7 +26,8 @@ def lines(store, dataset: str) -> list[list[str]]:
 
 
 def test_a_single_file_counts_null_labels_as_mismatches_in_no_pair(spark, output):
-    rows = labelled(spark, *[("B", "A")] * 3, ("A", "B"), ("OOS", "OOS (OUT OF STOCK)"), ("A", None), (None, None))
+    wrong = [*[("B", "A")] * 3, ("A", "B"), ("A", None), (None, None)]
+    rows = labelled(spark, ("OOS", "OOS (OUT OF STOCK)"), *wrong)
     run = evaluate.evaluate_files(rows, output).store
     assert lines(run, "mismatch_csv") == [
         ["Concatenation", "Count", "Percentage"],
@@ -98,7 +99,8 @@ def test_a_spike_needs_volume_three_times_the_baseline_and_a_whole_week_before_i
 
 
 def test_the_error_sheet_quotes_only_where_needed(spark, output):
-    rows = [{"text": ' a "b" ', "summary": " padded ", "gt_category_2": "OOS", "level_2_category_2": "OOS (OUT OF STOCK)"}]
+    unpatched = {"gt_category_2": "OOS", "level_2_category_2": "OOS (OUT OF STOCK)"}
+    rows = [{"text": ' a "b" ', "summary": " padded ", **unpatched}]
     run = exports.export_errors(table(spark, "predictions", rows).coalesce(1), output).store
     (path,) = local_path(run.folders("errors_csv")[0]).glob("*.csv")
     assert path.read_text().splitlines()[1] == '1,,,," a ""b"" ", padded ,OOS,,OOS (OUT OF STOCK),,,'
@@ -121,7 +123,8 @@ def test_remapping_keeps_the_earlier_version(spark, output):
         exports.remap_predictions(rows, table(spark, "label_aliases", [("A", target)]), output).store
         for target in ("First", "Second")
     ]
-    assert [tuples(run.read("predictions"), "level_2_category_2") for run in versions] == [[("First",)], [("Second",)]]
+    saved = [tuples(run.read("predictions"), "level_2_category_2") for run in versions]
+    assert saved == [[("First",)], [("Second",)]]
 
 
 def test_requests_are_json_lines_with_both_messages(spark, output):
@@ -130,7 +133,8 @@ def test_requests_are_json_lines_with_both_messages(spark, output):
     prompt = LabelPrompt("{a} {context}!")
     run = exports.export_requests(rows, taxonomy.descriptions, taxonomy.edges, output, prompt).store
     files = local_path(run.folders("requests_json")[0]).glob("*.gz")
-    requests = [json.loads(line) for path in files for line in gzip.decompress(path.read_bytes()).splitlines()]
+    content = b"".join(gzip.decompress(path.read_bytes()) for path in files)
+    requests = list(map(json.loads, content.splitlines()))
     system = "{a} 1. LOST\n\tparcel\n\n!"
     assert len(requests) == 2
     assert requests[1] == {

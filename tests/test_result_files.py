@@ -5,7 +5,7 @@ from __future__ import annotations
 import csv
 import io
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 
 import pytest
 
@@ -58,16 +58,17 @@ def test_file_report(spark, data_dir):
     assert_same_rows(tuples(reports.validate_result_files(spark, data_dir)), expected)
 
 
-def test_combined_export_reads_back_as_the_cleaned_records(spark, data_dir):
-    def typed(cell: str | None, kind: str):
-        if cell is None:
-            return None
-        if kind == "string":
-            return cell.replace("\r\n", "\n").replace("\r", "\\r")
-        if kind == "bigint":
-            return int(cell) if re.fullmatch(r"-?\d{1,18}", cell) else None
-        return float(cell) if re.fullmatch(r"-?\d+(\.\d+)?", cell) else None
+def typed(cell: str | None, kind: str):
+    if cell is None:
+        return None
+    if kind == "string":
+        return cell.replace("\r\n", "\n").replace("\r", "\\r")
+    if kind == "bigint":
+        return int(cell) if re.fullmatch(r"-?\d{1,18}", cell) else None
+    return float(cell) if re.fullmatch(r"-?\d+(\.\d+)?", cell) else None
+
 
+def test_combined_export_reads_back_as_the_cleaned_records(spark, data_dir):
     expected = [
         (path, *map(typed, map(cells.get, USUAL_HEADER), RESULT_COLUMNS.values()))
         for path, cells in usable_records(data_dir)
@@ -92,6 +93,23 @@ def test_folder_report(spark, data_dir):
     assert_same_rows(tuples(reports.evaluate_folder(spark, data_dir)), expected)
 
 
+def test_folder_drill_down(spark, data_dir):
+    behind = defaultdict(list)
+    for path, cells in usable_records(data_dir):
+        pair = tuple(map(cells.get, LABELS.split(",")))
+        if all(pair) and pair[0] != pair[1]:
+            stated = [typed(cells.get(f"level_{level}_confidence"), "double") for level in (2, 1)]
+            behind[pair].append(([(value is None, value) for value in stated], path, cells.get("text")))
+    commonest = sorted(behind, key=lambda pair: (-len(behind[pair]), pair))[:50]
+    expected = [
+        (rank, len(behind[pair]), place, path, text)
+        for rank, pair in enumerate(commonest, start=1)
+        for place, (_, path, text) in enumerate(sorted(behind[pair], key=lambda row: row[:2]), start=1)
+    ]
+    queue = reports.folder_drilldown(spark, data_dir)
+    assert tuples(queue, "pair_rank", "pair_rows", "review_rank", "source_file", "text") == expected
+
+
 @pytest.mark.parametrize("max_whole_bytes", [1_000_000, 300], ids=["whole", "in pieces"])
 def test_a_real_folder_reads_like_the_table_of_its_files(spark, awkward_dir, tmp_path, max_whole_bytes):
     folder = tmp_path / "results 100% #1"

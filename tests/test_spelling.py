@@ -27,7 +27,7 @@ def test_nearest_labels_among_random_strings(spark, limit):
     answers, labels = (
         {"".join(pick.choices("AB 😀", k=pick.randint(0, 11))) for _ in range(count)} for count in (800, 60)
     )
-    nearest = [(answer, *min((edit_distance(answer, label), label) for label in labels)) for answer in answers]
+    nearest = [(text, *min((edit_distance(text, label), label) for label in labels)) for text in answers]
     found = nearest_labels(
         frame(spark, "answer string", list(zip(answers))),
         frame(spark, "model_label string", list(zip(labels))),

@@ -92,7 +92,9 @@ def test_a_table_without_a_declared_column_is_refused(spark, tmp_path):
         (ingest.merge_predictions, "predictions", "latest", "unusable"),
     ],
 )
-def test_merging_ignores_batch_order_overlap_and_stops(spark, awkward_dir, output, merge, source, main, aside):
+def test_merging_ignores_batch_order_overlap_and_stops(
+    spark, awkward_dir, output, merge, source, main, aside
+):
     rows = load(spark, awkward_dir, source)
     at_once = merge(rows, f"{output}/at-once")
     late, early = rows.where("row_no > 2000"), rows.where("row_no < 3000")

@@ -25,9 +25,13 @@ from tests.support import (
 
 # For each stored dataset: the tables that feed it, its job, and the SQL for its final state.
 JOBS = {
-    "predictions": (["tickets"], None, streams.STREAM_CLASSIFY_SQL),
+    "predictions": (["tickets"], classify.classify_stream, streams.STREAM_CLASSIFY_SQL),
     "report": (["predictions"], accuracy.track_confusions, streams.STREAM_CONFUSIONS_SQL),
-    "scores": (["predictions", "tickets"], accuracy.track_corrected_scores, streams.STREAM_RESCORE_CORRECTIONS_SQL),
+    "scores": (
+        ["predictions", "tickets"],
+        accuracy.track_corrected_scores,
+        streams.STREAM_RESCORE_CORRECTIONS_SQL,
+    ),
     "usage_windows": (["model_calls"], usage.track_usage_windows, streams.STREAM_USAGE_WINDOWS_SQL),
     "ticket_usage": (["model_calls"], usage.track_ticket_usage, streams.STREAM_TICKET_USAGE_SQL),
     "sessions": (["chat_turns"], chats.track_sessions, streams.STREAM_CHAT_SESSIONS_SQL),
@@ -37,7 +41,8 @@ JOBS = {
 @pytest.mark.parametrize("dataset", JOBS)
 def test_restarts_neither_lose_nor_repeat_input(spark, awkward_dir, tmp_path, output, dataset):
     tables, job, statement = JOBS[dataset]
-    job = job or partial(classify.classify_stream, taxonomy=Taxonomy.load(spark, awkward_dir), model=KeywordModel())
+    if job is classify.classify_stream:
+        job = partial(job, taxonomy=Taxonomy.load(spark, awkward_dir), model=KeywordModel())
     store = Store(spark, output)
 
     def deliver(first: int, count: int) -> None:
@@ -47,7 +52,8 @@ def test_restarts_neither_lose_nor_repeat_input(spark, awkward_dir, tmp_path, ou
             pq.write_table(part, tmp_path / name / f"{first}.parquet")
 
     def catch_up() -> None:
-        job(*(read_feed(spark, str(tmp_path / name), name) for name in tables), store=store).awaitTermination()
+        feeds = [read_feed(spark, str(tmp_path / name), name) for name in tables]
+        job(*feeds, store=store).awaitTermination()
 
     deliver(0, 250)
     with stopping_after_commit():
@@ -62,7 +68,7 @@ def test_restarts_neither_lose_nor_repeat_input(spark, awkward_dir, tmp_path, ou
     assert len(store.commit_ids()) == 2
     assert all(spark.conf.get(name, None) is None for name in STATE_SETTINGS)
     if dataset == "predictions":
-        assert tuples(store.read("errors"), "row_no") == tuples(store.read(dataset).where("NOT is_match"), "row_no")
+        assert tuples(store.read("errors")) == tuples(store.read(dataset).where("NOT is_match"))
 
 
 def test_a_late_message_unites_two_sessions(spark, tmp_path, output):

@@ -418,3 +418,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     store = result.store if result else job.store
     for dataset in store.datasets():
         print(dataset, *store.folders(dataset), sep="\t")
+    if result and "model" in args and "error" in result.rows.columns:
+        failed = result.rows.na.drop(subset="error").count()
+        if failed:
+            parser.exit(1, f"deskloom: the model failed on {failed} rows; continue {store.root} to retry\n")

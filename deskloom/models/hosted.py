@@ -22,8 +22,9 @@ cloudpickle.register_pickle_by_value(client)
 class HostedModel:
     """Sends each text to the client that `connect` makes, once per task; threads share it.
 
-    A job runs so few tasks that at most `max_in_flight` calls wait for an answer at a time. A call
-    is tried up to `attempts` times, after which the error is saved on its row.
+    A job runs so few tasks that at most `max_in_flight` calls of a step wait for an answer at a time.
+    Steps overlap only in a task with more rows than one Arrow batch, 10,000 by default. A call is
+    tried up to `attempts` times, after which the error is saved on its row.
     """
 
     connect: Callable[[], Client]

@@ -13,7 +13,7 @@ from deskloom.sources.scratch import pin
 BROADCAST_LIMIT_BYTES = 32 * 1024 * 1024
 # Spark estimates a Parquet table by its compressed size; allow for this much growth in memory.
 _COMPRESSION_MARGIN = 16
-_SMALL_TASK_BYTES = 8 * 1024 * 1024
+_SMALL_TASK_BYTES = 2 * 1024 * 1024
 
 
 def _estimated_bytes(rows: DataFrame) -> int:

@@ -129,7 +129,7 @@ def classify_pending(
     store = Store(tickets.sparkSession, output)
     work = current.where(~F.col("reused")).select("ticket_id", "reused", "text")
     made = run_steps(work, chat_steps(taxonomy, model, prompts), store, "predictions", "ticket_id")
-    kept = current.where("reused").drop("text")
+    kept = current.where("reused").drop("text").withColumn("error", F.lit(None).cast("string"))
     return JobResult(store, kept.unionByName(made.select(*kept.columns)))
 
 

@@ -78,7 +78,7 @@ def classify_pending_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
         Taxonomy.load(spark, data_dir),
         scratch_folder(spark, "pending"),
         KeywordModel(),
-    ).rows
+    ).rows.drop("error")
 
 
 CLASSIFY_PENDING_TICKETS_SQL = f"""

@@ -17,7 +17,8 @@ class FileSystem:
     """The file system that holds `root`: local, HDFS or an object store."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self._path = spark._jvm.org.apache.hadoop.fs.Path
+        self._jvm = spark._jvm
+        self._path = self._jvm.org.apache.hadoop.fs.Path
         self._hadoop = self._path(root).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def qualified(self, path: str) -> str:
@@ -32,7 +33,10 @@ class FileSystem:
         if not self.is_folder(folder):
             return []
         entries = self._hadoop.listStatus(self._path(folder))
-        return sorted(entry.getPath().getName() for entry in entries)
+        # Joined inside the JVM, since fetching entries one by one takes seconds for a long history.
+        paths = self._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(entries)
+        joined = self._jvm.scala.Predef.genericWrapArray(paths).mkString("\0")
+        return sorted(path.rpartition("/")[2] for path in joined.split("\0") if path)
 
     def touch(self, path: str) -> None:
         """Create an empty file, failing if it exists."""

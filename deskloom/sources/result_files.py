@@ -91,8 +91,13 @@ def _raw_cells(record: Column) -> Column:
 
 
 def _unquoted(cell: Column) -> Column:
-    inner = F.regexp_replace(cell, rf'\A"({_IN_QUOTES})"', "$1")
-    return F.when(cell.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(cell)
+    """The text of a cell. Anything that strays after the closing quote is kept as it is."""
+
+    def text(inner: Column) -> Column:
+        return F.concat(F.replace(inner, F.lit('""'), F.lit('"')), F.substr(cell, F.length(inner) + 3))
+
+    quoted = let(F.regexp_extract(cell, rf'\A"({_IN_QUOTES})', 1), text)
+    return F.when(cell.startswith('"'), quoted).otherwise(cell)
 
 
 def file_report(records: DataFrame) -> DataFrame:

@@ -27,6 +27,8 @@ COMMIT = "commit"
 MARKERS = "_commits"
 FULL = "_full"
 KEY = "_key="
+# True in the rows of an upserted dataset, and null where a row only marks its key as removed.
+LIVE = "_live"
 
 # An upsert rewrites its dataset once readers would have to merge this many folders.
 MAX_FOLDERS_TO_MERGE = 16
@@ -106,7 +108,7 @@ class Store:
             return like.limit(0)
         reader = self.spark.read.option("basePath", f"{self.root}/{dataset}")
         rows = reader.parquet(*folders)
-        columns = column_refs(rows.drop(COMMIT))
+        columns = column_refs(rows.drop(COMMIT, LIVE))
         if among is not None:
             rows = rows.join(among.select(*key).distinct(), key, "left_semi")
         if key and len(folders) > 1:
@@ -114,7 +116,7 @@ class Store:
             changes = reader.schema(rows.schema).parquet(*folders[1:])
             newest = changes.groupBy(*key).agg(F.max(COMMIT).alias("_newest"))
             rows = rows.join(newest, key, "left").where(F.col(COMMIT) == F.coalesce("_newest", COMMIT))
-        return rows.select(*columns)
+        return (rows.where(LIVE) if key else rows).select(*columns)
 
 
 @dataclass(frozen=True)
@@ -136,17 +138,22 @@ class Commit:
         """Make `rows` the whole of `dataset`, and return them as saved."""
         return self._save(rows, self.folder(dataset, replace=True))
 
-    def upsert(self, dataset: str, rows: DataFrame, key: Sequence[str]) -> None:
-        """Let `rows` supersede the stored rows with the same non-null `key`.
+    def upsert(
+        self, dataset: str, rows: DataFrame, key: Sequence[str], removed: DataFrame | None = None
+    ) -> None:
+        """Let `rows` supersede the stored rows with the same non-null `key`, or with a `removed` one.
 
-        Only the changed rows are written, until enough changes have piled up to fold them in.
+        Only the changes are written, until enough of them have piled up to fold them in.
         """
         if not self.store.key(dataset):
             self.store.files.touch(f"{self.store.root}/{dataset}/{KEY}{','.join(key)}")
-        changed = self.append(dataset, rows)
+        changes = rows.withColumn(LIVE, F.lit(True))
+        if removed is not None:
+            changes = changes.unionByName(removed.select(*key), allowMissingColumns=True)
+        changes = self.append(dataset, changes)
         if len(self.store.folders(dataset)) >= MAX_FOLDERS_TO_MERGE:
-            kept = self.store.read(dataset).join(changed.select(*key), list(key), "left_anti")
-            self.replace(dataset, changed.unionByName(kept))
+            kept = self.store.read(dataset).join(changes.select(*key), list(key), "left_anti")
+            self.replace(dataset, changes.where(LIVE).unionByName(kept.withColumn(LIVE, F.lit(True))))
 
     def _save(self, rows: DataFrame, folder: str) -> DataFrame:
         rows.write.parquet(folder)

@@ -5,26 +5,50 @@ from __future__ import annotations
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from deskloom.operators.transcripts import SESSION_GAP, sessions, spoken_turns
+from deskloom.sources.scratch import pin
 from deskloom.sources.store import Commit, Store
 from deskloom.streaming.feeds import commit_batches
 
+SESSION = ["ticket_id", "started_at"]
+
 
 def track_sessions(
     turns: DataFrame, store: Store, gap: timedelta = SESSION_GAP, every: str | None = None
 ) -> StreamingQuery:
-    """Append each batch to `messages`, and write the `sessions` of its tickets anew.
+    """Append each batch to `messages`, and upsert the `sessions` that it starts, extends or unites.
 
     A late message can unite two sessions at any time. Spark's session windows would have to drop
-    it or emit all sessions again after every batch, so the history is kept in a table instead.
+    it or emit all sessions again after every batch, so the history is kept in tables instead. A
+    batch reads only as far back as the sessions that lie within `gap` of its own messages.
     """
 
     def save(batch: DataFrame, commit: Commit) -> None:
-        arrived = commit.append("messages", batch)
-        touched = arrived.select("ticket_id").distinct()
-        earlier = store.read("messages", like=arrived).join(touched, "ticket_id", "left_semi")
-        commit.upsert("sessions", sessions(earlier.unionByName(arrived), gap), ["ticket_id"])
+        messages, reopened = commit.append("messages", batch), None
+        if store.has("sessions"):
+            sent = F.col("sent_at")
+            reach = messages.select("ticket_id", sent - gap, sent + gap)
+            stored = store.read("sessions").select(*SESSION, "ended_at")
+            reopened = pin(_overlapping(stored, "started_at", "ended_at", reach))
+            earlier = _overlapping(store.read("messages"), "sent_at", "sent_at", reopened)
+            messages = messages.unionByName(earlier)
+        commit.upsert("sessions", sessions(messages, gap), SESSION, removed=reopened)
 
     return commit_batches(spoken_turns(turns), store, save, every=every)
+
+
+def _overlapping(rows: DataFrame, start: str, end: str, periods: DataFrame) -> DataFrame:
+    """The rows that overlap the whole span of their ticket's (ticket, since, until) `periods`."""
+    spans = (
+        periods.toDF("ticket", "since", "until")
+        .groupBy("ticket")
+        .agg(F.min("since").alias("since"), F.max("until").alias("until"))
+    )
+    # As a literal, the earliest time lets the scan skip every older file.
+    earliest = periods.agg(F.unix_micros(F.min(periods[1]))).first()[0]
+    recent = rows.where(F.col(end) >= F.timestamp_micros(F.lit(earliest).cast("bigint")))
+    overlaps = (F.col(end) >= F.col("since")) & (F.col(start) <= F.col("until"))
+    return recent.join(spans, (F.col("ticket_id") == F.col("ticket")) & overlaps, "left_semi")

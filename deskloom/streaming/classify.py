@@ -26,7 +26,10 @@ def classify_stream(
     prompts: Prompts = CAUSE_FIRST,
     every: str | None = None,
 ) -> StreamingQuery:
-    """Append each eligible ticket to `predictions`, and the mismatched ones to `errors` as well."""
+    """Append each eligible ticket to `predictions`, and the mismatched ones to `errors` as well.
+
+    A ticket whose calls failed is saved with its `error`, and the stream does not return to it.
+    """
     steps = chat_steps(taxonomy, model, prompts)
 
     def save(batch: DataFrame, commit: Commit) -> None:

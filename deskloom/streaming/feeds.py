@@ -15,8 +15,11 @@ from deskloom.sources.scratch import scratch_folder
 from deskloom.sources.store import Commit, Store
 from deskloom.sources.tables import ddl
 
-# Keeps state off the heap, where it can grow with the feed. The session's own settings win.
-STATE_SETTINGS = {
+# What a stream runs with, unless the session has its own value.
+STREAM_SETTINGS = {
+    # Unlike Spark's default, this type has the statistics by which scans skip old files.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Keeps state off the heap, where it can grow with the feed.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -54,6 +57,9 @@ def commit_batches(
     A commit has the number of its batch, so a batch that Spark repeats after a restart is not saved
     twice. The query stops once it has caught up, unless `every` gives an interval to go on with.
     """
+    checkpoint = f"{store.root}/_checkpoint"
+    if store.commit_ids() and not store.files.is_folder(checkpoint):
+        raise ValueError(f"{store.root} holds commits but no checkpoint; give the stream a new folder")
 
     def on_batch(batch: DataFrame, number: int) -> None:
         if number < store.next_number():
@@ -65,14 +71,14 @@ def commit_batches(
 
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(on_batch)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    with _state_settings(stream.sparkSession):
-        return writer.start(checkpointLocation=f"{store.root}/_checkpoint")
+    with _stream_settings(stream.sparkSession):
+        return writer.start(checkpointLocation=checkpoint)
 
 
 @contextmanager
-def _state_settings(spark: SparkSession) -> Iterator[None]:
+def _stream_settings(spark: SparkSession) -> Iterator[None]:
     """A query copies the session's settings when it starts, so they are needed only until then."""
-    settings = dict(STATE_SETTINGS)
+    settings = dict(STREAM_SETTINGS)
     if is_local(spark):
         # Spark never merges state partitions, and its default of 200 swamps a single machine.
         settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)

@@ -17,7 +17,7 @@ def spark(tmp_path_factory):
         # Far from UTC, so that any result that leans on the session's zone goes wrong.
         "spark.sql.session.timeZone": "Pacific/Chatham",
     }
-    session = get_session("local[4]", settings)
+    session = get_session("local[4,2]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

@@ -121,6 +121,14 @@ def test_a_ready_made_query_is_saved_under_its_name(spark, run, awkward_dir, out
     assert tuples(Store(spark, output).read("accuracy_rollup").where("depth = 0"), "row_count") == [(600,)]
 
 
+def test_failed_calls_show_in_the_exit_status(run, awkward_dir, output, capsys):
+    # The "client" that this makes is a plain object, so every call to it fails.
+    model = {"client": "builtins:object", "model": "broken", "max_rows": 2}
+    with pytest.raises(SystemExit):
+        run("summarize", input=f"{awkward_dir}/tickets.parquet", output=output, **model)
+    assert "failed on 2 rows" in capsys.readouterr().err
+
+
 def test_mistakes_end_with_a_message(run, awkward_dir, output, capsys):
     wrong_table = {"input": f"{awkward_dir}/tickets.parquet", "output": output}
     for words, message in [

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import time
 from dataclasses import replace
 from string import ascii_lowercase
@@ -97,6 +98,20 @@ def test_a_stopped_run_loses_one_wave_and_goes_on(spark, taxonomy, board, output
         assert len(board.calls()) == 16
 
 
+def test_a_task_that_dies_is_repeated_without_repeating_rows(spark, taxonomy, board, output, tmp_path):
+    def dies_once(request):
+        if request.user == "chat 7" and not (tmp_path / "died").exists():
+            (tmp_path / "died").touch()
+            os._exit(1)
+        return "NONE"
+
+    chats = tickets(spark, *(f"chat {number}" for number in range(20)))
+    model = board.model(dies_once, threads_per_task=1)
+    rows = classify.classify_sample(chats, taxonomy, output, model, sample_size=None).rows
+    assert (tmp_path / "died").exists()
+    assert tuples(rows, "row_no", "level_2") == [(number, "NONE") for number in range(1, 21)]
+
+
 def test_a_missing_column_fails_before_any_call(spark, taxonomy, board, output):
     with pytest.raises(MissingColumnError, match="new_department"):
         classify.classify_sample(tickets(spark, "a").drop("new_department"), taxonomy, output, board.model())

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import csv
 import io
+import random
 import re
 from collections import Counter, defaultdict
 
@@ -124,6 +125,22 @@ def test_a_real_folder_reads_like_the_table_of_its_files(spark, awkward_dir, tmp
     assert tuples(found.na.drop(subset="cells")) == tuples(expected.na.drop(subset="cells"))
 
 
+def test_any_text_splits_into_the_records_that_python_finds(spark):
+    # Made-up bodies, most of them far from valid CSV.
+    pick = random.Random(0)
+    pieces = ["a", " ", ",", ",", '"', '"', '""', "\n", "\r\n", "\\"]
+    bodies = {f"{n}.csv": f"{LABELS}\n" + "".join(pick.choices(pieces, k=n % 20)) for n in range(4000)}
+    expected = []
+    for path, body in bodies.items():
+        *records, last = filter(None, csv.reader(io.StringIO(body + "\nend", newline="")))
+        cells = [record if len(record) == 2 else None for record in records[1:]]
+        cells += [] if last == ["end"] else [None]
+        expected += [(path, number, record) for number, record in enumerate(cells, start=1)]
+    files = table(spark, "result_files", [(path, START, body) for path, body in bodies.items()])
+    found = split_records(files).na.drop(subset="record_no")
+    assert_same_rows(tuples(found, "file_path", "record_no", "cells"), expected)
+
+
 def test_rejects_have_reasons_and_extra_columns_are_kept(spark, output):
     # Made-up files, broken on purpose.
     bodies = {

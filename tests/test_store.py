@@ -52,9 +52,11 @@ def test_a_stopped_commit_changes_no_dataset(spark, output):
 def test_upserts_replace_all_rows_of_a_key_and_are_folded_in_time(spark, output, monkeypatch):
     monkeypatch.setattr(store_module, "MAX_FOLDERS_TO_MERGE", 2)
     store, expected = Store(spark, output), {}
-    for change in [{1: "ab", 2: "c"}, {1: "d"}, {3: "e", 2: "fg"}, {3: "h"}]:
+    for change in [{1: "ab", 2: "c"}, {1: "d"}, {3: "ef", 2: ""}, {1: "", 2: "g"}]:
+        rows = pairs(spark, *((key, value) for key in change for value in change[key]))
+        removed = pairs(spark, *((key, None) for key in change if not change[key]))
         with store.commit() as commit:
-            commit.upsert("rows", pairs(spark, *((k, v) for k in change for v in change[k])), ["key"])
+            commit.upsert("rows", rows, ["key"], removed)
         expected |= change
         assert tuples(store.read("rows")) == [(k, v) for k in sorted(expected) for v in expected[k]]
     assert len(store.folders("rows")) == 2

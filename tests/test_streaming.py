@@ -12,7 +12,7 @@ from deskloom.operators.taxonomy import Taxonomy
 from deskloom.queries import streams
 from deskloom.sources.store import Store
 from deskloom.streaming import accuracy, chats, classify, usage
-from deskloom.streaming.feeds import STATE_SETTINGS, read_feed
+from deskloom.streaming.feeds import STREAM_SETTINGS, read_feed
 from tests.support import (
     assert_same_table,
     at,
@@ -44,6 +44,7 @@ def test_restarts_neither_lose_nor_repeat_input(spark, awkward_dir, tmp_path, ou
     if job is classify.classify_stream:
         job = partial(job, taxonomy=Taxonomy.load(spark, awkward_dir), model=KeywordModel())
     store = Store(spark, output)
+    settings = {name: spark.conf.get(name, None) for name in STREAM_SETTINGS}
 
     def deliver(first: int, count: int) -> None:
         for name in tables:
@@ -66,7 +67,7 @@ def test_restarts_neither_lose_nor_repeat_input(spark, awkward_dir, tmp_path, ou
     expected = run_sql(statement, awkward_dir)
     assert_same_table(store.read(dataset).select(expected.column_names), expected)
     assert len(store.commit_ids()) == 2
-    assert all(spark.conf.get(name, None) is None for name in STATE_SETTINGS)
+    assert settings == {name: spark.conf.get(name, None) for name in STREAM_SETTINGS}
     if dataset == "predictions":
         assert tuples(store.read("errors")) == tuples(store.read(dataset).where("NOT is_match"))
 
@@ -83,3 +84,14 @@ def test_a_late_message_unites_two_sessions(spark, tmp_path, output):
 
     assert transcripts_after(0, 60, 91) == [("user: 0",), ("user: 60",), ("user: 91",)]
     assert transcripts_after(30, 60) == [("user: 0\nuser: 30\nuser: 60",), ("user: 91",)]
+    assert transcripts_after(-30) == [("user: -30\nuser: 0\nuser: 30\nuser: 60",), ("user: 91",)]
+    rewritten = spark.read.parquet(store.folders("sessions")[-1])
+    assert tuples(rewritten, "started_at", "turns") == [(at(minutes=-30), 4), (at(minutes=0), None)]
+
+
+def test_a_stream_refuses_a_store_that_another_job_wrote(spark, awkward_dir, output):
+    store = Store(spark, output)
+    with store.commit():
+        pass
+    with pytest.raises(ValueError, match="no checkpoint"):
+        chats.track_sessions(read_feed(spark, awkward_dir, "chat_turns"), store)

@@ -37,7 +37,8 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 def pin(rows: DataFrame) -> DataFrame:
     """Compute `rows` once and cut their lineage, keeping partitions and row order."""
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    # Without new column identities, Spark may fail to analyze a join with the source of the rows.
+    return rows.toDF(*rows.columns).checkpoint()
 
 
 def stage(rows: DataFrame) -> DataFrame:

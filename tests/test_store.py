@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from deskloom.plans import ingest
 from deskloom.sources import store as store_module
 from deskloom.sources.run_archive import RunArchive
-from deskloom.sources.scratch import scratch_folder, shared_folder
+from deskloom.sources.scratch import pin, scratch_folder, shared_folder
 from deskloom.sources.store import Store, open_run
 from deskloom.sources.tables import MissingColumnError, load
 from tests.support import at, frame, stopping_before_commit, table, tuples
@@ -75,6 +75,11 @@ def test_scratch_lies_in_the_folder_that_the_session_names(spark):
     assert scratch_folder(spark, "job").startswith(spark.conf.get("spark.checkpoint.dir"))
 
 
+def test_pinned_rows_can_be_joined_with_their_own_source(spark, awkward_dir):
+    edges = load(spark, awkward_dir, "label_edges")
+    assert edges.join(pin(edges.groupBy("parent").count()), "parent").count() == edges.count()
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -13,7 +13,7 @@ from deskloom.sources.run_archive import RunArchive
 from deskloom.sources.scratch import pin, scratch_folder, shared_folder
 from deskloom.sources.store import Store, open_run
 from deskloom.sources.tables import MissingColumnError, load
-from tests.support import at, frame, stopping_before_commit, table, tuples
+from tests.support import at, frame, setting, stopping_before_commit, table, tuples
 
 
 def pairs(spark, *rows):
@@ -77,7 +77,8 @@ def test_scratch_lies_in_the_folder_that_the_session_names(spark):
 
 def test_pinned_rows_can_be_joined_with_their_own_source(spark, awkward_dir):
     edges = load(spark, awkward_dir, "label_edges")
-    assert edges.join(pin(edges.groupBy("parent").count()), "parent").count() == edges.count()
+    with setting(spark, "spark.sql.adaptive.enabled", "false"):
+        assert edges.join(pin(edges.groupBy("parent").count()), "parent").count() == edges.count()
 
 
 def test_a_cluster_without_a_shared_folder_is_refused():

@@ -28,7 +28,18 @@ from deskloom.operators.evaluation import TOP_PAIRS
 from deskloom.operators.ordering import skip_rows
 from deskloom.operators.sampling import SAMPLE_SIZE, SEED
 from deskloom.operators.taxonomy import Taxonomy
-from deskloom.plans import classify, evaluate, exports, ingest, inputs, lookups, refine, summarize
+from deskloom.plans import (
+    classify,
+    estimates,
+    evaluate,
+    exports,
+    ingest,
+    inputs,
+    learn,
+    lookups,
+    refine,
+    summarize,
+)
 from deskloom.plans.result import JobResult
 from deskloom.session import get_session
 from deskloom.sources.folders import read_folder
@@ -45,6 +56,16 @@ def count_or_all(text: str) -> int | None:
     return None if text == "all" else int(text)
 
 
+# What can be learned from stored predictions alone.
+PREDICTION_STUDIES = {
+    "calibration": learn.learn_calibration,
+    "error-risk": learn.learn_error_risk,
+    "token-cost": learn.learn_token_cost,
+    "error-topics": learn.discover_error_topics,
+    "consensus": estimates.find_consensus,
+    "coverage": estimates.track_label_coverage,
+}
+
 # The options of the commands, in groups that belong together.
 OPTIONS: dict[str, dict[str, dict]] = {
     "lookups": {
@@ -74,13 +95,14 @@ OPTIONS: dict[str, dict[str, dict]] = {
     "fill": {"--fill-first": {"action": "store_true", "help": "count parents on rows of their own"}},
     "hierarchy": {
         "--hierarchy": {"required": True, "help": "business labels, as a table or JSON tree"},
-        "--ancestors": {"action": "store_true", "help": "look up the top of three levels"},
+        "--ancestors": {"action": "store_true", "help": "use the top of three levels"},
     },
     "predictions": {"--predictions": {"required": True, "help": "saved predictions to reuse"}},
     "reviewed": {"--reviewed": {"required": True, "help": "reviewed errors with their flags"}},
     "sheet": {"--sheet": {"required": True, "help": "the draft taxonomy sheet"}},
     "corrections": {"--tickets": {"required": True, "help": "folder where ticket rows arrive"}},
     "stream": {"--every": {"help": "keep running, such as every '1 minute'; else catch up and stop"}},
+    "study": {"subject": {"choices": list(PREDICTION_STUDIES)}},
     "query": {"name": {"help": "a function of deskloom.queries"}},
 }
 
@@ -127,6 +149,10 @@ class Invocation:
     def aliases(self) -> DataFrame:
         return inputs.read_aliases(self.spark, self.args.aliases)
 
+    @cached_property
+    def hierarchy(self) -> DataFrame:
+        return inputs.read_business_labels(self.spark, self.args.hierarchy, self.args.ancestors)
+
     @cached_property
     def taxonomy(self) -> Taxonomy:
         names = dict(zip(FILE_NAMES, self.args.lookup_names))
@@ -161,6 +187,12 @@ def _build_taxonomy(job: Invocation) -> JobResult:
     return lookups.build_taxonomy(job.table("taxonomy_sheet"), job.output, job.args.fill_first)
 
 
+@command("import-lookups")
+def _import_lookups(job: Invocation) -> JobResult:
+    """Read a table of archived JSON lookups into one table of entries."""
+    return lookups.import_lookup_files(job.table("lookup_files"), job.output)
+
+
 @command("import-tickets")
 def _import_tickets(job: Invocation) -> JobResult:
     """Load the help desk's CSV export into a typed table."""
@@ -299,8 +331,7 @@ def _export_errors(job: Invocation) -> JobResult:
 @command("enrich", "hierarchy")
 def _enrich(job: Invocation) -> JobResult:
     """Add the business parent of each predicted label, and a match flag."""
-    labels = inputs.read_business_labels(job.spark, job.args.hierarchy, job.args.ancestors)
-    return exports.export_enriched(job.table("predictions"), labels, job.output, job.args.ancestors)
+    return exports.export_enriched(job.table("predictions"), job.hierarchy, job.output, job.args.ancestors)
 
 
 @command("remap", "aliases", "run")
@@ -331,6 +362,24 @@ def _merge_predictions(job: Invocation) -> JobResult:
     return ingest.merge_predictions(job.table("predictions"), job.output)
 
 
+@command("learn-labels", "aliases")
+def _learn_labels(job: Invocation) -> JobResult:
+    """Train a classifier on the human labels of tickets."""
+    return learn.learn_labels(job.table("tickets"), job.aliases, job.output)
+
+
+@command("learn-two-levels", "hierarchy")
+def _learn_two_levels(job: Invocation) -> JobResult:
+    """Train a classifier that picks a business parent and then one of its labels."""
+    return learn.learn_two_levels(job.table("tickets"), job.hierarchy, job.output)
+
+
+@command("study", "study")
+def _study(job: Invocation) -> JobResult:
+    """Fit and save a model or summary of stored predictions."""
+    return PREDICTION_STUDIES[job.args.subject](job.table("predictions"), job.output)
+
+
 @command("stream-classify", "lookups", "model", "prompts", "stream")
 def _stream_classify(job: Invocation) -> None:
     """Label eligible tickets as their files arrive."""

@@ -23,19 +23,26 @@ def term_index(descriptions: Column) -> Column:
 
     def buckets(found: Column) -> Column:
         count = F.least(F.size(found) + 1, F.lit(MAX_BUCKETS))
-        return F.transform(
-            F.sequence(F.lit(0), count - 1),
-            lambda bucket: F.filter(found, lambda pair: F.pmod(F.hash(pair["term"]), count) == bucket),
+        return let(
+            F.transform(found, lambda pair: _bucket(pair["term"], count)),
+            lambda homes: F.transform(
+                F.sequence(F.lit(0), count - 1),
+                lambda bucket: F.filter(found, lambda _, number: homes[number] == bucket),
+            ),
         )
 
     return let(F.flatten(F.transform(descriptions, pairs)), buckets)
 
 
+def _bucket(term: Column, count: Column) -> Column:
+    return F.pmod(F.hash(term), count)
+
+
 def term_hits(held: Column, index: Column) -> Column:
     """The place of each description, once for every one of the terms `held` that it has too."""
 
     def places(term: Column) -> Column:
-        bucket = index[F.pmod(F.hash(term), F.size(index))]
+        bucket = index[_bucket(term, F.size(index))]
         return F.filter(bucket, lambda pair: pair["term"] == term)["place"]
 
     return F.flatten(F.transform(held, places))

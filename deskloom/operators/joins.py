@@ -39,6 +39,11 @@ def broadcast_if_small(lookup: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYT
     return F.broadcast(lookup) if size <= limit_bytes else lookup
 
 
+def distinct_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The keys of `rows`, for picking their partners out of a larger table without moving it."""
+    return broadcast_if_small(rows.select(*key).distinct())
+
+
 def join_on_groups(rows: DataFrame, per_group: DataFrame, by: Sequence[str]) -> DataFrame:
     """Add the columns of `per_group` to the rows of each group. Null is a group of its own."""
     aliases = {name: f"_group_{name}" for name in by}

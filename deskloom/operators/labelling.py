@@ -17,6 +17,9 @@ from deskloom.operators.joins import broadcast_if_small
 from deskloom.operators.taxonomy import Taxonomy, option_lists, with_canonical_label
 from deskloom.sources.scratch import stage
 
+# Far beyond any model's context. It also bounds the level-1 list, which every task is sent.
+MAX_OPTION_LIST_CHARS = 10_000_000
+
 _REPLY = ",".join(f"{field}:{kind}" for field, kind in REPLY_FIELDS.items())
 _CALL_LOG = f"array<struct<{_REPLY},stage:string>>"
 
@@ -85,10 +88,13 @@ class TwoLevelLabeller:
                 F.col("parent").alias("_parent"), "_menu", F.col("options.label_name").alias("_labels")
             )
         )
-        hashes = menus.select(F.xxhash64("parent", "option_text").alias("hash")).union(
-            self.aliases.select(F.xxhash64("model_label", "canonical_label"))
+        entries = menus.select("parent", "option_text").union(
+            self.aliases.select("model_label", "canonical_label")
         )
-        self.fingerprint = f"{model.name} {prompt} {hashes.agg(F.bit_xor('hash')).first()[0]}"
+        digest, longest = entries.agg(F.bit_xor(F.xxhash64("*")), F.max(F.length("option_text"))).first()
+        if longest > MAX_OPTION_LIST_CHARS:
+            raise ValueError(f"an option list of {longest} characters does not fit in a prompt")
+        self.fingerprint = f"{model.name} {prompt} {digest}"
 
     def __call__(self, rows: DataFrame) -> DataFrame:
         rows = rows if "call_log" in rows.columns else without_calls(rows)

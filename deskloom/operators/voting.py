@@ -52,12 +52,13 @@ def file_weights(votes: DataFrame, iterations: int = 10) -> DataFrame:
     """
     ticket = Window.partitionBy("ticket_id")
     same_label = Window.partitionBy("ticket_id", "label_name")
-    tasks = max(votes.rdd.getNumPartitions(), votes.sparkSession.sparkContext.defaultParallelism)
-    contested = votes.repartition(tasks, "ticket_id").withColumn("contested", F.count("*").over(ticket) > 1)
+    belief = F.sum("weight").over(same_label) / F.sum("weight").over(ticket)
     weights = pin(votes.select("source_file").distinct().withColumn("weight", F.lit(1.0)))
     few_files = weights.count() <= MAX_BROADCAST_WEIGHTS
-    belief = F.sum("weight").over(same_label) / F.sum("weight").over(ticket)
-    shared = contested.where("contested").drop("contested").persist()
+
+    tasks = max(votes.rdd.getNumPartitions(), votes.sparkSession.sparkContext.defaultParallelism)
+    counted = votes.repartition(tasks, "ticket_id").withColumn("voters", F.count("*").over(ticket))
+    shared = counted.where(F.col("voters") > 1).drop("voters").persist()
     try:
         updated = weights
         for _ in range(iterations):

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deskloom.functions.cells import cell_value
-from deskloom.operators.joins import latest_per_key
+from deskloom.operators.joins import broadcast_if_small, distinct_keys, latest_per_key
 from deskloom.operators.tickets import GROUND_TRUTH_NAMES, screen
 from deskloom.plans.parallel import side_by_side
 from deskloom.plans.result import JobResult
@@ -61,12 +61,12 @@ def upsert_tickets(batch: DataFrame, output: str) -> JobResult:
     without a ticket id go to the `quarantine`. Only the tickets of the batch are written.
     """
     store = Store(batch.sparkSession, output)
-    new = batch.join(store.read("applied", like=batch.select("row_no")), "row_no", "left_anti")
+    new = _not_yet_applied(batch, store)
     has_id, label = F.col("ticket_id").isNotNull(), F.col("new_category_2")
     arrived = new.where(has_id).withColumns(
         {"versions": F.lit(1).cast("bigint"), "least_label": label, "greatest_label": label}
     )
-    known = store.read("tickets", among=arrived, like=arrived)
+    known = store.read("tickets", among=distinct_keys(batch, TICKET), like=arrived)
     newest = F.max_by(F.struct(*(name for name in batch.columns if name != "ticket_id")), "row_no")
     merged = (
         arrived.unionByName(known)
@@ -91,6 +91,20 @@ def upsert_tickets(batch: DataFrame, output: str) -> JobResult:
     return JobResult(store, current.drop("least_label", "greatest_label"))
 
 
+def _not_yet_applied(batch: DataFrame, store: Store) -> DataFrame:
+    """Row numbers rise over time, so the range of a batch rules out nearly all earlier files."""
+    if not store.has("applied"):
+        return batch
+    first, last = _row_range(batch)
+    applied = store.read("applied").where(F.col("row_no").between(first, last))
+    return batch.join(broadcast_if_small(applied), "row_no", "left_anti")
+
+
+def _row_range(rows: DataFrame) -> tuple[int, int]:
+    first, last = rows.agg(F.min("row_no"), F.max("row_no")).first()
+    return (0, 0) if first is None else (first, last)
+
+
 def merge_predictions(batch: DataFrame, output: str) -> JobResult:
     """Merge a batch of predictions into `latest`, which holds each ticket's newest usable one.
 
@@ -100,7 +114,7 @@ def merge_predictions(batch: DataFrame, output: str) -> JobResult:
     store = Store(batch.sparkSession, output)
     is_usable = F.col("ticket_id").isNotNull() & F.col("level_2_category_2").isNotNull()
     arrived = batch.where(is_usable)
-    known = store.read("latest", among=arrived, like=arrived)
+    known = store.read("latest", among=distinct_keys(batch, TICKET), like=arrived)
     merged = latest_per_key(arrived.unionByName(known), TICKET, ["run_at", "row_no"])
     with store.commit() as commit:
         side_by_side(
@@ -113,10 +127,7 @@ def merge_predictions(batch: DataFrame, output: str) -> JobResult:
 
 def arrival_batches(rows: DataFrame, count: int) -> Iterator[DataFrame]:
     """Cut a backlog into `count` consecutive ranges of `row_no`, to merge it a part at a time."""
-    first, last = rows.agg(F.min("row_no"), F.max("row_no")).first()
-    if first is None:
-        yield rows
-        return
+    first, last = _row_range(rows)
     width = (last - first) // count + 1
     for start in range(first, last + 1, width):
         yield rows.where(F.col("row_no").between(start, min(start + width - 1, last)))

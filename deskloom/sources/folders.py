@@ -29,6 +29,7 @@ def read_folder(
 
     A file above `max_whole_bytes` gives many rows: pieces that each repeat its header and say how
     many `records_before` them the file has. No task then has to hold such a file whole.
+    As everywhere in Spark, names that start with `_` or `.` are hidden.
     """
     files = FileSystem(spark, path)
     root = re.sub(_SCHEME_AND_HOST, "", files.qualified(path))

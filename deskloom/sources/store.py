@@ -110,7 +110,7 @@ class Store:
         rows = reader.parquet(*folders)
         columns = column_refs(rows.drop(COMMIT, LIVE))
         if among is not None:
-            rows = rows.join(among.select(*key).distinct(), key, "left_semi")
+            rows = rows.join(among, key, "left_semi")
         if key and len(folders) > 1:
             # The first folder has most of the rows and supersedes none, so its keys are not needed.
             changes = reader.schema(rows.schema).parquet(*folders[1:])

@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from deskloom.functions.labels import same_label
 from deskloom.operators.evaluation import PAIR, judge, pair_counts, pair_shares
+from deskloom.operators.joins import broadcast_if_small, distinct_keys
 from deskloom.sources.scratch import pin
 from deskloom.sources.store import Commit, Store
 from deskloom.streaming.feeds import commit_batches
@@ -50,7 +51,7 @@ def track_corrected_scores(
         commit.upsert("labels", touched.where("offered").select(labels.columns), ["ticket_id"])
 
         changed = touched.where(~F.col("label").eqNullSafe(F.col("previous")))
-        revised = store.read("answers", like=new_answers).join(changed, "ticket_id")
+        revised = store.read("answers", like=new_answers).join(broadcast_if_small(changed), "ticket_id")
         changes = _score_changes(new_answers.join(touched, "ticket_id", "left"), revised)
         before = store.read("scores", like=changes).drop("accuracy")
         sums = [F.sum(name).alias(name) for name in SCORES]
@@ -62,7 +63,7 @@ def track_corrected_scores(
 
 def _touched_labels(store: Store, offered: DataFrame, batch: DataFrame) -> DataFrame:
     """For each labelled ticket of a batch: its `label` now and the `previous` one, if any."""
-    stored = store.read("labels", among=batch, like=offered)
+    stored = store.read("labels", among=distinct_keys(batch, ["ticket_id"]), like=offered)
     both = stored.withColumn("previous", F.col("label")).unionByName(offered, allowMissingColumns=True)
     return pin(
         both.groupBy("ticket_id").agg(

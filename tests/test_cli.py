@@ -91,6 +91,10 @@ CALLS = {
     "export-requests": ("predictions", LOOKUPS, "requests_json"),
     "publish": ("predictions", {}, "runs"),
     "merge-predictions": ("predictions", {}, "latest"),
+    "import-lookups": ("lookup_files", {}, "entries"),
+    "learn-labels": ("tickets", ALIASES, "model"),
+    "learn-two-levels": ("tickets", {"hierarchy": "business_labels.parquet"}, "model"),
+    "study calibration": ("predictions", {}, "model"),
     "stream-classify": ("tickets*", LOOKUPS, "predictions"),
     "stream-confusions": ("predictions*", {}, "report"),
     "stream-scores": ("predictions*", {"tickets": "tickets*.parquet"}, "scores"),
@@ -104,7 +108,7 @@ CALLS = {
 def test_command_writes_its_output(run, awkward_dir, output, name):
     source, others, dataset = CALLS[name]
     paths = {option: f"{awkward_dir}/{file}" for option, file in others.items()}
-    (folder,) = run(name, input=f"{awkward_dir}/{source}.parquet", output=output, **paths)[dataset]
+    (folder,) = run(*name.split(), input=f"{awkward_dir}/{source}.parquet", output=output, **paths)[dataset]
     assert any(local_path(folder).rglob("part-*"))
 
 

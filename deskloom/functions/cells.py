@@ -23,3 +23,10 @@ def cell_value(cell: ColumnOrName, data_type: str = "string") -> Column:
     if data_type in _PLAIN_NUMBERS:
         return F.regexp_extract(cell, _PLAIN_NUMBERS[data_type], 0).try_cast(data_type)
     return F.when(~cell.isin(*MISSING_MARKS), cell).try_cast(data_type)
+
+
+def required_cell_value(cell: ColumnOrName, data_type: str, what: str) -> Column:
+    """Like `cell_value`, but a cell that is neither missing nor readable fails the job."""
+    value = cell_value(cell, data_type)
+    complaint = F.concat(F.lit(f"{what} should be a {data_type}, not: "), cell)
+    return F.when(cell_value(cell).isNotNull(), F.coalesce(value, F.raise_error(complaint)))

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deskloom.functions.cells import cell_value
+from deskloom.functions.cells import cell_value, required_cell_value
 from deskloom.functions.names import quoted
 from deskloom.operators.ordering import numbered
 from deskloom.operators.sheet import taxonomy_from_entries
@@ -20,6 +20,7 @@ from deskloom.sources.store import Store
 from deskloom.sources.tables import SCHEMAS, conform, load
 
 POSITION_COLUMNS = ("row_no", "ordinal")
+MEASURES = ("token_count", "level_1_confidence", "level_2_confidence")
 ALIAS_FILE = "aliases.json"
 
 
@@ -37,8 +38,7 @@ def read_input(spark: SparkSession, path: str, table: str) -> DataFrame:
         return rows.withColumns({c: F.col(c).cast(declared[c]) for c in rows.columns if c in declared})
 
     cells = read_csv(spark, folders)
-    typed = (cell_value(quoted(c), declared.get(c, "string")).alias(c) for c in cells.columns)
-    rows = cells.select(*typed)
+    rows = cells.select(*(_typed(name, declared.get(name, "string")).alias(name) for name in cells.columns))
     position = next(iter(declared))
     if position in rows.columns or position not in POSITION_COLUMNS:
         return rows
@@ -80,6 +80,15 @@ def read_business_labels(spark: SparkSession, path: str, three_levels: bool = Fa
     return entries.drop("file_path").toDF(*SCHEMAS["business_labels"])
 
 
+def _typed(name: str, data_type: str) -> Column:
+    """An unreadable id or time is an error, since as a null it would quietly make its row unusable."""
+    if data_type == "string":
+        return cell_value(quoted(name))
+    # Tools that keep missing numbers as floats write 12 as 12.0.
+    cell = F.regexp_replace(name, r"(?<=\d)\.0+\z", "") if data_type == "bigint" else F.col(name)
+    return cell_value(cell, data_type) if name in MEASURES else required_cell_value(cell, data_type, name)
+
+
 def _locate(spark: SparkSession, path: str) -> tuple[Store, str, list[str]]:
     """`path` seen as a dataset of a store, and its current folders; or just itself if it is none."""
     root, _, dataset = FileSystem(spark, path).qualified(path).rpartition("/")

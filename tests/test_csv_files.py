@@ -53,3 +53,20 @@ def test_csv_rows_are_typed_and_numbered_in_file_order(spark, tmp_path):
     rows = inputs.read_input(spark, str(tmp_path), "tickets")
     assert rows.columns == ["ticket_id", "a.note", "row_no"]
     assert tuples(rows) == [*((n, "x", 52 - n) for n in range(1, 51)), (99, None, 1)]
+
+
+def test_ids_may_be_written_as_floats_but_must_be_readable(spark, tmp_path):
+    path = tmp_path / "results.csv"
+    path.write_text("ticket.id,token_count\n5000000001.0,high\n,12.0\n")
+    rows = inputs.read_input(spark, str(path), "predictions")
+    assert tuples(rows) == [(None, 12, 2), (5000000001, None, 1)]
+    path.write_text("ticket.id,token_count\nT-17,12\n")
+    with pytest.raises(Exception, match="ticket_id should be a bigint, not: T-17"):
+        inputs.read_input(spark, str(path), "predictions")
+
+
+def test_headers_may_have_a_byte_order_mark_blanks_repeats_and_line_breaks(spark, tmp_path):
+    path = tmp_path / "sheet.csv"
+    path.write_bytes('Level 1,,"two\nlines",level 1\r\na,b,c,d\r\n'.encode("utf-8-sig"))
+    rows = read_csv(spark, str(path))
+    assert (rows.columns, tuples(rows)) == (["level_1", "_c1", "two\nlines", "_c3"], [tuple("abcd")])

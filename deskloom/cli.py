@@ -92,6 +92,7 @@ OPTIONS: dict[str, dict[str, dict]] = {
     "pairs": {"--pairs": {"type": count_or_all, "default": TOP_PAIRS, "help": "a number, or all"}},
     "budget": {"--max-rows": {"type": int, "help": "stop after so many new rows"}},
     "skip": {"--skip": {"type": int, "default": 0, "help": "leave out the first rows with a text"}},
+    "quotes": {"--escape-twice": {"action": "store_true", "help": "double the quotes of exported texts"}},
     "fill": {"--fill-first": {"action": "store_true", "help": "count parents on rows of their own"}},
     "hierarchy": {
         "--hierarchy": {"required": True, "help": "business labels, as a table or JSON tree"},
@@ -246,13 +247,13 @@ def _summarize(job: Invocation) -> JobResult:
     return summarize.summarize_tickets(job.table("tickets"), job.output, *settings)
 
 
-@command("resummarize", "model", "prompts", "skip", "run")
+@command("resummarize", "model", "prompts", "skip", "quotes", "run")
 def _resummarize(job: Invocation) -> JobResult:
     """Write fresh summaries for stored error rows."""
     rows = job.table("reviewed_errors")
     if job.args.skip:
         rows = skip_rows(rows.na.drop(subset="text"), job.args.skip, ["row_no"])
-    settings = job.model, job.prompts("root_cause").summary, job.stamp
+    settings = job.model, job.prompts("root_cause").summary, job.stamp, job.args.escape_twice
     return summarize.resummarize(rows, job.output, *settings)
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from deskloom.functions.text import double_quotes
 from deskloom.models.base import Model
 from deskloom.models.prompts import ROOT_CAUSE, SummaryPrompt
 from deskloom.operators.labelling import Summarizer
@@ -59,13 +60,20 @@ def resummarize(
     model: Model,
     prompt: SummaryPrompt = ROOT_CAUSE.summary,
     run_stamp: str | None = None,
+    escape_twice: bool = False,
 ) -> JobResult:
-    """Write a fresh summary and token count for stored rows, appending to a CSV export as well."""
+    """Write a fresh summary and token count for stored rows, appending to a CSV export as well.
+
+    `escape_twice` doubles the quotes of the exported texts, for tools that unescape a cell twice.
+    """
     work = _with_text(rows, REVIEWED_COLUMNS)
     run = open_run(rows.sparkSession, output, run_stamp)
 
     def export(commit: Commit, made: DataFrame) -> None:
-        write_csv(succeeded(made).select(*SUMMARY_COLUMNS), commit.folder("summaries_csv"))
+        rows = succeeded(made).select(*SUMMARY_COLUMNS)
+        if escape_twice:
+            rows = rows.withColumns({name: double_quotes(name) for name in ("text", "summary")})
+        write_csv(rows, commit.folder("summaries_csv"))
 
     steps = [Summarizer(model, prompt)]
     return JobResult(run, run_steps(work, steps, run, "summaries", on_save=export))

@@ -7,21 +7,32 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from deskloom.functions.labels import same_label
-from deskloom.operators.evaluation import PAIR, judge, pair_counts, pair_shares
-from deskloom.operators.joins import broadcast_if_small, distinct_keys
+from deskloom.operators.evaluation import PAIR, judge, pair_counts, pair_shares, patched
+from deskloom.operators.joins import broadcast_if_small, distinct_keys, with_membership
 from deskloom.sources.scratch import pin
 from deskloom.sources.store import Commit, Store
 from deskloom.streaming.feeds import commit_batches
 
+INVALID_LABEL = "(invalid)"
 SCORES = ("row_count", "labelled", "corrected", "matches")
 
 
-def track_confusions(predictions: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
+def track_confusions(
+    predictions: DataFrame, store: Store, every: str | None = None, known_labels: DataFrame | None = None
+) -> StreamingQuery:
     """Refresh the `report` of label pairs after each batch, without reading old files again.
 
     `percent_of_all` also counts rows with a missing label, so its sum over the matching pairs is
-    the overall accuracy.
+    the overall accuracy. Made-up answers add pairs without end; with a column of `known_labels`,
+    all other predictions are counted under `INVALID_LABEL`, which keeps the state small.
     """
+    rows = patched(predictions)
+    if known_labels is not None:
+        predicted = "level_2_category_2"
+        is_valid = F.col("known") | F.col(predicted).isNull()
+        rows = with_membership(rows, known_labels.toDF(predicted), "known").withColumn(
+            predicted, F.when(is_valid, F.col(predicted)).otherwise(INVALID_LABEL)
+        )
 
     def save(batch: DataFrame, commit: Commit) -> None:
         counts = commit.replace("counts", batch)
@@ -29,7 +40,7 @@ def track_confusions(predictions: DataFrame, store: Store, every: str | None = N
         report = pair_shares(counts).withColumn("percent_of_all", F.col("row_count") * 100 / all_rows)
         commit.replace("report", report)
 
-    return commit_batches(pair_counts(predictions), store, save, "complete", every)
+    return commit_batches(pair_counts(rows, patches={}), store, save, "complete", every)
 
 
 def track_corrected_scores(

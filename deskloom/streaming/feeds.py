@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import threading
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
@@ -26,6 +27,8 @@ STREAM_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+_starting_a_stream = threading.Lock()
+
 
 def read_feed(spark: SparkSession, folder: str, table: str, files_per_batch: int = 1000) -> DataFrame:
     """The Parquet files that arrive in `folder`, as a stream with the declared schema of `table`."""
@@ -71,7 +74,7 @@ def commit_batches(
 
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(on_batch)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    with _stream_settings(stream.sparkSession):
+    with _starting_a_stream, _stream_settings(stream.sparkSession):
         return writer.start(checkpointLocation=checkpoint)
 
 

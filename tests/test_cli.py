@@ -79,7 +79,6 @@ CALLS = {
     "classify-chats": ("chat_turns", LOOKUPS, "labelled_chats"),
     "classify-scored": ("predictions", LOOKUPS, "predictions"),
     "summarize": ("tickets", {}, "summaries"),
-    "resummarize": ("reviewed_errors", {}, "summaries_csv"),
     "retest": ("reviewed_errors", LOOKUPS, "predictions_csv"),
     "resummarize-and-retest": ("reviewed_errors", LOOKUPS, "report"),
     "evaluate-draft": ("tickets", {"sheet": "taxonomy_sheet.parquet", **ALIASES}, "report"),
@@ -120,6 +119,14 @@ def test_folder_commands_also_take_one_file(run, tmp_path, output, name, dataset
     assert dataset in run(name, input=tmp_path / "one.csv", output=output)
 
 
+def test_resummarize_can_skip_rows_and_escape_twice(spark, run, tmp_path, output):
+    header = "ticket.id,gt_category_1,gt_department,gt_category_2,text"
+    (tmp_path / "errors.csv").write_text(f'{header}\n1,,,,\n2,,,,skipped\n3,,,,"a ""parcel"""\n')
+    run("resummarize", "--escape-twice", input=tmp_path / "errors.csv", output=output, skip=1, run_stamp="a")
+    (record,) = csv_records(Store(spark, f"{output}/a"), "summaries_csv")
+    assert (record["text"], record["summary"]) == ('a ""parcel""', "parcel")
+
+
 def test_a_ready_made_query_is_saved_under_its_name(spark, run, awkward_dir, output):
     run("query", "accuracy_rollup", input=awkward_dir, output=output)
     assert tuples(Store(spark, output).read("accuracy_rollup").where("depth = 0"), "row_count") == [(600,)]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import sys
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -18,9 +19,19 @@ STATEMENTS = {
 }
 
 
+@pytest.fixture(scope="module")
+def results(request, spark, data_dir):
+    """The selected queries, started ahead of their tests, as one at a time leaves most cores idle."""
+    tests = [item for item in request.session.items if item.function is test_query_matches_its_sql]
+    names = dict.fromkeys(test.callspec.params["name"] for test in tests)
+    pool = ThreadPoolExecutor(3)
+    yield {name: pool.submit(QUERIES[name], spark, data_dir) for name in names}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_query_matches_its_sql(spark, data_dir, name):
-    result = QUERIES[name](spark, data_dir)
+def test_query_matches_its_sql(results, data_dir, name):
+    result = results[name].result()
     assert_same_table(result, run_sql(STATEMENTS[name], data_dir))
     plan = plan_of(result)
     assert not any(step in plan for step in ("CartesianProduct", "NestedLoopJoin", "EvalPython"))

@@ -12,10 +12,11 @@ from deskloom.operators.taxonomy import Taxonomy
 from deskloom.queries import streams
 from deskloom.sources.store import Store
 from deskloom.streaming import accuracy, chats, classify, usage
-from deskloom.streaming.feeds import STREAM_SETTINGS, read_feed
+from deskloom.streaming.feeds import STREAM_SETTINGS, read_feed, replay
 from tests.support import (
     assert_same_table,
     at,
+    frame,
     run_sql,
     stopping_after_commit,
     stopping_before_commit,
@@ -89,6 +90,16 @@ def test_a_late_message_unites_two_sessions(spark, tmp_path, output):
     assert tuples(rewritten, "started_at", "turns") == [(at(minutes=-30), 4), (at(minutes=0), None)]
 
 
+def test_made_up_answers_can_share_one_bucket(spark, output):
+    answers = ["OOS (OUT OF STOCK)", "made up", "also made up", None]
+    rows = table(spark, "predictions", [{"level_2_category_2": a} for a in answers], gt_category_2="OOS")
+    store, known = Store(spark, output), frame(spark, "label string", [("OOS",)])
+    accuracy.track_confusions(replay(rows, batches=2), store, known_labels=known).awaitTermination()
+    report = tuples(store.read("report"), "prediction", "row_count", "percent_of_all")
+    assert report == [(accuracy.INVALID_LABEL, 2, 50), ("OOS", 1, 25)]
+    assert len(store.commit_ids()) == 2
+
+
 def test_a_stream_refuses_a_store_that_another_job_wrote(spark, awkward_dir, output):
     store = Store(spark, output)
     with store.commit():

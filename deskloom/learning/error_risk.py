@@ -15,7 +15,8 @@ from deskloom.operators.evaluation import CONFIDENCE_COLUMNS
 from deskloom.sources.scratch import pin
 
 INPUTS = ("prompt_name", "level_1", "level_2", "level_2_category_2", *CONFIDENCE_COLUMNS)
-VOCABULARY_SIZE = 100_000
+# Rarer facts are one-off made-up answers, which the `unaliased` fact covers together.
+VOCABULARY_SIZE = 10_000
 SCALED = [f"{name}_scaled" for name in CONFIDENCE_COLUMNS]
 
 
@@ -42,9 +43,11 @@ def _signals() -> list[Column]:
 def fit_risk(rows: DataFrame, penalty: float = 2.0) -> PipelineModel:
     """Learn `is_error` from the `INPUTS`. The `penalty` on weights fades as the rows grow.
 
-    Equal rows are counted first, so each step of the fit reads only the distinct ones.
+    Rows with equal answers and whole confidences are counted first, so that the steps of the fit
+    read far fewer of them.
     """
-    kinds = rows.groupBy(*INPUTS, F.col("is_error").cast("double").alias("label")).count()
+    whole = rows.withColumns({name: F.ceil(valid_confidence(name)) for name in CONFIDENCE_COLUMNS})
+    kinds = whole.groupBy(*INPUTS, F.col("is_error").cast("double").alias("label")).count()
     points = pin(kinds.select("label", "count", *_signals()))
     regression = LogisticRegression(
         weightCol="count",

@@ -22,9 +22,9 @@ def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     for step in count():
         if left.isEmpty():
             break
-        lowest = F.least(*(F.struct(F.xxhash64(end, F.lit(step)), F.col(end).alias("node")) for end in "ab"))
+        ends = [F.struct(F.xxhash64(end, F.lit(step)), F.col(end).alias("node")) for end in ("a", "b")]
         merges = pin(
-            left.select(F.explode(F.array("a", "b")).alias("owner"), lowest.alias("lowest"))
+            left.select(F.explode(F.array("a", "b")).alias("owner"), F.least(*ends).alias("lowest"))
             .groupBy("owner")
             .agg(F.min("lowest")["node"].alias("into"))
         )

@@ -14,6 +14,7 @@ from deskloom.functions.expressions import percent_text, total, total_where
 from deskloom.functions.labels import LABEL_PATCHES, pair_label, patch_label, same_label
 from deskloom.operators.joins import broadcast_if_small, with_share
 from deskloom.operators.ordering import first_rows, numbered
+from deskloom.sources.scratch import pin
 from deskloom.sources.tables import require_columns
 
 LABEL_COLUMNS = ("gt_category_2", "level_2_category_2")
@@ -92,7 +93,7 @@ def accuracy_totals(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 def accuracy_summary(predictions: DataFrame, by: str = "source_file") -> DataFrame:
     """Totals and percentages as numbers: for each value of `by`, and pooled under a null one."""
-    each = accuracy_totals(judge(predictions).withColumn("row_count", F.lit(1)), [by])
+    each = pin(accuracy_totals(judge(predictions).withColumn("row_count", F.lit(1)), [by]))
     pooled = each.agg(*(total(name).alias(name) for name in each.columns[1:]))
     sides = {"match_percentage": "matches", "mismatch_percentage": "mismatches"}
     percentages = {name: F.try_divide(side, "records") * 100 for name, side in sides.items()}

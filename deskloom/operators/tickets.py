@@ -76,7 +76,7 @@ def review_verdicts(reviewed: DataFrame) -> DataFrame:
 def relabel_agreement(tickets: DataFrame) -> DataFrame:
     """How often the first label survived correction: per corrected label, and in a null total."""
     old, new = F.col("old_category_2"), F.col("new_category_2")
-    changes = (
+    changes = pin(
         tickets.where(old.isNotNull() & new.isNotNull())
         .groupBy(new, F.when(old != new, old).alias("replaced"))
         .agg(F.count("*").alias("rows"))
@@ -100,12 +100,11 @@ def volume_spikes(
     The first days of the export are never flagged, as their baseline is not whole.
     """
     days = tickets.withColumn("day", epoch_day(F.unix_seconds("created_at")))
-    daily = (
+    daily = pin(
         drop_incomplete(newest_rows(days, "day", "new_category_2"))
         .groupBy("new_category_2", "day")
         .agg(F.count("*").alias("tickets"))
     )
-    daily = pin(daily)
     days_before = Window.partitionBy("new_category_2").orderBy("day")
     earlier = F.coalesce(F.sum("tickets").over(days_before.rangeBetween(-baseline_days, -1)), F.lit(0))
     is_spike = (

@@ -45,12 +45,11 @@ def screen_tickets(tickets: DataFrame, aliases: DataFrame, output: str) -> JobRe
     """Split an export into `eligible` rows, with `gt_` labels, and a `quarantine` with reasons."""
     screened = screen(tickets, aliases)
     passed = F.col("status") == "eligible"
-    usable = screened.where(passed).drop("status", "missing_columns")
     store = Store(tickets.sparkSession, output)
     with store.commit() as commit:
-        commit.replace("eligible", usable.withColumnsRenamed(GROUND_TRUTH_NAMES))
-        commit.replace("quarantine", screened.where(~passed))
-    return JobResult(store, screened)
+        usable = commit.replace("eligible", screened.where(passed).withColumnsRenamed(GROUND_TRUTH_NAMES))
+        quarantined = commit.replace("quarantine", screened.where(~passed))
+    return JobResult(store, quarantined.unionByName(usable.toDF(*screened.columns)))
 
 
 def upsert_tickets(batch: DataFrame, output: str) -> JobResult:

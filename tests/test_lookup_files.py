@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import json
+import random
 
 import pytest
 
 from deskloom.plans import inputs, lookups
+from deskloom.plans.result import JobResult
 from deskloom.sources.tables import MissingColumnError, load
 from tests.support import assert_same_rows, local_path, stored, table, tuples
 
@@ -51,17 +53,44 @@ def entries_of(kind: str, body: str) -> list[tuple] | None:
     return None
 
 
-def test_entries_and_unreadable_files(spark, data_dir, output):
-    files = {f["file_path"]: entries_of(f["kind"], f["body"]) for f in stored(data_dir, "lookup_files")}
-    store, entries = lookups.import_lookup_files(load(spark, data_dir, "lookup_files"), output)
+def check_import(result: JobResult, files: list[tuple[str, str, str]]) -> None:
+    read = {path: entries_of(kind, body) for path, kind, body in files}
     expected = [
         (path, number, *entry)
-        for path, found in files.items()
+        for path, found in read.items()
         for number, entry in enumerate(found or [], start=1)
     ]
-    assert_same_rows(tuples(entries), expected)
-    unreadable = [(path,) for path, found in files.items() if found is None]
-    assert_same_rows(tuples(store.read("unreadable"), "file_path"), unreadable)
+    assert_same_rows(tuples(result.rows), expected)
+    unreadable = [(path,) for path, found in read.items() if found is None]
+    assert_same_rows(tuples(result.store.read("unreadable"), "file_path"), unreadable)
+
+
+def test_entries_and_unreadable_files(spark, data_dir, output):
+    result = lookups.import_lookup_files(load(spark, data_dir, "lookup_files"), output)
+    check_import(result, [tuple(file.values()) for file in stored(data_dir, "lookup_files")])
+
+
+def test_random_documents_with_repeated_keys_and_stray_values(spark, output):
+    pick = random.Random(0)
+
+    def value(shape: str) -> str:
+        """Made-up JSON that mostly nests as `shape` says: objects, arrays and strings."""
+        if pick.random() < 0.04:
+            return pick.choice(["null", "1", '"x"', "[]", "{}", "[[]]"])
+        if shape == "s":
+            return json.dumps(pick.choice(["", "a", 'é"\\', "{}", "$"]))
+        parts = [value(shape[1:]) for _ in range(pick.randint(0, 3) if shape[1:] else 0)]
+        if shape[0] == "a":
+            return f"[{', '.join(parts)}]"
+        return "{" + ", ".join(f'"{pick.choice("zab")}": {part}' for part in parts) + "}"
+
+    shapes = [("dictionary", "os"), ("edges", "oas"), ("tree", "ooo")]
+    shapes += [("deep_tree", "ooas"), ("deep_tree", "oooo")]
+    files = []
+    for number, (kind, shape) in enumerate(shapes * 200):
+        wrapper = '{"Ticket Categories": %s}' if kind == "deep_tree" else "%s"
+        files.append((f"{number}.json", kind, wrapper % value(shape)))
+    check_import(lookups.import_lookup_files(table(spark, "lookup_files", files), output), files)
 
 
 SHEET = [

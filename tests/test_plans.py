@@ -30,19 +30,27 @@ def whole_plans(spark):
         "accuracy_summary",
         "accuracy_without_flagged",
         "approx_frequent_confusions",
+        "auto_accept_thresholds",
+        "bootstrap_accuracy",
         "compare_prompts",
         "confidence_bands",
+        "confidence_tradeoff",
+        "confusion_pairs",
         "label_precision_recall",
+        "label_volume_spikes",
         "majority_vote_labels",
         "parent_confusion_matrix",
         "rate_limit_peaks",
         "relabel_agreement",
+        "run_leaderboard",
         "suspect_human_labels",
         "top_confusions",
         "usage_rollup",
     ],
 )
-def test_reports_read_no_text_and_aggregate_before_the_shuffle(spark, usual_dir, name):
+def test_reports_read_no_text_and_aggregate_before_the_shuffle(spark, usual_dir, monkeypatch, name):
+    # A checkpoint would hide the part of the plan that reads the table.
+    monkeypatch.setattr(type(spark.range(0)), "checkpoint", lambda rows: rows)
     plan = plan_of(QUERIES[name](spark, usual_dir))
     schemas = re.findall(r"ReadSchema: (.*)", plan)
     assert schemas and not any(re.search(r"\b(text|summary|answer):", schema) for schema in schemas)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import csv
 from collections.abc import Sequence
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
@@ -26,7 +27,6 @@ _COLUMN_NAMES = {header: name for name, header in (FILE_HEADERS | SHEET_HEADERS)
 
 # A file with multi-line cells cannot be split among tasks, so exports are cut into many.
 ROWS_PER_FILE = 100_000
-MAX_HEADER_LINES = 100
 
 
 def file_header(column: str) -> str:
@@ -85,6 +85,7 @@ def read_csv(
         # Spark cannot check a header that has blank or repeated names.
         enforceSchema=names != header,
         mode="FAILFAST",
+        maxColumns=max(len(found), len(header)) + 1,
     )
     return rows.toDF(*map(column_name, rows.columns))
 
@@ -92,7 +93,9 @@ def read_csv(
 def _first_header(spark: SparkSession, paths: str | list[str]) -> tuple[list[str], str]:
     """The header cells of one of the files, and the record end that follows them."""
     lines = spark.read.text(paths, lineSep="\n").where("_metadata.file_block_start = 0")
-    start = [f"{line.value}\n" for line in lines.take(MAX_HEADER_LINES)]
-    records = csv.reader(line.removeprefix("\ufeff") for line in start)
-    header = next(filter(None, records), [])
-    return header, "\r\n" if header and start[records.line_num - 1].endswith("\r\n") else "\n"
+    for wanted in (16**step for step in count(1)):
+        start = [f"{line.value}\n" for line in lines.take(wanted)]
+        records = csv.reader(line.removeprefix("\ufeff") for line in start)
+        header = next(filter(None, records), [])
+        if records.line_num < wanted:
+            return header, "\r\n" if header and start[records.line_num - 1].endswith("\r\n") else "\n"

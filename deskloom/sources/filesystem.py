@@ -5,12 +5,24 @@ from __future__ import annotations
 import re
 from urllib.parse import unquote
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def literal_path(uri: str) -> str:
     """Turn a file URI that Spark reported into a path that its readers take for that file alone."""
-    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(uri))
+    return without_wildcards(unquote(uri))
+
+
+def without_wildcards(path: str) -> str:
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
+def listed_files(scan: DataFrame) -> DataFrame:
+    """The `uri` of every file that Spark has listed for `scan`. The list never leaves the JVM."""
+    spark = scan.sparkSession
+    uris = spark._jvm.scala.Predef.genericWrapArray(scan._jdf.inputFiles()).toList()
+    strings = spark._jvm.org.apache.spark.sql.Encoders.STRING()
+    return DataFrame(spark._jsparkSession.createDataset(uris, strings).toDF(), spark).toDF("uri")
 
 
 class FileSystem:
@@ -19,7 +31,8 @@ class FileSystem:
     def __init__(self, spark: SparkSession, root: str):
         self._jvm = spark._jvm
         self._path = self._jvm.org.apache.hadoop.fs.Path
-        self._hadoop = self._path(root).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._settings = spark._jsc.hadoopConfiguration()
+        self._hadoop = self._path(root).getFileSystem(self._settings)
 
     def qualified(self, path: str) -> str:
         """The absolute form of `path`, with its scheme."""
@@ -32,11 +45,24 @@ class FileSystem:
         """The sorted names of the entries of `folder`; none if it does not exist."""
         if not self.is_folder(folder):
             return []
-        entries = self._hadoop.listStatus(self._path(folder))
-        # Joined inside the JVM, since fetching entries one by one takes seconds for a long history.
-        paths = self._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(entries)
-        joined = self._jvm.scala.Predef.genericWrapArray(paths).mkString("\0")
-        return sorted(path.rpartition("/")[2] for path in joined.split("\0") if path)
+        return self._last_parts(self._hadoop.listStatus(self._path(folder)), 1)
+
+    def matches(self, folder: str, pattern: str) -> list[str]:
+        """The sorted paths below `folder` that match a glob pattern, relative to it."""
+        if not self.is_folder(folder):
+            return []
+        entries = self._hadoop.globStatus(self._path(f"{without_wildcards(folder)}/{pattern}"))
+        return self._last_parts(entries, pattern.count("/") + 1) if entries else []
+
+    def size(self, folder: str) -> int:
+        """The bytes of all files below `folder`."""
+        return self._hadoop.getContentSummary(self._path(folder)).getLength()
+
+    def copy(self, source: str, target: str) -> None:
+        """Copy to a new path, which may be on another file system."""
+        there = self._path(target).getFileSystem(self._settings)
+        copy = self._jvm.org.apache.hadoop.fs.FileUtil.copy
+        copy(self._hadoop, self._path(source), there, self._path(target), False, False, self._settings)
 
     def touch(self, path: str) -> None:
         """Create an empty file, failing if it exists."""
@@ -45,3 +71,9 @@ class FileSystem:
     def rename(self, source: str, target: str) -> None:
         if not self._hadoop.rename(self._path(source), self._path(target)):
             raise OSError(f"could not rename {source} to {target}")
+
+    def _last_parts(self, entries: object, parts: int) -> list[str]:
+        # Joined inside the JVM, since fetching entries one by one takes seconds for a long history.
+        paths = self._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(entries)
+        joined = self._jvm.scala.Predef.genericWrapArray(paths).mkString("\0")
+        return sorted("/".join(path.split("/")[-parts:]) for path in joined.split("\0") if path)

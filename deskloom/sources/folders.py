@@ -1,93 +1,156 @@
-"""Reading a real folder of result files, whatever their size."""
+"""Reading a real folder of CSV files, whatever their names and sizes."""
 
 from __future__ import annotations
 
 import re
-from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from deskloom.operators.ordering import running_totals
-from deskloom.sources.filesystem import FileSystem
-from deskloom.sources.scratch import stage
+from deskloom.functions.expressions import let
+from deskloom.operators.joins import broadcast_if_small
+from deskloom.sources import csv_grammar
+from deskloom.sources.filesystem import FileSystem, listed_files, without_wildcards
+from deskloom.sources.scratch import scratch_folder, stage
 
-MAX_WHOLE_FILE_BYTES = 64 * 1024 * 1024
-RECORDS_PER_PIECE = 5_000
+# A larger file is shared among tasks, in pieces of so many lines. Its records are the same either way.
+ONE_TASK_BYTES = 16 * 1024 * 1024
+LINES_PER_PIECE = 5_000
 
-_BYTE_ORDER_MARK = "\\A\ufeff"
 _SCHEME_AND_HOST = r"\A[^/]*(//[^/]*)?"
+_BYTE_ORDER_MARK_BYTES = 3
+
+
+def is_top_level_csv(file_path: Column) -> Column:
+    return file_path.endswith(".csv") & ~file_path.contains("/")
 
 
 def read_folder(
-    spark: SparkSession,
-    path: str,
-    max_whole_bytes: int = MAX_WHOLE_FILE_BYTES,
-    records_per_piece: int = RECORDS_PER_PIECE,
+    spark: SparkSession, path: str, one_task_bytes: int = ONE_TASK_BYTES, lines_per_piece: int = LINES_PER_PIECE
 ) -> DataFrame:
-    """`file_path` and `body` of the files below `path`, or of that one file.
+    """`file_path` and `body` of the files in the folder `path`, or of that one file.
 
-    A file above `max_whole_bytes` gives many rows: pieces that each repeat its header and say how
-    many `records_before` them the file has. No task then has to hold such a file whole.
-    As everywhere in Spark, names that start with `_` or `.` are hidden.
+    Only the `.csv` files directly in the folder are opened; all others are listed with an empty body.
+    A file above `one_task_bytes` gives many rows: pieces that each repeat its header and say how many
+    `records_before` them the file has.
     """
+    files = FileSystem(spark, path)
+    bodies = _visible_files(spark, path, one_task_bytes, lines_per_piece)
+    # Spark's readers pass over names that start with `_` or `.`, so those are read from a copy.
+    if hidden := files.matches(path, "{_*.,.*.,.}csv"):
+        copies = scratch_folder(spark, "hidden")
+        for name in hidden:
+            files.copy(f"{path}/{name}", f"{copies}/x{name}")
+        copied = _visible_files(spark, copies, one_task_bytes, lines_per_piece)
+        bodies = bodies.unionByName(copied.withColumn("file_path", F.substr("file_path", F.lit(2))))
+    return bodies
+
+
+def record_pieces(lines: DataFrame, file_path: Column, lines_per_piece: int = LINES_PER_PIECE) -> DataFrame:
+    """Regroup a text scan of CSV files into `file_path`, `records_before` and a `body` of whole records.
+
+    A chunk of lines begins either between two records or inside a quoted cell. Each is parsed both
+    ways, the outcomes are chained through its file, and a chunk that does begin inside a cell hands
+    the rest of that record back.
+    """
+    text = F.col("text")
+    chunks = stage(
+        lines.select(
+            file_path.alias("file_path"),
+            "_metadata.file_size",
+            F.col("_metadata.file_block_start").alias("block"),
+            F.monotonically_increasing_id().alias("line"),
+            F.concat("value", F.lit("\n")).alias("text"),
+        )
+        .groupBy("file_path", "file_size", "block", F.expr(f"line div {lines_per_piece:d}").alias("chunk"))
+        .agg(_joined("line"))
+        .withColumns({"bytes": F.octet_length(text), "outside": _outcome(text), "inside": _outcome(_reopened(text))})
+    )
+    head_chars = F.when(F.col("in_quotes"), F.length(csv_grammar.through_first_record(_reopened(text))) - 1)
+    head = F.struct(F.col("unfinished").alias("before"), F.left(text, "head_chars").alias("text"))
+    rest = F.struct("before", F.substr(text, F.col("head_chars") + 1).alias("text"))
+    pieces = (
+        chunks.join(broadcast_if_small(_chained(chunks.drop("text"))), ["file_path", "block", "chunk"])
+        .withColumn("text", F.left(text, F.length(text) - F.col("added_line_end").cast("int")))
+        .withColumn("head_chars", head_chars.otherwise(0))
+        .select("file_path", "block", "chunk", F.inline(F.array(head, rest)))
+        .where(text != "")
+        .groupBy("file_path", "before")
+        .agg(_joined("block", "chunk"))
+    )
+    is_first = F.col("before") == 0
+    header = F.concat(F.get(csv_grammar.records(text), 0), F.lit("\r\n")).alias("header")
+    return pieces.join(broadcast_if_small(pieces.where(is_first).select("file_path", header)), "file_path").select(
+        "file_path",
+        F.greatest(F.col("before") - 1, F.lit(0)).alias("records_before"),
+        F.when(is_first, text).otherwise(F.concat("header", text)).alias("body"),
+    )
+
+
+def _visible_files(spark: SparkSession, path: str, one_task_bytes: int, lines_per_piece: int) -> DataFrame:
     files = FileSystem(spark, path)
     root = re.sub(_SCHEME_AND_HOST, "", files.qualified(path))
     depth = root.count("/") - (0 if files.is_folder(path) else 1)
-    above = rf"{_SCHEME_AND_HOST}(/[^/]*){{{depth}}}/"
-    encoded = F.replace(F.regexp_replace("_metadata.file_path", above, ""), F.lit("+"), F.lit("%2B"))
-    file_path = F.url_decode(encoded).alias("file_path")
 
-    found = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
-    text = F.regexp_replace(F.col("content").cast("string"), _BYTE_ORDER_MARK, "")
-    whole = found.where(F.col("length") <= max_whole_bytes).select(file_path, text.alias("body"))
+    def relative(uri: str) -> Column:
+        below = F.regexp_replace(uri, rf"{_SCHEME_AND_HOST}(/[^/]*){{{depth}}}/", "")
+        return F.url_decode(F.replace(below, F.lit("+"), F.lit("%2B"))).alias("file_path")
 
+    file_path, size = relative("_metadata.file_path"), F.col("_metadata.file_size")
+    is_read = is_top_level_csv(file_path)
+    is_large = size > max(one_task_bytes, _BYTE_ORDER_MARK_BYTES)
+    found = spark.read.load(without_wildcards(path), "binaryFile", recursiveFileLookup=True)
     # Spark lists a file without content, but gives no row for it.
-    names = [[unquote(re.sub(above, "", uri))] for uri in found.inputFiles()]
-    listed = spark.createDataFrame(names, "file_path string")
-    empty = listed.join(found.select(file_path), "file_path", "left_anti")
-    bodies = whole.unionByName(empty.withColumn("body", F.lit("")))
-    if found.where(F.col("length") > max_whole_bytes).isEmpty():
+    listed = listed_files(found).select(relative("uri"))
+    unread = listed.join(found.where(is_read).select(file_path), "file_path", "left_anti")
+    whole = found.where(is_read & ~is_large).select(file_path, F.col("content").cast("string").alias("body"))
+    bodies = whole.union(unread.withColumn("body", F.lit(""))).withColumn("records_before", F.lit(0).cast("bigint"))
+    if found.where(is_read & is_large).isEmpty():
         return bodies
+    lines = spark.read.text(without_wildcards(path), lineSep="\n", recursiveFileLookup=True)
+    return bodies.unionByName(record_pieces(lines.where(is_read & is_large), file_path, lines_per_piece))
+
+
+def _joined(*order: str) -> Column:
+    return F.array_join(F.sort_array(F.collect_list(F.struct(*order, "text")))["text"], "").alias("text")
+
+
+def _reopened(text: Column) -> Column:
+    """What parses as `text` does when it begins inside a quoted cell."""
+    return F.concat(F.lit('"'), text)
+
+
+def _outcome(text: Column) -> Column:
+    """How many `records` a text has, and whether it ends `open`, inside a quoted cell."""
 
-    lines = spark.read.text(path, lineSep="\n", recursiveFileLookup=True)
-    large = lines.where(F.col("_metadata.file_size") > max_whole_bytes)
-    return bodies.unionByName(_pieces(large, file_path, records_per_piece), allowMissingColumns=True)
+    def summary(records: Column) -> Column:
+        is_open = csv_grammar.ends_in_quotes(F.try_element_at(records, F.lit(-1)))
+        return F.struct(F.size(records).alias("records"), F.coalesce(is_open, F.lit(False)).alias("open"))
 
+    return let(csv_grammar.records(text), summary)
 
-def _pieces(lines: DataFrame, file_path: Column, records_per_piece: int) -> DataFrame:
-    """Group the lines of CSV files into pieces of whole records.
 
-    Under RFC 4180 a line starts a record exactly if an even number of quotes comes before it.
+def _chained(outcomes: DataFrame) -> DataFrame:
+    """For each chunk: whether it begins `in_quotes`, and the records that start `before` it.
+
+    A chunk settles the state whatever it was, flips it or keeps it. So the state at a chunk is the one
+    last settled, flipped as often as it has been since.
     """
-    order, by = ["block", "serial"], ["file_path"]
-    line = F.col("value")
-    placed = stage(
-        lines.select(
-            file_path,
-            F.col("_metadata.file_block_start").alias("block"),
-            F.monotonically_increasing_id().alias("serial"),
-            line,
-            F.regexp_count(line, F.lit('"')).alias("quotes"),
-        )
-    )
-    counted = running_totals(placed, {"quotes_so_far": "quotes"}, order, by)
-    starts = ((F.col("quotes_so_far") - F.col("quotes")) % 2 == 0) & ~line.isin("", "\r")
-    marked = counted.withColumn("starts", starts.cast("int"))
-    data_before = F.col("record") - 2
-    piece = F.when(data_before >= 0, data_before - data_before % records_per_piece)
-    in_order = F.sort_array(F.collect_list(F.struct(*order, line)))["value"]
-    pieces = (
-        running_totals(marked, {"record": "starts"}, order, by)
-        .groupBy("file_path", piece.alias("records_before"))
-        .agg(F.concat(F.array_join(in_order, "\n"), F.lit("\n")).alias("text"))
-    )
-    is_header = F.col("records_before").isNull()
-    header = F.regexp_replace("text", _BYTE_ORDER_MARK, "").alias("header")
+    in_file = Window.partitionBy("file_path").orderBy("block", "chunk")
+    so_far, earlier = (in_file.rowsBetween(Window.unboundedPreceding, end) for end in (0, -1))
+    outside, inside = F.col("outside"), F.col("inside")
+    flip = (outside["open"] & ~inside["open"]).cast("int")
+    settled = F.when(outside["open"] == inside["open"], outside["open"].cast("int") + F.col("flips"))
+    state = F.coalesce(F.last(settled, True).over(earlier), F.lit(0)) + F.col("flips") - flip
+    # The scan drops a byte order mark, and does not tell whether the last line had an end.
+    surplus = F.sum("bytes").over(so_far) - F.col("file_size")
+    added_line_end = F.lead("chunk").over(in_file).isNull() & surplus.isin(1, 1 - _BYTE_ORDER_MARK_BYTES)
     return (
-        pieces.where(is_header)
-        .select("file_path", header)
-        .join(pieces, "file_path")
-        .withColumn("body", F.concat_ws("", "header", F.when(~is_header, F.col("text"))))
-        .select("file_path", "records_before", "body")
+        outcomes.withColumn("flips", F.sum(flip).over(so_far))
+        .withColumn("in_quotes", state % 2 == 1)
+        .withColumn("started", F.when(F.col("in_quotes"), inside["records"] - 1).otherwise(outside["records"]))
+        .withColumn("before", F.sum("started").over(so_far) - F.col("started"))
+        .withColumn("unfinished", F.max(F.when(F.col("started") > 0, F.col("before"))).over(earlier))
+        .withColumn("added_line_end", added_line_end)
+        .select("file_path", "block", "chunk", "in_quotes", "before", "unfinished", "added_line_end")
     )

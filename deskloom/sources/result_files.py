@@ -6,12 +6,15 @@ silently mix up such a folder. Here every record is matched with the header of i
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deskloom.functions.cells import cell_value
-from deskloom.functions.expressions import let
+from deskloom.sources import csv_grammar
 from deskloom.sources.csv_files import column_name, file_header
+from deskloom.sources.folders import is_top_level_csv
 
 RESULT_COLUMNS = {
     "ticket_id": "bigint",
@@ -30,15 +33,6 @@ RESULT_COLUMNS = {
 USUAL_HEADER = [file_header(name) for name in RESULT_COLUMNS]
 REQUIRED_COLUMNS = ("gt_category_2", "level_2_category_2")
 
-# Extra input columns beyond this number, or with a name that is taken, are kept together as JSON.
-MAX_EXTRA_COLUMNS = 100
-OTHER_CELLS = "other_cells"
-
-# Possessive quantifiers keep matching linear, and off the stack, for cells of any length.
-_IN_QUOTES = r'(?:[^"]++|"")*+'
-_CELL = rf'(?:"{_IN_QUOTES}"?+)?+(?:[^,\r\n]++|\r(?!\n))*+'
-_RECORD = rf"({_CELL}(?:,{_CELL})*+)(?:\r?\n|\z)"
-
 
 def split_records(files: DataFrame) -> DataFrame:
     """One row per data record of each file, and one with a null `record_no` for a file without.
@@ -46,8 +40,8 @@ def split_records(files: DataFrame) -> DataFrame:
     Rows carry their file's `status` (`ignored`, `empty`, `rejected` or `ok`) and `header`. A sound
     record has its `cells`; a broken one has a `problem` and its `raw_record`.
     """
-    is_read = F.col("file_path").endswith(".csv") & ~F.col("file_path").contains("/")
-    records = F.array_remove(F.regexp_extract_all(F.when(is_read, F.col("body")), F.lit(_RECORD)), "")
+    is_read = is_top_level_csv(F.col("file_path"))
+    records = csv_grammar.records(F.when(is_read, F.regexp_replace("body", "\\A\ufeff", "")))
     header = F.col("header")
     status = (
         F.when(~is_read, "ignored")
@@ -55,14 +49,14 @@ def split_records(files: DataFrame) -> DataFrame:
         .when(F.size(F.array_except(F.lit(list(REQUIRED_COLUMNS)), header)) > 0, "rejected")
         .otherwise("ok")
     )
-    never_closed = F.element_at("raw_cells", -1).rlike(rf'\A"{_IN_QUOTES}\z')
-    miscounted = F.size("raw_cells") != F.size(header)
+    never_closed = csv_grammar.ends_in_quotes(F.col("record"))
+    miscounted = F.size("cells") != F.size(header)
     problem = F.when(never_closed, "unclosed_quote").when(miscounted, "wrong_cell_count")
     sound = F.col("problem").isNull()
-    before = F.coalesce("records_before", F.lit(0)) if "records_before" in files.columns else F.lit(0)
+    before = F.col("records_before") if "records_before" in files.columns else F.lit(0)
     return (
         files.select("file_path", before.cast("bigint").alias("before"), records.alias("records"))
-        .withColumn("header", F.transform(_raw_cells(F.get("records", 0)), _unquoted))
+        .withColumn("header", csv_grammar.cells(F.get("records", 0)))
         .select(
             "file_path",
             status.alias("status"),
@@ -72,7 +66,7 @@ def split_records(files: DataFrame) -> DataFrame:
         )
         # Spreads the records of a very large file over many tasks.
         .hint("rebalance")
-        .withColumn("raw_cells", _raw_cells(F.col("record")))
+        .withColumn("cells", csv_grammar.cells(F.col("record")))
         .withColumn("problem", F.when(F.col("record").isNotNull(), problem))
         .select(
             "file_path",
@@ -80,26 +74,12 @@ def split_records(files: DataFrame) -> DataFrame:
             "header",
             (F.col("before") + F.col("place") + 1).alias("record_no"),
             "problem",
-            F.when(sound, F.transform("raw_cells", _unquoted)).alias("cells"),
+            F.when(sound, F.col("cells")).alias("cells"),
             F.when(~sound, F.col("record")).alias("raw_record"),
         )
     )
 
 
-def _raw_cells(record: Column) -> Column:
-    return F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_CELL})"))
-
-
-def _unquoted(cell: Column) -> Column:
-    """The text of a cell. Anything that strays after the closing quote is kept as it is."""
-
-    def text(inner: Column) -> Column:
-        return F.concat(F.replace(inner, F.lit('""'), F.lit('"')), F.substr(cell, F.length(inner) + 3))
-
-    quoted = let(F.regexp_extract(cell, rf'\A"({_IN_QUOTES})', 1), text)
-    return F.when(cell.startswith('"'), quoted).otherwise(cell)
-
-
 def file_report(records: DataFrame) -> DataFrame:
     """Per file of `split_records`: its status, the usual columns it lacks, and its record counts."""
     missing = F.array_join(F.array_except(F.lit(USUAL_HEADER), "header"), ",")
@@ -132,36 +112,36 @@ def rejects(records: DataFrame) -> DataFrame:
 def result_rows(records: DataFrame) -> DataFrame:
     """The sound records of usable files, typed and aligned by column name.
 
-    Gives `source_file`, `record_no`, the usual columns, null where a file lacks them, and then any
-    extra columns as text.
+    Gives `source_file`, `record_no`, the usual columns, null where a file lacks them, and then all
+    extra columns as text. One whose name is blank or taken, in any case, gets a number after it.
     """
     sound = records.where((F.col("status") == "ok") & F.col("problem").isNull())
     sound = sound.where(F.col("record_no").isNotNull())
 
-    def cell(header_name: str, data_type: str = "string") -> Column:
-        place = F.array_position("header", header_name).cast("int")
-        return cell_value(F.get("cells", place - 1), data_type)
-
-    extras, more = _extra_columns(sound)
-    columns = [cell(file_header(name), kind).alias(name) for name, kind in RESULT_COLUMNS.items()]
-    columns += [cell(name).alias(name) for name in extras]
-    if more:
-        named = F.arrays_zip(F.col("header").alias("name"), F.col("cells").alias("value"))
-        others = F.filter(named, lambda entry: ~entry["name"].isin(*USUAL_HEADER, *extras))
-        as_json = let(others, lambda found: F.when(F.size(found) > 0, F.to_json(found)))
-        columns.append(as_json.alias(OTHER_CELLS))
+    def cell(name: str, repeat: int = 0, data_type: str = "string") -> Column:
+        places = F.transform("header", lambda header, place: F.when(header == name, place))
+        place = F.get(F.array_compact(places), repeat) if repeat else F.array_position("header", name) - 1
+        return cell_value(F.get("cells", place.cast("int")), data_type)
+
+    columns = [cell(file_header(name), 0, kind).alias(name) for name, kind in RESULT_COLUMNS.items()]
+    columns += [cell(*header).alias(name) for name, header in _extra_columns(sound).items()]
     return sound.select(F.col("file_path").alias("source_file"), "record_no", *columns)
 
 
-def _extra_columns(records: DataFrame) -> tuple[list[str], bool]:
-    """The unusual header names that can be columns of their own, and whether there are others."""
-    unusual = records.select(F.explode(F.array_except("header", F.lit(USUAL_HEADER))).alias("name"))
-    names = [row.name for row in unusual.distinct().orderBy("name").take(MAX_EXTRA_COLUMNS + 1)]
-    taken = {"", "source_file", "record_no", "row_no", OTHER_CELLS, *RESULT_COLUMNS, *USUAL_HEADER}
-    extras = []
-    for name in names[:MAX_EXTRA_COLUMNS]:
-        spellings = {name.lower(), file_header(name).lower(), column_name(name).lower()}
-        if not spellings & taken:
-            extras.append(name)
-            taken |= spellings
-    return extras, len(extras) < len(names)
+def _extra_columns(records: DataFrame) -> dict[str, tuple[str, int]]:
+    """For each further column of the result: its header name, and which repeat of that name it is."""
+    uses = records.select("header").distinct().select(F.xxhash64("header").alias("id"), F.explode("header"))
+    repeats = uses.groupBy("id", "col").count().groupBy("col").max("count")
+    taken = {"", "source_file", "record_no", "row_no", *RESULT_COLUMNS, *USUAL_HEADER}
+    extras = {}
+    for header, times in sorted(repeats.collect()):
+        for repeat in range(header in USUAL_HEADER, times):
+            names = (f"{header}_{number}" if number > 1 else header for number in count(1))
+            name = next(name for name in names if not _spellings(name) & taken)
+            taken |= _spellings(name)
+            extras[name] = header, repeat
+    return extras
+
+
+def _spellings(name: str) -> set[str]:
+    return {name.lower(), file_header(name).lower(), column_name(name).lower()}

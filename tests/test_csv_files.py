@@ -70,3 +70,10 @@ def test_headers_may_have_a_byte_order_mark_blanks_repeats_and_line_breaks(spark
     path.write_bytes('Level 1,,"two\nlines",level 1\r\na,b,c,d\r\n'.encode("utf-8-sig"))
     rows = read_csv(spark, str(path))
     assert (rows.columns, tuples(rows)) == (["level_1", "_c1", "two\nlines", "_c3"], [tuple("abcd")])
+
+
+def test_a_header_is_found_after_any_number_of_lines(spark, tmp_path):
+    path = tmp_path / "late.csv"
+    path.write_bytes(b"\r\n" * 300 + b"ticket.id,text\r\n1,a\r\n")
+    rows = read_csv(spark, str(path))
+    assert (rows.columns, tuples(rows)) == (["ticket_id", "text"], [("1", "a")])

@@ -15,10 +15,9 @@ from deskloom.functions.labels import LABEL_PATCHES, pair_label, patch_label, sa
 from deskloom.operators.joins import broadcast_if_small, with_share
 from deskloom.operators.ordering import first_rows, numbered
 from deskloom.sources.scratch import pin
-from deskloom.sources.tables import require_columns
+from deskloom.sources.tables import CONFIDENCE_COLUMNS, require_columns
 
 LABEL_COLUMNS = ("gt_category_2", "level_2_category_2")
-CONFIDENCE_COLUMNS = ("level_1_confidence", "level_2_confidence")
 PAIR = ["gt_category_2", "prediction"]
 TOP_PAIRS = 50
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from deskloom.functions.names import column_refs
-from deskloom.sources.scratch import pin
+from deskloom.sources.scratch import pin, stage
 
 BROADCAST_LIMIT_BYTES = 32 * 1024 * 1024
 # Spark estimates a Parquet table by its compressed size; allow for this much growth in memory.
@@ -36,7 +36,16 @@ def broadcast_if_small(lookup: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYT
         return F.broadcast(lookup)
     lookup = pin(lookup)
     size = lookup.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
-    return F.broadcast(lookup) if size <= limit_bytes else lookup
+    return F.broadcast(lookup) if size <= limit_bytes else splittable(lookup)
+
+
+def splittable(lookup: DataFrame) -> DataFrame:
+    """Compute `lookup` once, for a shuffle join in which the other side may have a hot key.
+
+    Spark shares a hot key among tasks only if it shuffles both sides for the join, which it does not
+    for an aggregate or a checkpoint that is already partitioned by that key.
+    """
+    return stage(lookup)
 
 
 def distinct_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from deskloom.functions.expressions import total
 from deskloom.functions.times import run_stamp
+from deskloom.sources.filesystem import without_wildcards
 from deskloom.sources.store import COMMIT, Store
-from deskloom.sources.tables import conform, ddl
+from deskloom.sources.tables import CONFIDENCE_COLUMNS, conform, ddl
 
 
 class RunArchive:
@@ -21,11 +22,11 @@ class RunArchive:
         self.store = Store(spark, root)
         self.folder = f"{self.store.root}/runs"
 
-    def publish(self, predictions: DataFrame) -> None:
-        """Store each run in `predictions` under its UTC stamp, replacing that run and no other."""
+    def publish(self, predictions: DataFrame, run_id: str | None = None) -> None:
+        """Store each run in `predictions` under its UTC stamp, or all as `run_id`, replacing no other run."""
         with self.store.commit() as commit:
-            keys = {"run_id": run_stamp("run_at"), COMMIT: F.lit(commit.id)}
-            rows = conform(predictions, "predictions").withColumns(keys)
+            keys = {"run_id": F.lit(run_id) if run_id else run_stamp("run_at"), COMMIT: F.lit(commit.id)}
+            rows = conform(predictions, "predictions", CONFIDENCE_COLUMNS).withColumns(keys)
             # Gathers a small run into one file and splits a large one over many tasks.
             writer = rows.hint("rebalance", "run_id").write.partitionBy(*keys)
             writer.mode("append").parquet(self.folder)
@@ -52,11 +53,7 @@ class RunArchive:
 
     def _versions(self, run_id: str | None = None) -> dict[str, str]:
         """The folder of the current version of each run."""
-        files = self.store.files
-        complete = {f"{COMMIT}={commit_id}" for commit_id in self.store.commit_ids()}
-        current = {}
-        for run in [f"run_id={run_id}"] if run_id else files.names(self.folder):
-            versions = complete.intersection(files.names(f"{self.folder}/{run}"))
-            if versions:
-                current[run.removeprefix("run_id=")] = f"{self.folder}/{run}/{max(versions)}"
-        return current
+        complete = set(self.store.commit_ids())
+        pattern = f"run_id={without_wildcards(run_id) if run_id else '*'}/{COMMIT}=*"
+        versions = (path for path in self.store.files.matches(self.folder, pattern) if path.split("=")[-1] in complete)
+        return {path.split("/")[0].removeprefix("run_id="): f"{self.folder}/{path}" for path in versions}

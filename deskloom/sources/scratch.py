@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import atexit
+import shutil
 import tempfile
 import threading
 import uuid
@@ -16,7 +18,10 @@ _choosing_folder = threading.Lock()
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named by `spark.checkpoint.dir`. Only a local session may leave it unset."""
+    """The folder named by `spark.checkpoint.dir`.
+
+    Only a local session may leave it unset. It gets a folder of its own, which goes when the program ends.
+    """
     context = spark.sparkContext
     with _choosing_folder:
         folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
@@ -24,6 +29,7 @@ def shared_folder(spark: SparkSession) -> str:
             if not is_local(spark):
                 raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that executors share")
             folder = tempfile.mkdtemp(prefix="deskloom-")
+            atexit.register(shutil.rmtree, folder, ignore_errors=True)
         if context.getCheckpointDir() is None:
             context.setCheckpointDir(folder)
     return folder.rstrip("/")

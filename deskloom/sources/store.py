@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deskloom.functions.names import column_refs
+from deskloom.sources.buckets import read_bucketed, write_bucketed
 from deskloom.sources.filesystem import FileSystem
 
 COMMIT = "commit"
@@ -30,8 +31,12 @@ KEY = "_key="
 # True in the rows of an upserted dataset, and null where a row only marks its key as removed.
 LIVE = "_live"
 
-# An upsert rewrites its dataset once readers would have to merge this many folders.
+STAMP_FORMAT = "%Y%m%d_%H%M%S"
+
+# Every so many folders, an upsert weighs whether to fold the changes into the base of its dataset.
 MAX_FOLDERS_TO_MERGE = 16
+# The size of a bucket of that base, and what one more folder to open is taken to cost.
+BUCKET_BYTES = 256 * 1024 * 1024
 
 
 class Store:
@@ -99,7 +104,8 @@ class Store:
         """The current rows of a Parquet dataset.
 
         `among` keeps only the keys that it holds, before any versions are compared. A dataset that
-        does not exist yet is an error, or is empty with the columns of `like`.
+        does not exist yet is an error, or is empty with the columns of `like`. The first folder of an
+        upserted dataset has most of its rows; it is bucketed by the key and never shuffled.
         """
         folders, key = self.folders(dataset), self.key(dataset)
         if not folders:
@@ -107,16 +113,20 @@ class Store:
                 raise FileNotFoundError(f"{self.root} has no complete dataset '{dataset}'")
             return like.limit(0)
         reader = self.spark.read.option("basePath", f"{self.root}/{dataset}")
-        rows = reader.parquet(*folders)
-        columns = column_refs(rows.drop(COMMIT, LIVE))
-        if among is not None:
-            rows = rows.join(among, key, "left_semi")
-        if key and len(folders) > 1:
-            # The first folder has most of the rows and supersedes none, so its keys are not needed.
-            changes = reader.schema(rows.schema).parquet(*folders[1:])
-            newest = changes.groupBy(*key).agg(F.max(COMMIT).alias("_newest"))
-            rows = rows.join(newest, key, "left").where(F.col(COMMIT) == F.coalesce("_newest", COMMIT))
-        return (rows.where(LIVE) if key else rows).select(*columns)
+        if not key:
+            return reader.parquet(*folders).drop(COMMIT)
+
+        def wanted(rows: DataFrame) -> DataFrame:
+            return rows if among is None else rows.join(among, key, "left_semi")
+
+        base = read_bucketed(self.spark, folders[0], key)
+        rows = wanted(base)
+        if len(folders) > 1:
+            changes = wanted(reader.schema(f"{base.schema.toDDL()}, {COMMIT} string").parquet(*folders[1:]))
+            newest = changes.groupBy(*key).agg(F.max(COMMIT).alias(COMMIT))
+            current = changes.join(newest, [*key, COMMIT], "left_semi").drop(COMMIT)
+            rows = rows.join(newest.hint("shuffle_hash"), key, "left_anti").unionByName(current)
+        return rows.where(LIVE).select(*column_refs(base.drop(LIVE)))
 
 
 @dataclass(frozen=True)
@@ -143,17 +153,29 @@ class Commit:
     ) -> None:
         """Let `rows` supersede the stored rows with the same non-null `key`, or with a `removed` one.
 
-        Only the changes are written, until enough of them have piled up to fold them in.
+        Only the changes are written. They are folded into the base once they weigh as much as it does,
+        so a large dataset is rewritten rarely.
         """
-        if not self.store.key(dataset):
-            self.store.files.touch(f"{self.store.root}/{dataset}/{KEY}{','.join(key)}")
+        store = self.store
+        if not store.key(dataset):
+            store.files.touch(f"{store.root}/{dataset}/{KEY}{','.join(key)}")
         changes = rows.withColumn(LIVE, F.lit(True))
+        folders = store.folders(dataset)
+        if not folders:
+            return self._write_base(dataset, changes, key, expected_bytes=0)
         if removed is not None:
             changes = changes.unionByName(removed.select(*key), allowMissingColumns=True)
         changes = self.append(dataset, changes)
-        if len(self.store.folders(dataset)) >= MAX_FOLDERS_TO_MERGE:
-            kept = self.store.read(dataset).join(changes.select(*key), list(key), "left_anti")
-            self.replace(dataset, changes.where(LIVE).unionByName(kept.withColumn(LIVE, F.lit(True))))
+        if len(folders) % MAX_FOLDERS_TO_MERGE == 0:
+            base_bytes, *changed_bytes = map(store.files.size, folders)
+            if sum(changed_bytes) + len(folders) * BUCKET_BYTES >= base_bytes:
+                kept = store.read(dataset).join(changes.select(*key), list(key), "left_anti")
+                folded = changes.where(LIVE).unionByName(kept.withColumn(LIVE, F.lit(True)))
+                self._write_base(dataset, folded, key, base_bytes + sum(changed_bytes))
+
+    def _write_base(self, dataset: str, rows: DataFrame, key: Sequence[str], expected_bytes: int) -> None:
+        buckets = max(expected_bytes // BUCKET_BYTES, rows.sparkSession.sparkContext.defaultParallelism)
+        write_bucketed(rows, self.folder(dataset, replace=True), key, buckets)
 
     def _save(self, rows: DataFrame, folder: str) -> DataFrame:
         rows.write.parquet(folder)
@@ -168,7 +190,7 @@ def open_run(spark: SparkSession, output: str, run_stamp: str | None = None) ->
     """
     if run_stamp is None:
         taken = FileSystem(spark, output).names(output)
-        now = datetime.now(UTC).strftime("%Y%m%d_%H%M%S")
+        now = datetime.now(UTC).strftime(STAMP_FORMAT)
         earlier = sum(name.startswith(now) for name in taken)
         run_stamp = f"{now}_{earlier + 1}" if earlier else now
     return Store(spark, f"{output}/{run_stamp}")

@@ -89,6 +89,8 @@ SCHEMAS: dict[str, dict[str, str]] = {
     },
     "lookup_files": {"file_path": "string", "kind": "string", "body": "string"},
 }
+# The columns of `predictions` that only runs with a scored prompt have.
+CONFIDENCE_COLUMNS = ("level_1_confidence", "level_2_confidence")
 
 
 class MissingColumnError(ValueError):

@@ -4,19 +4,20 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizer, VectorAssembler
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deskloom.functions.answers import HIGHEST_CONFIDENCE, confidence_band, valid_confidence
 from deskloom.functions.labels import label_key
-from deskloom.operators.evaluation import CONFIDENCE_COLUMNS
+from deskloom.learning.fitting import UNTIL_CONVERGED, hashed_features
 from deskloom.sources.scratch import pin
+from deskloom.sources.tables import CONFIDENCE_COLUMNS
 
 INPUTS = ("prompt_name", "level_1", "level_2", "level_2_category_2", *CONFIDENCE_COLUMNS)
-# Rarer facts are one-off made-up answers, which the `unaliased` fact covers together.
-VOCABULARY_SIZE = 10_000
+# The fit ends once its steps lower the loss by less than this share.
+TOLERANCE = 1e-4
 SCALED = [f"{name}_scaled" for name in CONFIDENCE_COLUMNS]
 
 
@@ -53,12 +54,13 @@ def fit_risk(rows: DataFrame, penalty: float = 2.0) -> PipelineModel:
         weightCol="count",
         regParam=penalty / points.agg(F.sum("count")).first()[0],
         standardization=False,
-        maxIter=25,
+        maxIter=UNTIL_CONVERGED,
+        tol=TOLERANCE,
         predictionCol="",
     )
     stages = [
-        CountVectorizer(inputCol="facts", outputCol="known_facts", vocabSize=VOCABULARY_SIZE),
-        VectorAssembler(inputCols=["known_facts", *SCALED], outputCol="features"),
+        hashed_features(points, "facts", "hashed_facts"),
+        VectorAssembler(inputCols=["hashed_facts", *SCALED], outputCol="features"),
         regression,
     ]
     return Pipeline(stages=stages).fit(points)

@@ -6,13 +6,14 @@ import json
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, StringIndexer
+from pyspark.ml.feature import StringIndexer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-VOCABULARY_SIZE = 50_000
-SMOOTHING = 0.1
+from deskloom.learning.fitting import hashed_features
+
+SMOOTHING = 0.03
 
 
 def with_words(chats: DataFrame) -> DataFrame:
@@ -29,7 +30,7 @@ def with_words(chats: DataFrame) -> DataFrame:
 
 
 def _fit(examples: DataFrame, targets: dict[str, Column]) -> PipelineModel:
-    """One classifier per target, over a shared vocabulary."""
+    """One classifier per target, over the same hashed words."""
     indexes = {name: f"{name}_index" for name in targets}
     classifiers = [
         NaiveBayes(
@@ -43,7 +44,7 @@ def _fit(examples: DataFrame, targets: dict[str, Column]) -> PipelineModel:
     ]
     stages = [
         StringIndexer(inputCols=list(indexes), outputCols=list(indexes.values())),
-        CountVectorizer(inputCol="words", outputCol="features", vocabSize=VOCABULARY_SIZE),
+        hashed_features(examples, "words", "features"),
         *classifiers,
     ]
     return Pipeline(stages=stages).fit(examples.withColumns(targets))

@@ -10,11 +10,14 @@ from pyspark.sql import functions as F
 
 from deskloom.functions.summaries import ANY_HEADING
 from deskloom.functions.text import all_terms
+from deskloom.learning.fitting import UNTIL_CONVERGED
 from deskloom.operators.joins import spread, with_share
 from deskloom.operators.ordering import first_rows
 from deskloom.sources.scratch import pin
 
 HASH_BUCKETS = 4096
+# The fit ends once no centre moves by more than this cosine distance.
+TOLERANCE = 1e-3
 
 
 def _content_terms() -> Column:
@@ -32,7 +35,7 @@ def assign_topics(summaries: DataFrame, topics: int = 20, seed: int = 42) -> Dat
         HashingTF(inputCol="terms", outputCol="counts", numFeatures=HASH_BUCKETS),
         IDF(inputCol="counts", outputCol="weights", minDocFreq=2),
         VectorAssembler(inputCols=["weights", "floor"], outputCol="features"),
-        KMeans(k=topics, seed=seed, maxIter=10, distanceMeasure="cosine"),
+        KMeans(k=topics, seed=seed, maxIter=UNTIL_CONVERGED, tol=TOLERANCE, distanceMeasure="cosine"),
     ]
     # A vector of zeros has no direction, so every summary gets one tiny feature in common.
     rows = rows.withColumn("floor", F.lit(1e-3))

@@ -8,6 +8,7 @@ from statistics import mean
 import pytest
 from pyspark.sql import functions as F
 
+from deskloom.learning.text_classifier import fit_labels, predict_labels
 from deskloom.plans import learn
 from deskloom.queries import learning
 from deskloom.sources.tables import load
@@ -53,6 +54,15 @@ def test_two_level_classifier(spark, data_dir, usual_dir):
         assert mean(row[2] == row[4] for row in scored) >= 0.66
 
 
+def test_rare_words_still_count_in_a_very_large_vocabulary(spark):
+    common = "transform(sequence(1, 600), n -> concat('w', id % 100 * 600 + n))"
+    rows = spark.range(400).selectExpr("array(concat('rare', id)) AS own", common, "if(id < 200, 'A', 'B')")
+    rows = rows.toDF("own", "common", "true_label")
+    model = fit_labels(rows.withColumn("words", F.concat("own", "common")))
+    scored = predict_labels(model, rows.withColumn("words", F.col("own")))
+    assert scored.where("predicted_label = true_label").count() >= 390
+
+
 def test_held_out_tickets_do_not_reach_training(spark, awkward_dir, output):
     tickets, aliases = load(spark, awkward_dir, "tickets"), load(spark, awkward_dir, "label_aliases")
     swap = (F.col("ticket_id") % 5 == 0) & (F.col("new_category_2") == "Refund")

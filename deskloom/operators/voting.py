@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from deskloom.functions.answers import valid_confidence
 from deskloom.functions.expressions import commonest
 from deskloom.functions.labels import patch_label
+from deskloom.operators.joins import broadcast_if_small
 from deskloom.operators.tickets import newest_rows, review_verdicts
 from deskloom.sources.scratch import pin
 
@@ -47,26 +48,18 @@ def file_weights(votes: DataFrame, iterations: int = 10) -> DataFrame:
     """Weigh each file by how far the weighted others agree with it. No human label is used.
 
     Files start at 1. An iteration sets a file's `weight` to the mean belief in its own votes, over
-    the tickets that have at least two. A ticket has at most one vote per file, so the votes are
-    partitioned by ticket once and only the weights move afterwards.
+    the tickets that have at least two. Votes are summed by ticket and label before they are shuffled,
+    and the beliefs are joined back, so a ticket that every file votes on is shared among tasks.
     """
-    ticket = Window.partitionBy("ticket_id")
-    same_label = Window.partitionBy("ticket_id", "label_name")
-    belief = F.sum("weight").over(same_label) / F.sum("weight").over(ticket)
     weights = pin(votes.select("source_file").distinct().withColumn("weight", F.lit(1.0)))
     few_files = weights.count() <= MAX_BROADCAST_WEIGHTS
-
-    tasks = max(votes.rdd.getNumPartitions(), votes.sparkSession.sparkContext.defaultParallelism)
-    counted = votes.repartition(tasks, "ticket_id").withColumn("voters", F.count("*").over(ticket))
-    shared = counted.where(F.col("voters") > 1).drop("voters").persist()
-    try:
-        updated = weights
-        for _ in range(iterations):
-            weighted = shared.join(F.broadcast(updated) if few_files else updated, "source_file")
-            agreement = weighted.select("source_file", belief.alias("belief"))
-            updated = pin(agreement.groupBy("source_file").agg(F.avg("belief").alias("weight")))
-    finally:
-        shared.unpersist()
+    contested = broadcast_if_small(votes.groupBy("ticket_id").count().where(F.col("count") > 1))
+    shared = pin(votes.join(contested, "ticket_id", "left_semi"))
+    updated = weights
+    for _ in range(iterations):
+        believed = pin(beliefs(shared, F.broadcast(updated) if few_files else updated))
+        agreement = shared.join(believed, ["ticket_id", "label_name"])
+        updated = pin(agreement.groupBy("source_file").agg(F.avg("belief").alias("weight")))
     return updated.unionByName(weights.join(updated, "source_file", "left_anti"))
 
 

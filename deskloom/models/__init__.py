@@ -1,6 +1,6 @@
 """The models that summarize and label chats, and the prompts they are given."""
 
-from deskloom.models.base import Model
+from deskloom.models.base import Model, StepModels
 from deskloom.models.client import Completion, Request
 from deskloom.models.hosted import HostedModel
 from deskloom.models.keyword import KeywordModel
@@ -17,5 +17,6 @@ __all__ = [
     "OutlineModel",
     "Prompts",
     "Request",
+    "StepModels",
     "SummaryPrompt",
 ]

@@ -2,17 +2,16 @@
 
 from __future__ import annotations
 
-from typing import Protocol
+from typing import NamedTuple, Protocol
 
 from pyspark.sql import Column
 
 from deskloom.models.prompts import LabelPrompt, SummaryPrompt
 
-# The struct that one call gives. Times are epoch seconds; `error` is null unless all attempts failed.
-REPLY_FIELDS = {
+# One attempt at a call, which has an `answer` or an `error`. Times are epoch seconds.
+ATTEMPT_FIELDS = {
     "answer": "string",
     "error": "string",
-    "attempts": "int",
     "model": "string",
     "created": "bigint",
     "received": "bigint",
@@ -20,18 +19,23 @@ REPLY_FIELDS = {
     "completion_tokens": "bigint",
     "total_tokens": "bigint",
 }
+ATTEMPT = ", ".join(f"{field} {kind}" for field, kind in ATTEMPT_FIELDS.items())
 
 
 class Model(Protocol):
-    """A model maps a column of texts to a column of replies. A null makes no call.
+    """A model maps a column of texts to a column of replies. A null makes no call and has no reply.
 
-    Jobs save their results after `rows_per_task` rows in each task, and run at most `max_tasks`
-    tasks at once. `name` is part of the fingerprint that decides whether saved work still counts.
+    A reply is the array of its attempts, of which only the last can have an answer. Jobs run at most
+    `max_tasks` tasks at once. They first save after `rows_per_task` rows in each task, and then about
+    every `wave_seconds`. An option list may have `max_option_chars` characters. `name` is part of the
+    fingerprint that decides whether saved work still counts.
     """
 
     name: str
     rows_per_task: int
+    wave_seconds: float
     max_tasks: int | None
+    max_option_chars: int
 
     def summarize(self, text: Column, prompt: SummaryPrompt) -> Column:
         """The reply that holds a summary of `text`."""
@@ -44,3 +48,19 @@ class Model(Protocol):
 
     def choose(self, note: Column, menu: Column, prompt: LabelPrompt) -> Column:
         """The reply that holds the model's choice from `menu`."""
+
+
+class StepModels(NamedTuple):
+    """A model for each step, such as a cheap one for summaries and a strong one for the hard choice."""
+
+    summary: Model
+    level_1: Model
+    level_2: Model
+
+
+# Jobs take one model for all steps, or one for each.
+Models = Model | StepModels
+
+
+def by_step(models: Models) -> StepModels:
+    return models if isinstance(models, StepModels) else StepModels(models, models, models)

@@ -49,31 +49,36 @@ def chat_completions_client(sdk: Any) -> Client:
     return complete
 
 
-def call_with_retries(client: Client, request: Request, attempts: int, wait_seconds: float) -> dict:
-    """The fields of one reply. A failure is returned as its `error`, so other rows go on.
+def call_with_retries(client: Client, request: Request, attempts: int, wait_seconds: float) -> list[dict]:
+    """The record of every attempt, up to the first success. A failure is recorded, so other rows go on.
 
     The wait doubles after each failure, with jitter so that tasks don't retry in step.
     """
-    first_try = int(time.time())
-    error = None
+    log = []
     for attempt in range(1, attempts + 1):
         if attempt > 1 and wait_seconds:
             time.sleep(wait_seconds * 2 ** (attempt - 2) * random.uniform(1, 1.5))
-        try:
-            completion = client(request._replace(attempt=attempt))
-            if completion.text is None:
-                raise ValueError("the model returned no text")
-        except Exception as failure:
-            error = f"{type(failure).__name__}: {failure}"
-            continue
-        return {
-            "answer": completion.text,
-            "attempts": attempt,
-            "model": completion.model or request.model,
-            "created": completion.created or first_try,
-            "received": int(time.time()),
-            "prompt_tokens": completion.prompt_tokens,
-            "completion_tokens": completion.completion_tokens,
-            "total_tokens": completion.prompt_tokens + completion.completion_tokens,
-        }
-    return {"error": error, "attempts": attempts, "model": request.model, "created": first_try}
+        log.append(_attempt(client, request._replace(attempt=attempt)))
+        if "error" not in log[-1]:
+            break
+    return log
+
+
+def _attempt(client: Client, request: Request) -> dict:
+    started = int(time.time())
+    try:
+        completion = client(request)
+        if completion.text is None:
+            raise ValueError("the model returned no text")
+    except Exception as failure:
+        error = f"{type(failure).__name__}: {failure}"
+        return {"error": error, "model": request.model, "created": started, "received": int(time.time())}
+    return {
+        "answer": completion.text,
+        "model": completion.model or request.model,
+        "created": completion.created or started,
+        "received": int(time.time()),
+        "prompt_tokens": completion.prompt_tokens,
+        "completion_tokens": completion.completion_tokens,
+        "total_tokens": completion.prompt_tokens + completion.completion_tokens,
+    }

@@ -4,13 +4,15 @@ from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
-import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import ArrayType, StructType
 
 from deskloom.models import client
-from deskloom.models.base import REPLY_FIELDS
+from deskloom.models.base import ATTEMPT
 from deskloom.models.client import Client, Request, call_with_retries
 from deskloom.models.prompts import TEMPERATURE, LabelPrompt, SummaryPrompt
 
@@ -22,8 +24,7 @@ cloudpickle.register_pickle_by_value(client)
 class HostedModel:
     """Sends each text to the client that `connect` makes, once per task; threads share it.
 
-    A job runs so few tasks that at most `max_in_flight` calls of a step wait for an answer at a time.
-    Steps overlap only in a task with more rows than one Arrow batch, 10,000 by default. A call is
+    A job runs so few tasks that at most `max_in_flight` calls wait for an answer at a time. A call is
     tried up to `attempts` times, after which the error is saved on its row.
     """
 
@@ -34,6 +35,8 @@ class HostedModel:
     attempts: int = 3
     wait_seconds: float = 1.0
     rows_per_task: int = 100
+    wave_seconds: float = 60.0
+    max_option_chars: int = 10_000_000
 
     def __post_init__(self) -> None:
         if min(self.max_in_flight, self.threads_per_task, self.attempts, self.rows_per_task) < 1:
@@ -58,22 +61,23 @@ class HostedModel:
     def _ask(self, system: Column, user: Column, max_tokens: int) -> Column:
         connect, name, attempts, wait = self.connect, self.name, self.attempts, self.wait_seconds
         threads = min(self.threads_per_task, self.max_in_flight)
+        reply = ArrayType(StructType.fromDDL(ATTEMPT))
+        arrow_reply = to_arrow_type(reply)
 
-        @F.pandas_udf(", ".join(f"{field} {kind}" for field, kind in REPLY_FIELDS.items()))
-        def ask(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
+        @F.arrow_udf(reply)
+        def ask(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
             connection = connect()
 
-            def one(system_message: str, user_message: str | None) -> dict:
-                if pd.isna(user_message):
-                    return {}
+            def one(system_message: str, user_message: str | None) -> list[dict] | None:
+                if user_message is None:
+                    return None
                 request = Request(system_message, user_message, name, TEMPERATURE, max_tokens)
                 return call_with_retries(connection, request, attempts, wait)
 
             with ThreadPoolExecutor(threads) as pool:
                 for_each = pool.map if threads > 1 else map
                 for systems, users in batches:
-                    replies = list(for_each(one, systems, users))
-                    yield pd.DataFrame(replies, columns=list(REPLY_FIELDS), dtype=object)
+                    yield pa.array(list(for_each(one, systems.to_pylist(), users.to_pylist())), arrow_reply)
 
         # Marked nondeterministic so that the optimizer never repeats a paid call.
         return ask.asNondeterministic()(system, user)

@@ -11,7 +11,7 @@ from deskloom.functions.answers import HIGHEST_CONFIDENCE, LOWEST_CONFIDENCE
 from deskloom.functions.expressions import let
 from deskloom.functions.term_index import hit_count, most_hit, term_hits, term_index
 from deskloom.functions.text import terms
-from deskloom.models.base import REPLY_FIELDS
+from deskloom.models.base import ATTEMPT_FIELDS
 from deskloom.models.prompts import LabelPrompt, SummaryPrompt
 
 NO_CHOICE = "UNKNOWN"
@@ -27,8 +27,10 @@ class KeywordModel:
     """
 
     name: str = "keyword"
-    rows_per_task: int = 250_000
+    rows_per_task: int = 5_000
+    wave_seconds: float = 60.0
     max_tasks: int | None = None
+    max_option_chars: int = 10_000_000
 
     def summarize(self, text: Column, prompt: SummaryPrompt) -> Column:
         summary = F.array_join(F.slice(terms(text), 1, prompt.max_tokens), " ")
@@ -66,15 +68,19 @@ class KeywordModel:
             values = {
                 "answer": call["answer"],
                 "error": F.lit(None),
-                "attempts": F.lit(1),
                 "model": F.lit(self.name),
-                "created": F.unix_seconds(F.now()),
-                "received": F.unix_seconds(F.now()),
+                "created": call["created"],
+                "received": _clock(),
                 "prompt_tokens": prompt_tokens,
                 "completion_tokens": total_tokens - prompt_tokens,
                 "total_tokens": total_tokens,
             }
-            return F.struct(*(values[f].cast(kind).alias(f) for f, kind in REPLY_FIELDS.items()))
+            return F.array(F.struct(*(values[f].cast(kind).alias(f) for f, kind in ATTEMPT_FIELDS.items())))
 
-        call = F.struct(chars_read.alias("chars"), answer.alias("answer"))
+        call = F.struct(_clock().alias("created"), chars_read.alias("chars"), answer.alias("answer"))
         return F.when(chars_read.isNotNull(), let(call, reply))
+
+
+def _clock() -> Column:
+    """The epoch second at which a row is worked on. Spark's own `now` is fixed for a whole query."""
+    return F.expr("CAST(reflect('java.lang.System', 'currentTimeMillis') AS bigint) div 1000")

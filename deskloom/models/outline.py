@@ -13,9 +13,6 @@ from deskloom.functions.text import terms
 from deskloom.models.keyword import KeywordModel
 from deskloom.models.prompts import SummaryPrompt
 
-MAX_AREAS = 1000
-BULLETS_PER_LIST = 5
-
 # Signs of a mood in the customer's own words. The first that applies is the sentiment.
 MOODS = {
     "Angry": r"!!|not good enough|unacceptable|ridiculous|furious|fed up",
@@ -40,10 +37,7 @@ class OutlineModel(KeywordModel):
     def for_descriptions(cls, descriptions: DataFrame) -> OutlineModel:
         """A model that knows the level-1 labels of `descriptions` as its areas."""
         parents = descriptions.where(F.col("label_level") == 1).orderBy("ordinal")
-        areas = parents.select("label_name", "description").take(MAX_AREAS + 1)
-        if len(areas) > MAX_AREAS:
-            raise ValueError(f"more than {MAX_AREAS} level-1 labels do not fit in one prompt")
-        return cls(areas=tuple(map(tuple, areas)))
+        return cls(areas=tuple(map(tuple, parents.select("label_name", "description").collect())))
 
     def summarize(self, text: Column, prompt: SummaryPrompt) -> Column:
         if not prompt.sections:
@@ -75,12 +69,12 @@ class OutlineModel(KeywordModel):
         }
 
     def _best_areas(self, said: Column) -> Column:
-        """Spark folds the terms of the literal descriptions into constants."""
+        """Spark folds the terms of the literal descriptions into one constant."""
         names = F.lit([name for name, _ in self.areas]).cast("array<string>")
+        area_terms = F.array(*(terms(F.lit(text)) for _, text in self.areas)).cast("array<array<string>>")
 
         def overlaps(held: Column) -> Column:
-            shared = (F.array_intersect(terms(F.lit(text)), held) for _, text in self.areas)
-            return F.array(*map(F.size, shared)).cast("array<int>")
+            return F.transform(area_terms, lambda own: F.size(F.array_intersect(own, held)))
 
         def leading(scores: Column) -> Column:
             best = F.greatest(F.array_max(scores), F.lit(1))
@@ -101,6 +95,6 @@ def _written(section: str, value: Column) -> Column:
     start = " "
     if section in LIST_SECTIONS:
         start = "\n- "
-        value = F.array_join(F.slice(value, 1, BULLETS_PER_LIST), start)
+        value = F.array_join(value, start)
     body = let(value, lambda text: F.when(text != "", F.concat(F.lit(start), text)))
     return F.concat(F.lit(HEADINGS[section] + ":"), F.coalesce(body, F.lit(" " + NOT_AVAILABLE)))

@@ -45,9 +45,12 @@ class LabelPrompt:
 
 @dataclass(frozen=True)
 class Prompts:
+    """`label` serves both choices, unless the second has a `leaf_label` of its own."""
+
     name: str
     summary: SummaryPrompt
     label: LabelPrompt
+    leaf_label: LabelPrompt | None = None
 
 
 _SECTION_HINTS = {

@@ -19,10 +19,10 @@ TICKET_IN_RUN = ["run_id", "ticket_id"]
 def logged_calls(results: DataFrame, run_id: str) -> DataFrame:
     """The `call_log` of a job's saved rows as a `model_calls` table, for the reports below.
 
-    The retries of a call share its row, which shows the last attempt's outcome.
+    Every attempt has a row of its own, failed ones too.
     """
-    return results.select("ticket_id", "request_hash", "run_no", F.inline("call_log")).select(
-        F.xxhash64(F.lit(run_id), "run_no", "request_hash", "stage").alias("call_id"),
+    return results.select("ticket_id", "row_hash", "request_hash", F.inline("call_log")).select(
+        F.xxhash64(F.lit(run_id), "row_hash", "request_hash", "stage", "attempt").alias("call_id"),
         F.lit(run_id).alias("run_id"),
         "ticket_id",
         "stage",

@@ -1,27 +1,26 @@
 """Summarizing chats and labelling summaries in two levels, with any model.
 
-Each step adds its call to the row's `call_log` and updates `calls` and `token_count`. After a step
-has failed, `error` says why and the row gets no further calls. Spark repeats these steps for every
-action, so save the rows before using them twice; `deskloom.plans.resumable` does that.
+Each step adds its attempts to the row's `call_log` and updates `calls` and `token_count`. After a step
+has failed, `error` says why and the row gets no further calls. A step whose answer is in the log
+already is not asked again. Spark repeats these steps for every action, so save the rows before using
+them twice; `deskloom.plans.resumable` does that.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deskloom.functions.answers import scored_answer
-from deskloom.models.base import REPLY_FIELDS, Model
+from deskloom.models.base import ATTEMPT, Model, Models, by_step
 from deskloom.models.prompts import LabelPrompt, SummaryPrompt
 from deskloom.operators.joins import broadcast_if_small
 from deskloom.operators.taxonomy import Taxonomy, option_lists, with_canonical_label
 from deskloom.sources.scratch import stage
 
-# Far beyond any model's context. It also bounds the level-1 list, which every task is sent.
-MAX_OPTION_LIST_CHARS = 10_000_000
-
-_REPLY = ",".join(f"{field}:{kind}" for field, kind in REPLY_FIELDS.items())
-_CALL_LOG = f"array<struct<{_REPLY},stage:string>>"
+_CALL_LOG = f"array<struct<{ATTEMPT}, stage string, attempt int>>"
 
 
 def without_calls(rows: DataFrame) -> DataFrame:
@@ -36,74 +35,111 @@ def without_calls(rows: DataFrame) -> DataFrame:
     )
 
 
-def _with_answer(rows: DataFrame, stage_name: str, reply: Column) -> DataFrame:
-    """Put the answer of `reply` in a column named after the stage, and log the call.
+def full_call_log() -> Column:
+    """The log of a saved row with its `summary` put back, as the steps need it to go on where they failed."""
+    return _with_summary(F.col("call_log"), F.col("summary"))
+
+
+def _with_summary(log: Column, summary: Column) -> Column:
+    def entry(call: Column) -> Column:
+        is_summary = (call["stage"] == "summary") & call["error"].isNull()
+        return call.withField("answer", F.when(is_summary, summary).otherwise(call["answer"]))
+
+    return F.transform(log, entry)
+
+
+def _with_answer(rows: DataFrame, step: str, model: Model, ask: Callable[[Column], Column], text: Column) -> DataFrame:
+    """Put the answer to `ask(text)` in a column named after the step, and log each attempt.
 
     The log keeps raw label answers, so that they can be replayed, but no second copy of a summary.
     """
-    held = F.col("_reply")
-    called = held["attempts"].isNotNull()
-    entry = held.withField("stage", F.lit(stage_name))
-    if stage_name == "summary":
-        entry = entry.withField("answer", F.lit(None).cast("string"))
-    changes = {
-        stage_name: held["answer"],
-        "call_log": F.when(called, F.array_append("call_log", entry)).otherwise(F.col("call_log")),
-        "calls": F.col("calls") + called.cast("int"),
-        "token_count": F.col("token_count") + F.coalesce(held["total_tokens"], F.lit(0)),
-        "error": F.coalesce("error", held["error"]),
+    if model.max_tasks:
+        # A sort lets no row through before it has all, so a task never calls for two steps at once.
+        rows = rows.sortWithinPartitions("calls")
+    earlier, reply, log = F.col("_earlier"), F.col("_reply"), F.col("call_log")
+    known, last = F.try_element_at(earlier, F.lit(-1))["answer"], F.try_element_at(reply, F.lit(-1))
+
+    def logged(attempt: Column, place: Column) -> Column:
+        return attempt.withField("stage", F.lit(step)).withField("attempt", F.size(earlier) + place + 1)
+
+    extended = F.coalesce(F.concat(log, F.transform(reply, logged)), log)
+    outcome = {
+        step: F.coalesce(known, last["answer"]),
+        "call_log": _with_summary(extended, F.lit(None)) if step == "summary" else extended,
+        "error": F.coalesce("error", last["error"]),
+    }
+    totals = {
+        "calls": F.size(log),
+        "token_count": F.expr("aggregate(call_log.total_tokens, 0L, (sum, tokens) -> sum + coalesce(tokens, 0))"),
     }
-    return rows.withColumn("_reply", reply).withColumns(changes).drop("_reply")
+    return (
+        rows.withColumn("_earlier", F.filter(log, lambda call: call["stage"] == step))
+        .withColumn("_asked", F.when(F.col("error").isNull() & known.isNull(), text))
+        .withColumn("_reply", ask(F.col("_asked")))
+        .withColumns(outcome)
+        .withColumns(totals)
+        .drop("_earlier", "_asked", "_reply")
+    )
 
 
 class Summarizer:
     """A step that writes a `summary` of each row's `text`."""
 
-    def __init__(self, model: Model, prompt: SummaryPrompt):
-        self.model, self.prompt = model, prompt
-        self.fingerprint = f"{model.name} {prompt}"
+    reads = "text"
+
+    def __init__(self, model: Models, prompt: SummaryPrompt):
+        self.models, self.prompt = [by_step(model).summary], prompt
+        self.fingerprint = f"{self.models[0].name} {prompt}"
 
     def __call__(self, rows: DataFrame) -> DataFrame:
+        (model,) = self.models
         rows = rows if "call_log" in rows.columns else without_calls(rows)
-        return _with_answer(rows, "summary", self.model.summarize(F.col("text"), self.prompt))
+        return _with_answer(rows, "summary", model, lambda text: model.summarize(text, self.prompt), F.col("text"))
 
 
 class TwoLevelLabeller:
     """A step that adds `level_1`, `level_2` and `level_2_category_2` for each row's `summary`.
 
     The model first picks a parent. If the edges know that answer, it picks again among the
-    parent's children; if not, the first answer stands for both levels. Answers are neither trimmed
-    nor corrected: `routed` and `in_options` tell whether each was valid. A scored prompt also gives
-    a `_confidence` and a `_status` per level. The lookups come to the rows, which are not shuffled.
+    parent's children, by the `leaf_prompt` if there is one; if not, the first answer stands for both
+    levels. Answers are neither trimmed nor corrected: `routed` and `in_options` tell whether each was
+    valid. A scored prompt also gives a `_confidence` and a `_status` for its level. The lookups come
+    to the rows, which are not shuffled.
     """
 
-    def __init__(self, taxonomy: Taxonomy, model: Model, prompt: LabelPrompt):
-        self.model, self.prompt, self.aliases = model, prompt, taxonomy.aliases
-        lists = option_lists(taxonomy.descriptions, taxonomy.edges, numbered=not prompt.scored)
-        menu = model.menu(F.col("options"), prompt.render(F.col("option_text")))
-        menus = stage(lists.withColumn("_menu", menu))
-        self.first_menu = menus.where(F.col("label_level") == 1).select("_menu")
+    reads = "summary"
+
+    def __init__(self, taxonomy: Taxonomy, model: Models, prompt: LabelPrompt, leaf_prompt: LabelPrompt | None = None):
+        self.models, self.prompts = list(by_step(model)[1:]), [prompt, leaf_prompt or prompt]
+        self.aliases = taxonomy.aliases
+        menus = stage(self._menus(taxonomy, 1).unionByName(self._menus(taxonomy, 2), allowMissingColumns=True))
+        self.first_menu = menus.where(F.col("label_level") == 1).select("_menu_1")
         self.second_menus = broadcast_if_small(
             menus.where(F.col("label_level") == 2).select(
-                F.col("parent").alias("_parent"), "_menu", F.col("options.label_name").alias("_labels")
+                F.col("parent").alias("_parent"), "_menu_2", F.col("options.label_name").alias("_labels")
             )
         )
-        entries = menus.select("parent", "option_text").union(
-            self.aliases.select("model_label", "canonical_label")
+        entries = menus.select("parent", "option_text", "max_chars").union(
+            self.aliases.select("model_label", "canonical_label", F.lit(None))
         )
-        digest, longest = entries.agg(F.bit_xor(F.xxhash64("*")), F.max(F.length("option_text"))).first()
-        if longest > MAX_OPTION_LIST_CHARS:
-            raise ValueError(f"an option list of {longest} characters does not fit in a prompt")
-        self.fingerprint = f"{model.name} {prompt} {digest}"
+        digest, too_long = entries.agg(
+            F.bit_xor(F.xxhash64("parent", "option_text")),
+            F.max(F.when(F.length("option_text") > F.col("max_chars"), F.length("option_text"))),
+        ).first()
+        if too_long:
+            raise ValueError(f"an option list of {too_long} characters exceeds the model's max_option_chars")
+        self.fingerprint = f"{[model.name for model in self.models]} {self.prompts} {digest}"
 
     def __call__(self, rows: DataFrame) -> DataFrame:
         rows = rows if "call_log" in rows.columns else without_calls(rows)
-        note = F.when(F.col("error").isNull(), self.model.note(F.coalesce("summary", F.lit(""))))
-        noted = rows.withColumn("_note", note).withColumn("_menu", self.first_menu.scalar())
-        first = self._choose(noted, "level_1", F.col("_note"))
+        first_note, second_note = (model.note(F.coalesce("summary", F.lit(""))) for model in self.models)
+        noted = rows.withColumn("_note", first_note).withColumn("_menu_1", self.first_menu.scalar())
+        first = self._choose(noted, 1, F.col("_note"))
+        if self.models[0] != self.models[1]:
+            first = first.withColumn("_note", second_note)
         offered = first.join(self.second_menus, F.col("level_1") == F.col("_parent"), "left")
         routed = F.col("_parent").isNotNull()
-        second = self._choose(offered, "level_2", F.when(routed, F.col("_note"))).withColumns(
+        second = self._choose(offered, 2, F.when(routed, F.col("_note"))).withColumns(
             {
                 "routed": routed,
                 "in_options": F.coalesce(F.array_contains("_labels", F.col("level_2")), F.lit(False)),
@@ -112,19 +148,27 @@ class TwoLevelLabeller:
         )
         return with_canonical_label(second.drop("_note", "_parent", "_labels"), self.aliases)
 
-    def _choose(self, rows: DataFrame, level: str, note: Column) -> DataFrame:
-        reply = self.model.choose(note, F.col("_menu"), self.prompt)
-        answered = _with_answer(rows, level, reply).drop("_menu")
-        if not self.prompt.scored:
-            return answered
+    def _menus(self, taxonomy: Taxonomy, level: int) -> DataFrame:
+        model, prompt = self.models[level - 1], self.prompts[level - 1]
+        lists = option_lists(taxonomy.descriptions, taxonomy.edges, numbered=not prompt.scored)
+        menu = model.menu(F.col("options"), prompt.render(F.col("option_text")))
+        own = {f"_menu_{level}": menu, "max_chars": F.lit(model.max_option_chars)}
+        return lists.where(F.col("label_level") == level).withColumns(own)
+
+    def _choose(self, rows: DataFrame, level: int, note: Column) -> DataFrame:
+        model, prompt = self.models[level - 1], self.prompts[level - 1]
+        step, menu = f"level_{level}", f"_menu_{level}"
+        answered = _with_answer(rows, step, model, lambda asked: model.choose(asked, F.col(menu), prompt), note)
+        if not prompt.scored:
+            return answered.drop(menu)
         scored = F.col("_scored")
         read = {
-            level: F.coalesce(scored["category"], F.col(level)),
-            f"{level}_confidence": scored["confidence"],
-            f"{level}_status": scored["status"],
+            step: F.coalesce(scored["category"], F.col(step)),
+            f"{step}_confidence": scored["confidence"],
+            f"{step}_status": scored["status"],
         }
-        parsed = F.when(F.col(level).isNotNull(), scored_answer(level))
-        return answered.withColumn("_scored", parsed).withColumns(read).drop("_scored")
+        parsed = F.when(F.col(step).isNotNull(), scored_answer(step))
+        return answered.withColumn("_scored", parsed).withColumns(read).drop(menu, "_scored")
 
 
 def label_requests(

@@ -2,19 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from datetime import UTC, datetime
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deskloom.functions.answers import confidence_band
-from deskloom.models.base import Model
+from deskloom.models.base import Models
 from deskloom.models.prompts import CAUSE_FIRST, ROOT_CAUSE, SCORED, LabelPrompt, Prompts
-from deskloom.operators.evaluation import (
-    CONFIDENCE_COLUMNS,
-    pair_counts,
-    pair_shares,
-    rows_with_verdict,
-)
-from deskloom.operators.joins import latest_per_key
+from deskloom.operators.evaluation import pair_counts, pair_shares, rows_with_verdict
+from deskloom.operators.joins import broadcast_if_small, latest_per_key
 from deskloom.operators.labelling import Summarizer, TwoLevelLabeller
 from deskloom.operators.sampling import SAMPLE_SIZE, SEED, draw_stratified, fetch
 from deskloom.operators.sheet import taxonomy_from_entries
@@ -24,11 +21,12 @@ from deskloom.operators.transcripts import transcripts
 from deskloom.plans.lookups import save_sheet_lookups
 from deskloom.plans.parallel import side_by_side
 from deskloom.plans.result import JobResult
-from deskloom.plans.resumable import Step, run_steps, succeeded
+from deskloom.plans.resumable import complete, run_steps
+from deskloom.plans.waves import Step
 from deskloom.sources.csv_files import write_csv
 from deskloom.sources.scratch import stage
-from deskloom.sources.store import Commit, Store, open_run
-from deskloom.sources.tables import require_columns
+from deskloom.sources.store import Store, open_run
+from deskloom.sources.tables import CONFIDENCE_COLUMNS, require_columns
 
 TICKET_COLUMNS = ("row_no", "ticket_id", "text", "new_category_1", "new_category_2", "new_department")
 LABELS = ("level_1", "level_2", "level_2_category_2")
@@ -49,25 +47,28 @@ PREDICTION_COLUMNS = (
 REVIEWED_COLUMNS = ("row_no", "ticket_id", "gt_category_1", "gt_department", "gt_category_2", "text")
 
 
-def chat_steps(taxonomy: Taxonomy, model: Model, prompts: Prompts) -> list[Step]:
+def chat_steps(taxonomy: Taxonomy, model: Models, prompts: Prompts) -> list[Step]:
     """Summarize a chat, then label the summary."""
-    return [Summarizer(model, prompts.summary), TwoLevelLabeller(taxonomy, model, prompts.label)]
+    return [Summarizer(model, prompts.summary), TwoLevelLabeller(taxonomy, model, prompts.label, prompts.leaf_label)]
 
 
 def classify_sample(
     tickets: DataFrame,
     taxonomy: Taxonomy,
     output: str,
-    model: Model,
+    model: Models,
     prompts: Prompts = CAUSE_FIRST,
     sample_size: int | None = SAMPLE_SIZE,
     seed: int = SEED,
     run_stamp: str | None = None,
+    source: tuple[str, datetime] | None = None,
 ) -> JobResult:
     """Label a stratified sample of the eligible tickets, or all of them if `sample_size` is None.
 
     The run holds the `sample`, the `predictions` with their call logs, the mismatched `errors`, and
-    CSV exports of the last two. A run that is continued under its `run_stamp` keeps its sample.
+    CSV exports of the last two; all grow with each wave. A run that is continued under its `run_stamp`
+    keeps its sample. Predictions carry `prompt_name` and their `source`, a `source_file` and a `run_at`
+    that default to the run's stamp and start, so they can be published and merged as they are.
     """
     require_columns(tickets, TICKET_COLUMNS, "tickets")
     run = open_run(tickets.sparkSession, output, run_stamp)
@@ -83,17 +84,22 @@ def classify_sample(
             return commit.replace("sample", as_ground_truth(fetch(tickets, picks)).hint("rebalance"))
 
     work, steps = side_by_side(run.spark, chosen_tickets, lambda: chat_steps(taxonomy, model, prompts))
-    predictions = run_steps(work, steps, run, "predictions")
-    labelled = succeeded(predictions)
-    errors = rows_with_verdict(labelled, "mismatch")
-    with run.commit() as commit:
-        side_by_side(
-            run.spark,
-            lambda: commit.replace("errors", errors),
-            lambda: _export(errors, commit.folder("errors_csv", replace=True)),
-            lambda: _export(labelled, commit.folder("predictions_csv", replace=True)),
-        )
-    return JobResult(run, predictions)
+    exports = {
+        "predictions_csv": _export,
+        "errors": lambda rows, folder: rows_with_verdict(rows, "mismatch").write.parquet(folder),
+        "errors_csv": lambda rows, folder: _export(rows_with_verdict(rows, "mismatch"), folder),
+    }
+    work = work.withColumns({**_source_columns(run, source), "prompt_name": F.lit(prompts.name)})
+    return JobResult(run, run_steps(work, steps, run, "predictions", exports=exports))
+
+
+def _source_columns(run: Store, source: tuple[str, datetime] | None) -> dict[str, Column]:
+    source_file, run_at = source or (f"{run.root.rpartition('/')[2]}.csv", datetime.now(UTC))
+    columns = {"source_file": F.lit(source_file), "run_at": F.lit(run_at)}
+    if source is None and run.has("predictions"):
+        for (started,) in run.read("predictions").select(F.unix_micros("run_at")).take(1):
+            columns["run_at"] = F.timestamp_micros(F.lit(started))
+    return columns
 
 
 def _export(predictions: DataFrame, folder: str) -> None:
@@ -107,34 +113,39 @@ def classify_pending(
     predictions: DataFrame,
     taxonomy: Taxonomy,
     output: str,
-    model: Model,
+    model: Models,
     prompts: Prompts = CAUSE_FIRST,
 ) -> JobResult:
     """Bring the label of every eligible ticket up to date, calling only for new or changed chats.
 
     A ticket is `reused` if `predictions` has a label for its present text. Others are labelled
-    into `output`, which later runs go on using.
+    into `output`, which later runs go on using. Tickets are picked and compared by the digests of their
+    texts, and only the texts to be labelled are fetched.
     """
-    digest = F.sha2("text", 256).alias("digest")
+    current = stage(reusable_labels(eligible(tickets, taxonomy.aliases), predictions))
+    pending = broadcast_if_small(current.where(~F.col("reused")).select("row_no"))
+    work = tickets.join(pending, "row_no", "left_semi").select("ticket_id", F.lit(False).alias("reused"), "text")
+    store = Store(tickets.sparkSession, output)
+    made = run_steps(work, chat_steps(taxonomy, model, prompts), store, "predictions", "ticket_id")
+    kept = current.where("reused").drop("row_no").withColumn("error", F.lit(None).cast("string"))
+    return JobResult(store, kept.unionByName(made.select(*kept.columns)))
+
+
+def reusable_labels(tickets: DataFrame, predictions: DataFrame) -> DataFrame:
+    """Each ticket's newest `row_no`, and if `reused` the newest labels that were given to that very text."""
+    digest = F.unhex(F.sha2("text", 256)).alias("digest")
     same_chat, newest = ["ticket_id", "digest"], ["run_at", "row_no"]
     known = predictions.na.drop(subset=["ticket_id", "text", "level_2_category_2"])
     reusable = latest_per_key(known.select("ticket_id", digest, *newest, *LABELS), same_chat, newest)
-    reused = F.col("level_2_category_2").isNotNull()
-    current = stage(
-        newest_rows(eligible(tickets, taxonomy.aliases), "text")
-        .select("ticket_id", "text", digest)
-        .join(reusable, same_chat, "left")
-        .select("ticket_id", reused.alias("reused"), *LABELS, F.when(~reused, F.col("text")).alias("text"))
+    return (
+        newest_rows(tickets.select("ticket_id", "row_no", digest), "digest")
+        .join(reusable.drop(*newest), same_chat, "left")
+        .select("ticket_id", "row_no", F.col("level_2_category_2").isNotNull().alias("reused"), *LABELS)
     )
-    store = Store(tickets.sparkSession, output)
-    work = current.where(~F.col("reused")).select("ticket_id", "reused", "text")
-    made = run_steps(work, chat_steps(taxonomy, model, prompts), store, "predictions", "ticket_id")
-    kept = current.where("reused").drop("text").withColumn("error", F.lit(None).cast("string"))
-    return JobResult(store, kept.unionByName(made.select(*kept.columns)))
 
 
 def classify_chats(
-    turns: DataFrame, taxonomy: Taxonomy, output: str, model: Model, prompts: Prompts = CAUSE_FIRST
+    turns: DataFrame, taxonomy: Taxonomy, output: str, model: Models, prompts: Prompts = CAUSE_FIRST
 ) -> JobResult:
     """Label the chats of a message feed. A later run redoes only chats that have changed."""
     store = Store(turns.sparkSession, output)
@@ -147,7 +158,7 @@ def classify_scored(
     summaries: DataFrame,
     taxonomy: Taxonomy,
     output: str,
-    model: Model,
+    model: Models,
     prompt: LabelPrompt = SCORED.label,
     run_stamp: str | None = None,
 ) -> JobResult:
@@ -170,7 +181,7 @@ def retest(
     reviewed: DataFrame,
     taxonomy: Taxonomy,
     output: str,
-    model: Model,
+    model: Models,
     prompt: LabelPrompt = ROOT_CAUSE.label,
     run_stamp: str | None = None,
 ) -> JobResult:
@@ -178,23 +189,22 @@ def retest(
     needed = [*REVIEWED_COLUMNS, "summary"]
     work = trusted(require_columns(reviewed, [*needed, "wrong_gt"], "reviewed errors")).select(*needed)
     run = open_run(reviewed.sparkSession, output, run_stamp)
-
-    def export(commit: Commit, made: DataFrame) -> None:
-        _export(succeeded(made), commit.folder("predictions_csv"))
-
     steps = [TwoLevelLabeller(taxonomy, model, prompt)]
-    return JobResult(run, run_steps(work, steps, run, "predictions", on_save=export))
+    return JobResult(run, run_steps(work, steps, run, "predictions", exports={"predictions_csv": _export}))
 
 
 def resummarize_and_retest(
     reviewed: DataFrame,
     taxonomy: Taxonomy,
     output: str,
-    model: Model,
+    model: Models,
     prompts: Prompts = ROOT_CAUSE,
     run_stamp: str | None = None,
 ) -> JobResult:
-    """Label reviewed errors from stored and from fresh summaries, and count what that changes."""
+    """Label reviewed errors from stored and from fresh summaries, and count what that changes.
+
+    While calls have failed for any row there is no report, and the job ends with an error.
+    """
     run = open_run(reviewed.sparkSession, output, run_stamp)
     usable = trusted(reviewed).na.drop(subset=["text", "gt_category_2"])
     summarizer, labeller = chat_steps(taxonomy, model, prompts)
@@ -204,9 +214,9 @@ def resummarize_and_retest(
     right = F.col("gt_category_2") == F.col("level_2_category_2")
     before, after = F.col("before"), F.col("after")
     report = (
-        succeeded(stored)
+        complete(stored, run)
         .select("row_no", "gt_category_2", right.alias("before"))
-        .join(succeeded(fresh).select("row_no", right.alias("after")), "row_no")
+        .join(complete(fresh, run).select("row_no", right.alias("after")), "row_no")
         .groupBy("gt_category_2")
         .agg(
             F.count("*").alias("row_count"),
@@ -225,14 +235,15 @@ def evaluate_draft(
     tickets: DataFrame,
     aliases: DataFrame,
     output: str,
-    model: Model,
+    model: Models,
     prompts: Prompts = CAUSE_FIRST,
     run_stamp: str | None = None,
 ) -> JobResult:
     """Try a draft taxonomy: build its lookups, label all eligible tickets, report the label pairs.
 
     Everything is written inside the run, so the lookups in use stay as they are. A run that is
-    continued under its `run_stamp` skips the stages that it has finished.
+    continued under its `run_stamp` skips the stages that it has finished. While calls have failed for
+    any ticket there is no report, and the job ends with an error.
     """
     run = open_run(sheet.sparkSession, output, run_stamp)
     entries = run.read("entries") if run.has("entries") else save_sheet_lookups(sheet, run)
@@ -240,6 +251,6 @@ def evaluate_draft(
     predictions = run_steps(as_ground_truth(eligible(tickets, aliases)), steps, run, "predictions")
     if run.changed_at("report") > run.changed_at("predictions"):
         return JobResult(run, run.read("report"))
-    report = pair_shares(pair_counts(succeeded(predictions), patches={}))
+    report = pair_shares(pair_counts(complete(predictions, run), patches={}))
     with run.commit() as commit:
         return JobResult(run, commit.replace("report", report))

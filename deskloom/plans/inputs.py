@@ -9,26 +9,27 @@ from pyspark.sql import functions as F
 
 from deskloom.functions.cells import cell_value, required_cell_value
 from deskloom.functions.names import quoted
-from deskloom.operators.ordering import numbered
+from deskloom.operators.joins import broadcast_if_small
+from deskloom.operators.ordering import running_totals
 from deskloom.operators.sheet import taxonomy_from_entries
 from deskloom.operators.taxonomy import Taxonomy
 from deskloom.sources.csv_files import read_csv
 from deskloom.sources.filesystem import FileSystem
-from deskloom.sources.lookup_files import FILE_NAMES, parse_lookups, read_lookup_files
+from deskloom.sources.lookup_files import ALIAS_FILE, FILE_NAMES, parse_lookups, read_lookup_files
 from deskloom.sources.scratch import stage
 from deskloom.sources.store import Store
 from deskloom.sources.tables import SCHEMAS, conform, load
 
 POSITION_COLUMNS = ("row_no", "ordinal")
 MEASURES = ("token_count", "level_1_confidence", "level_2_confidence")
-ALIAS_FILE = "aliases.json"
 
 
-def read_input(spark: SparkSession, path: str, table: str) -> DataFrame:
+def read_input(spark: SparkSession, path: str, table: str, numbered_as: str | None = None) -> DataFrame:
     """The rows at `path`: a Parquet or CSV file, a folder of them, or a dataset of a store.
 
     Columns that `table` declares get their declared types, and others stay. CSV rows without a
-    `row_no` or `ordinal` are numbered in file order. Each job checks for the columns it needs.
+    `row_no` or `ordinal` are numbered in file order, under that name or `numbered_as`. Each job checks
+    for the columns it needs.
     """
     store, dataset, folders = _locate(spark, path)
     declared = SCHEMAS[table]
@@ -37,13 +38,28 @@ def read_input(spark: SparkSession, path: str, table: str) -> DataFrame:
         rows = store.read(dataset) if store.has(dataset) else spark.read.parquet(path)
         return rows.withColumns({c: F.col(c).cast(declared[c]) for c in rows.columns if c in declared})
 
-    cells = read_csv(spark, folders)
-    rows = cells.select(*(_typed(name, declared.get(name, "string")).alias(name) for name in cells.columns))
+    rows = read_csv_table(spark, path, table)
     position = next(iter(declared))
     if position in rows.columns or position not in POSITION_COLUMNS:
         return rows
+    return in_file_order(rows, numbered_as or position)
+
+
+def read_csv_table(spark: SparkSession, path: str, table: str) -> DataFrame:
+    """The CSV records at `path`, with the types that `table` declares and nulls for missing values."""
+    cells, declared = read_csv(spark, _locate(spark, path)[2]), SCHEMAS[table]
+    return cells.select(*(_typed(name, declared.get(name, "string")).alias(name) for name in cells.columns))
+
+
+def in_file_order(records: DataFrame, name: str) -> DataFrame:
+    """Number the rows of a CSV scan from 1, file after file. Only one count per file is shuffled."""
     marks = {"_file": F.input_file_name(), "_line": F.monotonically_increasing_id()}
-    return numbered(stage(rows.withColumns(marks)), list(marks), name=position).drop(*marks)
+    rows = stage(records.withColumns(marks))
+    files = rows.groupBy("_file").agg(F.count("*").alias("_rows"), F.max("_line").alias("_last"))
+    ends = running_totals(files, {"_end": "_rows"}, ["_file"])
+    shifts = ends.select("_file", (F.col("_end") - F.col("_last")).alias("_shift"))
+    shifted = rows.join(broadcast_if_small(shifts), "_file").withColumn(name, F.col("_line") + F.col("_shift"))
+    return shifted.drop(*marks, "_shift")
 
 
 def read_taxonomy(

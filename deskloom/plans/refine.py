@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from deskloom.functions.labels import same_label
-from deskloom.models.base import Model
+from deskloom.models.base import Models
 from deskloom.models.prompts import CAUSE_FIRST, Prompts
 from deskloom.operators.evaluation import LABEL_COLUMNS
 from deskloom.operators.labelling import Summarizer, TwoLevelLabeller
@@ -17,7 +18,7 @@ from deskloom.operators.sampling import SEED
 from deskloom.operators.taxonomy import Taxonomy
 from deskloom.operators.tickets import eligible, newest_rows, review_verdicts
 from deskloom.plans.result import JobResult
-from deskloom.plans.resumable import run_steps, succeeded
+from deskloom.plans.resumable import complete, run_steps
 from deskloom.sources.scratch import stage
 from deskloom.sources.store import open_run
 
@@ -30,66 +31,68 @@ def refine_descriptions(
     reviewed: DataFrame,
     taxonomy: Taxonomy,
     output: str,
-    model: Model,
+    model: Models,
     prompts: Prompts = CAUSE_FIRST,
     reword: Reworder | None = None,
-    max_trials: int = 5,
-    min_gain: float = 0.005,
-    held_out_percent: int = 20,
+    held_out_percent: int = 15,
     seed: int = SEED,
     run_stamp: str | None = None,
 ) -> JobResult:
     """Classify, reword the descriptions behind the commonest confusions, and try again.
 
-    Tickets with a flagged human label are left out. Rewording never sees the held-out tickets, and
-    a trial is kept only if it raises their accuracy by more than `min_gain`; the first that does
-    not ends the loop. Chats are summarized once. The run holds every trial, their `history`, and
-    the best `descriptions`, which are returned beside the original ones.
+    Tickets with a flagged human label are left out, and rewording never sees two held-out parts. A
+    trial is kept if it raises the accuracy on the `validation` part; the first that does not ends the
+    loop. The `test` part decides nothing, and gives the accuracies that are returned. Chats are
+    summarized once. Failed calls end the job with an error, as trials must be scored on the same rows.
+
+    The run holds every trial, their `history`, and the best `descriptions`, which are returned beside
+    the original ones.
     """
     spark = tickets.sparkSession
     run = open_run(spark, output, run_stamp)
-    held_out = F.pmod(F.xxhash64("ticket_id", F.lit(seed)), F.lit(100)) < held_out_percent
+    draw = F.pmod(F.xxhash64("ticket_id", F.lit(seed)), F.lit(100))
+    part = F.when(draw < held_out_percent, "validation").when(draw < 2 * held_out_percent, "test")
     examples = stage(
         newest_rows(eligible(tickets, taxonomy.aliases), "text", "new_category_2")
         .join(review_verdicts(reviewed).where("flagged"), "ticket_id", "left_anti")
-        .select("row_no", "text", F.col("new_category_2").alias("gt_category_2"), held_out.alias("held_out"))
+        .select("row_no", "text", F.col("new_category_2").alias("gt_category_2"), part.alias("held_out"))
     )
-    summarized = run_steps(examples, [Summarizer(model, prompts.summary)], run, "summaries")
-    summaries = succeeded(summarized).select("row_no", "gt_category_2", "held_out", "summary")
-    reword = reword or TermReworder(summaries.where(~F.col("held_out")))
+    summarized = complete(run_steps(examples, [Summarizer(model, prompts.summary)], run, "summaries"), run)
+    summaries = summarized.select("row_no", "gt_category_2", "held_out", "summary")
+    reword = reword or TermReworder(summaries.where(F.isnull("held_out")))
 
-    def attempt(trial: int, candidate: Taxonomy) -> tuple[DataFrame, float]:
-        steps = [TwoLevelLabeller(candidate, model, prompts.label)]
-        labelled = succeeded(run_steps(summaries, steps, run, f"predictions_{trial}"))
-        accuracy = labelled.where("held_out").agg(F.avg(same_label(*LABEL_COLUMNS).cast("int")))
-        return labelled.where(~F.col("held_out")), accuracy.first()[0] or 0.0
+    def attempt(trial: int, candidate: Taxonomy) -> tuple[DataFrame, float, float]:
+        steps = [TwoLevelLabeller(candidate, model, prompts.label, prompts.leaf_label)]
+        labelled = complete(run_steps(summaries, steps, run, f"predictions_{trial}"), run)
+        scores = dict(labelled.groupBy("held_out").agg(F.avg(same_label(*LABEL_COLUMNS).cast("int"))).collect())
+        return labelled.where(F.isnull("held_out")), scores.get("validation", 0.0), scores.get("test", 0.0)
 
     best = taxonomy
-    training, best_accuracy = attempt(0, taxonomy)
-    history = [(0, best_accuracy, True)]
-    for trial in range(1, max_trials + 1):
+    training, *scores = attempt(0, taxonomy)
+    history = [(0, *scores, True)]
+    for trial in count(1):
         name = f"descriptions_{trial}"
         if not run.has(name):
             with run.commit() as commit:
                 commit.replace(name, reword(best, training))
         candidate = Taxonomy(run.read(name), taxonomy.edges, taxonomy.aliases)
-        labelled, accuracy = attempt(trial, candidate)
-        improved = accuracy > best_accuracy + min_gain
-        history.append((trial, accuracy, improved))
+        labelled, validation, test = attempt(trial, candidate)
+        improved = validation > history[-1][1]
+        history.append((trial, validation, test, improved))
         if not improved:
             break
-        best, training, best_accuracy = candidate, labelled, accuracy
+        best, training = candidate, labelled
 
     original = taxonomy.descriptions.select("ordinal", F.col("description").alias("old_description"))
     result = best.descriptions.join(original, "ordinal").withColumns(
         {
             "reworded": F.col("description") != F.col("old_description"),
-            "kept_trials": F.lit(sum(kept for _, _, kept in history) - 1),
-            "accuracy_before": F.lit(history[0][1]),
-            "accuracy_after": F.lit(best_accuracy),
+            "kept_trials": F.lit(len(history) - 2),
+            "accuracy_before": F.lit(history[0][2]),
+            "accuracy_after": F.lit(history[-2][2]),
         }
     )
     trials = F.inline(F.array(*(F.struct(*map(F.lit, entry)) for entry in history)))
     with run.commit() as commit:
-        commit.replace("history", spark.range(1).select(trials).toDF("trial", "accuracy", "kept"))
+        commit.replace("history", spark.range(1).select(trials).toDF("trial", "validation", "test", "kept"))
         return JobResult(run, commit.replace("descriptions", result))

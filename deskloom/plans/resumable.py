@@ -1,40 +1,49 @@
-"""Running model steps so that finished rows are saved as they are made and never paid for again."""
+"""Running model steps so that finished calls are saved as they are made and never paid for again."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from deskloom.operators.joins import broadcast_if_small
-from deskloom.operators.labelling import Summarizer, TwoLevelLabeller, without_calls
+from deskloom.operators.joins import broadcast_if_small, latest_per_key
+from deskloom.operators.labelling import full_call_log, without_calls
 from deskloom.operators.ordering import first_rows
-from deskloom.sources.filesystem import literal_path
-from deskloom.sources.scratch import scratch_folder
-from deskloom.sources.store import Commit, Store
+from deskloom.plans.parallel import side_by_side
+from deskloom.plans.waves import Step, save_in_waves
+from deskloom.sources.scratch import pin
+from deskloom.sources.store import MAX_FOLDERS_TO_MERGE, Commit, Store
 
-Step = Summarizer | TwoLevelLabeller
+# Writes what people or other tools need of some finished rows to a new folder.
+Export = Callable[[DataFrame, str], None]
+
+
+class FailedCallsError(RuntimeError):
+    """Some rows have no result yet, because their model calls failed."""
 
 
 def succeeded(rows: DataFrame) -> DataFrame:
     return rows.where(F.col("error").isNull())
 
 
-def task_count(rows: DataFrame, steps: Sequence[Step]) -> int:
-    """How many tasks make calls at once: one per core, unless a model allows fewer."""
-    limits = [step.model.max_tasks for step in steps if step.model.max_tasks]
-    return min(limits, default=rows.sparkSession.sparkContext.defaultParallelism)
+def failed(rows: DataFrame) -> DataFrame:
+    return rows.where(F.col("error").isNotNull())
 
 
-def apply_steps(rows: DataFrame, steps: Sequence[Step]) -> DataFrame:
-    """Deal `rows` out evenly, since calls cost by the row and not by the byte, and run `steps`."""
-    rows = without_calls(rows.repartition(task_count(rows, steps)))
-    for step in steps:
-        rows = step(rows)
+def complete(rows: DataFrame, store: Store) -> DataFrame:
+    """Return the saved `rows`, or fail if any is unfinished, so that no part is taken for the whole."""
+    if count := failed(rows).count():
+        raise FailedCallsError(f"the model failed on {count} rows; continue {store.root} to retry them")
     return rows
 
 
+def still_failed(failures: DataFrame, successes: DataFrame, key: str) -> DataFrame:
+    """The last failure of each `key` that has not succeeded since."""
+    return latest_per_key(failures, [key], ["calls"]).join(successes, key, "left_anti")
+
+
 def run_steps(
     work: DataFrame,
     steps: Sequence[Step],
@@ -42,55 +51,76 @@ def run_steps(
     dataset: str,
     key: str = "row_no",
     max_rows: int | None = None,
-    on_save: Callable[[Commit, DataFrame], None] | None = None,
+    exports: Mapping[str, Export] | None = None,
 ) -> DataFrame:
     """Run `steps` on the rows of `work` that `dataset` lacks, and return the results for `work`.
 
-    A saved row counts if it succeeded and its `request_hash` shows the same input, model, prompts
-    and lookups. The other rows are done in waves, one commit each, so that a stop loses one wave at
-    most; `on_save` can add to that commit. Failed rows are saved with their `error` and tried again
-    by the next run. `run_no` tells which run saved a row. With `max_rows`, this run stops after so
-    many rows, in the order of the unique, non-null `key`.
+    Rows are saved in waves, together with the `exports` of those that succeeded, so that a stop loses
+    one wave at most. A saved row counts while its `request_hash` shows the same model input, models,
+    prompts and lookups; a change in any other column is copied without a call. A failed row is saved
+    with its `error`, and the next run goes on at the call that failed. Each export has one record for
+    each finished row at all times.
+
+    `run_no` tells which run saved a row. With `max_rows`, this run stops after so many rows, in the
+    order of the unique, non-null `key`.
     """
+
+    def save(rows: DataFrame, commit: Commit, replace: bool = False) -> None:
+        saved = succeeded((commit.replace if replace else commit.append)(dataset, rows))
+        if exports:
+            writes = (partial(write, saved, commit.folder(name, replace)) for name, write in exports.items())
+            side_by_side(store.spark, *writes)
+
+    def rewrite(rows: DataFrame) -> None:
+        with store.commit() as commit:
+            save(rows, commit, replace=True)
+
     settings = F.lit("\n".join(step.fingerprint for step in steps))
-    requests = work.withColumn("request_hash", F.xxhash64(settings, *work.columns))
-    identity = [key, "request_hash"]
-    pending, run_no = requests, 1
+    carried = F.to_json(F.struct(*work.drop(steps[0].reads).columns))
+    hashes = {"request_hash": F.xxhash64(settings, steps[0].reads), "row_hash": F.xxhash64(carried)}
+    requests = work.withColumns(hashes)
+    pending, run_no, retries = without_calls(requests), 1, False
     if store.has(dataset):
-        saved = store.read(dataset)
-        run_no += saved.agg(F.max("run_no")).first()[0] or 0
-        pending = requests.join(succeeded(saved).select(*identity), identity, "left_anti")
+        last_run, failures = store.read(dataset).agg(F.max("run_no"), F.count("error")).first()
+        run_no, retries = (last_run or 0) + 1, failures > 0
+        edited = _after_edits(_newest(store.read(dataset), key), requests, key)
+        if edited is not None:
+            rewrite(edited)
+        pending = _unfinished(pending, store.read(dataset), key)
     if max_rows is not None:
         budget = first_rows(pending.select(key), max_rows, [key]).select(key)
-        pending = requests.join(broadcast_if_small(budget), key, "left_semi")
-
-    wave_rows = task_count(work, steps) * min(step.model.rows_per_task for step in steps)
-    for wave in _waves(pending.select(*requests.columns), wave_rows, even_empty=run_no == 1):
-        with store.commit() as commit:
-            made = commit.append(dataset, apply_steps(wave, steps).withColumn("run_no", F.lit(run_no)))
-            if on_save:
-                on_save(commit, made)
+        pending = pending.join(broadcast_if_small(budget), key, "left_semi").select(*pending.columns)
 
+    save_in_waves(pending.withColumn("run_no", F.lit(run_no)), steps, store, save, even_empty=run_no == 1)
+    if retries or len(store.folders(dataset)) > MAX_FOLDERS_TO_MERGE:
+        rewrite(_newest(store.read(dataset), key))
     saved = store.read(dataset)
     if run_no == 1:
         return saved
-    earlier = succeeded(saved.where(F.col("run_no") < run_no))
-    still_valid = earlier.join(requests.select(*identity), identity, "left_semi")
-    return saved.where(F.col("run_no") == run_no).unionByName(still_valid)
-
-
-def _waves(pending: DataFrame, wave_rows: int, even_empty: bool) -> Iterator[DataFrame]:
-    """Cut `pending` into parts of about `wave_rows`, without scanning it again for each part."""
-    count = pending.count()
-    if count <= wave_rows:
-        if count or even_empty:
-            yield pending
-        return
-    spark = pending.sparkSession
-    folder = scratch_folder(spark, "pending")
-    pending.write.option("maxRecordsPerFile", wave_rows).parquet(folder)
-    reader = spark.read.schema(pending.schema)
-    files = sorted(map(literal_path, reader.parquet(folder).inputFiles()))
-    files_per_wave = max(wave_rows * len(files) // count, 1)
-    for start in range(0, len(files), files_per_wave):
-        yield reader.parquet(*files[start : start + files_per_wave])
+    return saved.join(broadcast_if_small(work.select(key)), key, "left_semi").select(*saved.columns)
+
+
+def _newest(saved: DataFrame, key: str) -> DataFrame:
+    """One row for each key. Only a failure is ever followed by another row."""
+    return succeeded(saved).unionByName(still_failed(failed(saved), succeeded(saved), key))
+
+
+def _after_edits(saved: DataFrame, requests: DataFrame, key: str) -> DataFrame | None:
+    """`saved` without the rows whose model input has changed, and with all other edits; None if no row has any."""
+    versions = [rows.select(key, F.struct("request_hash", "row_hash")) for rows in (saved, requests)]
+    edited = pin(versions[0].toDF(key, "old").join(versions[1].toDF(key, "new"), key).where("old != new"))
+    if edited.isEmpty():
+        return None
+    edited = broadcast_if_small(edited.select(key))
+    results = saved.select(key, "request_hash", *saved.drop(*requests.columns).columns)
+    still_valid = requests.join(edited, key, "left_semi").join(results, [key, "request_hash"])
+    rows = saved.join(edited, key, "left_anti").select(*saved.columns)
+    return rows.unionByName(still_valid, allowMissingColumns=True)
+
+
+def _unfinished(fresh: DataFrame, saved: DataFrame, key: str) -> DataFrame:
+    """The `fresh` rows that have not succeeded yet, with the calls that were made for them so far."""
+    failures = still_failed(failed(saved), succeeded(saved), key)
+    logs = broadcast_if_small(failures.select(key, full_call_log().alias("_log")))
+    rows = fresh.join(succeeded(saved), key, "left_anti").join(logs, key, "left")
+    return rows.withColumn("call_log", F.coalesce("_log", "call_log")).select(*fresh.columns)

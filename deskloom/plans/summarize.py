@@ -2,18 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deskloom.functions.text import double_quotes
-from deskloom.models.base import Model
+from deskloom.models.base import Models
 from deskloom.models.prompts import ROOT_CAUSE, SummaryPrompt
 from deskloom.operators.labelling import Summarizer
 from deskloom.plans.classify import REVIEWED_COLUMNS
+from deskloom.plans.inputs import in_file_order, read_csv_table
 from deskloom.plans.result import JobResult
-from deskloom.plans.resumable import run_steps, succeeded
+from deskloom.plans.resumable import run_steps
 from deskloom.sources.csv_files import write_csv
-from deskloom.sources.store import Commit, Store, open_run
+from deskloom.sources.store import Store, open_run
 from deskloom.sources.tables import require_columns
 
 # The columns of a summary file, in order.
@@ -35,7 +38,7 @@ def _with_text(rows: DataFrame, columns: tuple[str, ...]) -> DataFrame:
 def summarize_tickets(
     tickets: DataFrame,
     output: str,
-    model: Model,
+    model: Models,
     prompt: SummaryPrompt = ROOT_CAUSE.summary,
     max_rows: int | None = None,
 ) -> JobResult:
@@ -49,7 +52,7 @@ def summarize_tickets(
     saved = run_steps(work, [Summarizer(model, prompt)], store, "summaries", max_rows=max_rows)
     outcome = {
         "status": F.when(F.col("error").isNull(), "ok").otherwise("failed"),
-        "attempts": F.col("call_log.attempts")[0],
+        "attempts": F.col("calls"),
     }
     return JobResult(store, saved.withColumns(outcome))
 
@@ -57,7 +60,7 @@ def summarize_tickets(
 def resummarize(
     rows: DataFrame,
     output: str,
-    model: Model,
+    model: Models,
     prompt: SummaryPrompt = ROOT_CAUSE.summary,
     run_stamp: str | None = None,
     escape_twice: bool = False,
@@ -68,12 +71,37 @@ def resummarize(
     """
     work = _with_text(rows, REVIEWED_COLUMNS)
     run = open_run(rows.sparkSession, output, run_stamp)
+    export = partial(_export, doubled=("text", "summary") if escape_twice else ())
+    saved = run_steps(work, [Summarizer(model, prompt)], run, "summaries", exports={"summaries_csv": export})
+    return JobResult(run, saved)
+
+
+def summarize_file(
+    spark: SparkSession,
+    path: str,
+    output: str,
+    model: Models,
+    prompt: SummaryPrompt = ROOT_CAUSE.summary,
+    offset: int = 0,
+    doubled_quotes: bool = False,
+    run_stamp: str | None = None,
+) -> JobResult:
+    """Summarize the records of a result CSV that have a text, but for the first `offset` of them.
+
+    Only the ticket id, the human labels and the text are read, by name. This continues files that older
+    tools began: with `doubled_quotes` the model sees every quote doubled, and so it stands in the export.
+    The rows come with their `position` from 1, and the `skipped` ones have no summary.
+    """
+    records = _with_text(read_csv_table(spark, path, "predictions"), SUMMARY_COLUMNS[:5])
+    rows = in_file_order(records, "position").withColumn("skipped", F.col("position") <= offset)
+    if doubled_quotes:
+        rows = rows.withColumn("text", double_quotes("text"))
+    run = open_run(spark, output, run_stamp)
+    exports = {"summaries_csv": partial(_export, doubled=("summary",) if doubled_quotes else ())}
+    work = rows.where(~F.col("skipped"))
+    saved = run_steps(work, [Summarizer(model, prompt)], run, "summaries", "position", exports=exports)
+    return JobResult(run, saved.unionByName(rows.where("skipped"), allowMissingColumns=True))
 
-    def export(commit: Commit, made: DataFrame) -> None:
-        rows = succeeded(made).select(*SUMMARY_COLUMNS)
-        if escape_twice:
-            rows = rows.withColumns({name: double_quotes(name) for name in ("text", "summary")})
-        write_csv(rows, commit.folder("summaries_csv"))
 
-    steps = [Summarizer(model, prompt)]
-    return JobResult(run, run_steps(work, steps, run, "summaries", on_save=export))
+def _export(summaries: DataFrame, folder: str, doubled: tuple[str, ...]) -> None:
+    write_csv(summaries.select(*SUMMARY_COLUMNS).withColumns({name: double_quotes(name) for name in doubled}), folder)

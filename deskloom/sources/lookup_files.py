@@ -34,6 +34,7 @@ _BRANCH_PATHS = sorted(
 _DEPTH = max(path.count("/") for path in ENTRY_PATHS)
 
 FILE_NAMES = {"level_1": "parents.json", "level_2": "leaves.json", "edge": "children.json"}
+ALIAS_FILE = "aliases.json"
 PRETTY = {"pretty": "true"}
 
 
@@ -76,6 +77,7 @@ def parse_lookups(files: DataFrame, tree_root: str = TREE_ROOT) -> tuple[DataFra
         F.when(~kind.isin(*{known.partition("/")[0] for known in ENTRY_PATHS}), "unknown_kind")
         .when(path == "", "no_json_object")
         .when(~path.isin(*ENTRY_PATHS), "wrong_shape")
+        .when((kind == "tree") & (F.size(children(F.col("value"))) > 0), "wrong_shape")
     )
     unreadable = nodes.select("file_path", "kind", reason.alias("reason")).na.drop().distinct()
     first, last = F.get("names", 0), F.try_element_at("names", F.lit(-1))

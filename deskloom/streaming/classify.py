@@ -2,39 +2,81 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from deskloom.functions.labels import same_label
-from deskloom.models.base import Model
+from deskloom.models.base import Models
 from deskloom.models.prompts import CAUSE_FIRST, Prompts
 from deskloom.operators.evaluation import LABEL_COLUMNS
+from deskloom.operators.labelling import full_call_log, without_calls
 from deskloom.operators.taxonomy import Taxonomy
 from deskloom.operators.tickets import as_ground_truth, eligible
 from deskloom.plans.classify import chat_steps
-from deskloom.plans.resumable import apply_steps, succeeded
+from deskloom.plans.parallel import side_by_side
+from deskloom.plans.resumable import failed, still_failed, succeeded
+from deskloom.plans.waves import save_in_waves
+from deskloom.sources.scratch import pin
 from deskloom.sources.store import Commit, Store
-from deskloom.streaming.feeds import commit_batches
+from deskloom.streaming.feeds import start_query
 
 
 def classify_stream(
     tickets: DataFrame,
     taxonomy: Taxonomy,
     store: Store,
-    model: Model,
+    model: Models,
     prompts: Prompts = CAUSE_FIRST,
     every: str | None = None,
 ) -> StreamingQuery:
-    """Append each eligible ticket to `predictions`, and the mismatched ones to `errors` as well.
+    """Append each eligible ticket to `predictions` once, and the mismatched ones to `errors` as well.
 
-    A ticket whose calls failed is saved with its `error`, and the stream does not return to it.
+    A batch is saved in waves. A ticket whose calls failed is logged in `failures`, and goes on at the
+    failed call with the next batch or the next start; `unlabelled` lists those that are still open.
     """
     steps = chat_steps(taxonomy, model, prompts)
+    columns = without_calls(as_ground_truth(tickets)).columns
+    waiting: list[DataFrame] = []
+    may_be_repeated = store.has("predictions")
+
+    def save(wave: DataFrame, commit: Commit) -> None:
+        made = pin(wave.withColumn("is_match", same_label(*LABEL_COLUMNS)))
+        *_, all_succeeded = side_by_side(
+            store.spark,
+            lambda: commit.append("predictions", succeeded(made)),
+            lambda: commit.append("errors", succeeded(made).where(~F.col("is_match"))),
+            lambda: failed(made).isEmpty(),
+        )
+        if not all_succeeded:
+            waiting.append(commit.append("failures", failed(made)))
+
+    def label(*arrived: DataFrame) -> None:
+        going_on = {"call_log": full_call_log(), "error": F.lit(None).cast("string")}
+        resumed = [rows.withColumns(going_on).select(*columns) for rows in waiting]
+        waiting.clear()
+        work = reduce(DataFrame.unionByName, [*arrived, *resumed])
+        save_in_waves(work, steps, store, save, even_empty=not store.has("predictions"))
+
+    def on_batch(batch: DataFrame, number: int) -> None:
+        nonlocal may_be_repeated
+        rows = without_calls(as_ground_truth(eligible(batch, taxonomy.aliases)))
+        # Only the first batch after a start can have been saved before, wholly or in part.
+        for saved in [store.read("predictions"), *waiting] if may_be_repeated else []:
+            rows = rows.join(saved, "row_no", "left_anti")
+        label(rows)
+        may_be_repeated = False
+
+    if (open_rows := unlabelled(store)) is not None:
+        waiting.append(open_rows)
+        label()
+    return start_query(tickets, store, on_batch, every=every)
 
-    def save(batch: DataFrame, commit: Commit) -> None:
-        labelled = apply_steps(as_ground_truth(eligible(batch, taxonomy.aliases)), steps)
-        saved = commit.append("predictions", labelled.withColumn("is_match", same_label(*LABEL_COLUMNS)))
-        commit.append("errors", succeeded(saved).where(~F.col("is_match")))
 
-    return commit_batches(tickets, store, save, every=every)
+def unlabelled(store: Store) -> DataFrame | None:
+    """The tickets whose calls have failed so far, with their last `error`; None if no call ever failed."""
+    if not store.has("failures"):
+        return None
+    return still_failed(store.read("failures"), store.read("predictions"), "row_no")

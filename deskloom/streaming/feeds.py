@@ -58,20 +58,32 @@ def commit_batches(
     """Start a query that lets `save` turn each batch into one commit of `store`.
 
     A commit has the number of its batch, so a batch that Spark repeats after a restart is not saved
-    twice. The query stops once it has caught up, unless `every` gives an interval to go on with.
+    twice.
     """
-    checkpoint = f"{store.root}/_checkpoint"
-    if store.commit_ids() and not store.files.is_folder(checkpoint):
-        raise ValueError(f"{store.root} holds commits but no checkpoint; give the stream a new folder")
+    first_unsaved = store.next_number()
 
     def on_batch(batch: DataFrame, number: int) -> None:
-        if number < store.next_number():
+        if number < first_unsaved:
             # The output is there, but the query's state only advances if the batch is computed.
             batch.write.format("noop").mode("append").save()
             return
         with store.commit(number) as commit:
             save(batch, commit)
 
+    return start_query(stream, store, on_batch, output_mode, every)
+
+
+def start_query(
+    stream: DataFrame,
+    store: Store,
+    on_batch: Callable[[DataFrame, int], None],
+    output_mode: str = "append",
+    every: str | None = None,
+) -> StreamingQuery:
+    """Start a query with its checkpoint in `store`. It stops once it has caught up, or goes on `every` so often."""
+    checkpoint = f"{store.root}/_checkpoint"
+    if store.commit_ids() and not store.files.is_folder(checkpoint):
+        raise ValueError(f"{store.root} holds commits but no checkpoint; give the stream a new folder")
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(on_batch)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
     with _starting_a_stream, _stream_settings(stream.sparkSession):

@@ -6,6 +6,7 @@ import pytest
 
 from deskloom.session import get_session
 from tests.awkward_tables import write_awkward_tables
+from tests.scripted_model import Switchboard, small_taxonomy
 
 
 @pytest.fixture(scope="session")
@@ -13,6 +14,7 @@ def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "4",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.driver.memory": "4g",
         # Far from UTC, so that any result that leans on the session's zone goes wrong.
         "spark.sql.session.timeZone": "Pacific/Chatham",
@@ -44,3 +46,13 @@ def data_dir(request) -> str:
 @pytest.fixture
 def output(tmp_path) -> str:
     return str(tmp_path / "output")
+
+
+@pytest.fixture
+def board(tmp_path) -> Switchboard:
+    return Switchboard(tmp_path)
+
+
+@pytest.fixture(scope="session")
+def taxonomy(spark):
+    return small_taxonomy(spark)

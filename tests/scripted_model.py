@@ -9,7 +9,9 @@ from pathlib import Path
 
 from deskloom.models import Completion, HostedModel, Request
 from deskloom.operators.taxonomy import Taxonomy
-from tests.support import table
+from tests.support import START, table
+
+LABELS = {"new_category_1": "Money", "new_category_2": "Refund", "new_department": "Desk"}
 
 
 class Switchboard:
@@ -22,8 +24,11 @@ class Switchboard:
     def calls(self) -> list[dict]:
         return [json.loads(line) for line in self.log.read_text().splitlines()]
 
-    def model(self, answer: Callable[[Request], str] | None = None, **limits) -> HostedModel:
-        """By default a chat `PARENT>LEAF` is summarized as itself and labelled as it says."""
+    def model(self, answer: Callable[[Request], str] | None = None, refuses: str | None = None, **limits) -> HostedModel:
+        """By default a chat `PARENT>LEAF` is summarized as itself and labelled as it says.
+
+        A call fails if its answer would be the one that the model `refuses`.
+        """
         log = self.log
 
         def as_told(request: Request) -> str:
@@ -35,7 +40,8 @@ class Switchboard:
         def complete(request: Request) -> Completion:
             started = time.time()
             try:
-                return Completion((answer or as_told)(request), 7, 3)
+                text = (answer or as_told)(request)
+                return Completion(None if text == refuses else text, 7, 3)
             finally:
                 with log.open("a") as file:
                     record = {**request._asdict(), "started": started, "ended": time.time()}
@@ -44,6 +50,15 @@ class Switchboard:
         return HostedModel(lambda: complete, "scripted", **{"wait_seconds": 0, "max_in_flight": 4, **limits})
 
 
+def tickets(spark, *texts):
+    rows = [{"ticket_id": 100 + number, "text": text} for number, text in enumerate(texts, start=1)]
+    return table(spark, "tickets", rows, created_at=START, old_category_2="Old", **LABELS)
+
+
+def reviewed(spark, *rows):
+    return table(spark, "reviewed_errors", list(rows), gt_category_2="Refund", token_count=999)
+
+
 def small_taxonomy(spark) -> Taxonomy:
     descriptions = [
         (2, 1, "MONEY", "refund invoice"),

@@ -21,30 +21,9 @@ from deskloom.plans import classify, refine, summarize
 from deskloom.queries import labelling
 from deskloom.sources.store import Store
 from deskloom.sources.tables import MissingColumnError, conform, load
-from tests.scripted_model import Switchboard, small_taxonomy
+from tests.scripted_model import reviewed, tickets
 from tests.support import START, at, csv_records, run_sql, stopping_before_commit, table, tuples
 
-LABELS = {"new_category_1": "Money", "new_category_2": "Refund", "new_department": "Desk"}
-
-
-@pytest.fixture
-def board(tmp_path):
-    return Switchboard(tmp_path)
-
-
-@pytest.fixture(scope="module")
-def taxonomy(spark):
-    return small_taxonomy(spark)
-
-
-def tickets(spark, *texts):
-    rows = [{"ticket_id": 100 + number, "text": text} for number, text in enumerate(texts, start=1)]
-    return table(spark, "tickets", rows, created_at=START, old_category_2="Old", **LABELS)
-
-
-def reviewed(spark, *rows):
-    return table(spark, "reviewed_errors", list(rows), gt_category_2="Refund", token_count=999)
-
 
 def test_routing_calls_and_outputs(spark, taxonomy, board, output):
     chats = tickets(spark, "MONEY>REFUND", "MONEY>LOST", "MONEY >REFUND", "REFUND>", "BARE>made up", None)
@@ -86,7 +65,7 @@ def test_a_run_can_be_costed_and_replayed_from_its_own_call_log(spark, taxonomy,
 
 def test_a_stopped_run_loses_one_wave_and_goes_on(spark, taxonomy, board, output):
     chats = tickets(spark, *(f"NONE>{number}" for number in range(6))).coalesce(1)
-    job = chats, taxonomy, output, board.model(rows_per_task=2)
+    job = chats, taxonomy, output, board.model(rows_per_task=2, wave_seconds=0)
     with stopping_before_commit(after=2):
         classify.classify_sample(*job, sample_size=None, run_stamp="monday")
     saved = tuples(Store(spark, f"{output}/monday").read("predictions"), "row_no", "run_no")
@@ -259,6 +238,18 @@ def test_the_outline_fills_the_routing_sections(spark, taxonomy):
     assert empty.count("n/a") == 5
 
 
+def test_the_outline_lists_every_factor(spark):
+    factors = [f"- wrong invoice {number}" for number in range(8)]
+    chat = "user: hello " + " ".join(factor.replace("-", "user:") for factor in factors)
+    ((summary,),) = tuples(Summarizer(OutlineModel(), ROUTING.summary)(tickets(spark, chat)), "summary")
+    assert [line for line in summary.split("\n") if line.startswith("-")] == factors
+
+
+def test_a_model_refuses_an_option_list_beyond_its_own_limit(taxonomy):
+    with pytest.raises(ValueError, match="max_option_chars"):
+        classify.chat_steps(taxonomy, KeywordModel(max_option_chars=10), CAUSE_FIRST)
+
+
 def test_the_routing_job_labels_the_same_sample_about_as_well(spark, usual_dir):
     plain = run_sql(labelling.SAMPLE_LABELS_SQL, usual_dir).to_pylist()
     routed = labelling.classify_tickets_routing(spark, usual_dir).toArrow().to_pylist()
@@ -283,9 +274,10 @@ def test_the_dry_run_counts_the_calls_of_each_stage(spark, awkward_dir):
 def test_refining_raises_held_out_accuracy_and_then_stops(spark, usual_dir, output):
     tables = load(spark, usual_dir, "tickets"), load(spark, usual_dir, "reviewed_errors")
     run, result = refine.refine_descriptions(*tables, Taxonomy.load(spark, usual_dir), output, KeywordModel())
-    *kept, (_, _, last_kept) = tuples(run.read("history"))
-    accuracies = [accuracy for _, accuracy, _ in kept]
-    assert accuracies == sorted(accuracies) and accuracies[-1] > accuracies[0] + 0.03 and not last_kept
+    *kept, (_, last_tried, _, last_kept) = tuples(run.read("history"))
+    _, deciding, accuracies, _ = zip(*kept)
+    assert list(deciding) == sorted(set(deciding)) and last_tried <= deciding[-1] and not last_kept
+    assert accuracies[-1] > accuracies[0] + 0.03
     assert set(tuples(result, "accuracy_before", "accuracy_after")) == {(accuracies[0], accuracies[-1])}
     assert tuples(result, "ordinal", "old_description") == tuples(
         load(spark, usual_dir, "label_descriptions"), "ordinal", "description"
@@ -312,6 +304,6 @@ def test_a_chat_completions_sdk_can_serve_as_the_client():
 
     sdk = SimpleNamespace(chat=SimpleNamespace(completions=SimpleNamespace(create=create)))
     client = chat_completions_client(sdk)
-    reply = call_with_retries(client, Request("Be brief.", "Hi", "small", 0, 100), 1, 0)
+    (reply,) = call_with_retries(client, Request("Be brief.", "Hi", "small", 0, 100), 1, 0)
     assert reply["answer"] == "system: Be brief. / user: Hi"
     assert (reply["model"], reply["created"], reply["total_tokens"]) == ("small-v2", 1000, 7)

@@ -40,7 +40,7 @@ def stream_confusions(spark: SparkSession, data_dir: str) -> DataFrame:
     store = Store(spark, scratch_folder(spark, "live-confusions"))
     predictions = replay(load(spark, data_dir, "predictions").select(*LABEL_COLUMNS))
     accuracy.track_confusions(predictions, store).awaitTermination()
-    return store.read("report")
+    return accuracy.confusion_report(store)
 
 
 STREAM_CONFUSIONS_SQL = f"""

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from deskloom.functions.labels import same_label
-from deskloom.operators.evaluation import PAIR, judge, pair_counts, pair_shares, patched
+from deskloom.functions.labels import LABEL_PATCHES, same_label
+from deskloom.operators.evaluation import PAIR, judge
 from deskloom.operators.joins import broadcast_if_small, distinct_keys, with_membership
+from deskloom.plans.parallel import side_by_side
 from deskloom.sources.scratch import pin
 from deskloom.sources.store import Commit, Store
 from deskloom.streaming.feeds import commit_batches
@@ -18,29 +21,51 @@ SCORES = ("row_count", "labelled", "corrected", "matches")
 
 
 def track_confusions(
-    predictions: DataFrame, store: Store, every: str | None = None, known_labels: DataFrame | None = None
+    predictions: DataFrame,
+    store: Store,
+    every: str | None = None,
+    known_labels: DataFrame | None = None,
+    patches: Mapping[str, str] = LABEL_PATCHES,
 ) -> StreamingQuery:
-    """Refresh the `report` of label pairs after each batch, without reading old files again.
+    """Upsert into `report` the counts that a batch has changed, without reading old files again.
+
+    The report has a line for each label pair, and lines without labels that total the `matches`, the
+    `mismatches` and the `unpaired` rows. `confusion_report` turns these into percentages.
 
-    `percent_of_all` also counts rows with a missing label, so its sum over the matching pairs is
-    the overall accuracy. Made-up answers add pairs without end; with a column of `known_labels`,
-    all other predictions are counted under `INVALID_LABEL`, which keeps the state small.
+    Made-up answers add pairs without end; with a column of `known_labels`, all other predictions are
+    counted under `INVALID_LABEL`, which keeps the state small.
     """
-    rows = patched(predictions)
+    rows = judge(predictions, patches)
     if known_labels is not None:
-        predicted = "level_2_category_2"
-        is_valid = F.col("known") | F.col(predicted).isNull()
-        rows = with_membership(rows, known_labels.toDF(predicted), "known").withColumn(
-            predicted, F.when(is_valid, F.col(predicted)).otherwise(INVALID_LABEL)
+        is_valid = F.col("known") | F.col("prediction").isNull()
+        rows = with_membership(rows, known_labels.toDF("prediction"), "known").withColumn(
+            "prediction", F.when(is_valid, F.col("prediction")).otherwise(INVALID_LABEL)
         )
+    is_pair, is_match = F.isnotnull("gt_category_2") & F.isnotnull("prediction"), same_label(*PAIR)
+    side = F.when(is_match, "matches").when(is_pair, "mismatches").otherwise("unpaired")
+    total = F.struct(side.alias("line"), *(F.lit(None).cast("string").alias(name) for name in PAIR))
+    pair = F.struct(F.to_json(F.array(*PAIR)).alias("line"), *PAIR)
+    lines = rows.select(F.inline(F.array_compact(F.array(total, F.when(is_pair, pair)))), is_match.alias("is_match"))
 
-    def save(batch: DataFrame, commit: Commit) -> None:
-        counts = commit.replace("counts", batch)
-        all_rows = counts.select(F.sum("row_count")).scalar()
-        report = pair_shares(counts).withColumn("percent_of_all", F.col("row_count") * 100 / all_rows)
-        commit.replace("report", report)
+    def save(changed: DataFrame, commit: Commit) -> None:
+        commit.upsert("report", changed, ["line"])
+
+    counts = lines.groupBy(*lines.columns).agg(F.count("*").alias("row_count"))
+    return commit_batches(counts, store, save, "update", every)
 
-    return commit_batches(pair_counts(rows, patches={}), store, save, "complete", every)
+
+def confusion_report(store: Store) -> DataFrame:
+    """The pairs of `track_confusions`, each with its `percentage` of its side and its `percent_of_all`.
+
+    The latter also counts rows with a missing label, so its sum over the matching pairs is the accuracy.
+    """
+    lines = store.read("report").drop("line")
+    totals = store.read("report").where(F.isnull("prediction"))
+    sides = dict(totals.select("line", "row_count").collect())
+    side = F.when(F.col("is_match"), sides.get("matches", 0)).otherwise(sides.get("mismatches", 0))
+    wholes = {"percentage": side, "percent_of_all": F.lit(sum(sides.values()))}
+    shares = {name: F.try_divide(F.col("row_count") * 100, whole) for name, whole in wholes.items()}
+    return lines.where(F.isnotnull("prediction")).withColumns(shares)
 
 
 def track_corrected_scores(
@@ -48,44 +73,60 @@ def track_corrected_scores(
 ) -> StreamingQuery:
     """Keep each result file's `scores` in step with the newest human label of every ticket.
 
-    Either side of a ticket may come first, by any delay, so both are kept: `answers` and `labels`.
-    A batch scores its own predictions, and revises earlier ones only where it changes a label.
+    Either side of a ticket may come first, by any delay, so both are kept: its `answers`, and in
+    `tickets` its label and the batches that brought answers for it. A batch scores its own
+    predictions. Where it changes a label it revises earlier ones, and opens only those batches.
     """
     answers = judge(predictions).select("source_file", "ticket_id", *PAIR)
     labels = tickets.select("ticket_id", "row_no", F.col("new_category_2").alias("label")).na.drop()
 
     def save(batch: DataFrame, commit: Commit) -> None:
-        is_label = F.col("label").isNotNull()
-        new_answers = commit.append("answers", batch.where(~is_label).groupBy(answers.columns).count())
-        offered = batch.where(is_label).select(labels.columns)
-        touched = _touched_labels(store, offered, batch)
-        commit.upsert("labels", touched.where("offered").select(labels.columns), ["ticket_id"])
-
-        changed = touched.where(~F.col("label").eqNullSafe(F.col("previous")))
-        revised = store.read("answers", like=new_answers).join(broadcast_if_small(changed), "ticket_id")
+        new_answers, touched = side_by_side(
+            store.spark,
+            lambda: commit.append("answers", batch.where(F.isnull("label")).groupBy(answers.columns).count()),
+            lambda: _touched_tickets(batch, commit),
+        )
+        changed = touched.where(~F.col("label").eqNullSafe(F.col("previous")) & (F.size("earlier") > 0))
+        revised = _earlier_answers(store, changed, like=new_answers).join(changed, "ticket_id")
         changes = _score_changes(new_answers.join(touched, "ticket_id", "left"), revised)
-        before = store.read("scores", like=changes).drop("accuracy")
-        sums = [F.sum(name).alias(name) for name in SCORES]
-        scores = before.unionByName(changes).groupBy("source_file").agg(*sums)
-        commit.replace("scores", scores.withColumn("accuracy", F.try_divide("matches", "labelled")))
+        side_by_side(
+            store.spark,
+            lambda: commit.upsert("tickets", touched.drop("previous", "earlier"), ["ticket_id"]),
+            lambda: commit.upsert("scores", _new_scores(store, changes), ["source_file"]),
+        )
 
     return commit_batches(answers.unionByName(labels, allowMissingColumns=True), store, save, every=every)
 
 
-def _touched_labels(store: Store, offered: DataFrame, batch: DataFrame) -> DataFrame:
-    """For each labelled ticket of a batch: its `label` now and the `previous` one, if any."""
-    stored = store.read("labels", among=distinct_keys(batch, ["ticket_id"]), like=offered)
-    both = stored.withColumn("previous", F.col("label")).unionByName(offered, allowMissingColumns=True)
+def _touched_tickets(batch: DataFrame, commit: Commit) -> DataFrame:
+    """Each ticket of a batch with its `label` and answer `batches` now, and the `previous` and `earlier` ones."""
+    own_batch = F.when(F.isnull("label"), F.array(F.lit(commit.id))).alias("batches")
+    arrived = (
+        batch.where(F.isnotnull("ticket_id"))
+        .groupBy("ticket_id")
+        .agg(F.max("row_no").alias("row_no"), F.max_by("label", "row_no").alias("label"), F.max(own_batch))
+        .toDF("ticket_id", "row_no", "label", "batches")
+    )
+    stored = commit.store.read("tickets", among=distinct_keys(batch, ["ticket_id"]), like=arrived)
+    stored = stored.withColumns({"previous": F.col("label"), "earlier": F.col("batches")})
     return pin(
-        both.groupBy("ticket_id").agg(
+        stored.unionByName(arrived, allowMissingColumns=True)
+        .groupBy("ticket_id")
+        .agg(
             F.max("row_no").alias("row_no"),
             F.max_by("label", "row_no").alias("label"),
             F.max("previous").alias("previous"),
-            F.bool_or(F.col("previous").isNull()).alias("offered"),
+            *(F.flatten(F.collect_list(name)).alias(name) for name in ("batches", "earlier")),
         )
     )
 
 
+def _earlier_answers(store: Store, changed: DataFrame, like: DataFrame) -> DataFrame:
+    """The stored batches that hold an answer for one of the `changed` tickets."""
+    batches = changed.select(F.explode("earlier")).distinct().collect()
+    return store.spark.read.schema(like.schema).parquet(*(Commit(store, *row).folder("answers") for row in batches))
+
+
 def _score_changes(added: DataFrame, revised: DataFrame) -> DataFrame:
     """What new answers add to the scores, and what a new label changes for earlier answers."""
 
@@ -102,3 +143,12 @@ def _score_changes(added: DataFrame, revised: DataFrame) -> DataFrame:
     return added.select("source_file", *(now[name].alias(name) for name in SCORES)).unionByName(
         revised.select("source_file", *((now[name] - before[name]).alias(name) for name in SCORES))
     )
+
+
+def _new_scores(store: Store, changes: DataFrame) -> DataFrame:
+    """The scores of the files that have `changes`, with those added."""
+    sums = [F.sum(name).alias(name) for name in SCORES]
+    changes = pin(changes.groupBy("source_file").agg(*sums))
+    before = store.read("scores", among=broadcast_if_small(changes.select("source_file")), like=changes)
+    scores = before.drop("accuracy").unionByName(changes).groupBy("source_file").agg(*sums)
+    return scores.withColumn("accuracy", F.try_divide("matches", "labelled"))

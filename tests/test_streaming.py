@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from functools import partial
 
 import pyarrow.parquet as pq
@@ -66,7 +67,8 @@ def test_restarts_neither_lose_nor_repeat_input(spark, awkward_dir, tmp_path, ou
     catch_up()
 
     expected = run_sql(statement, awkward_dir)
-    assert_same_table(store.read(dataset).select(expected.column_names), expected)
+    result = accuracy.confusion_report(store) if dataset == "report" else store.read(dataset)
+    assert_same_table(result.select(expected.column_names), expected)
     assert len(store.commit_ids()) == 2
     assert settings == {name: spark.conf.get(name, None) for name in STREAM_SETTINGS}
     if dataset == "predictions":
@@ -95,11 +97,52 @@ def test_made_up_answers_can_share_one_bucket(spark, output):
     rows = table(spark, "predictions", [{"level_2_category_2": a} for a in answers], gt_category_2="OOS")
     store, known = Store(spark, output), frame(spark, "label string", [("OOS",)])
     accuracy.track_confusions(replay(rows, batches=2), store, known_labels=known).awaitTermination()
-    report = tuples(store.read("report"), "prediction", "row_count", "percent_of_all")
+    report = tuples(accuracy.confusion_report(store), "prediction", "row_count", "percent_of_all")
     assert report == [(accuracy.INVALID_LABEL, 2, 50), ("OOS", 1, 25)]
     assert len(store.commit_ids()) == 2
 
 
+def deliver_in_turn(spark, folder, name: str, batches: list[list[dict]]):
+    """A feed of a declared table that brings these batches one after another."""
+    (folder / name).mkdir()
+    for number, rows in enumerate(batches):
+        pq.write_table(table(spark, name, rows).toArrow(), folder / name / f"{number}.parquet")
+        os.utime(folder / name / f"{number}.parquet", (1_700_000_000 + number,) * 2)
+    return read_feed(spark, str(folder / name), name, files_per_batch=1)
+
+
+def test_the_counts_written_for_a_batch_do_not_grow_with_history(spark, tmp_path, output):
+    batches = [[{"gt_category_2": "A", "level_2_category_2": label} for label in ("A", f"new {n}")] for n in range(20)]
+    store = Store(spark, output)
+    accuracy.track_confusions(deliver_in_turn(spark, tmp_path, "predictions", batches), store).awaitTermination()
+    changes = [folder for folder in store.superseded("report") + store.folders("report") if "_full" not in folder]
+    assert [pq.read_table(folder).num_rows for folder in changes] == [4] * 19
+    assert tuples(accuracy.confusion_report(store), "row_count", "percent_of_all") == [(1, 2.5)] * 20 + [(20, 50)]
+
+
+def test_the_answers_read_for_a_batch_do_not_grow_with_history(spark, tmp_path, output, monkeypatch):
+    read, earlier_answers = [], accuracy._earlier_answers
+
+    def noting(*arguments, **options):
+        rows = earlier_answers(*arguments, **options)
+        read.append(sum(pq.read_table(file.removeprefix("file://")).num_rows for file in rows.inputFiles()))
+        return rows
+
+    monkeypatch.setattr(accuracy, "_earlier_answers", noting)
+    # Each batch answers and labels five tickets, and every other one corrects a ticket of the batch before.
+    answers, labels = [], []
+    for n in range(20):
+        own = range(5 * n, 5 * n + 5)
+        answers.append([{"ticket_id": t, "source_file": f"{n}.csv", "level_2_category_2": "A"} for t in own])
+        labels.append([{"ticket_id": t, "row_no": n, "new_category_2": "A"} for t in own])
+        labels[-1] += [{"ticket_id": own[0] - 1, "row_no": n, "new_category_2": "B"}] * (n % 2)
+    feeds = deliver_in_turn(spark, tmp_path, "predictions", answers), deliver_in_turn(spark, tmp_path, "tickets", labels)
+    store = Store(spark, output)
+    accuracy.track_corrected_scores(*feeds, store).awaitTermination()
+    assert read == [0, 5] * 10
+    assert tuples(store.read("scores"), "labelled", "matches") == [(5, 4)] * 10 + [(5, 5)] * 10
+
+
 def test_a_stream_refuses_a_store_that_another_job_wrote(spark, awkward_dir, output):
     store = Store(spark, output)
     with store.commit():

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import json
 import pkgutil
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from datetime import UTC, datetime
 from functools import cached_property
 from importlib import import_module
 from pathlib import Path
@@ -14,6 +16,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from deskloom import queries
+from deskloom.functions.labels import LABEL_PATCHES
 from deskloom.models import (
     PRESETS,
     HostedModel,
@@ -22,6 +25,7 @@ from deskloom.models import (
     Model,
     OutlineModel,
     Prompts,
+    StepModels,
     SummaryPrompt,
 )
 from deskloom.operators.evaluation import TOP_PAIRS
@@ -37,10 +41,12 @@ from deskloom.plans import (
     inputs,
     learn,
     lookups,
+    publish,
     refine,
     summarize,
 )
 from deskloom.plans.result import JobResult
+from deskloom.plans.resumable import FailedCallsError, complete
 from deskloom.session import get_session
 from deskloom.sources.folders import read_folder
 from deskloom.sources.lookup_files import FILE_NAMES
@@ -48,7 +54,7 @@ from deskloom.sources.run_archive import RunArchive
 from deskloom.sources.store import Store
 from deskloom.sources.tables import MissingColumnError
 from deskloom.streaming import accuracy, chats, usage
-from deskloom.streaming.classify import classify_stream
+from deskloom.streaming.classify import classify_stream, unlabelled
 from deskloom.streaming.feeds import read_feed
 
 
@@ -56,6 +62,11 @@ def count_or_all(text: str) -> int | None:
     return None if text == "all" else int(text)
 
 
+def utc_time(text: str) -> datetime:
+    time = datetime.fromisoformat(text)
+    return time if time.tzinfo else time.replace(tzinfo=UTC)
+
+
 # What can be learned from stored predictions alone.
 PREDICTION_STUDIES = {
     "calibration": learn.learn_calibration,
@@ -76,6 +87,7 @@ OPTIONS: dict[str, dict[str, dict]] = {
     "aliases": {"--aliases": {"required": True, "help": "alias table or JSON dictionary"}},
     "model": {
         "--model": {"default": "keyword", "help": "keyword, outline, or with --client its model"},
+        "--step-models": {"nargs": 3, "metavar": ("SUMMARY", "PARENT", "LEAF"), "help": "a model for each step"},
         "--client": {"metavar": "MODULE:FUNCTION", "help": "makes the client of a hosted model"},
         "--max-in-flight": {"type": int, "default": HostedModel.max_in_flight},
     },
@@ -83,6 +95,7 @@ OPTIONS: dict[str, dict[str, dict]] = {
         "--prompts": {"choices": list(PRESETS), "help": "a matched set of prompts"},
         "--summary-prompt": {"type": Path, "help": "text file with your own summary prompt"},
         "--label-prompt": {"type": Path, "help": "text file with your own label prompt"},
+        "--leaf-prompt": {"type": Path, "help": "text file with another prompt for the second choice"},
     },
     "run": {"--run-stamp": {"help": "go on with this earlier run"}},
     "sample": {
@@ -90,6 +103,12 @@ OPTIONS: dict[str, dict[str, dict]] = {
         "--seed": {"type": int, "default": SEED},
     },
     "pairs": {"--pairs": {"type": count_or_all, "default": TOP_PAIRS, "help": "a number, or all"}},
+    "patches": {"--patches": {"type": json.loads, "default": LABEL_PATCHES, "help": 'JSON: {"label": "read as"}'}},
+    "source": {
+        "--source-file": {"required": True, "help": "the name of the run"},
+        "--run-at": {"type": utc_time, "required": True, "help": "its start; name and start continue a run"},
+    },
+    "archive": {"--lookup-files": {"required": True, "help": "table of archived JSON lookups"}},
     "budget": {"--max-rows": {"type": int, "help": "stop after so many new rows"}},
     "skip": {"--skip": {"type": int, "default": 0, "help": "leave out the first rows with a text"}},
     "quotes": {"--escape-twice": {"action": "store_true", "help": "double the quotes of exported texts"}},
@@ -123,11 +142,12 @@ class Invocation:
 
     def prompts(self, default: str) -> Prompts:
         preset = PRESETS[self.args.prompts or default]
-        summary, label = self.args.summary_prompt, self.args.label_prompt
+        summary, label, leaf = self.args.summary_prompt, self.args.label_prompt, self.args.leaf_prompt
         return Prompts(
             preset.name,
             SummaryPrompt(summary.read_text("utf-8")) if summary else preset.summary,
             LabelPrompt(label.read_text("utf-8"), preset.label.scored) if label else preset.label,
+            LabelPrompt(leaf.read_text("utf-8"), preset.label.scored) if leaf else None,
         )
 
     @property
@@ -160,13 +180,20 @@ class Invocation:
         return inputs.read_taxonomy(self.spark, self.args.lookups, self.args.aliases, names)
 
     @cached_property
-    def model(self) -> Model:
+    def model(self) -> StepModels:
+        return StepModels(*map(self._model_named, model_names(self.args)))
+
+    def _model_named(self, name: str) -> Model:
         args = self.args
         if args.client:
-            return HostedModel(pkgutil.resolve_name(args.client), args.model, args.max_in_flight)
-        if args.model == "outline" and "lookups" in args:
+            return HostedModel(pkgutil.resolve_name(args.client), name, args.max_in_flight)
+        if name == "outline" and "lookups" in args:
             return OutlineModel.for_descriptions(self.taxonomy.descriptions)
-        return STAND_INS[args.model]()
+        return STAND_INS[name]()
+
+
+def model_names(args: argparse.Namespace) -> list[str]:
+    return args.step_models or [args.model] * len(StepModels._fields)
 
 
 STAND_INS = {"keyword": KeywordModel, "outline": OutlineModel}
@@ -203,7 +230,14 @@ def _import_tickets(job: Invocation) -> JobResult:
 @command("upsert-tickets")
 def _upsert_tickets(job: Invocation) -> JobResult:
     """Merge a batch of export rows into the table of current tickets."""
-    return ingest.upsert_tickets(job.table("tickets"), job.output)
+    batch = inputs.read_input(job.spark, job.args.input, "tickets", numbered_as=ingest.PLACE_IN_BATCH)
+    return ingest.upsert_tickets(batch, job.output)
+
+
+@command("scan-folder")
+def _scan_folder(job: Invocation) -> JobResult:
+    """Load all CSV files of a folder into one table of raw records."""
+    return ingest.scan_folder(job.spark, job.args.input, job.output)
 
 
 @command("screen", "aliases")
@@ -219,6 +253,13 @@ def _classify(job: Invocation) -> JobResult:
     return classify.classify_sample(job.table("tickets"), job.taxonomy, job.output, *settings)
 
 
+@command("classify-and-publish", "lookups", "model", "prompts", "source")
+def _classify_and_publish(job: Invocation) -> JobResult:
+    """Label all eligible tickets, archive the run and update each ticket's current label."""
+    settings = job.model, job.args.source_file, job.args.run_at, job.prompts("cause_first")
+    return publish.classify_and_publish(job.table("tickets"), job.taxonomy, job.output, *settings)
+
+
 @command("classify-pending", "predictions", "lookups", "model", "prompts")
 def _classify_pending(job: Invocation) -> JobResult:
     """Label the eligible tickets that have no prediction for their present text."""
@@ -257,6 +298,13 @@ def _resummarize(job: Invocation) -> JobResult:
     return summarize.resummarize(rows, job.output, *settings)
 
 
+@command("summarize-file", "model", "prompts", "skip", "quotes", "run")
+def _summarize_file(job: Invocation) -> JobResult:
+    """Summarize a result CSV from some record on, in the format of older summary files."""
+    settings = job.model, job.prompts("root_cause").summary, job.args.skip, job.args.escape_twice, job.stamp
+    return summarize.summarize_file(job.spark, job.args.input, job.output, *settings)
+
+
 @command("retest", "lookups", "model", "prompts", "run")
 def _retest(job: Invocation) -> JobResult:
     """Label the stored summaries of reviewed errors again."""
@@ -293,34 +341,34 @@ def _validate(job: Invocation) -> JobResult:
     return evaluate.validate_files(job.files, job.output, job.stamp)
 
 
-@command("combine", "run")
+@command("combine", "patches", "run")
 def _combine(job: Invocation) -> JobResult:
     """Stack a result folder into one fully quoted CSV export."""
-    return evaluate.combine_files(job.files, job.output, job.stamp)
+    return evaluate.combine_files(job.files, job.output, job.stamp, job.args.patches)
 
 
-@command("evaluate-file", "run")
+@command("evaluate-file", "patches", "run")
 def _evaluate_file(job: Invocation) -> JobResult:
     """Report on one result file, or on each file in a table of predictions."""
-    return evaluate.evaluate_files(job.table("predictions"), job.output, job.stamp)
+    return evaluate.evaluate_files(job.table("predictions"), job.output, job.stamp, job.args.patches)
 
 
-@command("evaluate-folder", "run")
+@command("evaluate-folder", "patches", "run")
 def _evaluate_folder(job: Invocation) -> JobResult:
     """Report on a folder of result files together, and combine their rows."""
-    return evaluate.evaluate_folder(job.files, job.output, job.stamp)
+    return evaluate.evaluate_folder(job.files, job.output, job.stamp, job.args.patches)
 
 
-@command("drill-down", "pairs", "run")
+@command("drill-down", "pairs", "patches", "run")
 def _drill_down(job: Invocation) -> JobResult:
     """Write review sheets for the commonest confusions in a table of predictions."""
-    return evaluate.drill_down(job.table("predictions"), job.output, job.args.pairs, job.stamp)
+    return evaluate.drill_down(job.table("predictions"), job.output, job.args.pairs, job.stamp, job.args.patches)
 
 
-@command("drill-down-folder", "pairs", "run")
+@command("drill-down-folder", "pairs", "patches", "run")
 def _drill_down_folder(job: Invocation) -> JobResult:
     """Write review sheets for the commonest confusions in a folder of result files."""
-    return evaluate.drill_down_folder(job.files, job.output, job.args.pairs, job.stamp)
+    return evaluate.drill_down_folder(job.files, job.output, job.args.pairs, job.stamp, job.args.patches)
 
 
 @command("export-errors", "run")
@@ -341,6 +389,13 @@ def _remap(job: Invocation) -> JobResult:
     return exports.remap_predictions(job.table("predictions"), job.aliases, job.output, job.stamp)
 
 
+@command("score-aliases", "archive", "patches")
+def _score_aliases(job: Invocation) -> JobResult:
+    """Score stored answers under each archived release of the aliases."""
+    tables = job.table("predictions"), job.table("lookup_files", job.args.lookup_files)
+    return lookups.score_alias_releases(*tables, job.output, job.args.patches)
+
+
 @command("export-requests", "lookups", "prompts", "run")
 def _export_requests(job: Invocation) -> JobResult:
     """Write labelling requests for stored summaries as JSON lines."""
@@ -382,16 +437,19 @@ def _study(job: Invocation) -> JobResult:
 
 
 @command("stream-classify", "lookups", "model", "prompts", "stream")
-def _stream_classify(job: Invocation) -> None:
+def _stream_classify(job: Invocation) -> JobResult | None:
     """Label eligible tickets as their files arrive."""
     settings = job.store, job.model, job.prompts("cause_first"), job.args.every
     classify_stream(job.feed("tickets"), job.taxonomy, *settings).awaitTermination()
+    open_rows = unlabelled(job.store)
+    return None if open_rows is None else JobResult(job.store, open_rows)
 
 
-@command("stream-confusions", "stream")
+@command("stream-confusions", "patches", "stream")
 def _stream_confusions(job: Invocation) -> None:
     """Keep the label-pair report current as predictions arrive."""
-    accuracy.track_confusions(job.feed("predictions"), job.store, job.args.every).awaitTermination()
+    predictions = job.feed("predictions")
+    accuracy.track_confusions(predictions, job.store, job.args.every, patches=job.args.patches).awaitTermination()
 
 
 @command("stream-scores", "corrections", "stream")
@@ -456,19 +514,17 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Run one command, and print where each dataset of its output now lies."""
     parser = build_parser()
     args = parser.parse_args(argv)
-    if "model" in args and bool(args.client) == (args.model in STAND_INS):
+    if "model" in args and any(bool(args.client) == (name in STAND_INS) for name in model_names(args)):
         parser.error("a hosted model needs both --client and --model")
     if "name" in args and args.name not in ready_made_queries():
         parser.error(f"the queries are: {', '.join(sorted(ready_made_queries()))}")
     job = Invocation(SparkSession.getActiveSession() or get_session(), args)
     try:
         result = COMMANDS[args.command][0](job)
-    except MissingColumnError as error:
+        store = result.store if result else job.store
+        for dataset in store.datasets():
+            print(dataset, *store.folders(dataset), sep="\t")
+        if result and "model" in args and "error" in result.rows.columns:
+            complete(result.rows, store)
+    except (MissingColumnError, FailedCallsError) as error:
         parser.exit(1, f"deskloom: {error}\n")
-    store = result.store if result else job.store
-    for dataset in store.datasets():
-        print(dataset, *store.folders(dataset), sep="\t")
-    if result and "model" in args and "error" in result.rows.columns:
-        failed = result.rows.na.drop(subset="error").count()
-        if failed:
-            parser.exit(1, f"deskloom: the model failed on {failed} rows; continue {store.root} to retry\n")

@@ -1,16 +1,22 @@
-"""Jobs that score result files and write reports for people to read."""
+"""Jobs that score result files and write reports for people to read.
+
+Each takes `patches`: predicted labels that are to be read under another spelling.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from deskloom.functions.cells import cell_value
+from deskloom.functions.labels import LABEL_PATCHES
 from deskloom.functions.text import sanitize_newlines
 from deskloom.operators.columns import map_text_columns
 from deskloom.operators.evaluation import (
+    LABEL_COLUMNS,
     TOP_PAIRS,
     file_reports,
     pair_counts,
@@ -58,63 +64,78 @@ def validate_files(files: DataFrame, output: str, run_stamp: str | None = None)
         return JobResult(run, commit.replace("file_report", result_files.file_report(records)))
 
 
-def combine_files(files: DataFrame, output: str, run_stamp: str | None = None) -> JobResult:
+def combine_files(
+    files: DataFrame, output: str, run_stamp: str | None = None, patches: Mapping[str, str] = LABEL_PATCHES
+) -> JobResult:
     """Stack a result folder into one fully quoted CSV export, and return it as read back."""
     run = open_run(files.sparkSession, output, run_stamp)
     with run.commit() as commit:
-        rows = _usable_rows(files, commit).drop("record_no")
+        rows = patched(_usable_rows(files, commit).drop("record_no"), patches)
         _write_combined(rows, commit)
     exported = read_csv(run.spark, run.folders("combined_csv"), rows.columns)
     typed = (cell_value(name, kind).alias(name) for name, kind in result_files.RESULT_COLUMNS.items())
     return JobResult(run, exported.select("source_file", *typed))
 
 
-def evaluate_files(predictions: DataFrame, output: str, run_stamp: str | None = None) -> JobResult:
+def evaluate_files(
+    predictions: DataFrame, output: str, run_stamp: str | None = None, patches: Mapping[str, str] = LABEL_PATCHES
+) -> JobResult:
     """Give each `source_file` its own mismatch, match and summary tables.
 
     Rows without that column are taken for a single result file.
     """
     by = ["source_file"] if "source_file" in predictions.columns else []
-    report = file_reports(pin(pair_counts(predictions, by)), by)
+    report = file_reports(pin(pair_counts(predictions, by, patches)), by)
     run = open_run(predictions.sparkSession, output, run_stamp)
     with run.commit() as commit:
         saved = _write_report(report, commit, FILE_PAIR_HEADERS, FILE_SUMMARY_HEADERS, *by)
     return JobResult(run, saved)
 
 
-def evaluate_folder(files: DataFrame, output: str, run_stamp: str | None = None) -> JobResult:
+def evaluate_folder(
+    files: DataFrame, output: str, run_stamp: str | None = None, patches: Mapping[str, str] = LABEL_PATCHES
+) -> JobResult:
     """Report the pooled label pairs and accuracy of a result folder, and export its rows combined."""
     run = open_run(files.sparkSession, output, run_stamp)
     with run.commit() as commit:
-        rows = _usable_rows(files, commit).drop("record_no")
+        rows = patched(_usable_rows(files, commit).drop("record_no"), patches)
         report, _ = side_by_side(
             run.spark,
-            lambda: _write_pooled_report(pin(pair_counts(rows)), commit),
+            lambda: _write_pooled_report(pin(pair_counts(rows, patches={})), commit),
             lambda: _write_combined(rows, commit),
         )
     return JobResult(run, report)
 
 
 def drill_down(
-    predictions: DataFrame, output: str, pairs: int | None = TOP_PAIRS, run_stamp: str | None = None
+    predictions: DataFrame,
+    output: str,
+    pairs: int | None = TOP_PAIRS,
+    run_stamp: str | None = None,
+    patches: Mapping[str, str] = LABEL_PATCHES,
 ) -> JobResult:
     """Write the pooled report, the combined export, and a review sheet per common confusion.
 
     `review_csv` has a folder per `pair_rank`, whose files hold its rows least confident first.
-    With `pairs` as None, every confusion gets one.
+    With `pairs` as None, every confusion gets one. The predictions are scanned twice: once for the
+    export, and once for all labels and the texts of the confused rows.
     """
     run = open_run(predictions.sparkSession, output, run_stamp)
     with run.commit() as commit:
-        return JobResult(run, _write_drill_down(predictions, ["row_no"], pairs, commit))
+        return JobResult(run, _write_drill_down(patched(predictions, patches), ["row_no"], pairs, commit))
 
 
 def drill_down_folder(
-    files: DataFrame, output: str, pairs: int | None = TOP_PAIRS, run_stamp: str | None = None
+    files: DataFrame,
+    output: str,
+    pairs: int | None = TOP_PAIRS,
+    run_stamp: str | None = None,
+    patches: Mapping[str, str] = LABEL_PATCHES,
 ) -> JobResult:
     """`drill_down` for a folder of raw result files, which also sets the `rejects` aside."""
     run = open_run(files.sparkSession, output, run_stamp)
     with run.commit() as commit:
-        rows = _usable_rows(files, commit)
+        rows = patched(_usable_rows(files, commit), patches)
         return JobResult(run, _write_drill_down(rows, ["source_file", "record_no"], pairs, commit))
 
 
@@ -125,7 +146,7 @@ def _usable_rows(files: DataFrame, commit: Commit) -> DataFrame:
 
 
 def _write_combined(rows: DataFrame, commit: Commit) -> None:
-    cleaned = map_text_columns(patched(rows), sanitize_newlines)
+    cleaned = map_text_columns(rows, sanitize_newlines)
     write_csv(cleaned, commit.folder("combined_csv", replace=True), quote_all=True)
 
 
@@ -153,19 +174,19 @@ def _write_report(
 def _write_drill_down(
     rows: DataFrame, row_order: list[str], pairs: int | None, commit: Commit
 ) -> DataFrame:
-    counts = pin(pair_counts(rows))
-
-    def write_review_sheets() -> DataFrame:
-        queue = review_queue(patched(rows), top_confusions(counts, pairs), row_order)
+    def write_review_sheets(noted: DataFrame, counts: DataFrame) -> DataFrame:
+        queue = review_queue(noted, top_confusions(counts, pairs), row_order)
         in_order = queue.sortWithinPartitions("pair_rank", "review_rank")
         folder = commit.folder("review_csv", replace=True)
         write_csv(in_order.select("pair_rank", *REVIEW_COLUMNS), folder, partition_by=["pair_rank"])
         return queue
 
-    queue, *_ = side_by_side(
-        rows.sparkSession,
-        write_review_sheets,
-        lambda: _write_pooled_report(counts, commit),
-        lambda: _write_combined(rows, commit),
-    )
-    return queue
+    def write_reports() -> DataFrame:
+        is_confused = F.col("gt_category_2") != F.col("level_2_category_2")
+        details = [name for name in rows.drop(*LABEL_COLUMNS).columns if name in (*row_order, *REVIEW_COLUMNS)]
+        noted = stage(rows.select(*LABEL_COLUMNS, *(F.when(is_confused, F.col(c)).alias(c) for c in details)))
+        counts = pin(pair_counts(noted, patches={}))
+        parts = partial(write_review_sheets, noted, counts), partial(_write_pooled_report, counts, commit)
+        return side_by_side(rows.sparkSession, *parts)[0]
+
+    return side_by_side(rows.sparkSession, write_reports, partial(_write_combined, rows, commit))[0]

@@ -12,9 +12,12 @@ from deskloom.operators.joins import broadcast_if_small, distinct_keys, latest_p
 from deskloom.operators.tickets import GROUND_TRUTH_NAMES, screen
 from deskloom.plans.parallel import side_by_side
 from deskloom.plans.result import JobResult
+from deskloom.sources import result_files
 from deskloom.sources.csv_files import read_csv
+from deskloom.sources.folders import read_folder
+from deskloom.sources.scratch import stage
 from deskloom.sources.store import Store
-from deskloom.sources.tables import SCHEMAS
+from deskloom.sources.tables import CONFIDENCE_COLUMNS, SCHEMAS, conform, require_columns
 
 # The columns of the help desk's CSV export, in order.
 EXPORT_COLUMNS = (
@@ -27,6 +30,8 @@ EXPORT_COLUMNS = (
     "old_category_2",
 )
 TICKET = ["ticket_id"]
+# Numbers the rows of a batch that has no `row_no` from 1.
+PLACE_IN_BATCH = "place_in_batch"
 
 
 def import_tickets(spark: SparkSession, export: str, output: str) -> JobResult:
@@ -41,6 +46,25 @@ def import_tickets(spark: SparkSession, export: str, output: str) -> JobResult:
         return JobResult(store, commit.replace("tickets", tickets))
 
 
+def scan_folder(spark: SparkSession, folder: str, output: str) -> JobResult:
+    """Load the CSV files of a folder into one table of raw `records`, whatever columns they have.
+
+    Every record has its `source_file`, its `record_no` there, the file's `header` and a `status`; one
+    that is `ok` has its `cells`. Broken records with their raw text, and files that are ignored or
+    empty, are listed in `rejects` with a reason.
+    """
+    records = stage(result_files.split_records(read_folder(spark, folder)))
+    problem = F.col("problem")
+    status = F.when(problem == "unclosed_quote", "open_quote").otherwise(F.coalesce(problem, F.lit("ok")))
+    raw = records.where(F.isnotnull("record_no")).select(
+        F.col("file_path").alias("source_file"), "record_no", status.alias("status"), "header", "cells"
+    )
+    store = Store(spark, output)
+    with store.commit() as commit:
+        commit.replace("rejects", result_files.rejects(records).where("reason != 'label_column_missing'"))
+        return JobResult(store, commit.replace("records", raw))
+
+
 def screen_tickets(tickets: DataFrame, aliases: DataFrame, output: str) -> JobResult:
     """Split an export into `eligible` rows, with `gt_` labels, and a `quarantine` with reasons."""
     screened = screen(tickets, aliases)
@@ -58,8 +82,13 @@ def upsert_tickets(batch: DataFrame, output: str) -> JobResult:
     `versions` counts a ticket's rows and `relabelled` tells whether their labels differ. The row
     numbers already `applied` are kept, so batches may overlap, repeat or come in any order. Rows
     without a ticket id go to the `quarantine`. Only the tickets of the batch are written.
+
+    A batch without `row_no` has `place_in_batch` instead, and counts as newer than all rows before it.
+    It is known by its content, so it too changes nothing when it comes again.
     """
     store = Store(batch.sparkSession, output)
+    if "row_no" not in batch.columns:
+        batch = _numbered_after_earlier_batches(require_columns(batch, [PLACE_IN_BATCH]), store)
     new = _not_yet_applied(batch, store)
     has_id, label = F.col("ticket_id").isNotNull(), F.col("new_category_2")
     arrived = new.where(has_id).withColumns(
@@ -90,6 +119,21 @@ def upsert_tickets(batch: DataFrame, output: str) -> JobResult:
     return JobResult(store, current.drop("least_label", "greatest_label"))
 
 
+def _numbered_after_earlier_batches(batch: DataFrame, store: Store) -> DataFrame:
+    """Give a batch the range of row numbers that `batches` holds for its content, reserving one if it is new."""
+    size, digest = batch.agg(F.count("*"), F.bit_xor(F.xxhash64(F.to_json(F.struct("*"))))).first()
+    entry = store.spark.range(1).select(*(F.lit(value).cast("bigint") for value in (digest, size)))
+    entry = entry.toDF("digest", "row_no")
+    batches = store.read("batches", like=entry)
+    known = batches.where(F.col("digest").eqNullSafe(digest))
+    if known.isEmpty():
+        taken = batches.select("row_no").union(store.read("applied", like=entry.select("row_no")))
+        with store.commit() as commit:
+            known = commit.append("batches", entry.withColumn("row_no", F.col("row_no") + _row_range(taken)[1]))
+    row_no = F.col(PLACE_IN_BATCH) + (known.first().row_no - size)
+    return batch.withColumn("row_no", row_no).drop(PLACE_IN_BATCH)
+
+
 def _not_yet_applied(batch: DataFrame, store: Store) -> DataFrame:
     """Row numbers rise over time, so the range of a batch rules out nearly all earlier files."""
     if not store.has("applied"):
@@ -104,22 +148,24 @@ def _row_range(rows: DataFrame) -> tuple[int, int]:
     return (0, 0) if first is None else (first, last)
 
 
-def merge_predictions(batch: DataFrame, output: str) -> JobResult:
+def merge_predictions(batch: DataFrame, output: str, wins_ties: bool = False) -> JobResult:
     """Merge a batch of predictions into `latest`, which holds each ticket's newest usable one.
 
     Newest goes by `run_at` and then `row_no`, so a late file from an older run replaces nothing,
-    and neither does a repeated batch. Rows without a ticket or a label are kept as `unusable`.
+    and neither does a repeated batch. A batch that `wins_ties` goes before others with the same `run_at`.
+    Rows without a ticket or a label are kept as `unusable`.
     """
     store = Store(batch.sparkSession, output)
+    batch = conform(batch, "predictions", CONFIDENCE_COLUMNS)
     is_usable = F.col("ticket_id").isNotNull() & F.col("level_2_category_2").isNotNull()
-    arrived = batch.where(is_usable)
+    arrived = batch.where(is_usable).withColumn("wins_ties", F.lit(wins_ties))
     known = store.read("latest", among=distinct_keys(batch, TICKET), like=arrived)
-    merged = latest_per_key(arrived.unionByName(known), TICKET, ["run_at", "row_no"])
+    merged = latest_per_key(arrived.unionByName(known), TICKET, ["run_at", "wins_ties", "row_no"])
     with store.commit() as commit:
         side_by_side(
             store.spark,
             lambda: commit.upsert("latest", merged, TICKET),
-            lambda: commit.upsert("unusable", batch.where(~is_usable), ["row_no"]),
+            lambda: commit.upsert("unusable", batch.where(~is_usable), ["source_file", "row_no"]),
         )
     return JobResult(store, store.read("latest"))
 

@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from deskloom.functions.labels import LABEL_PATCHES
+from deskloom.operators.releases import release_scores
 from deskloom.operators.sheet import lookup_entries, sheet_leaves
 from deskloom.plans.result import JobResult
-from deskloom.sources.lookup_files import parse_lookups, write_lookups
+from deskloom.sources.lookup_files import ALIAS_FILE, parse_lookups, write_lookups
 from deskloom.sources.scratch import pin
 from deskloom.sources.store import Store
+from deskloom.sources.tables import SCHEMAS
 
 
 def save_sheet_lookups(sheet: DataFrame, store: Store, fill_first: bool = False) -> DataFrame:
@@ -38,3 +43,22 @@ def import_lookup_files(files: DataFrame, output: str) -> JobResult:
     with store.commit() as commit:
         commit.replace("unreadable", unreadable)
         return JobResult(store, commit.replace("entries", entries))
+
+
+def score_alias_releases(
+    predictions: DataFrame, files: DataFrame, output: str, patches: Mapping[str, str] = LABEL_PATCHES
+) -> JobResult:
+    """Write the `scores` of the stored answers under each `<release>/aliases.json` of the lookup `files`.
+
+    A file that is no JSON object of strings is no release, and is listed as `unreadable`.
+    """
+    ending = f"/{ALIAS_FILE}"
+    files = files.where((F.col("kind") == "dictionary") & F.col("file_path").endswith(ending))
+    entries, unreadable = parse_lookups(files)
+    name = F.left("file_path", F.length("file_path") - len(ending)).alias("release_name")
+    releases = files.join(unreadable, "file_path", "left_anti").select(name)
+    aliases = pin(entries.select(name, "entry_key", "entry_value").toDF("release_name", *SCHEMAS["label_aliases"]))
+    store = Store(files.sparkSession, output)
+    with store.commit() as commit:
+        commit.replace("unreadable", unreadable)
+        return JobResult(store, commit.replace("scores", release_scores(predictions, releases, aliases, patches)))

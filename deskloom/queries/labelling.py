@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from deskloom.models import KeywordModel, OutlineModel
@@ -10,7 +12,7 @@ from deskloom.operators.calls import logged_calls, usage_report
 from deskloom.operators.evaluation import pair_counts, ranked_pairs
 from deskloom.operators.summaries import with_summary_fields
 from deskloom.operators.taxonomy import Taxonomy
-from deskloom.plans import classify, evaluate, refine
+from deskloom.plans import classify, evaluate, publish, refine
 from deskloom.queries import sql_parts as sql
 from deskloom.queries.reports import EVALUATE_FILE_SQL
 from deskloom.sources.scratch import scratch_folder
@@ -94,6 +96,41 @@ summarized AS (
 FROM kept UNION ALL SELECT id, false, level_1, level_2, level_2_category_2 FROM labelled"""
 
 
+def classify_and_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each ticket's current label, once a new run over all eligible tickets has joined the stored ones."""
+    output = scratch_folder(spark, "cycle")
+    publish.publish_predictions(load(spark, data_dir, "predictions"), output)
+    tickets, taxonomy = load(spark, data_dir, "tickets"), Taxonomy.load(spark, data_dir)
+    source = "new_run.csv", datetime(2025, 7, 1, tzinfo=UTC)
+    current = publish.classify_and_publish(tickets, taxonomy, output, KeywordModel(), *source).rows
+    shown = "ticket_id", "row_no", "source_file", "run_at", "prompt_name", "gt_category_2"
+    return current.select(*shown, "prediction", "is_match", "previous_prediction", "stored_rows")
+
+
+CLASSIFY_AND_PUBLISH_SQL = f"""
+WITH {sql.ELIGIBLE},
+summarized AS (SELECT *, row_no AS id, {sql.summary()} AS summary FROM eligible),
+{sql.labelled()},
+archived AS (
+    SELECT *, if(level_2_category_2 = 'OOS (OUT OF STOCK)', 'OOS', level_2_category_2) AS prediction,
+           count(*) OVER (PARTITION BY ticket_id) AS stored_rows
+    FROM (SELECT ticket_id, row_no, source_file, run_at, prompt_name, gt_category_2, level_2_category_2,
+                 false AS is_new
+          FROM predictions
+          UNION ALL
+          SELECT ticket_id, row_no, 'new_run.csv', TIMESTAMPTZ '2025-07-01 00:00:00+00', 'cause_first',
+                 new_category_2, level_2_category_2, true
+          FROM labelled)),
+usable AS (FROM archived WHERE ticket_id IS NOT NULL AND prediction IS NOT NULL),
+earlier AS (
+    SELECT ticket_id, last(prediction ORDER BY run_at, row_no) AS previous_prediction
+    FROM usable WHERE NOT is_new GROUP BY ticket_id)
+SELECT ticket_id, row_no, source_file, run_at, prompt_name, gt_category_2, prediction,
+       coalesce(prediction = gt_category_2, false) AS is_match, previous_prediction, stored_rows
+FROM usable LEFT JOIN earlier USING (ticket_id)
+QUALIFY row_number() OVER (PARTITION BY ticket_id ORDER BY run_at DESC, is_new DESC, row_no DESC) = 1"""
+
+
 def classify_scored(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored summaries labelled again, with a confidence for each answer."""
     predictions, taxonomy = load(spark, data_dir, "predictions"), Taxonomy.load(spark, data_dir)

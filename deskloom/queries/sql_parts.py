@@ -104,14 +104,14 @@ def label_key(label: str) -> str:
     return rf"regexp_replace(lower({label}), '[^\p{{L}}\p{{N}}_\p{{Z}}\t-\r\x1c-\x1f\x85]', '', 'g')"
 
 
-def terms(text: str) -> str:
-    found = rf"regexp_extract_all(lower({text}), '\p{{L}}{{5,}}')"
+def terms(text: str, letters: int = 5) -> str:
+    found = rf"regexp_extract_all(lower({text}), '\p{{L}}{{{letters},}}')"
     first_uses = "list_filter(found, lambda term, place: list_position(found, term) = place)"
     return f"list_transform([{found}], lambda found: {first_uses})[1]"
 
 
-def summary(text: str = "text") -> str:
-    return f"coalesce(array_to_string({terms(text)}[1:400], ' '), '')"
+def summary(text: str = "text", letters: int = 5) -> str:
+    return f"coalesce(array_to_string({terms(text, letters)}[1:400], ' '), '')"
 
 
 def section(heading: str) -> str:
@@ -124,7 +124,7 @@ def bullets(value: str) -> str:
     return f"[trim(part, {_PADDING}) FOR part IN {parts} IF trim(part, {_PADDING}) <> '']"
 
 
-def labelled(descriptions: str = "label_descriptions", routes: str = ROUTES) -> str:
+def labelled(descriptions: str = "label_descriptions", routes: str = ROUTES, parent_letters: int = 5) -> str:
     """The stand-in model's labels, as `labelled`, for a table `summarized` with `id` and `summary`."""
     winner = """first(label_name ORDER BY shared DESC, ordinal) AS label,
            ceil(100 * max(shared) / sum(shared)) AS confidence"""
@@ -133,6 +133,7 @@ overlap AS (
     SELECT id, ordinal, label_level, label_name, count(*) AS shared
     FROM (SELECT id, unnest({terms("summary")}) AS term FROM summarized)
     JOIN (SELECT *, unnest({terms("description")}) AS term FROM {descriptions}) USING (term)
+    WHERE label_level = 2 OR length(term) >= {parent_letters}
     GROUP BY ALL),
 first_choice AS (
     SELECT id, coalesce(label, 'UNKNOWN') AS level_1, coalesce(confidence, 1) AS level_1_confidence,

@@ -115,3 +115,9 @@ def suggest_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
     return spelling.suggest_aliases(
         load(spark, data_dir, "predictions"), load(spark, data_dir, "label_aliases")
     )
+
+
+def score_alias_releases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The accuracy of all stored answers under each archived release of the aliases."""
+    tables = load(spark, data_dir, "predictions"), load(spark, data_dir, "lookup_files")
+    return lookups.score_alias_releases(*tables, scratch_folder(spark, "releases")).rows

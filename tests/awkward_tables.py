@@ -247,7 +247,7 @@ class Desk:
             ("list", '{"a": "x"}'),
             ("dictionary/string", '{"a": "x"}'),
         ]
-        return [(f"release/{number}.json", *body) for number, body in enumerate(bodies)]
+        return [(f"release_{number}/aliases.json", *body) for number, body in enumerate(bodies)]
 
 
 def write_awkward_tables(folder: Path, seed: int = 1) -> None:

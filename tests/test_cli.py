@@ -7,8 +7,13 @@ import json
 import pytest
 
 from deskloom.cli import main
+from deskloom.plans.inputs import read_csv_table, read_input
+from deskloom.queries.labelling import RETEST_LABELS_SQL
+from deskloom.sources.run_archive import RunArchive
 from deskloom.sources.store import Store
-from tests.support import csv_records, local_path, tuples
+from deskloom.streaming.accuracy import confusion_report
+from tests.support import assert_same_table, csv_records, run_sql, tuples
+from tests.test_queries_match_sql import STATEMENTS
 
 FILES = {
     "sheet.csv": (
@@ -69,60 +74,161 @@ def test_from_a_sheet_and_an_export_to_enriched_results(spark, run, tmp_path):
     ]
 
 
-# For each other command: its input table, its further inputs, and a dataset that it must fill.
+def test_csv_batches_without_row_numbers_are_merged_once_each(spark, run, tmp_path, output):
+    batches = {"monday.csv": "1,hello,Refund\n2,hi,Lost\n", "tuesday.csv": "2,hi,Refund\n3,hey,Lost\n"}
+    for name, records in batches.items():
+        (tmp_path / name).write_text(f"ticket.id,text,new-category-2\n{records}")
+    run("upsert-tickets", input=tmp_path / "monday.csv", output=output)
+    for name in ("tuesday.csv", "monday.csv", "tuesday.csv"):
+        run("upsert-tickets", input=tmp_path / name, output=output)
+        current = tuples(Store(spark, output).read("tickets"), "ticket_id", "new_category_2", "versions")
+        assert current == [(1, "Refund", 1), (2, "Refund", 2), (3, "Lost", 1)]
+
+
+def test_the_output_of_classify_feeds_the_later_jobs(spark, run, awkward_dir, tmp_path):
+    source = {"input": f"{awkward_dir}/tickets.parquet", "lookups": awkward_dir}
+    run("classify", **source, output=tmp_path / "labels", sample_size="all", run_stamp="june")
+    saved, columns = tmp_path / "labels/june/predictions", ("row_no", "ticket_id", "level_2_category_2")
+    labelled = tuples(Store(spark, saved.parent).read("predictions"), *columns)
+
+    run("publish", input=saved, output=tmp_path / "archive")
+    assert tuples(RunArchive(spark, tmp_path / "archive").read(), *columns) == labelled != []
+    run("merge-predictions", input=saved, output=tmp_path / "current")
+    newest = {row[1]: row for row in labelled}
+    assert tuples(Store(spark, tmp_path / "current").read("latest"), *columns) == sorted(newest.values())
+    run("classify-pending", **source, predictions=saved, output=tmp_path / "pending")
+    assert Store(spark, tmp_path / "pending").read("predictions").isEmpty()
+
+
+def test_label_patches_are_an_option(spark, run, tmp_path, output):
+    (tmp_path / "one.csv").write_text("gt_category_2,level_2_category_2\nA,a\nOOS,OOS (OUT OF STOCK)\nB,A\n")
+    for name in ("evaluate-file", "evaluate-folder", "drill-down-folder"):
+        run(name, input=tmp_path / "one.csv", output=output, run_stamp=name, patches='{"a": "A", "A": "B"}')
+        matches = Store(spark, f"{output}/{name}").read("report").where("section = 'match'")
+        assert tuples(matches, "item") == [("A ; A",), ("B ; B",)]
+
+
+def result_of(query: str, columns: str = "*", where: str = "true") -> str:
+    return f"SELECT {columns} FROM ({STATEMENTS[query]}) WHERE {where}"
+
+
+# For each other command: its input table, its further inputs, a dataset, and SQL for columns of that.
 LOOKUPS = {"lookups": ""}
 ALIASES = {"aliases": "label_aliases.parquet"}
+HELD_OUT = "SELECT DISTINCT ticket_id FROM tickets WHERE ticket_id % 5 = 0 AND text IS NOT NULL AND new_category_2 IN"
 CALLS = {
-    "upsert-tickets": ("tickets", {}, "tickets"),
-    "screen": ("tickets", ALIASES, "eligible"),
-    "classify-pending": ("tickets", {"predictions": "predictions.parquet", **LOOKUPS}, "predictions"),
-    "classify-chats": ("chat_turns", LOOKUPS, "labelled_chats"),
-    "classify-scored": ("predictions", LOOKUPS, "predictions"),
-    "summarize": ("tickets", {}, "summaries"),
-    "retest": ("reviewed_errors", LOOKUPS, "predictions_csv"),
-    "resummarize-and-retest": ("reviewed_errors", LOOKUPS, "report"),
-    "evaluate-draft": ("tickets", {"sheet": "taxonomy_sheet.parquet", **ALIASES}, "report"),
-    "refine": ("tickets", {"reviewed": "reviewed_errors.parquet", **LOOKUPS}, "descriptions"),
-    "evaluate-file": ("predictions", {}, "summary_csv"),
-    "drill-down": ("predictions", {}, "review_csv"),
-    "export-errors": ("predictions", {}, "errors_csv"),
-    "remap": ("predictions", ALIASES, "predictions"),
-    "export-requests": ("predictions", LOOKUPS, "requests_json"),
-    "publish": ("predictions", {}, "runs"),
-    "merge-predictions": ("predictions", {}, "latest"),
-    "import-lookups": ("lookup_files", {}, "entries"),
-    "learn-labels": ("tickets", ALIASES, "model"),
-    "learn-two-levels": ("tickets", {"hierarchy": "business_labels.parquet"}, "model"),
-    "study calibration": ("predictions", {}, "model"),
-    "stream-classify": ("tickets*", LOOKUPS, "predictions"),
-    "stream-confusions": ("predictions*", {}, "report"),
-    "stream-scores": ("predictions*", {"tickets": "tickets*.parquet"}, "scores"),
-    "stream-usage": ("model_calls*", {}, "usage_windows"),
-    "stream-ticket-usage": ("model_calls*", {}, "ticket_usage"),
-    "stream-sessions": ("chat_turns*", {}, "sessions"),
+    "upsert-tickets": ("tickets", {}, "tickets", result_of("upsert_tickets", "* EXCLUDE relabelled")),
+    "screen": ("tickets", ALIASES, "eligible", result_of("eligible_tickets")),
+    "classify-pending": (
+        "tickets",
+        {"predictions": "predictions.parquet", **LOOKUPS},
+        "predictions",
+        result_of("classify_pending_tickets", where="NOT reused"),
+    ),
+    "classify-and-publish --source-file=new_run.csv --run-at=2025-07-01": (
+        "tickets",
+        LOOKUPS,
+        "latest",
+        result_of("classify_and_publish", "ticket_id, row_no, run_at", "source_file = 'new_run.csv'"),
+    ),
+    "classify-chats": ("chat_turns", LOOKUPS, "labelled_chats", result_of("classify_live_chats")),
+    "classify-scored": ("predictions", LOOKUPS, "predictions", result_of("classify_scored", "* EXCLUDE band")),
+    "summarize": ("tickets", {}, "summaries", result_of("resume_summaries", "* EXCLUDE run_no")),
+    "retest --step-models outline keyword keyword": ("reviewed_errors", LOOKUPS, "predictions", RETEST_LABELS_SQL),
+    "resummarize-and-retest": ("reviewed_errors", LOOKUPS, "report", result_of("resummarize_and_retest")),
+    "evaluate-draft": (
+        "tickets",
+        {"sheet": "taxonomy_sheet.parquet", **ALIASES},
+        "report",
+        result_of("evaluate_draft_taxonomy"),
+    ),
+    "refine": (
+        "tickets",
+        {"reviewed": "reviewed_errors.parquet", **LOOKUPS},
+        "descriptions",
+        "SELECT ordinal, label_name, description AS old_description FROM label_descriptions",
+    ),
+    "evaluate-file": ("predictions", {}, "report", result_of("evaluate_file")),
+    "drill-down": ("predictions", {}, "review_csv", result_of("error_drilldown", "ticket_id, token_count")),
+    "export-errors": ("predictions", {}, "errors_csv", result_of("export_incorrect_rows", "row_no, ticket_id")),
+    "remap": ("predictions", ALIASES, "predictions", result_of("remap_stored_labels", "row_no, changed, is_match")),
+    "score-aliases": (
+        "predictions",
+        {"lookup_files": "lookup_files.parquet"},
+        "scores",
+        "SELECT 'release_' || unnest([0, 1, 9]) AS release_name, count(*) AS row_count FROM predictions",
+    ),
+    "export-requests": ("predictions", LOOKUPS, "requests_json", result_of("render_requests", "row_no")),
+    "publish": ("predictions", {}, "runs", "FROM predictions"),
+    "merge-predictions": ("predictions", {}, "latest", result_of("merge_latest_predictions", "ticket_id, row_no")),
+    "import-lookups": (
+        "lookup_files",
+        {},
+        "unreadable",
+        "SELECT file_path FROM lookup_files WHERE kind NOT IN ('dictionary', 'edges', 'tree', 'deep_tree')",
+    ),
+    "learn-labels": ("tickets", ALIASES, "held_out", f"{HELD_OUT} (SELECT canonical_label FROM label_aliases)"),
+    "learn-two-levels": (
+        "tickets",
+        {"hierarchy": "business_labels.parquet"},
+        "held_out",
+        f"{HELD_OUT} (SELECT leaf FROM business_labels)",
+    ),
+    "study token-cost": (
+        "predictions",
+        {},
+        "held_out",
+        "SELECT row_no, token_count FROM predictions WHERE ticket_id % 5 = 0 AND text || token_count IS NOT NULL",
+    ),
+    "stream-classify": ("tickets*", LOOKUPS, "predictions", result_of("stream_classify")),
+    "stream-confusions": ("predictions*", {}, "report", result_of("stream_confusions")),
+    "stream-scores": (
+        "predictions*",
+        {"tickets": "tickets*.parquet"},
+        "scores",
+        result_of("stream_rescore_corrections"),
+    ),
+    "stream-usage": ("model_calls*", {}, "usage_windows", result_of("stream_usage_windows")),
+    "stream-ticket-usage": ("model_calls*", {}, "ticket_usage", result_of("stream_ticket_usage")),
+    "stream-sessions": ("chat_turns*", {}, "sessions", result_of("stream_chat_sessions")),
 }
 
 
+def written_rows(spark, name: str, dataset_folder: str):
+    if name == "stream-confusions":
+        return confusion_report(Store(spark, dataset_folder.rpartition("/")[0]))
+    if name == "export-requests":
+        return spark.read.json(dataset_folder)
+    if name == "drill-down":
+        return read_csv_table(spark, f"{dataset_folder}/*/*/*.csv", "predictions")
+    rows = read_input(spark, dataset_folder, "predictions")
+    return rows.where("reason = 'unknown_kind'") if name == "import-lookups" else rows
+
+
 @pytest.mark.parametrize("name", CALLS)
-def test_command_writes_its_output(run, awkward_dir, output, name):
-    source, others, dataset = CALLS[name]
+def test_command_writes_the_right_rows(spark, run, awkward_dir, output, name):
+    source, others, dataset, statement = CALLS[name]
     paths = {option: f"{awkward_dir}/{file}" for option, file in others.items()}
     (folder,) = run(*name.split(), input=f"{awkward_dir}/{source}.parquet", output=output, **paths)[dataset]
-    assert any(local_path(folder).rglob("part-*"))
+    expected = run_sql(statement, awkward_dir)
+    assert expected.num_rows
+    assert_same_table(written_rows(spark, name, folder.partition("/commit=")[0]).select(expected.column_names), expected)
 
 
 @pytest.mark.parametrize(
-    "name, dataset", [("validate", "file_report"), ("combine", "combined_csv"), ("evaluate-folder", "report")]
+    "name, dataset",
+    [("validate", "file_report"), ("combine", "combined_csv"), ("evaluate-folder", "report"), ("scan-folder", "records")],
 )
 def test_folder_commands_also_take_one_file(run, tmp_path, output, name, dataset):
     (tmp_path / "one.csv").write_text("gt_category_2,level_2_category_2\nA,B\n")
     assert dataset in run(name, input=tmp_path / "one.csv", output=output)
 
 
-def test_resummarize_can_skip_rows_and_escape_twice(spark, run, tmp_path, output):
+@pytest.mark.parametrize("name", ["resummarize", "summarize-file"])
+def test_summaries_can_skip_rows_and_escape_twice(spark, run, tmp_path, output, name):
     header = "ticket.id,gt_category_1,gt_department,gt_category_2,text"
     (tmp_path / "errors.csv").write_text(f'{header}\n1,,,,\n2,,,,skipped\n3,,,,"a ""parcel"""\n')
-    run("resummarize", "--escape-twice", input=tmp_path / "errors.csv", output=output, skip=1, run_stamp="a")
+    run(name, "--escape-twice", input=tmp_path / "errors.csv", output=output, skip=1, run_stamp="a")
     (record,) = csv_records(Store(spark, f"{output}/a"), "summaries_csv")
     assert (record["text"], record["summary"]) == ('a ""parcel""', "parcel")
 

@@ -21,6 +21,11 @@ def entries_of(kind: str, body: str) -> list[tuple] | None:
             raise ValueError("wrong shape")
         return value
 
+    def is_leaf(value):
+        if value != {}:
+            raise ValueError("wrong shape")
+        return True
+
     def members(value):
         return only(value, dict).items()
 
@@ -39,7 +44,7 @@ def entries_of(kind: str, body: str) -> list[tuple] | None:
                 (parent, None, leaf)
                 for parent, leaves in members(document)
                 for leaf, rest in members(leaves)
-                if only(rest, dict) is not None
+                if is_leaf(rest)
             ]
         if kind == "deep_tree":
             return [
@@ -93,6 +98,51 @@ def test_random_documents_with_repeated_keys_and_stray_values(spark, output):
     check_import(lookups.import_lookup_files(table(spark, "lookup_files", files), output), files)
 
 
+def check_release_scores(result: JobResult, predictions: list[dict], files: list[tuple]) -> None:
+    read = {path: entries_of(kind, body) for path, kind, body in files if kind == "dictionary"}
+    releases = {
+        path.removesuffix("/aliases.json"): {key: value for key, _, value in entries}
+        for path, entries in read.items()
+        if path.endswith("/aliases.json") and entries is not None
+    }
+
+    def matching(aliases: dict) -> set[int]:
+        labels = {row["row_no"]: aliases.get(row["level_2"], row["level_2"]) for row in predictions}
+        labels = {row_no: "OOS" if label == "OOS (OUT OF STOCK)" else label for row_no, label in labels.items()}
+        return {row["row_no"] for row in predictions if labels[row["row_no"]] == row["gt_category_2"] is not None}
+
+    expected, before, count = [], matching({}), len(predictions)
+    for name in sorted(releases, key=lambda name: (len(name), name)):
+        now, aliased = matching(releases[name]), sum(row["level_2"] in releases[name] for row in predictions)
+        scores = len(now), len(now) / count if count else None, len(now - before), len(before - now)
+        expected.append((name, len(releases[name]), count, aliased, *scores))
+        before = now
+    assert expected
+    assert_same_rows(tuples(result.rows), expected)
+
+
+def test_alias_releases_are_scored_against_the_one_before(spark, data_dir, output):
+    result = lookups.score_alias_releases(*(load(spark, data_dir, n) for n in ("predictions", "lookup_files")), output)
+    files = [tuple(file.values()) for file in stored(data_dir, "lookup_files")]
+    check_release_scores(result, stored(data_dir, "predictions"), files)
+
+
+@pytest.mark.parametrize("answers", [[], ["A", "A", "B", "OOS", "OOS (OUT OF STOCK)", None]])
+def test_empty_unreadable_and_chained_releases(spark, output, answers):
+    bodies = {
+        "r9": '{"A": "B", "B": "OOS", "OOS": "x"}',
+        "r10": "{}",
+        "r11": '{"A": "cut off',
+        "old/r12": '{"A": "x", "A": "OOS (OUT OF STOCK)"}',
+    }
+    files = [(f"{name}/aliases.json", "dictionary", body) for name, body in bodies.items()]
+    rows = [{"row_no": n, "level_2": answer, "gt_category_2": "OOS"} for n, answer in enumerate(answers)]
+    tables = table(spark, "predictions", rows), table(spark, "lookup_files", files)
+    result = lookups.score_alias_releases(*tables, output)
+    check_release_scores(result, rows, files)
+    assert tuples(result.store.read("unreadable"), "file_path") == [("r11/aliases.json",)]
+
+
 SHEET = [
     (1, None, None, "stray", "no parent yet"),
     (2, "Zeta", "first", "z_leaf", "old"),

@@ -5,12 +5,16 @@ from __future__ import annotations
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from deskloom.cli import ready_made_queries
 from deskloom.models import KeywordModel
 from deskloom.models.prompts import CAUSE_FIRST
+from deskloom.operators import voting
 from deskloom.operators.taxonomy import Taxonomy
-from deskloom.plans.classify import chat_steps
+from deskloom.plans import evaluate
+from deskloom.plans.classify import chat_steps, reusable_labels
+from deskloom.sources.store import Store
 from deskloom.sources.tables import load
 from tests.support import plan_of, setting
 
@@ -70,3 +74,53 @@ def test_labelling_shuffles_no_chat_and_tokenizes_each_text_once(spark, usual_di
         plan = plan_of(load(spark, usual_dir, "tickets").transform(summarize).transform(label))
     assert not re.search(r"\bExchange|Python", plan)
     assert plan.count("regexp_extract_all") == 2
+
+
+@pytest.fixture
+def no_broadcasts(spark):
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        with setting(spark, "spark.sql.adaptive.enabled", "false"):
+            yield
+
+
+def steps_named(rows, name: str) -> list:
+    """The steps of the physical plan that have this name."""
+    steps = [rows._jdf.queryExecution().executedPlan()]
+    for step in steps:
+        steps += [step.children().apply(place) for place in range(step.children().size())]
+    return [step for step in steps if step.nodeName() == name]
+
+
+def test_the_drill_down_scans_the_predictions_twice(spark, usual_dir, output, no_broadcasts):
+    predictions, scanned = load(spark, usual_dir, "predictions"), spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            scanned.add(batch.num_rows)
+            yield batch
+
+    evaluate.drill_down(predictions.mapInArrow(counting, predictions.schema), output).rows.collect()
+    assert scanned.value == 2 * predictions.count()
+
+
+def test_no_text_is_shuffled_to_find_the_pending_tickets(spark, usual_dir, no_broadcasts):
+    labels = reusable_labels(load(spark, usual_dir, "tickets"), load(spark, usual_dir, "predictions"))
+    shuffled = [step.schema().catalogString() for step in steps_named(labels, "Exchange")]
+    assert shuffled and not any("text" in columns for columns in shuffled)
+
+
+def test_reading_an_upserted_dataset_neither_shuffles_nor_sorts_its_base(spark, output, no_broadcasts):
+    store = Store(spark, output)
+    for keys in (1000, 10, 20):
+        with store.commit() as commit:
+            commit.upsert("rows", spark.range(keys).withColumn("version", F.lit(keys)), ["id"])
+    rows = store.read("rows")
+    moved = [step.toString() for name in ("Exchange", "Sort") for step in steps_named(rows, name)]
+    assert "_full" in plan_of(rows) and moved and not any("_full" in below for below in moved)
+    assert sorted(map(tuple, rows.groupBy("version").count().collect())) == [(20, 20), (1000, 980)]
+
+
+def test_the_consensus_has_no_window_over_single_votes(spark, usual_dir, no_broadcasts, monkeypatch):
+    monkeypatch.setattr(type(spark.range(0)), "checkpoint", lambda rows: rows)
+    weights = voting.file_weights(voting.cast_votes(load(spark, usual_dir, "predictions")), iterations=1)
+    assert not any("source_file" in step.schema().catalogString() for step in steps_named(weights, "Window"))

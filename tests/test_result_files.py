@@ -9,10 +9,11 @@ import re
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
-from deskloom.plans import evaluate
+from deskloom.plans import evaluate, ingest
 from deskloom.queries import reports
-from deskloom.sources.folders import read_folder
+from deskloom.sources.folders import read_folder, record_pieces
 from deskloom.sources.result_files import RESULT_COLUMNS, USUAL_HEADER, file_report, split_records
 from deskloom.sources.tables import load
 from tests.support import START, assert_same_rows, csv_records, setting, stored, table, tuples
@@ -111,8 +112,8 @@ def test_folder_drill_down(spark, data_dir):
     assert tuples(queue, "pair_rank", "pair_rows", "review_rank", "source_file", "text") == expected
 
 
-@pytest.mark.parametrize("max_whole_bytes", [1_000_000, 300], ids=["whole", "in pieces"])
-def test_a_real_folder_reads_like_the_table_of_its_files(spark, awkward_dir, tmp_path, max_whole_bytes):
+@pytest.mark.parametrize("one_task_bytes", [1_000_000, 300], ids=["whole", "in pieces"])
+def test_a_real_folder_reads_like_the_table_of_its_files(spark, awkward_dir, tmp_path, one_task_bytes):
     folder = tmp_path / "results 100% #1"
     for file in stored(awkward_dir, "result_files"):
         path = folder / file["file_path"]
@@ -120,17 +121,35 @@ def test_a_real_folder_reads_like_the_table_of_its_files(spark, awkward_dir, tmp
         path.write_bytes(file["body"].encode())
     expected = split_records(load(spark, awkward_dir, "result_files"))
     with setting(spark, "spark.sql.files.maxPartitionBytes", "700"):
-        found = split_records(read_folder(spark, str(folder), max_whole_bytes, records_per_piece=3))
+        found = split_records(read_folder(spark, str(folder), one_task_bytes, lines_per_piece=3))
     assert tuples(file_report(found)) == tuples(file_report(expected))
     assert tuples(found.na.drop(subset="cells")) == tuples(expected.na.drop(subset="cells"))
 
 
-def test_any_text_splits_into_the_records_that_python_finds(spark):
-    # Made-up bodies, most of them far from valid CSV.
+def fuzzed_bodies() -> dict[str, str]:
+    """Made-up bodies, most of them far from valid CSV."""
     pick = random.Random(0)
     pieces = ["a", " ", ",", ",", '"', '"', '""', "\n", "\r\n", "\\"]
-    bodies = {f"{n}.csv": f"{LABELS}\n" + "".join(pick.choices(pieces, k=n % 20)) for n in range(4000)}
-    expected = []
+    return {f"{n}.csv": f"{LABELS}\n" + "".join(pick.choices(pieces, k=n % 20)) for n in range(4000)}
+
+
+@pytest.mark.parametrize("lines_per_piece", [1, 2, 5, 5000])
+def test_any_text_gives_the_same_records_at_any_piece_size(spark, tmp_path, lines_per_piece):
+    pick, bodies = random.Random(lines_per_piece), fuzzed_bodies()
+    for number, length in enumerate([200_000] + [30] * 500):
+        start = pick.choice(["", "\ufeff"]) if number else "x,y\n"
+        bodies[f"wild {number}.csv"] = start + "".join(pick.choices('a🙂,,""\n\n\r', k=length))
+    for name, body in bodies.items():
+        (tmp_path / name).write_bytes(body.encode())
+    expected = split_records(table(spark, "result_files", [(path, START, body) for path, body in bodies.items()]))
+    with setting(spark, "spark.sql.files.maxPartitionBytes", "50k"), setting(spark, "spark.sql.files.openCostInBytes", "1"):
+        lines = spark.read.text(str(tmp_path), lineSep="\n")
+        found = split_records(record_pieces(lines, F.url_decode("_metadata.file_name"), lines_per_piece))
+    assert tuples(found.na.drop(subset="record_no")) == tuples(expected.na.drop(subset="record_no"))
+
+
+def test_any_text_splits_into_the_records_that_python_finds(spark):
+    bodies, expected = fuzzed_bodies(), []
     for path, body in bodies.items():
         *records, last = filter(None, csv.reader(io.StringIO(body + "\nend", newline="")))
         cells = [record if len(record) == 2 else None for record in records[1:]]
@@ -160,7 +179,47 @@ def test_rejects_have_reasons_and_extra_columns_are_kept(spark, output):
     ]
     (record,) = csv_records(run, "combined_csv")
     assert record["note"] == 'say "hi"'
-    assert record["other_cells"] == '[{"name":"TEXT","value":"loud"}]'
+    assert (record["text"], record["TEXT_2"]) == ("", "loud")
+
+
+def test_any_number_of_extra_columns_is_exported_alike(spark, output):
+    extras = {f"extra {number}": str(number) for number in range(150)}
+    body = f"{LABELS},{','.join(extras)},,extra 0,gt_category_2\nA,B,{','.join(extras.values())},blank,again,other\n"
+    run, rows = evaluate.combine_files(table(spark, "result_files", [("wide.csv", START, body)]), output)
+    (record,) = csv_records(run, "combined_csv")
+    renamed = {"_2": "blank", "extra 0_2": "again", "gt_category_2_2": "other"}
+    assert {name: record[name] for name in list(record)[len(rows.columns) :]} == extras | renamed
+    assert tuples(rows, *LABELS.split(",")) == [("A", "B")]
+
+
+def test_a_folder_scan_reads_every_top_level_csv_and_explains_the_rest(spark, tmp_path, output):
+    # Made-up files with odd names, some broken on purpose.
+    bodies = {
+        "_b.csv": "x\n1\n",
+        ".c.csv": '\ufeff"x"\r\n\r\n2',
+        "d [1]+.csv": 'x,y\na 5" pot,3\nshort\n4,"open',
+        "empty.csv": "",
+        "upper.CSV": "x\n5\n",
+        "k=v/below.csv": "x\n6\n",
+    }
+    for name, body in bodies.items():
+        (tmp_path / "in [x]" / name).parent.mkdir(exist_ok=True)
+        (tmp_path / "in [x]" / name).write_bytes(body.encode())
+    store, records = ingest.scan_folder(spark, str(tmp_path / "in [x]"), output)
+    assert tuples(records) == [
+        (".c.csv", 1, "ok", ["x"], ["2"]),
+        ("_b.csv", 1, "ok", ["x"], ["1"]),
+        ("d [1]+.csv", 1, "ok", ["x", "y"], ['a 5" pot', "3"]),
+        ("d [1]+.csv", 2, "wrong_cell_count", ["x", "y"], None),
+        ("d [1]+.csv", 3, "open_quote", ["x", "y"], None),
+    ]
+    assert tuples(store.read("rejects"), "file_path", "reason", "raw_record") == [
+        ("d [1]+.csv", "unclosed_quote", '4,"open'),
+        ("d [1]+.csv", "wrong_cell_count", "short"),
+        ("empty.csv", "no_header", None),
+        ("k=v/below.csv", "not_a_top_level_csv", None),
+        ("upper.CSV", "not_a_top_level_csv", None),
+    ]
 
 
 def test_a_cell_of_a_million_characters_is_read_whole(spark, output):

@@ -13,7 +13,7 @@ from deskloom.operators.tickets import GROUND_TRUTH_NAMES, screen
 from deskloom.plans.parallel import side_by_side
 from deskloom.plans.result import JobResult
 from deskloom.sources import result_files
-from deskloom.sources.csv_files import read_csv
+from deskloom.sources.csv_files import file_header
 from deskloom.sources.folders import read_folder
 from deskloom.sources.scratch import stage
 from deskloom.sources.store import Store
@@ -37,10 +37,20 @@ PLACE_IN_BATCH = "place_in_batch"
 def import_tickets(spark: SparkSession, export: str, output: str) -> JobResult:
     """Load a ticket CSV export into the typed `tickets` table, replacing an earlier import.
 
-    Another header or a broken record fails the job and leaves the earlier import in place.
+    `export` is a `.csv` file or a folder of them, and a large file is shared among tasks. Another header,
+    a broken record or a file of another kind fails the job and leaves the earlier import in place.
     """
-    typed = (cell_value(name, SCHEMAS["tickets"][name]).alias(name) for name in EXPORT_COLUMNS)
-    tickets = read_csv(spark, export, EXPORT_COLUMNS).select(*typed)
+    header = [file_header(name) for name in EXPORT_COLUMNS]
+    fault = (
+        F.when(F.col("status") == "ignored", "it is no top-level .csv file")
+        .when(F.col("header") != F.lit(header), f"its header does not conform to {','.join(header)}")
+        .otherwise(F.concat("problem", F.lit(" in record "), F.col("record_no").cast("string")))
+    )
+    is_record = F.when(fault.isNull(), F.isnotnull("record_no"))
+    refusal = F.raise_error(F.concat(F.lit("cannot import "), "file_path", F.lit(": "), fault))
+    records = result_files.split_records(read_folder(spark, export)).where(is_record.otherwise(refusal))
+    cells = {name: F.get("cells", place) for place, name in enumerate(EXPORT_COLUMNS)}
+    tickets = records.select(*(cell_value(cells[name], SCHEMAS["tickets"][name]).alias(name) for name in cells))
     store = Store(spark, output)
     with store.commit() as commit:
         return JobResult(store, commit.replace("tickets", tickets))

@@ -37,16 +37,10 @@ def column_name(header: str) -> str:
     return _COLUMN_NAMES.get(header, header)
 
 
-def write_csv(
-    rows: DataFrame,
-    folder: str,
-    quote_all: bool = False,
-    partition_by: Sequence[str] = (),
-    rows_per_file: int = ROWS_PER_FILE,
-) -> None:
+def write_csv(rows: DataFrame, folder: str, quote_all: bool = False, partition_by: Sequence[str] = ()) -> None:
     """Write `rows` to a new folder of CSV files, each with a header. Nulls are empty cells."""
     writer = rows.toDF(*map(file_header, rows.columns)).write.partitionBy(*partition_by)
-    writer.option("maxRecordsPerFile", rows_per_file).csv(
+    writer.option("maxRecordsPerFile", ROWS_PER_FILE).csv(
         folder,
         header=True,
         escape='"',

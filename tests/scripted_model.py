@@ -24,7 +24,9 @@ class Switchboard:
     def calls(self) -> list[dict]:
         return [json.loads(line) for line in self.log.read_text().splitlines()]
 
-    def model(self, answer: Callable[[Request], str] | None = None, refuses: str | None = None, **limits) -> HostedModel:
+    def model(
+        self, answer: Callable[[Request], str] | None = None, refuses: str | None = None, **limits
+    ) -> HostedModel:
         """By default a chat `PARENT>LEAF` is summarized as itself and labelled as it says.
 
         A call fails if its answer would be the one that the model `refuses`.

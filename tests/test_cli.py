@@ -212,12 +212,18 @@ def test_command_writes_the_right_rows(spark, run, awkward_dir, output, name):
     (folder,) = run(*name.split(), input=f"{awkward_dir}/{source}.parquet", output=output, **paths)[dataset]
     expected = run_sql(statement, awkward_dir)
     assert expected.num_rows
-    assert_same_table(written_rows(spark, name, folder.partition("/commit=")[0]).select(expected.column_names), expected)
+    rows = written_rows(spark, name, folder.partition("/commit=")[0])
+    assert_same_table(rows.select(expected.column_names), expected)
 
 
 @pytest.mark.parametrize(
     "name, dataset",
-    [("validate", "file_report"), ("combine", "combined_csv"), ("evaluate-folder", "report"), ("scan-folder", "records")],
+    [
+        ("validate", "file_report"),
+        ("combine", "combined_csv"),
+        ("evaluate-folder", "report"),
+        ("scan-folder", "records"),
+    ],
 )
 def test_folder_commands_also_take_one_file(run, tmp_path, output, name, dataset):
     (tmp_path / "one.csv").write_text("gt_category_2,level_2_category_2\nA,B\n")

@@ -44,6 +44,9 @@ def test_an_import_replaces_the_last_one_unless_its_header_is_wrong(spark, tmp_p
     export.write_text(EXPORT_HEADER.replace("ticket.id,text", "text,ticket.id") + "\n3,hi,30,a,b,c,d\n")
     with pytest.raises(Exception, match="header does not conform"):
         ingest.import_tickets(spark, str(export), output)
+    export.write_text(f"{EXPORT_HEADER}\n3,30,hi,a,b,c,d\n4,40\n")
+    with pytest.raises(Exception, match="tickets.csv: wrong_cell_count in record 2"):
+        ingest.import_tickets(spark, str(export), output)
     assert tuples(Store(spark, output).read("tickets")) == [(2, None, "n/a ", None, None, None, None)]
 
 

@@ -76,7 +76,8 @@ def test_no_report_is_published_while_calls_have_failed(spark, taxonomy, board,
     def run_with(model):
         if job == "draft":
             sheet = table(spark, "taxonomy_sheet", [(1, "Vans", "vans", "lost", "parcel")])
-            return classify.evaluate_draft(sheet, tickets(spark, *chats), taxonomy.aliases, output, model, run_stamp="a")
+            tables = sheet, tickets(spark, *chats), taxonomy.aliases
+            return classify.evaluate_draft(*tables, output, model, run_stamp="a")
         if job == "repair":
             rows = reviewed(spark, *({"text": chat, "summary": chat} for chat in chats))
             return classify.resummarize_and_retest(rows, taxonomy, output, model, run_stamp="a")
@@ -119,9 +120,9 @@ def test_a_stream_returns_to_failed_tickets_in_the_next_batch_and_at_a_restart(s
 
 
 def test_a_stopped_run_can_be_reviewed(spark, taxonomy, board, output):
-    model = board.model(rows_per_task=2, wave_seconds=0)
+    chats, model = tickets(spark, *["NONE>"] * 5), board.model(rows_per_task=2, wave_seconds=0)
     with stopping_before_commit(after=1):
-        classify.classify_sample(tickets(spark, *["NONE>"] * 5), taxonomy, output, model, sample_size=None, run_stamp="a")
+        classify.classify_sample(chats, taxonomy, output, model, sample_size=None, run_stamp="a")
     run = Store(spark, f"{output}/a")
     assert run.read("errors").count() == len(csv_records(run, "errors_csv")) == 2
     assert len(csv_records(run, "predictions_csv")) == 2

@@ -142,7 +142,8 @@ def test_any_text_gives_the_same_records_at_any_piece_size(spark, tmp_path, line
     for name, body in bodies.items():
         (tmp_path / name).write_bytes(body.encode())
     expected = split_records(table(spark, "result_files", [(path, START, body) for path, body in bodies.items()]))
-    with setting(spark, "spark.sql.files.maxPartitionBytes", "50k"), setting(spark, "spark.sql.files.openCostInBytes", "1"):
+    small_blocks = setting(spark, "spark.sql.files.maxPartitionBytes", "50k")
+    with small_blocks, setting(spark, "spark.sql.files.openCostInBytes", "1"):
         lines = spark.read.text(str(tmp_path), lineSep="\n")
         found = split_records(record_pieces(lines, F.url_decode("_metadata.file_name"), lines_per_piece))
     assert tuples(found.na.drop(subset="record_no")) == tuples(expected.na.drop(subset="record_no"))

@@ -136,7 +136,7 @@ def test_the_answers_read_for_a_batch_do_not_grow_with_history(spark, tmp_path,
         answers.append([{"ticket_id": t, "source_file": f"{n}.csv", "level_2_category_2": "A"} for t in own])
         labels.append([{"ticket_id": t, "row_no": n, "new_category_2": "A"} for t in own])
         labels[-1] += [{"ticket_id": own[0] - 1, "row_no": n, "new_category_2": "B"}] * (n % 2)
-    feeds = deliver_in_turn(spark, tmp_path, "predictions", answers), deliver_in_turn(spark, tmp_path, "tickets", labels)
+    feeds = [deliver_in_turn(spark, tmp_path, *feed) for feed in (("predictions", answers), ("tickets", labels))]
     store = Store(spark, output)
     accuracy.track_corrected_scores(*feeds, store).awaitTermination()
     assert read == [0, 5] * 10

@@ -6,6 +6,8 @@ last return the columns that they were given, and each gives no rows for no rows
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +15,7 @@ from deskloom.llm import queries
 from deskloom.llm.language_id import keep_identified, learn_languages
 from deskloom.llm.mixing import cycled_weights, mix_sources, word_count
 from deskloom.llm.simhash import drop_near_duplicates
+from deskloom.session import get_session
 from deskloom.sources.scratch import stage
 
 
@@ -49,7 +52,24 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to `<sf_dir>/documents.parquet`, saving each result in the shared folder."""
+    return stage(_last_stage(spark, sf_dir))
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("input", help="folder that holds documents.parquet")
+    parser.add_argument("output", help="new folder for the token ids")
+    args = parser.parse_args()
+    _last_stage(get_session(), args.input).write.parquet(args.output)
+
+
+def _last_stage(spark: SparkSession, sf_dir: str) -> DataFrame:
+    *earlier, last = (apply for _, apply in STAGES)
     docs = queries.load(spark, sf_dir, "documents")
-    for _, apply in STAGES:
+    for apply in earlier:
         docs = stage(apply(spark, docs, sf_dir))
-    return docs
+    return last(spark, docs, sf_dir)
+
+
+if __name__ == "__main__":
+    main()

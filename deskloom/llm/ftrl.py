@@ -26,10 +26,10 @@ class Ftrl:
     Passes go on until one lowers the mean log loss by less than `tolerance`.
     """
 
-    alpha: float = 1.0
+    alpha: float = 0.2
     beta: float = 0.02
-    l1: float = 1e-4
-    l2: float = 1e-3
+    l1: float = 1e-3
+    l2: float = 0.05
     tolerance: float = 1e-3
     seed: int = 42
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import chain
@@ -25,6 +26,9 @@ SAMPLE_ROWS = 6000
 # Every so many-th sampled text of a language is held back from fitting, to calibrate the scores.
 _CALIBRATION_STEP = 5
 _WINDOW_CHARS = 1 << 18
+# ASCII digits, punctuation and white space say nothing about the language, and count as a gap.
+_GAP = ord(" ")
+_LETTERS_AND_GAPS = re.sub(rb"[^A-Za-z\x80-\xff]", b" ", bytes(range(256)))
 _HASH_FACTOR = np.uint32(0x9E3779B1)
 
 
@@ -38,12 +42,12 @@ class LanguageModel:
     weights: np.ndarray
     temperature: float
 
-    def predict(self, texts: list[str]) -> Iterator[tuple[str, float]]:
-        """The likeliest language of each text with its calibrated probability."""
+    def predict(self, texts: list[bytes]) -> Iterator[tuple[str, float]]:
+        """The likeliest language of each UTF-8 text with its calibrated probability."""
         rows = np.zeros(FEATURES, np.int32)
         rows[self.active] = np.arange(1, len(self.active) + 1)
         weights = np.vstack([np.zeros(len(self.languages), np.float32), self.weights])
-        for text in texts:
+        for text in map(words_of, texts):
             if not self.languages or not any(map(str.isalpha, text)):
                 yield UNDETERMINED, 0.0
                 continue
@@ -100,13 +104,19 @@ def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.
     return unpacked(_with_guess(docs, model).where(is_known))
 
 
+def words_of(data: bytes) -> str:
+    """The words of a UTF-8 text in lower case, with one space before, between and after them."""
+    spaced = np.frombuffer(b" %b " % data.translate(_LETTERS_AND_GAPS), np.uint8)
+    is_letter = spaced != _GAP
+    return " " + spaced[1:][is_letter[1:] | is_letter[:-1]].tobytes().decode(errors="replace").lower()
+
+
 def ngram_counts(text: str) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct hashed n-grams of a text in lower case between spaces, and how often each occurs."""
-    padded = f" {text.lower()} "
-    if len(padded) <= _WINDOW_CHARS:
-        return np.unique(_window_ngrams(padded, 0), return_counts=True)
-    starts = range(0, len(padded), _WINDOW_CHARS)
-    times = sum(np.bincount(_window_ngrams(padded, start), minlength=FEATURES) for start in starts)
+    """The distinct hashed n-grams of a text, and how often each occurs."""
+    if len(text) <= _WINDOW_CHARS:
+        return np.unique(_window_ngrams(text, 0), return_counts=True)
+    starts = range(0, len(text), _WINDOW_CHARS)
+    times = sum(np.bincount(_window_ngrams(text, start), minlength=FEATURES) for start in starts)
     return np.flatnonzero(times).astype(np.int32), times[times > 0]
 
 
@@ -125,10 +135,6 @@ def _tf_idf(features: np.ndarray, times: np.ndarray, idf: np.ndarray) -> np.ndar
     return values / np.sqrt(values @ values)
 
 
-def _texts(data: pa.Array) -> list[str]:
-    return [value.decode(errors="replace") for value in data.to_pylist()]
-
-
 def _with_guess(docs: DataFrame, model: LanguageModel) -> DataFrame:
     limit_batches(docs.sparkSession)
     shared = Shared(docs.sparkSession, model)
@@ -136,7 +142,7 @@ def _with_guess(docs: DataFrame, model: LanguageModel) -> DataFrame:
     @F.arrow_udf("lang_pred string, score double")
     def guess(data: pa.Array) -> pa.Array:
         fields = pa.struct([("lang_pred", pa.string()), ("score", pa.float64())])
-        return pa.array(list(shared.value.predict(_texts(data))), fields)
+        return pa.array(list(shared.value.predict(data.to_pylist())), fields)
 
     return packed(docs, guess=guess(utf8("text")))
 
@@ -147,8 +153,8 @@ def _inverse_document_frequencies(rows: DataFrame, documents: int) -> np.ndarray
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         holders = np.zeros(FEATURES, np.int64)
         for batch in batches:
-            for text in _texts(batch["data"]):
-                holders[ngram_counts(text)[0]] += 1
+            for data in batch["data"].to_pylist():
+                holders[ngram_counts(words_of(data))[0]] += 1
         yield pa.record_batch([np.flatnonzero(holders), holders[holders > 0]], names=["feature", "holders"])
 
     counts = rows.select("data").mapInArrow(count, "feature bigint, holders bigint")
@@ -165,7 +171,7 @@ def _sample(rows: DataFrame, texts: dict[str, int], quota: int, seed: int) -> pa
 
     def count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            counted = zip(*map(ngram_counts, _texts(batch["data"])))
+            counted = zip(*(ngram_counts(words_of(data)) for data in batch["data"].to_pylist()))
             features, times = (pa.array([row.astype(np.int32) for row in column]) for column in counted)
             yield pa.record_batch(dict(lang=batch["lang"], place=batch["place"], features=features, n=times))
 

@@ -48,10 +48,16 @@ def test_rare_languages_are_learned_from_a_small_sample(spark, model):
     assert [guess for _, guess in tuples(guessed, "doc_id", "lang_pred")] == languages
 
 
+def test_numbers_and_punctuation_do_not_sway_a_short_text(spark, model):
+    texts = ["Kaki mano", "+1 (235) 555-0100, KAKI... 42\n\nmano!!"]
+    plain, noisy = tuples(identify_languages(documents(spark, texts), model), "lang_pred", "score")
+    assert plain == noisy and plain[0] == "aa"
+
+
 def test_a_very_long_text_is_read_to_its_end(spark, model):
     draw = random.Random(2)
     text = "ka " * 150_000 + prose(draw, 100_000, "dd")
-    assert ngram_counts(text)[1].sum() == sum(len(f" {text} ") - length + 1 for length in (1, 2, 3))
+    assert ngram_counts(text)[1].sum() == sum(len(text) - length + 1 for length in (1, 2, 3))
     assert tuples(identify_languages(documents(spark, [text]), model), "lang_pred") == [("dd",)]
 
 

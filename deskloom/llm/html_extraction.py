@@ -35,6 +35,8 @@ FIXED_TEXT_SHARE = 0.9
 _LAYOUTS = "host string, place bigint, wrapper string"
 _LAYOUTS_HELD_PER_TASK = 500
 _LINKED_PER_PLAIN = 4
+_HEADLINE_WEIGHT = 4
+_LEAST_FLOW_SHARE = 0.25
 _PROSE_TAGS = HEADINGS - {"h1"} | {"p"}
 
 
@@ -187,19 +189,34 @@ def _fixed_text(page: Node) -> set[Node]:
 
 
 def _article(page: Node, fixed: Set[Node]) -> Node:
-    """The declared article, or else the innermost element with most of the varying prose."""
+    """The declared article, or else the innermost element that holds the headline's or the most varying prose."""
     varying = partial(_prose, ignored=fixed)
     region = max((node for node in page.walk() if node.token.role == MAIN), key=varying, default=page)
+    headlines = {slot for slot in _headlines(region) if slot.plain and slot not in fixed}
+
+    def claim(node: Node) -> float:
+        # Comments and teasers can outweigh the article, but they do not stand under its headline.
+        is_headed = not headlines.isdisjoint(node.slots())
+        return _prose(node, fixed | headlines) * (_HEADLINE_WEIGHT if is_headed else 1)
+
     if declared := [node for node in region.walk() if node.token.role == ARTICLE]:
-        return max(declared, key=varying)
+        return max(declared, key=claim)
     while region.children and not any(_is_paragraph(child) and varying(child) for child in region.children):
-        heaviest = max(region.children, key=varying)
-        if heaviest.token.tag in (TEXT.tag, GROUP_TAG) or 2 * varying(heaviest) <= varying(region):
+        heaviest = max(region.children, key=claim)
+        if heaviest.token.tag in (TEXT.tag, GROUP_TAG) or 2 * claim(heaviest) <= sum(map(claim, region.children)):
             break
         region = heaviest
+    # Where paragraphs carry the text, the named boxes between and after them are inserts.
+    flow = [child for child in region.children if not _is_named_box(child)]
+    if sum(_prose(child, fixed | headlines) for child in flow) > _LEAST_FLOW_SHARE * varying(region):
+        region.children = flow
     return region
 
 
+def _is_named_box(node: Node) -> bool:
+    return node.token.tag in ("div", "section") and node.token.label.startswith(".") and not _headlines(node)
+
+
 def _is_paragraph(node: Node) -> bool:
     return node.token.tag in _PROSE_TAGS and (node.repeated or not node.token.label)
 

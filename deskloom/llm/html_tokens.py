@@ -47,10 +47,10 @@ _DECLARED = {
 _COMMENT_WORDS = frozenset("comment comments discussion disqus replies reply".split())
 _HEADER_WORDS = frozenset("header masthead topbar".split())
 _FURNITURE_WORDS = frozenset(
-    """ad ads advert advertisement advertising adverts aside banner breadcrumb breadcrumbs consent cookie
-    cookies copyright footer gdpr login menu modal nav navbar navigation newsletter notice pager
-    pagination popup promo recommended related share sharing sidebar signup social sponsor sponsored
-    subscribe widget""".split()
+    """ad ads adv advert advertisement advertising adverts aside banner breadcrumb breadcrumbs consent cookie
+    cookies copyright disclaimer foot footer gdpr login menu modal nav navbar navigation newsletter notice
+    overlay pager pagination popular popup promo recommended related share sharing sidebar signup social
+    sponsor sponsored subscribe toolbar trending widget""".split()
 )
 
 _NAMELESS_BOX = Token("div")

@@ -29,6 +29,8 @@ LAYOUTS = {
         <div>{noise}</div><div><p>{terms}</p></div>""",
     "obscure": """<div class="c1"><h1>Site</h1>{menu}</div><div class="c2"><div class="c3"><h1>{title}</h1>
         <div class="c4">{body}</div></div><div class="c5"><p>{noise}</p><p>{terms}</p></div></div>""",
+    "talkative": """<div class=d1><h1>{title}</h1>{body}<div class=d2>{noise}</div></div>
+        <div class=d3>{talk}</div>""",
     "table": """<form><table><tr><td class=l>{menu}<td class=m><h1>{title}</h1>{body}<td class=r>{noise}</table>
         <center>{terms}</center></form>""",
 }
@@ -44,6 +46,7 @@ def page_of(layout: str, draw: random.Random) -> tuple[str, str]:
             body += f"<{tag}><b>{first}</b>\n<a href='/x'>{second}</a> {rest}</{tag}>"
     menu = "".join(f'<li><a href="/">{prose(draw, 2)}</a>' for _ in range(draw.randint(3, 9)))
     fills = {"menu": f"<ul>{menu}</ul>", "noise": prose(draw, 12), "terms": "Our terms apply. " * 12}
+    fills["talk"] = "".join(f"<div class=d4><b>{prose(draw, 2)}</b><p>{prose(draw, 60)}</p></div>" for _ in range(6))
     return LAYOUTS[layout].format(title=blocks[0], body=body, **fills), " ".join(blocks)
 
 

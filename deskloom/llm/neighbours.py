@@ -70,10 +70,7 @@ class TreeIndex:
         leaf_points = max(math.ceil(leaf_rows * len(points) / max(count, 1)), _MIN_LEAF_POINTS)
         tree = Shared(spark, KMeansTree.fit(points, branching, leaf_points, seed))
         filed = stage(_filed(rows, tree))
-        sizes = np.zeros(len(tree.value.leaves), np.int64)
-        for leaf, size in filed.groupBy("leaf").count().collect():
-            sizes[leaf] = size
-        return cls(tree, filed, sizes)
+        return cls(tree, filed, _leaf_rows(filed, len(tree.value.leaves)))
 
     def usable_queries(self, queries: DataFrame) -> DataFrame:
         """One usable vector for each `vec_id` of `queries`: the least, if it has several."""
@@ -101,14 +98,15 @@ class TreeIndex:
     def search(self, queries: DataFrame, k: int, visits: int, block_rows: int = BLOCK_ROWS) -> DataFrame:
         """The `k` nearest rows in each usable query's best `visits` leaves, or in more if they lack `k`."""
         spark = self.rows.sparkSession
-        rows_per_core = math.ceil((self.leaf_rows.sum() + 1) / spark.sparkContext.defaultParallelism)
-        first, count = _pack(self.leaf_rows, min(block_rows, rows_per_core))
+        rows, leaf_rows = self._contenders(k, block_rows)
+        rows_per_core = math.ceil((leaf_rows.sum() + 1) / spark.sparkContext.defaultParallelism)
+        first, count = _pack(leaf_rows, min(block_rows, rows_per_core))
         # One row for each leaf, and there are fewer leaves than sampled rows.
         places = pa.table({"leaf": np.arange(len(first), dtype=np.int32), "first": first, "count": count})
         block = (F.col("first") + F.pmod(F.xxhash64("vec_id"), F.col("count"))).alias("block")
-        stored = self.rows.join(F.broadcast(spark.createDataFrame(places)), "leaf")
+        stored = rows.join(F.broadcast(spark.createDataFrame(places)), "leaf")
 
-        layout = spark.sparkContext.broadcast(np.column_stack([self.leaf_rows, first, count]).tolist())
+        layout = spark.sparkContext.broadcast(np.column_stack([leaf_rows, first, count]).tolist())
         route = partial(_route, tree=self.tree, layout=layout, visits=visits, k=k)
         routed = queries.mapInArrow(route, f"{queries.schema.toDDL()}, block bigint, leaves array<int>")
         found = (
@@ -120,6 +118,19 @@ class TreeIndex:
         )
         return _ranked(found, k).select("query_id", "rank", "vec_id", "score")
 
+    def _contenders(self, k: int, block_rows: int) -> tuple[DataFrame, np.ndarray]:
+        """The rows that can be among `k` nearest, and their number in each leaf.
+
+        Ties go to the smaller id, so a huge group of equal vectors is searched by its first `k` + 1 ids.
+        """
+        crowded = np.flatnonzero(self.leaf_rows > block_rows).tolist()
+        if not crowded:
+            return self.rows, self.leaf_rows
+        is_crowded = F.col("leaf").isin(crowded)
+        leading = pin(first_rows(self.rows.where(is_crowded).distinct(), k + 1, ["vec_id"], ["embedding"]))
+        rows = self.rows.where(~is_crowded).unionByName(leading.drop("position"))
+        return rows, _leaf_rows(rows, len(self.leaf_rows))
+
 
 def nearest_neighbours(
     embeddings: DataFrame,
@@ -217,6 +228,13 @@ def _filed(rows: DataFrame, tree: Shared[KMeansTree]) -> DataFrame:
     return rows.mapInArrow(file, f"{rows.schema.toDDL()}, leaf int")
 
 
+def _leaf_rows(rows: DataFrame, leaves: int) -> np.ndarray:
+    sizes = np.zeros(leaves, np.int64)
+    for leaf, size in rows.groupBy("leaf").count().collect():
+        sizes[leaf] = size
+    return sizes
+
+
 def _pack(leaf_rows: np.ndarray, block_rows: int) -> tuple[np.ndarray, np.ndarray]:
     """For each leaf, its first block and its number of blocks."""
     counts = np.maximum(-(-leaf_rows // block_rows), 1)

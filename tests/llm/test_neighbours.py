@@ -67,11 +67,12 @@ def test_recall_calibrated_on_some_queries_holds_for_all_with_few_leaves(spark):
     assert recall(tuples(index.search(asked, 10, visits)), brute_force(vectors, 10)) >= 0.9
 
 
-def test_visiting_all_leaves_is_exact_even_if_a_third_of_the_rows_are_one_vector(spark):
+@pytest.mark.parametrize("sample_rows", [20, 1500])
+def test_visiting_all_leaves_is_exact_even_if_a_third_of_the_rows_are_one_vector(spark, sample_rows):
     vectors = clustered(1500) + np.float32(1000)
     vectors[::3] = vectors[0]
     rows = table(spark, vectors)
-    index = TreeIndex.build(rows)
+    index = TreeIndex.build(rows, sample_rows=sample_rows)
     found = index.search(index.usable_queries(rows.where("vec_id % 50 = 0")), 10, 10**6, block_rows=100)
     assert_same_rows(tuples(found), brute_force(vectors, 50))
 

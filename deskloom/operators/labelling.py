@@ -9,6 +9,7 @@ them twice; `deskloom.plans.resumable` does that.
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -37,49 +38,51 @@ def without_calls(rows: DataFrame) -> DataFrame:
 
 def full_call_log() -> Column:
     """The log of a saved row with its `summary` put back, as the steps need it to go on where they failed."""
-    return _with_summary(F.col("call_log"), F.col("summary"))
 
-
-def _with_summary(log: Column, summary: Column) -> Column:
     def entry(call: Column) -> Column:
         is_summary = (call["stage"] == "summary") & call["error"].isNull()
-        return call.withField("answer", F.when(is_summary, summary).otherwise(call["answer"]))
+        return call.withField("answer", F.when(is_summary, F.col("summary")).otherwise(call["answer"]))
 
-    return F.transform(log, entry)
+    return F.transform("call_log", entry)
 
 
-def _with_answer(rows: DataFrame, step: str, model: Model, ask: Callable[[Column], Column], text: Column) -> DataFrame:
-    """Put the answer to `ask(text)` in a column named after the step, and log each attempt.
+def _asking(step: str, model: Model, ask: Callable[[Column], Column], text: Column) -> Callable[[DataFrame], DataFrame]:
+    """A function that puts the answer to `ask(text)` in a column named after the step, and logs each attempt.
 
-    The log keeps raw label answers, so that they can be replayed, but no second copy of a summary.
+    The log keeps raw label answers, so that they can be replayed, but no second copy of a summary. The
+    expressions are built once, as every wave uses them again.
     """
-    if model.max_tasks:
-        # A sort lets no row through before it has all, so a task never calls for two steps at once.
-        rows = rows.sortWithinPartitions("calls")
-    earlier, reply, log = F.col("_earlier"), F.col("_reply"), F.col("call_log")
-    known, last = F.try_element_at(earlier, F.lit(-1))["answer"], F.try_element_at(reply, F.lit(-1))
+    known, last = F.expr("try_element_at(_earlier, -1).answer"), F.expr("try_element_at(_reply, -1)")
 
     def logged(attempt: Column, place: Column) -> Column:
-        return attempt.withField("stage", F.lit(step)).withField("attempt", F.size(earlier) + place + 1)
-
-    extended = F.coalesce(F.concat(log, F.transform(reply, logged)), log)
-    outcome = {
-        step: F.coalesce(known, last["answer"]),
-        "call_log": _with_summary(extended, F.lit(None)) if step == "summary" else extended,
-        "error": F.coalesce("error", last["error"]),
-    }
-    totals = {
-        "calls": F.size(log),
-        "token_count": F.expr("aggregate(call_log.total_tokens, 0L, (sum, tokens) -> sum + coalesce(tokens, 0))"),
-    }
-    return (
-        rows.withColumn("_earlier", F.filter(log, lambda call: call["stage"] == step))
-        .withColumn("_asked", F.when(F.col("error").isNull() & known.isNull(), text))
-        .withColumn("_reply", ask(F.col("_asked")))
-        .withColumns(outcome)
-        .withColumns(totals)
-        .drop("_earlier", "_asked", "_reply")
-    )
+        entry = attempt.withField("stage", F.lit(step)).withField("attempt", F.size("_earlier") + place + 1)
+        return entry.withField("answer", F.lit(None).cast("string")) if step == "summary" else entry
+
+    in_turn = [
+        {"_earlier": F.filter("call_log", lambda call: call["stage"] == step)},
+        {"_asked": F.when(F.col("error").isNull() & known.isNull(), text)},
+        {"_reply": ask(F.col("_asked"))},
+        {
+            step: F.coalesce(known, last["answer"]),
+            "call_log": F.coalesce(F.concat("call_log", F.transform("_reply", logged)), "call_log"),
+            "error": F.coalesce("error", last["error"]),
+        },
+        {
+            "calls": F.size("call_log"),
+            "token_count": F.expr("aggregate(call_log.total_tokens, 0L, (sum, tokens) -> sum + coalesce(tokens, 0))"),
+        },
+    ]
+
+    def answered(rows: DataFrame) -> DataFrame:
+        rows = rows if "call_log" in rows.columns else without_calls(rows)
+        if model.max_tasks:
+            # A sort lets no row through before it has all, so a task never calls for two steps at once.
+            rows = rows.sortWithinPartitions("calls")
+        for columns in in_turn:
+            rows = rows.withColumns(columns)
+        return rows.drop("_earlier", "_asked", "_reply")
+
+    return answered
 
 
 class Summarizer:
@@ -88,13 +91,12 @@ class Summarizer:
     reads = "text"
 
     def __init__(self, model: Models, prompt: SummaryPrompt):
-        self.models, self.prompt = [by_step(model).summary], prompt
-        self.fingerprint = f"{self.models[0].name} {prompt}"
+        model = by_step(model).summary
+        self.models, self.fingerprint = [model], f"{model.name} {prompt}"
+        self.summarized = _asking("summary", model, lambda text: model.summarize(text, prompt), F.col("text"))
 
     def __call__(self, rows: DataFrame) -> DataFrame:
-        (model,) = self.models
-        rows = rows if "call_log" in rows.columns else without_calls(rows)
-        return _with_answer(rows, "summary", model, lambda text: model.summarize(text, self.prompt), F.col("text"))
+        return self.summarized(rows)
 
 
 class TwoLevelLabeller:
@@ -110,9 +112,13 @@ class TwoLevelLabeller:
     reads = "summary"
 
     def __init__(self, taxonomy: Taxonomy, model: Models, prompt: LabelPrompt, leaf_prompt: LabelPrompt | None = None):
-        self.models, self.prompts = list(by_step(model)[1:]), [prompt, leaf_prompt or prompt]
+        self.models, prompts = by_step(model)[1:], (prompt, leaf_prompt or prompt)
         self.aliases = taxonomy.aliases
-        menus = stage(self._menus(taxonomy, 1).unionByName(self._menus(taxonomy, 2), allowMissingColumns=True))
+        lists = cache(lambda scored: option_lists(taxonomy.descriptions, taxonomy.edges, numbered=not scored))
+        first, second = map(_Choice, (1, 2), self.models, prompts)
+        self.choices = first, second
+        menus = first.menus(lists(first.prompt.scored))
+        menus = stage(menus.unionByName(second.menus(lists(second.prompt.scored)), allowMissingColumns=True))
         self.first_menu = menus.where(F.col("label_level") == 1).select("_menu_1")
         self.second_menus = broadcast_if_small(
             menus.where(F.col("label_level") == 2).select(
@@ -128,39 +134,44 @@ class TwoLevelLabeller:
         ).first()
         if too_long:
             raise ValueError(f"an option list of {too_long} characters exceeds the model's max_option_chars")
-        self.fingerprint = f"{[model.name for model in self.models]} {self.prompts} {digest}"
+        self.fingerprint = f"{[model.name for model in self.models]} {prompts} {digest}"
 
     def __call__(self, rows: DataFrame) -> DataFrame:
-        rows = rows if "call_log" in rows.columns else without_calls(rows)
-        first_note, second_note = (model.note(F.coalesce("summary", F.lit(""))) for model in self.models)
-        noted = rows.withColumn("_note", first_note).withColumn("_menu_1", self.first_menu.scalar())
-        first = self._choose(noted, 1, F.col("_note"))
-        if self.models[0] != self.models[1]:
-            first = first.withColumn("_note", second_note)
-        offered = first.join(self.second_menus, F.col("level_1") == F.col("_parent"), "left")
+        first, second = self.choices
+        rows = first.made(rows.withColumns({"_note": first.note, "_menu_1": self.first_menu.scalar()}))
         routed = F.col("_parent").isNotNull()
-        second = self._choose(offered, 2, F.when(routed, F.col("_note"))).withColumns(
+        note = F.when(routed, F.col("_note") if first.model == second.model else second.note)
+        offered = rows.join(self.second_menus, F.col("level_1") == F.col("_parent"), "left")
+        labelled = second.made(offered.withColumn("_note", note)).withColumns(
             {
                 "routed": routed,
                 "in_options": F.coalesce(F.array_contains("_labels", F.col("level_2")), F.lit(False)),
                 "level_2": F.when(routed, F.col("level_2")).otherwise(F.col("level_1")),
             }
         )
-        return with_canonical_label(second.drop("_note", "_parent", "_labels"), self.aliases)
-
-    def _menus(self, taxonomy: Taxonomy, level: int) -> DataFrame:
-        model, prompt = self.models[level - 1], self.prompts[level - 1]
-        lists = option_lists(taxonomy.descriptions, taxonomy.edges, numbered=not prompt.scored)
-        menu = model.menu(F.col("options"), prompt.render(F.col("option_text")))
-        own = {f"_menu_{level}": menu, "max_chars": F.lit(model.max_option_chars)}
-        return lists.where(F.col("label_level") == level).withColumns(own)
-
-    def _choose(self, rows: DataFrame, level: int, note: Column) -> DataFrame:
-        model, prompt = self.models[level - 1], self.prompts[level - 1]
-        step, menu = f"level_{level}", f"_menu_{level}"
-        answered = _with_answer(rows, step, model, lambda asked: model.choose(asked, F.col(menu), prompt), note)
-        if not prompt.scored:
-            return answered.drop(menu)
+        return with_canonical_label(labelled.drop("_note", "_parent", "_labels"), self.aliases)
+
+
+class _Choice:
+    """The choice at one level, made from the columns `_note` and `_menu_<level>`."""
+
+    def __init__(self, level: int, model: Model, prompt: LabelPrompt):
+        self.level, self.model, self.prompt = level, model, prompt
+        self.step, self.menu = f"level_{level}", f"_menu_{level}"
+        self.note = model.note(F.coalesce("summary", F.lit("")))
+        self.answered = _asking(
+            self.step, model, lambda note: model.choose(note, F.col(self.menu), prompt), F.col("_note")
+        )
+
+    def menus(self, lists: DataFrame) -> DataFrame:
+        menu = self.model.menu(F.col("options"), self.prompt.render(F.col("option_text")))
+        own = {self.menu: menu, "max_chars": F.lit(self.model.max_option_chars)}
+        return lists.where(F.col("label_level") == self.level).withColumns(own)
+
+    def made(self, rows: DataFrame) -> DataFrame:
+        answered, step = self.answered(rows).drop(self.menu), self.step
+        if not self.prompt.scored:
+            return answered
         scored = F.col("_scored")
         read = {
             step: F.coalesce(scored["category"], F.col(step)),
@@ -168,7 +179,7 @@ class TwoLevelLabeller:
             f"{step}_status": scored["status"],
         }
         parsed = F.when(F.col(step).isNotNull(), scored_answer(step))
-        return answered.withColumn("_scored", parsed).withColumns(read).drop(menu, "_scored")
+        return answered.withColumn("_scored", parsed).withColumns(read).drop("_scored")
 
 
 def label_requests(

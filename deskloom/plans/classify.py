@@ -122,11 +122,16 @@ def classify_pending(
     into `output`, which later runs go on using. Tickets are picked and compared by the digests of their
     texts, and only the texts to be labelled are fetched.
     """
-    current = stage(reusable_labels(eligible(tickets, taxonomy.aliases), predictions))
-    pending = broadcast_if_small(current.where(~F.col("reused")).select("row_no"))
-    work = tickets.join(pending, "row_no", "left_semi").select("ticket_id", F.lit(False).alias("reused"), "text")
     store = Store(tickets.sparkSession, output)
-    made = run_steps(work, chat_steps(taxonomy, model, prompts), store, "predictions", "ticket_id")
+
+    def pending_tickets() -> tuple[DataFrame, DataFrame]:
+        current = stage(reusable_labels(eligible(tickets, taxonomy.aliases), predictions))
+        pending = broadcast_if_small(current.where(~F.col("reused")).select("row_no"))
+        chats = tickets.join(pending, "row_no", "left_semi")
+        return current, chats.select("ticket_id", F.lit(False).alias("reused"), "text")
+
+    (current, work), steps = side_by_side(store.spark, pending_tickets, lambda: chat_steps(taxonomy, model, prompts))
+    made = run_steps(work, steps, store, "predictions", "ticket_id")
     kept = current.where("reused").drop("row_no").withColumn("error", F.lit(None).cast("string"))
     return JobResult(store, kept.unionByName(made.select(*kept.columns)))
 

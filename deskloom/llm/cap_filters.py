@@ -16,12 +16,12 @@ import numpy as np
 from deskloom.llm.batches import offsets_of
 from deskloom.llm.vectors import unit
 
-# The filters of one code that an average vector passes.
-FILTERS_PER_CODE = 4
+# The filters of one code that an average vector passes. Those of one code overlap, so few are best.
+FILTERS_PER_CODE = 1
 # The vectors that an average filter lets through by chance. Most vectors are alone in most filters.
-CHANCE_LOAD = 0.03
+CHANCE_LOAD = 0.003
 
-_MAX_CODEBOOK_WORDS = 512
+_MAX_CODEBOOK_WORDS = 1024
 _MIN_CODEBOOK_WORDS = 64
 _MIN_BLOCK_WIDTH = 16
 _TRIAL_PAIRS = 4000
@@ -29,57 +29,69 @@ _DECODED_AT_ONCE = 1024
 
 
 class ProductCode(NamedTuple):
-    """`rotation` is dimensions x (blocks * width) and `codebooks` is blocks x width x words."""
+    """`coordinates`, blocks x width, says which go into each block. `codebooks` is blocks x width x words."""
 
-    rotation: np.ndarray
+    coordinates: np.ndarray
     codebooks: np.ndarray
-    height: float
 
     def block_scores(self, units: np.ndarray) -> np.ndarray:
         """The inner product of each vector's block with each word: blocks x vectors x words."""
-        blocks, width, _ = self.codebooks.shape
-        rotated = (units.astype(np.float32) @ self.rotation).reshape(len(units), blocks, width)
-        return rotated.transpose(1, 0, 2) @ self.codebooks
+        return np.stack([units.take(block, axis=1) @ words for block, words in zip(*self)])
 
-    def decode(self, units: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """All pairs of a row of `units` and a filter that it passes, ordered by row.
+    def decode(self, units: np.ndarray, height: float) -> tuple[np.ndarray, np.ndarray]:
+        """All pairs of a row of `units` and a filter that it passes at `height`, ordered by row.
 
         Words are chosen block by block. A choice goes on only while the best words of the remaining
         blocks would still reach the height, so every one that goes on ends in a filter.
         """
         scores = self.block_scores(units)
         best = scores.max(axis=2)
-        allowance = best.sum(axis=0) - self.height
-        rows = np.flatnonzero(allowance >= 0)
-        filters, spare = np.zeros(len(rows), np.int64), allowance[rows]
-        for block_scores, block_best in zip(scores, best):
-            loss = block_best[:, None] - block_scores
+        allowance = best.sum(axis=0) - height
+        (passing,) = np.nonzero(allowance >= 0)
+        allowance = allowance[passing]
+        rows, filters, spare = np.arange(len(passing)), np.zeros(len(passing), np.int64), allowance
+        for loss in best[:, passing, None] - scores[:, passing]:
             owners, words = np.divmod(np.flatnonzero(loss <= allowance[:, None]), loss.shape[1])
-            counts = np.bincount(owners, minlength=len(units))
+            counts = np.bincount(owners, minlength=len(passing))
             parent = np.repeat(np.arange(len(rows)), counts[rows])
             option = np.arange(len(parent)) - offsets_of(counts[rows])[parent]
             rows = rows[parent]
             word = words[offsets_of(counts)[rows] + option]
             filters, spare = filters[parent] * loss.shape[1] + word, spare[parent] - loss[rows, word]
             rows, filters, spare = [values[spare >= 0] for values in (rows, filters, spare)]
-        return rows, filters
+        return passing[rows], filters
 
 
-def random_code(
-    dimensions: int, blocks: int, words: int, height: float, random: np.random.Generator
-) -> ProductCode:
-    """Random codebooks behind a random rotation, which also lifts short vectors into wide enough blocks."""
-    width = max(math.ceil(dimensions / blocks), _MIN_BLOCK_WIDTH)
-    rotation, _ = np.linalg.qr(random.standard_normal((blocks * width, dimensions)))
-    codebooks = unit(random.standard_normal((blocks, words, width))) / math.sqrt(blocks)
-    return ProductCode(rotation.T.astype(np.float32), codebooks.transpose(0, 2, 1).astype(np.float32), height)
+class CapFilters(NamedTuple):
+    """Several codes behind one random `rotation`, which also lifts short vectors into wide enough blocks."""
+
+    rotation: np.ndarray
+    codes: list[ProductCode]
+    height: float
 
+    def passed_by(self, units: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """All pairs of a row and a filter of any of the codes, ordered by row."""
+        found = [np.empty((2, 0), np.int64)]
+        for start in range(0, len(units), _DECODED_AT_ONCE):
+            rotated = units[start : start + _DECODED_AT_ONCE].astype(np.float32) @ self.rotation
+            for number, code in enumerate(self.codes):
+                rows, filters = code.decode(rotated, self.height)
+                found.append(np.stack([start + rows, filters * len(self.codes) + number]))
+        rows, filters = np.concatenate(found, axis=1)
+        order = np.argsort(rows, kind="stable")
+        return rows[order], filters[order]
 
-def design_codes(dimensions: int, vectors: int, cosine: float, recall: float, seed: int) -> list[ProductCode]:
-    """Independent codes, of which one gives a pair at `cosine` a common filter with chance `recall`.
 
-    The number of directions grows with `vectors`, so that chance meetings stay rare. The rotations
-    are random, so simulated pairs at that angle stand for any pair of the data.
+def random_code(blocks: int, width: int, words: int, random: np.random.Generator) -> ProductCode:
+    codebooks = unit(random.standard_normal((blocks, words, width), np.float32)) / math.sqrt(blocks)
+    return ProductCode(random.permutation(blocks * width).reshape(blocks, width), codebooks.transpose(0, 2, 1))
+
+
+def design_filters(dimensions: int, vectors: int, cosine: float, recall: float, seed: int) -> CapFilters:
+    """As many codes as it takes for a pair at `cosine` to pass a common filter with chance `recall`.
+
+    The number of directions grows with `vectors`, so that chance meetings stay rare. The rotation is
+    random, so simulated pairs at that angle stand for any pair of the data.
     """
     if not (0 < cosine <= 1 and 0 < recall < 1):
         raise ValueError("the cosine must be in (0, 1] and the recall in (0, 1)")
@@ -87,29 +99,19 @@ def design_codes(dimensions: int, vectors: int, cosine: float, recall: float, se
     directions = max(vectors, 1) * FILTERS_PER_CODE / CHANCE_LOAD
     blocks = max(math.ceil(math.log(directions, _MAX_CODEBOOK_WORDS)), 2)
     words = max(math.ceil(directions ** (1 / blocks)), _MIN_CODEBOOK_WORDS)
+    width = max(math.ceil(dimensions / blocks), _MIN_BLOCK_WIDTH)
 
-    trial_dimensions = max(dimensions, blocks * _MIN_BLOCK_WIDTH)
-    first, other = unit(random.standard_normal((2, _TRIAL_PAIRS, trial_dimensions)))
+    first, other = unit(random.standard_normal((2, _TRIAL_PAIRS, blocks * width), np.float32))
     across = unit(other - first * (first * other).sum(axis=1, keepdims=True))
     second = cosine * first + math.sqrt(1 - cosine**2) * across
-
-    trial = random_code(trial_dimensions, blocks, words, 1.0, random)
-    trial = trial._replace(height=float(np.median(trial.block_scores(first).max(axis=2).sum(axis=0))))
-    while len(trial.decode(first)[0]) < FILTERS_PER_CODE * _TRIAL_PAIRS:
-        trial = trial._replace(height=0.99 * trial.height)
-    passed = [set(zip(*(values.tolist() for values in trial.decode(side)))) for side in (first, second)]
+    trial = random_code(blocks, width, words, random)
+    height = float(np.quantile(trial.block_scores(first).max(axis=2).sum(axis=0), 0.95))
+    while len(trial.decode(first, height)[0]) < FILTERS_PER_CODE * _TRIAL_PAIRS:
+        height *= 0.995
+    passed = [set(zip(*(values.tolist() for values in trial.decode(side, height)))) for side in (first, second)]
     met = len({row for row, _ in passed[0] & passed[1]})
-    codes = math.ceil(math.log(1 - recall) / math.log(1 - max(met, 1) / (_TRIAL_PAIRS + 1)))
-    return [random_code(dimensions, blocks, words, trial.height, random) for _ in range(codes)]
-
-
-def passed_filters(codes: list[ProductCode], units: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """All pairs of a row and a filter of any of the codes, ordered by row."""
-    found = [np.empty((2, 0), np.int64)]
-    for start in range(0, len(units), _DECODED_AT_ONCE):
-        for number, code in enumerate(codes):
-            rows, filters = code.decode(units[start : start + _DECODED_AT_ONCE])
-            found.append(np.stack([start + rows, filters * len(codes) + number]))
-    rows, filters = np.concatenate(found, axis=1)
-    order = np.argsort(rows, kind="stable")
-    return rows[order], filters[order]
+    # Two standard errors below what the trial measured.
+    chance = max(met - 2 * math.sqrt(met), 1) / _TRIAL_PAIRS
+    codes = [random_code(blocks, width, words, random) for _ in range(math.ceil(math.log(1 - recall, 1 - chance)))]
+    rotation, _ = np.linalg.qr(random.standard_normal((blocks * width, dimensions)))
+    return CapFilters(rotation.T.astype(np.float32), codes, height)

@@ -8,13 +8,14 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from deskloom.llm.batches import Shared, limit_batches, list_lengths, offsets_of
-from deskloom.llm.cap_filters import ProductCode, design_codes, passed_filters
+from deskloom.llm.cap_filters import CapFilters, design_filters
 from deskloom.llm.components import component_ids, spanning_stars
 from deskloom.llm.vectors import matrix, squared_lengths, unit, usable, usual_length
+from deskloom.operators.joins import broadcast_if_small, splittable
 from deskloom.sources.scratch import pin, stage
 
 # A filter that more vectors pass is cut into slices, and each pair of slices is verified on its own.
@@ -43,19 +44,19 @@ def near_duplicate_vectors(
     halves = (F.xxhash64(F.lit(half), F.array_size("embedding"), "embedding") for half in (1, 2))
     rows = embeddings.select("vec_id", "embedding", F.struct(*halves).alias("digest"))
     dimensions, count = usual_length(rows, "embedding")
-    codes = design_codes(dimensions, count, min_cosine, recall, seed)
+    caps = design_filters(dimensions, count, min_cosine, recall, seed)
     distinct = rows.groupBy("digest").agg(
         F.first("embedding").alias("embedding"),
         F.count("*").alias("copies"),
         F.min("vec_id").alias("least_id"),
     )
-    marks = {"filters": _filters(spark, codes, dimensions), "node": F.monotonically_increasing_id()}
+    marks = {"filters": _filters(spark, caps, dimensions), "node": F.monotonically_increasing_id()}
     nodes = stage(distinct.withColumns(marks)).where(F.col("filters").isNotNull())
 
     verify = partial(_verify_tiles, dimensions=dimensions, min_cosine=min_cosine)
     found = pin(_tiles(nodes, slice_rows).mapInArrow(verify, "node bigint, root bigint, links bigint"))
     n_links = F.coalesce("links", F.lit(0)) + F.col("copies") - 1
-    classes = pin(
+    classes = splittable(
         component_ids(nodes.drop("embedding", "filters"), found.select("node", "root"))
         .join(found.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
         .select("digest", "component_id", n_links.alias("n_links"))
@@ -69,14 +70,14 @@ def near_duplicate_vectors(
     )
 
 
-def _filters(spark: SparkSession, codes: list[ProductCode], dimensions: int) -> Column:
+def _filters(spark: SparkSession, caps: CapFilters, dimensions: int) -> Column:
     """The filters that `embedding` passes; null if it cannot be compared."""
-    shared = Shared(spark, codes)
+    shared = Shared(spark, caps)
 
     @F.arrow_udf("array<bigint>")
     def list_decode(vectors: pa.Array) -> pa.Array:
         positions, values = usable(vectors, dimensions)
-        rows, filters = passed_filters(shared.value, unit(values))
+        rows, filters = shared.value.passed_by(unit(values))
         offsets = offsets_of(np.bincount(positions[rows], minlength=len(vectors)))
         unusable = np.isin(np.arange(len(vectors)), positions, invert=True)
         return pa.ListArray.from_arrays(offsets, filters, mask=pa.array(unusable))
@@ -84,26 +85,37 @@ def _filters(spark: SparkSession, codes: list[ProductCode], dimensions: int) ->
     return list_decode("embedding")
 
 
-def _tiles(nodes: DataFrame, slice_rows: int) -> DataFrame:
-    """One row for each pair of slices of each filter, with the `members` of both.
+def _visits(nodes: DataFrame) -> DataFrame:
+    """The `filter`s to which each `node` must travel, with their `count` of members. Only ids are joined.
 
-    Filters are joined on ids alone, and a vector travels only to those that it shares with another.
+    A pair meets in many filters and is verified in the first, going by falling size. So a filter is
+    needless if it has one member, or if all its members have the same earlier first filter, as nearly
+    all filters of a tight group do.
     """
     postings = nodes.select("node", F.explode("filters").alias("filter"))
-    sizes = postings.groupBy("filter").count().where("count > 1")
-    shared = pin(sizes.select("filter", F.ceil(F.col("count") / slice_rows).cast("int").alias("slices")))
-    visits = (
-        postings.join(shared, "filter")
-        .groupBy("node")
-        .agg(F.collect_list(F.struct("filter", "slices")).alias("visits"))
-    )
+    shared = broadcast_if_small(pin(postings.groupBy("filter").count().where("count > 1")))
+    first = F.min(_order(F.col("count"), F.col("filter"))).over(Window.partitionBy("node"))["filter"]
+    visits = pin(postings.join(shared, "filter").withColumn("first", first))
+    is_needed = (F.min("first") != F.max("first")) | (F.min("first") == F.col("filter"))
+    needed = visits.groupBy("filter").agg(is_needed.alias("is_needed")).where("is_needed")
+    return visits.join(broadcast_if_small(needed.select("filter")), "filter", "left_semi")
+
+
+def _order(count: Column, number: Column) -> Column:
+    return F.struct((-count).alias("smallness"), number.alias("filter"))
+
+
+def _tiles(nodes: DataFrame, slice_rows: int) -> DataFrame:
+    """One row for each pair of slices of each needed filter, with the `members` of both."""
+    visit = F.struct(_order(F.col("count"), F.col("filter")).alias("filter"), F.ceil(F.col("count") / slice_rows))
+    visits = _visits(nodes).groupBy("node").agg(F.collect_list(visit).alias("visits"))
     own = F.pmod(F.hash("node"), F.col("slices"))
-    earlier = F.filter(F.col("visits.filter"), lambda other: other < F.col("filter"))
+    earlier = F.filter(F.col("visits.filter"), lambda other: other < F.col("filter"))["filter"]
     member = F.struct("node", "copies", "embedding", own.alias("slice"), earlier.alias("earlier"))
     return (
         nodes.select("node", "copies", "embedding")
         .join(visits, "node")
-        .select("*", F.inline("visits"))
+        .select("*", F.inline("visits").alias("filter", "slices"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)))
         .groupBy("filter", F.least(own, "other").alias("low"), F.greatest(own, "other").alias("high"))
         .agg(F.collect_list(member).alias("members"))
@@ -128,7 +140,6 @@ def _verify_tiles(
                 linked &= left[:, None] < right
             if not linked.any():
                 continue
-            # A pair meets in many filters, and counts only in the first of them.
             passed = _incidence(members.field("earlier").slice(start, end - start))
             a, b = np.nonzero(linked & (passed[left - start] @ passed[right - start].T == 0))
             a, b = left[a], right[b]

@@ -28,20 +28,20 @@ def brute_force(ids: list[int], vectors: np.ndarray) -> list[tuple]:
 
 def test_list_decoding_gives_exactly_the_filters_above_the_height():
     draw = np.random.default_rng(0)
-    code = cap_filters.random_code(dimensions=40, blocks=3, words=12, height=0.3, random=draw)
-    units = unit(draw.standard_normal((200, 40)))
+    code = cap_filters.random_code(blocks=3, width=16, words=12, random=draw)
+    units = unit(draw.standard_normal((200, 48)))
     scores = code.block_scores(units)
     every = reduce(lambda left, right: (left[:, :, None] + right[:, None, :]).reshape(len(units), -1), scores)
-    assert sorted(zip(*code.decode(units))) == sorted(zip(*np.nonzero(every >= code.height)))
+    assert sorted(zip(*code.decode(units, 0.3))) == sorted(zip(*np.nonzero(every >= 0.3)))
 
 
 @pytest.mark.parametrize("dimensions, vectors", [(3, 100), (64, 50_000), (64, 10**8), (384, 10**6)])
 def test_pairs_at_the_threshold_share_a_filter(dimensions, vectors):
     draw = np.random.default_rng(1)
-    codes = cap_filters.design_codes(dimensions, vectors, cosine=0.9, recall=0.999, seed=7)
+    caps = cap_filters.design_filters(dimensions, vectors, cosine=0.9, recall=0.999, seed=7)
     first = unit(draw.standard_normal((2000, dimensions)))
     sides = (first, at_cosine(first, 0.9, draw))
-    left, right = (set(zip(*cap_filters.passed_filters(codes, side))) for side in sides)
+    left, right = (set(zip(*caps.passed_by(side))) for side in sides)
     assert len({row for row, _ in left & right}) >= 0.995 * len(first)
 
 

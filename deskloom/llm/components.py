@@ -17,7 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from deskloom.sources.scratch import pin
+from deskloom.operators.joins import splittable
+from deskloom.sources.scratch import pin, stage
 
 LINKS_PER_BLOCK = 500_000
 
@@ -40,8 +41,8 @@ def component_ids(nodes: DataFrame, links: DataFrame, links_per_block: int = LIN
         links = step.select(F.col("root").alias("a"), F.explode("roots").alias("b")).where("a != b")
     if not steps:
         return nodes.withColumn("component_id", F.col("least_id"))
-    linked = pin(nodes.select("node", "least_id").join(reduce(_follow, reversed(steps)), "node"))
-    names = pin(linked.groupBy("root").agg(F.min("least_id").alias("component_id")))
+    linked = stage(nodes.select("node", "least_id").join(reduce(_follow, reversed(steps)), "node"))
+    names = splittable(linked.groupBy("root").agg(F.min("least_id").alias("component_id")))
     named = nodes.join(linked.join(names, "root").select("node", "component_id"), "node", "left")
     return named.withColumn("component_id", F.coalesce("component_id", "least_id"))
 
@@ -84,5 +85,5 @@ def _contract(block: list[pa.RecordBatch], factor: int) -> pa.RecordBatch:
 
 def _follow(later: DataFrame, earlier: DataFrame) -> DataFrame:
     """Carry the roots of an `earlier` step on to where `later` steps merged them."""
-    moved = earlier.join(later.toDF("root", "final"), "root", "left")
-    return pin(moved.select("node", F.coalesce("final", "root").alias("root")))
+    moved = earlier.join(splittable(later.toDF("root", "final")), "root", "left")
+    return moved.select("node", F.coalesce("final", "root").alias("root"))

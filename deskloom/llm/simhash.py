@@ -24,7 +24,7 @@ from deskloom.functions.expressions import ColumnOrName
 from deskloom.llm.batches import limit_batches, list_lengths, utf8
 from deskloom.llm.components import component_ids, spanning_stars
 from deskloom.llm.rows import ROW, packed, unpacked
-from deskloom.operators.joins import broadcast_if_small
+from deskloom.operators.joins import broadcast_if_small, splittable
 from deskloom.sources.scratch import pin
 
 BITS = 64
@@ -158,7 +158,7 @@ def _classes(docs: DataFrame, shingle_words: int, max_distance: int, *carried: C
     hashed = pin(docs.select("doc_id", fingerprint("text", shingle_words).alias("node"), *carried))
     nodes = pin(hashed.groupBy("node").agg(F.min("doc_id").alias("least_id")))
     links = fingerprint_links(nodes, choose_segments(max_distance, nodes.count()), max_distance)
-    named = pin(component_ids(nodes, links).select("node", "component_id"))
+    named = splittable(component_ids(nodes, links).select("node", "component_id"))
     return hashed.join(named, "node").withColumnRenamed("node", "fingerprint")
 
 

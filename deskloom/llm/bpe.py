@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import base64
-from collections.abc import Iterator
+import hashlib
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import lru_cache
 from itertools import pairwise
@@ -54,12 +55,8 @@ class BytePairCodec:
         encoder = _Encoder(self.rank_lines, self.piece_chars)
 
         @F.arrow_udf("array<int>")
-        def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            # The copies that a mix makes of a document stand next to each other.
-            ids_of = lru_cache(maxsize=1)(lambda data: encoder.encode(data.decode(errors="replace")))
-            for texts in batches:
-                ids = [ids_of(data) for data in texts.to_pylist()]
-                yield pa.ListArray.from_arrays(offsets_of([len(row) for row in ids]), _joined(ids))
+        def encode(texts: pa.Array) -> pa.Array:
+            return _as_lists([encoder.encode(data) for data in texts.to_pylist()])
 
         return encode(utf8(text))
 
@@ -78,6 +75,26 @@ class BytePairCodec:
 
         return decode(ids)
 
+    def round_trip(self, text: ColumnOrName) -> Column:
+        """`token_ids` as from `encode`, with the SHA-256 of the ids and of their decoding, in one pass.
+
+        The ids are digested as little-endian 32-bit integers.
+        """
+        encoder = _Encoder(self.rank_lines, self.piece_chars)
+
+        def there_and_back(data: bytes) -> tuple[np.ndarray, str, str]:
+            ids = encoder.encode(data)
+            return ids, hashlib.sha256(ids.astype("<u4")).hexdigest(), hashlib.sha256(encoder.decode(ids)).hexdigest()
+
+        @F.arrow_udf("token_ids array<int>, ids_sha256 string, decoded_sha256 string")
+        def round_trip(texts: pa.Array) -> pa.Array:
+            # The copies that a mix makes of a document stand next to each other.
+            ids, *digests = zip(*map(lru_cache(maxsize=1)(there_and_back), texts.to_pylist()))
+            names = ["token_ids", "ids_sha256", "decoded_sha256"]
+            return pa.StructArray.from_arrays([_as_lists(ids), *map(pa.array, digests)], names)
+
+        return round_trip(utf8(text))
+
 
 def tokenize(docs: DataFrame, codec: BytePairCodec) -> DataFrame:
     """Add or replace `token_ids`, the encoding of each row's `text`. Rows stay as they are, repeats too."""
@@ -91,8 +108,9 @@ class _Encoder:
         self.rank_lines, self.piece_chars = rank_lines, piece_chars
         self.by_pattern: dict[str, tiktoken.Encoding] = {}
 
-    def encode(self, text: str) -> np.ndarray:
-        ids = (self._encoding(pattern).encode_ordinary(piece) for piece, pattern in self._pieces(text))
+    def encode(self, data: bytes) -> np.ndarray:
+        pieces = self._pieces(data.decode(errors="replace"))
+        ids = (self._encoding(pattern).encode_ordinary(piece) for piece, pattern in pieces)
         return _joined([np.array(piece_ids, np.int32) for piece_ids in ids])
 
     def decode(self, ids: np.ndarray) -> bytes | None:
@@ -123,5 +141,9 @@ class _Encoder:
         return self.by_pattern[pattern]
 
 
-def _joined(ids: list[np.ndarray]) -> np.ndarray:
+def _as_lists(ids: Sequence[np.ndarray]) -> pa.Array:
+    return pa.ListArray.from_arrays(offsets_of([len(row) for row in ids]), _joined(ids))
+
+
+def _joined(ids: Sequence[np.ndarray]) -> np.ndarray:
     return np.concatenate([np.empty(0, np.int32), *ids])

@@ -6,7 +6,7 @@ import hashlib
 import os
 from collections.abc import Iterator
 from functools import partial
-from itertools import groupby, islice, pairwise
+from itertools import groupby, islice
 from operator import itemgetter
 
 import pyarrow as pa
@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from deskloom.llm.batches import list_lengths, offsets_of, utf8
-from deskloom.llm.bpe import BytePairCodec, tokenize
+from deskloom.llm.batches import utf8
+from deskloom.llm.bpe import BytePairCodec
 from deskloom.llm.chat import ChatTemplate, format_conversations, part_of_turn
 from deskloom.llm.embedding_dedup import near_duplicate_vectors
 from deskloom.llm.html_extraction import extract_main_text
@@ -95,22 +95,11 @@ def token_round_trip(docs: DataFrame, rank_file: str | None = None) -> DataFrame
 
     The rank file is by default `RANK_FILE` in the folder that the variable TOKENIZER_DIR names.
     """
-
-    @F.arrow_udf("string")
-    def digest(lists: pa.Array) -> pa.Array:
-        ids = lists.flatten().to_numpy().astype("<u4")
-        spans = pairwise(offsets_of(list_lengths(lists)))
-        return pa.array([hashlib.sha256(ids[start:end]).hexdigest() for start, end in spans], pa.string())
-
     rank_file = rank_file or os.path.join(os.environ["TOKENIZER_DIR"], RANK_FILE)
     codec = BytePairCodec.load(docs.sparkSession, rank_file)
-    return tokenize(docs, codec).select(
-        "doc_id",
-        F.size("token_ids").cast("bigint").alias("n_tokens"),
-        digest("token_ids").alias("ids_sha256"),
-        F.sha2(codec.decode("token_ids"), 256).alias("decoded_sha256"),
-        "token_ids",
-    )
+    encoded = docs.select("doc_id", codec.round_trip("text").alias("coded")).select("doc_id", "coded.*")
+    n_tokens = F.size("token_ids").cast("bigint").alias("n_tokens")
+    return encoded.select("doc_id", n_tokens, "ids_sha256", "decoded_sha256", "token_ids")
 
 
 def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -35,7 +35,7 @@ def test_the_documents_table_matches_tiktoken_and_decodes_to_itself(spark, usual
         contents = struct.pack(f"<{len(ids)}I", *ids), row["text"].encode()
         expected.append((row["doc_id"], len(ids), *(hashlib.sha256(data).hexdigest() for data in contents)))
     digests = queries.token_digests(spark, usual_dir)
-    assert plan_of(digests).count("[encode(") == 1
+    assert plan_of(digests).count("ArrowEvalPython") == 1
     assert tuples(digests) == sorted(expected)
 
 

@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from deskloom.functions.names import column_refs
-from deskloom.sources.scratch import pin, stage
+from deskloom.sources.scratch import pin
 
 BROADCAST_LIMIT_BYTES = 32 * 1024 * 1024
 # Spark estimates a Parquet table by its compressed size; allow for this much growth in memory.
 _COMPRESSION_MARGIN = 16
+_MORE_THAN_ANY_PARTITIONS = 1 << 24
 _SMALL_TASK_BYTES = 2 * 1024 * 1024
 
 
@@ -40,12 +41,12 @@ def broadcast_if_small(lookup: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYT
 
 
 def splittable(lookup: DataFrame) -> DataFrame:
-    """Compute `lookup` once, for a shuffle join in which the other side may have a hot key.
+    """Hide how `lookup` is partitioned, for a shuffle join in which the other side may have a hot key.
 
     Spark shares a hot key among tasks only if it shuffles both sides for the join, which it does not
     for an aggregate or a checkpoint that is already partitioned by that key.
     """
-    return stage(lookup)
+    return lookup.coalesce(_MORE_THAN_ANY_PARTITIONS)
 
 
 def distinct_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:

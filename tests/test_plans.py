@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from contextlib import ExitStack
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from deskloom.cli import ready_made_queries
 from deskloom.models import KeywordModel
 from deskloom.models.prompts import CAUSE_FIRST
 from deskloom.operators import voting
+from deskloom.operators.joins import broadcast_if_small
 from deskloom.operators.taxonomy import Taxonomy
 from deskloom.plans import evaluate
 from deskloom.plans.classify import chat_steps, reusable_labels
@@ -124,3 +126,18 @@ def test_the_consensus_has_no_window_over_single_votes(spark, usual_dir, no_broa
     monkeypatch.setattr(type(spark.range(0)), "checkpoint", lambda rows: rows)
     weights = voting.file_weights(voting.cast_votes(load(spark, usual_dir, "predictions")), iterations=1)
     assert not any("source_file" in step.schema().catalogString() for step in steps_named(weights, "Window"))
+
+
+def test_a_hot_key_is_split_when_its_lookup_is_too_large_to_broadcast(spark):
+    rows = spark.range(0, 200_000, numPartitions=8).selectExpr("id", "if(id % 2 = 0, 0, id % 1000) AS key")
+    settings = {
+        "autoBroadcastJoinThreshold": "-1",
+        "adaptive.advisoryPartitionSizeInBytes": "16k",
+        "adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
+        "adaptive.skewJoin.skewedPartitionFactor": "2",
+    }
+    with ExitStack() as stack:
+        for name, value in settings.items():
+            stack.enter_context(setting(spark, f"spark.sql.{name}", value))
+        joined = rows.join(broadcast_if_small(rows.groupBy("key").count(), limit_bytes=0), "key")
+        assert len(joined.collect()) == 200_000 and "skew=true" in plan_of(joined)

@@ -20,19 +20,21 @@ _BUCKETS = "_buckets-"
 
 def write_bucketed(rows: DataFrame, folder: str, key: Sequence[str], buckets: int) -> None:
     """Write `rows` to a new folder, as one file for each bucket."""
+    files = FileSystem(rows.sparkSession, folder)
     with _table_name(rows.sparkSession) as name:
         writer = rows.repartition(buckets, *key).write.bucketBy(buckets, *key)
-        writer.saveAsTable(name, format="parquet", path=folder)
-    FileSystem(rows.sparkSession, folder).touch(f"{folder}/{_BUCKETS}{buckets}")
+        # The catalog would take a relative path to lie in its warehouse.
+        writer.saveAsTable(name, format="parquet", path=files.qualified(folder))
+    files.touch(f"{folder}/{_BUCKETS}{buckets}")
 
 
 def read_bucketed(spark: SparkSession, folder: str, key: Sequence[str]) -> DataFrame:
     """The rows of a Parquet folder, with their buckets if `write_bucketed` made it."""
-    rows = spark.read.parquet(folder)
-    marks = FileSystem(spark, folder).matches(folder, f"{_BUCKETS}*")
+    rows, files = spark.read.parquet(folder), FileSystem(spark, folder)
+    marks = files.matches(folder, f"{_BUCKETS}*")
     if not marks:
         return rows
-    location = folder.replace("\\", "\\\\").replace("'", "\\'")
+    location = files.qualified(folder).replace("\\", "\\\\").replace("'", "\\'")
     with _table_name(spark) as name:
         spark.sql(
             f"CREATE TABLE {name} ({rows.schema.toDDL()}) USING parquet "

@@ -8,13 +8,12 @@ source ends within one document of its target while every document keeps its fai
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from itertools import count
 from typing import NamedTuple
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,6 +24,9 @@ from deskloom.operators.joins import broadcast_if_small, join_on_groups
 from deskloom.operators.ordering import numbered
 from deskloom.sources.scratch import pin
 
+# A document with more than this share of its leaf of the tree is decided before the others.
+LARGE_SHARE = 0.02
+
 
 @dataclass(frozen=True)
 class Mix:
@@ -115,6 +117,34 @@ def duel(held: Stake, comer: Stake, coin: float) -> tuple[Stake | None, Stake]:
     return None, taker._replace(mass=mass)
 
 
+def pivot(stakes: Sequence[Stake], coins: Iterator[float]) -> tuple[list[Stake], Stake]:
+    """The winners of duels among `stakes` in turn, and the one that stays undecided."""
+    won, held = [], stakes[0]
+    for comer in stakes[1:]:
+        winner, held = duel(held, comer, next(coins))
+        won += [winner] if winner else []
+    return won, held
+
+
+def pivot_large_first(stakes: Sequence[Stake], coins: Iterator[float]) -> tuple[list[Stake], Stake]:
+    """`pivot` for stakes with equal chances, where each large one first duels with all others as one.
+
+    Small opponents hardly move a large document's chance, so it would be left over and rounded alone.
+    """
+    won, stakes, whole = [], list(stakes), sum(stake.size for stake in stakes)
+    chance, size = sum(stake.mass for stake in stakes) / whole, whole
+    for large in sorted((s for s in stakes if s.size > LARGE_SHARE * whole), key=lambda stake: -stake.size):
+        others = Stake(-1, size - large.size, chance * (size - large.size))
+        # Only if the others can make up for either outcome.
+        if large.size < chance * size < others.size:
+            winner, others = duel(large._replace(mass=chance * large.size), others, next(coins))
+            won += [winner] if winner else []
+            stakes.remove(large)
+            chance, size = others.mass / others.size, others.size
+    more, held = pivot([stake._replace(mass=chance * stake.size) for stake in stakes], coins)
+    return won + more, held
+
+
 def _plan(docs: DataFrame, weights: DataFrame, size: ColumnOrName, mix: Mix) -> DataFrame:
     rows = packed(
         docs,
@@ -155,7 +185,8 @@ def _rounded_up(sizes: DataFrame, largest_source: int, fan_in: int) -> DataFrame
     undecided = lots.where("size > 0").select("source", "lot", "node", "size", mass.alias("mass"))
     for level in count(1):
         stakes = undecided.withColumn("coin", uniform(level, "lot"))
-        settled = pin(stakes.groupBy("source", "node").applyInArrow(_settle, stakes.schema.simpleString()))
+        settle = _settle_leaf if level == 1 else _settle_branch
+        settled = pin(stakes.groupBy("source", "node").applyInArrow(settle, stakes.schema.simpleString()))
         winners.append(settled.where(F.isnull("mass")))
         undecided = settled.where(F.isnotnull("mass")).withColumn("node", F.expr(f"node div {fan_in:d}"))
         if largest_source <= fan_in**level:
@@ -164,15 +195,19 @@ def _rounded_up(sizes: DataFrame, largest_source: int, fan_in: int) -> DataFrame
     return reduce(DataFrame.union, (rows.select("source", "lot") for rows in winners))
 
 
-def _settle(stakes: pa.Table) -> pa.Table:
+def _settle_leaf(rows: pa.Table) -> pa.Table:
+    return _settle(rows, pivot_large_first)
+
+
+def _settle_branch(rows: pa.Table) -> pa.Table:
+    return _settle(rows, pivot)
+
+
+def _settle(rows: pa.Table, decide: Callable[..., tuple[list[Stake], Stake]]) -> pa.Table:
     """The winners of one node of the tree, with a null `mass`, and its one residual."""
-    stakes = stakes.sort_by("lot")
-    held, *comers = map(Stake, count(), stakes["size"].to_pylist(), stakes["mass"].to_pylist())
-    won = []
-    for comer, coin in zip(comers, stakes["coin"].to_pylist()):
-        winner, held = duel(held, comer, coin)
-        if winner:
-            won.append(winner.row)
+    rows = rows.sort_by("lot")
+    stakes = list(map(Stake, count(), rows["size"].to_pylist(), rows["mass"].to_pylist()))
+    won, held = decide(stakes, iter(rows["coin"].to_pylist()))
+    kept = rows.take([stake.row for stake in (*won, held)])
     masses = pa.array([None] * len(won) + [held.mass], pa.float64())
-    kept = stakes.take(np.array([*won, held.row]))
     return kept.set_column(kept.schema.get_field_index("mass"), "mass", masses)

@@ -6,7 +6,7 @@ from collections import Counter
 import pytest
 
 from deskloom.llm import queries
-from deskloom.llm.mixing import Mix, Stake, cycled_weights, duel, mix_sources, plan_mix, word_count
+from deskloom.llm.mixing import Mix, Stake, cycled_weights, mix_sources, pivot, pivot_large_first, plan_mix, word_count
 from tests.llm.corpus import DOCUMENTS, documents, with_clashing_columns
 from tests.support import frame, stored, tuples
 
@@ -60,22 +60,24 @@ def test_a_hot_source_goes_through_a_deep_tree_and_partitions_change_nothing(spa
     assert tuples(one) == tuples(other)
 
 
-def test_duels_keep_the_total_and_give_every_size_its_fair_chance():
-    draw, sizes, trials = random.Random(1), [1, 5, 40, 3, 200, 17], 20_000
+@pytest.mark.parametrize("decide", [pivot, pivot_large_first])
+def test_duels_keep_the_total_and_give_every_size_its_fair_chance(decide):
+    coins, sizes, trials = iter(random.Random(1).random, None), [1, 5, 40, 3, 200, 17], 20_000
     shares = Counter()
     for _ in range(trials):
-        held, *comers = (Stake(row, size, 0.3 * size) for row, size in enumerate(sizes))
-        won = 0
-        for comer in comers:
-            winner, held = duel(held, comer, draw.random())
-            if winner:
-                shares[winner.row] += 1
-                won += winner.size
+        won, held = decide([Stake(row, size, 0.3 * size) for row, size in enumerate(sizes)], coins)
+        shares.update(winner.row for winner in won)
         shares[held.row] += held.mass / held.size
-        assert abs(won + held.mass - 0.3 * sum(sizes)) < 1e-9
+        assert abs(sum(winner.size for winner in won) + held.mass - 0.3 * sum(sizes)) < 1e-9
     assert [shares[row] / trials for row in range(len(sizes))] == pytest.approx([0.3] * len(sizes), abs=0.015)
 
 
+def test_a_very_long_document_is_not_the_one_left_over():
+    stakes = [Stake(row, size, size / 2) for row, size in enumerate([100] * 60 + [3000])]
+    coins = iter(random.Random(2).random, None)
+    assert {pivot_large_first(stakes, coins)[1].size for _ in range(200)} == {100}
+
+
 def test_sources_take_their_weights_in_code_point_order_with_null_last(spark):
     docs = frame(spark, "source string", [(name,) for name in ["b", None, "é", "B", "b", "", "🙂", "￿"]])
     expected = {"": 3, "B": 1, "b": 2, "é": 3, "￿": 1, "🙂": 2, None: 3}

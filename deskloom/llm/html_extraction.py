@@ -97,7 +97,9 @@ def main_text(html: str, wrapper: Node | None = None) -> str:
     _drop_furniture(page, _prose(page), in_content=False)
     fixed = _fixed_text(page)
     article = _article(page, fixed)
-    slots = list(_content_slots(article, fixed))
+    # A declared article that is mostly the same on every page was copied, and is no template.
+    is_copy = article.token.role == ARTICLE and 2 * _prose(article, fixed) < _prose(article)
+    slots = list(_content_slots(article, set() if is_copy else fixed))
     if not _headlines(article):
         slots += [slot for slot in _headlines(page) if slot.plain and slot not in fixed and slot not in slots]
     return " ".join(blocks[place] for place in sorted(place for slot in slots for place in slot.blocks))

@@ -92,6 +92,8 @@ def test_only_the_wrapper_tells_a_long_fixed_notice_from_a_short_article():
 def test_copies_of_one_page_keep_their_article():
     page, article = page_of("named", random.Random(1))
     assert main_text(page, wrapper_of(*[page] * 5)) == article
+    retitled = [f"<article><h1>Take {number}</h1><p>{article}</p></article>" for number in range(5)]
+    assert main_text(retitled[0], wrapper_of(*retitled)) == f"Take 0 {article}"
 
 
 def test_a_pruned_wrapper_loses_no_text():

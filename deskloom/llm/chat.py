@@ -13,6 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deskloom.llm.batches import limit_batches, list_lengths, offsets_of
+from deskloom.operators.joins import broadcast_if_small
+from deskloom.operators.ordering import numbered
 
 TURNS_PER_PART = 1024
 
@@ -72,20 +74,31 @@ def format_conversations(
     """Turn rows of `conv_id`, `turn`, `role` and `text` into `conv_id`, `part`, `formatted`, `loss_spans`.
 
     `loss_spans` has the `start` and `end`, in code points of `formatted`, of each text of the
-    `loss_roles`. A part holds `turns_per_part` turn numbers, so a usual conversation is the one part
-    0, and a huge one is spread over many tasks; its parts in order make up the whole text.
+    `loss_roles`. A usual conversation is the one part 0. One with more than `turns_per_part` rows
+    `is_split`: many tasks format its parts, which in order make up the whole text.
 
-    Rows go by turn, then by role and text; repeats are kept, and a null turn comes last in part 0.
-    A null role or text is empty, and rows with a null `conv_id` are one conversation. Other columns
-    are ignored; no rows give no rows.
+    Rows go by turn, then by role and text; repeats are kept, and a null turn comes last. A null role
+    or text is empty, and rows with a null `conv_id` are one conversation. Other columns are ignored;
+    no rows give no rows.
     """
     limit_batches(turns.sparkSession)
     role, text = (F.make_valid_utf8(F.coalesce(name, F.lit(""))) for name in ("role", "text"))
     turn = F.struct(F.isnull("turn").alias("unnumbered"), "turn", role.alias("role"), text.alias("text"))
-    parts = turns.groupBy("conv_id", part_of_turn(turns_per_part).alias("part")).agg(
-        F.sort_array(F.collect_list(turn)).alias("turns")
-    )
+    rows = turns.select("conv_id", turn.alias("turn"))
+    lengths = rows.groupBy(F.col("conv_id").alias("long_id")).count()
+    long = broadcast_if_small(lengths.where(F.col("count") > turns_per_part))
+    is_long = F.expr("conv_id <=> long_id")
 
+    whole = rows.join(long, is_long, "left_anti").withColumn("part", F.lit(0).cast("bigint"))
+    parts = _formatted(whole, template, loss_roles).withColumn("is_split", F.lit(False))
+    if long.isEmpty():
+        return parts
+    split = numbered(rows.join(long, is_long, "left_semi"), ["turn"], ["conv_id"])
+    split = split.withColumn("part", F.expr(f"(position - 1) div {turns_per_part:d}"))
+    return parts.union(_formatted(split, template, loss_roles).withColumn("is_split", F.lit(True)))
+
+
+def _formatted(rows: DataFrame, template: ChatTemplate, loss_roles: Sequence[str]) -> DataFrame:
     def escaped(turn: Column) -> Column:
         contents = (template.escape(turn[name]).alias(name) for name in ("role", "text"))
         return F.struct(*contents, turn["role"].isin(list(loss_roles)).alias("in_loss"))
@@ -94,14 +107,11 @@ def format_conversations(
     def assemble_parts(parts: pa.Array) -> pa.Array:
         return assemble(parts, template)
 
+    parts = rows.groupBy("conv_id", "part").agg(F.sort_array(F.collect_list("turn")).alias("turns"))
     assembled = assemble_parts(F.transform("turns", escaped))
     return parts.select("conv_id", "part", assembled.alias("out")).select("conv_id", "part", "out.*")
 
 
-def part_of_turn(turns_per_part: int = TURNS_PER_PART) -> Column:
-    return F.expr(f"coalesce(turn div {turns_per_part:d}, 0)")
-
-
 def assemble(conversations: pa.Array, template: ChatTemplate) -> pa.StructArray:
     """Format lists of escaped `role`, `text` and `in_loss` without making a Python string of any turn."""
     turns = conversations.flatten()

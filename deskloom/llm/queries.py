@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 
 from deskloom.llm.batches import utf8
 from deskloom.llm.bpe import BytePairCodec
-from deskloom.llm.chat import ChatTemplate, format_conversations, part_of_turn
+from deskloom.llm.chat import ChatTemplate, format_conversations
 from deskloom.llm.embedding_dedup import near_duplicate_vectors
 from deskloom.llm.html_extraction import extract_main_text
 from deskloom.llm.language_id import identify_languages, learn_languages
@@ -27,7 +27,7 @@ from deskloom.llm.mixing import Mix, cycled_weights, plan_mix, word_count
 from deskloom.llm.neighbours import nearest_neighbours
 from deskloom.llm.sharding import assign_shards
 from deskloom.llm.simhash import near_duplicate_classes
-from deskloom.operators.joins import broadcast_if_small, spread
+from deskloom.operators.joins import spread
 from deskloom.sources.scratch import pin
 
 SHINGLE_WORDS, MAX_DIFFERING_BITS = 4, 4
@@ -75,19 +75,14 @@ def chat_round_trip(turns: DataFrame, template: ChatTemplate = ChatTemplate()) -
     SHA-256 takes its bytes in order, so the parts of a conversation that has several are formatted
     apart and then streamed through one task. All others are digested where they were formatted.
     """
-    turns = turns.select("conv_id", "turn", "role", "text")
-    long = broadcast_if_small(turns.where(part_of_turn() != 0).selectExpr("conv_id AS long_id").distinct())
-    whole, in_parts = (
-        format_conversations(turns.join(long, F.expr("conv_id <=> long_id"), how), template)
-        for how in ("left_anti", "left_semi")
-    )
+    parts = format_conversations(turns, template)
     schema = StructType.fromDDL(
         f"conv_id {dict(turns.dtypes)['conv_id']}, n_turns bigint, turns_sha256 string, "
         "loss_chars bigint, loss_sha256 string, formatted_chars bigint"
     )
     digest = partial(_digest_chats, template=template, schema=to_arrow_schema(schema))
-    in_order = in_parts.repartition("conv_id").sortWithinPartitions("conv_id", "part")
-    return whole.mapInArrow(digest, schema).union(in_order.mapInArrow(digest, schema))
+    in_order = parts.where("is_split").repartition("conv_id").sortWithinPartitions("conv_id", "part")
+    return parts.where("NOT is_split").mapInArrow(digest, schema).union(in_order.mapInArrow(digest, schema))
 
 
 def token_round_trip(docs: DataFrame, rank_file: str | None = None) -> DataFrame:

@@ -36,8 +36,8 @@ def assert_reads_back(spark, rows: list[tuple]) -> None:
 
 def test_the_text_and_the_mask_of_one_chat(spark):
     rows = [(1, 1, "assistant", "Ça va 🙂"), (1, 0, "user", r"a\b </s> <\/s>")]
-    ((_, part, formatted, (span,)),) = tuples(format_conversations(frame(spark, TURNS, rows)))
-    assert part == 0 and formatted == (
+    ((_, part, formatted, (span,), is_split),) = tuples(format_conversations(frame(spark, TURNS, rows)))
+    assert (part, is_split) == (0, False) and formatted == (
         r"<|im_start|>user<|im_sep|>a\b <\/s> <\\/s><|im_end|>"
         "<|im_start|>assistant<|im_sep|>Ça va 🙂<|im_end|>"
     )
@@ -67,9 +67,11 @@ def test_nulls_ties_repeats_and_a_very_long_text(spark):
     assert_reads_back(spark, [*rows, (3, 0, "assistant", "long é " * 500_000), (4, None, None, None)])
 
 
-def test_a_huge_conversation_is_formatted_in_parts(spark):
-    rows = [(9, turn, ("user", "assistant")[turn % 2], f"turn {turn}") for turn in range(-1500, 5000)]
-    assert tuples(format_conversations(frame(spark, TURNS, rows)), "part") == [(n,) for n in range(-1, 5)]
+@pytest.mark.parametrize("turn_numbers", [4, 10**9])
+def test_a_huge_conversation_is_formatted_in_bounded_parts(spark, turn_numbers):
+    rows = [(9, n * 1000 % turn_numbers, ("user", "assistant")[n % 2], f"turn {n % 3000}") for n in range(5000)]
+    parts = tuples(format_conversations(frame(spark, TURNS, rows)), "part", "formatted")
+    assert [(part, len(TEMPLATE.read_turns(text))) for part, text in parts] == list(enumerate([1024] * 4 + [904]))
     assert_reads_back(spark, [*rows, (1, 0, "user", "short")])
 
 

@@ -170,7 +170,8 @@ def merge_predictions(batch: DataFrame, output: str, wins_ties: bool = False) ->
     is_usable = F.col("ticket_id").isNotNull() & F.col("level_2_category_2").isNotNull()
     arrived = batch.where(is_usable).withColumn("wins_ties", F.lit(wins_ties))
     known = store.read("latest", among=distinct_keys(batch, TICKET), like=arrived)
-    merged = latest_per_key(arrived.unionByName(known), TICKET, ["run_at", "wins_ties", "row_no"])
+    both = arrived.withColumn("arrived", F.lit(True)).unionByName(known.withColumn("arrived", F.lit(False)))
+    merged = latest_per_key(both, TICKET, ["run_at", "wins_ties", "row_no", "arrived"]).drop("arrived")
     with store.commit() as commit:
         side_by_side(
             store.spark,

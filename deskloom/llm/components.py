@@ -17,8 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from deskloom.operators.joins import splittable
-from deskloom.sources.scratch import pin, stage
+from deskloom.operators.joins import broadcast_if_small, splittable
+from deskloom.sources.scratch import pin
 
 LINKS_PER_BLOCK = 500_000
 
@@ -34,15 +34,15 @@ def component_ids(nodes: DataFrame, links: DataFrame, links_per_block: int = LIN
         # Read straight from a checkpoint, so that a task which is run again sees the same blocks.
         blocks = links.coalesce(math.ceil(left / links_per_block))
         factor = random.Random(len(steps)).getrandbits(64) | 1
-        contract = partial(_contract_blocks, size=links_per_block, factor=factor)
-        local = blocks.mapInArrow(contract, "node bigint, root bigint").groupBy("node")
+        merge = partial(_contract_blocks, size=links_per_block, factor=factor)
+        local = blocks.mapInArrow(merge, "node bigint, root bigint").groupBy("node")
         step = pin(local.agg(F.min("root").alias("root"), F.collect_set("root").alias("roots")))
         steps.append(step.select("node", "root"))
         links = step.select(F.col("root").alias("a"), F.explode("roots").alias("b")).where("a != b")
     if not steps:
         return nodes.withColumn("component_id", F.col("least_id"))
-    linked = stage(nodes.select("node", "least_id").join(reduce(_follow, reversed(steps)), "node"))
-    names = splittable(linked.groupBy("root").agg(F.min("least_id").alias("component_id")))
+    linked = pin(nodes.select("node", "least_id").join(reduce(_follow, reversed(steps)), "node"))
+    names = broadcast_if_small(linked.groupBy("root").agg(F.min("least_id").alias("component_id")))
     named = nodes.join(linked.join(names, "root").select("node", "component_id"), "node", "left")
     return named.withColumn("component_id", F.coalesce("component_id", "least_id"))
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from functools import partial
 from itertools import pairwise
@@ -21,6 +22,8 @@ from deskloom.sources.scratch import pin, stage
 # A filter that more vectors pass is cut into slices, and each pair of slices is verified on its own.
 SLICE_ROWS = 512
 
+_ROUNDING = 1e-9
+
 
 def near_duplicate_vectors(
     embeddings: DataFrame,
@@ -53,8 +56,10 @@ def near_duplicate_vectors(
     marks = {"filters": _filters(spark, caps, dimensions), "node": F.monotonically_increasing_id()}
     nodes = stage(distinct.withColumns(marks)).where(F.col("filters").isNotNull())
 
+    visits = _visits(nodes, min_cosine, slice_rows)
     verify = partial(_verify_tiles, dimensions=dimensions, min_cosine=min_cosine)
-    found = pin(_tiles(nodes, slice_rows).mapInArrow(verify, "node bigint, root bigint, links bigint"))
+    verified = _tiles(visits, slice_rows).mapInArrow(verify, "node bigint, root bigint, links bigint")
+    found = pin(verified.union(_links_in_tight_groups(visits)))
     n_links = F.coalesce("links", F.lit(0)) + F.col("copies") - 1
     classes = splittable(
         component_ids(nodes.drop("embedding", "filters"), found.select("node", "root"))
@@ -85,40 +90,83 @@ def _filters(spark: SparkSession, caps: CapFilters, dimensions: int) -> Column:
     return list_decode("embedding")
 
 
-def _visits(nodes: DataFrame) -> DataFrame:
-    """The `filter`s to which each `node` must travel, with their `count` of members. Only ids are joined.
+def _visits(nodes: DataFrame, min_cosine: float, slice_rows: int) -> DataFrame:
+    """The vectors that share a filter, each with the `visits` that it must make and its tight `group`, if any.
 
     A pair meets in many filters and is verified in the first, going by falling size. So a filter is
     needless if it has one member, or if all its members have the same earlier first filter, as nearly
-    all filters of a tight group do.
+    all filters of a group of near copies do. That is settled on ids, before any vector moves.
     """
     postings = nodes.select("node", F.explode("filters").alias("filter"))
-    shared = broadcast_if_small(pin(postings.groupBy("filter").count().where("count > 1")))
-    first = F.min(_order(F.col("count"), F.col("filter"))).over(Window.partitionBy("node"))["filter"]
-    visits = pin(postings.join(shared, "filter").withColumn("first", first))
+    shared = broadcast_if_small(postings.groupBy("filter").count().where("count > 1"))
+    visit = F.struct((-F.col("count")).alias("minus_members"), "filter")
+    first = F.min(visit).over(Window.partitionBy("node"))["filter"]
+    meetings = pin(postings.join(shared, "filter").withColumn("first", first))
     is_needed = (F.min("first") != F.max("first")) | (F.min("first") == F.col("filter"))
-    needed = visits.groupBy("filter").agg(is_needed.alias("is_needed")).where("is_needed")
-    return visits.join(broadcast_if_small(needed.select("filter")), "filter", "left_semi")
+    needed = meetings.groupBy("filter").agg(is_needed.alias("is_needed")).where("is_needed")
+    visitors = pin(
+        meetings.join(splittable(needed.select("filter")), "filter", "left_semi")
+        .groupBy("node")
+        .agg(F.sort_array(F.collect_list(visit)).alias("visits"))
+        .join(nodes.select("node", "copies", "embedding"), "node")
+    )
+    return _with_tight_groups(visitors, min_cosine, slice_rows)
+
+
+def _with_tight_groups(visitors: DataFrame, min_cosine: float, least_members: int) -> DataFrame:
+    """Add `group`: a vector's first filter, if that is crowded and the vector lies near its first member.
+
+    Near means within half the linking angle, so all vectors of a group link without being compared.
+    """
 
+    def dot(left: str, right: str) -> Column:
+        return F.expr(f"aggregate(zip_with({left}, {right}, (a, b) -> double(a) * b), 0D, (sum, x) -> sum + x)")
 
-def _order(count: Column, number: Column) -> Column:
-    return F.struct((-count).alias("smallness"), number.alias("filter"))
+    first = F.col("visits")[0]
+    visitors = visitors.withColumn("group", F.when(-first["minus_members"] > least_members, first["filter"]))
+    members = visitors.where(F.isnotnull("group"))
+    centres = members.groupBy("group").agg(F.min_by("embedding", "node").alias("centre"))
+    lengths = F.sqrt(dot("embedding", "embedding") * dot("centre", "centre"))
+    is_near = dot("embedding", "centre") > (math.sqrt((1 + min_cosine) / 2) + _ROUNDING) * lengths
+    joined = visitors.join(splittable(centres), "group", "left")
+    return pin(joined.withColumn("group", F.when(is_near, F.col("group"))).drop("centre"))
 
 
-def _tiles(nodes: DataFrame, slice_rows: int) -> DataFrame:
-    """One row for each pair of slices of each needed filter, with the `members` of both."""
-    visit = F.struct(_order(F.col("count"), F.col("filter")).alias("filter"), F.ceil(F.col("count") / slice_rows))
-    visits = _visits(nodes).groupBy("node").agg(F.collect_list(visit).alias("visits"))
-    own = F.pmod(F.hash("node"), F.col("slices"))
-    earlier = F.filter(F.col("visits.filter"), lambda other: other < F.col("filter"))["filter"]
-    member = F.struct("node", "copies", "embedding", own.alias("slice"), earlier.alias("earlier"))
+def _links_in_tight_groups(visits: DataFrame) -> DataFrame:
+    members = visits.where(F.isnotnull("group"))
+    totals = members.groupBy("group").agg(F.min("node").alias("root"), F.sum("copies").alias("total"))
+    return members.join(broadcast_if_small(totals), "group").selectExpr("node", "root", "total - copies AS links")
+
+
+def _tiles(visits: DataFrame, slice_rows: int) -> DataFrame:
+    """One row for each pair of slices of each filter that must be compared, with the `members` of both.
+
+    The largest tight group in a filter is its core, whose slices meet only those of the other members.
+    """
+    members = visits.select("*", F.posexplode("visits").alias("place", "visit")).select("*", "visit.*")
+    in_groups = members.where(F.isnotnull("group")).groupBy("filter", "group").count()
+    cores = in_groups.groupBy("filter").agg(F.max(F.struct("count", "group")).alias("core"))
+    in_core, core_rows = F.col("group") == F.col("core.group"), F.coalesce("core.count", F.lit(0))
+    outer, inner = (F.ceil(rows / slice_rows) for rows in (-F.col("minus_members") - core_rows, core_rows))
+    own = F.when(in_core, outer + F.pmod(F.hash("node"), inner)).otherwise(F.pmod(F.hash("node"), outer))
+    partners = F.when(in_core, outer).otherwise(outer + inner)
+    tile = "filter", "low", "high"
+    member = F.struct(
+        "node",
+        "copies",
+        "embedding",
+        F.coalesce("group", -1 - F.col("node")).alias("group"),
+        own.alias("slice"),
+        F.slice("visits.filter", F.lit(1), "place").alias("earlier"),
+    )
     return (
-        nodes.select("node", "copies", "embedding")
-        .join(visits, "node")
-        .select("*", F.inline("visits").alias("filter", "slices"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)))
-        .groupBy("filter", F.least(own, "other").alias("low"), F.greatest(own, "other").alias("high"))
-        .agg(F.collect_list(member).alias("members"))
+        members.join(broadcast_if_small(cores), "filter", "left")
+        .withColumn("other", F.explode(F.when(partners > 0, F.sequence(F.lit(0), partners - 1))))
+        .select("filter", F.least(own, "other"), F.greatest(own, "other"), member)
+        .toDF(*tile, "member")
+        .repartition(*tile)
+        .groupBy(*tile)
+        .agg(F.collect_list("member").alias("members"))
     )
 
 
@@ -128,7 +176,7 @@ def _verify_tiles(
     """For each linked member of a tile, its number of links there and a root; pairs are not written out."""
     for batch in batches:
         members = batch["members"].flatten()
-        nodes, copies, slices = (members.field(name).to_numpy() for name in ("node", "copies", "slice"))
+        nodes, copies, groups, slices = (members.field(n).to_numpy() for n in ("node", "copies", "group", "slice"))
         values = matrix(members.field("embedding"), dimensions)
         lengths = np.sqrt(squared_lengths(values))
         spans = pairwise(offsets_of(list_lengths(batch["members"])))
@@ -136,6 +184,7 @@ def _verify_tiles(
         for (start, end), low, high in zip(spans, batch["low"].to_numpy(), batch["high"].to_numpy()):
             left, right = (start + np.flatnonzero(slices[start:end] == side) for side in (low, high))
             linked = values[left] @ values[right].T / np.outer(lengths[left], lengths[right]) >= min_cosine
+            linked &= groups[left, None] != groups[right]
             if low == high:
                 linked &= left[:, None] < right
             if not linked.any():

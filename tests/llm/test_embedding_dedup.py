@@ -6,7 +6,7 @@ from functools import reduce
 import numpy as np
 import pytest
 
-from deskloom.llm import cap_filters, queries
+from deskloom.llm import cap_filters, embedding_dedup, queries
 from deskloom.llm.embedding_dedup import near_duplicate_vectors
 from deskloom.llm.vectors import unit
 from tests.llm.corpus import EMBEDDINGS, least_reachable, with_clashing_columns
@@ -49,7 +49,8 @@ def test_chains_copies_and_a_sliced_crowd_match_brute_force(spark):
     draw = np.random.default_rng(2)
     lone = unit(draw.standard_normal((400, 48)))
     second = at_cosine(lone[:40], 0.93, draw)
-    crowd = at_cosine(np.repeat(lone[50:51], 250, axis=0), 0.97, draw)
+    rings = {0.95: 50, 0.975: 50, 0.999: 300}
+    crowd = np.vstack([at_cosine(np.repeat(lone[50:51], rows, axis=0), cosine, draw) for cosine, rows in rings.items()])
     misses = at_cosine(lone[100:140], 0.895, draw)
     copies = np.repeat(np.vstack([lone[60], crowd[0]]), 30, axis=0)
     parts = [lone, second, at_cosine(second, 0.93, draw), crowd, misses, copies, 3 * lone[70:75]]
@@ -59,6 +60,22 @@ def test_chains_copies_and_a_sliced_crowd_match_brute_force(spark):
     assert tuples(near_duplicate_vectors(rows, slice_rows=40)) == brute_force(ids, vectors)
 
 
+def test_a_third_of_the_rows_as_near_copies_is_counted_without_comparing_its_pairs(spark, monkeypatch):
+    draw, compared, tiles = np.random.default_rng(3), [], embedding_dedup._tiles
+
+    def noting(visits, slice_rows):
+        made = tiles(visits, slice_rows)
+        compared.append(made.selectExpr("explode(members)").count())
+        return made
+
+    monkeypatch.setattr(embedding_dedup, "_tiles", noting)
+    vectors = unit(draw.standard_normal((9000, 64)))
+    vectors[:3000] = at_cosine(np.repeat(vectors[:1], 3000, axis=0), 0.999, draw)
+    found = near_duplicate_vectors(frame(spark, EMBEDDINGS, list(enumerate(vectors.tolist()))), slice_rows=50)
+    assert tuples(found, "n_links", "component_id") == [(0, n) for n in range(3000, 9000)] + [(2999, 0)] * 3000
+    assert compared[0] < 3 * len(vectors)
+
+
 def test_the_embeddings_table_matches_brute_force(spark, usual_dir):
     rows = stored(usual_dir, "embeddings")
     expected = brute_force([row["vec_id"] for row in rows], np.array([row["embedding"] for row in rows]))

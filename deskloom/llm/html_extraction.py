@@ -2,14 +2,13 @@
 
 All pages of a host are aligned into a wrapper, which knows for every text slot whether its text is
 fixed, how much of it is links, and how long it is on average. A page is then aligned with its
-wrapper. What the markup declares as furniture goes, as does the site's fixed text; the article is
-the declared one, or else the element in which the host's varying prose is concentrated.
+wrapper, and those figures decide which of its slots make up the article.
 """
 
 from __future__ import annotations
 
 import zlib
-from collections.abc import Iterator, Set
+from collections.abc import Iterator
 from functools import lru_cache, partial
 
 import pyarrow as pa
@@ -18,9 +17,10 @@ from pyspark.sql import functions as F
 
 from deskloom.functions.expressions import ColumnOrName
 from deskloom.llm.batches import limit_batches, sorted_groups, utf8
-from deskloom.llm.html_tokens import ARTICLE, FURNITURE, HEADER, HEADINGS, MAIN, read_page
+from deskloom.llm.html_article import article_slots
+from deskloom.llm.html_tokens import read_page
 from deskloom.llm.rows import packed, unpacked
-from deskloom.llm.wrappers import GROUP_TAG, TEXT, Node, align, dumps, generalise, loads, prune
+from deskloom.llm.wrappers import Node, align, dumps, generalise, loads, prune
 from deskloom.operators.joins import broadcast_if_small
 from deskloom.sources.scratch import stage
 
@@ -28,16 +28,9 @@ from deskloom.sources.scratch import stage
 WRAPPER_NODES = 2000
 # The layouts of one host are aligned in this many separate groups, whose wrappers are then merged.
 GROUPS_PER_HOST = 256
-# Text counts as the site's own once it was the same on this many pages, and on nearly all of a layout.
-FIXED_TEXT_PAGES = 3
-FIXED_TEXT_SHARE = 0.9
 
 _LAYOUTS = "host string, place bigint, wrapper string"
 _LAYOUTS_HELD_PER_TASK = 500
-_LINKED_PER_PLAIN = 4
-_HEADLINE_WEIGHT = 4
-_LEAST_FLOW_SHARE = 0.25
-_PROSE_TAGS = HEADINGS - {"h1"} | {"p"}
 
 
 def host_of(url: ColumnOrName) -> Column:
@@ -94,15 +87,7 @@ def main_text(html: str, wrapper: Node | None = None) -> str:
     page, blocks = read_page(html)
     if wrapper:
         _adopt_figures(page, wrapper)
-    _drop_furniture(page, _prose(page), in_content=False)
-    fixed = _fixed_text(page)
-    article = _article(page, fixed)
-    # A declared article that is mostly the same on every page was copied, and is no template.
-    is_copy = article.token.role == ARTICLE and 2 * _prose(article, fixed) < _prose(article)
-    slots = list(_content_slots(article, set() if is_copy else fixed))
-    if not _headlines(article):
-        slots += [slot for slot in _headlines(page) if slot.plain and slot not in fixed and slot not in slots]
-    return " ".join(blocks[place] for place in sorted(place for slot in slots for place in slot.blocks))
+    return " ".join(blocks[place] for place in sorted(place for slot in article_slots(page) for place in slot.blocks))
 
 
 def _decoded(html: bytes) -> str:
@@ -146,89 +131,9 @@ def _as_batch(wrappers: dict[tuple[str, int], Node]) -> pa.RecordBatch:
 
 def _adopt_figures(own: Node, known: Node) -> None:
     own.pages, own.plain, own.linked = known.pages, known.plain, known.linked
+    own.repeated |= known.repeated
     own.fixed = own.fixed if own.fixed == known.fixed else None
     if own.children:
         for known_child, own_child in align(known.children, own.children):
             if known_child and own_child:
                 _adopt_figures(own_child, known_child)
-
-
-def _prose(node: Node, ignored: Set[Node] = frozenset()) -> float:
-    """The characters outside links that the slots below `node` hold on an average page."""
-    return sum(slot.plain / slot.pages for slot in node.slots() if slot not in ignored)
-
-
-def _headlines(node: Node) -> list[Node]:
-    return [slot for inner in node.walk() if inner.token.tag == "h1" for slot in inner.slots()]
-
-
-def _drop_furniture(node: Node, page_prose: float, in_content: bool) -> None:
-    """Remove what is declared as furniture, unless it frames the content, as a page-wide form does."""
-
-    def stays(child: Node) -> bool:
-        if child.token.role not in (HEADER, FURNITURE):
-            return True
-        headlines = _headlines(child)
-        varies = any(slot.pages > 1 and slot.fixed is None for slot in headlines)
-        if child.token.role == HEADER and (in_content or varies):
-            return True
-        holds_main = any(inner.token.role == MAIN for inner in child.walk())
-        return holds_main or (bool(headlines) and 2 * _prose(child, set(headlines)) > page_prose)
-
-    node.children = list(filter(stays, node.children))
-    for child in node.children:
-        _drop_furniture(child, page_prose, in_content or child.token.role in (ARTICLE, MAIN))
-
-
-def _fixed_text(page: Node) -> set[Node]:
-    """The slots that stay the same while the body varies. Mere copies of one page have none."""
-    slots = page.slots()
-    body = max(slots, key=lambda slot: (slot.fixed is None, slot.plain / slot.pages), default=None)
-    if body is None or body.fixed is not None:
-        return set()
-    needed = max(FIXED_TEXT_PAGES, FIXED_TEXT_SHARE * body.pages)
-    return {slot for slot in slots if slot.fixed is not None and slot.pages >= needed}
-
-
-def _article(page: Node, fixed: Set[Node]) -> Node:
-    """The declared article, or else the innermost element that holds the headline's or the most varying prose."""
-    varying = partial(_prose, ignored=fixed)
-    region = max((node for node in page.walk() if node.token.role == MAIN), key=varying, default=page)
-    headlines = {slot for slot in _headlines(region) if slot.plain and slot not in fixed}
-
-    def claim(node: Node) -> float:
-        # Comments and teasers can outweigh the article, but they do not stand under its headline.
-        is_headed = not headlines.isdisjoint(node.slots())
-        return _prose(node, fixed | headlines) * (_HEADLINE_WEIGHT if is_headed else 1)
-
-    if declared := [node for node in region.walk() if node.token.role == ARTICLE]:
-        return max(declared, key=claim)
-    while region.children and not any(_is_paragraph(child) and varying(child) for child in region.children):
-        heaviest = max(region.children, key=claim)
-        if heaviest.token.tag in (TEXT.tag, GROUP_TAG) or 2 * claim(heaviest) <= sum(map(claim, region.children)):
-            break
-        region = heaviest
-    # Where paragraphs carry the text, the named boxes between and after them are inserts.
-    flow = [child for child in region.children if not _is_named_box(child)]
-    if sum(_prose(child, fixed | headlines) for child in flow) > _LEAST_FLOW_SHARE * varying(region):
-        region.children = flow
-    return region
-
-
-def _is_named_box(node: Node) -> bool:
-    return node.token.tag in ("div", "section") and node.token.label.startswith(".") and not _headlines(node)
-
-
-def _is_paragraph(node: Node) -> bool:
-    return node.token.tag in _PROSE_TAGS and (node.repeated or not node.token.label)
-
-
-def _content_slots(node: Node, fixed: Set[Node]) -> Iterator[Node]:
-    """The slots of the article but for lists of links and fixed text. Headings may be either."""
-    for child in node.children:
-        if child.token != TEXT:
-            yield from _content_slots(child, fixed)
-            continue
-        is_menu = child.linked > _LINKED_PER_PLAIN * child.plain and node.token.tag != "p"
-        if node.token.tag in HEADINGS or not (is_menu or child in fixed):
-            yield child

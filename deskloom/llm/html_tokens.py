@@ -8,7 +8,7 @@ from html import unescape
 
 from deskloom.llm.wrappers import TEXT, Node, Token, fold_repeats
 
-ARTICLE, MAIN, HEADER, FURNITURE = "article", "main", "header", "furniture"
+ARTICLE, MAIN, HEADER, FURNITURE, PROSE = "article", "main", "header", "furniture", "prose"
 
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # Elements that break the flow of text. All others are read as part of the text around them.
@@ -52,8 +52,19 @@ _FURNITURE_WORDS = frozenset(
     overlay pager pagination popular popup promo recommended related share sharing sidebar signup social
     sponsor sponsored subscribe toolbar trending widget""".split()
 )
+# Words for the parts of an article that often stand outside its body.
+_PROSE_WORDS = frozenset("abstract caption dek intro introduction lead lede pullquote standfirst subtitle".split())
+_NAMED = ((_FURNITURE_WORDS, FURNITURE), (_HEADER_WORDS, HEADER), (_PROSE_WORDS, PROSE))
+# Class names that give a state or a topic, such as `has-comments` or `tag-social`, and not what an element is.
+_MODIFIER = re.compile(
+    "(category|format|has|is|no|status|tag|with|without)[-_].*|.*[-_](closed|disabled|enabled|open)"
+)
 
-_NAMELESS_BOX = Token("div")
+# The ids of these are mostly anchors made from the words of one page.
+_ANCHORED = HEADINGS | {"p", "section"}
+_NAMELESS_BOXES = Token("div"), Token("td")
+# Ends the label of an element that holds a headline, so that it is no repeat of its neighbours.
+_HEADED = "!"
 # Elements nested deeper than this still break the text, but count as part of their ancestor.
 _MAX_DEPTH = 60
 
@@ -155,11 +166,13 @@ class _Reader:
         """End the innermost element. One without text leaves no token, unless it is an article."""
         node = self.open.pop()
         if node.children or node.token.role == ARTICLE:
-            if node.token == _NAMELESS_BOX:
+            if node.token in _NAMELESS_BOXES:
                 # Nameless boxes are told apart by what they begin with.
                 first = node.children[0]
                 opening = "a" if first.linked > first.plain else first.token.tag
                 node.token = node.token._replace(label=f":{opening}")
+            if any(child.token.tag == "h1" or child.token.label.endswith(_HEADED) for child in node.children):
+                node.token = node.token._replace(label=node.token.label + _HEADED)
             node.children = fold_repeats(node.children)
             self.open[-1].children.append(node)
         return self.tags.pop()
@@ -169,14 +182,16 @@ def _token(tag: str, attributes: str, by_name: bool = True) -> Token:
     if not attributes:
         return Token(tag, "", _DECLARED.get(tag, ""))
     values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
-    names = f"{values.get('class', '')} {values.get('id', '')}"
+    classes = [name for name in values.get("class", "").split() if not _MODIFIER.fullmatch(name)]
+    ids = [] if tag in HEADINGS else values.get("id", "").split()
+    names = " ".join(classes + ids)
     words = {word.lower() for word in _NAME_WORD.findall(names)} if by_name else set()
     claims = (values.get("role", "").lower(), values.get("itemprop", "").lower(), tag)
     role = next((_DECLARED[claim] for claim in claims if claim in _DECLARED), "")
     if "hidden" in values or _INVISIBLE.search(values.get("style", "")) or words & _COMMENT_WORDS:
         role = FURNITURE
     elif not role and tag != "h1":
-        role = FURNITURE if words & _FURNITURE_WORDS else HEADER if words & _HEADER_WORDS else ""
+        role = next((meaning for known, meaning in _NAMED if words & known), "")
+    label = "".join(f".{name}" for name in (classes if classes or tag in _ANCHORED else ids))
     # Long numbers are left out of the label, as they mostly count the pages.
-    label = "".join(f".{re.sub('[0-9]{3,}', '', name)}" for name in names.split()[:1])
-    return Token(tag, label, role)
+    return Token(tag, re.sub("[0-9]{3,}", "", label), role)

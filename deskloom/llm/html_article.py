@@ -26,7 +26,7 @@ _EXHIBITS = frozenset({"blockquote", "figure", "pre", "table"})
 _FLOW = HEADINGS | _EXHIBITS | {TEXT.tag, "address", "details", "dl", "hgroup", "ol", "p", "ul"}
 
 
-def article_slots(page: Node) -> list[Node]:
+def article_slots(page: Node) -> set[Node]:
     """The slots of the article. `page` is used up."""
     _ungroup(page)
     _drop_furniture(page, _prose(page), in_content=False)
@@ -40,8 +40,8 @@ def article_slots(page: Node) -> list[Node]:
     path = judge.path_to_body(declared) if declared else judge.from_headline(judge.path_to_body(region))
     for node, body in zip_longest(path, path[1:]):
         judge.trim(node, body, is_declared=bool(declared))
-    slots = list(judge.content(path[0]))
-    return slots if _headlines(path[0]) else [*slots, *judge.headlines]
+    slots = set(judge.content(path[0]))
+    return slots if _headlines(path[0]) else slots | judge.headlines
 
 
 @dataclass(frozen=True)

@@ -113,8 +113,9 @@ def test_a_pruned_wrapper_loses_no_text():
         ("<pre>x <span class=comment># note</span></pre>", "x # note"),
         ("<nav><a href=/>Home</a></nav><article></article><div>elsewhere</div>", ""),
         ("<div>" * 5000 + "deep", "deep"),
+        ("<h1><article>once", "once"),
     ],
-    ids=range(7),
+    ids=range(8),
 )
 def test_malformed_and_tricky_markup(page, text):
     assert main_text(page) == text

@@ -36,8 +36,10 @@ def broadcast_if_small(lookup: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYT
     if _estimated_bytes(lookup) * _COMPRESSION_MARGIN <= limit_bytes:
         return F.broadcast(lookup)
     lookup = pin(lookup)
-    size = lookup.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
-    return F.broadcast(lookup) if size <= limit_bytes else splittable(lookup)
+    # One task for each core, as most partitions of a small lookup are nearly empty.
+    gathered = lookup.coalesce(lookup.sparkSession.sparkContext.defaultParallelism)
+    size = gathered.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+    return F.broadcast(gathered) if size <= limit_bytes else splittable(lookup)
 
 
 def splittable(lookup: DataFrame) -> DataFrame:

@@ -17,15 +17,15 @@ from deskloom.llm.batches import offsets_of
 from deskloom.llm.vectors import unit
 
 # The filters of one code that an average vector passes. Those of one code overlap, so few are best.
-FILTERS_PER_CODE = 1
-# The vectors that an average filter lets through by chance. Most vectors are alone in most filters.
-CHANCE_LOAD = 0.003
+FILTERS_PER_CODE = 0.25
+# The vectors that an average filter lets through by chance. The wider the caps, the fewer a vector needs.
+CHANCE_LOAD = 128
 
-_MAX_CODEBOOK_WORDS = 1024
-_MIN_CODEBOOK_WORDS = 64
+_MAX_CODEBOOK_WORDS = 128
+_MIN_CODEBOOK_WORDS = 8
 _MIN_BLOCK_WIDTH = 16
-_TRIAL_PAIRS = 4000
-_DECODED_AT_ONCE = 1024
+_TRIAL_PAIRS = 8000
+_DECODED_AT_ONCE = 2048
 
 
 class ProductCode(NamedTuple):
@@ -87,16 +87,18 @@ def random_code(blocks: int, width: int, words: int, random: np.random.Generator
     return ProductCode(random.permutation(blocks * width).reshape(blocks, width), codebooks.transpose(0, 2, 1))
 
 
-def design_filters(dimensions: int, vectors: int, cosine: float, recall: float, seed: int) -> CapFilters:
+def design_filters(
+    dimensions: int, vectors: int, cosine: float, recall: float, seed: int, chance_load: float = CHANCE_LOAD
+) -> CapFilters:
     """As many codes as it takes for a pair at `cosine` to pass a common filter with chance `recall`.
 
-    The number of directions grows with `vectors`, so that chance meetings stay rare. The rotation is
-    random, so simulated pairs at that angle stand for any pair of the data.
+    The number of directions grows with `vectors`, so that a filter keeps its `chance_load`. The rotation
+    is random, so simulated pairs at that angle stand for any pair of the data.
     """
     if not (0 < cosine <= 1 and 0 < recall < 1):
         raise ValueError("the cosine must be in (0, 1] and the recall in (0, 1)")
     random = np.random.default_rng(seed)
-    directions = max(vectors, 1) * FILTERS_PER_CODE / CHANCE_LOAD
+    directions = max(vectors, 1) * FILTERS_PER_CODE / chance_load
     blocks = max(math.ceil(math.log(directions, _MAX_CODEBOOK_WORDS)), 2)
     words = max(math.ceil(directions ** (1 / blocks)), _MIN_CODEBOOK_WORDS)
     width = max(math.ceil(dimensions / blocks), _MIN_BLOCK_WIDTH)

@@ -1,27 +1,35 @@
-"""Near-duplicate embeddings: join vectors on the spherical-cap filters they pass, then verify."""
+"""Near-duplicate embeddings: join vectors on the spherical-cap filters they pass, then verify.
+
+Only ids and short sign sketches take part in the join. Within a filter, the sketches tell the vectors
+that may be close from those that came by chance. Only the former, a meeting, are fetched and compared.
+"""
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
 from functools import partial
-from itertools import pairwise
+from itertools import islice, pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from deskloom.llm.batches import Shared, limit_batches, list_lengths, offsets_of
-from deskloom.llm.cap_filters import CapFilters, design_filters
+from deskloom.llm.batches import Shared, limit_batches, list_lengths, offsets_of, sorted_groups
+from deskloom.llm.cap_filters import CHANCE_LOAD, CapFilters, design_filters
 from deskloom.llm.components import component_ids, spanning_stars
+from deskloom.llm.sign_sketches import SignSketches, design_sketches, near_pairs
 from deskloom.llm.vectors import matrix, squared_lengths, unit, usable, usual_length
-from deskloom.operators.joins import broadcast_if_small, splittable
+from deskloom.operators.joins import broadcast_if_small, splittable, with_membership
 from deskloom.sources.scratch import pin, stage
 
-# A filter that more vectors pass is cut into slices, and each pair of slices is verified on its own.
+# A filter that more vectors pass is crowded. It is cut into slices, and each pair of them is verified apart.
 SLICE_ROWS = 512
 
+# The share of the allowed misses that the sketches may cause; the filters have the rest.
+_SKETCH_MISSES = 0.1
+_MEETINGS_PER_BATCH = 1000
 _ROUNDING = 1e-9
 
 
@@ -42,27 +50,36 @@ def near_duplicate_vectors(
     nothing if it is null, zero, not of the commonest length, or has a null or non-finite component.
     A row with a null id links but is never kept. Other columns are ignored; no rows give no rows.
     """
+    if not (0 < min_cosine <= 1 and 0 < recall < 1 and slice_rows > 0):
+        raise ValueError("min_cosine must be in (0, 1], the recall in (0, 1) and slice_rows positive")
     spark = embeddings.sparkSession
     limit_batches(spark)
     halves = (F.xxhash64(F.lit(half), F.array_size("embedding"), "embedding") for half in (1, 2))
     rows = embeddings.select("vec_id", "embedding", F.struct(*halves).alias("digest"))
     dimensions, count = usual_length(rows, "embedding")
-    caps = design_filters(dimensions, count, min_cosine, recall, seed)
+    sketch_misses, chance_load = _SKETCH_MISSES * (1 - recall), CHANCE_LOAD * slice_rows / SLICE_ROWS
+    caps = design_filters(dimensions, count, min_cosine, recall + sketch_misses, seed, chance_load)
+    sketches = design_sketches(dimensions, min_cosine, 1 - sketch_misses, seed)
     distinct = rows.groupBy("digest").agg(
         F.first("embedding").alias("embedding"),
         F.count("*").alias("copies"),
         F.min("vec_id").alias("least_id"),
     )
-    marks = {"filters": _filters(spark, caps, dimensions), "node": F.monotonically_increasing_id()}
-    nodes = stage(distinct.withColumns(marks)).where(F.col("filters").isNotNull())
-
-    visits = _visits(nodes, min_cosine, slice_rows)
+    coded = distinct.withColumn("codes", _codes(Shared(spark, (caps, sketches)), dimensions))
+    nodes = stage(coded.select(*distinct.columns, "codes.*", F.monotonically_increasing_id().alias("node")))
+    nodes = nodes.where(F.isnotnull("filters"))
+
+    meetings = _meetings(nodes, sketches.radius, slice_rows)
+    visitors = nodes.select("node", "copies", "embedding").join(broadcast_if_small(_visits(meetings)), "node")
+    leaders, angle = _leaders(visitors, slice_rows), math.acos(min_cosine)
+    visitors = _with_tight_groups(visitors, leaders, angle)
+    tiles = _tiles(_members(visitors, leaders, angle), slice_rows)
     verify = partial(_verify_tiles, dimensions=dimensions, min_cosine=min_cosine)
-    verified = _tiles(visits, slice_rows).mapInArrow(verify, "node bigint, root bigint, links bigint")
-    found = pin(verified.union(_links_in_tight_groups(visits)))
+    verified = tiles.mapInArrow(verify, "node bigint, root bigint, links bigint")
+    found = pin(verified.union(_links_in_tight_groups(visitors)))
     n_links = F.coalesce("links", F.lit(0)) + F.col("copies") - 1
     classes = splittable(
-        component_ids(nodes.drop("embedding", "filters"), found.select("node", "root"))
+        component_ids(nodes.drop("embedding", "filters", "sketch"), found.select("node", "root"))
         .join(found.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
         .select("digest", "component_id", n_links.alias("n_links"))
     )
@@ -75,94 +92,161 @@ def near_duplicate_vectors(
     )
 
 
-def _filters(spark: SparkSession, caps: CapFilters, dimensions: int) -> Column:
-    """The filters that `embedding` passes; null if it cannot be compared."""
-    shared = Shared(spark, caps)
+def _codes(design: Shared[tuple[CapFilters, SignSketches]], dimensions: int) -> Column:
+    """The `filters` that `embedding` passes and its `sketch`; both null if it cannot be compared."""
 
-    @F.arrow_udf("array<bigint>")
+    @F.arrow_udf("filters array<bigint>, sketch array<bigint>")
     def list_decode(vectors: pa.Array) -> pa.Array:
         positions, values = usable(vectors, dimensions)
-        rows, filters = shared.value.passed_by(unit(values))
-        offsets = offsets_of(np.bincount(positions[rows], minlength=len(vectors)))
-        unusable = np.isin(np.arange(len(vectors)), positions, invert=True)
-        return pa.ListArray.from_arrays(offsets, filters, mask=pa.array(unusable))
+        unusable = pa.array(np.isin(np.arange(len(vectors)), positions, invert=True))
+
+        def as_lists(owners: np.ndarray, items: np.ndarray) -> pa.Array:
+            offsets = offsets_of(np.bincount(owners, minlength=len(vectors)))
+            return pa.ListArray.from_arrays(offsets, items, mask=unusable)
+
+        (caps, sketches), units = design.value, unit(values)
+        rows, filters = caps.passed_by(units)
+        words = sketches.of(units)
+        lists = as_lists(positions[rows], filters), as_lists(positions.repeat(words.shape[1]), words.ravel())
+        return pa.StructArray.from_arrays(lists, ["filters", "sketch"])
 
     return list_decode("embedding")
 
 
-def _visits(nodes: DataFrame, min_cosine: float, slice_rows: int) -> DataFrame:
-    """The vectors that share a filter, each with the `visits` that it must make and its tight `group`, if any.
+def _meetings(nodes: DataFrame, radius: int, slice_rows: int) -> DataFrame:
+    """Each `node` with every `meeting` in which it may find a link, and the `count` of its members.
+
+    A meeting is a part of a filter that near sketches connect. It is named by its members, so it is held
+    once however many filters give it. A crowded filter fits no task, and is one meeting as it stands.
+    """
+    postings = nodes.select("node", "sketch", F.explode("filters").alias("filter"))
+    crowded = broadcast_if_small(postings.groupBy("filter").count().where(F.col("count") > slice_rows))
+    # Negative, unlike the number of any filter.
+    name = F.bitwise_not(F.shiftrightunsigned(F.xxhash64("nodes"), 1))
+    screened = (
+        postings.join(crowded, "filter", "left_anti")
+        .repartition("filter")
+        .sortWithinPartitions("filter")
+        .mapInArrow(partial(_screen_filters, radius=radius), "nodes array<bigint>")
+        .distinct()
+        .withColumns({"meeting": name, "count": F.size("nodes")})
+        .select(F.explode("nodes").alias("node"), "meeting", "count")
+    )
+    return screened.union(postings.join(crowded, "filter").select("node", "filter", "count"))
+
+
+def _screen_filters(batches: Iterator[pa.RecordBatch], radius: int) -> Iterator[pa.RecordBatch]:
+    """The sorted `nodes` of every meeting, from postings that are sorted by filter."""
+
+    def meetings() -> Iterator[np.ndarray]:
+        for _, pieces in sorted_groups(batches, "filter"):
+            postings = pa.concat_batches(list(pieces))
+            nodes = postings["node"].to_numpy()
+            a, b = near_pairs(postings["sketch"].flatten().to_numpy().reshape(len(nodes), -1), radius)
+            if len(a):
+                ends, roots = spanning_stars(nodes[a], nodes[b])
+                yield from (ends[roots == root] for root in np.unique(roots))
+
+    found = meetings()
+    while some := list(islice(found, _MEETINGS_PER_BATCH)):
+        yield pa.record_batch([pa.array(some, pa.list_(pa.int64()))], names=["nodes"])
 
-    A pair meets in many filters and is verified in the first, going by falling size. So a filter is
-    needless if it has one member, or if all its members have the same earlier first filter, as nearly
-    all filters of a group of near copies do. That is settled on ids, before any vector moves.
+
+def _visits(meetings: DataFrame) -> DataFrame:
+    """Each `node` with the `visits` that it must make to meetings, largest first.
+
+    A pair can share many meetings and is verified in the first. So a meeting is needless if all its
+    members have the same earlier first one, as most meetings of a group of near copies do.
     """
-    postings = nodes.select("node", F.explode("filters").alias("filter"))
-    shared = broadcast_if_small(postings.groupBy("filter").count().where("count > 1"))
-    visit = F.struct((-F.col("count")).alias("minus_members"), "filter")
-    first = F.min(visit).over(Window.partitionBy("node"))["filter"]
-    meetings = pin(postings.join(shared, "filter").withColumn("first", first))
-    is_needed = (F.min("first") != F.max("first")) | (F.min("first") == F.col("filter"))
-    needed = meetings.groupBy("filter").agg(is_needed.alias("is_needed")).where("is_needed")
-    visitors = pin(
-        meetings.join(splittable(needed.select("filter")), "filter", "left_semi")
+    visit = F.struct((-F.col("count")).alias("minus_members"), "meeting")
+    meetings = pin(meetings.withColumn("first", F.min(visit).over(Window.partitionBy("node"))["meeting"]))
+    is_needed = (F.min("first") != F.max("first")) | (F.min("first") == F.col("meeting"))
+    needed = meetings.groupBy("meeting").agg(is_needed.alias("is_needed")).where("is_needed")
+    return (
+        meetings.join(splittable(needed.select("meeting")), "meeting", "left_semi")
         .groupBy("node")
         .agg(F.sort_array(F.collect_list(visit)).alias("visits"))
-        .join(nodes.select("node", "copies", "embedding"), "node")
     )
-    return _with_tight_groups(visitors, min_cosine, slice_rows)
 
 
-def _with_tight_groups(visitors: DataFrame, min_cosine: float, least_members: int) -> DataFrame:
-    """Add `group`: a vector's first filter, if that is crowded and the vector lies near its first member.
+def _leaders(visitors: DataFrame, slice_rows: int) -> DataFrame:
+    """Of the vectors that begin with the same crowded meeting, the one that meets the most others."""
+    first = F.col("visits")[0]
+    leader = F.struct(
+        F.expr("aggregate(visits.minus_members, 0L, (sum, x) -> sum + x)").alias("minus_met"),
+        F.col("node").alias("leader"),
+        F.col("embedding").alias("centre"),
+        F.col("visits.meeting").alias("meetings"),
+    )
+    crowds = visitors.where(-first["minus_members"] > slice_rows).groupBy(first["meeting"])
+    return broadcast_if_small(crowds.agg(F.min(leader).alias("best")).select("best.*"))
+
 
-    Near means within half the linking angle, so all vectors of a group link without being compared.
+def _with_tight_groups(visitors: DataFrame, leaders: DataFrame, angle: float) -> DataFrame:
+    """Add `group`: the best leader in a vector's first meeting, if it lies within half the linking `angle`.
+
+    All vectors of a group link by the triangle inequality, without being compared.
     """
+    attended = leaders.withColumn("first", F.explode("meetings")).groupBy("first")
+    best = attended.agg(F.min(F.struct("minus_met", "leader", "centre")).alias("best")).select("first", "best.*")
+    led = visitors.withColumn("first", F.col("visits")[0]["meeting"]).join(broadcast_if_small(best), "first", "left")
+    group = F.when(_cosine_to_centre() > math.cos(angle / 2) + _ROUNDING, F.col("leader"))
+    return pin(led.select(*visitors.columns, group.alias("group")))
+
 
+def _cosine_to_centre() -> Column:
     def dot(left: str, right: str) -> Column:
         return F.expr(f"aggregate(zip_with({left}, {right}, (a, b) -> double(a) * b), 0D, (sum, x) -> sum + x)")
 
-    first = F.col("visits")[0]
-    visitors = visitors.withColumn("group", F.when(-first["minus_members"] > least_members, first["filter"]))
-    members = visitors.where(F.isnotnull("group"))
-    centres = members.groupBy("group").agg(F.min_by("embedding", "node").alias("centre"))
-    lengths = F.sqrt(dot("embedding", "embedding") * dot("centre", "centre"))
-    is_near = dot("embedding", "centre") > (math.sqrt((1 + min_cosine) / 2) + _ROUNDING) * lengths
-    joined = visitors.join(splittable(centres), "group", "left")
-    return pin(joined.withColumn("group", F.when(is_near, F.col("group"))).drop("centre"))
+    return dot("embedding", "centre") / F.sqrt(dot("embedding", "embedding")) / F.sqrt(dot("centre", "centre"))
 
 
-def _links_in_tight_groups(visits: DataFrame) -> DataFrame:
-    members = visits.where(F.isnotnull("group"))
+def _links_in_tight_groups(visitors: DataFrame) -> DataFrame:
+    members = visitors.where(F.isnotnull("group"))
     totals = members.groupBy("group").agg(F.min("node").alias("root"), F.sum("copies").alias("total"))
     return members.join(broadcast_if_small(totals), "group").selectExpr("node", "root", "total - copies AS links")
 
 
-def _tiles(visits: DataFrame, slice_rows: int) -> DataFrame:
-    """One row for each pair of slices of each filter that must be compared, with the `members` of both.
+def _members(visitors: DataFrame, leaders: DataFrame, angle: float) -> DataFrame:
+    """The visits that need a comparison, each with the `outer_rows` and `core_rows` that its meeting has.
 
-    The largest tight group in a filter is its core, whose slices meet only those of the other members.
+    The largest tight group in a meeting is its core. It stays away unless another member is near enough
+    to its leader to link with any of it.
     """
-    members = visits.select("*", F.posexplode("visits").alias("place", "visit")).select("*", "visit.*")
-    in_groups = members.where(F.isnotnull("group")).groupBy("filter", "group").count()
-    cores = in_groups.groupBy("filter").agg(F.max(F.struct("count", "group")).alias("core"))
-    in_core, core_rows = F.col("group") == F.col("core.group"), F.coalesce("core.count", F.lit(0))
-    outer, inner = (F.ceil(rows / slice_rows) for rows in (-F.col("minus_members") - core_rows, core_rows))
+    members = visitors.select("*", F.posexplode("visits").alias("place", "visit")).select("*", "visit.*")
+    in_groups = members.where(F.isnotnull("group")).groupBy("meeting", F.col("group").alias("leader")).count()
+    cores = in_groups.groupBy("meeting").agg(F.max(F.struct("count", "leader")).alias("core"))
+    cores = cores.select("meeting", "core.*").join(leaders.select("leader", "centre"), "leader")
+    members = members.join(broadcast_if_small(cores), "meeting", "left")
+    in_core, size = F.expr("coalesce(group = leader, false)"), F.coalesce("count", F.lit(0))
+    is_close = ~in_core & (_cosine_to_centre() > math.cos(1.5 * angle) - _ROUNDING)
+    figures = {
+        "in_core": in_core,
+        "outer_rows": -F.col("minus_members") - size,
+        "core_rows": F.when(F.col("is_approached"), size).otherwise(0),
+    }
+    flagged = with_membership(members, members.where(is_close).select("meeting"), "is_approached")
+    return flagged.withColumns(figures).where("is_approached OR NOT in_core")
+
+
+def _tiles(members: DataFrame, slice_rows: int) -> DataFrame:
+    """One row for each pair of slices of a meeting, with the `members` of both. Core slices do not meet."""
+    in_core = F.col("in_core")
+    outer, inner = (F.ceil(F.col(rows) / slice_rows) for rows in ("outer_rows", "core_rows"))
     own = F.when(in_core, outer + F.pmod(F.hash("node"), inner)).otherwise(F.pmod(F.hash("node"), outer))
     partners = F.when(in_core, outer).otherwise(outer + inner)
-    tile = "filter", "low", "high"
+    tile = "meeting", "low", "high"
     member = F.struct(
         "node",
         "copies",
         "embedding",
         F.coalesce("group", -1 - F.col("node")).alias("group"),
         own.alias("slice"),
-        F.slice("visits.filter", F.lit(1), "place").alias("earlier"),
+        F.slice("visits.meeting", F.lit(1), "place").alias("earlier"),
     )
     return (
-        members.join(broadcast_if_small(cores), "filter", "left")
-        .withColumn("other", F.explode(F.when(partners > 0, F.sequence(F.lit(0), partners - 1))))
-        .select("filter", F.least(own, "other"), F.greatest(own, "other"), member)
+        members.withColumn("other", F.explode(F.sequence(F.lit(0), partners - 1)))
+        .select("meeting", F.least(own, "other"), F.greatest(own, "other"), member)
         .toDF(*tile, "member")
         .repartition(*tile)
         .groupBy(*tile)

@@ -6,7 +6,7 @@ from functools import reduce
 import numpy as np
 import pytest
 
-from deskloom.llm import cap_filters, embedding_dedup, queries
+from deskloom.llm import cap_filters, embedding_dedup, queries, sign_sketches
 from deskloom.llm.embedding_dedup import near_duplicate_vectors
 from deskloom.llm.vectors import unit
 from tests.llm.corpus import EMBEDDINGS, least_reachable, with_clashing_columns
@@ -45,6 +45,30 @@ def test_pairs_at_the_threshold_share_a_filter(dimensions, vectors):
     assert len({row for row, _ in left & right}) >= 0.995 * len(first)
 
 
+def test_a_vector_passes_few_filters():
+    units = unit(np.random.default_rng(4).standard_normal((1000, 64)))
+    rows, _ = cap_filters.design_filters(64, 50_000, cosine=0.9, recall=0.999, seed=7).passed_by(units)
+    assert len(rows) < 30 * len(units)
+
+
+@pytest.mark.parametrize("dimensions", [64, 768])
+def test_sketches_keep_pairs_at_the_threshold_and_reject_strangers(dimensions):
+    draw = np.random.default_rng(5)
+    sketches = sign_sketches.design_sketches(dimensions, cosine=0.9, recall=0.9999, seed=7)
+    first = unit(draw.standard_normal((500, dimensions)))
+    a, b = sign_sketches.near_pairs(sketches.of(np.vstack([first, at_cosine(first, 0.9, draw)])), sketches.radius)
+    assert list(zip(a, b)) == [(row, row + len(first)) for row in range(len(first))]
+
+
+def test_thousands_of_pairs_just_above_the_threshold_are_linked(spark):
+    draw = np.random.default_rng(6)
+    first = unit(draw.standard_normal((4000, 64)))
+    vectors = np.vstack([first, at_cosine(first, 0.9001, draw)])
+    found = tuples(near_duplicate_vectors(frame(spark, EMBEDDINGS, list(enumerate(vectors.tolist())))))
+    assert all(row[1:3] in [(1, row[0] % len(first)), (0, row[0])] for row in found)
+    assert sum(n_links for _, n_links, *_ in found) >= 0.997 * len(vectors)
+
+
 def test_chains_copies_and_a_sliced_crowd_match_brute_force(spark):
     draw = np.random.default_rng(2)
     lone = unit(draw.standard_normal((400, 48)))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from deskloom.functions.names import column_refs
-from deskloom.sources.scratch import pin
+from deskloom.sources.scratch import estimated_bytes, pin
 
 BROADCAST_LIMIT_BYTES = 32 * 1024 * 1024
 # Spark estimates a Parquet table by its compressed size; allow for this much growth in memory.
@@ -17,14 +17,10 @@ _MORE_THAN_ANY_PARTITIONS = 1 << 24
 _SMALL_TASK_BYTES = 2 * 1024 * 1024
 
 
-def _estimated_bytes(rows: DataFrame) -> int:
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-
-
 def spread(rows: DataFrame) -> DataFrame:
     """Share a small input among all cores before costly work on its text; leave a large one be."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if _estimated_bytes(rows) < cores * _SMALL_TASK_BYTES else rows
+    return rows.repartition(cores) if estimated_bytes(rows) < cores * _SMALL_TASK_BYTES else rows
 
 
 def broadcast_if_small(lookup: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
@@ -33,7 +29,7 @@ def broadcast_if_small(lookup: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYT
     Spark's estimate is far too high for anything made by a join or an aggregate, so such a lookup
     is computed once and measured. That spares the other side, with its chat texts, a shuffle.
     """
-    if _estimated_bytes(lookup) * _COMPRESSION_MARGIN <= limit_bytes:
+    if estimated_bytes(lookup) * _COMPRESSION_MARGIN <= limit_bytes:
         return F.broadcast(lookup)
     lookup = pin(lookup)
     # One task for each core, as most partitions of a small lookup are nearly empty.

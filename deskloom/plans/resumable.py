@@ -2,36 +2,23 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
-from functools import partial
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from deskloom.operators.joins import broadcast_if_small, latest_per_key
+from deskloom.operators.joins import broadcast_if_small
 from deskloom.operators.labelling import full_call_log, without_calls
 from deskloom.operators.ordering import first_rows
-from deskloom.plans.parallel import side_by_side
-from deskloom.plans.waves import Step, save_in_waves
-from deskloom.sources.scratch import pin
-from deskloom.sources.store import MAX_FOLDERS_TO_MERGE, Commit, Store
-
-# Writes what people or other tools need of some finished rows to a new folder.
-Export = Callable[[DataFrame, str], None]
+from deskloom.plans.saved_waves import Export, SavedWaves, failed, still_failed, succeeded
+from deskloom.plans.waves import Step, full_wave_rows, save_in_waves
+from deskloom.sources.store import Store
 
 
 class FailedCallsError(RuntimeError):
     """Some rows have no result yet, because their model calls failed."""
 
 
-def succeeded(rows: DataFrame) -> DataFrame:
-    return rows.where(F.col("error").isNull())
-
-
-def failed(rows: DataFrame) -> DataFrame:
-    return rows.where(F.col("error").isNotNull())
-
-
 def complete(rows: DataFrame, store: Store) -> DataFrame:
     """Return the saved `rows`, or fail if any is unfinished, so that no part is taken for the whole."""
     if count := failed(rows).count():
@@ -39,11 +26,6 @@ def complete(rows: DataFrame, store: Store) -> DataFrame:
     return rows
 
 
-def still_failed(failures: DataFrame, successes: DataFrame, key: str) -> DataFrame:
-    """The last failure of each `key` that has not succeeded since."""
-    return latest_per_key(failures, [key], ["calls"]).join(successes, key, "left_anti")
-
-
 def run_steps(
     work: DataFrame,
     steps: Sequence[Step],
@@ -61,61 +43,33 @@ def run_steps(
     with its `error`, and the next run goes on at the call that failed. Each export has one record for
     each finished row at all times.
 
+    A run of any length writes each row once, and so does a retry. An edit replaces the wave that holds
+    the row. Only waves below full size, which small later runs leave, are ever merged.
+
     `run_no` tells which run saved a row. With `max_rows`, this run stops after so many rows, in the
     order of the unique, non-null `key`.
     """
-
-    def save(rows: DataFrame, commit: Commit, replace: bool = False) -> None:
-        saved = succeeded((commit.replace if replace else commit.append)(dataset, rows))
-        if exports:
-            writes = (partial(write, saved, commit.folder(name, replace)) for name, write in exports.items())
-            side_by_side(store.spark, *writes)
-
-    def rewrite(rows: DataFrame) -> None:
-        with store.commit() as commit:
-            save(rows, commit, replace=True)
-
     settings = F.lit("\n".join(step.fingerprint for step in steps))
     carried = F.to_json(F.struct(*work.drop(steps[0].reads).columns))
     hashes = {"request_hash": F.xxhash64(settings, steps[0].reads), "row_hash": F.xxhash64(carried)}
     requests = work.withColumns(hashes)
-    pending, run_no, retries = without_calls(requests), 1, False
-    if store.has(dataset):
-        last_run, failures = store.read(dataset).agg(F.max("run_no"), F.count("error")).first()
-        run_no, retries = (last_run or 0) + 1, failures > 0
-        edited = _after_edits(_newest(store.read(dataset), key), requests, key)
-        if edited is not None:
-            rewrite(edited)
-        pending = _unfinished(pending, store.read(dataset), key)
+    saved, pending = SavedWaves(store, dataset, key, exports or {}), without_calls(requests)
+    earlier = saved.index()
+    if reached := earlier and saved.reached_by(work, earlier):
+        saved.apply_edits(requests, reached)
+        in_reach = F.col(key).between(min(wave.first_key for wave in reached), max(wave.last_key for wave in reached))
+        pending = _unfinished(pending, store.read(dataset).where(in_reach), key)
     if max_rows is not None:
         budget = first_rows(pending.select(key), max_rows, [key]).select(key)
         pending = pending.join(broadcast_if_small(budget), key, "left_semi").select(*pending.columns)
 
-    save_in_waves(pending.withColumn("run_no", F.lit(run_no)), steps, store, save, even_empty=run_no == 1)
-    if retries or len(store.folders(dataset)) > MAX_FOLDERS_TO_MERGE:
-        rewrite(_newest(store.read(dataset), key))
-    saved = store.read(dataset)
-    if run_no == 1:
-        return saved
-    return saved.join(broadcast_if_small(work.select(key)), key, "left_semi").select(*saved.columns)
-
-
-def _newest(saved: DataFrame, key: str) -> DataFrame:
-    """One row for each key. Only a failure is ever followed by another row."""
-    return succeeded(saved).unionByName(still_failed(failed(saved), succeeded(saved), key))
-
-
-def _after_edits(saved: DataFrame, requests: DataFrame, key: str) -> DataFrame | None:
-    """`saved` without the rows whose model input has changed, and with all other edits; None if no row has any."""
-    versions = [rows.select(key, F.struct("request_hash", "row_hash")) for rows in (saved, requests)]
-    edited = pin(versions[0].toDF(key, "old").join(versions[1].toDF(key, "new"), key).where("old != new"))
-    if edited.isEmpty():
-        return None
-    edited = broadcast_if_small(edited.select(key))
-    results = saved.select(key, "request_hash", *saved.drop(*requests.columns).columns)
-    still_valid = requests.join(edited, key, "left_semi").join(results, [key, "request_hash"])
-    rows = saved.join(edited, key, "left_anti").select(*saved.columns)
-    return rows.unionByName(still_valid, allowMissingColumns=True)
+    pending = pending.withColumn("run_no", F.lit(max((wave.last_run for wave in earlier), default=0) + 1))
+    save_in_waves(pending, steps, store, saved.save, key, even_empty=not store.has(dataset))
+    if not earlier:
+        return store.read(dataset)
+    saved.tidy(full_wave_rows(store.spark, steps))
+    rows = store.read(dataset)
+    return rows.join(broadcast_if_small(work.select(key)), key, "left_semi").select(*rows.columns)
 
 
 def _unfinished(fresh: DataFrame, saved: DataFrame, key: str) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 import time
 from collections.abc import Callable, Iterator, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deskloom.operators.labelling import Summarizer, TwoLevelLabeller
@@ -25,24 +25,30 @@ MAX_GROWTH = 100
 BACKLOG_ROWS_PER_FILE = 100_000
 
 
+def full_wave_rows(spark: SparkSession, steps: Sequence[Step]) -> int:
+    """The rows of a first wave. Only the last wave of a run has fewer."""
+    return _tasks(spark, steps) * min(model.rows_per_task for step in steps for model in step.models)
+
+
 def save_in_waves(
     pending: DataFrame,
     steps: Sequence[Step],
     store: Store,
     save: Callable[[DataFrame, Commit], None],
+    key: str = "row_no",
     even_empty: bool = False,
 ) -> None:
-    """Run `steps` on `pending`, and let `save` write each wave's results, which it must compute once."""
-    models = [model for step in steps for model in step.models]
-    cores = pending.sparkSession.sparkContext.defaultParallelism
-    tasks = min((model.max_tasks for model in models if model.max_tasks), default=cores)
-    least_rows = tasks * min(model.rows_per_task for model in models)
-    seconds = min(model.wave_seconds for model in models)
+    """Run `steps` on `pending`, and let `save` write each wave's results, which it must compute once.
+
+    If the input is stored in the order of `key`, each wave covers a narrow range of it.
+    """
+    tasks, least_rows = _tasks(store.spark, steps), full_wave_rows(store.spark, steps)
+    seconds = min(model.wave_seconds for step in steps for model in step.models)
 
     count = pending.count()
     if not count and not even_empty:
         return
-    waves = [pending] if count <= least_rows else _cut(pending, _paced_sizes(least_rows, seconds))
+    waves = [pending] if count <= least_rows else _cut(pending, key, _paced_sizes(least_rows, seconds))
     for number, wave in enumerate(waves, start=store.next_number()):
         # Calls cost by the row and not by the byte, so the rows are dealt out evenly.
         rows = wave.repartition(tasks)
@@ -52,6 +58,11 @@ def save_in_waves(
             save(rows, commit)
 
 
+def _tasks(spark: SparkSession, steps: Sequence[Step]) -> int:
+    limits = (model.max_tasks for step in steps for model in step.models if model.max_tasks)
+    return min(limits, default=spark.sparkContext.defaultParallelism)
+
+
 def _paced_sizes(least_rows: int, seconds: float) -> Iterator[int]:
     """Wave sizes. The time until the next is asked for is taken as the duration of the last."""
     rows = least_rows
@@ -62,7 +73,7 @@ def _paced_sizes(least_rows: int, seconds: float) -> Iterator[int]:
         rows = max(int(rows * min(growth, MAX_GROWTH)), least_rows)
 
 
-def _cut(pending: DataFrame, sizes: Iterator[int]) -> Iterator[DataFrame]:
+def _cut(pending: DataFrame, key: str, sizes: Iterator[int]) -> Iterator[DataFrame]:
     """Consecutive parts of `pending` with the given sizes. Each reads only the files that hold its rows."""
     spark = pending.sparkSession
     folder = scratch_folder(spark, "backlog")
@@ -75,7 +86,8 @@ def _cut(pending: DataFrame, sizes: Iterator[int]) -> Iterator[DataFrame]:
         return reader.parquet(*map(literal_path, files)).where(within)
 
     files, start, wanted = [], 0, next(sizes)
-    for file, rows in reader.parquet(folder).groupBy(path).count().toLocalIterator():
+    backlog = reader.parquet(folder).groupBy(path).agg(F.count("*"), F.min(key).alias("first"))
+    for file, rows, _ in backlog.orderBy("first").toLocalIterator():
         taken = 0
         while rows - taken >= wanted:
             taken += wanted

@@ -11,6 +11,7 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from deskloom.functions.names import quoted
 from deskloom.sources.filesystem import FileSystem
@@ -28,17 +29,22 @@ def write_bucketed(rows: DataFrame, folder: str, key: Sequence[str], buckets: in
     files.touch(f"{folder}/{_BUCKETS}{buckets}")
 
 
-def read_bucketed(spark: SparkSession, folder: str, key: Sequence[str]) -> DataFrame:
-    """The rows of a Parquet folder, with their buckets if `write_bucketed` made it."""
-    rows, files = spark.read.parquet(folder), FileSystem(spark, folder)
-    marks = files.matches(folder, f"{_BUCKETS}*")
-    if not marks:
-        return rows
+def bucket_count(spark: SparkSession, folder: str) -> int:
+    """How many buckets `write_bucketed` gave a folder; 0 for any other folder."""
+    marks = FileSystem(spark, folder).matches(folder, f"{_BUCKETS}*")
+    return int(marks[0].removeprefix(_BUCKETS)) if marks else 0
+
+
+def read_bucketed(spark: SparkSession, folder: str, key: Sequence[str], schema: StructType) -> DataFrame:
+    """The rows of a Parquet folder, with their buckets if it has any. Empty buckets have no file."""
+    files, buckets = FileSystem(spark, folder), bucket_count(spark, folder)
+    if not buckets:
+        return spark.read.schema(schema).parquet(folder)
     location = files.qualified(folder).replace("\\", "\\\\").replace("'", "\\'")
     with _table_name(spark) as name:
         spark.sql(
-            f"CREATE TABLE {name} ({rows.schema.toDDL()}) USING parquet "
-            f"CLUSTERED BY ({', '.join(map(quoted, key))}) INTO {marks[0].removeprefix(_BUCKETS)} BUCKETS "
+            f"CREATE TABLE {name} ({schema.toDDL()}) USING parquet "
+            f"CLUSTERED BY ({', '.join(map(quoted, key))}) INTO {buckets} BUCKETS "
             f"LOCATION '{location}'"
         )
         return spark.table(name)

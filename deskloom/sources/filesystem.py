@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from contextlib import closing
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -68,6 +69,18 @@ class FileSystem:
         """Create an empty file, failing if it exists."""
         self._hadoop.create(self._path(path), False).close()
 
+    def write_text(self, path: str, text: str) -> None:
+        """Create a small file, failing if it exists."""
+        with closing(self._hadoop.create(self._path(path), False)) as file:
+            file.write(text.encode())
+
+    def read_text(self, path: str) -> str | None:
+        """The content of a small file; None if it does not exist."""
+        if not self._hadoop.exists(self._path(path)):
+            return None
+        with closing(self._hadoop.open(self._path(path))) as file:
+            return file.readAllBytes().decode()
+
     def rename(self, source: str, target: str) -> None:
         if not self._hadoop.rename(self._path(source), self._path(target)):
             raise OSError(f"could not rename {source} to {target}")

@@ -49,6 +49,15 @@ def pin(rows: DataFrame) -> DataFrame:
 
 def stage(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into Parquet, for readers that need only some columns or rows."""
-    folder = scratch_folder(rows.sparkSession, "stage")
+    return saved_to(scratch_folder(rows.sparkSession, "stage"), rows)
+
+
+def saved_to(folder: str, rows: DataFrame) -> DataFrame:
+    """Write `rows` to a new Parquet folder, and return them as saved so that they aren't computed again."""
     rows.write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    """Spark's estimate: the size on disk for a scan, and far too much after a join or an aggregate."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())

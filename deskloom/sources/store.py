@@ -1,9 +1,11 @@
 """Output folders whose datasets change all at once or not at all.
 
-    <root>/<dataset>/commit=0000000003_1a2b3c4d/       rows that a commit added
-    <root>/<dataset>/commit=0000000004_5e6f7a8b_full/  rows that replace all earlier ones
-    <root>/<dataset>/_key=ticket_id                    set if newer rows supersede by key
-    <root>/_commits/0000000004_5e6f7a8b                written last; makes the commit count
+    <root>/<dataset>/commit=0000000003_1a2b3c4d/        a part: rows that a commit added, and their schema
+    <root>/<dataset>/commit=0000000003_1a2b3c4d_aside/  rows of that commit that are soon to be replaced
+    <root>/<dataset>/commit=0000000004_5e6f7a8b_full/   rows that replace all earlier ones
+    <root>/<dataset>/_retired-<part>-<commit>           the commit has replaced this one part
+    <root>/<dataset>/_key=ticket_id                     set if newer rows supersede by key
+    <root>/_commits/0000000004_5e6f7a8b                 written last; makes the commit count
 
 Nothing is overwritten or deleted, so a job that stops half-way leaves the last complete state
 readable. A store expects one writer at a time.
@@ -11,31 +13,35 @@ readable. A store expects one writer at a time.
 
 from __future__ import annotations
 
+import json
+import math
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from deskloom.functions.names import column_refs
 from deskloom.sources.buckets import read_bucketed, write_bucketed
 from deskloom.sources.filesystem import FileSystem
+from deskloom.sources.scratch import estimated_bytes, saved_to, scratch_folder
 
 COMMIT = "commit"
 MARKERS = "_commits"
-FULL = "_full"
-KEY = "_key="
+FULL, ASIDE = "_full", "_aside"
+KEY, RETIRED, SCHEMA_FILE = "_key=", "_retired", "_schema.json"
 # True in the rows of an upserted dataset, and null where a row only marks its key as removed.
 LIVE = "_live"
 
 STAMP_FORMAT = "%Y%m%d_%H%M%S"
 
-# Every so many folders, an upsert weighs whether to fold the changes into the base of its dataset.
+# Small parts of a dataset are merged once there are so many.
 MAX_FOLDERS_TO_MERGE = 16
-# The size of a bucket of that base, and what one more folder to open is taken to cost.
+# The size of a bucket in the base of an upserted dataset.
 BUCKET_BYTES = 256 * 1024 * 1024
 
 
@@ -68,36 +74,51 @@ class Store:
         return [name for name in self.files.names(self.root) if self.has(name)]
 
     def has(self, dataset: str) -> bool:
-        return bool(self.folders(dataset))
+        return bool(self.parts(dataset))
 
-    def folders(self, dataset: str) -> list[str]:
-        """The folders that make up `dataset` now: its last full version and all later additions."""
-        complete = set(self.commit_ids())
+    def parts(self, dataset: str) -> list[str]:
+        """What makes up `dataset` now, oldest first: its last full version and later parts that still stand."""
+        complete, names = set(self.commit_ids()), self.files.names(f"{self.root}/{dataset}")
+        marks = (name.split("-") for name in names if name.startswith(RETIRED))
+        retired = {part for _, part, commit in marks if commit in complete}
         live: list[str] = []
-        for name in self.files.names(f"{self.root}/{dataset}"):
-            prefix, _, version = name.partition("=")
-            if prefix == COMMIT and version.removesuffix(FULL) in complete:
-                if version.endswith(FULL):
+        for name in names:
+            prefix, _, part = name.partition("=")
+            if prefix == COMMIT and part.removesuffix(FULL).removesuffix(ASIDE) in complete:
+                if part.endswith(FULL):
                     live.clear()
-                live.append(f"{self.root}/{dataset}/{name}")
-        return live
+                live.append(part)
+        return [part for part in live if part not in retired]
+
+    def folder(self, dataset: str, part: str) -> str:
+        return f"{self.root}/{dataset}/{COMMIT}={part}"
+
+    def folders(self, dataset: str) -> list[str]:
+        """The folders of the `parts`."""
+        return [self.folder(dataset, part) for part in self.parts(dataset)]
 
     def superseded(self, dataset: str) -> list[str]:
-        """Folders older than the current version of `dataset`, which its owner may expire."""
+        """Older folders that are no part of `dataset` any more, which its owner may expire."""
         live = self.folders(dataset)
         folder = f"{self.root}/{dataset}"
-        paths = [f"{folder}/{name}" for name in self.files.names(folder) if name.startswith(COMMIT)]
-        return [path for path in paths if live and path < live[0]]
+        paths = {f"{folder}/{name}" for name in self.files.names(folder) if name.startswith(COMMIT)}
+        return sorted(path for path in paths.difference(live) if live and path < live[-1])
 
     def changed_at(self, dataset: str) -> str:
-        """A text that sorts by when `dataset` last changed; empty if it does not exist."""
-        return "".join(self.folders(dataset)[-1:]).rpartition("=")[2]
+        """A text that sorts by when `dataset` last gained a part; empty if it does not exist."""
+        return "".join(self.parts(dataset)[-1:])
 
     def key(self, dataset: str) -> list[str]:
         """The columns by which `dataset` is upserted; none if it is only appended to or replaced."""
         marks = [name for name in self.files.names(f"{self.root}/{dataset}") if name.startswith(KEY)]
         return marks[0].removeprefix(KEY).split(",") if marks else []
 
+    def schema(self, dataset: str, part: str) -> StructType:
+        """The columns that a part was committed with, even if it has no rows and so no data file."""
+        folder = self.folder(dataset, part)
+        noted = self.files.read_text(f"{folder}/{SCHEMA_FILE}")
+        return StructType.fromJson(json.loads(noted)) if noted else self.spark.read.parquet(folder).schema
+
     def read(
         self, dataset: str, among: DataFrame | None = None, like: DataFrame | None = None
     ) -> DataFrame:
@@ -107,27 +128,30 @@ class Store:
         does not exist yet is an error, or is empty with the columns of `like`. The first folder of an
         upserted dataset has most of its rows; it is bucketed by the key and never shuffled.
         """
-        folders, key = self.folders(dataset), self.key(dataset)
-        if not folders:
+        parts, key = self.parts(dataset), self.key(dataset)
+        if not parts:
             if like is None:
                 raise FileNotFoundError(f"{self.root} has no complete dataset '{dataset}'")
             return like.limit(0)
-        reader = self.spark.read.option("basePath", f"{self.root}/{dataset}")
         if not key:
-            return reader.parquet(*folders).drop(COMMIT)
+            return self.read_parts(dataset, parts).drop(COMMIT)
 
         def wanted(rows: DataFrame) -> DataFrame:
             return rows if among is None else rows.join(among, key, "left_semi")
 
-        base = read_bucketed(self.spark, folders[0], key)
+        base = read_bucketed(self.spark, self.folder(dataset, parts[0]), key, self.schema(dataset, parts[-1]))
         rows = wanted(base)
-        if len(folders) > 1:
-            changes = wanted(reader.schema(f"{base.schema.toDDL()}, {COMMIT} string").parquet(*folders[1:]))
-            newest = changes.groupBy(*key).agg(F.max(COMMIT).alias(COMMIT))
-            current = changes.join(newest, [*key, COMMIT], "left_semi").drop(COMMIT)
+        if len(parts) > 1:
+            current, newest = _newest_changes(wanted(self.read_parts(dataset, parts[1:])), key)
             rows = rows.join(newest.hint("shuffle_hash"), key, "left_anti").unionByName(current)
         return rows.where(LIVE).select(*column_refs(base.drop(LIVE)))
 
+    def read_parts(self, dataset: str, parts: Sequence[str]) -> DataFrame:
+        """The rows of some parts as they were written, each with the name of its part as `commit`."""
+        schema = self.schema(dataset, parts[-1]).add(COMMIT, "string")
+        reader = self.spark.read.schema(schema).option("basePath", f"{self.root}/{dataset}")
+        return reader.parquet(*(self.folder(dataset, part) for part in parts))
+
 
 @dataclass(frozen=True)
 class Commit:
@@ -138,48 +162,90 @@ class Commit:
 
     def folder(self, dataset: str, replace: bool = False) -> str:
         """Where to write files of any format that add to `dataset`, or `replace` it."""
-        return f"{self.store.root}/{dataset}/{COMMIT}={self.id}{FULL if replace else ''}"
+        return self.store.folder(dataset, self.id + FULL if replace else self.id)
 
     def append(self, dataset: str, rows: DataFrame) -> DataFrame:
         """Add `rows` as Parquet, and return them as saved so that they aren't computed again."""
         return self._save(rows, self.folder(dataset))
 
+    def append_apart(self, dataset: str, rows: DataFrame, aside: Column) -> DataFrame:
+        """Add `rows` in one pass, with a part of their own for those `aside`. Returns the others as saved."""
+        store, folder = self.store, self.folder(dataset)
+        parted = rows.withColumn(COMMIT, F.when(aside, self.id + ASIDE).otherwise(self.id))
+        parted.write.parquet(f"{store.root}/{dataset}", mode="append", partitionBy=COMMIT)
+        self._note_schema(rows, folder)
+        if store.files.is_folder(folder + ASIDE):
+            self._note_schema(rows, folder + ASIDE)
+        return store.spark.read.schema(rows.schema).parquet(folder)
+
     def replace(self, dataset: str, rows: DataFrame) -> DataFrame:
         """Make `rows` the whole of `dataset`, and return them as saved."""
         return self._save(rows, self.folder(dataset, replace=True))
 
+    def retire(self, dataset: str, parts: Iterable[str]) -> None:
+        """Take single parts out of a dataset of any format, leaving all others as they are."""
+        for part in parts:
+            self.store.files.touch(f"{self.store.root}/{dataset}/{RETIRED}-{part}-{self.id}")
+
     def upsert(
         self, dataset: str, rows: DataFrame, key: Sequence[str], removed: DataFrame | None = None
     ) -> None:
         """Let `rows` supersede the stored rows with the same non-null `key`, or with a `removed` one.
 
-        Only the changes are written. They are folded into the base once they weigh as much as it does,
-        so a large dataset is rewritten rarely.
+        Only the changes are written. When many small ones have gathered they are merged with each
+        other, and only once they outweigh the base are they folded into it. Any batch may be empty.
         """
         store = self.store
         if not store.key(dataset):
             store.files.touch(f"{store.root}/{dataset}/{KEY}{','.join(key)}")
-        changes = rows.withColumn(LIVE, F.lit(True))
-        folders = store.folders(dataset)
-        if not folders:
-            return self._write_base(dataset, changes, key, expected_bytes=0)
-        if removed is not None:
+        changes, parts = rows.withColumn(LIVE, F.lit(True)), len(store.parts(dataset))
+        if parts and removed is not None:
             changes = changes.unionByName(removed.select(*key), allowMissingColumns=True)
-        changes = self.append(dataset, changes)
-        if len(folders) % MAX_FOLDERS_TO_MERGE == 0:
-            base_bytes, *changed_bytes = map(store.files.size, folders)
-            if sum(changed_bytes) + len(folders) * BUCKET_BYTES >= base_bytes:
-                kept = store.read(dataset).join(changes.select(*key), list(key), "left_anti")
-                folded = changes.where(LIVE).unionByName(kept.withColumn(LIVE, F.lit(True)))
-                self._write_base(dataset, folded, key, base_bytes + sum(changed_bytes))
-
-    def _write_base(self, dataset: str, rows: DataFrame, key: Sequence[str], expected_bytes: int) -> None:
-        buckets = max(expected_bytes // BUCKET_BYTES, rows.sparkSession.sparkContext.defaultParallelism)
-        write_bucketed(rows, self.folder(dataset, replace=True), key, buckets)
+        if not parts:
+            # The least number of buckets holds this much, so anything up to that need not be measured.
+            is_small = estimated_bytes(changes) <= store.spark.sparkContext.defaultParallelism * BUCKET_BYTES
+            self._write_base(dataset, key, *((changes, 0) if is_small else _measured(changes)))
+        elif parts >= MAX_FOLDERS_TO_MERGE:
+            changes, size = _measured(changes)
+            if not self._folded_into_base(dataset, key, changes, size):
+                self._merge_changes(dataset, key, changes, size)
+        else:
+            changes, size = self.append(dataset, changes), store.files.size(self.folder(dataset))
+            if size >= BUCKET_BYTES:
+                self._folded_into_base(dataset, key, changes, size)
+
+    def _folded_into_base(self, dataset: str, key: Sequence[str], changes: DataFrame, size: int) -> bool:
+        """Write a new base, unless it outweighs all changes by more than a bucket."""
+        base_size, *earlier_sizes = map(self.store.files.size, self.store.folders(dataset))
+        size += sum(earlier_sizes)
+        if base_size > size + BUCKET_BYTES:
+            return False
+        current = self.store.read(dataset).withColumn(LIVE, F.lit(True))
+        self._write_base(dataset, key, _overlaid(current, changes, key).where(LIVE), base_size + size)
+        return True
+
+    def _merge_changes(self, dataset: str, key: Sequence[str], changes: DataFrame, size: int) -> None:
+        """Write `changes` as one part with the latest ones. A part that outweighs all after it stays."""
+        parts = self.store.parts(dataset)[1:]
+        sizes = [*(self.store.files.size(self.store.folder(dataset, part)) for part in parts), size]
+        first = next((place for place in range(len(parts)) if sizes[place] <= sum(sizes[place + 1 :])), -1)
+        earlier, _ = _newest_changes(self.store.read_parts(dataset, parts[first:]), key)
+        self.append(dataset, _overlaid(earlier, changes, key))
+        self.retire(dataset, parts[first:])
+
+    def _write_base(self, dataset: str, key: Sequence[str], rows: DataFrame, size: int) -> None:
+        spark, folder = self.store.spark, self.folder(dataset, replace=True)
+        buckets = max(math.ceil(size / BUCKET_BYTES), spark.sparkContext.defaultParallelism)
+        write_bucketed(rows, folder, key, min(buckets, int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))))
+        self._note_schema(rows, folder)
 
     def _save(self, rows: DataFrame, folder: str) -> DataFrame:
-        rows.write.parquet(folder)
-        return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+        saved = saved_to(folder, rows)
+        self._note_schema(rows, folder)
+        return saved
+
+    def _note_schema(self, rows: DataFrame, folder: str) -> None:
+        self.store.files.write_text(f"{folder}/{SCHEMA_FILE}", rows.schema.toNullable().json())
 
 
 def open_run(spark: SparkSession, output: str, run_stamp: str | None = None) -> Store:
@@ -194,3 +260,19 @@ def open_run(spark: SparkSession, output: str, run_stamp: str | None = None) ->
         earlier = sum(name.startswith(now) for name in taken)
         run_stamp = f"{now}_{earlier + 1}" if earlier else now
     return Store(spark, f"{output}/{run_stamp}")
+
+
+def _newest_changes(changes: DataFrame, key: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows of each key's last commit, and those keys."""
+    newest = changes.groupBy(*key).agg(F.max(COMMIT).alias(COMMIT))
+    current = changes.join(newest, [*key, COMMIT], "left_semi")
+    return current.select(*column_refs(changes.drop(COMMIT))), newest
+
+
+def _overlaid(earlier: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:
+    return changes.unionByName(earlier.join(changes.select(*key), list(key), "left_anti"))
+
+
+def _measured(rows: DataFrame) -> tuple[DataFrame, int]:
+    folder = scratch_folder(rows.sparkSession, "changes")
+    return saved_to(folder, rows), FileSystem(rows.sparkSession, folder).size(folder)

@@ -17,7 +17,7 @@ from deskloom.operators.taxonomy import Taxonomy
 from deskloom.operators.tickets import as_ground_truth, eligible
 from deskloom.plans.classify import chat_steps
 from deskloom.plans.parallel import side_by_side
-from deskloom.plans.resumable import failed, still_failed, succeeded
+from deskloom.plans.saved_waves import failed, still_failed, succeeded
 from deskloom.plans.waves import save_in_waves
 from deskloom.sources.scratch import pin
 from deskloom.sources.store import Commit, Store

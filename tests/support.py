@@ -81,6 +81,16 @@ def csv_records(store: Store, dataset: str, below: str = "") -> list[dict[str, s
     return records
 
 
+def rows_ever_written(store: Store, dataset: str) -> int:
+    """The rows in all Parquet and CSV files of a dataset, replaced ones too, since a store deletes nothing."""
+    folder = local_path(store.root) / dataset
+    rows = sum(pq.read_metadata(path).num_rows for path in folder.rglob("*.parquet"))
+    for path in folder.rglob("*.csv"):
+        with path.open(newline="", encoding="utf-8") as file:
+            rows += len(list(csv.DictReader(file)))
+    return rows
+
+
 def run_sql(statement: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as database:
         for name in SCHEMAS:

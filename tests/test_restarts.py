@@ -137,15 +137,15 @@ def test_waves_grow_while_the_model_is_fast_and_cross_files_without_losing_rows(
     assert [spark.read.parquet(folder).count() for folder in store.folders("summaries")] == [2, 12, 72, 214]
 
 
-def test_a_wave_lists_no_earlier_commits_and_many_waves_are_compacted(spark, board, tmp_path):
+def test_a_wave_lists_no_earlier_commits(spark, board, tmp_path):
     def listings(rows: int) -> int:
         model = KeywordModel(rows_per_task=1, wave_seconds=0, max_tasks=1)
         with patch.object(FileSystem, "names", autospec=True, side_effect=FileSystem.names) as names:
             store, saved = summarize.summarize_tickets(tickets(spark, *["chat"] * rows), f"{tmp_path}/{rows}", model)
-        assert (saved.count(), len(store.commit_ids()), len(store.folders("summaries"))) == (rows, rows + 1, 1)
+        assert (saved.count(), len(store.commit_ids()), len(store.folders("summaries"))) == (rows, rows, rows)
         return names.call_count
 
-    assert listings(17) == listings(25)
+    assert listings(3) == listings(18)
 
 
 def test_steps_do_not_overlap_in_a_task_with_many_batches(spark, taxonomy, board, output):

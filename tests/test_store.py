@@ -8,7 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from deskloom.plans import ingest
+from deskloom.plans.estimates import track_label_coverage
 from deskloom.sources import store as store_module
+from deskloom.sources.buckets import bucket_count
 from deskloom.sources.run_archive import RunArchive
 from deskloom.sources.scratch import pin, scratch_folder, shared_folder
 from deskloom.sources.store import Store, open_run
@@ -130,3 +132,82 @@ def test_publishing_a_run_again_replaces_that_run_alone(spark, output):
     assert archive.read().columns == [*predictions.columns, "run_id"]
     assert archive.read("20250601_010000").inputFiles() == untouched
     assert all("run_id=20250601_010000" in path for path in untouched)
+
+
+def test_a_retired_part_goes_with_its_commit_and_leaves_the_others(spark, output):
+    store = Store(spark, output)
+    for value in "abc":
+        with store.commit() as commit:
+            commit.append_apart("rows", pairs(spark, (1, value), (2, value)), aside=F.expr("key = 2 AND value = 'c'"))
+    first, second, third, aside = store.parts("rows")
+    with stopping_before_commit(), store.commit() as commit:
+        commit.retire("rows", [first])
+    with store.commit() as commit:
+        commit.append("rows", pairs(spark, (1, "new")))
+        commit.retire("rows", [second, aside])
+    assert store.parts("rows") == [first, third, commit.id]
+    assert tuples(store.read("rows")) == [(1, "a"), (1, "c"), (1, "new"), (2, "a")]
+    assert store.superseded("rows") == [store.folder("rows", part) for part in (second, aside)]
+
+
+def test_an_empty_first_upsert_keeps_its_columns(spark, output):
+    for batch in ([], [], [(1, "a")]):
+        with Store(spark, output).commit() as commit:
+            commit.upsert("rows", pairs(spark, *batch), ["key"])
+        rows = Store(spark, output).read("rows")
+        assert (rows.dtypes, tuples(rows)) == ([("key", "int"), ("value", "string")], batch)
+
+
+def noise(spark, first: int, count: int, version: int = 0):
+    return spark.range(first, first + count, numPartitions=1).selectExpr("id", f"md5(id || '-{version}') AS value")
+
+
+@pytest.mark.parametrize("earlier_batches", [0, 1])
+def test_a_large_load_gets_buckets_by_its_size(spark, output, monkeypatch, earlier_batches):
+    monkeypatch.setattr(store_module, "BUCKET_BYTES", 50_000)
+    store = Store(spark, output)
+    for count in [0] * earlier_batches + [20_000]:
+        with store.commit() as commit:
+            commit.upsert("rows", noise(spark, 0, count), ["id"])
+    (base,) = store.folders("rows")
+    assert bucket_count(spark, base) > 3 * spark.sparkContext.defaultParallelism
+    assert store.files.size(base) / bucket_count(spark, base) == pytest.approx(50_000, rel=0.3)
+    assert store.read("rows").count() == 20_000
+
+
+def test_small_changes_to_a_large_base_are_merged_without_touching_it(spark, output, monkeypatch):
+    monkeypatch.setattr(store_module, "BUCKET_BYTES", 200_000)
+    monkeypatch.setattr(store_module, "MAX_FOLDERS_TO_MERGE", 4)
+    store, expected = Store(spark, output), {}
+    for version, count in enumerate([20_000, 2_000, *[3] * 6]):
+        rows, removed = noise(spark, 2 * version, count, version), noise(spark, 2 * version - 1, 1)
+        with store.commit() as commit:
+            commit.upsert("rows", rows, ["id"], removed)
+        expected |= dict(tuples(rows))
+        expected.pop(2 * version - 1, None)
+        assert len(store.parts("rows")) <= 4
+    assert tuples(store.read("rows")) == sorted(expected.items())
+    assert [int(part[:10]) for part in store.parts("rows")[:2]] == [0, 1]
+
+
+@pytest.mark.parametrize(
+    "merge, source, first_batch",
+    [
+        (ingest.upsert_tickets, "tickets", "false"),
+        (ingest.upsert_tickets, "tickets", "ticket_id IS NULL"),
+        (ingest.merge_predictions, "predictions", "false"),
+        (track_label_coverage, "predictions", "false"),
+    ],
+)
+def test_a_first_batch_without_usable_rows_changes_no_result(spark, awkward_dir, output, merge, source, first_batch):
+    rows = load(spark, awkward_dir, source)
+    merge(rows.where(first_batch), output)
+    assert tuples(merge(rows, output).rows) == tuples(merge(rows, f"{output}/at-once").rows)
+
+
+def test_twenty_clean_batches_of_predictions_leave_nothing_unusable(spark, output):
+    for day in range(20):
+        batch = [{"row_no": day, "ticket_id": day % 3, "run_at": at(days=day), "level_2_category_2": str(day)}]
+        store, latest = ingest.merge_predictions(table(spark, "predictions", batch, source_file="a.csv"), output)
+    assert tuples(latest, "ticket_id", "level_2_category_2") == [(0, "18"), (1, "19"), (2, "17")]
+    assert store.read("unusable").isEmpty()

@@ -41,7 +41,7 @@ JOBS = {
 
 
 @pytest.mark.parametrize("dataset", JOBS)
-def test_restarts_neither_lose_nor_repeat_input(spark, awkward_dir, tmp_path, output, dataset):
+def test_an_empty_first_batch_and_restarts_neither_lose_nor_repeat_input(spark, awkward_dir, tmp_path, output, dataset):
     tables, job, statement = JOBS[dataset]
     if job is classify.classify_stream:
         job = partial(job, taxonomy=Taxonomy.load(spark, awkward_dir), model=KeywordModel())
@@ -52,12 +52,15 @@ def test_restarts_neither_lose_nor_repeat_input(spark, awkward_dir, tmp_path, ou
         for name in tables:
             (tmp_path / name).mkdir(exist_ok=True)
             part = pq.read_table(f"{awkward_dir}/{name}.parquet").slice(first, count)
-            pq.write_table(part, tmp_path / name / f"{first}.parquet")
+            pq.write_table(part, tmp_path / name / f"{first}-{count}.parquet")
 
     def catch_up() -> None:
         feeds = [read_feed(spark, str(tmp_path / name), name) for name in tables]
         job(*feeds, store=store).awaitTermination()
 
+    deliver(0, 0)
+    catch_up()
+    assert store.read(dataset).isEmpty()
     deliver(0, 250)
     with stopping_after_commit():
         catch_up()
@@ -69,7 +72,7 @@ def test_restarts_neither_lose_nor_repeat_input(spark, awkward_dir, tmp_path, ou
     expected = run_sql(statement, awkward_dir)
     result = accuracy.confusion_report(store) if dataset == "report" else store.read(dataset)
     assert_same_table(result.select(expected.column_names), expected)
-    assert len(store.commit_ids()) == 2
+    assert len(store.commit_ids()) == 3
     assert settings == {name: spark.conf.get(name, None) for name in STREAM_SETTINGS}
     if dataset == "predictions":
         assert tuples(store.read("errors")) == tuples(store.read(dataset).where("NOT is_match"))
@@ -143,6 +146,19 @@ def test_the_answers_read_for_a_batch_do_not_grow_with_history(spark, tmp_path,
     assert tuples(store.read("scores"), "labelled", "matches") == [(5, 4)] * 10 + [(5, 5)] * 10
 
 
+@pytest.mark.parametrize("first", ["predictions", "tickets"])
+def test_either_side_of_a_ticket_may_come_first(spark, tmp_path, output, first):
+    sides = {
+        "predictions": [{"ticket_id": 1, "source_file": "a.csv", "gt_category_2": "B", "level_2_category_2": "A"}],
+        "tickets": [{"ticket_id": 1, "new_category_2": "A"}],
+    }
+    batches = {name: [rows, []] if name == first else [[], rows] for name, rows in sides.items()}
+    store = Store(spark, output)
+    feeds = [deliver_in_turn(spark, tmp_path, *feed) for feed in batches.items()]
+    accuracy.track_corrected_scores(*feeds, store).awaitTermination()
+    assert tuples(store.read("scores")) == [("a.csv", 1, 1, 1, 1, 1.0)]
+
+
 def test_a_stream_refuses_a_store_that_another_job_wrote(spark, awkward_dir, output):
     store = Store(spark, output)
     with store.commit():

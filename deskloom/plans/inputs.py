@@ -13,7 +13,7 @@ from deskloom.operators.joins import broadcast_if_small
 from deskloom.operators.ordering import running_totals
 from deskloom.operators.sheet import taxonomy_from_entries
 from deskloom.operators.taxonomy import Taxonomy
-from deskloom.sources.csv_files import read_csv
+from deskloom.sources.csv_files import PIECE, read_csv
 from deskloom.sources.filesystem import FileSystem
 from deskloom.sources.lookup_files import ALIAS_FILE, FILE_NAMES, parse_lookups, read_lookup_files
 from deskloom.sources.scratch import stage
@@ -41,25 +41,25 @@ def read_input(spark: SparkSession, path: str, table: str, numbered_as: str | No
     rows = read_csv_table(spark, path, table)
     position = next(iter(declared))
     if position in rows.columns or position not in POSITION_COLUMNS:
-        return rows
+        return rows.drop(PIECE)
     return in_file_order(rows, numbered_as or position)
 
 
 def read_csv_table(spark: SparkSession, path: str, table: str) -> DataFrame:
-    """The CSV records at `path`, with the types that `table` declares and nulls for missing values."""
-    cells, declared = read_csv(spark, _locate(spark, path)[2]), SCHEMAS[table]
-    return cells.select(*(_typed(name, declared.get(name, "string")).alias(name) for name in cells.columns))
+    """The CSV records at `path`, with the types that `table` declares, nulls for missing values and their `PIECE`."""
+    cells, declared = read_csv(spark, _locate(spark, path)[2], with_piece=True), SCHEMAS[table]
+    typed = (_typed(name, declared.get(name, "string")).alias(name) for name in cells.columns if name != PIECE)
+    return cells.select(*typed, PIECE)
 
 
 def in_file_order(records: DataFrame, name: str) -> DataFrame:
-    """Number the rows of a CSV scan from 1, file after file. Only one count per file is shuffled."""
-    marks = {"_file": F.input_file_name(), "_line": F.monotonically_increasing_id()}
-    rows = stage(records.withColumns(marks))
-    files = rows.groupBy("_file").agg(F.count("*").alias("_rows"), F.max("_line").alias("_last"))
-    ends = running_totals(files, {"_end": "_rows"}, ["_file"])
-    shifts = ends.select("_file", (F.col("_end") - F.col("_last")).alias("_shift"))
-    shifted = rows.join(broadcast_if_small(shifts), "_file").withColumn(name, F.col("_line") + F.col("_shift"))
-    return shifted.drop(*marks, "_shift")
+    """Number rows of `read_csv_table` from 1, file after file. Only one count per piece is shuffled."""
+    rows = stage(records.withColumn("_line", F.monotonically_increasing_id()))
+    pieces = rows.groupBy(PIECE).agg(F.count("*").alias("_rows"), F.max("_line").alias("_last"))
+    ends = running_totals(pieces, {"_end": "_rows"}, [PIECE])
+    shifts = ends.select(PIECE, (F.col("_end") - F.col("_last")).alias("_shift"))
+    shifted = rows.join(broadcast_if_small(shifts), PIECE).withColumn(name, F.col("_line") + F.col("_shift"))
+    return shifted.drop(PIECE, "_line", "_shift")
 
 
 def read_taxonomy(

@@ -15,7 +15,7 @@ from deskloom.plans.classify import REVIEWED_COLUMNS
 from deskloom.plans.inputs import in_file_order, read_csv_table
 from deskloom.plans.result import JobResult
 from deskloom.plans.resumable import run_steps
-from deskloom.sources.csv_files import write_csv
+from deskloom.sources.csv_files import PIECE, write_csv
 from deskloom.sources.store import Store, open_run
 from deskloom.sources.tables import require_columns
 
@@ -92,7 +92,7 @@ def summarize_file(
     tools began: with `doubled_quotes` the model sees every quote doubled, and so it stands in the export.
     The rows come with their `position` from 1, and the `skipped` ones have no summary.
     """
-    records = _with_text(read_csv_table(spark, path, "predictions"), SUMMARY_COLUMNS[:5])
+    records = _with_text(read_csv_table(spark, path, "predictions"), (*SUMMARY_COLUMNS[:5], PIECE))
     rows = in_file_order(records, "position").withColumn("skipped", F.col("position") <= offset)
     if doubled_quotes:
         rows = rows.withColumn("text", double_quotes("text"))

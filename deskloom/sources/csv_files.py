@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-import csv
 from collections.abc import Sequence
-from itertools import count
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from deskloom.functions.expressions import let
+from deskloom.sources import csv_grammar
+from deskloom.sources.folders import read_pieces
 
 # Column names as they are spelled in help-desk exports, result files and the taxonomy sheet.
 FILE_HEADERS = {
@@ -25,8 +27,9 @@ SHEET_HEADERS = {
 }
 _COLUMN_NAMES = {header: name for name, header in (FILE_HEADERS | SHEET_HEADERS).items()}
 
-# A file with multi-line cells cannot be split among tasks, so exports are cut into many.
+# Most tools cannot split a file with multi-line cells, so exports are cut into many.
 ROWS_PER_FILE = 100_000
+PIECE = "_piece"
 
 
 def file_header(column: str) -> str:
@@ -37,10 +40,16 @@ def column_name(header: str) -> str:
     return _COLUMN_NAMES.get(header, header)
 
 
-def write_csv(rows: DataFrame, folder: str, quote_all: bool = False, partition_by: Sequence[str] = ()) -> None:
+def write_csv(
+    rows: DataFrame,
+    folder: str,
+    quote_all: bool = False,
+    partition_by: Sequence[str] = (),
+    rows_per_file: int = ROWS_PER_FILE,
+) -> None:
     """Write `rows` to a new folder of CSV files, each with a header. Nulls are empty cells."""
     writer = rows.toDF(*map(file_header, rows.columns)).write.partitionBy(*partition_by)
-    writer.option("maxRecordsPerFile", ROWS_PER_FILE).csv(
+    writer.option("maxRecordsPerFile", rows_per_file).csv(
         folder,
         header=True,
         escape='"',
@@ -52,44 +61,56 @@ def write_csv(rows: DataFrame, folder: str, quote_all: bool = False, partition_b
 
 
 def read_csv(
-    spark: SparkSession, paths: str | list[str], columns: Sequence[str] | None = None
+    spark: SparkSession, paths: str | list[str], columns: Sequence[str] | None = None, with_piece: bool = False
 ) -> DataFrame:
-    """Read CSV files that share one header and one kind of record end, with every cell as text.
+    """Read CSV files that share one header, with every cell as text and an empty one as null.
+
+    A large file is shared among tasks, though its cells span lines, and gives the same rows as a small
+    one. The rows of a piece come in their order; `with_piece` adds the column `PIECE`, which orders the
+    pieces of all files.
 
-    With `columns`, the header must be exactly these; without, it is taken from one of the files.
-    A file with another header, or a record with the wrong number of cells, fails the read.
+    With `columns`, the header must be these; without, it is taken from one of the files. A file with
+    another header, a record with the wrong number of cells or a quote that never closes fails the read.
     Folders of files that differ are the business of `deskloom.sources.result_files`.
     """
-    found, record_end = _first_header(spark, paths)
-    header = list(map(file_header, columns)) if columns else found
+    pieces = read_pieces(spark, paths).withColumn("body", F.regexp_replace("body", "\\A\ufeff", ""))
+    header = list(map(file_header, columns)) if columns else _first_header(pieces)
     lowered = [name.lower() for name in header]
     names = [
-        name if name and lowered.index(name.lower()) == place else f"_c{place}"
+        column_name(name) if name and name != PIECE and lowered.index(name.lower()) == place else f"_c{place}"
         for place, name in enumerate(header)
     ]
-    rows = spark.read.csv(
-        paths,
-        schema=StructType([StructField(name, StringType()) for name in names]),
-        header=True,
-        multiLine=True,
-        escape='"',
-        charToEscapeQuoteEscaping='"',
-        # Left to detect the record end itself, Spark also rewrites the line ends inside cells.
-        lineSep=record_end,
-        # Spark cannot check a header that has blank or repeated names.
-        enforceSchema=names != header,
-        mode="FAILFAST",
-        maxColumns=max(len(found), len(header)) + 1,
-    )
-    return rows.toDF(*map(column_name, rows.columns))
-
-
-def _first_header(spark: SparkSession, paths: str | list[str]) -> tuple[list[str], str]:
-    """The header cells of one of the files, and the record end that follows them."""
-    lines = spark.read.text(paths, lineSep="\n").where("_metadata.file_block_start = 0")
-    for wanted in (16**step for step in count(1)):
-        start = [f"{line.value}\n" for line in lines.take(wanted)]
-        records = csv.reader(line.removeprefix("\ufeff") for line in start)
-        header = next(filter(None, records), [])
-        if records.line_num < wanted:
-            return header, "\r\n" if header and start[records.line_num - 1].endswith("\r\n") else "\n"
+    piece = F.struct("file_path", "records_before").alias(PIECE)
+    rows = pieces.select(piece, F.explode(_checked_records(header)).alias("cells"))
+    cells = [F.nullif(F.get("cells", place), F.lit("")).alias(name) for place, name in enumerate(names)]
+    return rows.select(*cells, PIECE) if with_piece else rows.select(cells)
+
+
+def _first_header(pieces: DataFrame) -> list[str]:
+    headers = pieces.where("records_before = 0").select(csv_grammar.header(F.col("body")))
+    return next((header for (header,) in headers.na.drop().take(1)), [])
+
+
+def _checked_records(header: list[str]) -> Column:
+    """The cells of each data record of a piece. They are made in one expression, so that no filter repeats it."""
+
+    def refusal(*fault: Column) -> Column:
+        return F.raise_error(F.concat(F.lit("cannot read "), "file_path", F.lit(": "), *fault))
+
+    def checked(record: Column, place: Column) -> Column:
+        number = (F.col("records_before") + place + 1).cast("string")
+        miscounted = refusal(F.lit("wrong_cell_count in record "), number)
+        cells = csv_grammar.cells(record)
+        return let(cells, lambda found: F.when(F.size(found) == len(header), found).otherwise(miscounted))
+
+    def data(records: Column) -> Column:
+        headers = csv_grammar.cells(F.get(records, 0)), F.lit(header).cast("array<string>")
+        found, wanted = (F.transform(names, F.lower) for names in headers)
+        is_cut_off = csv_grammar.ends_in_quotes(F.try_element_at(records, F.lit(-1)))
+        return (
+            F.when(found != wanted, refusal(F.lit(f"its header does not conform to {','.join(header)}")))
+            .when(is_cut_off, refusal(F.lit("unclosed_quote in its last record")))
+            .otherwise(F.transform(F.slice(records, 2, F.size(records)), checked))
+        )
+
+    return let(csv_grammar.records(F.col("body")), data)

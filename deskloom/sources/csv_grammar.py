@@ -27,6 +27,11 @@ def through_first_record(text: Column) -> Column:
     return F.regexp_extract(text, _RECORD, 0)
 
 
+def header(text: Column) -> Column:
+    """The cells of the first record, found without parsing the others; null if there is none."""
+    return cells(F.nullif(F.regexp_extract(text, rf"\A(?:\r?\n)*+{_RECORD}", 1), F.lit("")))
+
+
 def ends_in_quotes(record: Column) -> Column:
     """Whether the last cell of a record opens a quote that it never closes."""
     return record.rlike(rf'\A(?:{_CELL},)*+"{_IN_QUOTES}\z')

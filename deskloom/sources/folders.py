@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import re
+import sys
+from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 
 from deskloom.functions.expressions import let
@@ -35,17 +37,29 @@ def read_folder(
     `records_before` them the file has.
     """
     files = FileSystem(spark, path)
-    bodies = _visible_files(spark, path, one_task_bytes, lines_per_piece)
+    bodies = _visible_files(spark, path, is_top_level_csv, one_task_bytes, lines_per_piece)
     # Spark's readers pass over names that start with `_` or `.`, so those are read from a copy.
     if hidden := files.matches(path, "{_*.,.*.,.}csv"):
         copies = scratch_folder(spark, "hidden")
         for name in hidden:
             files.copy(f"{path}/{name}", f"{copies}/x{name}")
-        copied = _visible_files(spark, copies, one_task_bytes, lines_per_piece)
+        copied = _visible_files(spark, copies, is_top_level_csv, one_task_bytes, lines_per_piece)
         bodies = bodies.unionByName(copied.withColumn("file_path", F.substr("file_path", F.lit(2))))
     return bodies
 
 
+def read_whole_files(spark: SparkSession, folder: str, opens: Callable[[Column], Column]) -> DataFrame:
+    """`file_path` and the whole `body` of the files at any depth of `folder` whose path it `opens`."""
+    files = _visible_files(spark, folder, opens, sys.maxsize, LINES_PER_PIECE)
+    return files.where(opens(F.col("file_path"))).drop("records_before")
+
+
+def read_pieces(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """Like `read_folder` for the CSV files at `paths`, whatever they are called, under their full URIs."""
+    uri = F.col("_metadata.file_path")
+    return _bodies(lambda: spark.read, paths, uri, F.lit(True), ONE_TASK_BYTES, LINES_PER_PIECE)
+
+
 def record_pieces(lines: DataFrame, file_path: Column, lines_per_piece: int = LINES_PER_PIECE) -> DataFrame:
     """Regroup a text scan of CSV files into `file_path`, `records_before` and a `body` of whole records.
 
@@ -69,7 +83,7 @@ def record_pieces(lines: DataFrame, file_path: Column, lines_per_piece: int = LI
     head_chars = F.when(F.col("in_quotes"), F.length(csv_grammar.through_first_record(_reopened(text))) - 1)
     head = F.struct(F.col("unfinished").alias("before"), F.left(text, "head_chars").alias("text"))
     rest = F.struct("before", F.substr(text, F.col("head_chars") + 1).alias("text"))
-    pieces = (
+    pieces = stage(
         chunks.join(broadcast_if_small(_chained(chunks.drop("text"))), ["file_path", "block", "chunk"])
         .withColumn("text", F.left(text, F.length(text) - F.col("added_line_end").cast("int")))
         .withColumn("head_chars", head_chars.otherwise(0))
@@ -87,7 +101,9 @@ def record_pieces(lines: DataFrame, file_path: Column, lines_per_piece: int = LI
     )
 
 
-def _visible_files(spark: SparkSession, path: str, one_task_bytes: int, lines_per_piece: int) -> DataFrame:
+def _visible_files(
+    spark: SparkSession, path: str, opens: Callable[[Column], Column], one_task_bytes: int, lines_per_piece: int
+) -> DataFrame:
     files = FileSystem(spark, path)
     root = re.sub(_SCHEME_AND_HOST, "", files.qualified(path))
     depth = root.count("/") - (0 if files.is_folder(path) else 1)
@@ -96,19 +112,33 @@ def _visible_files(spark: SparkSession, path: str, one_task_bytes: int, lines_pe
         below = F.regexp_replace(uri, rf"{_SCHEME_AND_HOST}(/[^/]*){{{depth}}}/", "")
         return F.url_decode(F.replace(below, F.lit("+"), F.lit("%2B"))).alias("file_path")
 
-    file_path, size = relative("_metadata.file_path"), F.col("_metadata.file_size")
-    is_read = is_top_level_csv(file_path)
-    is_large = size > max(one_task_bytes, _BYTE_ORDER_MARK_BYTES)
-    found = spark.read.load(without_wildcards(path), "binaryFile", recursiveFileLookup=True)
+    def reader() -> DataFrameReader:
+        return spark.read.option("recursiveFileLookup", True)
+
+    file_path, literal = relative("_metadata.file_path"), without_wildcards(path)
+    found = reader().load(literal, "binaryFile")
     # Spark lists a file without content, but gives no row for it.
-    listed = listed_files(found).select(relative("uri"))
-    unread = listed.join(found.where(is_read).select(file_path), "file_path", "left_anti")
-    whole = found.where(is_read & ~is_large).select(file_path, F.col("content").cast("string").alias("body"))
-    bodies = whole.union(unread.withColumn("body", F.lit(""))).withColumn("records_before", F.lit(0).cast("bigint"))
-    if found.where(is_read & is_large).isEmpty():
-        return bodies
-    lines = spark.read.text(without_wildcards(path), lineSep="\n", recursiveFileLookup=True)
-    return bodies.unionByName(record_pieces(lines.where(is_read & is_large), file_path, lines_per_piece))
+    listed = listed_files(found).select(relative("uri"), F.lit("").alias("body"), F.lit(0).alias("records_before"))
+    unread = listed.join(found.where(opens(file_path)).select(file_path), "file_path", "left_anti")
+    return _bodies(reader, literal, file_path, opens(file_path), one_task_bytes, lines_per_piece).unionByName(unread)
+
+
+def _bodies(
+    reader: Callable[[], DataFrameReader],
+    paths: str | list[str],
+    file_path: Column,
+    is_read: Column,
+    one_task_bytes: int,
+    lines_per_piece: int,
+) -> DataFrame:
+    found = reader().load(paths, "binaryFile").where(is_read)
+    is_large = F.col("_metadata.file_size") > max(one_task_bytes, _BYTE_ORDER_MARK_BYTES)
+    whole = found.where(~is_large).select(file_path, F.col("content").cast("string"), F.lit(0).cast("bigint"))
+    whole = whole.toDF("file_path", "body", "records_before")
+    if found.where(is_large).isEmpty():
+        return whole
+    lines = reader().text(paths, lineSep="\n").where(is_read & is_large)
+    return whole.unionByName(record_pieces(lines, file_path, lines_per_piece))
 
 
 def _joined(*order: str) -> Column:

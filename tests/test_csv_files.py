@@ -4,11 +4,14 @@ import csv
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
-from deskloom.plans import ingest, inputs
+from deskloom.models import KeywordModel
+from deskloom.plans import ingest, inputs, summarize
+from deskloom.sources import folders
 from deskloom.sources.csv_files import read_csv, write_csv
 from deskloom.sources.store import Store
-from tests.support import frame, tuples
+from tests.support import frame, setting, tuples
 
 EXPORT_HEADER = "row_no,ticket.id,text,new-category-1,new-category-2,new-department,old-category-2"
 
@@ -80,3 +83,49 @@ def test_a_header_is_found_after_any_number_of_lines(spark, tmp_path):
     path.write_bytes(b"\r\n" * 300 + b"ticket.id,text\r\n1,a\r\n")
     rows = read_csv(spark, str(path))
     assert (rows.columns, tuples(rows)) == (["ticket_id", "text"], [("1", "a")])
+
+
+@pytest.fixture
+def every_file_is_large(spark, monkeypatch):
+    monkeypatch.setattr(folders, "ONE_TASK_BYTES", 0)
+    monkeypatch.setattr(folders, "LINES_PER_PIECE", 50)
+    with setting(spark, "spark.sql.files.maxPartitionBytes", "8k"):
+        with setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
+            yield
+
+
+def write_records(path, header: tuple, records: list[tuple]) -> str:
+    with path.open("w", newline="", encoding="utf-8-sig") as file:
+        csv.writer(file).writerows([header, *records])
+    return str(path)
+
+
+def test_one_large_file_is_read_by_many_tasks_with_the_same_rows_and_order(spark, tmp_path, every_file_is_large):
+    path = write_records(tmp_path / "large.csv", ("text", "summary"), hard_cells())
+    assert len(set(tuples(read_csv(spark, path), F.spark_partition_id()))) >= 4
+    rows = inputs.read_input(spark, path, "predictions")
+    assert tuples(rows, "row_no", "text", "summary") == [(n, *cells) for n, cells in enumerate(hard_cells(), start=1)]
+
+
+def test_an_offset_counts_the_same_records_in_a_split_file(spark, tmp_path, output, every_file_is_large):
+    header = "summary", "text", "ticket.id", "gt_category_1", "gt_department", "gt_category_2"
+    records = [(other, text if n % 7 else "n/a", n, "", "", "") for n, (text, other) in enumerate(hard_cells())]
+    path = write_records(tmp_path / "results.csv", header, records)
+    rows = summarize.summarize_file(spark, path, output, KeywordModel(), offset=1077).rows
+    with_text = enumerate((record for record in records if record[1] != "n/a"), start=1)
+    expected = [(position, n, text, position <= 1077) for position, (_, text, n, *_) in with_text]
+    assert tuples(rows, "position", "ticket_id", "text", F.isnull("summary")) == expected
+
+
+@pytest.mark.parametrize(
+    "body, fault",
+    [
+        ("a,b\n1,2\n3\n", "wrong_cell_count in record 2"),
+        ('a,b\n1,"cut off', "unclosed_quote"),
+        ("b,a\n", "header does not conform"),
+    ],
+)
+def test_a_broken_file_fails_the_read(spark, tmp_path, body, fault):
+    (tmp_path / "broken.csv").write_text(body)
+    with pytest.raises(Exception, match=fault):
+        read_csv(spark, str(tmp_path), ["a", "b"]).count()

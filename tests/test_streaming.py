@@ -119,7 +119,8 @@ def test_the_counts_written_for_a_batch_do_not_grow_with_history(spark, tmp_path
     store = Store(spark, output)
     accuracy.track_confusions(deliver_in_turn(spark, tmp_path, "predictions", batches), store).awaitTermination()
     changes = [folder for folder in store.superseded("report") + store.folders("report") if "_full" not in folder]
-    assert [pq.read_table(folder).num_rows for folder in changes] == [4] * 19
+    # The first batch made the base, and the seventeenth was folded into it.
+    assert [pq.read_table(folder).num_rows for folder in changes] == [4] * 18
     assert tuples(accuracy.confusion_report(store), "row_count", "percent_of_all") == [(1, 2.5)] * 20 + [(20, 50)]
 
 

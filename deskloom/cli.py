@@ -33,7 +33,9 @@ from deskloom.operators.ordering import skip_rows
 from deskloom.operators.sampling import SAMPLE_SIZE, SEED
 from deskloom.operators.taxonomy import Taxonomy
 from deskloom.plans import (
+    backtest,
     classify,
+    corrections,
     estimates,
     evaluate,
     exports,
@@ -109,6 +111,7 @@ OPTIONS: dict[str, dict[str, dict]] = {
         "--run-at": {"type": utc_time, "required": True, "help": "its start; name and start continue a run"},
     },
     "archive": {"--lookup-files": {"required": True, "help": "table of archived JSON lookups"}},
+    "releases": {"--releases": {"required": True, "help": "folder with a subfolder of JSON lookups per release"}},
     "budget": {"--max-rows": {"type": int, "help": "stop after so many new rows"}},
     "skip": {"--skip": {"type": int, "default": 0, "help": "leave out the first rows with a text"}},
     "quotes": {"--escape-twice": {"action": "store_true", "help": "double the quotes of exported texts"}},
@@ -253,6 +256,21 @@ def _classify(job: Invocation) -> JobResult:
     return classify.classify_sample(job.table("tickets"), job.taxonomy, job.output, *settings)
 
 
+@command("append-corrections", "lookups", "model", "prompts")
+def _append_corrections(job: Invocation) -> JobResult:
+    """Keep a run current with a corrected export, by only appending to it."""
+    settings = job.model, job.prompts("cause_first")
+    store, entries = corrections.append_corrections(job.table("tickets"), job.taxonomy, job.output, *settings)
+    return JobResult(store, entries.where("is_last"))
+
+
+@command("backtest-releases", "releases", "model", "prompts", "run")
+def _backtest_releases(job: Invocation) -> JobResult:
+    """Label a ticket CSV under every archived release of the lookups, and compare their accuracy."""
+    settings = job.model, job.prompts("cause_first"), job.stamp
+    return backtest.backtest_releases(job.spark, job.args.input, job.args.releases, job.output, *settings)
+
+
 @command("classify-and-publish", "lookups", "model", "prompts", "source")
 def _classify_and_publish(job: Invocation) -> JobResult:
     """Label all eligible tickets, archive the run and update each ticket's current label."""

@@ -91,6 +91,25 @@ def parse_lookups(files: DataFrame, tree_root: str = TREE_ROOT) -> tuple[DataFra
     return entries, unreadable
 
 
+def routing_edges(files: DataFrame) -> DataFrame:
+    """The entries by which readable `edges` files route an answer, in the shape of `parse_lookups`.
+
+    Of parents that are equal when upper-cased, only the last one's children count. A parent with an
+    empty list has one entry without a value, as it still leads to a second choice.
+    """
+    members = files.select("file_path", F.posexplode(parse_object("body")).alias("place", "member"))
+    lists = members.select("file_path", string_value(F.col("member.key")).alias("key"), "place", "member.value")
+    last_list = F.min("place").alias("place"), F.max_by("value", "place").alias("value")
+    for key in (F.col("key"), normalize_parent("key")):
+        lists = lists.groupBy("file_path", key.alias("key")).agg(*last_list)
+    return lists.withColumn("child", F.explode_outer(children(F.col("value")))).select(
+        "file_path",
+        (F.col("place") + 1).alias("entry_no"),
+        F.col("key").alias("entry_key"),
+        string_value(F.col("child.value")).alias("entry_value"),
+    )
+
+
 def _descend(nodes: DataFrame) -> DataFrame:
     """Replace each branch by its children. Entries and misshapen nodes stay as they are."""
     place, key, value = F.col("place"), F.col("child.key"), F.col("value")

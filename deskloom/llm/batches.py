@@ -45,6 +45,10 @@ def limit_batches(spark: SparkSession) -> None:
         spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def utf8(text: ColumnOrName) -> Column:
     """The bytes of a text, none for null. Bytes cross into Python even if they are not valid UTF-8."""
     return F.coalesce(as_column(text).cast("string"), F.lit("")).cast("binary")
@@ -60,6 +64,21 @@ def list_lengths(lists: pa.Array) -> np.ndarray:
     return pc.list_value_length(lists).fill_null(0).to_numpy()
 
 
+def binary_parts(cells: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The offsets, from 0, and the bytes of a binary column without nulls. The bytes are not copied."""
+    _, offsets, data = cells.buffers()
+    if not len(cells):
+        return np.zeros(1, np.int64), np.zeros(0, np.uint8)
+    width = np.int64 if pa.types.is_large_binary(cells.type) else np.int32
+    bounds = np.frombuffer(offsets, width, cells.offset + len(cells) + 1)[cells.offset :].astype(np.int64)
+    return bounds - bounds[0], np.frombuffer(data or b"", np.uint8)[bounds[0] : bounds[-1]]
+
+
+def binary_array(offsets: np.ndarray, data: np.ndarray) -> pa.Array:
+    buffers = [None, pa.py_buffer(np.ascontiguousarray(offsets, np.int64)), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
+
+
 def sorted_groups(
     batches: Iterable[pa.RecordBatch], key: str
 ) -> Iterator[tuple[Any, Iterator[pa.RecordBatch]]]:

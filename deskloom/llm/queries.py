@@ -5,28 +5,34 @@ from __future__ import annotations
 import hashlib
 import os
 from collections.abc import Iterator
-from functools import partial
-from itertools import groupby, islice
+from functools import lru_cache, partial
+from itertools import groupby, islice, pairwise
 from operator import itemgetter
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from deskloom.llm.batches import utf8
+from deskloom.llm.batches import binary_parts, utf8
 from deskloom.llm.bpe import BytePairCodec
 from deskloom.llm.chat import ChatTemplate, format_conversations
 from deskloom.llm.embedding_dedup import near_duplicate_vectors
+from deskloom.llm.filter_audit import audit_filters, quality_filters
 from deskloom.llm.html_extraction import extract_main_text
 from deskloom.llm.language_id import identify_languages, learn_languages
 from deskloom.llm.license_templates import BASE_TEMPLATES
 from deskloom.llm.licenses import scan_licenses
+from deskloom.llm.lm_scoring import learn_and_score
 from deskloom.llm.mixing import Mix, cycled_weights, plan_mix, word_count
 from deskloom.llm.neighbours import nearest_neighbours
 from deskloom.llm.sharding import assign_shards
 from deskloom.llm.simhash import near_duplicate_classes
+from deskloom.llm.token_alignment import align_tokens, symbols_of
+from deskloom.llm.token_links import BROADCAST_PAIRS, count_pairs, score_links
+from deskloom.llm.tokenizer_pair import TokenizerPair
 from deskloom.operators.joins import spread
 from deskloom.sources.scratch import pin
 
@@ -34,8 +40,10 @@ SHINGLE_WORDS, MAX_DIFFERING_BITS = 4, 4
 SOURCE_WEIGHTS, MIX = (3, 1, 2), Mix(budget=1.5, max_copies=2)
 SHARDS, RECORD_OVERHEAD_BYTES = 24, 8
 RANK_FILE = "byte_bpe_50k.tiktoken"
-# The quarter of the documents that the language model never learns from.
+ALIGNED_TOKENIZERS = ("byte_bpe_50k.json", "piece_bpe_32k.model")
+# The documents that language ID never learns from, and those that the n-gram model never learns from.
 HELD_OUT = "coalesce(crc32(CAST(doc_id AS string)) % 4 = 2, false)"
+HELD_OUT_OF_NGRAMS = "coalesce(crc32(CAST(doc_id AS string)) % 7 = 2, false)"
 
 
 def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -150,6 +158,75 @@ def page_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     return articles.select("page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars"))
 
 
+def text_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log10 probability under a trigram model that has not seen the `held_out` ones."""
+    scores = learn_and_score(load(spark, data_dir, "documents"), trains=~F.expr(HELD_OUT_OF_NGRAMS))
+    scores = scores.withColumn("trains", ~F.col("trains")).withColumnRenamed("trains", "held_out")
+    return scores.withColumn("perplexity", F.pow(10, -F.col("score") / F.col("n_tokens")))
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What four quality filters and exact deduplication remove from each source, in all 120 orders."""
+    return audit_filters(load(spark, data_dir, "documents"), load(spark, data_dir, "labels"), quality_filters())
+
+
+FILTER_INTERACTIONS_SQL = r"""
+WITH texts AS (
+    SELECT doc_id, coalesce(source, '') AS part, coalesce(text, '') AS body,
+           regexp_extract_all(body, '[^\x20\x09-\x0D]+') AS words
+    FROM documents),
+judged AS (
+    SELECT doc_id, part,
+           concat(if(len(words) < 200, 'A', ''), if(100 * len(list_distinct(words)) < 50 * len(words), 'B', ''),
+                  if(100 * len(regexp_extract_all(body, '[A-Z]')) > 2 * length(body), 'C', ''),
+                  if(regexp_matches(body, '[#$%&*|]'), 'D', ''),
+                  if(doc_id > min(doc_id) OVER (PARTITION BY body), 'E', '')) AS fails
+    FROM texts),
+tallies AS (
+    SELECT part, fails, count(*) AS n,
+           count(*) FILTER (doc_id IN (SELECT doc_id FROM labels WHERE quality = 1)) AS good,
+           count(*) FILTER (doc_id IN (SELECT doc_id FROM labels WHERE toxic = 1)) AS toxic
+    FROM judged GROUP BY part, fails),
+letters AS (SELECT unnest(['A', 'B', 'C', 'D', 'E']) AS f),
+steps AS (
+    SELECT concat(a.f, b.f, c.f, d.f, e.f) AS filter_order, step::INT AS step
+    FROM letters a, letters b, letters c, letters d, letters e, range(1, 6) AS numbers(step)
+    WHERE list_unique([a.f, b.f, c.f, d.f, e.f]) = 5),
+met AS (
+    SELECT *, contains(fails, filter_order[step]) AS fails_here,
+           translate(fails, left(filter_order, step - 1), '') <> fails AS gone
+    FROM tallies, steps),
+counted AS (
+    SELECT part, filter_order, step,
+           sum(if(NOT fails_here AND NOT gone, n, 0))::BIGINT AS kept,
+           sum(if(fails_here AND NOT gone, n, 0))::BIGINT AS removed,
+           sum(if(fails_here AND gone, n, 0))::BIGINT AS redundant,
+           sum(if(fails = filter_order[step], n, 0))::BIGINT AS unique_fails,
+           sum(if(fails_here AND NOT gone, good, 0))::BIGINT AS good_lost,
+           sum(if(fails_here AND NOT gone, toxic, 0))::BIGINT AS toxic_lost
+    FROM met GROUP BY part, filter_order, step)
+SELECT *, sum(removed) OVER (PARTITION BY part, filter_order[step])::BIGINT AS shapley FROM counted"""
+
+
+def tokenizer_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each document's tokens align under the `ALIGNED_TOKENIZERS` in the folder that TOKENIZER_DIR names."""
+    tokenizers = TokenizerPair(spark, *(os.path.join(os.environ["TOKENIZER_DIR"], f) for f in ALIGNED_TOKENIZERS))
+    return alignment_report(align_tokens(load(spark, data_dir, "documents"), tokenizers))
+
+
+def alignment_report(runs: DataFrame, broadcast_pairs: int = BROADCAST_PAIRS) -> DataFrame:
+    """Each text's link scores, and the SHA-256 of its groups written as `a1,a2|b1;a3|b2,b3`; '' without any.
+
+    SHA-256 takes its bytes in order, so the runs of a split text are streamed through one task for that.
+    """
+    ordered = runs.where("is_split").repartition("serial").sortWithinPartitions("serial", "end")
+    whole, split = (
+        part.select("serial", "symbols").mapInArrow(_digest_groups, "serial bigint, groups_sha256 string")
+        for part in (runs.where("NOT is_split"), ordered)
+    )
+    return score_links(runs, count_pairs(runs), broadcast_pairs).join(whole.union(split), "serial").drop("serial")
+
+
 def load(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spread(spark.read.parquet(f"{data_dir}/{table}.parquet"))
 
@@ -176,3 +253,33 @@ def _digest_chat(parts: Iterator[dict], template: ChatTemplate) -> tuple[int, st
             loss.update(masked.encode())
             loss_chars += len(masked)
     return n_turns, turns.hexdigest(), loss_chars, loss.hexdigest(), formatted_chars
+
+
+def _digest_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def digest(runs: Iterator[tuple[int, np.ndarray]]) -> str:
+        state, separator = hashlib.sha256(), b""
+        for _, written in runs:
+            if len(written):
+                state.update(separator)
+                state.update(written[:-1])
+                separator = b";"
+        return state.hexdigest() if separator else ""
+
+    digests = ((serial, digest(runs)) for serial, runs in groupby(_written_runs(batches), itemgetter(0)))
+    while rows := list(islice(digests, 10_000)):
+        yield pa.record_batch(list(map(list, zip(*rows))), ["serial", "groups_sha256"])
+
+
+def _written_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray]]:
+    @lru_cache
+    def spellings(ids: int) -> pa.Array:
+        """Each symbol from the least on, as it is written within its side of a group and at the end of it."""
+        marks = (b"%d%c" % (max(n, ~n), mark) for n in range(-ids, ids) for mark in (b",;" if n < 0 else b",|"))
+        return pa.array(marks, pa.large_binary())
+
+    for batch in batches:
+        bounds, symbols = symbols_of(batch["symbols"])
+        ids, ends_side = 1 << int(np.abs(symbols).max(initial=0)).bit_length(), np.diff(symbols < 0, append=False)
+        offsets, written = binary_parts(spellings(ids).take(2 * (symbols + ids) + ends_side))
+        for serial, (start, end) in zip(batch["serial"].to_pylist(), pairwise(offsets[bounds].tolist())):
+            yield serial, written[start:end]

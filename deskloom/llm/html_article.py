@@ -7,10 +7,11 @@ the headline to the last part of that body.
 
 from __future__ import annotations
 
+import math
 import re
 from collections.abc import Iterator, Set
-from dataclasses import dataclass, replace
 from itertools import pairwise, zip_longest
+from typing import NamedTuple
 
 from deskloom.llm.html_tokens import ARTICLE, FURNITURE, HEADER, HEADINGS, MAIN, PROSE
 from deskloom.llm.wrappers import GROUP_TAG, TEXT, Node
@@ -24,44 +25,67 @@ _LINKED_PER_PLAIN = 4
 _HEADLINE_WEIGHT, _RECORD_WEIGHT = 4, 0.25
 _EXHIBITS = frozenset({"blockquote", "figure", "pre", "table"})
 _FLOW = HEADINGS | _EXHIBITS | {TEXT.tag, "address", "details", "dl", "hgroup", "ol", "p", "ul"}
+_PARTS_OF_FLOW = frozenset({"dd", "dt", "li", "section", "td", "th", "tr"})
 
 
 def article_slots(page: Node) -> set[Node]:
     """The slots of the article. `page` is used up."""
     _ungroup(page)
-    _drop_furniture(page, _prose(page), in_content=False)
-    fixed = _fixed_text(page)
-    judge = _Judge(fixed, {slot for slot in _headlines(page) if slot.plain and slot not in fixed})
+    _drop_furniture(page)
+    fixed, traits = _fixed_text(page), _traits(page)
+    judge = _Judge(page, traits, fixed, {slot for slot in _titles(page, {"h1"}) - fixed if slot.plain})
     region = max((node for node in page.walk() if node.token.role == MAIN), key=judge.weight, default=page)
     declared = judge.declared_article(region)
     # A declared article that is mostly the same on every page was copied, and is no template.
-    if declared and 2 * _prose(declared, fixed) < _prose(declared):
-        judge = replace(judge, fixed=frozenset())
+    if declared and 2 * _prose(set(declared.slots()) - fixed) < traits[declared].prose:
+        judge = _Judge(page, traits, frozenset(), judge.headlines)
     path = judge.path_to_body(declared) if declared else judge.from_headline(judge.path_to_body(region))
-    for node, body in zip_longest(path, path[1:]):
-        judge.trim(node, body, is_declared=bool(declared))
-    slots = set(judge.content(path[0]))
-    return slots if _headlines(path[0]) else slots | judge.headlines
+    trims = [(node, body, 0.0) for node, body in zip_longest(path, path[1:])]
+    for node, body, least_weight in trims:
+        trims += judge.trim(node, body, bool(declared), least_weight)
+    slots = set(judge.content(path[0], story=set(path) if declared else frozenset()))
+    return slots if _titles(path[0], {"h1"}) else slots | judge.headlines
+
+
+class _Traits(NamedTuple):
+    """What an element is like with all that it holds.
+
+    `prose` is its characters outside links on an average page. A box lays out the page, as a table with
+    headings or runs of paragraphs does too. An exhibit is a listing, figure, quotation or data table, or
+    merely wraps one. A record is a repeated box that opens with a short line, such as a name, but no section
+    title; and a thread has most of its prose in records.
+    """
+
+    prose: float
+    holds_paragraphs: bool = False
+    holds_heading: bool = False
+    is_box: bool = False
+    is_exhibit: bool = False
+    is_record: bool = False
+    is_thread: bool = False
 
 
-@dataclass(frozen=True)
 class _Judge:
-    """Weighs the parts of a page, given the slots that hold the site's `fixed` text and its `headlines`."""
+    """Weighs the parts of a page, given the slots that hold the site's `fixed` text and its `headlines`.
 
-    fixed: Set[Node]
-    headlines: Set[Node]
+    The `weight` of a node is the varying prose below it on an average page, headlines aside.
+    """
 
-    def weight(self, node: Node) -> float:
-        """The varying prose below `node` on an average page, headlines aside."""
-        if node.token == TEXT:
-            return 0 if node in self.fixed or node in self.headlines else node.plain / node.pages
-        return sum(map(self.weight, node.children)) * (_RECORD_WEIGHT if _is_record(node) else 1)
+    def __init__(self, page: Node, traits: dict[Node, _Traits], fixed: Set[Node], headlines: Set[Node]):
+        def weight(node: Node, below: list[float]) -> float:
+            if node.token == TEXT:
+                return 0 if node in fixed or node in headlines else traits[node].prose
+            return sum(below) * (_RECORD_WEIGHT if traits[node].is_record else 1)
 
-    def is_headed(self, node: Node) -> bool:
-        return not self.headlines.isdisjoint(node.walk())
+        self.traits, self.fixed, self.headlines = traits, fixed, headlines
+        self.weight = page.upward(weight).get
+        self.is_headed = page.upward(lambda node, below: node in headlines or any(below)).get
+
+    def is_box(self, node: Node) -> bool:
+        return self.traits[node].is_box
 
     def claim(self, node: Node) -> float:
-        is_story = node.token.role == ARTICLE or any(map(_has_paragraphs, node.walk()))
+        is_story = node.token.role == ARTICLE or self.traits[node].holds_paragraphs
         return self.weight(node) * (_HEADLINE_WEIGHT if is_story and self.is_headed(node) else 1)
 
     def declared_article(self, region: Node) -> Node | None:
@@ -72,12 +96,14 @@ class _Judge:
 
     def path_to_body(self, node: Node) -> list[Node]:
         """`node` and its best boxes in turn, down to where paragraphs or plain text carry the story."""
-        flow = [child for child in node.children if not _is_box(child)]
-        best = max(filter(_is_box, node.children), key=self.claim, default=None)
-        if best is None or self.claim(best) <= sum(map(self.weight, flow)):
-            return [node]
-        has_text = any(_is_paragraph(child) and self.weight(child) for child in flow)
-        return [node] if has_text and not self.is_headed(best) else [node, *self.path_to_body(best)]
+        path = [node]
+        while best := max(filter(self.is_box, path[-1].children), key=self.claim, default=None):
+            flow = [child for child in path[-1].children if not self.is_box(child)]
+            has_text = any(_is_paragraph(child) and self.weight(child) for child in flow)
+            if self.claim(best) <= sum(map(self.weight, flow)) or has_text and not self.is_headed(best):
+                break
+            path.append(best)
+        return path
 
     def from_headline(self, path: list[Node]) -> list[Node]:
         """The end of `path`, from the innermost element that also has the headline or a heading instead."""
@@ -85,42 +111,53 @@ class _Judge:
         titled = [place for place, pair in enumerate(pairwise(path)) if self._headings_before(*pair)]
         return path[max(headed or titled or [len(path) - 2, 0]) :]
 
-    def trim(self, node: Node, body: Node | None, is_declared: bool, least_weight: float = 0) -> None:
-        """Remove the children that are no part of the story, which `body` carries, or else `node` itself."""
+    def trim(self, node: Node, body: Node | None, is_declared: bool, least_weight: float) -> list[tuple]:
+        """Remove the children that are no part of the story, which `body` carries, or else `node` itself.
+
+        Returns the boxes around the headline, which are to be trimmed in their turn.
+        """
         places = {child: place for place, child in enumerate(node.children)}
-        carriers = [body] if body else [child for child in places if not _is_box(child) and self.weight(child)]
-        heads = list(filter(self.is_headed, places)) or (self._headings_before(node, body) if body else [])
-        first = min(map(places.get, heads + carriers), default=0) if body or heads else 0
+        carriers = [body] if body else [child for child in places if not self.is_box(child) and self.weight(child)]
+        heads = set(filter(self.is_headed, places)) or set(self._headings_before(node, body) if body else [])
+        first = min(map(places.get, [*heads, *carriers]), default=0) if body or heads else 0
         last = max(map(places.get, carriers), default=len(places))
         usual = max([least_weight, sum(map(self.weight, carriers)), *map(self.weight, places)])
 
         def belongs(child: Node) -> bool:
             if child is body or child in heads:
                 return True
-            if not _is_box(child):
+            if not self.is_box(child):
                 is_within = not body or places[child] < last or _is_paragraph(child) and child.repeated
                 return is_declared or places[child] >= first and is_within
-            if self._is_link_box(child) or places[child] > last and _is_thread(child):
+            is_cited = is_declared and child.token.tag == "section" and any(slot.linked for slot in child.slots())
+            if not is_cited and self._is_link_box(child) or places[child] > last and self.traits[child].is_thread:
                 return False
-            if is_declared or child.token.role == PROSE or _is_exhibit(child):
+            if is_declared or child.token.role == PROSE or self.traits[child].is_exhibit:
                 return True
             is_alike = _is_twin(child, body) if body else self._is_section(child)
             return (places[child] > first or not heads) and (is_alike or 2 * self.weight(child) >= usual)
 
         node.children = list(filter(belongs, places))
-        for head in heads:
-            if head is not body and _is_box(head) and not is_declared:
-                self.trim(head, None, is_declared, usual)
-
-    def content(self, node: Node) -> Iterator[Node]:
-        """The slots below `node` but for lists of links and fixed text. Headings may be either."""
-        for child in node.children:
-            if child.token != TEXT:
-                yield from self.content(child)
-                continue
-            is_menu = child.linked > _LINKED_PER_PLAIN * child.plain and node.token.tag != "p"
-            if node.token.tag in HEADINGS or not (is_menu or child in self.fixed):
-                yield child
+        return [(head, None, usual) for head in heads if head is not body and self.is_box(head) and not is_declared]
+
+    def content(self, top: Node, story: Set[Node] = frozenset()) -> Iterator[Node]:
+        """The slots below `top` but for menus and fixed text. Headings may be either.
+
+        A list of links that stands in the `story` itself, or in a section of it, is no menu. The captions
+        of a table or other exhibit belong to it even if they recur, as long as some of it varies.
+        """
+        waiting = [(top, top in story, False)]
+        for node, in_story, in_exhibit in waiting:
+            for child in node.children:
+                tag = child.token.tag
+                if child.token != TEXT:
+                    goes_on = child in story or in_story and (tag in _PARTS_OF_FLOW or not self.is_box(child))
+                    is_exhibit = (self.traits[child].is_exhibit or tag == "dl") and self.weight(child) > 0
+                    waiting.append((child, goes_on, in_exhibit or is_exhibit))
+                    continue
+                is_menu = child.linked > _LINKED_PER_PLAIN * child.plain and node.token.tag != "p" and not in_story
+                if node.token.tag in HEADINGS or in_exhibit or not (is_menu or child in self.fixed):
+                    yield child
 
     def _headings_before(self, node: Node, body: Node) -> list[Node]:
         earlier = node.children[: node.children.index(body)]
@@ -128,7 +165,7 @@ class _Judge:
 
     def _is_link_box(self, box: Node) -> bool:
         """Whether `box` is all fixed text, or has nothing but that and links under its headings."""
-        titles = {slot for node in box.walk() if node.token.tag in HEADINGS for slot in node.slots()}
+        titles = _titles(box, HEADINGS)
         return len(titles - self.fixed) < len(box.slots()) and titles.issuperset(self.content(box))
 
     def _is_section(self, box: Node) -> bool:
@@ -137,33 +174,55 @@ class _Judge:
         return is_plain and not any(slot in self.fixed for child in box.children[:1] for slot in child.slots())
 
 
-def _ungroup(node: Node) -> list[Node]:
-    """Put the members of every repeated group below `node` in its place, and return what stands for `node`."""
-    node.children = [member for child in node.children for member in _ungroup(child)]
-    if node.token.tag != GROUP_TAG:
-        return [node]
-    for member in node.children:
-        member.repeated = True
-    return node.children
+def _ungroup(page: Node) -> None:
+    """Put the members of every repeated group in its place."""
+    for node in reversed(page.walk()):
+        node.children = [n for c in node.children for n in (c.children if c.token.tag == GROUP_TAG else [c])]
+        if node.token.tag == GROUP_TAG:
+            for member in node.children:
+                member.repeated = True
 
 
-def _drop_furniture(node: Node, page_prose: float, in_content: bool) -> None:
+def _traits(page: Node) -> dict[Node, _Traits]:
+    def traits(node: Node, below: list[_Traits]) -> _Traits:
+        if node.token == TEXT:
+            return _Traits(node.plain / node.pages)
+        tag, prose, is_record = node.token.tag, sum(inner.prose for inner in below), False
+        paragraphs = _has_paragraphs(node) or any(inner.holds_paragraphs for inner in below)
+        heading = tag in HEADINGS or any(inner.holds_heading for inner in below)
+        is_box = paragraphs or heading if tag == "table" else tag not in _FLOW
+        is_exhibit = len(below) == 1 and below[0].is_exhibit if is_box else tag in _EXHIBITS
+        if node.repeated and tag in ("div", "article") and len(below) > 1:
+            opening = node.children[0]
+            is_section = tag == "div" and (opening.token.tag in ("h1", "h2", "h3") or _is_paragraph(opening))
+            is_record = not is_section and 2 * below[0].prose < prose
+        is_thread = is_record or 2 * sum(inner.prose for inner in below if inner.is_thread) > prose
+        return _Traits(prose, paragraphs, heading, is_box, is_exhibit, is_record, is_thread)
+
+    return page.upward(traits)
+
+
+def _drop_furniture(page: Node) -> None:
     """Remove what is declared as furniture, unless it frames the content, as a page-wide form does."""
+    traits, headlines = _traits(page), _titles(page, {"h1"})
+    beside_headlines = page.upward(lambda node, below: sum(below, 0 if node in headlines else node.plain / node.pages))
 
-    def stays(child: Node) -> bool:
-        if child.token.role not in (HEADER, FURNITURE):
-            return True
-        headlines = _headlines(child)
-        varies = any(slot.pages > 1 and slot.fixed is None for slot in headlines)
-        if child.token.role == HEADER and (in_content or varies):
+    def holders(wanted: Set[Node]) -> dict[Node, bool]:
+        return page.upward(lambda node, below: node in wanted or any(below))
+
+    is_headed, holds_main = holders(headlines), holders({node for node in traits if node.token.role == MAIN})
+    varies = holders({slot for slot in headlines if slot.pages > 1 and slot.fixed is None})
+
+    def stays(node: Node, in_content: bool) -> bool:
+        if node.token.role not in (HEADER, FURNITURE) or node.token.role == HEADER and (in_content or varies[node]):
             return True
-        holds_main = any(inner.token.role == MAIN for inner in child.walk())
-        has_story = bool(headlines) or child.token.tag == "form" and any(map(_has_paragraphs, child.walk()[1:]))
-        return holds_main or has_story and 2 * _prose(child, set(headlines)) > page_prose
+        is_frame = node.token.tag == "form" and any(traits[child].holds_paragraphs for child in node.children)
+        return holds_main[node] or (is_headed[node] or is_frame) and 2 * beside_headlines[node] > traits[page].prose
 
-    node.children = list(filter(stays, node.children))
-    for child in node.children:
-        _drop_furniture(child, page_prose, in_content or child.token.role in (ARTICLE, MAIN))
+    waiting = [(page, False)]
+    for node, in_content in waiting:
+        node.children = [child for child in node.children if stays(child, in_content)]
+        waiting += ((child, in_content or child.token.role in (ARTICLE, MAIN)) for child in node.children)
 
 
 def _fixed_text(page: Node) -> set[Node]:
@@ -176,20 +235,19 @@ def _fixed_text(page: Node) -> set[Node]:
     return {slot for slot in slots if slot.fixed is not None and slot.pages >= needed}
 
 
-def _prose(node: Node, ignored: Set[Node] = frozenset()) -> float:
-    """The characters outside links that the slots below `node` hold on an average page."""
-    return sum(slot.plain / slot.pages for slot in node.slots() if slot not in ignored)
-
-
-def _headlines(node: Node) -> list[Node]:
-    return [slot for inner in node.walk() if inner.token.tag == "h1" for slot in inner.slots()]
+def _prose(slots: Set[Node]) -> float:
+    return math.fsum(slot.plain / slot.pages for slot in slots)
 
 
-def _is_box(node: Node) -> bool:
-    """Whether `node` lays out the page, as a table with headings or runs of paragraphs does too."""
-    if node.token.tag == "table":
-        return any(inner.token.tag in HEADINGS or _has_paragraphs(inner) for inner in node.walk())
-    return node.token.tag not in _FLOW
+def _titles(top: Node, tags: Set[str]) -> set[Node]:
+    """The slots inside the elements with these tags."""
+    waiting, slots = [top], set()
+    for node in waiting:
+        if node.token.tag in tags:
+            slots.update(node.slots())
+        else:
+            waiting += node.children
+    return slots
 
 
 def _is_paragraph(node: Node) -> bool:
@@ -200,27 +258,6 @@ def _has_paragraphs(node: Node) -> bool:
     return any(child.repeated and child.token.tag == "p" for child in node.children)
 
 
-def _is_exhibit(node: Node) -> bool:
-    """Whether `node` is a listing, figure, quotation or data table, or merely wraps one."""
-    if _is_box(node):
-        return len(node.children) == 1 and _is_exhibit(node.children[0])
-    return node.token.tag in _EXHIBITS
-
-
-def _is_record(node: Node) -> bool:
-    """Whether `node` is a repeated box that opens with a short line, such as a name, but no section title."""
-    if not node.repeated or node.token.tag not in ("div", "article") or len(node.children) < 2:
-        return False
-    opening = node.children[0]
-    is_section = node.token.tag == "div" and (opening.token.tag in ("h1", "h2", "h3") or _is_paragraph(opening))
-    return not is_section and 2 * _prose(opening) < _prose(node)
-
-
-def _is_thread(node: Node) -> bool:
-    """Whether most of the prose of `node` stands in records."""
-    return _is_record(node) or 2 * sum(map(_prose, filter(_is_thread, node.children))) > _prose(node)
-
-
 def _is_twin(box: Node, body: Node) -> bool:
     """Whether `box` is one more part of `body`: of the same name, or paragraphs under a name like it."""
     stems = {(node.token.tag, re.split("[-_]", node.token.label)[0]) for node in (box, body)}

@@ -1,8 +1,9 @@
 """The main text of web pages, through one wrapper for each host.
 
 All pages of a host are aligned into a wrapper, which knows for every text slot whether its text is
-fixed, how much of it is links, and how long it is on average. A page is then aligned with its
-wrapper, and those figures decide which of its slots make up the article.
+fixed, how much of it is links, and how long it is on average. A page is then matched against its
+wrapper. Those figures, and what the markup declares, decide which slots make up the article: once for
+each way through the wrapper's optional parts, however many pages take it.
 """
 
 from __future__ import annotations
@@ -20,17 +21,18 @@ from deskloom.llm.batches import limit_batches, sorted_groups, utf8
 from deskloom.llm.html_article import article_slots
 from deskloom.llm.html_tokens import read_page
 from deskloom.llm.rows import packed, unpacked
-from deskloom.llm.wrappers import Node, align, dumps, generalise, loads, prune
+from deskloom.llm.wrappers import Node, dumps, generalise, loads, match, open_up
 from deskloom.operators.joins import broadcast_if_small
 from deskloom.sources.scratch import stage
 
-# A wrapper keeps its commonest nodes. Parts of a page that it lacks are judged by their own text.
-WRAPPER_NODES = 2000
+# Parts that a smaller share of a host's pages has, such as those named after one page, are no template.
+# The wrapper matches them as `#ANY`, and they are judged by their own text.
+TEMPLATE_SHARE = 0.005
 # The layouts of one host are aligned in this many separate groups, whose wrappers are then merged.
 GROUPS_PER_HOST = 256
 
-_LAYOUTS = "host string, place bigint, wrapper string"
-_LAYOUTS_HELD_PER_TASK = 500
+_LAYOUTS = "host string, place bigint, wrapper binary"
+_LAYOUTS_HELD_PER_TASK, _WAYS_HELD_PER_HOST = 500, 16
 
 
 def host_of(url: ColumnOrName) -> Column:
@@ -39,7 +41,7 @@ def host_of(url: ColumnOrName) -> Column:
     return F.coalesce(F.lower(F.regexp_extract(url, pattern, 1)), F.lit(""))
 
 
-def infer_wrappers(pages: DataFrame, max_nodes: int = WRAPPER_NODES) -> DataFrame:
+def infer_wrappers(pages: DataFrame, least_share: float = TEMPLATE_SHARE) -> DataFrame:
     """`host` and its `wrapper`, as `wrappers.loads` reads it, from all rows of `url` and `html`.
 
     Tasks pool pages of the same layout before the shuffle, and no page's text is shuffled. Layouts are
@@ -47,14 +49,14 @@ def infer_wrappers(pages: DataFrame, max_nodes: int = WRAPPER_NODES) -> DataFram
     """
     limit_batches(pages.sparkSession)
     pages = pages.select(host_of("url").alias("host"), utf8("html").alias("html"))
-    layouts = pages.mapInArrow(partial(_pool_layouts, max_nodes=max_nodes), _LAYOUTS)
+    layouts = pages.mapInArrow(_pool_layouts, _LAYOUTS)
     for groups in (GROUPS_PER_HOST, 1):
         group = F.col("place") % groups
         layouts = (
             layouts.withColumns({"group": group, "key": F.concat_ws(" ", group, "host")})
             .repartition("key")
             .sortWithinPartitions("key", "place")
-            .mapInArrow(partial(_align_groups, max_nodes=max_nodes), _LAYOUTS)
+            .mapInArrow(partial(_align_groups, least_share=least_share), _LAYOUTS)
         )
     return stage(layouts.select("host", "wrapper"))
 
@@ -64,17 +66,18 @@ def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> Da
 
     `wrappers` come from `infer_wrappers`, by default on these pages. A page whose host has none is its
     own wrapper. Null or empty HTML, or a page of nothing but furniture, gives an empty text. Pages
-    without a URL count as one host. Rows stay as they are, repeats too.
+    without a URL count as one host. A page may be of any length and depth, and takes time about in
+    proportion to its size. Rows stay as they are, repeats too, and no rows give no rows.
     """
     limit_batches(pages.sparkSession)
     wrappers = infer_wrappers(pages) if wrappers is None else wrappers
 
     @F.arrow_udf("string")
     def extract(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        parsed = lru_cache(maxsize=128)(lambda wrapper: wrapper and loads(wrapper))
+        extractor = lru_cache(maxsize=128)(lambda wrapper: Extractor(wrapper and loads(wrapper)))
         for documents, known in batches:
             pairs = zip(documents.to_pylist(), known.to_pylist())
-            texts = [main_text(_decoded(html), parsed(wrapper)) for html, wrapper in pairs]
+            texts = [extractor(wrapper).main_text(_decoded(html)) for html, wrapper in pairs]
             yield pa.array(texts, pa.string())
 
     rows = packed(pages, host=host_of("url"))
@@ -82,24 +85,45 @@ def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> Da
     return unpacked(rows.withColumn("text", extract(utf8("row.html"), "wrapper")), "text")
 
 
+class Extractor:
+    """Reads the pages of one host through its wrapper."""
+
+    def __init__(self, wrapper: Node | None):
+        self.wrapper = wrapper
+        self._chosen: dict[tuple, list[int]] = {}
+
+    def main_text(self, html: str) -> str:
+        page, blocks = read_page(html)
+        for own, known in match(self.wrapper or page, page).items():
+            own.pages, own.plain, own.linked = known.pages, known.plain, known.linked
+            own.repeated |= known.repeated
+            own.fixed = own.fixed if own.fixed == known.fixed else None
+        # Where the page matches, these are the wrapper's figures, and hold nothing of its own text.
+        nodes = page.walk()
+        way = tuple((n.token, len(n.children), n.repeated, n.pages, n.plain, n.linked, n.fixed) for n in nodes)
+        if way not in self._chosen:
+            if len(self._chosen) >= _WAYS_HELD_PER_HOST:
+                self._chosen.clear()
+            slots = article_slots(page)
+            self._chosen[way] = [place for place, node in enumerate(nodes) if node in slots]
+        return " ".join(blocks[at] for at in sorted(at for place in self._chosen[way] for at in nodes[place].blocks))
+
+
 def main_text(html: str, wrapper: Node | None = None) -> str:
-    """The article of one page, judged by the figures of its host's wrapper where the two align."""
-    page, blocks = read_page(html)
-    if wrapper:
-        _adopt_figures(page, wrapper)
-    return " ".join(blocks[place] for place in sorted(place for slot in article_slots(page) for place in slot.blocks))
+    """The article of one page. Without a `wrapper` the page is its own, and has no fixed text."""
+    return Extractor(wrapper).main_text(html)
 
 
 def _decoded(html: bytes) -> str:
     return html.decode("utf-8-sig", errors="replace")
 
 
-def _pool_layouts(batches: Iterator[pa.RecordBatch], max_nodes: int) -> Iterator[pa.RecordBatch]:
+def _pool_layouts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One wrapper for each host and layout that a task meets, with the layout's hash as its `place`."""
     held: dict[tuple[str, int], Node] = {}
     for batch in batches:
         for host, html in zip(batch["host"].to_pylist(), batch["html"].to_pylist()):
-            page = prune(read_page(_decoded(html))[0], max_nodes)
+            page = read_page(_decoded(html))[0]
             for slot in page.slots():
                 slot.blocks.clear()
             key = host, zlib.crc32(page.shape().encode())
@@ -111,7 +135,7 @@ def _pool_layouts(batches: Iterator[pa.RecordBatch], max_nodes: int) -> Iterator
         yield _as_batch(held)
 
 
-def _align_groups(batches: Iterator[pa.RecordBatch], max_nodes: int) -> Iterator[pa.RecordBatch]:
+def _align_groups(batches: Iterator[pa.RecordBatch], least_share: float) -> Iterator[pa.RecordBatch]:
     for _, pieces in sorted_groups(batches, "key"):
         wrapper = None
         for _, runs in sorted_groups(pieces, "place"):
@@ -120,20 +144,10 @@ def _align_groups(batches: Iterator[pa.RecordBatch], max_nodes: int) -> Iterator
                 key = run["host"][0].as_py(), run["group"][0].as_py()
                 for sample in map(loads, run["wrapper"].to_pylist()):
                     layout = generalise(layout, sample) if layout else sample
-            wrapper = prune(generalise(wrapper, layout), max_nodes) if wrapper else layout
+            wrapper = open_up(generalise(wrapper, layout), least_share) if wrapper else layout
         yield _as_batch({key: wrapper})
 
 
 def _as_batch(wrappers: dict[tuple[str, int], Node]) -> pa.RecordBatch:
     hosts, places = map(list, zip(*wrappers))
     return pa.record_batch({"host": hosts, "place": places, "wrapper": list(map(dumps, wrappers.values()))})
-
-
-def _adopt_figures(own: Node, known: Node) -> None:
-    own.pages, own.plain, own.linked = known.pages, known.plain, known.linked
-    own.repeated |= known.repeated
-    own.fixed = own.fixed if own.fixed == known.fixed else None
-    if own.children:
-        for known_child, own_child in align(known.children, own.children):
-            if known_child and own_child:
-                _adopt_figures(own_child, known_child)

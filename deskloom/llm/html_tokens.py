@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 import zlib
+from collections import Counter
 from html import unescape
 
 from deskloom.llm.wrappers import TEXT, Node, Token, fold_repeats
@@ -46,12 +47,19 @@ _DECLARED = {
 # Words that sites use in class names and ids for what surrounds an article.
 _COMMENT_WORDS = frozenset("comment comments discussion disqus replies reply".split())
 _HEADER_WORDS = frozenset("header masthead topbar".split())
-_FURNITURE_WORDS = frozenset(
-    """ad ads adv advert advertisement advertising adverts aside banner breadcrumb breadcrumbs consent cookie
-    cookies copyright disclaimer foot footer gdpr login menu modal nav navbar navigation newsletter notice
-    overlay pager pagination popular popup promo recommended related share sharing sidebar signup social
-    sponsor sponsored subscribe toolbar trending widget""".split()
+_ADVERT_WORDS = frozenset("ad ads adv advert advertisement advertising adverts sponsored".split())
+_FURNITURE_WORDS = _ADVERT_WORDS | frozenset(
+    """aside banner breadcrumb breadcrumbs consent cookie cookies copyright disclaimer foot footer gdpr login
+    menu modal nav navbar navigation newsletter notice overlay pager pagination popular popup promo recommended
+    related share sharing sidebar signup social sponsor subscribe toolbar trending widget""".split()
 )
+# Words that only say what kind of container an element is, or where it stands.
+_CONTAINER_WORDS = frozenset(
+    """area article articles bar block bottom box button buttons container content entry form icons inline item
+    left link links list page panel post posts reader right section site slot stories thread top unit user wrap
+    wrapper""".split()
+)
+_LAYOUT_WORDS = _COMMENT_WORDS | _FURNITURE_WORDS | _CONTAINER_WORDS
 # Words for the parts of an article that often stand outside its body.
 _PROSE_WORDS = frozenset("abstract caption dek intro introduction lead lede pullquote standfirst subtitle".split())
 _NAMED = ((_FURNITURE_WORDS, FURNITURE), (_HEADER_WORDS, HEADER), (_PROSE_WORDS, PROSE))
@@ -65,8 +73,6 @@ _ANCHORED = HEADINGS | {"p", "section"}
 _NAMELESS_BOXES = Token("div"), Token("td")
 # Ends the label of an element that holds a headline, so that it is no repeat of its neighbours.
 _HEADED = "!"
-# Elements nested deeper than this still break the text, but count as part of their ancestor.
-_MAX_DEPTH = 60
 
 _ATTRIBUTES = r"""(?:[^>=]+|=\s*"[^"]*"|=\s*'[^']*'|=)*+"""
 _MARKUP = re.compile(
@@ -81,6 +87,8 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+# A decimal reference of eight digits is out of range already, and Python refuses to convert thousands.
+_LONG_REFERENCE = re.compile("&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -104,12 +112,13 @@ class _Reader:
     def __init__(self) -> None:
         self.open = [Node(Token("body"))]
         self.tags = ["body"]
+        self.open_tags, self.open_articles = Counter(), 0
         self.blocks: list[str] = []
         self.pieces: list[str] = []
         self.in_link, self.linked = False, 0
 
     def text(self, raw: str) -> None:
-        self.pieces.append(unescape(raw))
+        self.pieces.append(unescape(_LONG_REFERENCE.sub(r"&#\1", raw) if "&#" in raw else raw))
         if self.in_link:
             self.linked += len(self.pieces[-1].strip())
 
@@ -118,22 +127,21 @@ class _Reader:
             self._end_block()
             while self.tags[-1] == "p" or self.tags[-1] in _CLOSES.get(tag, ()):
                 self._close()
-            self._open(_token(tag, attributes))
+            self._open(_token(tag, attributes, self.open_articles > 0))
         elif tag == "a":
             self.in_link = "href" in attributes.lower()
         elif tag in ("br", "hr"):
             self.pieces.append(" ")
         elif tag not in _VOID and tag not in _IGNORED and not attributes.endswith("/"):
-            # Class names inside a paragraph or a listing style its words, and say nothing of the layout.
-            token = _token(tag, attributes, by_name=self.tags[-1] not in ("p", "pre"))
-            if token.role == FURNITURE or tag in self.tags:
+            token = _token(tag, attributes, self.open_articles > 0, in_text=self.tags[-1] in ("p", "pre"))
+            if token.role == FURNITURE or self.open_tags[tag]:
                 self._end_block()
                 self._open(token)
 
     def end(self, tag: str) -> None:
         if tag == "a":
             self.in_link = False
-        elif tag in self.tags and tag not in _IGNORED:
+        elif self.open_tags[tag]:
             self._end_block()
             while self._close() != tag:
                 pass
@@ -158,13 +166,16 @@ class _Reader:
         self.pieces, self.linked = [], 0
 
     def _open(self, token: Token) -> None:
-        if len(self.open) < _MAX_DEPTH:
-            self.open.append(Node(token))
-            self.tags.append(token.tag)
+        self.open.append(Node(token))
+        self.tags.append(token.tag)
+        self.open_tags[token.tag] += 1
+        self.open_articles += token.role == ARTICLE
 
     def _close(self) -> str:
         """End the innermost element. One without text leaves no token, unless it is an article."""
         node = self.open.pop()
+        self.open_tags[node.token.tag] -= 1
+        self.open_articles -= node.token.role == ARTICLE
         if node.children or node.token.role == ARTICLE:
             if node.token in _NAMELESS_BOXES:
                 # Nameless boxes are told apart by what they begin with.
@@ -173,19 +184,25 @@ class _Reader:
                 node.token = node.token._replace(label=f":{opening}")
             if any(child.token.tag == "h1" or child.token.label.endswith(_HEADED) for child in node.children):
                 node.token = node.token._replace(label=node.token.label + _HEADED)
-            node.children = fold_repeats(node.children)
+            if len(node.children) > 1:
+                node.children = fold_repeats(node.children)
             self.open[-1].children.append(node)
         return self.tags.pop()
 
 
-def _token(tag: str, attributes: str, by_name: bool = True) -> Token:
+def _token(tag: str, attributes: str, in_article: bool, in_text: bool = False) -> Token:
     if not attributes:
         return Token(tag, "", _DECLARED.get(tag, ""))
     values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
     classes = [name for name in values.get("class", "").split() if not _MODIFIER.fullmatch(name)]
     ids = [] if tag in HEADINGS else values.get("id", "").split()
-    names = " ".join(classes + ids)
-    words = {word.lower() for word in _NAME_WORD.findall(names)} if by_name else set()
+    words = set().union(
+        *(_telling_words(name, in_article) for name in classes),
+        *(_telling_words(name, in_article, is_anchor=tag in _ANCHORED) for name in ids),
+    )
+    if in_text:
+        # Other names inside a paragraph or a listing style its words, and say nothing of the layout.
+        words &= _ADVERT_WORDS
     claims = (values.get("role", "").lower(), values.get("itemprop", "").lower(), tag)
     role = next((_DECLARED[claim] for claim in claims if claim in _DECLARED), "")
     if "hidden" in values or _INVISIBLE.search(values.get("style", "")) or words & _COMMENT_WORDS:
@@ -195,3 +212,16 @@ def _token(tag: str, attributes: str, by_name: bool = True) -> Token:
     label = "".join(f".{name}" for name in (classes if classes or tag in _ANCHORED else ids))
     # Long numbers are left out of the label, as they mostly count the pages.
     return Token(tag, re.sub("[0-9]{3,}", "", label), role)
+
+
+def _telling_words(name: str, in_article: bool, is_anchor: bool = False) -> set[str]:
+    """The words of a class name or id that say what its element is.
+
+    Inside an article a name mostly gives a subject, as `share-price` and the anchor `discussion` do. It
+    names furniture there only if it says nothing else, or if it is a class of adverts or comments.
+    """
+    words = {word.lower() for word in _NAME_WORD.findall(name)}
+    if not in_article or words <= _LAYOUT_WORDS and not (is_anchor and words == {"discussion"}):
+        return words
+    unmistakable = frozenset() if is_anchor else _ADVERT_WORDS | {"comments", "disqus"}
+    return words - (_LAYOUT_WORDS - unmistakable)

@@ -3,18 +3,24 @@
 A wrapper starts as one page. Another page or wrapper is aligned with it token by token, and each
 mismatch makes it more general: differing text turns fixed text into a slot, a stretch that follows
 itself becomes a repeated group, and a stretch that only one side has becomes optional.
+
+Nothing here is recursive, so pages may be nested to any depth.
 """
 
 from __future__ import annotations
 
 import json
 import zlib
-from collections.abc import Iterator
+from bisect import bisect_left
+from collections import defaultdict
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
-from typing import NamedTuple
+from itertools import zip_longest
+from typing import NamedTuple, TypeVar
+
+from xxhash import xxh64_hexdigest
 
-# The longest stretch of siblings that is recognised as repeating.
-LONGEST_REPEAT = 4
+Value = TypeVar("Value")
 
 
 class Token(NamedTuple):
@@ -29,13 +35,13 @@ TEXT = Token("#text")
 GROUP_TAG = "#group"
 
 
-@dataclass(eq=False)
+@dataclass(eq=False, repr=False)
 class Node:
     """An element with all between its tags, a group of siblings, or a text slot.
 
-    `pages` counts the pages that have the node. A slot also counts its characters outside and inside
-    links, has a checksum in `fixed` while every page filled it alike, and on a single page lists the
-    `blocks` of text that fill it.
+    `pages` counts the pages that have the node. An element that `is_open` also matches any others among
+    its children. A slot counts its characters outside and inside links, has a checksum in `fixed` while
+    every page filled it alike, and on a single page lists the `blocks` of text that fill it.
     """
 
     token: Token
@@ -46,6 +52,7 @@ class Node:
     plain: int = 0
     linked: int = 0
     fixed: int | None = None
+    is_open: bool = False
     blocks: list[int] = field(default_factory=list)
 
     def walk(self) -> list[Node]:
@@ -55,41 +62,51 @@ class Node:
             nodes += node.children
         return nodes
 
+    def upward(self, value: Callable[[Node, list[Value]], Value]) -> dict[Node, Value]:
+        """The `value` of every node, given those of its children."""
+        values: dict[Node, Value] = {}
+        for node in reversed(self.walk()):
+            values[node] = value(node, [values[child] for child in node.children])
+        return values
+
     def slots(self) -> list[Node]:
         return [node for node in self.walk() if node.token == TEXT]
 
     def shape(self) -> str:
         """A text that is equal for patterns with the same tokens in the same nesting."""
-        return f"{'.'.join(self.token)}({''.join([child.shape() for child in self.children])})"
+        return "".join([f"{'.'.join(node.token)}({len(node.children)})" for node in self.walk()])
 
     def expression(self) -> str:
         """The regular expression, for people to read."""
-        inner = "".join(child.expression() for child in self.children)
-        if self.token == TEXT:
-            inner = "#TEXT" if self.fixed is None else "#FIXED"
-        elif self.token.tag != GROUP_TAG:
-            inner = f"<{self.token.tag}{self.token.label}>{inner}</{self.token.tag}>"
-        mark = ("", "?", "+", "*")[self.optional + 2 * self.repeated]
-        return f"({inner}){mark}" if mark else inner
+
+        def written(node: Node, parts: list[str]) -> str:
+            inner = "#ANY*".join(["", *parts, ""]) if node.is_open else "".join(parts)
+            if node.token == TEXT:
+                inner = "#TEXT" if node.fixed is None else "#FIXED"
+            elif node.token.tag != GROUP_TAG:
+                inner = f"<{node.token.tag}{node.token.label}>{inner}</{node.token.tag}>"
+            mark = ("", "?", "+", "*")[node.optional + 2 * node.repeated]
+            return f"({inner}){mark}" if mark else inner
+
+        return self.upward(written)[self]
 
 
 def fold_repeats(nodes: list[Node]) -> list[Node]:
-    """The siblings of one page, with each stretch that follows itself made one repeated node."""
-    for length in range(1, LONGEST_REPEAT + 1):
-        if len(nodes) < 2 * length:
-            break
-        tokens, folded, start = [node.token for node in nodes], [], 0
+    """The siblings of one page, with each stretch of any length that follows itself made one repeated node."""
+    while length := _shortest_repeat(tokens := [node.token for node in nodes]):
+        # For how many tokens from each place on the same token stands `length` further.
+        alike = [0] * (len(nodes) + 1)
+        for place in reversed(range(len(nodes) - length)):
+            alike[place] = alike[place + 1] + 1 if tokens[place] == tokens[place + length] else 0
+        folded, start = [], 0
         while start < len(nodes):
-            end = start + length
-            while tokens[end : end + length] == tokens[start : start + length]:
-                for first, repeat in zip(nodes[start : start + length], nodes[end : end + length]):
-                    generalise(first, repeat, same_page=True)
-                end += length
+            end = start + (alike[start] // length + 1) * length
             if end == start + length:
                 folded.append(nodes[start])
                 start += 1
             else:
-                folded.append(nodes[start] if length == 1 else _group(nodes[start : start + length]))
+                members = [_merged(nodes[first:end:length]) for first in range(start, start + length)]
+                folded.append(members[0] if length == 1 else _group(members))
                 folded[-1].repeated, start = True, end
         nodes = folded
     return nodes
@@ -97,92 +114,141 @@ def fold_repeats(nodes: list[Node]) -> list[Node]:
 
 def generalise(wrapper: Node, sample: Node, same_page: bool = False) -> Node:
     """Widen `wrapper`, in place, to match all that `sample` matches. `sample` is used up."""
-    wrapper.optional |= sample.optional
-    wrapper.repeated |= sample.repeated
-    wrapper.pages += 0 if same_page else sample.pages
-    if wrapper.token == TEXT:
-        wrapper.plain += sample.plain
-        wrapper.linked += sample.linked
-        wrapper.blocks += sample.blocks
-        if wrapper.fixed != sample.fixed:
-            wrapper.fixed = zlib.crc32(sample.fixed.to_bytes(4), wrapper.fixed) if same_page else None
-        return wrapper
-    merged = []
-    for known, new in align(wrapper.children, sample.children):
-        merged.append(generalise(known, new, same_page) if known and new else known or new)
-        merged[-1].optional |= not (known and new)
-    wrapper.children = merged
+    pairs = [(wrapper, sample)]
+    for node, other in pairs:
+        node.optional |= other.optional
+        node.repeated |= other.repeated
+        node.pages += 0 if same_page else other.pages
+        if node.token == TEXT:
+            node.plain += other.plain
+            node.linked += other.linked
+            node.blocks += other.blocks
+            if node.fixed != other.fixed:
+                node.fixed = zlib.crc32(other.fixed.to_bytes(4), node.fixed) if same_page else None
+            continue
+        merged = []
+        for known, new in align(node.children, other.children):
+            merged.append(known or new)
+            if known and new:
+                pairs.append((known, new))
+            else:
+                merged[-1].optional = True
+        node.children, node.is_open = merged, node.is_open or other.is_open
     return wrapper
 
 
+def match(wrapper: Node, page: Node) -> dict[Node, Node]:
+    """The node of `wrapper` that each node of `page` instantiates. What only `#ANY` matches has none."""
+    pairs = [(page, wrapper)]
+    for own, known in pairs:
+        if own.children:
+            pairs += ((mine, its) for its, mine in align(known.children, own.children) if its and mine)
+    return dict(pairs)
+
+
 def align(known: list[Node], new: list[Node]) -> Iterator[tuple[Node | None, Node | None]]:
     """Pair two streams of siblings in order. A node that the other side lacks is paired with None."""
-    if [node.token for node in known] == [node.token for node in new]:
+    if len(known) == len(new) and [node.token for node in known] == [node.token for node in new]:
         return zip(known, new)
     return _resolve_mismatches(_with_groups_of(known, new), _with_groups_of(new, known))
 
 
-def prune(wrapper: Node, max_nodes: int) -> Node:
-    """Forget the nodes that the fewest pages have, in place, until at most `max_nodes` are left."""
-    nodes = wrapper.walk()
-    if len(nodes) > max_nodes:
-        kept = set(sorted(nodes, key=lambda node: -node.pages)[:max_nodes])
-        for node in kept:
-            node.children = [child for child in node.children if child in kept]
+def open_up(wrapper: Node, least_share: float) -> Node:
+    """Let `#ANY` stand for the parts that less than `least_share` of the pages have, in place.
+
+    The wrapper matches all that it did, with at most the nodes of its average page over that share.
+    """
+    if (least_pages := least_share * wrapper.pages) > 1:
+        for node in wrapper.walk():
+            common = [child for child in node.children if child.pages >= least_pages]
+            if len(common) < len(node.children) and node.token.tag != GROUP_TAG:
+                node.children, node.is_open = common, True
     return wrapper
 
 
-def dumps(wrapper: Node) -> str:
-    def plain(node: Node) -> list:
-        figures = node.optional, node.repeated, node.pages, node.plain, node.linked, node.fixed
-        return [node.token, [plain(child) for child in node.children], *figures]
+def dumps(wrapper: Node) -> bytes:
+    rows = [
+        [n.token, len(n.children), n.optional, n.repeated, n.pages, n.plain, n.linked, n.fixed, n.is_open]
+        for n in wrapper.walk()
+    ]
+    return zlib.compress(json.dumps(rows, separators=(",", ":")).encode(), 1)
 
-    return json.dumps(plain(wrapper), separators=(",", ":"))
 
+def loads(data: bytes) -> Node:
+    rows, first_child = json.loads(zlib.decompress(data)), 1
+    nodes = [Node(Token(*token), [], *figures) for token, _, *figures in rows]
+    for node, (_, count, *_) in zip(nodes, rows):
+        node.children = nodes[first_child : first_child + count]
+        first_child += count
+    return nodes[0]
 
-def loads(text: str) -> Node:
-    def node(token: list, children: list, *figures) -> Node:
-        return Node(Token(*token), [node(*child) for child in children], *figures)
 
-    return node(*json.loads(text))
+def _shortest_repeat(tokens: list[Token]) -> int:
+    """The length of the shortest stretch that follows itself; 0 if there is none.
+
+    The distance from a token back to its last occurrence is a candidate, which is checked in both directions.
+    """
+    last_seen, checked_to, shortest = {}, defaultdict(int), len(tokens)
+    for place, token in enumerate(tokens):
+        length = place - last_seen.get(token, place)
+        last_seen[token] = place
+        if length == 1:
+            return 1
+        if 0 < length < shortest and place >= checked_to[length]:
+            start = end = place
+            while start > length and tokens[start - 1] == tokens[start - 1 - length]:
+                start -= 1
+            while end < len(tokens) and tokens[end] == tokens[end - length]:
+                end += 1
+            checked_to[length], shortest = end, length if end - start >= length else shortest
+    return shortest if shortest < len(tokens) else 0
+
+
+def _merged(repeats: list[Node]) -> Node:
+    """Merged in pairs, so that parts that differ in every repeat are not aligned over and over."""
+    while len(repeats) > 1:
+        repeats = [generalise(a, b, same_page=True) if b else a for a, b in zip_longest(repeats[::2], repeats[1::2])]
+    return repeats[0]
 
 
 def _resolve_mismatches(known: list[Node], new: list[Node]) -> Iterator[tuple[Node | None, Node | None]]:
-    """Seek each new token further on in the known stream.
+    """Seek each new token further on in the known stream, through an index of its places.
 
     If it is there, the stretch skipped is missing from the new page; if not, the token is an addition.
     """
-    tokens, at = [node.token for node in known], 0
-    last = {token: place for place, token in enumerate(tokens)}
+    places, at = defaultdict(list), 0
+    for place, node in enumerate(known):
+        places[node.token].append(place)
     for node in new:
-        if last.get(node.token, -1) < at:
+        own = places[node.token]
+        if not own or own[-1] < at:
             yield None, node
             continue
-        place = tokens.index(node.token, at)
+        place = own[bisect_left(own, at)]
         yield from ((skipped, None) for skipped in known[at:place])
         yield known[place], node
         at = place + 1
     yield from ((skipped, None) for skipped in known[at:])
 
 
-def _group_token(members: list[Node]) -> Token:
-    return Token(GROUP_TAG, " ".join("".join(member.token) for member in members))
-
-
 def _group(members: list[Node]) -> Node:
+    token = Token(GROUP_TAG, xxh64_hexdigest(" ".join("".join(member.token) for member in members).encode()))
     optional = all(member.optional for member in members)
-    return Node(_group_token(members), members, optional, pages=max(member.pages for member in members))
+    return Node(token, members, optional, pages=max(member.pages for member in members))
 
 
 def _with_groups_of(nodes: list[Node], other: list[Node]) -> list[Node]:
     """`nodes`, with a single occurrence of a stretch that `other` repeats made a group too."""
-    groups = {node.token for node in other if node.token.tag == GROUP_TAG}
-    if not groups:
+    stretches = defaultdict(set)
+    for group in (node for node in other if node.token.tag == GROUP_TAG):
+        members = tuple(member.token for member in group.children)
+        stretches[members[:2]].add(members)
+    if not stretches:
         return nodes
-    grouped, start = [], 0
+    tokens, grouped, start = tuple(node.token for node in nodes), [], 0
     while start < len(nodes):
-        stretches = (nodes[start : start + length] for length in range(2, LONGEST_REPEAT + 1))
-        stretch = next((own for own in stretches if _group_token(own) in groups), None)
-        grouped.append(_group(stretch) if stretch else nodes[start])
-        start += len(stretch) if stretch else 1
+        candidates = stretches.get(tokens[start : start + 2], ())
+        length = min((len(own) for own in candidates if tokens[start : start + len(own)] == own), default=1)
+        grouped.append(_group(nodes[start : start + length]) if length > 1 else nodes[start])
+        start += length
     return grouped

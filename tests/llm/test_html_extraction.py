@@ -4,6 +4,8 @@ import html
 import random
 import re
 from functools import reduce
+from itertools import product
+from unittest.mock import patch
 
 import pytest
 from hypothesis import given, settings
@@ -96,11 +98,82 @@ def test_copies_of_one_page_keep_their_article():
     assert main_text(retitled[0], wrapper_of(*retitled)) == f"Take 0 {article}"
 
 
-def test_a_pruned_wrapper_loses_no_text():
-    pages = [page_of("semantic", random.Random(seed)) for seed in range(20)]
-    wrapper = wrappers.prune(wrapper_of(*(page for page, _ in pages)), max_nodes=6)
-    assert len(wrapper.walk()) == 6
-    assert [main_text(page, wrapper) for page, _ in pages] == [article for _, article in pages]
+def plain_pattern(node: wrappers.Node, gap: str = "") -> str:
+    """A wrapper as an ordinary regular expression over tags, with `x` for a text."""
+    tag = node.token.tag
+    gap = gap if tag == wrappers.GROUP_TAG else ".*?" * node.is_open
+    inner = gap.join(["", *(plain_pattern(child, gap) for child in node.children), ""])
+    whole = {"#text": "x", wrappers.GROUP_TAG: inner}.get(tag, f"<{tag}>{inner}</{tag}>")
+    return f"(?:{whole}){['', '?', '+', '*'][node.optional + 2 * node.repeated]}"
+
+
+def random_markup(draw: random.Random, depth: int = 2) -> str:
+    tags = draw.choices(["div", "ul", "pre", "p", "h2"], k=draw.randint(1, 5)) * draw.randint(1, 2)
+    return "".join(f"<{t}>{random_markup(draw, depth - 1) if depth and t == 'ul' else 'x'}</{t}>" for t in tags)
+
+
+def test_an_ordinary_regex_engine_accepts_each_page_under_its_wrapper_and_rejects_others():
+    draw = random.Random(0)
+    for _ in range(200):
+        pages = [random_markup(draw) for _ in range(4)]
+        pattern = re.compile(plain_pattern(wrapper_of(*pages)))
+        assert all(pattern.fullmatch(f"<body>{page}</body>") for page in pages)
+        assert not pattern.fullmatch(f"<body><nav>x</nav>{pages[0]}</body>")
+
+
+def test_parts_named_after_single_pages_do_not_grow_the_wrapper_and_lose_no_text():
+    draw = random.Random(3)
+    names = ["".join(draw.choices("abcdefgh", k=9)) for _ in range(300)]
+    pages = [f"<nav>x</nav><article><h1>{name}</h1><p class={name}>text</p></article>" for name in names]
+    wrapper = wrappers.open_up(wrapper_of(*pages), least_share=0.005)
+    assert len(wrapper.walk()) == 6 and [main_text(page, wrapper) for page in pages] == [f"{n} text" for n in names]
+    assert re.fullmatch(plain_pattern(wrapper), "<body><nav>x</nav><article><h1>x</h1><p>x</p></article></body>")
+
+
+def test_the_query_needs_its_wrappers_under_huge_menus_deep_nesting_and_long_records(spark, tmp_path):
+    story = f"<div class=a>{'Our terms apply. ' * 30}</div><div class=b>Story {{0}}</div>"
+    names = ["".join(name) for name in product("abcdefghijk", repeat=3)]
+    record = "".join(f"<div class={name}><a href=/>link</a></div>" for name in "vwxyz")
+    sites = [
+        lambda _: "".join(f"<div class={name}><a href=/>{name}</a></div>" for name in names) + f"<div>{story}</div>",
+        lambda _: "<div>" * 3000 + f"<nav>MENU</nav>{story}<footer>FOOTER</footer>",
+        lambda n: f"{story}<div class=list>{record * (400 + n)}</div>",
+    ]
+    rows = [(n, f"http://{host}/", site(n).format(n)) for host, site in enumerate(sites) for n in range(4)]
+    frame(spark, PAGES, rows).write.parquet(f"{tmp_path}/pages.parquet")
+    found = tuples(queries.page_articles(spark, str(tmp_path)), "page_id", "text")
+    assert found == sorted((n, f"Story {n}") for n, *_ in rows)
+    assert all("Our terms" in main_text(page) for *_, page in rows)
+    assert len(wrapper_of(*(page for *_, page in rows[-4:])).walk()) < 20
+
+
+@pytest.mark.parametrize(
+    "part, text",
+    [
+        ('<section id="discussion"><p>{0}</p></section>', "{0}"),
+        ('<section id="related-work"><p>{0}</p></section>', "{0}"),
+        ('<section id="social-history"><p>{0}</p></section>', "{0}"),
+        ('<p class="share-price">{0}</p>', "{0}"),
+        ("<table><tr><th>Year<th>Value<tr><td>{0}<td>7</table>", "Year Value {0} 7"),
+        ("<h2>Sources</h2><ul><li><a href=/a>{0}</a><li><a href=/b>Two</a></ul>", "Sources {0} Two"),
+        ("<section><h2>Sources</h2><ol><li><a href=/a>{0}</a></ol></section>", "Sources {0}"),
+        ('<p><span class="advert">{0}</span></p>', ""),
+        ('<div class="share-buttons">{0}</div><section id="comments"><p>{0}</p></section>', ""),
+    ],
+)
+def test_a_name_inside_an_article_is_furniture_only_if_it_says_nothing_else(part, text):
+    draw = random.Random(0)
+    fills = [(prose(draw, 9), prose(draw, 4), prose(draw, 60)) for _ in range(5)]
+    pages = [f"<nav>Home</nav><article><h1>{{1}}</h1><p>{{2}}</p>{part}</article>".format(*fill) for fill in fills]
+    assert main_text(pages[0], wrapper_of(*pages)) == f"{{1}} {{2}} {text}".format(*fills[0]).strip()
+
+
+def test_a_list_with_a_name_for_every_item_takes_near_linear_work():
+    names = ["".join(name) for name in product("abcdefghijkl", repeat=4)]
+    page = "<article><ul>" + "".join(f"<li><div id={name}>item</div>" for name in names)
+    with patch.object(wrappers, "align", wraps=wrappers.align) as align:
+        assert main_text(page, wrapper_of(page)).count("item") == len(names)
+    assert sum(len(side) for call in align.call_args_list for side in call.args) < 50 * len(names)
 
 
 @pytest.mark.parametrize(
@@ -114,8 +187,10 @@ def test_a_pruned_wrapper_loses_no_text():
         ("<nav><a href=/>Home</a></nav><article></article><div>elsewhere</div>", ""),
         ("<div>" * 5000 + "deep", "deep"),
         ("<h1><article>once", "once"),
+        (f"&#{'9' * 5000}; &#{'0' * 5000}65;", "\ufffd A"),
+        ("<article>" + "<div>word " * 5000, " ".join(["word"] * 5000)),
     ],
-    ids=range(8),
+    ids=range(10),
 )
 def test_malformed_and_tricky_markup(page, text):
     assert main_text(page) == text

@@ -20,7 +20,7 @@ from deskloom.llm.batches import Shared, limit_batches, list_lengths, offsets_of
 from deskloom.llm.cap_filters import CHANCE_LOAD, CapFilters, design_filters
 from deskloom.llm.components import component_ids, spanning_stars
 from deskloom.llm.sign_sketches import SignSketches, design_sketches, near_pairs
-from deskloom.llm.vectors import matrix, squared_lengths, unit, usable, usual_length
+from deskloom.llm.vectors import matrix, squared_lengths, unit, usable
 from deskloom.operators.joins import broadcast_if_small, splittable, with_membership
 from deskloom.sources.scratch import pin, stage
 
@@ -46,8 +46,8 @@ def near_duplicate_vectors(
     `min_cosine`. A pair exactly at that cosine is found with chance `recall`, and a closer one more
     surely. A component is named by its smallest `vec_id`, which is the one that is `kept`.
 
-    Equal vectors, also in repeated rows, always link and are searched once. A vector links with
-    nothing if it is null, zero, not of the commonest length, or has a null or non-finite component.
+    Equal vectors, also in repeated rows, always link and are searched once. A vector is compared with all
+    of its own length, and links with nothing if it is null, zero, or has a null or non-finite component.
     A row with a null id links but is never kept. Other columns are ignored; no rows give no rows.
     """
     if not (0 < min_cosine <= 1 and 0 < recall < 1 and slice_rows > 0):
@@ -56,25 +56,29 @@ def near_duplicate_vectors(
     limit_batches(spark)
     halves = (F.xxhash64(F.lit(half), F.array_size("embedding"), "embedding") for half in (1, 2))
     rows = embeddings.select("vec_id", "embedding", F.struct(*halves).alias("digest"))
-    dimensions, count = usual_length(rows, "embedding")
     sketch_misses, chance_load = _SKETCH_MISSES * (1 - recall), CHANCE_LOAD * slice_rows / SLICE_ROWS
-    caps = design_filters(dimensions, count, min_cosine, recall + sketch_misses, seed, chance_load)
-    sketches = design_sketches(dimensions, min_cosine, 1 - sketch_misses, seed)
+    designs = {
+        longest.bit_length(): (
+            design_filters(longest, count, min_cosine, recall + sketch_misses, seed, chance_load),
+            design_sketches(longest, min_cosine, 1 - sketch_misses, seed),
+        )
+        for longest, count in _length_classes(rows)
+    }
     distinct = rows.groupBy("digest").agg(
         F.first("embedding").alias("embedding"),
         F.count("*").alias("copies"),
         F.min("vec_id").alias("least_id"),
     )
-    coded = distinct.withColumn("codes", _codes(Shared(spark, (caps, sketches)), dimensions))
+    coded = distinct.withColumn("codes", _codes(Shared(spark, designs)))
     nodes = stage(coded.select(*distinct.columns, "codes.*", F.monotonically_increasing_id().alias("node")))
     nodes = nodes.where(F.isnotnull("filters"))
 
-    meetings = _meetings(nodes, sketches.radius, slice_rows)
+    meetings = _meetings(nodes, design_sketches(1, min_cosine, 1 - sketch_misses, seed).radius, slice_rows)
     visitors = nodes.select("node", "copies", "embedding").join(broadcast_if_small(_visits(meetings)), "node")
     leaders, angle = _leaders(visitors, slice_rows), math.acos(min_cosine)
     visitors = _with_tight_groups(visitors, leaders, angle)
     tiles = _tiles(_members(visitors, leaders, angle), slice_rows)
-    verify = partial(_verify_tiles, dimensions=dimensions, min_cosine=min_cosine)
+    verify = partial(_verify_tiles, min_cosine=min_cosine)
     verified = tiles.mapInArrow(verify, "node bigint, root bigint, links bigint")
     found = pin(verified.union(_links_in_tight_groups(visitors)))
     n_links = F.coalesce("links", F.lit(0)) + F.col("copies") - 1
@@ -92,23 +96,37 @@ def near_duplicate_vectors(
     )
 
 
-def _codes(design: Shared[tuple[CapFilters, SignSketches]], dimensions: int) -> Column:
-    """The `filters` that `embedding` passes and its `sketch`; both null if it cannot be compared."""
+def _length_classes(rows: DataFrame) -> list[tuple[int, int]]:
+    """Vector lengths share a design up to the next power of two: the longest of each class, and its most rows."""
+    lengths = rows.groupBy(F.array_size("embedding").alias("length")).count().where("length > 0 AND count > 1")
+    classes = lengths.groupBy(F.length(F.bin("length"))).agg(F.max("length"), F.max("count"))
+    return [(longest, count) for _, longest, count in classes.collect()]
+
+
+def _codes(designs: Shared[dict[int, tuple[CapFilters, SignSketches]]]) -> Column:
+    """The `filters` that `embedding` passes and its `sketch`; both null if there is nothing to compare it with."""
 
     @F.arrow_udf("filters array<bigint>, sketch array<bigint>")
     def list_decode(vectors: pa.Array) -> pa.Array:
-        positions, values = usable(vectors, dimensions)
-        unusable = pa.array(np.isin(np.arange(len(vectors)), positions, invert=True))
-
-        def as_lists(owners: np.ndarray, items: np.ndarray) -> pa.Array:
+        none, unusable = np.empty((2, 0), np.int64), np.ones(len(vectors), bool)
+        filters, words = [none], [none]
+        for positions, values in usable(vectors):
+            length = values.shape[1]
+            if design := designs.value.get(length.bit_length()):
+                caps, sketches = design
+                units = np.pad(unit(values), [(0, 0), (0, len(caps.rotation) - length)])
+                (rows, passed), sketch = caps.passed_by(units), sketches.of(units)
+                # Each length has filters of its own.
+                filters.append([positions[rows], passed << length.bit_length() | length])
+                words.append([positions.repeat(sketch.shape[1]), sketch.ravel()])
+                unusable[positions] = False
+
+        def as_lists(found: list) -> pa.Array:
+            owners, items = np.hstack(found)
             offsets = offsets_of(np.bincount(owners, minlength=len(vectors)))
-            return pa.ListArray.from_arrays(offsets, items, mask=unusable)
+            return pa.ListArray.from_arrays(offsets, items[np.argsort(owners, kind="stable")], mask=pa.array(unusable))
 
-        (caps, sketches), units = design.value, unit(values)
-        rows, filters = caps.passed_by(units)
-        words = sketches.of(units)
-        lists = as_lists(positions[rows], filters), as_lists(positions.repeat(words.shape[1]), words.ravel())
-        return pa.StructArray.from_arrays(lists, ["filters", "sketch"])
+        return pa.StructArray.from_arrays([as_lists(filters), as_lists(words)], ["filters", "sketch"])
 
     return list_decode("embedding")
 
@@ -254,20 +272,20 @@ def _tiles(members: DataFrame, slice_rows: int) -> DataFrame:
     )
 
 
-def _verify_tiles(
-    batches: Iterator[pa.RecordBatch], dimensions: int, min_cosine: float
-) -> Iterator[pa.RecordBatch]:
+def _verify_tiles(batches: Iterator[pa.RecordBatch], min_cosine: float) -> Iterator[pa.RecordBatch]:
     """For each linked member of a tile, its number of links there and a root; pairs are not written out."""
     for batch in batches:
         members = batch["members"].flatten()
         nodes, copies, groups, slices = (members.field(n).to_numpy() for n in ("node", "copies", "group", "slice"))
-        values = matrix(members.field("embedding"), dimensions)
-        lengths = np.sqrt(squared_lengths(values))
+        components = matrix(members.field("embedding"), 1)
+        firsts = offsets_of(list_lengths(members.field("embedding")))
         spans = pairwise(offsets_of(list_lengths(batch["members"])))
         found = []
         for (start, end), low, high in zip(spans, batch["low"].to_numpy(), batch["high"].to_numpy()):
             left, right = (start + np.flatnonzero(slices[start:end] == side) for side in (low, high))
-            linked = values[left] @ values[right].T / np.outer(lengths[left], lengths[right]) >= min_cosine
+            values = components[firsts[start] : firsts[end]].reshape(end - start, -1)
+            sides = values[left - start], values[right - start]
+            linked = sides[0] @ sides[1].T / np.outer(*(np.sqrt(squared_lengths(side)) for side in sides)) >= min_cosine
             linked &= groups[left, None] != groups[right]
             if low == high:
                 linked &= left[:, None] < right

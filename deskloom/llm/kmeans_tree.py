@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import heapq
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
+from itertools import accumulate
 
 import numpy as np
 
@@ -43,10 +44,6 @@ class KMeansTree:
             pending += [(child, own[nearest == place]) for place, child in enumerate(children[node])]
         return cls(np.array(centres), children, leaves)
 
-    @property
-    def dimensions(self) -> int:
-        return self.centres.shape[1]
-
     def leaf_of(self, points: np.ndarray) -> np.ndarray:
         """The leaf that each point reaches by always going to the nearest child."""
         reached = np.zeros(len(points), np.int32)
@@ -73,6 +70,26 @@ class KMeansTree:
             yield self.leaves[node]
 
 
+class KMeansForest:
+    """A tree for each vector length, with leaves that are numbered through. A length without one is one leaf."""
+
+    def __init__(self, lengths: list[int], trees: Mapping[int, KMeansTree]):
+        stump = KMeansTree(np.zeros((1, 0)), [range(0)], {0: 0})
+        self._trees = {length: trees.get(length, stump) for length in lengths}
+        *firsts, self.n_leaves = accumulate((len(tree.leaves) for tree in self._trees.values()), initial=0)
+        self._first_leaf = dict(zip(lengths, firsts))
+
+    def has(self, length: int) -> bool:
+        return length in self._trees
+
+    def leaf_of(self, points: np.ndarray) -> np.ndarray:
+        return self._first_leaf[points.shape[1]] + self._trees[points.shape[1]].leaf_of(points)
+
+    def best_bins_first(self, query: np.ndarray) -> Iterator[int]:
+        first = self._first_leaf[len(query)]
+        return (first + leaf for leaf in self._trees[len(query)].best_bins_first(query))
+
+
 def _nearest(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return (squared_lengths(centres) - 2 * points @ centres.T).argmin(axis=1)
 

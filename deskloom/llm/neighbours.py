@@ -23,9 +23,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from deskloom.llm.batches import Shared, limit_batches, list_lengths, sorted_groups
-from deskloom.llm.kmeans_tree import KMeansTree
+from deskloom.llm.kmeans_tree import KMeansForest, KMeansTree
 from deskloom.llm.rows import uniform
-from deskloom.llm.vectors import matrix, squared_lengths, usable, usual_length
+from deskloom.llm.vectors import matrix, squared_lengths, usable
 from deskloom.operators.ordering import first_rows
 from deskloom.sources.scratch import pin, stage
 
@@ -44,7 +44,7 @@ _ROUNDING = 1e-12
 class TreeIndex:
     """`rows` has the `vec_id`, `embedding` and `leaf` of every usable vector."""
 
-    tree: Shared[KMeansTree]
+    tree: Shared[KMeansForest]
     rows: DataFrame
     leaf_rows: np.ndarray
 
@@ -59,18 +59,21 @@ class TreeIndex:
     ) -> TreeIndex:
         """Index all rows, in a tree fitted on at most `sample_rows` of them, which also bounds its size.
 
-        A row takes no part if its id is null, or its vector is null, zero, not of the commonest
-        length, or has a null or non-finite component. Columns but `vec_id` and `embedding` are ignored.
+        Each vector length gets a tree of its own. A row takes no part if its id is null, or its vector is null,
+        zero, or has a null or non-finite component. Columns but `vec_id` and `embedding` are ignored.
         """
         spark = embeddings.sparkSession
         limit_batches(spark)
         rows = _identified(embeddings)
-        dimensions, count = usual_length(rows, "embedding")
-        _, points = _sample(rows, dimensions, count, sample_rows, seed)
-        leaf_points = max(math.ceil(leaf_rows * len(points) / max(count, 1)), _MIN_LEAF_POINTS)
-        tree = Shared(spark, KMeansTree.fit(points, branching, leaf_points, seed))
+        # It takes n * n / 2 components to have n lengths, so there are few.
+        counts = dict(rows.groupBy(F.array_size("embedding").alias("length")).count().where("length > 0").collect())
+        sample = _sample(rows, sum(counts.values()), sample_rows, seed)
+        leaf_points = max(math.ceil(leaf_rows * len(sample) / max(sum(counts.values()), 1)), _MIN_LEAF_POINTS)
+        fit = partial(KMeansTree.fit, branching=branching, leaf_points=leaf_points, seed=seed)
+        trees = {points.shape[1]: fit(points) for _, points in usable(sample["embedding"].combine_chunks())}
+        tree = Shared(spark, KMeansForest(sorted(counts), trees))
         filed = stage(_filed(rows, tree))
-        return cls(tree, filed, _leaf_rows(filed, len(tree.value.leaves)))
+        return cls(tree, filed, _leaf_rows(filed, max(tree.value.n_leaves, 1)))
 
     def usable_queries(self, queries: DataFrame) -> DataFrame:
         """One usable vector for each `vec_id` of `queries`: the least, if it has several."""
@@ -81,15 +84,12 @@ class TreeIndex:
         self, queries: DataFrame, k: int, recall: float, trials: int = CALIBRATION_QUERIES, seed: int = 42
     ) -> tuple[int, float]:
         """The leaf visits at which up to `trials` usable queries reach `recall`, and what they reach."""
-        tree = self.tree.value
-        ids, vectors = _sample(queries, tree.dimensions, queries.count(), trials, seed + 1)
-        scan = partial(_scan_all, asked=queries.sparkSession.sparkContext.broadcast((ids, vectors)), k=k)
-        truth = _ranked(self.rows.mapInArrow(scan, Leaders.SCHEMA), k)
-        true_leaves = dict(truth.groupBy("query_id").agg(F.collect_list("leaf")).collect())
-        needed = []
-        for query_id, vector in zip(ids, vectors):
-            visited_as = np.argsort(np.fromiter(tree.best_bins_first(vector), np.int64)) + 1
-            needed.extend(visited_as[true_leaves.get(query_id, [])])
+        spark = queries.sparkSession
+        asked = spark.sparkContext.broadcast(_sample(queries, queries.count(), trials, seed + 1))
+        truth = _ranked(self.rows.mapInArrow(partial(_scan_all, asked=asked, k=k), Leaders.SCHEMA), k)
+        true_leaves = truth.groupBy(F.col("query_id").alias("vec_id")).agg(F.collect_list("leaf").alias("leaves"))
+        walk = partial(_walk_to_leaves, tree=self.tree, asked=asked)
+        needed = _dealt_out(true_leaves).mapInArrow(walk, "visits bigint").toArrow()["visits"].to_pylist()
         visits, needed = 1, np.array(needed or [1])
         while (reached := float(np.mean(needed <= visits))) < recall:
             visits = math.ceil(1.05 * visits)
@@ -108,13 +108,13 @@ class TreeIndex:
 
         layout = spark.sparkContext.broadcast(np.column_stack([leaf_rows, first, count]).tolist())
         route = partial(_route, tree=self.tree, layout=layout, visits=visits, k=k)
-        routed = queries.mapInArrow(route, f"{queries.schema.toDDL()}, block bigint, leaves array<int>")
+        routed = _dealt_out(queries).mapInArrow(route, f"{queries.schema.toDDL()}, block bigint, leaves array<int>")
         found = (
             stored.select("vec_id", "embedding", "leaf", block)
             .unionByName(routed, allowMissingColumns=True)
             .repartition(int(first[-1] + count[-1]), "block")
             .sortWithinPartitions("block", F.asc_nulls_last("leaf"))
-            .mapInArrow(partial(_scan_blocks, dimensions=self.tree.value.dimensions, k=k), Leaders.SCHEMA)
+            .mapInArrow(partial(_scan_blocks, k=k), Leaders.SCHEMA)
         )
         return _ranked(found, k).select("query_id", "rank", "vec_id", "score")
 
@@ -147,7 +147,8 @@ def nearest_neighbours(
     double precision, and ties go to the smaller id. The search is widened until it has `recall` on up
     to `calibration_queries` of the queries; the column `measured_recall` says what it reached there.
 
-    Rows that `TreeIndex.build` leaves out take no part on either side. A repeated query is answered
+    A query is compared with the rows of its own length, however rare that is. Rows that
+    `TreeIndex.build` leaves out take no part on either side. A repeated query is answered
     once, and a repeated candidate can be found twice. With fewer than `k` candidates all are returned,
     and an empty table gives no rows.
     """
@@ -207,27 +208,47 @@ def _identified(rows: DataFrame) -> DataFrame:
     return rows.select(F.col("vec_id").cast("bigint"), "embedding").where(F.isnotnull("vec_id"))
 
 
-def _sample(
-    rows: DataFrame, dimensions: int, count: int, limit: int, seed: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """The ids and vectors of at most `limit` of `count` rows, the same under any partitioning."""
+def _sample(rows: DataFrame, count: int, limit: int, seed: int) -> pa.Table:
+    """At most `limit` of `count` rows, the same under any partitioning."""
     draw = uniform(seed, "vec_id", "embedding")
-    sample = rows.where(draw * count < 2 * limit).orderBy(draw).limit(limit).toArrow()
-    positions, vectors = usable(sample["embedding"].combine_chunks(), dimensions)
-    return sample["vec_id"].to_numpy()[positions], vectors
+    return rows.where(draw * count < 2 * limit).orderBy(draw).limit(limit).toArrow().combine_chunks()
+
+
+def _dealt_out(queries: DataFrame) -> DataFrame:
+    """A walk costs far more than the bytes of its query suggest, so all cores get some."""
+    return queries.repartition(queries.sparkSession.sparkContext.defaultParallelism, "vec_id")
+
+
+def _vectors(batch: pa.RecordBatch | pa.Table) -> Iterator[np.ndarray]:
+    return (vector.values.to_numpy().astype(np.float64) for vector in batch["embedding"])
 
 
-def _filed(rows: DataFrame, tree: Shared[KMeansTree]) -> DataFrame:
+def _filed(rows: DataFrame, tree: Shared[KMeansForest]) -> DataFrame:
     """The usable rows with their `leaf`."""
 
     def file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            positions, points = usable(batch["embedding"], tree.value.dimensions)
-            yield batch.take(positions).append_column("leaf", pa.array(tree.value.leaf_of(points)))
+            for positions, points in usable(batch["embedding"]):
+                if tree.value.has(points.shape[1]):
+                    yield batch.take(positions).append_column("leaf", pa.array(tree.value.leaf_of(points)))
 
     return rows.mapInArrow(file, f"{rows.schema.toDDL()}, leaf int")
 
 
+def _walk_to_leaves(
+    batches: Iterator[pa.RecordBatch], tree: Shared[KMeansForest], asked: Broadcast
+) -> Iterator[pa.RecordBatch]:
+    """At which of its visits a query reaches each of its `leaves`. The walk ends at the last of them."""
+    queries = dict(zip(asked.value["vec_id"].to_pylist(), _vectors(asked.value)))
+    for row in (row for batch in batches for row in batch.to_pylist()):
+        needed = []
+        for visit, leaf in enumerate(tree.value.best_bins_first(queries[row["vec_id"]]), start=1):
+            needed += [visit] * row["leaves"].count(leaf)
+            if len(needed) == len(row["leaves"]):
+                break
+        yield pa.record_batch({"visits": needed})
+
+
 def _leaf_rows(rows: DataFrame, leaves: int) -> np.ndarray:
     sizes = np.zeros(leaves, np.int64)
     for leaf, size in rows.groupBy("leaf").count().collect():
@@ -248,12 +269,12 @@ def _pack(leaf_rows: np.ndarray, block_rows: int) -> tuple[np.ndarray, np.ndarra
 
 
 def _route(
-    batches: Iterator[pa.RecordBatch], tree: Shared[KMeansTree], layout: Broadcast, visits: int, k: int
+    batches: Iterator[pa.RecordBatch], tree: Shared[KMeansForest], layout: Broadcast, visits: int, k: int
 ) -> Iterator[pa.RecordBatch]:
     """Each query once for each block that it visits, with its `leaves` there."""
     places = layout.value
     for batch in batches:
-        for row, query in enumerate(matrix(batch["embedding"], tree.value.dimensions)):
+        for row, query in enumerate(_vectors(batch)):
             by_block, rows_seen = defaultdict(list), 0
             for visited, leaf in enumerate(tree.value.best_bins_first(query), start=1):
                 rows, first, count = places[leaf]
@@ -268,13 +289,15 @@ def _route(
 
 
 def _scan_all(batches: Iterator[pa.RecordBatch], asked: Broadcast, k: int) -> Iterator[pa.RecordBatch]:
-    leaders = Leaders(*asked.value, k)
+    ids, queries = asked.value["vec_id"].to_numpy(), asked.value["embedding"].combine_chunks()
+    by_length = {vectors.shape[1]: Leaders(ids[positions], vectors, k) for positions, vectors in usable(queries)}
     for batch in batches:
-        leaders.meet(np.arange(len(leaders.ids)), batch)
-    yield leaders.found()
+        for length, leaders in by_length.items():
+            leaders.meet(np.arange(len(leaders.ids)), batch.filter(list_lengths(batch["embedding"]) == length))
+    yield from (leaders.found() for leaders in by_length.values())
 
 
-def _scan_blocks(batches: Iterator[pa.RecordBatch], dimensions: int, k: int) -> Iterator[pa.RecordBatch]:
+def _scan_blocks(batches: Iterator[pa.RecordBatch], k: int) -> Iterator[pa.RecordBatch]:
     """Hold the rows of a block, which come first, and stream its queries past them."""
     for _, pieces in sorted_groups(batches, "block"):
         stored = []
@@ -282,8 +305,10 @@ def _scan_blocks(batches: Iterator[pa.RecordBatch], dimensions: int, k: int) ->
             is_query = pc.is_null(piece["leaf"])
             for leaf, runs in sorted_groups([piece.filter(pc.invert(is_query))], "leaf"):
                 stored += [(leaf, rows) for rows in runs]
-            if (queries := piece.filter(is_query)).num_rows:
-                leaders = Leaders(queries["vec_id"].to_numpy(), matrix(queries["embedding"], dimensions), k)
+            arrived = piece.filter(is_query)
+            for positions, vectors in usable(arrived["embedding"]):
+                queries = arrived.take(positions)
+                leaders = Leaders(queries["vec_id"].to_numpy(), vectors, k)
                 leaves = queries["leaves"].flatten().to_numpy().astype(np.int64)
                 order = np.argsort(leaves, kind="stable")
                 visitors = np.repeat(np.arange(len(queries)), list_lengths(queries["leaves"]))[order]

@@ -2,33 +2,29 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from deskloom.llm.batches import list_lengths
 
 
-def usual_length(rows: DataFrame, vector: str) -> tuple[int, int]:
-    """The commonest length of the vectors and how many have it; (1, 0) if there are none."""
-    lengths = rows.groupBy(F.array_size(vector).alias("length")).count().where("length > 0")
-    return tuple(lengths.orderBy(F.desc("count"), "length").first() or (1, 0))
-
-
 def matrix(vectors: pa.Array, dimensions: int) -> np.ndarray:
     """Vectors of one length as rows of doubles. A null component becomes NaN."""
     values = vectors.flatten().cast(pa.float64()).to_numpy(zero_copy_only=False)
     return values.reshape(-1, dimensions)
 
 
-def usable(vectors: pa.Array, dimensions: int) -> tuple[np.ndarray, np.ndarray]:
-    """The positions and values of the vectors that have `dimensions` finite components, not all zero."""
-    positions = np.flatnonzero(list_lengths(vectors) == dimensions)
-    values = matrix(vectors.take(positions), dimensions)
-    squares = squared_lengths(values)
-    sound = np.isfinite(squares) & (squares > 0)
-    return positions[sound], values[sound]
+def usable(vectors: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each length: the positions and values of its vectors whose components are finite and not all zero."""
+    lengths = list_lengths(vectors)
+    for length in np.unique(lengths[lengths > 0]):
+        positions = np.flatnonzero(lengths == length)
+        values = matrix(vectors.take(positions), length)
+        squares = squared_lengths(values)
+        if (sound := np.isfinite(squares) & (squares > 0)).any():
+            yield positions[sound], values[sound]
 
 
 def squared_lengths(values: np.ndarray) -> np.ndarray:

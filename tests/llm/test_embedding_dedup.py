@@ -107,7 +107,7 @@ def test_the_embeddings_table_matches_brute_force(spark, usual_dir):
 
 
 def test_unusable_vectors_link_with_nothing(spark):
-    unusable = [None, [], [0.0, 0.0], [1.0, None], [math.nan, 1.0], [math.inf, 1.0], [1.0, 1.0, 1.0]]
+    unusable = [None, [], [0.0, 0.0], [1.0, None], [math.nan, 1.0], [math.inf, 1.0], [0.0, 0.0, 0.0]]
     rows = list(enumerate(unusable * 2, start=10))
     rows += [(1, [1.0, 1.0]), (1, [1.0, 1.0]), (2, [2e30, 2.1e30]), (None, [1.0, 1.0]), (3, [-1.0, -1.0])]
     found = tuples(near_duplicate_vectors(with_clashing_columns(frame(spark, EMBEDDINGS, rows))))
@@ -115,5 +115,16 @@ def test_unusable_vectors_link_with_nothing(spark):
     assert found[5:] == [(vec_id, 0, vec_id, True) for vec_id in range(10, 24)]
 
 
+def test_vectors_of_every_length_link_with_their_own_kind(spark):
+    draw, rows, expected = np.random.default_rng(7), [], []
+    for length, count in {1: 3, 2: 40, 3: 2, 33: 5, 48: 5}.items():
+        first = unit(draw.standard_normal((count, length)))
+        vectors = np.vstack([first, first, first + 0.01 * draw.standard_normal(first.shape)]).astype(np.float32)
+        ids = list(range(len(rows), len(rows) + len(vectors)))
+        rows, expected = rows + list(zip(ids, vectors.tolist())), expected + brute_force(ids, vectors)
+    found = near_duplicate_vectors(frame(spark, EMBEDDINGS, [*rows, (999, [1.0] * 5000)]))
+    assert tuples(found) == [*expected, (999, 0, 999, True)]
+
+
 def test_no_rows_give_no_rows(spark):
     assert near_duplicate_vectors(frame(spark, EMBEDDINGS, [])).count() == 0

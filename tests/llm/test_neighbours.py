@@ -85,6 +85,14 @@ def test_unusable_vectors_repeats_ties_and_clashing_columns(spark):
     assert found == [(1, 1, 2, 2.0), (1, 2, 3, 2.0), (3, 1, 1, 2.0), (3, 2, 1, 2.0), (3, 3, 2, 4.0)]
 
 
+@pytest.mark.parametrize("sample_rows", [1, 1000])
+def test_vectors_of_a_rare_length_find_each_other(spark, sample_rows):
+    rare = [(100, [1.0, 2.0, 3.0]), (101, [1.0, 2.0, 3.0]), (102, [1.0, 2.0, 5.0])]
+    rows = frame(spark, EMBEDDINGS, [(n, [n + 1.0, 0.0]) for n in range(60)] + rare)
+    found = nearest_neighbours(rows, rows.where("vec_id % 100 = 0"), k=2, sample_rows=sample_rows)
+    assert tuples(found, *COLUMNS) == [(0, 1, 1, 1.0), (0, 2, 2, 2.0), (100, 1, 101, 0.0), (100, 2, 102, 2.0)]
+
+
 def test_no_rows_or_no_queries_give_no_rows(spark):
     none = frame(spark, EMBEDDINGS, [])
     assert nearest_neighbours(none, none).collect() == []

@@ -19,10 +19,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deskloom.functions.expressions import ColumnOrName, as_column, total, total_where
-from deskloom.llm.rows import packed, uniform, unpacked
+from deskloom.llm.rows import ROW, packed, uniform, unpacked
 from deskloom.operators.joins import broadcast_if_small, join_on_groups
 from deskloom.operators.ordering import numbered
-from deskloom.sources.scratch import pin
+from deskloom.sources.scratch import pin, stage
 
 # A document with more than this share of its leaf of the tree is decided before the others.
 LARGE_SHARE = 0.02
@@ -74,8 +74,9 @@ def plan_mix(docs: DataFrame, weights: DataFrame, size: ColumnOrName, mix: Mix =
     the sizes and the seed, and not on partitions or retries.
 
     Null is a source like any other, and a source without a positive weight or size gets no copies.
-    A null or negative size is 0, and such a document draws its own lot. Rows that share a source and
-    a `doc_id`, null too, get the same number of copies. Columns with the new names are replaced.
+    A null or negative size is 0, and such a document draws its own lot. Rows that share a `doc_id`, null
+    too, are told apart by their other columns and are each rounded alone, as are rows that are repeated
+    whole. Columns with the new names are replaced.
     """
     return unpacked(_plan(docs, weights, size, mix), "source_size", "target", "copies")
 
@@ -153,6 +154,9 @@ def _plan(docs: DataFrame, weights: DataFrame, size: ColumnOrName, mix: Mix) ->
         size=F.greatest(as_column(size).cast("bigint"), F.lit(0)),
     )
     sizes = pin(rows.select("source", "lot", "size"))
+    if not (shared := sizes.groupBy("lot").count().where("count > 1").select("lot")).isEmpty():
+        rows = _with_own_lots(rows, broadcast_if_small(shared))
+        sizes = pin(rows.select(*sizes.columns))
     sources = join_on_groups(
         sizes.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("documents")),
         weights.groupBy("source").agg(F.max("weight").alias("weight")),
@@ -171,6 +175,14 @@ def _plan(docs: DataFrame, weights: DataFrame, size: ColumnOrName, mix: Mix) ->
     return planned.withColumn("copies", (F.floor("rate") + F.coalesce("extra", F.lit(0))).cast("int"))
 
 
+def _with_own_lots(rows: DataFrame, shared: DataFrame) -> DataFrame:
+    """Give each row with a `shared` lot a new one, by its rank. It is all one which of equal rows has which."""
+    order = {"digest": F.xxhash64(F.to_json(ROW)), "serial": F.monotonically_increasing_id()}
+    ranked = numbered(stage(rows.join(shared, "lot", "left_semi").withColumns(order)), list(order), ["lot"])
+    own = ranked.withColumn("lot", F.xxhash64("lot", "position")).select(*rows.columns)
+    return rows.join(shared, "lot", "left_anti").unionByName(own)
+
+
 def _rounded_up(sizes: DataFrame, largest_source: int, fan_in: int) -> DataFrame:
     """The `source` and `lot` of the documents that get one copy more than the whole part of their `rate`."""
     fraction = F.col("rate") - F.floor("rate")

@@ -101,6 +101,15 @@ def test_nulls_repeats_unweighted_sources_and_clashing_columns(spark):
     }
 
 
+def test_null_ids_and_repeated_rows_meet_their_targets_under_any_partitioning(spark):
+    rows = [(None, f"{n} " * 10, None, "nameless") for n in range(200)] + [(7, "word " * 10, None, "repeated")] * 200
+    docs = frame(spark, DOCUMENTS, rows)
+    weights = cycled_weights(docs, [1])
+    one, other = (plan_mix(docs.repartition(n), weights, word_count("text"), Mix(1.25)) for n in (1, 5))
+    assert tuples(one) == tuples(other)
+    assert tuples(one.groupBy("source", "target").sum("copies")) == [("nameless", 2500, 250), ("repeated", 2500, 250)]
+
+
 def test_no_rows_give_no_rows(spark):
     docs = frame(spark, SIZES, [])
     assert plan_mix(docs, cycled_weights(docs, (1,)), "size").collect() == []

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -35,23 +35,32 @@ class Ftrl:
 
     def fit(self, examples: Sequence[Example], features: int, classes: int) -> np.ndarray:
         """The weights, features x classes. The L1 penalty leaves those without evidence exactly zero."""
+        return self.fit_in_batches(lambda: [examples], features, classes)
+
+    def fit_in_batches(
+        self, batches: Callable[[], Iterable[Sequence[Example]]], features: int, classes: int
+    ) -> np.ndarray:
+        """`fit` for examples that are read anew for each pass, one of the `batches` at a time."""
         random = np.random.default_rng(self.seed)
         pull, root = np.zeros((2, features, classes), np.float32)
         before = math.inf
         while True:
-            loss = 0.0
-            for number in random.permutation(len(examples)):
-                at, values, label = examples[number]
+            losses = []
+            for at, values, label in (batch[n] for batch in batches() for n in random.permutation(len(batch))):
                 own_pull, own_root = pull.take(at, axis=0), root.take(at, axis=0)
                 weights = self._leader(own_pull, own_root)
                 log_chances = log_softmax(values @ weights)
-                loss -= log_chances[label] / len(examples)
+                losses.append(-float(log_chances[label]))
                 gradient = np.outer(values, np.exp(log_chances) - (np.arange(classes) == label))
                 root[at] = grown = np.sqrt(own_root**2 + gradient**2)
                 pull[at] = own_pull + gradient - (grown - own_root) / self.alpha * weights
+            loss = sum(losses) / max(len(losses), 1)
             if before - loss < self.tolerance:
-                return self._leader(pull, root)
+                break
             before = loss
+        for label in range(classes):
+            pull[:, label] = self._leader(pull[:, label], root[:, label])
+        return pull
 
     def _leader(self, pull: np.ndarray, root: np.ndarray) -> np.ndarray:
         """The weights that minimise the linearised losses so far plus the penalties."""

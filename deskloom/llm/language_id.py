@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import math
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -15,6 +17,7 @@ from pyspark.sql import functions as F
 from deskloom.llm.batches import Shared, limit_batches, utf8
 from deskloom.llm.ftrl import Example, Ftrl, fit_temperature, log_softmax
 from deskloom.llm.rows import packed, uniform, unpacked
+from deskloom.sources.scratch import stage
 
 UNDETERMINED = "und"
 LONGEST_NGRAM = 3
@@ -22,6 +25,8 @@ LONGEST_NGRAM = 3
 FEATURE_BITS = 18
 FEATURES = 1 << FEATURE_BITS
 SAMPLE_ROWS = 6000
+# The sample stays in the shared folder, and comes to the driver in batches of about so many n-gram counts.
+BATCH_COUNTS = 6_000_000
 
 # Every so many-th sampled text of a language is held back from fitting, to calibrate the scores.
 _CALIBRATION_STEP = 5
@@ -62,6 +67,7 @@ def learn_languages(docs: DataFrame, sample_rows: int = SAMPLE_ROWS, learner: Ft
 
     Document frequencies are counted over all of them. The weights and the temperature are fitted
     on at most `sample_rows` distinct whole texts, an equal share of each language but at least one.
+    However long these are, the driver holds one batch of them at a time, and 2 MB for each language.
     Without such rows the model knows no language.
     """
     limit_batches(docs.sparkSession)
@@ -72,18 +78,24 @@ def learn_languages(docs: DataFrame, sample_rows: int = SAMPLE_ROWS, learner: Ft
     languages = sorted(texts)
     idf = _inverse_document_frequencies(rows, sum(documents for _, documents, _ in counts))
 
-    fitted, held_back = [], []
     sample = _sample(rows, texts, max(sample_rows // max(len(languages), 1), 1), learner.seed)
-    for language, place, features, times in zip(*sample.columns):
-        features = features.values.to_numpy()
-        values = _tf_idf(features, times.values.to_numpy(), idf)
-        use = fitted if place.as_py() % _CALIBRATION_STEP else held_back
-        use.append(Example(features, values, languages.index(language.as_py())))
-
-    weights = learner.fit(fitted, FEATURES, len(languages))
-    logits = np.array([values @ weights[features] for features, values, _ in held_back])
-    labels = np.array([example.label for example in held_back])
-    temperature = fit_temperature(logits.reshape(len(held_back), len(languages)), labels)
+    n_batches = math.ceil((sample.agg(F.sum(F.size("features"))).first()[0] or 0) / BATCH_COUNTS)
+
+    @lru_cache(maxsize=1)
+    def batch(number: int) -> tuple[list[Example], list[Example]]:
+        own = sample.where(F.pmod(F.xxhash64("lang", "place"), F.lit(n_batches)) == number).toArrow()
+        own, fitted, held_back = own.sort_by([("lang", "ascending"), ("place", "ascending")]), [], []
+        for language, place, features, times in zip(*own.columns):
+            features = features.values.to_numpy()
+            values = _tf_idf(features, times.values.to_numpy(), idf)
+            use = fitted if place.as_py() % _CALIBRATION_STEP else held_back
+            use.append(Example(features, values, languages.index(language.as_py())))
+        return fitted, held_back
+
+    weights = learner.fit_in_batches(lambda: (batch(n)[0] for n in range(n_batches)), FEATURES, len(languages))
+    scored = [(values @ weights[at], label) for n in range(n_batches) for at, values, label in batch(n)[1]]
+    logits, labels = (np.array([row[place] for row in scored]) for place in (0, 1))
+    temperature = fit_temperature(logits.reshape(len(scored), len(languages)), labels)
     active = np.flatnonzero(weights.any(axis=1))
     return LanguageModel(languages, idf, active, weights[active], temperature)
 
@@ -163,7 +175,7 @@ def _inverse_document_frequencies(rows: DataFrame, documents: int) -> np.ndarray
     return (1 + np.log((1 + documents) / (1 + holders))).astype(np.float32)
 
 
-def _sample(rows: DataFrame, texts: dict[str, int], quota: int, seed: int) -> pa.Table:
+def _sample(rows: DataFrame, texts: dict[str, int], quota: int, seed: int) -> DataFrame:
     """The n-gram counts of up to `quota` distinct texts of each language, numbered by `place`.
 
     `texts` says about how many each language has, so that only about twice the quota is shuffled.
@@ -176,13 +188,11 @@ def _sample(rows: DataFrame, texts: dict[str, int], quota: int, seed: int) -> pa
             yield pa.record_batch(dict(lang=batch["lang"], place=batch["place"], features=features, n=times))
 
     available = F.create_map(*map(F.lit, chain(*texts.items()))).cast("map<string, bigint>")[F.col("lang")]
-    return (
+    return stage(
         rows.withColumn("draw", uniform(seed, "data"))
         .where(F.col("draw") * available < 2 * quota + 20)
         .dropDuplicates(["lang", "draw"])
         .withColumn("place", F.row_number().over(Window.partitionBy("lang").orderBy("draw")))
         .where(F.col("place") <= quota)
         .mapInArrow(count_ngrams, "lang string, place int, features array<int>, n array<int>")
-        .toArrow()
-        .sort_by([("lang", "ascending"), ("place", "ascending")])
     )

@@ -1,13 +1,15 @@
 from __future__ import annotations
 
+import math
 import random
 import zlib
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from deskloom.llm import queries
+from deskloom.llm import language_id, queries
 from deskloom.llm.ftrl import Example, Ftrl, fit_temperature, log_softmax
 from deskloom.llm.language_id import identify_languages, keep_identified, learn_languages, ngram_counts
 from tests.llm.corpus import DOCUMENTS, SYLLABLES, documents, prose, with_clashing_columns
@@ -76,6 +78,55 @@ def test_without_labelled_rows_every_text_is_undetermined(spark):
     assert identify_languages(documents(spark, []), blank).collect() == []
 
 
+def plain_features(text: str) -> Counter:
+    spaced, counts = f" {text} ", Counter()
+    for start in range(len(spaced)):
+        code = 0
+        for character in spaced[start : start + 3]:
+            code = (code + ord(character)) * 0x9E3779B1 % 2**32
+            counts[code >> 14] += 1
+    return counts
+
+
+def plain_softmax(logits: list[float]) -> list[float]:
+    powers = [math.exp(logit - max(logits)) for logit in logits]
+    return [power / sum(powers) for power in powers]
+
+
+def test_ftrl_gives_the_weights_of_its_textbook_form():
+    draw, learner = np.random.default_rng(1), Ftrl(tolerance=math.inf)
+    examples = [Example(draw.permutation(12)[:4], draw.random(4, np.float32), n % 3) for n in range(30)]
+    z, squares, order = defaultdict(float), defaultdict(float), np.random.default_rng(learner.seed)
+
+    def weight(at: tuple[int, int]) -> float:
+        shrunk = math.copysign(max(abs(z[at]) - learner.l1, 0), z[at])
+        return -shrunk / ((learner.beta + math.sqrt(squares[at])) / learner.alpha + learner.l2)
+
+    for features, values, label in (examples[n] for _ in range(2) for n in order.permutation(len(examples))):
+        chances = plain_softmax([sum(v * weight((f, c)) for f, v in zip(features, values)) for c in range(3)])
+        for at, value in (((f, c), v) for f, v in zip(features, values) for c in range(3)):
+            gradient = (chances[at[1]] - (at[1] == label)) * value
+            step = (math.sqrt(squares[at] + gradient**2) - math.sqrt(squares[at])) / learner.alpha
+            z[at] += gradient - step * weight(at)
+            squares[at] += gradient**2
+    assert np.allclose(learner.fit(examples, 12, 3), [[weight((f, c)) for c in range(3)] for f in range(12)], atol=1e-5)
+
+
+def test_a_sample_in_several_batches_scores_as_plain_tf_idf_does(spark, monkeypatch):
+    monkeypatch.setattr(language_id, "BATCH_COUNTS", 2500)
+    draw = random.Random(3)
+    rows = [(n, prose(draw, 20, lang), lang) for n, lang in enumerate(list(SYLLABLES) * 10)]
+    model = learn_languages(frame(spark, DOCUMENTS, rows), learner=Ftrl(tolerance=0.1))
+    holders = Counter(feature for _, text, _ in rows for feature in plain_features(text))
+    weights = defaultdict(lambda: [0.0] * 4, zip(model.active.tolist(), model.weights.tolist()))
+    texts = [prose(draw, 5, lang) + " ka sch" for lang in SYLLABLES]
+    for lang, text, found in zip(SYLLABLES, texts, model.predict([text.encode() for text in texts])):
+        values = {f: (1 + math.log(n)) * (1 + math.log(41 / (1 + holders[f]))) for f, n in plain_features(text).items()}
+        scale = math.hypot(*values.values()) * model.temperature
+        chances = plain_softmax([sum(v * weights[f][c] for f, v in values.items()) / scale for c in range(4)])
+        assert found == (lang, pytest.approx(max(chances), rel=1e-4))
+
+
 def test_the_l1_penalty_zeroes_weights_without_evidence():
     draw = np.random.default_rng(0)
     examples = [

@@ -97,7 +97,10 @@ class BytePairCodec:
 
 
 def tokenize(docs: DataFrame, codec: BytePairCodec) -> DataFrame:
-    """Add or replace `token_ids`, the encoding of each row's `text`. Rows stay as they are, repeats too."""
+    """Add or replace `token_ids`, the encoding of each row's `text`.
+
+    Rows stay as they are, repeats too, and no rows give no rows.
+    """
     return docs.withColumn("token_ids", codec.encode("text"))
 
 

@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 
 from deskloom.llm.batches import limit_batches, list_lengths, offsets_of
 from deskloom.operators.joins import broadcast_if_small
-from deskloom.operators.ordering import numbered
+from deskloom.operators.ordering import running_totals
 
-TURNS_PER_PART = 1024
+TURNS_PER_PART, BYTES_PER_PART = 1024, 4 << 20
 
 # Scatter indices take eight bytes for each byte copied, so they are made for this many at a time.
 _COPIED_AT_ONCE = 1 << 20
@@ -70,12 +70,14 @@ def format_conversations(
     template: ChatTemplate = ChatTemplate(),
     loss_roles: Sequence[str] = ("assistant",),
     turns_per_part: int = TURNS_PER_PART,
+    bytes_per_part: int = BYTES_PER_PART,
 ) -> DataFrame:
     """Turn rows of `conv_id`, `turn`, `role` and `text` into `conv_id`, `part`, `formatted`, `loss_spans`.
 
     `loss_spans` has the `start` and `end`, in code points of `formatted`, of each text of the
-    `loss_roles`. A usual conversation is the one part 0. One with more than `turns_per_part` rows
-    `is_split`: many tasks format its parts, which in order make up the whole text.
+    `loss_roles`. A usual conversation is the one part 0. One with more than `turns_per_part` rows or
+    `bytes_per_part` of text `is_split`: many tasks format its parts, which in order make up the whole text.
+    A very long text is never cut, and ends its part.
 
     Rows go by turn, then by role and text; repeats are kept, and a null turn comes last. A null role
     or text is empty, and rows with a null `conv_id` are one conversation. Other columns are ignored;
@@ -84,17 +86,19 @@ def format_conversations(
     limit_batches(turns.sparkSession)
     role, text = (F.make_valid_utf8(F.coalesce(name, F.lit(""))) for name in ("role", "text"))
     turn = F.struct(F.isnull("turn").alias("unnumbered"), "turn", role.alias("role"), text.alias("text"))
-    rows = turns.select("conv_id", turn.alias("turn"))
-    lengths = rows.groupBy(F.col("conv_id").alias("long_id")).count()
-    long = broadcast_if_small(lengths.where(F.col("count") > turns_per_part))
+    least_weight = max(bytes_per_part // turns_per_part, 1)
+    weight, capacity = F.greatest(F.octet_length("text"), F.lit(least_weight)), least_weight * turns_per_part
+    rows = turns.select("conv_id", turn.alias("turn"), weight.alias("weight"))
+    lengths = rows.groupBy(F.col("conv_id").alias("long_id")).agg(F.sum("weight").alias("total"))
+    long = broadcast_if_small(lengths.where(F.col("total") > capacity))
     is_long = F.expr("conv_id <=> long_id")
 
     whole = rows.join(long, is_long, "left_anti").withColumn("part", F.lit(0).cast("bigint"))
     parts = _formatted(whole, template, loss_roles).withColumn("is_split", F.lit(False))
     if long.isEmpty():
         return parts
-    split = numbered(rows.join(long, is_long, "left_semi"), ["turn"], ["conv_id"])
-    split = split.withColumn("part", F.expr(f"(position - 1) div {turns_per_part:d}"))
+    split = running_totals(rows.join(long, is_long, "left_semi"), {"so_far": "weight"}, ["turn"], ["conv_id"])
+    split = split.withColumn("part", F.expr(f"(so_far - weight) div {capacity:d}"))
     return parts.union(_formatted(split, template, loss_roles).withColumn("is_split", F.lit(True)))
 
 

@@ -14,6 +14,7 @@ BASE_TEMPLATES = (
 # The standard short notices and opening words of common public licences.
 NOTICE_TEMPLATES = (
     ("agpl", "terms of the GNU {Affero General Public License}"),
+    ("agpl", "{SPDX-License-Identifier: AGPL}"),
     ("apache-2.0", "Licensed under the {Apache License}, Version {2.0}"),
     ("apache-2.0", "{SPDX-License-Identifier: Apache-2.0}"),
     ("bsd", "{Redistribution and use} in {source and binary forms}, with or without modification"),
@@ -21,6 +22,10 @@ NOTICE_TEMPLATES = (
     ("cc-by", "licensed under a {Creative Commons Attribution}"),
     ("cc-by-nc", "under {CC BY-NC} 4.0"),
     ("cc-by-nc", "licensed under a {Creative Commons Attribution-NonCommercial}"),
+    ("cc-by-nc-nd", "under {CC BY-NC-ND} 4.0"),
+    ("cc-by-nc-nd", "licensed under a {Creative Commons Attribution-NonCommercial-NoDerivatives}"),
+    ("cc-by-nc-sa", "under {CC BY-NC-SA} 4.0"),
+    ("cc-by-nc-sa", "licensed under a {Creative Commons Attribution-NonCommercial-ShareAlike}"),
     ("cc-by-nd", "under {CC BY-ND} 4.0"),
     ("cc-by-nd", "licensed under a {Creative Commons Attribution-NoDerivatives}"),
     ("cc-by-sa", "under {CC BY-SA} 4.0"),
@@ -34,10 +39,12 @@ NOTICE_TEMPLATES = (
     ("gpl-3.0", "{SPDX-License-Identifier: GPL-3.0}"),
     ("isc", "{Permission to use, copy, modify}, and/or distribute this software {for any purpose}"),
     ("lgpl", "terms of the GNU {Lesser General Public License}"),
+    ("lgpl", "{SPDX-License-Identifier: LGPL}"),
     ("mit", "under the {MIT License}"),
     ("mit", "{Permission is hereby granted}, {free of charge}, to any person obtaining a copy"),
     ("mit", "{SPDX-License-Identifier: MIT}"),
     ("mpl-2.0", "terms of the {Mozilla Public License}, v. {2.0}"),
+    ("mpl-2.0", "{SPDX-License-Identifier: MPL-2.0}"),
     ("unlicense", "This is {free and unencumbered software} released into the {public domain}"),
 )
 

@@ -64,8 +64,9 @@ def scan_licenses(
     score is the share of the template's words that are that near their place, and must reach
     `min_score`. A notice names its template by position, and spans the key phrases in words from 0.
 
-    Case of A-Z and ASCII punctuation are ignored. A null or empty text has no words and no notices.
-    Rows stay as they are, repeats too, and columns with the two new names are replaced.
+    Case of A-Z and ASCII punctuation are ignored. A null or empty text has no words and no notices,
+    and a very long one is scanned to its end. Rows stay as they are, repeats too, columns with the two new
+    names are replaced, and no rows give no rows.
     """
     limit_batches(docs.sparkSession)
     parsed = [parse_template(label, text) for label, text in templates]

@@ -75,6 +75,12 @@ def test_a_huge_conversation_is_formatted_in_bounded_parts(spark, turn_numbers):
     assert_reads_back(spark, [*rows, (1, 0, "user", "short")])
 
 
+def test_a_conversation_of_a_few_long_turns_is_split_by_bytes(spark):
+    rows = frame(spark, TURNS, [(1, n, "user", "x" * 4000) for n in range(5)])
+    parts = tuples(format_conversations(rows, bytes_per_part=7500), "part", "formatted")
+    assert [len(TEMPLATE.read_turns(text)) for _, text in parts] == [2, 2, 1]
+
+
 def test_no_rows_give_no_rows(spark):
     assert_reads_back(spark, [])
 

@@ -52,6 +52,11 @@ def test_templates_need_all_key_phrases_near_their_places(spark):
         "2.0 is not the Apache License": [],
         "Licensed under CC BY-NC 4.0.": ["cc-by", "cc-by-nc"],
         "It is under the GNU General Public License, version 3.": ["gpl", "gpl-3.0"],
+        "CC BY-NC-ND": ["cc-by", "cc-by-nc", "cc-by-nc-nd"],
+        "Creative Commons Attribution-NonCommercial-ShareAlike": ["cc-by", "cc-by-nc", "cc-by-nc-sa"],
+        "SPDX-License-Identifier: AGPL-3.0-only": ["agpl"],
+        "SPDX-License-Identifier: LGPL-2.1": ["lgpl"],
+        "SPDX-License-Identifier: MPL-2.0": ["mpl-2.0"],
         "Er kam mit einer License.": [],
     }
     found = tuples(licenses.scan_licenses(documents(spark, cases)), "doc_id", "notices.label")

@@ -1,7 +1,8 @@
 """From raw documents to token ids: identify languages, drop near duplicates, mix sources, tokenize.
 
 Each stage takes `(spark, docs, sf_dir)` and works on all that the stage before it kept. All but the
-last return the columns that they were given, and each gives no rows for no rows.
+last return the columns that they were given, and each gives no rows for no rows. Every stage reads
+texts of any length to their end.
 """
 
 from __future__ import annotations
@@ -28,12 +29,18 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id from each group of copies, near copies and repeated rows."""
+    """Keep the document with the smallest id from each group of copies, near copies and repeated rows.
+
+    Null and empty texts have the same fingerprint, so one of them stays.
+    """
     return drop_near_duplicates(docs, queries.SHINGLE_WORDS, queries.MAX_DIFFERING_BITS)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop and repeat documents until each source has its share of the words. A repeat keeps its id."""
+    """Drop and repeat documents until each source has its share of the words. A repeat keeps its id.
+
+    Null is a source like any other, a null text has no words, and rows with a null id are each drawn alone.
+    """
     return mix_sources(docs, cycled_weights(docs, queries.SOURCE_WEIGHTS), word_count("text"), queries.MIX)
 
 

@@ -8,7 +8,8 @@ from __future__ import annotations
 
 import os
 import re
-from collections.abc import Iterator, Sequence
+from array import array
+from collections.abc import Iterator
 from functools import cached_property
 from itertools import chain, pairwise
 from pathlib import Path
@@ -23,8 +24,8 @@ from tokenizers import Tokenizer
 from deskloom.llm.batches import binary_array, binary_parts, offsets_of
 from deskloom.llm.fragments import SYMBOL, interleave
 
-# A task remembers the symbols of its first words, up to so many bytes.
-REMEMBERED_BYTES = 32 << 20
+# A task remembers the symbols of its first words, until they take so many bytes.
+REMEMBERED_BYTES = 8 << 20
 
 # The mark by which SentencePiece writes a space.
 _MARK = "▁"
@@ -32,7 +33,7 @@ _WIDE_SPACES = [chr(code) for code in range(0x80, 0x3001) if chr(code).isspace()
 # By its last two bytes, whether a text surely ends in a visible character.
 _ENDS_VISIBLY = np.arange(1 << 16) % 256 > ord(" ")
 _ENDS_VISIBLY[[int.from_bytes(space.encode()[-2:]) for space in _WIDE_SPACES]] = False
-_WORDS_PER_STRING, _STRINGS_PER_CALL = 16, 512
+_WORDS_PER_STRING, _WORDS_PER_CALL = 16, 8192
 
 
 def word_starts(data: np.ndarray) -> np.ndarray:
@@ -64,6 +65,8 @@ class PairEncoder:
 
         It has none if the bytes of its A or its B tokens differ from its own.
         """
+        # Arrow's allocator would keep the working memory of earlier batches.
+        pa.default_memory_pool().release_unused()
         bounds, data = binary_parts(windows)
         is_start = np.zeros(len(data) + 1, bool)
         is_start[word_starts(data)] = True
@@ -73,7 +76,8 @@ class PairEncoder:
         ends, symbols = binary_parts(self._recall(coded.dictionary).take(coded.indices))
         firsts = np.searchsorted(starts, bounds)
         is_sound = np.minimum.reduceat(np.diff(ends), firsts[:-1]) > 0
-        return pc.if_else(is_sound, binary_array(ends[firsts], symbols), pa.scalar(b"", pa.large_binary()))
+        encoded = binary_array(ends[firsts], symbols)
+        return encoded if is_sound.all() else pc.if_else(is_sound, encoded, pa.scalar(b"", pa.large_binary()))
 
     @cached_property
     def lengths(self) -> np.ndarray:
@@ -113,45 +117,45 @@ class PairEncoder:
         ]
 
     def _recall(self, words: pa.Array) -> pa.Array:
-        places = pc.index_in(words, self._words).fill_null(-1).to_numpy().copy()
-        new = np.flatnonzero(places < 0)
-        places[new] = len(self._words) + np.arange(len(new))
-        words = words.take(new)
-        symbols = pa.concat_arrays([self._symbols, self._encode_words(words)])
-        if symbols.nbytes + self._words.nbytes <= REMEMBERED_BYTES:
-            self._words, self._symbols = pa.concat_arrays([self._words, words]), symbols
-        return symbols.take(places)
+        places = pc.index_in(words, self._words)
+        is_new = places.is_null()
+        new = words.filter(is_new)
+        parts = (new[first : first + _WORDS_PER_CALL] for first in range(0, len(new), _WORDS_PER_CALL))
+        encoded = list(map(self._encode_words, parts))
+        symbols = pa.concat_arrays([self._symbols.take(places.drop_null()), *encoded])
+        if self._symbols.nbytes + self._words.nbytes < REMEMBERED_BYTES:
+            self._words = pa.concat_arrays([self._words, new])
+            self._symbols = pa.concat_arrays([self._symbols, *encoded])
+        return symbols.take(pc.sort_indices(pc.sort_indices(is_new)))
 
     def _encode_words(self, words: pa.Array) -> pa.Array:
         """Encodes several words in one string wherever no token can span from one to the next."""
         bounds, data = binary_parts(words)
         follows = np.isin(bounds, word_starts(data)) & (np.arange(len(bounds)) % _WORDS_PER_STRING > 0)
         sizes, offsets, text = np.diff(bounds), bounds.tolist(), data.tobytes()
-        a_ids, b_ids = [], []
-
-        def encode(spans: Sequence[tuple[int, int]]) -> None:
-            strings = [text[offsets[first] : offsets[last]] for first, last in spans]
-            for (first, last), ids in zip(spans, self._tokens(strings)):
-                if ids:
-                    a_ids.append(ids[0])
-                    b_ids.append(ids[1])
-                elif last > first + 1:
-                    encode(list(pairwise(range(first, last + 1))))
-                else:
-                    sizes[first] = 0
-
-        spans = list(pairwise(np.flatnonzero(~follows).tolist()))
-        for first in range(0, len(spans), _STRINGS_PER_CALL):
-            encode(spans[first : first + _STRINGS_PER_CALL])
-        symbols = interleave(*(np.fromiter(chain.from_iterable(ids), SYMBOL) for ids in (a_ids, b_ids)), self.lengths)
+        a_ids, b_ids = array("i"), array("i")
+        for first, ids in self._encode_spans(text, offsets, list(pairwise(np.flatnonzero(~follows).tolist()))):
+            if ids:
+                a_ids.fromlist(ids[0])
+                b_ids.fromlist(ids[1])
+            else:
+                sizes[first] = 0
+        symbols = interleave(np.asarray(a_ids), np.asarray(b_ids), self.lengths)
         # A word's last symbol is the B token that reaches its end.
         ends = np.searchsorted(offsets_of(self.lengths[symbols] * (symbols < 0)), offsets_of(sizes))
         return binary_array(ends * SYMBOL.itemsize, symbols)
 
-    def _tokens(self, strings: list[bytes]) -> Iterator[tuple[list[int], list[int]] | None]:
+    def _encode_spans(self, text: bytes, offsets: list[int], spans: list[tuple[int, int]]) -> Iterator[tuple]:
+        """Each span's first word with its A and B ids. One that they do not spell is tried word by word."""
+        strings = [text[offsets[first] : offsets[last]] for first, last in spans]
         texts = [string.decode(errors="replace") for string in strings]
         by_a = (encoding.ids for encoding in self._a.encode_batch_fast(texts, add_special_tokens=False))
-        by_b = self._b.encode([text[1:] for text in texts], num_threads=1)
-        for string, a_ids, b_ids in zip(strings, by_a, by_b):
+        by_b = self._b.encode([own[1:] for own in texts], num_threads=1)
+        for (first, last), string, a_ids, b_ids in zip(spans, strings, by_a, by_b):
             a_bytes, b_bytes = map(self._a_bytes.__getitem__, a_ids), map(self._b_bytes.__getitem__, b_ids)
-            yield (a_ids, b_ids) if b"".join(a_bytes) == string == b"".join(b_bytes) else None
+            if b"".join(a_bytes) == string == b"".join(b_bytes):
+                yield first, (a_ids, b_ids)
+            elif last > first + 1:
+                yield from self._encode_spans(text, offsets, list(pairwise(range(first, last + 1))))
+            else:
+                yield first, None

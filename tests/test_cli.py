@@ -14,6 +14,7 @@ from deskloom.sources.store import Store
 from deskloom.streaming.accuracy import confusion_report
 from tests.support import assert_same_table, csv_records, run_sql, tuples
 from tests.test_queries_match_sql import STATEMENTS
+from tests.test_backtest import RELEASE
 
 FILES = {
     "sheet.csv": (
@@ -74,6 +75,20 @@ def test_from_a_sheet_and_an_export_to_enriched_results(spark, run, tmp_path):
     ]
 
 
+def test_a_run_is_kept_current_and_its_lookups_are_backtested(spark, run, tmp_path, output):
+    release, tickets = tmp_path / "releases/june", tmp_path / "tickets.csv"
+    release.mkdir(parents=True)
+    for name, body in (RELEASE | {"aliases": '{"REFUND": "Late refund"}'}).items():
+        (release / f"{name}.json").write_text(body)
+    for export in (FILES["tickets.csv"], FILES["tickets.csv"].replace("parcel,Cash", "parcel,Fleet")):
+        tickets.write_text(export)
+        run("append-corrections", input=tickets, lookups=release, output=output)
+    entries = [(row["ticket.id"], row["action"]) for row in csv_records(Store(spark, output), "entries_csv")]
+    assert sorted(entries) == [("11", "labelled"), ("12", "corrected"), ("12", "labelled")]
+    (folder,) = run("backtest-releases", input=tickets, releases=release.parent, output=tmp_path / "test")["accuracy"]
+    assert tuples(spark.read.parquet(folder), "release_name", "row_count", "accuracy") == [("june", 2, 0.5)]
+
+
 def test_csv_batches_without_row_numbers_are_merged_once_each(spark, run, tmp_path, output):
     batches = {"monday.csv": "1,hello,Refund\n2,hi,Lost\n", "tuesday.csv": "2,hi,Refund\n3,hey,Lost\n"}
     for name, records in batches.items():

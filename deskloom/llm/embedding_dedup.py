@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from deskloom.llm.batches import Shared, limit_batches, list_lengths, offsets_of, sorted_groups
 from deskloom.llm.cap_filters import CHANCE_LOAD, CapFilters, design_filters
 from deskloom.llm.components import component_ids, spanning_stars
-from deskloom.llm.sign_sketches import SignSketches, design_sketches, near_pairs
+from deskloom.llm.sign_sketches import SKETCH_BITS, SignSketches, design_sketches, near_pairs
 from deskloom.llm.vectors import matrix, squared_lengths, unit, usable
 from deskloom.operators.joins import broadcast_if_small, splittable, with_membership
 from deskloom.sources.scratch import pin, stage
@@ -31,6 +31,7 @@ SLICE_ROWS = 512
 _SKETCH_MISSES = 0.1
 _MEETINGS_PER_BATCH = 1000
 _ROUNDING = 1e-9
+_CLASS_BITS = 5
 
 
 def near_duplicate_vectors(
@@ -62,7 +63,7 @@ def near_duplicate_vectors(
             design_filters(longest, count, min_cosine, recall + sketch_misses, seed, chance_load),
             design_sketches(longest, min_cosine, 1 - sketch_misses, seed),
         )
-        for longest, count in _length_classes(rows)
+        for longest, count in _length_classes(rows, slice_rows)
     }
     distinct = rows.groupBy("digest").agg(
         F.first("embedding").alias("embedding"),
@@ -96,30 +97,37 @@ def near_duplicate_vectors(
     )
 
 
-def _length_classes(rows: DataFrame) -> list[tuple[int, int]]:
-    """Vector lengths share a design up to the next power of two: the longest of each class, and its most rows."""
-    lengths = rows.groupBy(F.array_size("embedding").alias("length")).count().where("length > 0 AND count > 1")
-    classes = lengths.groupBy(F.length(F.bin("length"))).agg(F.max("length"), F.max("count"))
-    return [(longest, count) for _, longest, count in classes.collect()]
+def _length_classes(rows: DataFrame, slice_rows: int) -> list[tuple[int, int]]:
+    """Vector lengths share a design up to the next power of two: the longest of each class, and its most rows.
+
+    A stray class whose rows fit one slice gets none. All its vectors of one length pass one filter.
+    """
+    lengths = rows.groupBy(F.array_size("embedding").alias("length")).count().where("length > 0")
+    classes = lengths.groupBy(F.length(F.bin("length"))).agg(F.max("length"), F.max("count")).collect()
+    least = min(max((count for *_, count in classes), default=0), slice_rows + 1)
+    return [(longest, count) for _, longest, count in classes if count >= least]
 
 
 def _codes(designs: Shared[dict[int, tuple[CapFilters, SignSketches]]]) -> Column:
-    """The `filters` that `embedding` passes and its `sketch`; both null if there is nothing to compare it with."""
+    """The `filters` that `embedding` passes and its `sketch`; both null if it cannot be compared."""
 
     @F.arrow_udf("filters array<bigint>, sketch array<bigint>")
     def list_decode(vectors: pa.Array) -> pa.Array:
         none, unusable = np.empty((2, 0), np.int64), np.ones(len(vectors), bool)
         filters, words = [none], [none]
         for positions, values in usable(vectors):
-            length = values.shape[1]
-            if design := designs.value.get(length.bit_length()):
-                caps, sketches = design
+            (count, length), bits = values.shape, values.shape[1].bit_length()
+            if bits in designs.value:
+                caps, sketches = designs.value[bits]
                 units = np.pad(unit(values), [(0, 0), (0, len(caps.rotation) - length)])
                 (rows, passed), sketch = caps.passed_by(units), sketches.of(units)
-                # Each length has filters of its own.
-                filters.append([positions[rows], passed << length.bit_length() | length])
-                words.append([positions.repeat(sketch.shape[1]), sketch.ravel()])
-                unusable[positions] = False
+            else:
+                sketch = np.zeros((count, SKETCH_BITS // 64), np.int64)
+                rows, passed = np.arange(count), sketch[:, 0]
+            # The length and its class follow the number of a filter, so that no two lengths share one.
+            filters.append([positions[rows], (passed << bits | length) << _CLASS_BITS | bits])
+            words.append([positions.repeat(sketch.shape[1]), sketch.ravel()])
+            unusable[positions] = False
 
         def as_lists(found: list) -> pa.Array:
             owners, items = np.hstack(found)

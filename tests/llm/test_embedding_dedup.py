@@ -117,12 +117,12 @@ def test_unusable_vectors_link_with_nothing(spark):
 
 def test_vectors_of_every_length_link_with_their_own_kind(spark):
     draw, rows, expected = np.random.default_rng(7), [], []
-    for length, count in {1: 3, 2: 40, 3: 2, 33: 5, 48: 5}.items():
+    for length, count in {1: 3, 2: 40, 3: 2, 35: 5, 48: 30, 5000: 1}.items():
         first = unit(draw.standard_normal((count, length)))
         vectors = np.vstack([first, first, first + 0.01 * draw.standard_normal(first.shape)]).astype(np.float32)
         ids = list(range(len(rows), len(rows) + len(vectors)))
         rows, expected = rows + list(zip(ids, vectors.tolist())), expected + brute_force(ids, vectors)
-    found = near_duplicate_vectors(frame(spark, EMBEDDINGS, [*rows, (999, [1.0] * 5000)]))
+    found = near_duplicate_vectors(frame(spark, EMBEDDINGS, [*rows, (999, [1.0] * 7)]), slice_rows=60)
     assert tuples(found) == [*expected, (999, 0, 999, True)]
 
 

@@ -25,6 +25,9 @@ _MAX_CODEBOOK_WORDS = 128
 _MIN_CODEBOOK_WORDS = 8
 _MIN_BLOCK_WIDTH = 16
 _TRIAL_PAIRS = 8000
+_LEAST_TRIAL_MEETINGS = 30
+# Further codes use these codebooks again on other coordinates, which keeps a design small.
+_OWN_CODEBOOKS = 256
 _DECODED_AT_ONCE = 2048
 
 
@@ -103,17 +106,32 @@ def design_filters(
     words = max(math.ceil(directions ** (1 / blocks)), _MIN_CODEBOOK_WORDS)
     width = max(math.ceil(dimensions / blocks), _MIN_BLOCK_WIDTH)
 
-    first, other = unit(random.standard_normal((2, _TRIAL_PAIRS, blocks * width), np.float32))
-    across = unit(other - first * (first * other).sum(axis=1, keepdims=True))
-    second = cosine * first + math.sqrt(1 - cosine**2) * across
+    first, second = _trial_pairs(blocks * width, cosine, random)
     trial = random_code(blocks, width, words, random)
     height = float(np.quantile(trial.block_scores(first).max(axis=2).sum(axis=0), 0.95))
     while len(trial.decode(first, height)[0]) < FILTERS_PER_CODE * _TRIAL_PAIRS:
         height *= 0.995
-    passed = [set(zip(*(values.tolist() for values in trial.decode(side, height)))) for side in (first, second)]
-    met = len({row for row, _ in passed[0] & passed[1]})
+    met, tried = _pairs_that_meet(trial, height, first, second), _TRIAL_PAIRS
+    while met < _LEAST_TRIAL_MEETINGS:
+        met += _pairs_that_meet(trial, height, *_trial_pairs(blocks * width, cosine, random))
+        tried += _TRIAL_PAIRS
     # Two standard errors below what the trial measured.
-    chance = max(met - 2 * math.sqrt(met), 1) / _TRIAL_PAIRS
-    codes = [random_code(blocks, width, words, random) for _ in range(math.ceil(math.log(1 - recall, 1 - chance)))]
+    chance = (met - 2 * math.sqrt(met)) / tried
+    needed = math.ceil(math.log(1 - recall, 1 - chance))
+    codes = [random_code(blocks, width, words, random) for _ in range(min(needed, _OWN_CODEBOOKS))]
+    for number in range(len(codes), needed):
+        coordinates = random.permutation(blocks * width).reshape(blocks, width)
+        codes.append(ProductCode(coordinates, codes[number % _OWN_CODEBOOKS].codebooks))
     rotation, _ = np.linalg.qr(random.standard_normal((blocks * width, dimensions)))
     return CapFilters(rotation.T.astype(np.float32), codes, height)
+
+
+def _trial_pairs(dimensions: int, cosine: float, random: np.random.Generator) -> tuple[np.ndarray, np.ndarray]:
+    first, other = unit(random.standard_normal((2, _TRIAL_PAIRS, dimensions), np.float32))
+    across = unit(other - first * (first * other).sum(axis=1, keepdims=True))
+    return first, cosine * first + math.sqrt(1 - cosine**2) * across
+
+
+def _pairs_that_meet(code: ProductCode, height: float, first: np.ndarray, second: np.ndarray) -> int:
+    passed = [set(zip(*(values.tolist() for values in code.decode(side, height)))) for side in (first, second)]
+    return len({row for row, _ in passed[0] & passed[1]})

@@ -2,14 +2,16 @@
 
 Only ids and short sign sketches take part in the join. Within a filter, the sketches tell the vectors
 that may be close from those that came by chance. Only the former, a meeting, are fetched and compared.
+Embeddings that lean some way pass the filters without their lean, shell by shell; see `residual_shells`.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from functools import partial
 from itertools import islice, pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -19,8 +21,9 @@ from pyspark.sql import functions as F
 from deskloom.llm.batches import Shared, limit_batches, list_lengths, offsets_of, sorted_groups
 from deskloom.llm.cap_filters import CHANCE_LOAD, CapFilters, design_filters
 from deskloom.llm.components import component_ids, spanning_stars
-from deskloom.llm.sign_sketches import SKETCH_BITS, SignSketches, design_sketches, near_pairs
-from deskloom.llm.vectors import matrix, squared_lengths, unit, usable
+from deskloom.llm.residual_shells import Lean, measure_leans
+from deskloom.llm.sign_sketches import SignSketches, design_sketches, near_pairs
+from deskloom.llm.vectors import matrix, padded_units, squared_lengths, usable
 from deskloom.operators.joins import broadcast_if_small, splittable, with_membership
 from deskloom.sources.scratch import pin, stage
 
@@ -31,7 +34,16 @@ SLICE_ROWS = 512
 _SKETCH_MISSES = 0.1
 _MEETINGS_PER_BATCH = 1000
 _ROUNDING = 1e-9
-_CLASS_BITS = 5
+# The lowest bits of a filter's number are its tag: the shell, and the class of lengths.
+_CLASS_BITS, _TAG_BITS = 5, 9
+
+
+class _Design(NamedTuple):
+    """How a class of lengths is searched: with `caps` and `sketches` for each shell of its `lean`."""
+
+    lean: Lean
+    caps: list[CapFilters]
+    sketches: list[SignSketches]
 
 
 def near_duplicate_vectors(
@@ -45,7 +57,7 @@ def near_duplicate_vectors(
 
     Two vectors link if they pass a common filter and their cosine, in double precision, is at least
     `min_cosine`. A pair exactly at that cosine is found with chance `recall`, and a closer one more
-    surely. A component is named by its smallest `vec_id`, which is the one that is `kept`.
+    surely, however the embeddings lean. A component is named by its smallest `vec_id`, which is `kept`.
 
     Equal vectors, also in repeated rows, always link and are searched once. A vector is compared with all
     of its own length, and links with nothing if it is null, zero, or has a null or non-finite component.
@@ -57,13 +69,12 @@ def near_duplicate_vectors(
     limit_batches(spark)
     halves = (F.xxhash64(F.lit(half), F.array_size("embedding"), "embedding") for half in (1, 2))
     rows = embeddings.select("vec_id", "embedding", F.struct(*halves).alias("digest"))
-    sketch_misses, chance_load = _SKETCH_MISSES * (1 - recall), CHANCE_LOAD * slice_rows / SLICE_ROWS
-    designs = {
-        longest.bit_length(): (
-            design_filters(longest, count, min_cosine, recall + sketch_misses, seed, chance_load),
-            design_sketches(longest, min_cosine, 1 - sketch_misses, seed),
-        )
-        for longest, count in _length_classes(rows, slice_rows)
+    leans = measure_leans(rows, _length_classes(rows, slice_rows), min_cosine, slice_rows // 4, seed)
+    designs = {bits: _design(lean, recall, seed, slice_rows) for bits, lean in leans.items()}
+    radii = {
+        shell << _CLASS_BITS | bits: sketches.radius
+        for bits, design in designs.items()
+        for shell, sketches in enumerate(design.sketches)
     }
     distinct = rows.groupBy("digest").agg(
         F.first("embedding").alias("embedding"),
@@ -71,10 +82,9 @@ def near_duplicate_vectors(
         F.min("vec_id").alias("least_id"),
     )
     coded = distinct.withColumn("codes", _codes(Shared(spark, designs)))
-    nodes = stage(coded.select(*distinct.columns, "codes.*", F.monotonically_increasing_id().alias("node")))
-    nodes = nodes.where(F.isnotnull("filters"))
+    nodes = stage(coded.withColumn("node", F.monotonically_increasing_id())).where(F.isnotnull("codes"))
 
-    meetings = _meetings(nodes, design_sketches(1, min_cosine, 1 - sketch_misses, seed).radius, slice_rows)
+    meetings = _meetings(nodes, radii, slice_rows)
     visitors = nodes.select("node", "copies", "embedding").join(broadcast_if_small(_visits(meetings)), "node")
     leaders, angle = _leaders(visitors, slice_rows), math.acos(min_cosine)
     visitors = _with_tight_groups(visitors, leaders, angle)
@@ -84,7 +94,7 @@ def near_duplicate_vectors(
     found = pin(verified.union(_links_in_tight_groups(visitors)))
     n_links = F.coalesce("links", F.lit(0)) + F.col("copies") - 1
     classes = splittable(
-        component_ids(nodes.drop("embedding", "filters", "sketch"), found.select("node", "root"))
+        component_ids(nodes.drop("embedding", "codes"), found.select("node", "root"))
         .join(found.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
         .select("digest", "component_id", n_links.alias("n_links"))
     )
@@ -108,44 +118,58 @@ def _length_classes(rows: DataFrame, slice_rows: int) -> list[tuple[int, int]]:
     return [(longest, count) for _, longest, count in classes if count >= least]
 
 
-def _codes(designs: Shared[dict[int, tuple[CapFilters, SignSketches]]]) -> Column:
-    """The `filters` that `embedding` passes and its `sketch`; both null if it cannot be compared."""
+def _design(lean: Lean, recall: float, seed: int, slice_rows: int) -> _Design:
+    length, misses, load = len(lean.axes), _SKETCH_MISSES * (1 - recall), CHANCE_LOAD * slice_rows / SLICE_ROWS
+    return _Design(
+        lean,
+        [design_filters(length, shell.rows, shell.cosine, recall + misses, seed, load) for shell in lean.shells],
+        [design_sketches(length, shell.cosine, 1 - misses, seed) for shell in lean.shells],
+    )
+
+
+def _codes(designs: Shared[dict[int, _Design]]) -> Column:
+    """For each shell of `embedding`, the `filters` that it passes and its `sketch`; null if it cannot be compared."""
+
+    def in_shells(values: np.ndarray, design: _Design | None) -> Iterator[tuple[np.ndarray, ...]]:
+        if design is None:
+            members, blank = np.arange(len(values)), np.zeros((len(values), 1), np.int64)
+            yield members, members, blank.ravel(), blank
+            return
+        shells = design.lean.split(padded_units(values, len(design.lean.axes)))
+        for (members, directions), caps, sketches in zip(shells, design.caps, design.sketches):
+            yield members, *caps.passed_by(directions), sketches.of(directions)
+
+    def entries(rows: np.ndarray, filters: np.ndarray, sketch: np.ndarray) -> pa.Array:
+        passed = pa.ListArray.from_arrays(offsets_of(np.bincount(rows, minlength=len(sketch))), filters)
+        words = pa.ListArray.from_arrays(np.arange(len(sketch) + 1) * sketch.shape[1], sketch.ravel())
+        return pa.StructArray.from_arrays([passed, words], ["filters", "sketch"])
 
-    @F.arrow_udf("filters array<bigint>, sketch array<bigint>")
+    @F.arrow_udf("array<struct<filters: array<bigint>, sketch: array<bigint>>>")
     def list_decode(vectors: pa.Array) -> pa.Array:
-        none, unusable = np.empty((2, 0), np.int64), np.ones(len(vectors), bool)
-        filters, words = [none], [none]
+        none = np.empty(0, np.int64)
+        owners, found = [none], [entries(none, none, none[:, None])]
         for positions, values in usable(vectors):
-            (count, length), bits = values.shape, values.shape[1].bit_length()
-            if bits in designs.value:
-                caps, sketches = designs.value[bits]
-                units = np.pad(unit(values), [(0, 0), (0, len(caps.rotation) - length)])
-                (rows, passed), sketch = caps.passed_by(units), sketches.of(units)
-            else:
-                sketch = np.zeros((count, SKETCH_BITS // 64), np.int64)
-                rows, passed = np.arange(count), sketch[:, 0]
-            # The length and its class follow the number of a filter, so that no two lengths share one.
-            filters.append([positions[rows], (passed << bits | length) << _CLASS_BITS | bits])
-            words.append([positions.repeat(sketch.shape[1]), sketch.ravel()])
-            unusable[positions] = False
-
-        def as_lists(found: list) -> pa.Array:
-            owners, items = np.hstack(found)
-            offsets = offsets_of(np.bincount(owners, minlength=len(vectors)))
-            return pa.ListArray.from_arrays(offsets, items[np.argsort(owners, kind="stable")], mask=pa.array(unusable))
-
-        return pa.StructArray.from_arrays([as_lists(filters), as_lists(words)], ["filters", "sketch"])
+            length, bits = values.shape[1], values.shape[1].bit_length()
+            for shell, (members, rows, passed, sketch) in enumerate(in_shells(values, designs.value.get(bits))):
+                # The length and the tag follow the number of a filter, so that no two lengths or shells share one.
+                filters = (passed << bits | length) << _TAG_BITS | shell << _CLASS_BITS | bits
+                owners.append(positions[members])
+                found.append(entries(rows, filters, sketch))
+        owners = np.concatenate(owners)
+        counts = np.bincount(owners, minlength=len(vectors))
+        by_owner = pa.concat_arrays(found).take(np.argsort(owners, kind="stable"))
+        return pa.ListArray.from_arrays(offsets_of(counts), by_owner, mask=pa.array(counts == 0))
 
     return list_decode("embedding")
 
 
-def _meetings(nodes: DataFrame, radius: int, slice_rows: int) -> DataFrame:
+def _meetings(nodes: DataFrame, radii: Mapping[int, int], slice_rows: int) -> DataFrame:
     """Each `node` with every `meeting` in which it may find a link, and the `count` of its members.
 
     A meeting is a part of a filter that near sketches connect. It is named by its members, so it is held
     once however many filters give it. A crowded filter fits no task, and is one meeting as it stands.
     """
-    postings = nodes.select("node", "sketch", F.explode("filters").alias("filter"))
+    postings = nodes.select("node", F.inline("codes")).select("node", "sketch", F.explode("filters").alias("filter"))
     crowded = broadcast_if_small(postings.groupBy("filter").count().where(F.col("count") > slice_rows))
     # Negative, unlike the number of any filter.
     name = F.bitwise_not(F.shiftrightunsigned(F.xxhash64("nodes"), 1))
@@ -153,7 +177,7 @@ def _meetings(nodes: DataFrame, radius: int, slice_rows: int) -> DataFrame:
         postings.join(crowded, "filter", "left_anti")
         .repartition("filter")
         .sortWithinPartitions("filter")
-        .mapInArrow(partial(_screen_filters, radius=radius), "nodes array<bigint>")
+        .mapInArrow(partial(_screen_filters, radii=radii), "nodes array<bigint>")
         .distinct()
         .withColumns({"meeting": name, "count": F.size("nodes")})
         .select(F.explode("nodes").alias("node"), "meeting", "count")
@@ -161,12 +185,12 @@ def _meetings(nodes: DataFrame, radius: int, slice_rows: int) -> DataFrame:
     return screened.union(postings.join(crowded, "filter").select("node", "filter", "count"))
 
 
-def _screen_filters(batches: Iterator[pa.RecordBatch], radius: int) -> Iterator[pa.RecordBatch]:
-    """The sorted `nodes` of every meeting, from postings that are sorted by filter."""
+def _screen_filters(batches: Iterator[pa.RecordBatch], radii: Mapping[int, int]) -> Iterator[pa.RecordBatch]:
+    """The sorted `nodes` of every meeting, from postings that are sorted by filter. `radii` go by tag."""
 
     def meetings() -> Iterator[np.ndarray]:
-        for _, pieces in sorted_groups(batches, "filter"):
-            postings = pa.concat_batches(list(pieces))
+        for number, pieces in sorted_groups(batches, "filter"):
+            postings, radius = pa.concat_batches(list(pieces)), radii.get(number % (1 << _TAG_BITS), 0)
             nodes = postings["node"].to_numpy()
             a, b = near_pairs(postings["sketch"].flatten().to_numpy().reshape(len(nodes), -1), radius)
             if len(a):

@@ -13,7 +13,12 @@ from typing import NamedTuple
 
 import numpy as np
 
-SKETCH_BITS = 256
+MIN_WORDS, MAX_WORDS = 4, 16
+
+# The share of bits in which two strangers differ that pass the same filter.
+_STRANGER_FLIPS = 0.4
+# How far that share must lie from a link's, times the root of the number of bits.
+_SEPARATION = 3.9
 
 
 class SignSketches(NamedTuple):
@@ -28,8 +33,12 @@ class SignSketches(NamedTuple):
 
 
 def design_sketches(dimensions: int, cosine: float, recall: float, seed: int) -> SignSketches:
-    """The smallest radius within which the sketches of a pair at `cosine` lie with chance `recall`."""
-    flip, bits = math.acos(cosine) / math.pi, SKETCH_BITS
+    """The smallest radius within which the sketches of a pair at `cosine` lie with chance `recall`.
+
+    The wider that angle, the more words it takes to tell such a pair from strangers.
+    """
+    flip, sizes = math.acos(cosine) / math.pi, range(64 * MIN_WORDS, 64 * MAX_WORDS + 1, 64)
+    bits = next((size for size in sizes if (_STRANGER_FLIPS - flip) * math.sqrt(size) >= _SEPARATION), sizes[-1])
     chances = (math.comb(bits, flips) * flip**flips * (1 - flip) ** (bits - flips) for flips in range(bits))
     normals = np.random.default_rng([seed, bits]).standard_normal((dimensions, bits))
     return SignSketches(normals, bisect_left(list(accumulate(chances)), recall))

@@ -34,3 +34,8 @@ def squared_lengths(values: np.ndarray) -> np.ndarray:
 def unit(values: np.ndarray) -> np.ndarray:
     """The same directions at length 1."""
     return values / np.sqrt(squared_lengths(values))[..., None]
+
+
+def padded_units(values: np.ndarray, dimensions: int) -> np.ndarray:
+    """The rows at length 1, filled up with zeros to `dimensions`."""
+    return np.pad(unit(values), [(0, 0), (0, dimensions - values.shape[1])])

@@ -6,7 +6,7 @@ from functools import reduce
 import numpy as np
 import pytest
 
-from deskloom.llm import cap_filters, embedding_dedup, queries, sign_sketches
+from deskloom.llm import cap_filters, embedding_dedup, queries, residual_shells, sign_sketches
 from deskloom.llm.embedding_dedup import near_duplicate_vectors
 from deskloom.llm.vectors import unit
 from tests.llm.corpus import EMBEDDINGS, least_reachable, with_clashing_columns
@@ -19,6 +19,27 @@ def at_cosine(units: np.ndarray, cosine: float, draw: np.random.Generator) -> np
     return cosine * units + math.sqrt(1 - cosine**2) * across
 
 
+def leaning(rows: int, dimensions: int, mean_cosine: float, draw: np.random.Generator, topics: int = 1) -> np.ndarray:
+    """Unit vectors around `topics` directions; strangers of one topic have about that cosine."""
+    centres = unit(draw.standard_normal((topics, dimensions)))[draw.integers(topics, size=rows)]
+    noise = draw.standard_normal((rows, dimensions)) / math.sqrt(dimensions)
+    return unit(math.sqrt(mean_cosine) * centres + math.sqrt(1 - mean_cosine) * noise)
+
+
+@pytest.fixture
+def compared(monkeypatch) -> list[int]:
+    """How many vectors each search has shuffled into tiles."""
+    counts, tiles = [], embedding_dedup._tiles
+
+    def noting(visits, slice_rows):
+        made = tiles(visits, slice_rows)
+        counts.append(made.selectExpr("explode(members)").count())
+        return made
+
+    monkeypatch.setattr(embedding_dedup, "_tiles", noting)
+    return counts
+
+
 def brute_force(ids: list[int], vectors: np.ndarray) -> list[tuple]:
     units = unit(vectors.astype(np.float64))
     linked = units @ units.T >= 0.9
@@ -84,15 +105,8 @@ def test_chains_copies_and_a_sliced_crowd_match_brute_force(spark):
     assert tuples(near_duplicate_vectors(rows, slice_rows=40)) == brute_force(ids, vectors)
 
 
-def test_a_third_of_the_rows_as_near_copies_is_counted_without_comparing_its_pairs(spark, monkeypatch):
-    draw, compared, tiles = np.random.default_rng(3), [], embedding_dedup._tiles
-
-    def noting(visits, slice_rows):
-        made = tiles(visits, slice_rows)
-        compared.append(made.selectExpr("explode(members)").count())
-        return made
-
-    monkeypatch.setattr(embedding_dedup, "_tiles", noting)
+def test_a_third_of_the_rows_as_near_copies_is_counted_without_comparing_its_pairs(spark, compared):
+    draw = np.random.default_rng(3)
     vectors = unit(draw.standard_normal((9000, 64)))
     vectors[:3000] = at_cosine(np.repeat(vectors[:1], 3000, axis=0), 0.999, draw)
     found = near_duplicate_vectors(frame(spark, EMBEDDINGS, list(enumerate(vectors.tolist()))), slice_rows=50)
@@ -100,6 +114,63 @@ def test_a_third_of_the_rows_as_near_copies_is_counted_without_comparing_its_pai
     assert compared[0] < 3 * len(vectors)
 
 
+@pytest.mark.parametrize("dimensions, topics", [(64, 0), (64, 1), (64, 5), (768, 1), (768, 12)])
+def test_the_axes_of_a_lean_are_found_from_probed_moments(dimensions, topics):
+    draw = np.random.default_rng(8)
+    units = leaning(4000, dimensions, 0.5 if topics else 0, draw, max(topics, 1))
+    probe = np.linalg.qr(draw.standard_normal((dimensions, residual_shells.MAX_AXES))).Q
+    axes = residual_shells.leaning_axes(units.T @ (units @ probe) / len(units), probe, 0.9)
+    rest = unit(residual_shells.residuals(units, axes))
+    assert axes.shape == (dimensions, topics) and np.allclose(axes.T @ axes, np.eye(topics))
+    assert np.linalg.eigvalsh(rest.T @ rest / len(rest))[-1] < 2 / dimensions + 0.01
+
+
+@pytest.mark.parametrize("dimensions, n_axes, cosine", [(3, 1, 0.9), (5, 2, 0.9), (4, 1, 0.99), (4, 1, 0.3)])
+def test_every_link_lies_in_a_shell_whose_angle_holds_for_it(dimensions, n_axes, cosine):
+    units, axes = unit(np.random.default_rng(9).standard_normal((2000, dimensions))), np.eye(dimensions, n_axes)
+    shells = residual_shells.cut_shells(residual_shells.length_counts(units, axes), cosine, few_rows=2)
+    is_lost = units @ units.T >= cosine
+    for shell, (rows, directions) in zip(shells, residual_shells.Lean(axes, shells).split(units)):
+        is_lost[np.ix_(rows, rows)] &= directions @ directions.T < shell.cosine - 1e-12
+    assert not is_lost.any() and (len(shells) > 2) == (cosine > 0.5)
+
+
+def test_wide_pairs_share_a_filter_though_codebooks_are_used_again():
+    draw = np.random.default_rng(10)
+    caps = cap_filters.design_filters(64, 10**6, cosine=0.6, recall=0.999, seed=7)
+    first = unit(draw.standard_normal((1000, 64)))
+    left, right = (set(zip(*caps.passed_by(side))) for side in (first, at_cosine(first, 0.6, draw)))
+    assert len({row for row, _ in left & right}) >= 0.995 * len(first)
+    assert len({id(code.codebooks) for code in caps.codes}) < len(caps.codes) / 2
+
+
+def test_twice_the_leaning_vectors_take_about_twice_the_work(spark, compared):
+    for rows in (10_000, 20_000):
+        draw, planted = np.random.default_rng(11), rows // 10
+        first = leaning(rows - planted, 64, 0.5, draw)
+        vectors = np.vstack([first, at_cosine(first[:planted], 0.9001, draw)]).astype(np.float32)
+        units = unit(vectors.astype(np.float64))
+        expected = np.concatenate([(block @ units.T >= 0.9).sum(axis=1) - 1 for block in np.split(units, 20)])
+        found = near_duplicate_vectors(frame(spark, EMBEDDINGS, list(enumerate(vectors.tolist()))))
+        n_links = np.array(tuples(found, "vec_id", "n_links"))[:, 1]
+        assert (n_links <= expected).all() and n_links.sum() >= 0.997 * expected.sum()
+        assert compared[-1] < rows
+    assert compared[1] <= 2.5 * compared[0]
+
+
+def test_links_across_the_shells_of_several_topics_match_brute_force(spark):
+    draw = np.random.default_rng(12)
+    # The same two topics each time, with ever more vectors further from them.
+    spreads = {0.93: 60, 0.8: 100, 0.65: 300, 0.5: 1500, 0: 300}
+    first = np.vstack([leaning(rows, 48, mean, np.random.default_rng(13), 2) for mean, rows in spreads.items()])
+    vectors = np.vstack([first, at_cosine(first[::3], 0.93, draw), -first[:200], first[::50]]).astype(np.float32)
+    ids = draw.permutation(len(vectors)).tolist()
+    rows = [*zip(ids, vectors.tolist()), (9000, [math.nan] * 48), (9001, [1.0] * 40), (9002, [2.0] * 40)]
+    found = near_duplicate_vectors(frame(spark, EMBEDDINGS, rows).repartition(3), recall=0.99999, slice_rows=100)
+    odd = [(9000, 0, 9000, True), (9001, 1, 9001, True), (9002, 1, 9001, False)]
+    assert tuples(found) == brute_force(ids, vectors) + odd
+
+
 def test_the_embeddings_table_matches_brute_force(spark, usual_dir):
     rows = stored(usual_dir, "embeddings")
     expected = brute_force([row["vec_id"] for row in rows], np.array([row["embedding"] for row in rows]))

@@ -13,7 +13,7 @@ from deskloom.operators.joins import broadcast_if_small
 from deskloom.operators.ordering import running_totals
 from deskloom.operators.sheet import taxonomy_from_entries
 from deskloom.operators.taxonomy import Taxonomy
-from deskloom.sources.csv_files import PIECE, read_csv
+from deskloom.sources.csv_files import PIECE, holds_csv, read_csv
 from deskloom.sources.filesystem import FileSystem
 from deskloom.sources.lookup_files import ALIAS_FILE, FILE_NAMES, parse_lookups, read_lookup_files
 from deskloom.sources.scratch import stage
@@ -25,7 +25,7 @@ MEASURES = ("token_count", "level_1_confidence", "level_2_confidence")
 
 
 def read_input(spark: SparkSession, path: str, table: str, numbered_as: str | None = None) -> DataFrame:
-    """The rows at `path`: a Parquet or CSV file, a folder of them, or a dataset of a store.
+    """The rows at `path`: a Parquet file, a plain or compressed CSV file, a folder of them, or a dataset of a store.
 
     Columns that `table` declares get their declared types, and others stay. CSV rows without a
     `row_no` or `ordinal` are numbered in file order, under that name or `numbered_as`. Each job checks
@@ -33,8 +33,7 @@ def read_input(spark: SparkSession, path: str, table: str, numbered_as: str | No
     """
     store, dataset, folders = _locate(spark, path)
     declared = SCHEMAS[table]
-    names = store.files.names(folders[0]) or [folders[0]]
-    if not any(name.lower().endswith(".csv") for name in names):
+    if not holds_csv(store.files, folders[0]):
         rows = store.read(dataset) if store.has(dataset) else spark.read.parquet(path)
         return rows.withColumns({c: F.col(c).cast(declared[c]) for c in rows.columns if c in declared})
 

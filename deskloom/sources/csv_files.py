@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,7 +10,8 @@ from pyspark.sql import functions as F
 
 from deskloom.functions.expressions import let
 from deskloom.sources import csv_grammar
-from deskloom.sources.folders import read_pieces
+from deskloom.sources.filesystem import FileSystem
+from deskloom.sources.folders import COMPRESSED, read_pieces
 
 # Column names as they are spelled in help-desk exports, result files and the taxonomy sheet.
 FILE_HEADERS = {
@@ -31,6 +33,10 @@ _COLUMN_NAMES = {header: name for name, header in (FILE_HEADERS | SHEET_HEADERS)
 ROWS_PER_FILE = 100_000
 PIECE = "_piece"
 
+# What Spark writes for null in the name of a partition folder.
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_BINARY_FILE_COLUMNS = "path", "modificationTime", "length", "content"
+
 
 def file_header(column: str) -> str:
     return FILE_HEADERS.get(column, column)
@@ -40,6 +46,15 @@ def column_name(header: str) -> str:
     return _COLUMN_NAMES.get(header, header)
 
 
+def holds_csv(files: FileSystem, path: str) -> bool:
+    """Whether `path` is a CSV file, compressed or not, or has one in it or in its first `name=value` folder."""
+    names = files.names(path)
+    if any(re.search(rf"\.csv(?:{COMPRESSED})?$", name.lower()) for name in names or [path]):
+        return True
+    partition = next((name for name in names if "=" in name and not name.startswith(("_", "."))), None)
+    return partition is not None and holds_csv(files, f"{path}/{partition}")
+
+
 def write_csv(
     rows: DataFrame,
     folder: str,
@@ -69,6 +84,9 @@ def read_csv(
     one. The rows of a piece come in their order; `with_piece` adds the column `PIECE`, which orders the
     pieces of all files.
 
+    Files may be compressed, as their endings say; there a CR as the very last character ends its record.
+    Folders named `name=value` below a single path add a text column each, unless the header has that name.
+
     With `columns`, the header must be these; without, it is taken from one of the files. A file with
     another header, a record with the wrong number of cells or a quote that never closes fails the read.
     Folders of files that differ are the business of `deskloom.sources.result_files`.
@@ -83,9 +101,28 @@ def read_csv(
     piece = F.struct("file_path", "records_before").alias(PIECE)
     rows = pieces.select(piece, F.explode(_checked_records(header)).alias("cells"))
     cells = [F.nullif(F.get("cells", place), F.lit("")).alias(name) for place, name in enumerate(names)]
+    cells += _partition_values(spark, paths, taken=names)
     return rows.select(*cells, PIECE) if with_piece else rows.select(cells)
 
 
+def _partition_values(spark: SparkSession, paths: str | list[str], taken: Sequence[str]) -> list[Column]:
+    """What the folders of each `PIECE` say. Spark's own columns would guess types, and read 007 as 7."""
+
+    def decoded(text: Column) -> Column:
+        return F.url_decode(F.replace(F.regexp_replace(text, r"%(?!\p{XDigit}{2})", "%25"), F.lit("+"), F.lit("%2B")))
+
+    def value(header: str) -> Column:
+        # A folder's name is escaped once by the writer, and once more in the URI.
+        escaped = F.regexp_extract_all(F.col(PIECE)["file_path"], F.lit("([^/=]*=[^/]*)/"))
+        steps = F.transform(escaped, lambda step: decoded(decoded(step)))
+        named = F.filter(steps, lambda step: step.startswith(f"{header}="))
+        return F.nullif(F.substr(F.try_element_at(named, F.lit(-1)), F.lit(len(header) + 2)), F.lit(_NULL_PARTITION))
+
+    headers = spark.read.load(paths, "binaryFile").drop(*_BINARY_FILE_COLUMNS).columns
+    names, lowered = map(column_name, headers), {name.lower() for name in taken}
+    return [value(header).alias(name) for header, name in zip(headers, names) if name.lower() not in lowered]
+
+
 def _first_header(pieces: DataFrame) -> list[str]:
     headers = pieces.where("records_before = 0").select(csv_grammar.header(F.col("body")))
     return next((header for (header,) in headers.na.drop().take(1)), [])

@@ -19,6 +19,9 @@ from deskloom.sources.scratch import scratch_folder, stage
 ONE_TASK_BYTES = 16 * 1024 * 1024
 LINES_PER_PIECE = 5_000
 
+# The endings by which Spark's text reader knows a compressed file.
+COMPRESSED = r"\.(?:bz2|deflate|gz|lz4|snappy|zst)"
+
 _SCHEME_AND_HOST = r"\A[^/]*(//[^/]*)?"
 _BYTE_ORDER_MARK_BYTES = 3
 
@@ -55,7 +58,11 @@ def read_whole_files(spark: SparkSession, folder: str, opens: Callable[[Column],
 
 
 def read_pieces(spark: SparkSession, paths: str | list[str]) -> DataFrame:
-    """Like `read_folder` for the CSV files at `paths`, whatever they are called, under their full URIs."""
+    """Like `read_folder` for the CSV files at `paths`, whatever they are called, under their full URIs.
+
+    A compressed file is cut into pieces whatever its size. Only bzip2 lets many tasks unpack one file;
+    any other is streamed through one, line by line, and then parsed by many.
+    """
     uri = F.col("_metadata.file_path")
     return _bodies(lambda: spark.read, paths, uri, F.lit(True), ONE_TASK_BYTES, LINES_PER_PIECE)
 
@@ -68,10 +75,11 @@ def record_pieces(lines: DataFrame, file_path: Column, lines_per_piece: int = LI
     the rest of that record back.
     """
     text = F.col("text")
+    plain_size = F.when(~_is_compressed(), F.col("_metadata.file_size"))
     chunks = stage(
         lines.select(
             file_path.alias("file_path"),
-            "_metadata.file_size",
+            plain_size.alias("file_size"),
             F.col("_metadata.file_block_start").alias("block"),
             F.monotonically_increasing_id().alias("line"),
             F.concat("value", F.lit("\n")).alias("text"),
@@ -132,7 +140,7 @@ def _bodies(
     lines_per_piece: int,
 ) -> DataFrame:
     found = reader().load(paths, "binaryFile").where(is_read)
-    is_large = F.col("_metadata.file_size") > max(one_task_bytes, _BYTE_ORDER_MARK_BYTES)
+    is_large = _is_compressed() | (F.col("_metadata.file_size") > max(one_task_bytes, _BYTE_ORDER_MARK_BYTES))
     whole = found.where(~is_large).select(file_path, F.col("content").cast("string"), F.lit(0).cast("bigint"))
     whole = whole.toDF("file_path", "body", "records_before")
     if found.where(is_large).isEmpty():
@@ -141,6 +149,10 @@ def _bodies(
     return whole.unionByName(record_pieces(lines, file_path, lines_per_piece))
 
 
+def _is_compressed() -> Column:
+    return F.col("_metadata.file_name").rlike(f"{COMPRESSED}$")
+
+
 def _joined(*order: str) -> Column:
     return F.array_join(F.sort_array(F.collect_list(F.struct(*order, "text")))["text"], "").alias("text")
 
@@ -172,8 +184,9 @@ def _chained(outcomes: DataFrame) -> DataFrame:
     flip = (outside["open"] & ~inside["open"]).cast("int")
     settled = F.when(outside["open"] == inside["open"], outside["open"].cast("int") + F.col("flips"))
     state = F.coalesce(F.last(settled, True).over(earlier), F.lit(0)) + F.col("flips") - flip
-    # The scan drops a byte order mark, and does not tell whether the last line had an end.
-    surplus = F.sum("bytes").over(so_far) - F.col("file_size")
+    # The scan drops a byte order mark, and does not tell whether the last line had an end. That of a
+    # compressed file, whose size is unknown, is taken to have had one.
+    surplus = F.coalesce(F.sum("bytes").over(so_far) - F.col("file_size"), F.lit(0))
     added_line_end = F.lead("chunk").over(in_file).isNull() & surplus.isin(1, 1 - _BYTE_ORDER_MARK_BYTES)
     return (
         outcomes.withColumn("flips", F.sum(flip).over(so_far))

@@ -1,8 +1,13 @@
 from __future__ import annotations
 
+import bz2
 import csv
+import gzip
 import random
+from functools import partial
+from pathlib import Path
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -107,6 +112,43 @@ def test_one_large_file_is_read_by_many_tasks_with_the_same_rows_and_order(spark
     assert tuples(rows, "row_no", "text", "summary") == [(n, *cells) for n, cells in enumerate(hard_cells(), start=1)]
 
 
+@pytest.mark.parametrize("ending, compress", [("gz", gzip.compress), ("bz2", partial(bz2.compress, compresslevel=1))])
+def test_a_compressed_file_is_parsed_by_many_tasks_in_order(spark, tmp_path, every_file_is_large, ending, compress):
+    # Enough for several bzip2 blocks, which different tasks unpack.
+    records = hard_cells() * 6
+    plain = Path(write_records(tmp_path / "plain.csv", ("text", "summary"), records))
+    path = tmp_path / f"export.csv.{ending}"
+    path.write_bytes(compress(plain.read_bytes().removesuffix(b"\r\n")))
+    assert len(set(tuples(read_csv(spark, str(path)), F.spark_partition_id()))) >= 4
+    rows = inputs.read_input(spark, str(path), "predictions")
+    assert tuples(rows, "row_no", "text", "summary") == [(n, *cells) for n, cells in enumerate(records, start=1)]
+
+
+def test_a_folder_may_mix_plain_and_compressed_files(spark, tmp_path):
+    codecs = ["bzip2", "deflate", "gzip", "lz4", "none", "snappy"]
+    for codec in codecs:
+        rows = frame(spark, "text string", [(f"packed by\n{codec}",)]).coalesce(1)
+        rows.write.csv(str(tmp_path), mode="append", header=True, compression=codec)
+    with pa.output_stream(tmp_path / "late.csv.zst", compression="zstd") as file:
+        file.write(b'text\n"packed by\nzstd"')
+    (tmp_path / "empty.csv.gz").write_bytes(gzip.compress(b""))
+    (tmp_path / "header.csv.gz").write_bytes(gzip.compress(b"text"))
+    assert tuples(read_csv(spark, str(tmp_path))) == [(f"packed by\n{codec}",) for codec in [*codecs, "zstd"]]
+
+
+def test_a_partitioned_export_is_read_back_with_its_folder_names(spark, output):
+    labels = ["007", "a/b=c", "100% + 2", "%41", "é [x]", None]
+    rows = frame(spark, "text string, ticket_id bigint, label string", [("a\nb", *row) for row in enumerate(labels)])
+    write_csv(rows.withColumnRenamed("ticket_id", "token_count"), output, partition_by=["token_count", "label"])
+    assert tuples(inputs.read_input(spark, output, "predictions"), "text", "token_count", "label") == tuples(rows)
+
+
+def test_a_header_wins_over_a_folder_of_the_same_name(spark, tmp_path):
+    (tmp_path / "day=1").mkdir()
+    (tmp_path / "day=1" / "export.csv.gz").write_bytes(gzip.compress(b"Day,text\nMonday,a\n"))
+    assert tuples(read_csv(spark, str(tmp_path))) == [("Monday", "a")]
+
+
 def test_an_offset_counts_the_same_records_in_a_split_file(spark, tmp_path, output, every_file_is_large):
     header = "summary", "text", "ticket.id", "gt_category_1", "gt_department", "gt_category_2"
     records = [(other, text if n % 7 else "n/a", n, "", "", "") for n, (text, other) in enumerate(hard_cells())]

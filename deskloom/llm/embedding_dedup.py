@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 from deskloom.llm.batches import Shared, limit_batches, list_lengths, offsets_of, sorted_groups
 from deskloom.llm.cap_filters import CHANCE_LOAD, CapFilters, design_filters
 from deskloom.llm.components import component_ids, spanning_stars
-from deskloom.llm.residual_shells import Lean, measure_leans
-from deskloom.llm.sign_sketches import SignSketches, design_sketches, near_pairs
+from deskloom.llm.residual_shells import Lean, measure_leans, widest_angles
+from deskloom.llm.sign_sketches import SignSketches, design_sketches, near_pairs, radii_at
 from deskloom.llm.vectors import matrix, padded_units, squared_lengths, usable
 from deskloom.operators.joins import broadcast_if_small, splittable, with_membership
 from deskloom.sources.scratch import pin, stage
@@ -34,16 +34,21 @@ SLICE_ROWS = 512
 _SKETCH_MISSES = 0.1
 _MEETINGS_PER_BATCH = 1000
 _ROUNDING = 1e-9
+_ANGLE_STEPS = 256
 # The lowest bits of a filter's number are its tag: the shell, and the class of lengths.
 _CLASS_BITS, _TAG_BITS = 5, 9
 
 
 class _Design(NamedTuple):
-    """How a class of lengths is searched: with `caps` and `sketches` for each shell of its `lean`."""
+    """How a class of lengths is searched: with `caps` and `sketches` for each shell of its `lean`.
+
+    Its `radii` say by the tilts of two vectors how near their sketches must be. The core has one for all.
+    """
 
     lean: Lean
     caps: list[CapFilters]
     sketches: list[SignSketches]
+    radii: list[np.ndarray]
 
 
 def near_duplicate_vectors(
@@ -71,11 +76,7 @@ def near_duplicate_vectors(
     rows = embeddings.select("vec_id", "embedding", F.struct(*halves).alias("digest"))
     leans = measure_leans(rows, _length_classes(rows, slice_rows), min_cosine, slice_rows // 4, seed)
     designs = {bits: _design(lean, recall, seed, slice_rows) for bits, lean in leans.items()}
-    radii = {
-        shell << _CLASS_BITS | bits: sketches.radius
-        for bits, design in designs.items()
-        for shell, sketches in enumerate(design.sketches)
-    }
+    radii = {shell << _CLASS_BITS | bits: own for bits in designs for shell, own in enumerate(designs[bits].radii)}
     distinct = rows.groupBy("digest").agg(
         F.first("embedding").alias("embedding"),
         F.count("*").alias("copies"),
@@ -120,41 +121,44 @@ def _length_classes(rows: DataFrame, slice_rows: int) -> list[tuple[int, int]]:
 
 def _design(lean: Lean, recall: float, seed: int, slice_rows: int) -> _Design:
     length, misses, load = len(lean.axes), _SKETCH_MISSES * (1 - recall), CHANCE_LOAD * slice_rows / SLICE_ROWS
-    return _Design(
-        lean,
-        [design_filters(length, shell.rows, shell.cosine, recall + misses, seed, load) for shell in lean.shells],
-        [design_sketches(length, shell.cosine, 1 - misses, seed) for shell in lean.shells],
-    )
+    caps = [design_filters(length, shell.rows, shell.cosine, recall + misses, seed, load) for shell in lean.shells]
+    sketches = [design_sketches(length, shell.cosine, 1 - misses, seed) for shell in lean.shells]
+    widest, radii = widest_angles(lean.shells[-1].cosine), []
+    for shell, own in zip(lean.shells[:-1], sketches):
+        angles = np.linspace(0, math.acos(shell.cosine), _ANGLE_STEPS)
+        rounded_up = np.searchsorted(angles[:-1], widest)
+        radii.append(radii_at(angles, own.normals.shape[1], 1 - misses).astype(np.int16)[rounded_up])
+    return _Design(lean, caps, sketches, [*radii, np.array(sketches[-1].radius, np.int16)])
 
 
 def _codes(designs: Shared[dict[int, _Design]]) -> Column:
-    """For each shell of `embedding`, the `filters` that it passes and its `sketch`; null if it cannot be compared."""
+    """The `filters` that `embedding` passes, its `sketch` and `tilt`, by shell; null if it cannot be compared."""
 
     def in_shells(values: np.ndarray, design: _Design | None) -> Iterator[tuple[np.ndarray, ...]]:
         if design is None:
             members, blank = np.arange(len(values)), np.zeros((len(values), 1), np.int64)
-            yield members, members, blank.ravel(), blank
+            yield members, members, blank.ravel(), blank, blank.ravel()
             return
         shells = design.lean.split(padded_units(values, len(design.lean.axes)))
-        for (members, directions), caps, sketches in zip(shells, design.caps, design.sketches):
-            yield members, *caps.passed_by(directions), sketches.of(directions)
+        for (members, directions, tilts), caps, sketches in zip(shells, design.caps, design.sketches):
+            yield members, *caps.passed_by(directions), sketches.of(directions), tilts
 
-    def entries(rows: np.ndarray, filters: np.ndarray, sketch: np.ndarray) -> pa.Array:
+    def entries(rows: np.ndarray, filters: np.ndarray, sketch: np.ndarray, tilts: np.ndarray) -> pa.Array:
         passed = pa.ListArray.from_arrays(offsets_of(np.bincount(rows, minlength=len(sketch))), filters)
         words = pa.ListArray.from_arrays(np.arange(len(sketch) + 1) * sketch.shape[1], sketch.ravel())
-        return pa.StructArray.from_arrays([passed, words], ["filters", "sketch"])
+        return pa.StructArray.from_arrays([passed, words, tilts.astype(np.int8)], ["filters", "sketch", "tilt"])
 
-    @F.arrow_udf("array<struct<filters: array<bigint>, sketch: array<bigint>>>")
+    @F.arrow_udf("array<struct<filters: array<bigint>, sketch: array<bigint>, tilt: tinyint>>")
     def list_decode(vectors: pa.Array) -> pa.Array:
         none = np.empty(0, np.int64)
-        owners, found = [none], [entries(none, none, none[:, None])]
+        owners, found = [none], [entries(none, none, none[:, None], none)]
         for positions, values in usable(vectors):
             length, bits = values.shape[1], values.shape[1].bit_length()
-            for shell, (members, rows, passed, sketch) in enumerate(in_shells(values, designs.value.get(bits))):
+            for shell, (members, rows, passed, *marks) in enumerate(in_shells(values, designs.value.get(bits))):
                 # The length and the tag follow the number of a filter, so that no two lengths or shells share one.
                 filters = (passed << bits | length) << _TAG_BITS | shell << _CLASS_BITS | bits
                 owners.append(positions[members])
-                found.append(entries(rows, filters, sketch))
+                found.append(entries(rows, filters, *marks))
         owners = np.concatenate(owners)
         counts = np.bincount(owners, minlength=len(vectors))
         by_owner = pa.concat_arrays(found).take(np.argsort(owners, kind="stable"))
@@ -169,7 +173,7 @@ def _meetings(nodes: DataFrame, radii: Mapping[int, int], slice_rows: int) -> Da
     A meeting is a part of a filter that near sketches connect. It is named by its members, so it is held
     once however many filters give it. A crowded filter fits no task, and is one meeting as it stands.
     """
-    postings = nodes.select("node", F.inline("codes")).select("node", "sketch", F.explode("filters").alias("filter"))
+    postings = nodes.select("node", F.inline("codes")).withColumn("filter", F.explode("filters")).drop("filters")
     crowded = broadcast_if_small(postings.groupBy("filter").count().where(F.col("count") > slice_rows))
     # Negative, unlike the number of any filter.
     name = F.bitwise_not(F.shiftrightunsigned(F.xxhash64("nodes"), 1))
@@ -192,6 +196,9 @@ def _screen_filters(batches: Iterator[pa.RecordBatch], radii: Mapping[int, int])
         for number, pieces in sorted_groups(batches, "filter"):
             postings, radius = pa.concat_batches(list(pieces)), radii.get(number % (1 << _TAG_BITS), 0)
             nodes = postings["node"].to_numpy()
+            if np.ndim(radius):
+                tilts = postings["tilt"].to_numpy()
+                radius = radius[tilts].take(tilts, axis=1)
             a, b = near_pairs(postings["sketch"].flatten().to_numpy().reshape(len(nodes), -1), radius)
             if len(a):
                 ends, roots = spanning_stars(nodes[a], nodes[b])

@@ -35,6 +35,9 @@ _CORE_MARGIN = 1.5
 # Each shell leaves one in so many of its vectors to those further in.
 _THINNING = 16
 _LENGTH_STEPS = 512
+# A vector's tilt is its angle to the axes, in so many steps up to a right angle.
+_TILTS = 128
+_TILT_STEP = math.pi / 2 / _TILTS
 
 
 class Shell(NamedTuple):
@@ -52,19 +55,28 @@ class Lean(NamedTuple):
     axes: np.ndarray
     shells: list[Shell]
 
-    def split(self, units: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """For each shell: the rows of `units` that take part, and the directions by which they are compared."""
+    def split(self, units: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """For each shell: the rows of `units` that take part, the directions that stand for them, and their tilts."""
         rest = residuals(units, self.axes)
         lengths = np.sqrt(squared_lengths(rest))
+        tilts = np.searchsorted(np.sin(np.arange(1, _TILTS) * _TILT_STEP), lengths).astype(np.int8)
         for number, shell in enumerate(self.shells, start=1):
             rows = np.flatnonzero((lengths >= shell.least) & (lengths < shell.below))
-            yield rows, units[rows] if number == len(self.shells) else unit(rest[rows])
+            yield rows, units[rows] if number == len(self.shells) else unit(rest[rows]), tilts[rows]
 
 
 def residuals(units: np.ndarray, axes: np.ndarray) -> np.ndarray:
     return units - units @ axes @ axes.T
 
 
+def widest_angles(cosine: float) -> np.ndarray:
+    """For any two tilts, the widest angle between the residuals of a link, by the law of haversines."""
+    tilts = np.arange(_TILTS) * _TILT_STEP
+    apart = np.maximum(abs(tilts[:, None] - tilts) - _TILT_STEP, 0)
+    spare, lengths = (np.cos(apart) - cosine) / 2, np.outer(np.sin(tilts), np.sin(tilts))
+    return 2 * np.arcsin(np.sqrt(np.divide(spare, lengths, out=np.ones_like(spare), where=lengths > 0).clip(0, 1)))
+
+
 def measure_leans(
     rows: DataFrame, classes: list[tuple[int, int]], cosine: float, few_rows: int, seed: int
 ) -> dict[int, Lean]:
@@ -87,7 +99,7 @@ def measure_leans(
     found = {bits: leaning_axes(sums[:-1] / sums[-1], probes[bits], cosine) for bits, sums in moments.items()}
     leaning = {bits: axes for bits, axes in found.items() if axes.size}
     for bits, counts in _class_sums(rows, leaning, length_counts).items():
-        leans[bits] = Lean(leaning[bits], cut_shells(counts.astype(np.int64), cosine, few_rows))
+        leans[bits] = Lean(leaning[bits], cut_shells(counts.astype(np.int64), cosine))
     return leans
 
 
@@ -109,12 +121,12 @@ def length_counts(units: np.ndarray, axes: np.ndarray) -> np.ndarray:
     return np.bincount(np.minimum(steps.astype(np.int64), _LENGTH_STEPS - 1), minlength=_LENGTH_STEPS)
 
 
-def cut_shells(counts: np.ndarray, cosine: float, few_rows: int) -> list[Shell]:
+def cut_shells(counts: np.ndarray, cosine: float) -> list[Shell]:
     """Ever emptier shells for `length_counts`, so that the wide angles, which cost most, hold for few vectors."""
     shorter, angle = offsets_of(counts), math.acos(cosine)
     in_core = shorter[min(math.floor(_core_length(cosine) * _LENGTH_STEPS) + 1, _LENGTH_STEPS)]
     shells, below, rows = [], math.inf, shorter[-1]
-    while rows - in_core > few_rows:
+    while rows - in_core >= _THINNING:
         step = np.searchsorted(shorter, in_core + (rows - in_core) // _THINNING, side="right") - 1
         floor = step / _LENGTH_STEPS
         # A shorter residual belongs to a vector that is too near the axes to link with any in this shell.

@@ -7,8 +7,6 @@ chance of their angle over pi, independently of the other bits and whatever thei
 from __future__ import annotations
 
 import math
-from bisect import bisect_left
-from itertools import accumulate
 from typing import NamedTuple
 
 import numpy as np
@@ -39,13 +37,19 @@ def design_sketches(dimensions: int, cosine: float, recall: float, seed: int) ->
     """
     flip, sizes = math.acos(cosine) / math.pi, range(64 * MIN_WORDS, 64 * MAX_WORDS + 1, 64)
     bits = next((size for size in sizes if (_STRANGER_FLIPS - flip) * math.sqrt(size) >= _SEPARATION), sizes[-1])
-    chances = (math.comb(bits, flips) * flip**flips * (1 - flip) ** (bits - flips) for flips in range(bits))
     normals = np.random.default_rng([seed, bits]).standard_normal((dimensions, bits))
-    return SignSketches(normals, bisect_left(list(accumulate(chances)), recall))
+    return SignSketches(normals, int(radii_at(np.arccos([cosine]), bits, recall)[0]))
 
 
-def near_pairs(sketches: np.ndarray, radius: int) -> tuple[np.ndarray, np.ndarray]:
-    """The pairs of rows whose sketches differ in at most `radius` bits, each pair once."""
+def radii_at(angles: np.ndarray, bits: int, recall: float) -> np.ndarray:
+    """For each angle, the fewest of `bits` within which the sketches of such a pair lie with chance `recall`."""
+    flips, flip = np.arange(bits), angles[:, None] / math.pi
+    ways = np.array([math.comb(bits, count) for count in range(bits)], np.float64)
+    return (np.cumsum(ways * flip**flips * (1 - flip) ** (bits - flips), axis=1) < recall).sum(axis=1)
+
+
+def near_pairs(sketches: np.ndarray, radius: int | np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The pairs of rows whose sketches differ in at most `radius` bits, each pair once. Each may have its own."""
     words = np.ascontiguousarray(sketches.T).view(np.uint64)
     distances = np.bitwise_count(words[:, :, None] ^ words[:, None]).sum(axis=0, dtype=np.int16)
     a, b = np.divmod(np.flatnonzero(distances <= radius), len(sketches))

@@ -128,10 +128,11 @@ def test_the_axes_of_a_lean_are_found_from_probed_moments(dimensions, topics):
 @pytest.mark.parametrize("dimensions, n_axes, cosine", [(3, 1, 0.9), (5, 2, 0.9), (4, 1, 0.99), (4, 1, 0.3)])
 def test_every_link_lies_in_a_shell_whose_angle_holds_for_it(dimensions, n_axes, cosine):
     units, axes = unit(np.random.default_rng(9).standard_normal((2000, dimensions))), np.eye(dimensions, n_axes)
-    shells = residual_shells.cut_shells(residual_shells.length_counts(units, axes), cosine, few_rows=2)
-    is_lost = units @ units.T >= cosine
-    for shell, (rows, directions) in zip(shells, residual_shells.Lean(axes, shells).split(units)):
-        is_lost[np.ix_(rows, rows)] &= directions @ directions.T < shell.cosine - 1e-12
+    shells = residual_shells.cut_shells(residual_shells.length_counts(units, axes), cosine)
+    is_lost, least = units @ units.T >= cosine, np.cos(residual_shells.widest_angles(cosine))
+    for shell, (rows, directions, tilts) in zip(shells, residual_shells.Lean(axes, shells).split(units)):
+        bounds = np.maximum(least[np.ix_(tilts, tilts)], shell.cosine) if shell is not shells[-1] else cosine
+        is_lost[np.ix_(rows, rows)] &= directions @ directions.T < bounds - 1e-12
     assert not is_lost.any() and (len(shells) > 2) == (cosine > 0.5)
 
 
@@ -154,7 +155,8 @@ def test_twice_the_leaning_vectors_take_about_twice_the_work(spark, compared):
         found = near_duplicate_vectors(frame(spark, EMBEDDINGS, list(enumerate(vectors.tolist()))))
         n_links = np.array(tuples(found, "vec_id", "n_links"))[:, 1]
         assert (n_links <= expected).all() and n_links.sum() >= 0.997 * expected.sum()
-        assert compared[-1] < rows
+        strangers = compared[-1] - 2 * planted
+        assert strangers < 0.02 * rows
     assert compared[1] <= 2.5 * compared[0]
 
 

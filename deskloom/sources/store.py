@@ -20,6 +20,7 @@ from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import UTC, datetime
+from itertools import takewhile
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,6 +44,8 @@ STAMP_FORMAT = "%Y%m%d_%H%M%S"
 MAX_FOLDERS_TO_MERGE = 16
 # The size of a bucket in the base of an upserted dataset.
 BUCKET_BYTES = 256 * 1024 * 1024
+# An appended part of this size is never written again.
+FULL_PART_BYTES = 64 * 1024 * 1024
 
 
 class Store:
@@ -152,6 +155,17 @@ class Store:
         reader = self.spark.read.schema(schema).option("basePath", f"{self.root}/{dataset}")
         return reader.parquet(*(self.folder(dataset, part) for part in parts))
 
+    def merge_small_parts(self, dataset: str) -> None:
+        """Once many small parts were appended to `dataset`, let one commit put the latest of them together."""
+        parts = self.parts(dataset)
+        newest_first = (self.files.size(self.folder(dataset, part)) for part in reversed(parts))
+        sizes = list(takewhile(lambda size: size < FULL_PART_BYTES, newest_first))[::-1]
+        if len(sizes) > MAX_FOLDERS_TO_MERGE:
+            merged = parts[-len(sizes) :][_first_to_merge(sizes) :]
+            with self.commit() as commit:
+                commit.append(dataset, self.read_parts(dataset, merged).drop(COMMIT).hint("rebalance"))
+                commit.retire(dataset, merged)
+
 
 @dataclass(frozen=True)
 class Commit:
@@ -225,10 +239,10 @@ class Commit:
         return True
 
     def _merge_changes(self, dataset: str, key: Sequence[str], changes: DataFrame, size: int) -> None:
-        """Write `changes` as one part with the latest ones. A part that outweighs all after it stays."""
+        """Write `changes` as one part with the latest ones."""
         parts = self.store.parts(dataset)[1:]
         sizes = [*(self.store.files.size(self.store.folder(dataset, part)) for part in parts), size]
-        first = next((place for place in range(len(parts)) if sizes[place] <= sum(sizes[place + 1 :])), -1)
+        first = _first_to_merge(sizes)
         earlier, _ = _newest_changes(self.store.read_parts(dataset, parts[first:]), key)
         self.append(dataset, _overlaid(earlier, changes, key))
         self.retire(dataset, parts[first:])
@@ -262,6 +276,12 @@ def open_run(spark: SparkSession, output: str, run_stamp: str | None = None) ->
     return Store(spark, f"{output}/{run_stamp}")
 
 
+def _first_to_merge(sizes: Sequence[int]) -> int:
+    """Where a merge of the last two or more parts begins. A part that outweighs all after it stays."""
+    last_pair = len(sizes) - 2
+    return next((place for place in range(last_pair) if sizes[place] <= sum(sizes[place + 1 :])), last_pair)
+
+
 def _newest_changes(changes: DataFrame, key: Sequence[str]) -> tuple[DataFrame, DataFrame]:
     """The rows of each key's last commit, and those keys."""
     newest = changes.groupBy(*key).agg(F.max(COMMIT).alias(COMMIT))

@@ -36,6 +36,7 @@ def classify_stream(
 
     A batch is saved in waves. A ticket whose calls failed is logged in `failures`, and goes on at the
     failed call with the next batch or the next start; `unlabelled` lists those that are still open.
+    Small waves are merged as they gather, so that a trickle of tickets leaves few folders to read.
     """
     steps = chat_steps(taxonomy, model, prompts)
     columns = without_calls(as_ground_truth(tickets)).columns
@@ -68,6 +69,8 @@ def classify_stream(
             rows = rows.join(saved, "row_no", "left_anti")
         label(rows)
         may_be_repeated = False
+        for dataset in ("predictions", "errors"):
+            store.merge_small_parts(dataset)
 
     if (open_rows := unlabelled(store)) is not None:
         waiting.append(open_rows)

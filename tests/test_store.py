@@ -64,6 +64,22 @@ def test_upserts_replace_all_rows_of_a_key_and_are_folded_in_time(spark, output,
     assert len(store.folders("rows")) == 2
 
 
+def test_small_appended_parts_are_merged_atomically_and_full_ones_stay(spark, output, monkeypatch):
+    monkeypatch.setattr(store_module, "MAX_FOLDERS_TO_MERGE", 2)
+    monkeypatch.setattr(store_module, "FULL_PART_BYTES", 50_000)
+    store = Store(spark, output)
+    for ids in [(0, 50_000), (0, 0), (0, 1), (0, 2)]:
+        store.merge_small_parts("rows")
+        with store.commit() as commit:
+            commit.append("rows", spark.range(*ids))
+    before, rows = store.parts("rows"), tuples(store.read("rows"))
+    with stopping_before_commit():
+        store.merge_small_parts("rows")
+    assert store.parts("rows") == before and len(before) == 4
+    store.merge_small_parts("rows")
+    assert store.parts("rows")[:-1] == before[:1] and tuples(store.read("rows")) == rows
+
+
 def test_runs_started_in_the_same_second_stay_apart(spark, output):
     roots = set()
     for _ in range(3):

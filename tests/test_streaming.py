@@ -11,7 +11,9 @@ import pytest
 from deskloom.models import KeywordModel
 from deskloom.operators.taxonomy import Taxonomy
 from deskloom.queries import streams
+from deskloom.sources import store as store_module
 from deskloom.sources.store import Store
+from deskloom.sources.tables import load
 from deskloom.streaming import accuracy, chats, classify, usage
 from deskloom.streaming.feeds import STREAM_SETTINGS, read_feed, replay
 from tests.support import (
@@ -73,6 +75,16 @@ def test_an_empty_first_batch_and_restarts_neither_lose_nor_repeat_input(spark,
     result = accuracy.confusion_report(store) if dataset == "report" else store.read(dataset)
     assert_same_table(result.select(expected.column_names), expected)
     assert len(store.commit_ids()) == 3
+
+
+def test_a_trickle_of_tickets_leaves_few_folders_and_each_ticket_once(spark, awkward_dir, output, monkeypatch):
+    monkeypatch.setattr(store_module, "MAX_FOLDERS_TO_MERGE", 2)
+    store, feed = Store(spark, output), replay(load(spark, awkward_dir, "tickets"), batches=6)
+    classify.classify_stream(feed, Taxonomy.load(spark, awkward_dir), store, KeywordModel()).awaitTermination()
+    expected, predictions = run_sql(streams.STREAM_CLASSIFY_SQL, awkward_dir), store.read("predictions")
+    assert_same_table(predictions.select(expected.column_names), expected)
+    assert tuples(store.read("errors"), "row_no") == tuples(predictions.where("NOT is_match"), "row_no")
+    assert len(store.commit_ids()) > 6 and max(map(len, map(store.parts, ("predictions", "errors")))) <= 2
     assert settings == {name: spark.conf.get(name, None) for name in STREAM_SETTINGS}
     if dataset == "predictions":
         assert tuples(store.read("errors")) == tuples(store.read(dataset).where("NOT is_match"))

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from deskloom.llm.batches import offsets_of
 from deskloom.llm.ngram_trie import NgramTrie, Smoothing, build_trie, distinct_ngrams, memory_mapped
 from deskloom.llm.parcels import pack, unpack
+from deskloom.llm.relays import PARCELS, Merged, Route, route
 from deskloom.llm.token_blocks import (
     FIRST_WORD_ID,
     Block,
@@ -48,14 +49,15 @@ _SCORES = "n_tokens bigint, n_known bigint, base_score double, score double"
 class NgramSettings:
     """The model's `order`, from 2, and its `smoothing`.
 
-    The other two bound the memory of a task and change no score: the text in a block, and the n-grams
-    or words in a shard. Every block writes to every shard, so raise both with the square root of the corpus.
+    The others change no score. The text in a block and the n-grams or words in a shard bound the memory
+    of a task. With more shards than `fan_out`, blocks reach them through relays, which keeps parcels large.
     """
 
     order: int = 3
     smoothing: Smoothing = Smoothing()
     block_bytes: int = 5 << 20
     shard_size: int = 1 << 20
+    fan_out: int = 1 << 10
 
 
 @dataclass(frozen=True)
@@ -85,13 +87,14 @@ class LanguageModel:
 def learn_language_model(docs: DataFrame, settings: NgramSettings = NgramSettings()) -> LanguageModel:
     """A model of all whole texts of `docs`. A repeated row counts each time; no rows give an empty model."""
     blocks = token_blocks(docs, F.lit(True), settings.order - 1, settings.block_bytes)
-    vocabulary, blocks = count_words(blocks, settings.shard_size)
+    vocabulary, blocks = count_words(blocks, settings.shard_size, settings.fan_out)
     cuts = docs.sparkSession.sparkContext.broadcast(_choose_cuts(blocks, settings))
 
     def levels(parcels: pa.Table) -> pa.Table:
         return pa.table({"shard": parcels["shard"][:1], "levels": [_Shard(parcels).levels(cuts.value, settings)]})
 
-    tries = _ngram_parcels(blocks, cuts).groupBy("shard").applyInArrow(levels, "shard bigint, levels binary")
+    parcels = _route_ngrams(blocks, cuts, settings.fan_out).parcels
+    tries = parcels.groupBy("shard").applyInArrow(levels, "shard bigint, levels binary")
     return LanguageModel(settings, vocabulary, cuts.value, stage(tries))
 
 
@@ -108,7 +111,8 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     ignored, and no rows give no rows. An empty model gives every text 0.
     """
     settings = model.settings
-    blocks = look_up_words(token_blocks(docs, F.lit(False), settings.order - 1, settings.block_bytes), model.vocabulary)
+    blocks = token_blocks(docs, F.lit(False), settings.order - 1, settings.block_bytes)
+    blocks = look_up_words(blocks, model.vocabulary, settings.fan_out)
     return _scores(blocks, model.vocabulary, model.cuts, settings, model.tries).drop("trains")
 
 
@@ -118,7 +122,7 @@ def learn_and_score(docs: DataFrame, trains: Column, settings: NgramSettings = N
     It takes half the work of the two calls: the same n-grams that build a shard's trie are its queries.
     """
     blocks = token_blocks(docs, trains, settings.order - 1, settings.block_bytes)
-    vocabulary, blocks = count_words(blocks, settings.shard_size)
+    vocabulary, blocks = count_words(blocks, settings.shard_size, settings.fan_out)
     return _scores(blocks, vocabulary, _choose_cuts(blocks, settings), settings, tries=None)
 
 
@@ -127,14 +131,24 @@ def _choose_cuts(blocks: DataFrame, settings: NgramSettings) -> np.ndarray:
     n_tokens = blocks.agg(F.sum("n_tokens")).first()[0] or 0
     n_shards = min(shard_count(blocks, n_tokens, settings.shard_size), MAX_SHARDS)
     draw = partial(_sample_ngrams, order=settings.order, rate=min(_SAMPLES_PER_SHARD * n_shards / max(n_tokens, 1), 1))
-    sample = stage(blocks.select("block", "tokens", "replies").mapInArrow(draw, "ngram array<bigint>"))
-    cuts = numbered(sample, ["ngram"]).where(F.col("position") % _SAMPLES_PER_SHARD == 0).toArrow()["ngram"]
+    sample = blocks.select("block", "tokens", "replies").mapInArrow(draw, "ngram array<bigint>")
+    # The salt lets many tasks share the draws of a very common n-gram.
+    in_order = numbered(stage(sample.withColumn("salt", F.monotonically_increasing_id())), ["ngram", "salt"])
+    cuts = in_order.where(F.col("position") % _SAMPLES_PER_SHARD == 0).toArrow()["ngram"]
     return np.unique(cuts.combine_chunks().flatten().to_numpy().reshape(-1, settings.order), axis=0).T
 
 
-def _ngram_parcels(blocks: DataFrame, cuts: Broadcast) -> DataFrame:
-    address = partial(_address_ngrams, cuts=cuts)
-    return blocks.select("block", "tokens", "replies").mapInArrow(address, "shard bigint, block bigint, parcel binary")
+def _route_ngrams(blocks: DataFrame, cuts: Broadcast, fan_out: int) -> Route:
+    def send(width: int) -> DataFrame:
+        address = partial(_address_ngrams, cuts=cuts, width=width)
+        return blocks.select("block", "tokens", "replies").mapInArrow(address, PARCELS)
+
+    def merge(parcels: pa.Table, width: int) -> Merged:
+        held = _Shard(parcels)
+        onward = _ngram_parcels(held.ngrams, held.counts, cuts.value, width)
+        return Merged(*onward, held.starts, np.split(held.asked, held.ends[:-1]))
+
+    return route(send, merge, cuts.value.shape[1] + 1, fan_out)
 
 
 def _scores(
@@ -147,9 +161,9 @@ def _scores(
     def answer(rows: pa.Table) -> pa.Table:
         return _answer_shard(rows, shared_cuts.value, settings, mounted)
 
-    parcels = _ngram_parcels(blocks, shared_cuts)
-    parcels = parcels if tries is None else parcels.unionByName(tries, allowMissingColumns=True)
-    answers = parcels.groupBy("shard").applyInArrow(answer, "block bigint, parcel binary")
+    asked = _route_ngrams(blocks, shared_cuts, settings.fan_out)
+    parcels = asked.parcels if tries is None else asked.parcels.unionByName(tries, allowMissingColumns=True)
+    answers = asked.back(parcels.groupBy("shard").applyInArrow(answer, "block bigint, parcel binary"))
     score = partial(_score_blocks, settings=settings, unigram_total=vocabulary.n_tokens + vocabulary.n_words + 1)
     row_type = blocks.schema["pieces"].dataType.elementType.simpleString()
     answered = with_parcels(blocks.select("block", "pieces", "tokens", "replies"), answers, "answers")
@@ -194,31 +208,42 @@ def _filled(ngrams: np.ndarray, kept: int, filler: int) -> np.ndarray:
     return np.where(np.arange(len(ngrams))[:, None] < kept, ngrams, filler)
 
 
-def _address_ngrams(batches: Iterator[pa.RecordBatch], cuts: Broadcast) -> Iterator[pa.RecordBatch]:
-    """For each shard: a block's n-grams in its range, their training counts, and what the contexts at
-    its two ends count outside that range.
-    """
-    order, n_cuts = cuts.value.shape
-    # Around each cut: where its contexts begin, shortest first, the cut itself, and where they end.
-    fences = [_filled(cuts.value, kept, 0) for kept in range(1, order + 1)]
-    fences += [_filled(cuts.value, kept, np.iinfo(np.int64).max) for kept in range(order - 1, 0, -1)]
-    fences = np.array(list(map(_sort_keys, fences)))
+def _address_ngrams(batches: Iterator[pa.RecordBatch], cuts: Broadcast, width: int) -> Iterator[pa.RecordBatch]:
     for block, row in _blocks(batches):
-        ngrams, starting = _ngrams_of(block, order)
+        ngrams, starting = _ngrams_of(block, len(cuts.value))
         is_counted = block.places() < block.per_token((block.lengths - block.tails) * block.trains)
         counts = np.bincount(starting[is_counted], minlength=ngrams.shape[1])
-        places = np.searchsorted(_sort_keys(ngrams), fences)
-        between, outside = np.diff(offsets_of(counts)[places], axis=0), np.zeros((2 * order - 2, n_cuts + 1), np.int64)
-        outside[: order - 1, 1:], outside[order - 1 :, :-1] = between[: order - 1], between[order - 1 :]
-        bounds = np.concatenate([[0], places[order - 1], [len(counts)]])
-        shards, parcels = np.flatnonzero((np.diff(bounds) > 0) | outside.any(axis=0)), []
-        for shard in shards:
-            own = slice(bounds[shard], bounds[shard + 1])
-            first_words = np.diff(ngrams[0, own], prepend=0)
-            parcels.append(pack(bounds[[shard]], outside[:, shard], counts[own], first_words, *ngrams[1:, own]))
+        shards, parcels = _ngram_parcels(ngrams, counts, cuts.value, width)
         yield pa.record_batch({"shard": shards, "block": pa.repeat(row["block"][0], len(shards)), "parcel": parcels})
 
 
+def _ngram_parcels(
+    ngrams: np.ndarray, counts: np.ndarray, cuts: np.ndarray, width: int
+) -> tuple[np.ndarray, list[bytes]]:
+    """For each range of `width` shards: the sorted distinct `ngrams` in it and their training `counts`.
+
+    A single shard also learns what the contexts at its two ends count outside it.
+    """
+    cuts = cuts[:, width - 1 :: width]
+    # A cut with a smaller or larger first word than all n-grams neither parts them nor shares a context.
+    first, last = np.searchsorted(cuts[0], [ngrams[0, 0], ngrams[0, -1] + 1])
+    cuts, order = cuts[:, first:last], len(cuts)
+    # Around each cut: where its contexts begin, shortest first, the cut itself, and where they end.
+    fences = [_filled(cuts, kept, 0) for kept in range(1, order + 1)]
+    fences += [_filled(cuts, kept, np.iinfo(np.int64).max) for kept in range(order - 1, 0, -1)]
+    places = np.searchsorted(_sort_keys(ngrams), np.array(list(map(_sort_keys, fences))))
+    outside = np.zeros((2 * order - 2, last - first + 1), np.int64)
+    if width == 1:
+        outside[: order - 1, 1:], outside[order - 1 :, :-1] = np.split(np.diff(offsets_of(counts)[places], axis=0), 2)
+    bounds = np.concatenate([[0], places[order - 1], [len(counts)]])
+    ranges, parcels = np.flatnonzero((np.diff(bounds) > 0) | outside.any(axis=0)), []
+    for place in ranges:
+        own = slice(bounds[place], bounds[place + 1])
+        first_words = np.diff(ngrams[0, own], prepend=0)
+        parcels.append(pack(bounds[[place]], outside[:, place], counts[own], first_words, *ngrams[1:, own]))
+    return first + ranges, parcels
+
+
 class _Shard:
     """The parcels of one range, merged into its sorted distinct `ngrams` and their training `counts`."""
 

@@ -24,6 +24,7 @@ from pyspark.sql.types import StructType
 
 from deskloom.llm.batches import limit_batches, offsets_of, shuffle_partitions, utf8
 from deskloom.llm.parcels import pack, unpack
+from deskloom.llm.relays import PARCELS, Merged, Route, route
 from deskloom.sources.buckets import read_bucketed, write_bucketed
 from deskloom.sources.scratch import scratch_folder, stage
 
@@ -90,21 +91,23 @@ def token_blocks(docs: DataFrame, trains: Column, overlap: int, block_bytes: int
     return read_bucketed(spark, folder, ["block"], blocks.schema.toNullable())
 
 
-def count_words(blocks: DataFrame, words_per_shard: int) -> tuple[Vocabulary, DataFrame]:
+def count_words(blocks: DataFrame, words_per_shard: int, fan_out: int) -> tuple[Vocabulary, DataFrame]:
     """The vocabulary of the training pieces, and the blocks with its `replies`."""
     entries = blocks.agg(F.sum("n_words")).first()[0] or 0
     n_shards = shard_count(blocks, entries, words_per_shard)
-    replies = _replies(_word_parcels(blocks, n_shards), n_shards)
+    asked = _route_words(blocks, n_shards, fan_out)
+    replies = _replies(asked.parcels, n_shards)
     saved = replies.where(F.col("block") == _SAVED)
     n_words, n_tokens = (total or 0 for total in saved.agg(F.sum("n_words"), F.sum("n_tokens")).first())
-    return Vocabulary(saved.select("shard", "parcel"), n_shards, n_words, n_tokens), with_parcels(blocks, replies)
+    vocabulary = Vocabulary(saved.select("shard", "parcel"), n_shards, n_words, n_tokens)
+    return vocabulary, with_parcels(blocks, asked.back(replies.where(F.col("block") != _SAVED)))
 
 
-def look_up_words(blocks: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+def look_up_words(blocks: DataFrame, vocabulary: Vocabulary, fan_out: int) -> DataFrame:
     """Blocks without training pieces, with the `replies` of a vocabulary that was counted before."""
-    parcels = _word_parcels(blocks, vocabulary.n_shards)
-    parcels = parcels.unionByName(vocabulary.shards.withColumn("block", F.lit(_SAVED)))
-    return with_parcels(blocks, _replies(parcels, vocabulary.n_shards))
+    asked = _route_words(blocks, vocabulary.n_shards, fan_out)
+    parcels = asked.parcels.unionByName(vocabulary.shards.withColumn("block", F.lit(_SAVED)))
+    return with_parcels(blocks, asked.back(_replies(parcels, vocabulary.n_shards)))
 
 
 def with_parcels(blocks: DataFrame, parcels: DataFrame, name: str = "replies") -> DataFrame:
@@ -118,9 +121,16 @@ def shard_count(rows: DataFrame, items: int, per_shard: int) -> int:
     return max(math.ceil(items / per_shard), busy, 1)
 
 
-def _word_parcels(blocks: DataFrame, n_shards: int) -> DataFrame:
-    address = partial(_address_words, n_shards=n_shards)
-    return blocks.select("block", "words").mapInArrow(address, "shard bigint, block bigint, parcel binary")
+def _route_words(blocks: DataFrame, n_shards: int, fan_out: int) -> Route:
+    def send(width: int) -> DataFrame:
+        address = partial(_address_words, n_shards=n_shards, width=width)
+        return blocks.select("block", "words").mapInArrow(address, PARCELS)
+
+    def merge(parcels: pa.Table, width: int) -> Merged:
+        words, totals, gaps, asked = _merged_words(parcels)
+        return Merged(*_word_parcels(words.to_pylist(), totals, n_shards, width), gaps, asked)
+
+    return route(send, merge, n_shards, fan_out)
 
 
 def _replies(parcels: DataFrame, n_shards: int) -> DataFrame:
@@ -172,30 +182,39 @@ def _coded_words(texts: tuple[bytes, ...]) -> tuple[np.ndarray, np.ndarray, pa.A
     return np.diff(lists.offsets), coded.indices.to_numpy(), coded.dictionary
 
 
-def _address_words(batches: Iterator[pa.RecordBatch], n_shards: int) -> Iterator[pa.RecordBatch]:
+def _address_words(batches: Iterator[pa.RecordBatch], n_shards: int, width: int) -> Iterator[pa.RecordBatch]:
     for row in (row for batch in batches for row in batch.to_pylist()):
         listed, counts = unpack(row["words"])
-        words = np.array(listed.split(), object)
-        homes = np.fromiter(map(zlib.crc32, words), np.int64) % n_shards
-        order = np.argsort(homes, kind="stable")
-        shards, starts = np.unique(homes[order], return_index=True)
-        parcels = [
-            pack(b" ".join(words[codes]), counts[codes], np.diff(codes, prepend=0))
-            for codes in np.split(order, starts[1:])
-        ]
+        shards, parcels = _word_parcels(listed.split(), counts, n_shards, width)
         yield pa.record_batch({"shard": shards, "block": np.full(len(shards), row["block"]), "parcel": parcels})
 
 
-def _number_words(parcels: pa.Table, n_shards: int) -> pa.Table:
-    """Ids go by count and then by word, so the same counts give the same ids in any order of arrival."""
-    shard, blocks = parcels["shard"][0].as_py(), parcels["block"].to_pylist()
+def _word_parcels(listed: list[bytes], counts: np.ndarray, n_shards: int, width: int) -> tuple[np.ndarray, list[bytes]]:
+    """The ranges of `width` shards that count any of these distinct words, and a parcel for each."""
+    words = np.array(listed, object)
+    homes = np.fromiter(map(zlib.crc32, words), np.int64) % n_shards // width
+    order = np.argsort(homes, kind="stable")
+    ranges, starts = np.unique(homes[order], return_index=True)
+    parts = np.split(order, starts[1:])
+    return ranges, [pack(b" ".join(words[codes]), counts[codes], np.diff(codes, prepend=0)) for codes in parts]
+
+
+def _merged_words(parcels: pa.Table) -> tuple[pa.Array, np.ndarray, tuple, list[np.ndarray]]:
+    """The distinct words of some parcels and their counts; and for each parcel its gaps and its words' codes."""
     listed, counts, gaps = zip(*map(unpack, parcels["parcel"].to_pylist()))
     lengths, codes, words = _coded_words(listed)
     totals = np.bincount(codes, np.concatenate(counts)).astype(np.int64)
+    return words, totals, gaps, np.split(codes, np.cumsum(lengths)[:-1])
+
+
+def _number_words(parcels: pa.Table, n_shards: int) -> pa.Table:
+    """Ids go by count and then by word, so the same counts give the same ids in any order of arrival."""
+    shard, blocks = parcels["shard"][0].as_py(), parcels["block"].to_pylist()
+    words, totals, gaps, codes = _merged_words(parcels)
     ranked = pc.sort_indices(pa.table({"n": totals, "word": words}), [("n", "descending"), ("word", "ascending")])
     known, ids = ranked.to_numpy()[: np.count_nonzero(totals)], np.zeros_like(totals)
     ids[known] = FIRST_WORD_ID + shard + n_shards * np.arange(len(known))
-    asked = zip(blocks, gaps, np.split(codes, np.cumsum(lengths)[:-1]))
+    asked = zip(blocks, gaps, codes)
     replies = {block: pack(own_gaps, ids[own], totals[own]) for block, own_gaps, own in asked if block != _SAVED}
     if len(known) and _SAVED not in blocks:
         replies[_SAVED] = pack(b" ".join(words.take(known).to_pylist()), totals[known], known[:0])

@@ -11,7 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from deskloom.llm import queries
+from deskloom.llm import lm_scoring, queries, token_blocks
 from deskloom.llm.elias_fano import EliasFano
 from deskloom.llm.lm_scoring import LanguageModel, NgramSettings, learn_and_score, learn_language_model, score_texts
 from deskloom.llm.ngram_trie import NgramTrie, Smoothing, build_trie, distinct_ngrams, memory_mapped
@@ -89,24 +89,44 @@ def test_the_documents_table_matches_the_plain_model(spark, usual_dir):
     assert_same_rows(found, [(*row, held_out[row[0]]) for row in expected])
 
 
-@pytest.mark.parametrize("order", [2, 4])
-def test_odd_rows_hot_contexts_and_long_texts_score_alike_in_tiny_blocks_and_shards(spark, order):
+@pytest.mark.parametrize("order, fan_out", [(2, 1024), (4, 1024), (3, 3)])
+def test_odd_rows_hot_contexts_and_long_texts_score_alike_in_tiny_blocks_and_shards(spark, order, fan_out):
     draw = random.Random(order)
     hot = " ".join(f"of the {prose(draw, 1)}" for _ in range(1500))
     texts = [None, "", " \t\n", "END end Été\vA\fb\rc d", hot, prose(draw, 3000), "x" * 9000, "a" + " " * 9000]
     rows = [*enumerate(texts + texts[::-1]), (None, "of the"), (4, "twice"), (4, "twice"), (9, "never seen")]
     docs = with_clashing_columns(frame(spark, DOCUMENTS, rows)).withColumn("trains", F.lit("mine"))
-    found = learn_and_score(docs, F.col("doc_id") % 3 > 0, NgramSettings(order, block_bytes=8000, shard_size=400))
+    tiny = NgramSettings(order, block_bytes=8000, shard_size=400, fan_out=fan_out)
+    found = learn_and_score(docs, F.col("doc_id") % 3 > 0, tiny)
     expected = plain_scores([text for doc_id, text in rows if doc_id and doc_id % 3], rows, order)
     assert_same_rows(tuples(found, *SCORES), expected)
 
 
-def test_a_saved_model_scores_other_texts_and_knows_word_order(spark, output):
+def test_relays_keep_parcels_large_and_no_task_gets_the_whole_vocabulary(spark, monkeypatch):
+    draw, gathered, with_parcels = random.Random(0), [], token_blocks.with_parcels
+
+    def noting(blocks, parcels):
+        gathered.append(parcels)
+        return with_parcels(blocks, parcels)
+
+    monkeypatch.setattr(token_blocks, "with_parcels", noting)
+    texts = [" ".join(f"w{draw.randrange(5000)}" for _ in range(400)) for _ in range(100)]
+    blocks = token_blocks.token_blocks(documents(spark, texts), F.lit(True), overlap=2, block_bytes=2000)
+    _, blocks = token_blocks.count_words(blocks, words_per_shard=4000, fan_out=1024)
+    assert set(tuples(gathered[0], "block")) == set(tuples(blocks, "block"))
+    cuts = spark.sparkContext.broadcast(lm_scoring._choose_cuts(blocks, NgramSettings(shard_size=420)))
+    direct, relayed = (lm_scoring._route_ngrams(blocks, cuts, fan_out) for fan_out in (1024, 11))
+    assert (len(direct.slips), len(relayed.slips)) == (0, 1)
+    assert relayed.slips[0].count() + relayed.parcels.count() < direct.parcels.count() / 3
+
+
+@pytest.mark.parametrize("fan_out", [1024, 4])
+def test_a_saved_model_scores_other_texts_and_knows_word_order(spark, output, fan_out):
     draw = random.Random(0)
     phrases = [prose(draw, 5) for _ in range(20)]
     *training, fluent = (" ".join(draw.choices(phrases, k=30)) for _ in range(40))
     rows = [(0, fluent), (1, " ".join(draw.sample(fluent.split(), 150))), (2, "unknown words")]
-    learn_language_model(documents(spark, training), NgramSettings(shard_size=500)).save(output)
+    learn_language_model(documents(spark, training), NgramSettings(shard_size=500, fan_out=fan_out)).save(output)
     found = tuples(score_texts(frame(spark, DOCUMENTS, rows), LanguageModel.load(spark, output)), *SCORES)
     assert_same_rows(found, plain_scores(training, rows))
     assert found[0][-1] > 0.6 * found[0][-2] and found[1][-1] < found[1][-2]

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deskloom.functions.cells import cell_value
+from deskloom.functions.names import column_refs
 from deskloom.operators.joins import broadcast_if_small, distinct_keys, latest_per_key
 from deskloom.operators.tickets import GROUND_TRUTH_NAMES, screen
 from deskloom.plans.parallel import side_by_side
@@ -95,19 +96,20 @@ def upsert_tickets(batch: DataFrame, output: str) -> JobResult:
 
     A batch without `row_no` has `place_in_batch` instead, and counts as newer than all rows before it.
     It is known by its content, so it too changes nothing when it comes again.
+
+    Exports may gain and lose columns. A ticket has null in those that its newest row came without.
     """
     store = Store(batch.sparkSession, output)
     if "row_no" not in batch.columns:
         batch = _numbered_after_earlier_batches(require_columns(batch, [PLACE_IN_BATCH]), store)
     new = _not_yet_applied(batch, store)
     has_id, label = F.col("ticket_id").isNotNull(), F.col("new_category_2")
-    arrived = new.where(has_id).withColumns(
-        {"versions": F.lit(1).cast("bigint"), "least_label": label, "greatest_label": label}
-    )
+    history = {"versions": F.lit(1).cast("bigint"), "least_label": label, "greatest_label": label}
+    arrived = store.fitted("tickets", new.where(has_id).withColumns(history))
     known = store.read("tickets", among=distinct_keys(batch, TICKET), like=arrived)
-    newest = F.max_by(F.struct(*(name for name in batch.columns if name != "ticket_id")), "row_no")
+    newest = F.max_by(F.struct(*column_refs(arrived.drop("ticket_id", *history))), "row_no")
     merged = (
-        arrived.unionByName(known)
+        arrived.unionByName(known, allowMissingColumns=True)
         .groupBy("ticket_id")
         .agg(
             newest.alias("newest"),

@@ -8,7 +8,8 @@
     <root>/_commits/0000000004_5e6f7a8b                 written last; makes the commit count
 
 Nothing is overwritten or deleted, so a job that stops half-way leaves the last complete state
-readable. A store expects one writer at a time.
+readable. A store expects one writer at a time. Appended and upserted rows are fitted to the columns
+that their dataset has so far, so the schema of its last part reads them all.
 """
 
 from __future__ import annotations
@@ -28,6 +29,7 @@ from pyspark.sql.types import StructType
 
 from deskloom.functions.names import column_refs
 from deskloom.sources.buckets import read_bucketed, write_bucketed
+from deskloom.sources.evolution import fit_to
 from deskloom.sources.filesystem import FileSystem
 from deskloom.sources.scratch import estimated_bytes, saved_to, scratch_folder
 
@@ -122,6 +124,13 @@ class Store:
         noted = self.files.read_text(f"{folder}/{SCHEMA_FILE}")
         return StructType.fromJson(json.loads(noted)) if noted else self.spark.read.parquet(folder).schema
 
+    def fitted(self, dataset: str, rows: DataFrame) -> DataFrame:
+        """`rows` with all columns of `dataset` too, as `fit_to` gives them. Its key keeps the types of its buckets."""
+        if not (parts := self.parts(dataset)):
+            return rows
+        stored = StructType([field for field in self.schema(dataset, parts[-1]) if field.name != LIVE])
+        return fit_to(stored, rows, fixed=self.key(dataset))
+
     def read(
         self, dataset: str, among: DataFrame | None = None, like: DataFrame | None = None
     ) -> DataFrame:
@@ -180,7 +189,7 @@ class Commit:
 
     def append(self, dataset: str, rows: DataFrame) -> DataFrame:
         """Add `rows` as Parquet, and return them as saved so that they aren't computed again."""
-        return self._save(rows, self.folder(dataset))
+        return self._save(self.store.fitted(dataset, rows), self.folder(dataset))
 
     def append_apart(self, dataset: str, rows: DataFrame, aside: Column) -> DataFrame:
         """Add `rows` in one pass, with a part of their own for those `aside`. Returns the others as saved."""
@@ -212,9 +221,9 @@ class Commit:
         store = self.store
         if not store.key(dataset):
             store.files.touch(f"{store.root}/{dataset}/{KEY}{','.join(key)}")
-        changes, parts = rows.withColumn(LIVE, F.lit(True)), len(store.parts(dataset))
+        changes, parts = store.fitted(dataset, rows).withColumn(LIVE, F.lit(True)), len(store.parts(dataset))
         if parts and removed is not None:
-            changes = changes.unionByName(removed.select(*key), allowMissingColumns=True)
+            changes = changes.unionByName(store.fitted(dataset, removed.select(*key)), allowMissingColumns=True)
         if not parts:
             # The least number of buckets holds this much, so anything up to that need not be measured.
             is_small = estimated_bytes(changes) <= store.spark.sparkContext.defaultParallelism * BUCKET_BYTES
@@ -224,7 +233,7 @@ class Commit:
             if not self._folded_into_base(dataset, key, changes, size):
                 self._merge_changes(dataset, key, changes, size)
         else:
-            changes, size = self.append(dataset, changes), store.files.size(self.folder(dataset))
+            changes, size = self._save(changes, self.folder(dataset)), store.files.size(self.folder(dataset))
             if size >= BUCKET_BYTES:
                 self._folded_into_base(dataset, key, changes, size)
 
@@ -244,7 +253,7 @@ class Commit:
         sizes = [*(self.store.files.size(self.store.folder(dataset, part)) for part in parts), size]
         first = _first_to_merge(sizes)
         earlier, _ = _newest_changes(self.store.read_parts(dataset, parts[first:]), key)
-        self.append(dataset, _overlaid(earlier, changes, key))
+        self._save(_overlaid(earlier, changes, key), self.folder(dataset))
         self.retire(dataset, parts[first:])
 
     def _write_base(self, dataset: str, key: Sequence[str], rows: DataFrame, size: int) -> None:
@@ -290,7 +299,7 @@ def _newest_changes(changes: DataFrame, key: Sequence[str]) -> tuple[DataFrame,
 
 
 def _overlaid(earlier: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:
-    return changes.unionByName(earlier.join(changes.select(*key), list(key), "left_anti"))
+    return changes.unionByName(earlier.join(changes.select(*key), list(key), "left_anti"), allowMissingColumns=True)
 
 
 def _measured(rows: DataFrame) -> tuple[DataFrame, int]:

@@ -97,7 +97,7 @@ class SavedWaves:
                 self._replace([part], self._edited(part, changes.where(F.col(COMMIT) == part).drop(COMMIT)))
 
     def tidy(self, full_rows: int) -> None:
-        """Forget failures that were retried, and merge the waves below `full_rows` once there are many."""
+        """Forget retried failures and emptied waves, and merge those below `full_rows` once there are many."""
         waves = self.index()
         if troubled := [wave for wave in waves if wave.failures]:
             parts = [wave.part for wave in troubled]
@@ -105,8 +105,12 @@ class SavedWaves:
             kept = stage(succeeded(rows).unionByName(still_failed(failed(rows), finished, self.key)))
             if (count := kept.count()) < sum(wave.rows for wave in troubled):
                 self._replace(parts, kept if count else None)
-        full = {wave.part for wave in waves if wave.rows >= full_rows}
-        small = [part for part in self.store.parts(self.dataset) if part not in full and not part.endswith(ASIDE)]
+        sizes = {wave.part: wave.rows for wave in waves}
+        parts = [part for part in self.store.parts(self.dataset) if not part.endswith(ASIDE)]
+        # An empty export file still has a header, perhaps of earlier columns. The last part keeps the dataset there.
+        if emptied := [part for part in parts[:-1] if part not in sizes]:
+            self._replace(emptied, None)
+        small = [part for part in parts if part not in emptied and sizes.get(part, 0) < full_rows]
         if len(small) > MAX_FOLDERS_TO_MERGE:
             self._replace(small, self._read(small).hint("rebalance"))
 

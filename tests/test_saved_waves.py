@@ -6,9 +6,10 @@ from dataclasses import replace
 
 from pyspark.sql import functions as F
 
-from deskloom.models import KeywordModel
+from deskloom.models import PRESETS, KeywordModel
 from deskloom.models.prompts import ROOT_CAUSE
 from deskloom.plans import classify, saved_waves, summarize
+from deskloom.plans.inputs import read_input
 from deskloom.plans.saved_waves import SavedWaves
 from deskloom.sources.store import Store
 from tests.scripted_model import reviewed, tickets
@@ -103,3 +104,11 @@ def test_only_small_waves_are_merged(spark, output, monkeypatch):
         summarize.resummarize(chats(spark, count), output, MODEL, run_stamp="a")
     assert run.parts("summaries") == run.parts("summaries_csv") == [*run.commit_ids()[:2], run.commit_ids()[-1]]
     assert (rows_ever_written(run, "summaries"), len(csv_records(run, "summaries_csv"))) == (9 + 3, 9)
+
+
+def test_an_export_has_one_header_after_prompts_that_give_other_columns(spark, taxonomy, output):
+    for prompts in (PRESETS["cause_first"], PRESETS["scored"]):
+        job = tickets(spark, "my parcel", "my refund"), taxonomy, output, MODEL, prompts
+        run = classify.classify_sample(*job, sample_size=None, run_stamp="a").store
+    exported = read_input(spark, f"{run.root}/predictions_csv", "predictions")
+    assert exported.count() == 2 and "level_2_confidence" in exported.columns

@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import re
 import sys
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -15,9 +18,10 @@ from deskloom.sources import csv_grammar
 from deskloom.sources.filesystem import FileSystem, listed_files, without_wildcards
 from deskloom.sources.scratch import scratch_folder, stage
 
-# A larger file is shared among tasks, in pieces of so many lines. Its records are the same either way.
+# A larger file is shared among tasks, in pieces of so many lines or bytes. Its records are the same either way.
 ONE_TASK_BYTES = 16 * 1024 * 1024
 LINES_PER_PIECE = 5_000
+BYTES_PER_PIECE = 1024 * 1024
 
 # The endings by which Spark's text reader knows a compressed file.
 COMPRESSED = r"\.(?:bz2|deflate|gz|lz4|snappy|zst)"
@@ -51,6 +55,13 @@ def read_folder(
     return bodies
 
 
+def read_listed_files(spark: SparkSession, folder: str, paths: Sequence[str]) -> DataFrame:
+    """`read_folder` for just these files below `folder`, given by their full paths. No other is listed."""
+    if not paths:
+        return spark.createDataFrame([], "file_path string, body string, records_before bigint")
+    return _visible_files(spark, folder, is_top_level_csv, ONE_TASK_BYTES, LINES_PER_PIECE, paths)
+
+
 def read_whole_files(spark: SparkSession, folder: str, opens: Callable[[Column], Column]) -> DataFrame:
     """`file_path` and the whole `body` of the files at any depth of `folder` whose path it `opens`."""
     files = _visible_files(spark, folder, opens, sys.maxsize, LINES_PER_PIECE)
@@ -67,50 +78,96 @@ def read_pieces(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     return _bodies(lambda: spark.read, paths, uri, F.lit(True), ONE_TASK_BYTES, LINES_PER_PIECE)
 
 
-def record_pieces(lines: DataFrame, file_path: Column, lines_per_piece: int = LINES_PER_PIECE) -> DataFrame:
+def record_pieces(
+    lines: DataFrame, file_path: Column, lines_per_piece: int = LINES_PER_PIECE, deal_out: bool = False
+) -> DataFrame:
     """Regroup a text scan of CSV files into `file_path`, `records_before` and a `body` of whole records.
 
     A chunk of lines begins either between two records or inside a quoted cell. Each is parsed both
     ways, the outcomes are chained through its file, and a chunk that does begin inside a cell hands
-    the rest of that record back.
+    the rest of that record back. Only those rests are shuffled; the chunks stay where they are as long
+    as what they need to know is small enough to broadcast.
+
+    `deal_out` spreads the chunks over all tasks first, for files that only one task can unpack.
     """
-    text = F.col("text")
-    plain_size = F.when(~_is_compressed(), F.col("_metadata.file_size"))
+    text, before = F.col("text"), F.col("before")
+    chunks = _chunks(lines, lines_per_piece)
     chunks = stage(
-        lines.select(
+        (chunks.hint("rebalance") if deal_out else chunks)
+        .select(
             file_path.alias("file_path"),
-            plain_size.alias("file_size"),
+            F.when(~_is_compressed(), F.col("_metadata.file_size")).alias("file_size"),
             F.col("_metadata.file_block_start").alias("block"),
-            F.monotonically_increasing_id().alias("line"),
-            F.concat("value", F.lit("\n")).alias("text"),
+            "chunk",
+            text.cast("string"),
         )
-        .groupBy("file_path", "file_size", "block", F.expr(f"line div {lines_per_piece:d}").alias("chunk"))
-        .agg(_joined("line"))
         .withColumns({"bytes": F.octet_length(text), "outside": _outcome(text), "inside": _outcome(_reopened(text))})
     )
     head_chars = F.when(F.col("in_quotes"), F.length(csv_grammar.through_first_record(_reopened(text))) - 1)
-    head = F.struct(F.col("unfinished").alias("before"), F.left(text, "head_chars").alias("text"))
-    rest = F.struct("before", F.substr(text, F.col("head_chars") + 1).alias("text"))
-    pieces = stage(
+    placed = (
         chunks.join(broadcast_if_small(_chained(chunks.drop("text"))), ["file_path", "block", "chunk"])
-        .withColumn("text", F.left(text, F.length(text) - F.col("added_line_end").cast("int")))
+        .withColumn("text", F.when(F.col("added_line_end"), F.left(text, F.length(text) - 1)).otherwise(text))
         .withColumn("head_chars", head_chars.otherwise(0))
-        .select("file_path", "block", "chunk", F.inline(F.array(head, rest)))
-        .where(text != "")
-        .groupBy("file_path", "before")
-        .agg(_joined("block", "chunk"))
     )
-    is_first = F.col("before") == 0
-    header = F.concat(F.get(csv_grammar.records(text), 0), F.lit("\r\n")).alias("header")
-    return pieces.join(broadcast_if_small(pieces.where(is_first).select("file_path", header)), "file_path").select(
-        "file_path",
-        F.greatest(F.col("before") - 1, F.lit(0)).alias("records_before"),
-        F.when(is_first, text).otherwise(F.concat("header", text)).alias("body"),
+    loose = _loose_ends(placed)
+    body = F.concat_ws("", F.when(before > 0, F.col("header")), F.substr(text, F.col("head_chars") + 1), "ending")
+    return (
+        placed.where("is_piece")
+        .join(broadcast_if_small(loose.drop("header")), ["file_path", "before"], "left")
+        .join(broadcast_if_small(loose.where(before == 0).select("file_path", "header")), "file_path")
+        .select("file_path", F.greatest(before - 1, F.lit(0)).alias("records_before"), body.alias("body"))
+    )
+
+
+def _chunks(lines: DataFrame, lines_per_piece: int) -> DataFrame:
+    """Runs of a block's lines as one binary `text`, with their `_metadata` and a `chunk` number that orders them.
+
+    They are joined by the task that reads them. An aggregate could not know that, and would shuffle all text.
+    """
+
+    def join_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            origin, line, text = batch.columns
+            spans = line.to_numpy() // lines_per_piece, np.cumsum(pc.binary_length(text)) // BYTES_PER_PIECE
+            marks = origin.field("file_path"), origin.field("file_block_start"), *map(pa.array, spans)
+            is_cut = np.any([pc.not_equal(mark[1:], mark[:-1]) for mark in marks], axis=0)
+            bounds = np.flatnonzero(np.concatenate([[True], is_cut, [True]]))
+            joined = pc.binary_join(pa.ListArray.from_arrays(bounds, text), pa.scalar(b"", text.type))
+            yield pa.record_batch([origin.take(bounds[:-1]), line.take(bounds[:-1]), joined], schema=batch.schema)
+
+    origin = F.struct(*(f"_metadata.{name}" for name in ("file_path", "file_name", "file_size", "file_block_start")))
+    ended = F.concat("value", F.lit("\n")).cast("binary")
+    numbered = lines.select(origin, F.monotonically_increasing_id(), ended).toDF("_metadata", "chunk", "text")
+    return numbered.mapInArrow(join_lines, numbered.schema)
+
+
+def _loose_ends(placed: DataFrame) -> DataFrame:
+    """What pieces need of other chunks: the `ending` of their last record, and with a file's first its `header`."""
+    hands_back, text = F.col("in_quotes"), F.col("text")
+    header = F.concat(F.get(csv_grammar.records(F.concat("opening", text)), 0), F.lit("\r\n"))
+    return stage(
+        placed.where(hands_back | (F.col("is_piece") & (F.col("before") == 0)))
+        .select(
+            "file_path",
+            "block",
+            "chunk",
+            F.when(hands_back, F.col("unfinished")).otherwise(0).alias("before"),
+            F.when(~hands_back, text).alias("opening"),
+            F.left(text, "head_chars").alias("text"),
+        )
+        .groupBy("file_path", "before")
+        .agg(_joined("block", "chunk"), F.max("opening").alias("opening"))
+        .select("file_path", "before", text.alias("ending"), header.alias("header"))
     )
 
 
 def _visible_files(
-    spark: SparkSession, path: str, opens: Callable[[Column], Column], one_task_bytes: int, lines_per_piece: int
+    spark: SparkSession,
+    path: str,
+    opens: Callable[[Column], Column],
+    one_task_bytes: int,
+    lines_per_piece: int,
+    only: Sequence[str] = (),
 ) -> DataFrame:
     files = FileSystem(spark, path)
     root = re.sub(_SCHEME_AND_HOST, "", files.qualified(path))
@@ -123,7 +180,7 @@ def _visible_files(
     def reader() -> DataFrameReader:
         return spark.read.option("recursiveFileLookup", True)
 
-    file_path, literal = relative("_metadata.file_path"), without_wildcards(path)
+    file_path, literal = relative("_metadata.file_path"), list(map(without_wildcards, only or [path]))
     found = reader().load(literal, "binaryFile")
     # Spark lists a file without content, but gives no row for it.
     listed = listed_files(found).select(relative("uri"), F.lit("").alias("body"), F.lit(0).alias("records_before"))
@@ -142,11 +199,13 @@ def _bodies(
     found = reader().load(paths, "binaryFile").where(is_read)
     is_large = _is_compressed() | (F.col("_metadata.file_size") > max(one_task_bytes, _BYTE_ORDER_MARK_BYTES))
     whole = found.where(~is_large).select(file_path, F.col("content").cast("string"), F.lit(0).cast("bigint"))
-    whole = whole.toDF("file_path", "body", "records_before")
-    if found.where(is_large).isEmpty():
-        return whole
-    lines = reader().text(paths, lineSep="\n").where(is_read & is_large)
-    return whole.unionByName(record_pieces(lines, file_path, lines_per_piece))
+    bodies = whole.toDF("file_path", "body", "records_before")
+    kinds = {False: is_large & ~_is_compressed(), True: _is_compressed()}
+    for (is_packed, kind), occurs in zip(kinds.items(), found.agg(*map(F.bool_or, kinds.values())).first()):
+        if occurs:
+            lines = reader().text(paths, lineSep="\n").where(is_read & kind)
+            bodies = bodies.unionByName(record_pieces(lines, file_path, lines_per_piece, deal_out=is_packed))
+    return bodies
 
 
 def _is_compressed() -> Column:
@@ -173,7 +232,7 @@ def _outcome(text: Column) -> Column:
 
 
 def _chained(outcomes: DataFrame) -> DataFrame:
-    """For each chunk: whether it begins `in_quotes`, and the records that start `before` it.
+    """For each chunk: whether it begins `in_quotes`, the records that start `before` it, and if it `is_piece`.
 
     A chunk settles the state whatever it was, flips it or keeps it. So the state at a chunk is the one
     last settled, flipped as often as it has been since.
@@ -187,7 +246,8 @@ def _chained(outcomes: DataFrame) -> DataFrame:
     # The scan drops a byte order mark, and does not tell whether the last line had an end. That of a
     # compressed file, whose size is unknown, is taken to have had one.
     surplus = F.coalesce(F.sum("bytes").over(so_far) - F.col("file_size"), F.lit(0))
-    added_line_end = F.lead("chunk").over(in_file).isNull() & surplus.isin(1, 1 - _BYTE_ORDER_MARK_BYTES)
+    is_last = F.lead("chunk").over(in_file).isNull()
+    added_line_end = is_last & surplus.isin(1, 1 - _BYTE_ORDER_MARK_BYTES)
     return (
         outcomes.withColumn("flips", F.sum(flip).over(so_far))
         .withColumn("in_quotes", state % 2 == 1)
@@ -195,5 +255,7 @@ def _chained(outcomes: DataFrame) -> DataFrame:
         .withColumn("before", F.sum("started").over(so_far) - F.col("started"))
         .withColumn("unfinished", F.max(F.when(F.col("started") > 0, F.col("before"))).over(earlier))
         .withColumn("added_line_end", added_line_end)
-        .select("file_path", "block", "chunk", "in_quotes", "before", "unfinished", "added_line_end")
+        # A last line of just a CR looks blank with the added line end, but is a record.
+        .withColumn("is_piece", (F.col("started") > 0) | is_last)
+        .select("file_path", "block", "chunk", "in_quotes", "before", "unfinished", "added_line_end", "is_piece")
     )

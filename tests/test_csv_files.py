@@ -4,6 +4,7 @@ import bz2
 import csv
 import gzip
 import random
+import re
 from functools import partial
 from pathlib import Path
 
@@ -171,3 +172,16 @@ def test_a_broken_file_fails_the_read(spark, tmp_path, body, fault):
     (tmp_path / "broken.csv").write_text(body)
     with pytest.raises(Exception, match=fault):
         read_csv(spark, str(tmp_path), ["a", "b"]).count()
+
+
+def test_long_lines_make_short_pieces_and_no_piece_is_shuffled(spark, tmp_path, monkeypatch, capsys):
+    monkeypatch.setattr(folders, "ONE_TASK_BYTES", 0)
+    monkeypatch.setattr(folders, "BYTES_PER_PIECE", 20_000)
+    records = [(str(n), "a" * 3000 + "\n" + "b" * 3000) for n in range(100)]
+    path = write_records(tmp_path / "wide.csv", ("text", "summary"), records)
+    pieces = folders.read_pieces(spark, path)
+    assert max(tuples(pieces, F.length("body"))) < (30_000,)
+    pieces.explain("formatted")
+    shuffled = " ".join(re.findall(r"\) Exchange\nInput.*", capsys.readouterr().out))
+    assert "chunk#" in shuffled and not re.search("text#|body#", shuffled)
+    assert tuples(read_csv(spark, path)) == sorted(records)

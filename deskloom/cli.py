@@ -50,6 +50,7 @@ from deskloom.plans import (
 from deskloom.plans.result import JobResult
 from deskloom.plans.resumable import FailedCallsError, complete
 from deskloom.session import get_session
+from deskloom.sources.evolution import SchemaConflictError
 from deskloom.sources.folders import read_folder
 from deskloom.sources.lookup_files import FILE_NAMES
 from deskloom.sources.run_archive import RunArchive
@@ -58,6 +59,7 @@ from deskloom.sources.tables import MissingColumnError
 from deskloom.streaming import accuracy, chats, usage
 from deskloom.streaming.classify import classify_stream, unlabelled
 from deskloom.streaming.feeds import read_feed
+from deskloom.streaming.result_folder import track_result_folder
 
 
 def count_or_all(text: str) -> int | None:
@@ -470,6 +472,12 @@ def _stream_confusions(job: Invocation) -> None:
     accuracy.track_confusions(predictions, job.store, job.args.every, patches=job.args.patches).awaitTermination()
 
 
+@command("stream-folder", "patches", "stream")
+def _stream_folder(job: Invocation) -> None:
+    """Keep the label-pair report current as raw result CSV files arrive in a folder."""
+    track_result_folder(job.args.input, job.store, job.args.every, job.args.patches).awaitTermination()
+
+
 @command("stream-scores", "corrections", "stream")
 def _stream_scores(job: Invocation) -> None:
     """Keep each run's accuracy current as predictions and label corrections arrive."""
@@ -544,5 +552,5 @@ def main(argv: Sequence[str] | None = None) -> None:
             print(dataset, *store.folders(dataset), sep="\t")
         if result and "model" in args and "error" in result.rows.columns:
             complete(result.rows, store)
-    except (MissingColumnError, FailedCallsError) as error:
+    except (MissingColumnError, SchemaConflictError, FailedCallsError) as error:
         parser.exit(1, f"deskloom: {error}\n")

@@ -109,23 +109,32 @@ def rejects(records: DataFrame) -> DataFrame:
     return broken.unionByName(files, allowMissingColumns=True).where(F.col("reason").isNotNull())
 
 
+def sound_records(records: DataFrame) -> DataFrame:
+    """The records of `split_records` that are not broken and belong to a usable file."""
+    return records.where((F.col("status") == "ok") & F.isnull("problem") & F.isnotnull("record_no"))
+
+
+def with_labels(records: DataFrame) -> DataFrame:
+    """Add the human and the predicted label to `split_records`, from wherever each file has them."""
+    return records.withColumns({name: _cell(name) for name in REQUIRED_COLUMNS})
+
+
 def result_rows(records: DataFrame) -> DataFrame:
     """The sound records of usable files, typed and aligned by column name.
 
     Gives `source_file`, `record_no`, the usual columns, null where a file lacks them, and then all
     extra columns as text. One whose name is blank or taken, in any case, gets a number after it.
     """
-    sound = records.where((F.col("status") == "ok") & F.col("problem").isNull())
-    sound = sound.where(F.col("record_no").isNotNull())
+    sound = sound_records(records)
+    columns = [_cell(file_header(name), 0, kind).alias(name) for name, kind in RESULT_COLUMNS.items()]
+    columns += [_cell(*header).alias(name) for name, header in _extra_columns(sound).items()]
+    return sound.select(F.col("file_path").alias("source_file"), "record_no", *columns)
 
-    def cell(name: str, repeat: int = 0, data_type: str = "string") -> Column:
-        places = F.transform("header", lambda header, place: F.when(header == name, place))
-        place = F.get(F.array_compact(places), repeat) if repeat else F.array_position("header", name) - 1
-        return cell_value(F.get("cells", place.cast("int")), data_type)
 
-    columns = [cell(file_header(name), 0, kind).alias(name) for name, kind in RESULT_COLUMNS.items()]
-    columns += [cell(*header).alias(name) for name, header in _extra_columns(sound).items()]
-    return sound.select(F.col("file_path").alias("source_file"), "record_no", *columns)
+def _cell(name: str, repeat: int = 0, data_type: str = "string") -> Column:
+    places = F.transform("header", lambda header, place: F.when(header == name, place))
+    place = F.get(F.array_compact(places), repeat) if repeat else F.array_position("header", name) - 1
+    return cell_value(F.get("cells", place.cast("int")), data_type)
 
 
 def _extra_columns(records: DataFrame) -> dict[str, tuple[str, int]]:

@@ -41,17 +41,21 @@ def track_confusions(
         rows = with_membership(rows, known_labels.toDF("prediction"), "known").withColumn(
             "prediction", F.when(is_valid, F.col("prediction")).otherwise(INVALID_LABEL)
         )
+
+    def save(changed: DataFrame, commit: Commit) -> None:
+        commit.upsert("report", changed, ["line"])
+
+    return commit_batches(report_lines(rows), store, save, "update", every)
+
+
+def report_lines(rows: DataFrame) -> DataFrame:
+    """The `row_count` of judged `rows` for each `line`: one for each label pair, and the three totals."""
     is_pair, is_match = F.isnotnull("gt_category_2") & F.isnotnull("prediction"), same_label(*PAIR)
     side = F.when(is_match, "matches").when(is_pair, "mismatches").otherwise("unpaired")
     total = F.struct(side.alias("line"), *(F.lit(None).cast("string").alias(name) for name in PAIR))
     pair = F.struct(F.to_json(F.array(*PAIR)).alias("line"), *PAIR)
     lines = rows.select(F.inline(F.array_compact(F.array(total, F.when(is_pair, pair)))), is_match.alias("is_match"))
-
-    def save(changed: DataFrame, commit: Commit) -> None:
-        commit.upsert("report", changed, ["line"])
-
-    counts = lines.groupBy(*lines.columns).agg(F.count("*").alias("row_count"))
-    return commit_batches(counts, store, save, "update", every)
+    return lines.groupBy(*lines.columns).agg(F.count("*").alias("row_count"))
 
 
 def confusion_report(store: Store) -> DataFrame:

@@ -27,6 +27,8 @@ STREAM_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+_BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
+
 _starting_a_stream = threading.Lock()
 
 
@@ -35,6 +37,13 @@ def read_feed(spark: SparkSession, folder: str, table: str, files_per_batch: int
     return _file_stream(spark, folder, ddl(table), files_per_batch)
 
 
+def arriving_paths(spark: SparkSession, folder: str, files_per_batch: int = 1000) -> DataFrame:
+    """The `path` of each file that arrives at any depth of `folder`, as a stream that opens none of them."""
+    # By default Spark passes over a file whose time is a week before the newest, as that of a moved one can be.
+    options = {"maxFilesPerTrigger": files_per_batch, "recursiveFileLookup": True, "maxFileAge": "36500d"}
+    return spark.readStream.load(folder, "binaryFile", _BINARY_FILE, **options).select("path")
+
+
 def replay(rows: DataFrame, batches: int = 3) -> DataFrame:
     """Stored rows as a stream of about so many `batches`, to run a streaming job over history."""
     spark = rows.sparkSession

@@ -277,3 +277,11 @@ def test_mistakes_end_with_a_message(run, awkward_dir, output, capsys):
         with pytest.raises(SystemExit):
             run(*words, **wrong_table)
         assert message in capsys.readouterr().err
+
+
+def test_a_folder_of_raw_results_is_followed(spark, run, tmp_path, output):
+    (folder := tmp_path / "results").mkdir()
+    for name in ("monday.csv", "tuesday.csv"):
+        (folder / name).write_text("level_2_category_2,gt_category_2\nlate,Late\n")
+        run("stream-folder", input=folder, output=output, patches='{"late": "Late"}')
+    assert tuples(confusion_report(Store(spark, output))) == [("Late", "Late", True, 2, 100, 100)]

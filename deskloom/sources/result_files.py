@@ -53,8 +53,9 @@ def split_records(files: DataFrame) -> DataFrame:
     miscounted = F.size("cells") != F.size(header)
     problem = F.when(never_closed, "unclosed_quote").when(miscounted, "wrong_cell_count")
     sound = F.col("problem").isNull()
-    before = F.col("records_before") if "records_before" in files.columns else F.lit(0)
-    return (
+    in_pieces = "records_before" in files.columns
+    before = F.col("records_before") if in_pieces else F.lit(0)
+    raw = (
         files.select("file_path", before.cast("bigint").alias("before"), records.alias("records"))
         .withColumn("header", csv_grammar.cells(F.get("records", 0)))
         .select(
@@ -64,8 +65,10 @@ def split_records(files: DataFrame) -> DataFrame:
             "before",
             F.posexplode_outer(F.slice("records", 2, F.size("records"))).alias("place", "record"),
         )
-        # Spreads the records of a very large file over many tasks.
-        .hint("rebalance")
+    )
+    return (
+        # Pieces are small and spread over many tasks already, but a whole body may be very large.
+        (raw if in_pieces else raw.hint("rebalance"))
         .withColumn("cells", csv_grammar.cells(F.col("record")))
         .withColumn("problem", F.when(F.col("record").isNotNull(), problem))
         .select(

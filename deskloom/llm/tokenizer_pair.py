@@ -61,9 +61,9 @@ class PairEncoder:
         self._words = self._symbols = pa.array([], pa.large_binary())
 
     def encode(self, windows: pa.Array) -> pa.Array:
-        """The symbols of each stretch of text, which begins with a space and has more than that.
+        """The symbols of each stretch of text, which begins with a space.
 
-        It has none if the bytes of its A or its B tokens differ from its own.
+        It has none if that space is all, or if the bytes of its A or its B tokens differ from its own.
         """
         # Arrow's allocator would keep the working memory of earlier batches.
         pa.default_memory_pool().release_unused()
@@ -75,7 +75,8 @@ class PairEncoder:
         coded = binary_array(starts, data).dictionary_encode()
         ends, symbols = binary_parts(self._recall(coded.dictionary).take(coded.indices))
         firsts = np.searchsorted(starts, bounds)
-        is_sound = np.minimum.reduceat(np.diff(ends), firsts[:-1]) > 0
+        # A lone space does get tokens when it is encoded in one string with the word before it.
+        is_sound = (np.minimum.reduceat(np.diff(ends), firsts[:-1]) > 0) & (np.diff(bounds) > 1)
         encoded = binary_array(ends[firsts], symbols)
         return encoded if is_sound.all() else pc.if_else(is_sound, encoded, pa.scalar(b"", pa.large_binary()))
 

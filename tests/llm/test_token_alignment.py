@@ -83,6 +83,19 @@ def test_encoding_word_by_word_gives_the_groups_of_the_whole_texts(texts):
     assert found.to_pylist() == list(map(plain_symbols, texts))
 
 
+def test_an_empty_text_has_no_tokens_when_it_follows_a_new_word():
+    encoder = PairEncoder(*(Path(file).read_bytes() for file in files()))
+    for texts in (["hello", "", "world"], ["", "hello"]):
+        found = encoder.encode(pa.array([f" {text}".encode() for text in texts]))
+        assert found.to_pylist() == list(map(plain_symbols, texts))
+
+
+def test_null_and_empty_texts_among_others_add_to_no_count(spark):
+    rows = [(0, "hello"), (1, None), (2, ""), (3, "ends in a space ")]
+    runs = align_tokens(frame(spark, DOCUMENTS, rows).coalesce(1), TokenizerPair(spark, *files()))
+    assert tuples(queries.alignment_report(runs)) == plain_report(rows)
+
+
 @settings(deadline=None)
 @given(TEXTS, st.lists(st.floats(0, 1), min_size=2, max_size=8))
 def test_fragments_compose_in_any_bracketing_to_the_groups_of_the_text(text, shares):

@@ -54,5 +54,5 @@ def hit_count(hits: Column, place: Column) -> Column:
 
 def most_hit(hits: Column) -> Column:
     """The lowest of the places with the most hits; null without any."""
-    ranks = F.transform(hits, lambda place: F.struct(-hit_count(hits, place), place.alias("place")))
+    ranks = F.transform(F.array_distinct(hits), lambda place: F.struct(-hit_count(hits, place), place.alias("place")))
     return F.array_min(ranks)["place"]

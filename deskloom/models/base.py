@@ -29,6 +29,9 @@ class Model(Protocol):
     `max_tasks` tasks at once. They first save after `rows_per_task` rows in each task, and then about
     every `wave_seconds`. An option list may have `max_option_chars` characters. `name` is part of the
     fingerprint that decides whether saved work still counts.
+
+    A model may set `chooses_by_terms` if its choice depends on nothing but the terms that a text shares
+    with each option. After a rewording it is then asked again only about texts that hold a changed term.
     """
 
     name: str

@@ -31,6 +31,7 @@ class KeywordModel:
     wave_seconds: float = 60.0
     max_tasks: int | None = None
     max_option_chars: int = 10_000_000
+    chooses_by_terms: bool = True
 
     def summarize(self, text: Column, prompt: SummaryPrompt) -> Column:
         summary = F.array_join(F.slice(terms(text), 1, prompt.max_tokens), " ")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deskloom.functions.text import terms
@@ -13,6 +13,22 @@ from deskloom.operators.taxonomy import Taxonomy, routes, with_canonical_label
 from deskloom.sources.scratch import stage
 
 
+def term_hashes(text: str) -> Column:
+    """A hash of each term of a text. Terms that collide only seem to be held by more texts."""
+    return F.transform(terms(text), lambda term: F.hash(term))
+
+
+def holds_changed_term(hashes: str, before: DataFrame, after: DataFrame) -> Column:
+    """Whether the `term_hashes` in a column have one that an option gains or loses between two description tables.
+
+    An option that is added, removed, renamed or moved changes all its terms.
+    """
+    option = "ordinal", "label_level", "label_name"
+    old, new = (side.select(*option, F.explode(terms("description")).alias("term")) for side in (before, after))
+    changed = old.exceptAll(new).union(new.exceptAll(old)).agg(F.collect_set(F.hash("term"))).first()[0]
+    return F.expr(f"exists({hashes}, held -> held IN ({', '.join(map(str, changed))}))") if changed else F.lit(False)
+
+
 class TermReworder:
     """Adds telling terms to the descriptions of the labels that are missed most often.
 

@@ -9,11 +9,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from deskloom.functions.labels import same_label
-from deskloom.models.base import Models
+from deskloom.models.base import Models, by_step
 from deskloom.models.prompts import CAUSE_FIRST, Prompts
 from deskloom.operators.evaluation import LABEL_COLUMNS
 from deskloom.operators.labelling import Summarizer, TwoLevelLabeller
-from deskloom.operators.rewording import TermReworder
+from deskloom.operators.rewording import TermReworder, holds_changed_term, term_hashes
 from deskloom.operators.sampling import SEED
 from deskloom.operators.taxonomy import Taxonomy
 from deskloom.operators.tickets import eligible, newest_rows, review_verdicts
@@ -25,6 +25,8 @@ from deskloom.sources.store import open_run
 # From a taxonomy and the predictions made with it, to a new `label_descriptions` table.
 Reworder = Callable[[Taxonomy, DataFrame], DataFrame]
 
+_CALL_RECORDS = ("call_log", "request_hash", "row_hash")
+
 
 def refine_descriptions(
     tickets: DataFrame,
@@ -45,8 +47,11 @@ def refine_descriptions(
     loop. The `test` part decides nothing, and gives the accuracies that are returned. Chats are
     summarized once. Failed calls end the job with an error, as trials must be scored on the same rows.
 
-    The run holds every trial, their `history`, and the best `descriptions`, which are returned beside
-    the original ones.
+    Every trial is scored on all rows. A model that `chooses_by_terms` cannot change its answer unless the
+    summary holds a term that the rewording changed, so it is asked only about those.
+
+    The run holds the calls of every trial, their `history`, and the best `descriptions`, which are
+    returned beside the original ones.
     """
     spark = tickets.sparkSession
     run = open_run(spark, output, run_stamp)
@@ -60,28 +65,35 @@ def refine_descriptions(
     summarized = complete(run_steps(examples, [Summarizer(model, prompts.summary)], run, "summaries"), run)
     summaries = summarized.select("row_no", "gt_category_2", "held_out", "summary")
     reword = reword or TermReworder(summaries.where(F.isnull("held_out")))
+    by_terms = all(getattr(chooser, "chooses_by_terms", False) for chooser in by_step(model)[1:])
 
-    def attempt(trial: int, candidate: Taxonomy) -> tuple[DataFrame, float, float]:
+    def attempt(trial: int, candidate: Taxonomy, work: DataFrame, standing: DataFrame | None = None) -> DataFrame:
         steps = [TwoLevelLabeller(candidate, model, prompts.label, prompts.leaf_label)]
-        labelled = complete(run_steps(summaries, steps, run, f"predictions_{trial}"), run)
-        scores = dict(labelled.groupBy("held_out").agg(F.avg(same_label(*LABEL_COLUMNS).cast("int"))).collect())
-        return labelled.where(F.isnull("held_out")), scores.get("validation", 0.0), scores.get("test", 0.0)
+        labelled = complete(run_steps(work.select(*summaries.columns), steps, run, f"predictions_{trial}"), run)
+        if not by_terms:
+            return labelled
+        labelled = labelled.drop(*_CALL_RECORDS).withColumn("_terms", term_hashes("summary"))
+        return stage(labelled if standing is None else labelled.unionByName(standing))
 
-    best = taxonomy
-    training, *scores = attempt(0, taxonomy)
-    history = [(0, *scores, True)]
+    best, predictions = taxonomy, attempt(0, taxonomy, summaries)
+    history = [(0, *_accuracies(predictions), True)]
     for trial in count(1):
         name = f"descriptions_{trial}"
         if not run.has(name):
             with run.commit() as commit:
-                commit.replace(name, reword(best, training))
+                commit.replace(name, reword(best, predictions.where(F.isnull("held_out")).drop("_terms")))
         candidate = Taxonomy(run.read(name), taxonomy.edges, taxonomy.aliases)
-        labelled, validation, test = attempt(trial, candidate)
+        if by_terms:
+            is_open = holds_changed_term("_terms", best.descriptions, candidate.descriptions)
+            labelled = attempt(trial, candidate, predictions.where(is_open), predictions.where(~is_open))
+        else:
+            labelled = attempt(trial, candidate, summaries)
+        validation, test = _accuracies(labelled)
         improved = validation > history[-1][1]
         history.append((trial, validation, test, improved))
         if not improved:
             break
-        best, training = candidate, labelled
+        best, predictions = candidate, labelled
 
     original = taxonomy.descriptions.select("ordinal", F.col("description").alias("old_description"))
     result = best.descriptions.join(original, "ordinal").withColumns(
@@ -96,3 +108,9 @@ def refine_descriptions(
     with run.commit() as commit:
         commit.replace("history", spark.range(1).select(trials).toDF("trial", "validation", "test", "kept"))
         return JobResult(run, commit.replace("descriptions", result))
+
+
+def _accuracies(labelled: DataFrame) -> tuple[float, float]:
+    """The accuracy on the validation part and on the test part; 0 for one without rows."""
+    scores = dict(labelled.groupBy("held_out").agg(F.avg(same_label(*LABEL_COLUMNS).cast("int"))).collect())
+    return scores.get("validation", 0.0), scores.get("test", 0.0)

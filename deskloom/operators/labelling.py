@@ -46,7 +46,7 @@ def full_call_log() -> Column:
     return F.transform("call_log", entry)
 
 
-def _asking(step: str, model: Model, ask: Callable[[Column], Column], text: Column) -> Callable[[DataFrame], DataFrame]:
+def _asking(step: str, ask: Callable[[Column], Column], text: Column) -> Callable[[DataFrame], DataFrame]:
     """A function that puts the answer to `ask(text)` in a column named after the step, and logs each attempt.
 
     The log keeps raw label answers, so that they can be replayed, but no second copy of a summary. The
@@ -75,9 +75,6 @@ def _asking(step: str, model: Model, ask: Callable[[Column], Column], text: Colu
 
     def answered(rows: DataFrame) -> DataFrame:
         rows = rows if "call_log" in rows.columns else without_calls(rows)
-        if model.max_tasks:
-            # A sort lets no row through before it has all, so a task never calls for two steps at once.
-            rows = rows.sortWithinPartitions("calls")
         for columns in in_turn:
             rows = rows.withColumns(columns)
         return rows.drop("_earlier", "_asked", "_reply")
@@ -85,6 +82,17 @@ def _asking(step: str, model: Model, ask: Callable[[Column], Column], text: Colu
     return answered
 
 
+def _after_earlier_steps(rows: DataFrame, model: Model) -> DataFrame:
+    """Keep a task from calling for two steps at once, by a sort, which lets no row through before it has all.
+
+    It must come before the rows get their menus, or it would hold and spill an option list for each row.
+    """
+    if not model.max_tasks or "call_log" not in rows.columns:
+        return rows
+    # Spark drops a sort below a join, unless something nondeterministic lies between them.
+    return rows.sortWithinPartitions("calls").where(F.spark_partition_id() >= 0)
+
+
 class Summarizer:
     """A step that writes a `summary` of each row's `text`."""
 
@@ -93,7 +101,7 @@ class Summarizer:
     def __init__(self, model: Models, prompt: SummaryPrompt):
         model = by_step(model).summary
         self.models, self.fingerprint = [model], f"{model.name} {prompt}"
-        self.summarized = _asking("summary", model, lambda text: model.summarize(text, prompt), F.col("text"))
+        self.summarized = _asking("summary", lambda text: model.summarize(text, prompt), F.col("text"))
 
     def __call__(self, rows: DataFrame) -> DataFrame:
         return self.summarized(rows)
@@ -138,7 +146,9 @@ class TwoLevelLabeller:
 
     def __call__(self, rows: DataFrame) -> DataFrame:
         first, second = self.choices
+        rows = _after_earlier_steps(rows, first.model)
         rows = first.made(rows.withColumns({"_note": first.note, "_menu_1": self.first_menu.scalar()}))
+        rows = _after_earlier_steps(rows, second.model)
         routed = F.col("_parent").isNotNull()
         note = F.when(routed, F.col("_note") if first.model == second.model else second.note)
         offered = rows.join(self.second_menus, F.col("level_1") == F.col("_parent"), "left")
@@ -159,9 +169,7 @@ class _Choice:
         self.level, self.model, self.prompt = level, model, prompt
         self.step, self.menu = f"level_{level}", f"_menu_{level}"
         self.note = model.note(F.coalesce("summary", F.lit("")))
-        self.answered = _asking(
-            self.step, model, lambda note: model.choose(note, F.col(self.menu), prompt), F.col("_note")
-        )
+        self.answered = _asking(self.step, lambda note: model.choose(note, F.col(self.menu), prompt), F.col("_note"))
 
     def menus(self, lists: DataFrame) -> DataFrame:
         menu = self.model.menu(F.col("options"), self.prompt.render(F.col("option_text")))

@@ -24,7 +24,7 @@ from deskloom.plans.result import JobResult
 from deskloom.plans.resumable import complete, run_steps
 from deskloom.plans.waves import Step
 from deskloom.sources.csv_files import write_csv
-from deskloom.sources.scratch import stage
+from deskloom.sources.scratch import TEXT_CODEC, stage
 from deskloom.sources.store import Store, open_run
 from deskloom.sources.tables import CONFIDENCE_COLUMNS, require_columns
 
@@ -86,7 +86,7 @@ def classify_sample(
     work, steps = side_by_side(run.spark, chosen_tickets, lambda: chat_steps(taxonomy, model, prompts))
     exports = {
         "predictions_csv": _export,
-        "errors": lambda rows, folder: rows_with_verdict(rows, "mismatch").write.parquet(folder),
+        "errors": _save_errors,
         "errors_csv": lambda rows, folder: _export(rows_with_verdict(rows, "mismatch"), folder),
     }
     work = work.withColumns({**_source_columns(run, source), "prompt_name": F.lit(prompts.name)})
@@ -102,6 +102,10 @@ def _source_columns(run: Store, source: tuple[str, datetime] | None) -> dict[str
     return columns
 
 
+def _save_errors(predictions: DataFrame, folder: str) -> None:
+    rows_with_verdict(predictions, "mismatch").write.parquet(folder, compression=TEXT_CODEC)
+
+
 def _export(predictions: DataFrame, folder: str) -> None:
     """Write a result file, with the confidences if a scored prompt gave any."""
     confidences = [name for name in CONFIDENCE_COLUMNS if name in predictions.columns]

@@ -15,14 +15,18 @@ from pyspark.sql import functions as F
 
 from deskloom.operators.labelling import Summarizer, TwoLevelLabeller
 from deskloom.sources.filesystem import literal_path
-from deskloom.sources.scratch import scratch_folder
+from deskloom.sources.scratch import TEXT_CODEC, scratch_folder
 from deskloom.sources.store import Commit, Store
 
 Step = Summarizer | TwoLevelLabeller
 
 # A wave is at most this many times the one before, in case that one was lucky.
 MAX_GROWTH = 100
-BACKLOG_ROWS_PER_FILE = 100_000
+# A task holds its rows between steps and before it saves them, so a wave stops growing before they would spill.
+MAX_ROWS_PER_TASK = 200_000
+BACKLOG_ROWS_PER_FILE = 10_000
+# With so many backlog files for each task, whole files share out a wave evenly enough.
+EVEN_FILES_PER_TASK = 4
 
 
 def full_wave_rows(spark: SparkSession, steps: Sequence[Step]) -> int:
@@ -48,10 +52,11 @@ def save_in_waves(
     count = pending.count()
     if not count and not even_empty:
         return
-    waves = [pending] if count <= least_rows else _cut(pending, key, _paced_sizes(least_rows, seconds))
-    for number, wave in enumerate(waves, start=store.next_number()):
-        # Calls cost by the row and not by the byte, so the rows are dealt out evenly.
-        rows = wave.repartition(tasks)
+    sizes = _paced_sizes(least_rows, tasks * MAX_ROWS_PER_TASK, seconds)
+    waves = [(pending, 0)] if count <= least_rows else _cut(pending, key, sizes)
+    for number, (wave, files) in enumerate(waves, start=store.next_number()):
+        # Calls cost by the row and not by the byte, so the rows of a few files are dealt out evenly.
+        rows = wave.coalesce(tasks) if files >= tasks * EVEN_FILES_PER_TASK else wave.repartition(tasks)
         for step in steps:
             rows = step(rows)
         with store.commit(number) as commit:
@@ -63,27 +68,27 @@ def _tasks(spark: SparkSession, steps: Sequence[Step]) -> int:
     return min(limits, default=spark.sparkContext.defaultParallelism)
 
 
-def _paced_sizes(least_rows: int, seconds: float) -> Iterator[int]:
+def _paced_sizes(least_rows: int, most_rows: int, seconds: float) -> Iterator[int]:
     """Wave sizes. The time until the next is asked for is taken as the duration of the last."""
     rows = least_rows
     while True:
         started = time.monotonic()
         yield rows
         growth = seconds / max(time.monotonic() - started, 1e-3)
-        rows = max(int(rows * min(growth, MAX_GROWTH)), least_rows)
+        rows = max(min(int(rows * min(growth, MAX_GROWTH)), most_rows), least_rows)
 
 
-def _cut(pending: DataFrame, key: str, sizes: Iterator[int]) -> Iterator[DataFrame]:
-    """Consecutive parts of `pending` with the given sizes. Each reads only the files that hold its rows."""
+def _cut(pending: DataFrame, key: str, sizes: Iterator[int]) -> Iterator[tuple[DataFrame, int]]:
+    """Consecutive parts of `pending` with the given sizes, and how many files hold each. It reads no others."""
     spark = pending.sparkSession
     folder = scratch_folder(spark, "backlog")
-    pending.write.option("maxRecordsPerFile", BACKLOG_ROWS_PER_FILE).parquet(folder)
+    pending.write.option("maxRecordsPerFile", BACKLOG_ROWS_PER_FILE).parquet(folder, compression=TEXT_CODEC)
     reader = spark.read.schema(pending.schema)
     path, row = F.col("_metadata.file_path"), F.col("_metadata.row_index")
 
-    def part(files: list[str], start: int, end: int) -> DataFrame:
+    def part(files: list[str], start: int, end: int) -> tuple[DataFrame, int]:
         within = ((path != files[0]) | (row >= start)) & ((path != files[-1]) | (row < end))
-        return reader.parquet(*map(literal_path, files)).where(within)
+        return reader.parquet(*map(literal_path, files)).where(within), len(files)
 
     files, start, wanted = [], 0, next(sizes)
     backlog = reader.parquet(folder).groupBy(path).agg(F.count("*"), F.min(key).alias("first"))

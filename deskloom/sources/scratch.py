@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from deskloom.session import is_local
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+# For Parquet files that are mostly chat text, which it packs much tighter than Spark's default.
+TEXT_CODEC = "zstd"
 
 _choosing_folder = threading.Lock()
 

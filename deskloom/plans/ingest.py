@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,6 +34,8 @@ EXPORT_COLUMNS = (
 TICKET = ["ticket_id"]
 # Numbers the rows of a batch that has no `row_no` from 1.
 PLACE_IN_BATCH = "place_in_batch"
+# A smaller batch of predictions is always saved as changes.
+LARGE_BATCH_ROWS = 100_000
 
 
 def import_tickets(spark: SparkSession, export: str, output: str) -> JobResult:
@@ -166,18 +169,24 @@ def merge_predictions(batch: DataFrame, output: str, wins_ties: bool = False) ->
     Newest goes by `run_at` and then `row_no`, so a late file from an older run replaces nothing,
     and neither does a repeated batch. A batch that `wins_ties` goes before others with the same `run_at`.
     Rows without a ticket or a label are kept as `unusable`.
+
+    A large batch that outnumbers the stored rows is merged straight into a new version of `latest`, so
+    that each text is shuffled and written once. Any other writes only its own tickets.
     """
     store = Store(batch.sparkSession, output)
     batch = conform(batch, "predictions", CONFIDENCE_COLUMNS)
     is_usable = F.col("ticket_id").isNotNull() & F.col("level_2_category_2").isNotNull()
     arrived = batch.where(is_usable).withColumn("wins_ties", F.lit(wins_ties))
-    known = store.read("latest", among=distinct_keys(batch, TICKET), like=arrived)
+    count, parts = arrived.count(), store.parts("latest")
+    rewrites = count >= LARGE_BATCH_ROWS and (not parts or count >= store.read_parts("latest", parts).count())
+    known = store.read("latest", among=None if rewrites else distinct_keys(batch, TICKET), like=arrived)
     both = arrived.withColumn("arrived", F.lit(True)).unionByName(known.withColumn("arrived", F.lit(False)))
     merged = latest_per_key(both, TICKET, ["run_at", "wins_ties", "row_no", "arrived"]).drop("arrived")
     with store.commit() as commit:
+        save = partial(commit.replace_base, most_rows=2 * count) if rewrites else commit.upsert
         side_by_side(
             store.spark,
-            lambda: commit.upsert("latest", merged, TICKET),
+            lambda: save("latest", merged, TICKET),
             lambda: commit.upsert("unusable", batch.where(~is_usable), ["source_file", "row_no"]),
         )
     return JobResult(store, store.read("latest"))

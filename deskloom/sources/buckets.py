@@ -19,7 +19,9 @@ from deskloom.sources.filesystem import FileSystem
 _BUCKETS = "_buckets-"
 
 
-def write_bucketed(rows: DataFrame, folder: str, key: Sequence[str], buckets: int, shuffle: bool = True) -> None:
+def write_bucketed(
+    rows: DataFrame, folder: str, key: Sequence[str], buckets: int, shuffle: bool = True, **options: str
+) -> None:
     """Write `rows` to a new folder, as one file for each bucket.
 
     Without a `shuffle` each task writes a file for every bucket that it has rows of, which suits a few large rows.
@@ -28,7 +30,7 @@ def write_bucketed(rows: DataFrame, folder: str, key: Sequence[str], buckets: in
     with _table_name(rows.sparkSession) as name:
         writer = (rows.repartition(buckets, *key) if shuffle else rows).write.bucketBy(buckets, *key)
         # The catalog would take a relative path to lie in its warehouse.
-        writer.saveAsTable(name, format="parquet", path=files.qualified(folder))
+        writer.saveAsTable(name, format="parquet", path=files.qualified(folder), **options)
     files.touch(f"{folder}/{_BUCKETS}{buckets}")
 
 

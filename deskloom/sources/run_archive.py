@@ -13,9 +13,13 @@ from pyspark.sql import functions as F
 from deskloom.functions.expressions import total
 from deskloom.functions.times import run_stamp
 from deskloom.sources.filesystem import without_wildcards
+from deskloom.sources.scratch import TEXT_CODEC
 from deskloom.sources.store import COMMIT, Store
 from deskloom.sources.tables import CONFIDENCE_COLUMNS, conform, ddl
 
+# Runs are written where they lie, without a shuffle of their texts, if their files get so many rows on average.
+LEAST_ROWS_PER_FILE = 10_000
+
 
 class RunArchive:
     def __init__(self, spark: SparkSession, root: str):
@@ -27,9 +31,10 @@ class RunArchive:
         with self.store.commit() as commit:
             keys = {"run_id": F.lit(run_id) if run_id else run_stamp("run_at"), COMMIT: F.lit(commit.id)}
             rows = conform(predictions, "predictions", CONFIDENCE_COLUMNS).withColumns(keys)
-            # Gathers a small run into one file and splits a large one over many tasks.
-            writer = rows.hint("rebalance", "run_id").write.partitionBy(*keys)
-            writer.mode("append").parquet(self.folder)
+            if _is_scattered(rows):
+                # Gathers a small run into one file and splits a large one over many tasks.
+                rows = rows.hint("rebalance", "run_id")
+            rows.write.partitionBy(*keys).mode("append").parquet(self.folder, compression=TEXT_CODEC)
 
     def run_ids(self) -> list[str]:
         """The published runs, oldest first."""
@@ -57,3 +62,9 @@ class RunArchive:
         pattern = f"run_id={without_wildcards(run_id) if run_id else '*'}/{COMMIT}=*"
         versions = (path for path in self.store.files.matches(self.folder, pattern) if path.split("=")[-1] in complete)
         return {path.split("/")[0].removeprefix("run_id="): f"{self.folder}/{path}" for path in versions}
+
+
+def _is_scattered(rows: DataFrame) -> bool:
+    """Whether a file for each task and run would be many small ones."""
+    files = rows.select(F.spark_partition_id().alias("task"), "run_id").groupBy("task", "run_id").count()
+    return (files.agg(F.avg("count")).first()[0] or 0) < LEAST_ROWS_PER_FILE

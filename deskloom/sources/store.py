@@ -31,7 +31,7 @@ from deskloom.functions.names import column_refs
 from deskloom.sources.buckets import read_bucketed, write_bucketed
 from deskloom.sources.evolution import fit_to
 from deskloom.sources.filesystem import FileSystem
-from deskloom.sources.scratch import estimated_bytes, saved_to, scratch_folder
+from deskloom.sources.scratch import TEXT_CODEC, estimated_bytes, saved_to, scratch_folder
 
 COMMIT = "commit"
 MARKERS = "_commits"
@@ -46,6 +46,8 @@ STAMP_FORMAT = "%Y%m%d_%H%M%S"
 MAX_FOLDERS_TO_MERGE = 16
 # The size of a bucket in the base of an upserted dataset.
 BUCKET_BYTES = 256 * 1024 * 1024
+# Its rows, for a base that is written before its size is known.
+BUCKET_ROWS = 500_000
 # An appended part of this size is never written again.
 FULL_PART_BYTES = 64 * 1024 * 1024
 
@@ -219,8 +221,7 @@ class Commit:
         other, and only once they outweigh the base are they folded into it. Any batch may be empty.
         """
         store = self.store
-        if not store.key(dataset):
-            store.files.touch(f"{store.root}/{dataset}/{KEY}{','.join(key)}")
+        self._note_key(dataset, key)
         changes, parts = store.fitted(dataset, rows).withColumn(LIVE, F.lit(True)), len(store.parts(dataset))
         if parts and removed is not None:
             changes = changes.unionByName(store.fitted(dataset, removed.select(*key)), allowMissingColumns=True)
@@ -237,6 +238,23 @@ class Commit:
             if size >= BUCKET_BYTES:
                 self._folded_into_base(dataset, key, changes, size)
 
+    def replace_base(self, dataset: str, grouped: DataFrame, key: Sequence[str], most_rows: int) -> None:
+        """Make the result of a grouping by `key`, of up to `most_rows` rows, the whole of an upserted dataset.
+
+        The buckets are a multiple of the grouping's partitions, so each lies in one task and no row moves again.
+        """
+        store, folder = self.store, self.folder(dataset, replace=True)
+        self._note_key(dataset, key)
+        rows = store.fitted(dataset, grouped).withColumn(LIVE, F.lit(True))
+        partitions = int(store.spark.conf.get("spark.sql.shuffle.partitions"))
+        buckets = partitions * (most_rows // (partitions * BUCKET_ROWS) + 1)
+        write_bucketed(rows, folder, key, buckets, shuffle=False, compression=TEXT_CODEC)
+        self._note_schema(rows, folder)
+
+    def _note_key(self, dataset: str, key: Sequence[str]) -> None:
+        if not self.store.key(dataset):
+            self.store.files.touch(f"{self.store.root}/{dataset}/{KEY}{','.join(key)}")
+
     def _folded_into_base(self, dataset: str, key: Sequence[str], changes: DataFrame, size: int) -> bool:
         """Write a new base, unless it outweighs all changes by more than a bucket."""
         base_size, *earlier_sizes = map(self.store.files.size, self.store.folders(dataset))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -29,13 +30,33 @@ def broadcast_if_small(lookup: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYT
     Spark's estimate is far too high for anything made by a join or an aggregate, so such a lookup
     is computed once and measured. That spares the other side, with its chat texts, a shuffle.
     """
-    if estimated_bytes(lookup) * _COMPRESSION_MARGIN <= limit_bytes:
-        return F.broadcast(lookup)
+    lookup, size = _sized(lookup, limit_bytes)
+    return F.broadcast(lookup) if size <= limit_bytes else splittable(lookup)
+
+
+def join_streamed(rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join wide `rows` without a hot `key` to a much smaller `lookup`, so that no task holds the rows.
+
+    A lookup that is too large to broadcast is cut into shares of at most about that limit, and each task
+    hashes one. Spark would sort the rows instead, in no more tasks than the session has shuffle partitions.
+    """
+    lookup, size = _sized(lookup, BROADCAST_LIMIT_BYTES)
+    if size <= BROADCAST_LIMIT_BYTES:
+        return rows.join(F.broadcast(lookup), list(key), how)
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    shares = lookup.repartition(max(math.ceil(size / BROADCAST_LIMIT_BYTES), partitions), *key)
+    return rows.join(shares.hint("shuffle_hash"), list(key), how)
+
+
+def _sized(lookup: DataFrame, limit_bytes: int) -> tuple[DataFrame, int]:
+    """`lookup` and its bytes, which are measured unless Spark's estimate is safely within `limit_bytes`."""
+    if (estimate := estimated_bytes(lookup) * _COMPRESSION_MARGIN) <= limit_bytes:
+        return lookup, estimate
     lookup = pin(lookup)
     # One task for each core, as most partitions of a small lookup are nearly empty.
     gathered = lookup.coalesce(lookup.sparkSession.sparkContext.defaultParallelism)
     size = gathered.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
-    return F.broadcast(gathered) if size <= limit_bytes else splittable(lookup)
+    return (gathered if size <= limit_bytes else lookup), size
 
 
 def splittable(lookup: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from deskloom.functions.cells import cell_value, required_cell_value
 from deskloom.functions.names import quoted
-from deskloom.operators.joins import broadcast_if_small
+from deskloom.operators.joins import join_streamed
 from deskloom.operators.ordering import running_totals
 from deskloom.operators.sheet import taxonomy_from_entries
 from deskloom.operators.taxonomy import Taxonomy
@@ -57,7 +57,7 @@ def in_file_order(records: DataFrame, name: str) -> DataFrame:
     pieces = rows.groupBy(PIECE).agg(F.count("*").alias("_rows"), F.max("_line").alias("_last"))
     ends = running_totals(pieces, {"_end": "_rows"}, [PIECE])
     shifts = ends.select(PIECE, (F.col("_end") - F.col("_last")).alias("_shift"))
-    shifted = rows.join(broadcast_if_small(shifts), PIECE).withColumn(name, F.col("_line") + F.col("_shift"))
+    shifted = join_streamed(rows, shifts, [PIECE]).withColumn(name, F.col("_line") + F.col("_shift"))
     return shifted.drop(PIECE, "_line", "_shift")
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 
 from deskloom.functions.expressions import let
-from deskloom.operators.joins import broadcast_if_small
+from deskloom.operators.joins import broadcast_if_small, join_streamed
 from deskloom.sources import csv_grammar
 from deskloom.sources.filesystem import FileSystem, listed_files, without_wildcards
 from deskloom.sources.scratch import scratch_folder, stage
@@ -86,7 +86,7 @@ def record_pieces(
     A chunk of lines begins either between two records or inside a quoted cell. Each is parsed both
     ways, the outcomes are chained through its file, and a chunk that does begin inside a cell hands
     the rest of that record back. Only those rests are shuffled; the chunks stay where they are as long
-    as what they need to know is small enough to broadcast.
+    as what they need to know is small enough to broadcast. Beyond that they move, but are never sorted.
 
     `deal_out` spreads the chunks over all tasks first, for files that only one task can unpack.
     """
@@ -105,15 +105,14 @@ def record_pieces(
     )
     head_chars = F.when(F.col("in_quotes"), F.length(csv_grammar.through_first_record(_reopened(text))) - 1)
     placed = (
-        chunks.join(broadcast_if_small(_chained(chunks.drop("text"))), ["file_path", "block", "chunk"])
+        join_streamed(chunks, _chained(chunks.drop("text")), ["file_path", "block", "chunk"])
         .withColumn("text", F.when(F.col("added_line_end"), F.left(text, F.length(text) - 1)).otherwise(text))
         .withColumn("head_chars", head_chars.otherwise(0))
     )
     loose = _loose_ends(placed)
     body = F.concat_ws("", F.when(before > 0, F.col("header")), F.substr(text, F.col("head_chars") + 1), "ending")
     return (
-        placed.where("is_piece")
-        .join(broadcast_if_small(loose.drop("header")), ["file_path", "before"], "left")
+        join_streamed(placed.where("is_piece"), loose.drop("header"), ["file_path", "before"], "left")
         .join(broadcast_if_small(loose.where(before == 0).select("file_path", "header")), "file_path")
         .select("file_path", F.greatest(before - 1, F.lit(0)).alias("records_before"), body.alias("body"))
     )

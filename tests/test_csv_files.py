@@ -13,11 +13,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from deskloom.models import KeywordModel
+from deskloom.operators import joins
 from deskloom.plans import ingest, inputs, summarize
 from deskloom.sources import folders
 from deskloom.sources.csv_files import read_csv, write_csv
 from deskloom.sources.store import Store
-from tests.support import frame, setting, tuples
+from tests.support import frame, plan_of, setting, tuples
 
 EXPORT_HEADER = "row_no,ticket.id,text,new-category-1,new-category-2,new-department,old-category-2"
 
@@ -185,3 +186,35 @@ def test_long_lines_make_short_pieces_and_no_piece_is_shuffled(spark, tmp_path,
     shuffled = " ".join(re.findall(r"\) Exchange\nInput.*", capsys.readouterr().out))
     assert "chunk#" in shuffled and not re.search("text#|body#", shuffled)
     assert tuples(read_csv(spark, path)) == sorted(records)
+
+
+def test_no_piece_is_sorted_when_the_ends_of_records_are_too_large_to_broadcast(spark, tmp_path, capsys):
+    # Made-up cells of random digits, which Parquet cannot pack into a size that looks small.
+    pick, count = random.Random(0), joins.BROADCAST_LIMIT_BYTES // folders.BYTES_PER_PIECE + 2
+    records = [(str(n), "a\n" + pick.randbytes(folders.BYTES_PER_PIECE // 2).hex()) for n in range(count)]
+    path = write_records(tmp_path / "wide.csv", ("text", "summary"), records)
+    rows = read_csv(spark, path)
+    rows.explain("formatted")
+    held = " ".join(re.findall(r"\) Sort\nInput.*", capsys.readouterr().out))
+    assert not re.search("text#|body#", held)
+    assert tuples(rows) == sorted(records)
+
+
+def test_records_keep_their_order_unsorted_when_no_lookup_of_pieces_is_broadcast(
+    spark, tmp_path, monkeypatch, every_file_is_large
+):
+    monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", 2_000)
+    path = write_records(tmp_path / "large.csv", ("text", "summary"), hard_cells())
+    pieces, rows = folders.read_pieces(spark, path), inputs.read_input(spark, path, "predictions")
+    assert [plan_of(step).count("ShuffledHashJoin") for step in (pieces, rows)] == [2, 1]
+    assert tuples(rows, "row_no", "text", "summary") == [(n, *cells) for n, cells in enumerate(hard_cells(), start=1)]
+
+
+@pytest.mark.parametrize("count", [1_000, 4_000])
+def test_a_larger_lookup_is_hashed_by_more_tasks_and_not_by_larger_ones(spark, monkeypatch, count):
+    monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", 20_000)
+    lookup = spark.range(count).withColumn("ending", F.lpad("id", 100, "x"))
+    rows = joins.join_streamed(spark.range(count + 1), lookup, ["id"], "left")
+    shares = rows.groupBy(F.spark_partition_id()).agg(F.sum(F.length("ending")).alias("bytes"))
+    assert max(tuples(shares, "bytes")) < (25_000,)
+    assert dict(tuples(rows)) == {n: str(n).rjust(100, "x") if n < count else None for n in range(count + 1)}
